@@ -43,11 +43,10 @@ def first_match(text: Column | str, pattern: str) -> Column:
 
 
 def split_tail(text: Column | str, tokens: int) -> tuple[Column, Column]:
-    """The text before its last space-separated ``tokens``, and those tokens. A part that is absent is null."""
-    spaces = F.regexp_count(text, F.lit(" "))
+    """The text before its last space-separated ``tokens``, null if there is none, and the rest of it."""
     tail = F.substring_index(text, " ", -tokens)
-    head = F.left(text, F.length(text) - F.length(tail) - 1)
-    return F.when(spaces >= tokens, head), F.when(spaces >= tokens - 1, tail)
+    head_length = F.length(text) - F.length(tail) - 1
+    return F.when(head_length >= 0, F.left(text, head_length)), tail
 
 
 def to_integer(text: Column | str, kind: str = "int") -> Column:

@@ -7,7 +7,7 @@ from boutframe.functions.bouts import finish_outcome
 from boutframe.models import finish, tuning, winner
 from boutframe.models.features import FORM_GAPS
 from boutframe.parallel import in_parallel
-from boutframe.plans import model_tables
+from boutframe.plans import cleaning, model_tables
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import ModelFolder, publish
 from boutframe.sources.tables import read_table, read_tables
@@ -43,7 +43,8 @@ def walk_forward_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, test_seasons: int = 5
 ) -> DataFrame:
     """Test season by season whether form alone predicts winners, each time training only on earlier seasons."""
-    bouts = _labelled(model_tables.bouts_with_prior_form(read_table(spark, input_dir, "fighter_fights")))
+    fighter_fights = read_table(spark, input_dir, "fighter_fights")
+    bouts = _labelled(model_tables.with_prior_form(cleaning.bout_facts(fighter_fights), fighter_fights))
     sizes = winner.season_sizes(bouts)
     tested = list(sizes)[1:][-test_seasons:]
     train_bouts = F.lit(None).cast("bigint")
@@ -78,7 +79,7 @@ def score_upcoming_matchups(spark: SparkSession, input_dir: str, output_dir: str
 def finish_method_model(spark: SparkSession, input_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Predict from division and prior form whether later bouts end by knockout, submission or decision."""
     fighter_fights = read_table(spark, input_dir, "fighter_fights")
-    bouts = model_tables.bouts_with_prior_form(fighter_fights, shared=["weight_class", "finish_method"])
+    bouts = model_tables.with_prior_form(cleaning.bout_facts(fighter_fights), fighter_fights)
     bouts = bouts.withColumn("outcome", finish_outcome(F.col("finish_method")))
     bouts = materialize(bouts.dropna(subset=["fight_date", "outcome"]))
     is_training = F.col("fight_date") < holdout_start

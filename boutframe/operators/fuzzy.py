@@ -42,8 +42,8 @@ def near_pairs(
 ) -> DataFrame:
     """The distinct pairs of keys within two edits, as ``(*on, left_key, right_key, distance)``.
 
-    The ``on`` columns must be equal as well, and nulls match nothing. The result is stored, so it can be
-    read many times.
+    The ``on`` columns must be equal as well, and nulls match nothing. A right key costs about three
+    times as much as a left one, so put the larger table on the left. The result is stored for repeated use.
     """
     texts = materialize(_distinct_texts(left, right, left_key, right_key, on))
     blocks = _small_blocks(texts.withColumn("block", F.xxhash64(F.lit(0), *on)))

@@ -10,9 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from boutframe.functions.text import WHITE_SPACE, squish
-from boutframe.operators.markup import Element, Page, TagCache, selector_steps
-
-_MAX_COLSPAN = 1000  # the HTML standard's limit
+from boutframe.operators.markup import Element, Page, PageReader, selector_steps
 
 _TEXTS = ArrayType(StringType())
 _LINKS = ArrayType(StructType().add("text", "string").add("href", "string"))
@@ -35,7 +33,7 @@ class Part(NamedTuple):
 
 def _each(selector: str, data_type: DataType, value: Callable[[Page, Element], Any]) -> Part:
     selector_steps(selector)  # a bad selector fails here, and not on every page
-    return Part(data_type, lambda page, scope: [value(page, node) for node in page.select(selector, scope)])
+    return Part(data_type, lambda page, scope: [value(page, node) for node in page.layout.select(selector, scope)])
 
 
 def texts(selector: str) -> Part:
@@ -45,12 +43,12 @@ def texts(selector: str) -> Part:
 
 def attributes(selector: str, name: str) -> Part:
     """One attribute of every matching element; null where it is absent."""
-    return _each(selector, _TEXTS, lambda _, node: node.tag.attributes.get(name))
+    return _each(selector, _TEXTS, lambda page, node: page.attribute(node, name))
 
 
 def links(selector: str) -> Part:
     """The ``text`` and ``href`` of every matching element."""
-    return _each(selector, _LINKS, lambda page, node: (page.text(node), node.tag.attributes.get("href")))
+    return _each(selector, _LINKS, lambda page, node: (page.text(node), page.attribute(node, "href")))
 
 
 def tables() -> Part:
@@ -62,46 +60,30 @@ def table(number: int) -> Part:
     """One of :func:`tables`, counted from 1; null if there are fewer. A container may be the table itself."""
 
     def read(page: Page, scope: Element) -> tuple | None:
-        found = [node for node in (scope, *page.inside(scope)) if node.name == "table"]
+        found = ([scope] if scope.tag.name == "table" else []) + page.layout.select("table", scope)
         return _read_table(page, found[number - 1]) if len(found) >= number else None
 
     return Part(_TABLE, read)
 
 
-def _read_table(page: Page, table_element: Element) -> tuple[int, list[list[str | None]]]:
-    cells_by_row: dict[Element, list[str | None]] = {}
-    data_rows = set()
-    nested_until = 0
-    for node in page.inside(table_element):
-        if node.name == "table":
-            nested_until = max(nested_until, node.end)
-        elif node.name in ("td", "th") and node.start >= nested_until:
-            text = page.text(node).strip(WHITE_SPACE)
-            cells_by_row.setdefault(node.parent, []).extend([text] * _colspan(node))
-            if node.name == "td":
-                data_rows.add(node.parent)
-    width = max(map(len, cells_by_row.values()), default=0)
-    return width, [cells + [None] * (width - len(cells)) for row, cells in cells_by_row.items() if row in data_rows]
-
-
-def _colspan(cell: Element) -> int:
-    span = cell.tag.attributes.get("colspan", "").strip()
-    return min(max(int(span), 1), _MAX_COLSPAN) if span.isdecimal() else 1
+def _read_table(page: Page, element: Element) -> tuple[int, list[list[str | None]]]:
+    width, rows = page.layout.grid(element)
+    return width, [[cell and page.text(cell).strip(WHITE_SPACE) for cell in cells] for cells in rows]
 
 
 def _read_part(page: Page, part: Part) -> Any:
-    scope = page.root
+    scope = page.layout.root
     for selector in part.containers:
-        if not (found := page.select(selector, scope)):
+        if not (found := page.layout.select(selector, scope)):
             return None
         scope = found[0]
     return part.read(page, scope)
 
 
-def _read_page(source: str | None, parts: Sequence[Part], tags: TagCache) -> list:
+def _read_page(source: str | None, parts: Sequence[Part], reader: PageReader) -> list:
     try:
         if source is not None:
-            page = Page(source, tags)
+            page = reader.read(source)
             return [_read_part(page, part) for part in parts]
     except ValueError:  # Python refuses to convert numbers with thousands of digits
         pass
@@ -119,9 +101,9 @@ def extract(pages: DataFrame, **parts: Part) -> DataFrame:
     wanted = list(parts.values())
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader()
         for batch in batches:
-            tags = TagCache()
-            values = [_read_page(source.as_py(), wanted, tags) for source in batch["html"]]
+            values = [_read_page(source.as_py(), wanted, reader) for source in batch["html"]]
             columns = [batch[field.name] for field in kept]
             for place, part in enumerate(wanted):
                 columns.append(pa.array([row[place] for row in values], to_arrow_type(part.data_type)))

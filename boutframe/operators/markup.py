@@ -1,29 +1,35 @@
 """Finds the elements of one HTML page, forgiving the sloppy markup that browsers forgive.
 
-This is the only per-page work done in Python. Spark's own XML functions demand well-formed input.
+This is the only per-page work done in Python; Spark's own XML functions demand well-formed input. The pages of
+a site come from a few templates, so the elements are worked out once per sequence of tags, and most pages cost
+little more than one split by a regular expression.
 """
 
 import html
 import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cache, lru_cache
+from itertools import compress
 from typing import NamedTuple
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
 _TOKEN = re.compile(
-    rf"""(<(?: (script|style|title|textarea)(?=[\s/>]){_TAG_BODY}>  # opens text that holds no elements
-             | /?[a-z]{_TAG_BODY}>?
+    rf"""(<(?: /[^>]*+>?
+             | (?=[sStT])((?i:script|style|title|textarea))(?=[\s/>]){_TAG_BODY}>  # holds no elements
+             | [a-zA-Z]{_TAG_BODY}>?
              | !--(?:-?>|.*?(?:-->|\Z))
-             | [!?/][^>]*>?
-        ))(?(2)(.*?)(?=</\2[\s/>]|\Z))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+             | [!?][^>]*+>?
+        ))(?(2)(.*?)(?=</(?i:\2)[\s/>]|\Z))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_QUERY_PARAMETER = re.compile(r"&(?=\w+=)")
+_ENTITY = re.compile(r"&(?:#\w+;?|[a-zA-Z0-9]++;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))")  # not "&copy=1" in a URL
 _SELECTOR_STEP = re.compile(r"([\w-]*)(?:#([\w-]+))?(?:\.([\w-]+))?(:first-child)?")
 
 # Element groups of the HTML standard.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_VOID = "area base br col embed hr img input link meta source track wbr".split()
 _BLOCKS = (
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
     "main menu nav ol p pre section ul"
@@ -31,9 +37,10 @@ _BLOCKS = (
 _SECTIONS = {"caption", "tbody", "tfoot", "thead"}
 _CELLS = {"td", "th"}
 _SCOPE = {"button", "caption", "table", *_CELLS}
+_MAX_COLSPAN = 1000
 
 # The open elements that a start tag ends, each with the enclosing elements that shield them from it.
-_PARAGRAPH, _CELL, _ROW = ({"p"}, _SCOPE), (_CELLS, {"table", "tr"}), ({"tr"}, {"table", *_SECTIONS})
+_PARAGRAPH, _CELL, _ROW = ({"p"}, _SCOPE), (_CELLS, {"table"}), ({"tr"}, {"table"})
 _IMPLIED_ENDS = {
     **dict.fromkeys(_BLOCKS, (_PARAGRAPH,)),
     **dict.fromkeys(_CELLS, (_CELL,)),
@@ -49,107 +56,137 @@ _END_TAG_SHIELDS = dict.fromkeys(("table", "tr", *_CELLS, *_SECTIONS), {"table"}
 
 
 class Tag(NamedTuple):
-    name: str
-    is_end: bool
-    attributes: dict[str, str]
-    classes: list[str]
+    """What a tag means for the structure of a page. Comments and the like have no name."""
 
-
-class TagCache(dict):
-    """Tags by their source text; None for what is no tag. Pages of one site repeat the same few."""
-
-    def __missing__(self, source: str) -> Tag | None:
-        tag = None
-        if match := _TAG.fullmatch(source):
-            attributes = {}
-            for name, *value in _ATTRIBUTE.findall(match[3]):
-                attributes.setdefault(name.lower(), html.unescape(_QUERY_PARAMETER.sub("&amp;", "".join(value))))
-            tag = Tag(match[2].lower(), bool(match[1]), attributes, attributes.get("class", "").split())
-        self[source] = tag
-        return tag
+    name: str = ""
+    is_end: bool = False
+    identifier: str | None = None
+    classes: tuple[str, ...] = ()
+    colspan: int = 1
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, which spans the page's tags from number ``start`` up to number ``end``."""
+    """An element, which spans a page's tags from number ``start`` up to number ``end``."""
 
-    name: str
-    tag: Tag | None
+    tag: Tag
     parent: "Element | None"
     start: int
     end: int
     is_first_child: bool
 
 
-class Page:
-    """The elements of a page in document order, with the text that follows each tag."""
-
-    def __init__(self, source: str, tags: TagCache):
-        pieces = _TOKEN.split(source.replace("\r\n", "\n").replace("\r", "\n"))
-        tokens, self._texts = pieces[1::4], pieces[4::4]
-        self._elements: list[Element | None] = [None] * len(tokens)
-        self.root = current = newest = Element("", None, None, -1, len(tokens), False)
-        for at, token in enumerate(tokens):
-            if (tag := tags[token]) is None:
-                continue
-            name = tag.name
-            if not tag.is_end:
-                for ended, shields in _IMPLIED_ENDS.get(name, ()):
-                    if current.name not in shields:
-                        current = _close(current, ended, shields, at)
-                newest = self._elements[at] = Element(name, tag, current, at, len(tokens), newest is current)
-                if name in _VOID:
-                    newest.end = at
-                else:
-                    current = newest
-                if plain_text := pieces[4 * at + 3]:
-                    self._texts[at] = html.escape(plain_text) if name in ("script", "style") else plain_text
-            elif name == current.name:
-                current.end, current = at, current.parent
-            else:
-                current = _close(current, (name,), _END_TAG_SHIELDS.get(name, _SCOPE), at)
-
-    def text(self, element: Element) -> str:
-        """All the text inside an element, with entities decoded and white space kept."""
-        pieces = self._texts[element.start : element.end]
-        joined = "".join(pieces)
-        return "".join(map(html.unescape, pieces)) if "&" in joined else joined
-
-    def inside(self, *containers: Element) -> list[Element]:
-        """The descendants of the containers, once each even where containers nest."""
+class Layout:
+    """The elements that a sequence of tags forms."""
+
+    def __init__(self, tags: Sequence[Tag]):
+        self.select, self.grid = cache(self._select), cache(self._grid)
+        self._elements: list[Element | None] = [None] * len(tags)
+        self.root = current = newest = Element(Tag(), None, -1, len(tags), False)
+        for at, tag in enumerate(tags):
+            if tag.is_end:
+                current = _close(current, (tag.name,), _END_TAG_SHIELDS.get(tag.name, _SCOPE), at)
+            elif tag.name:
+                for ended, shields in _IMPLIED_ENDS.get(tag.name, ()):
+                    current = _close(current, ended, shields, at)
+                newest = self._elements[at] = Element(tag, current, at, at, is_first_child=newest is current)
+                if tag.name not in _VOID:
+                    newest.end, current = len(tags), newest
+
+    def _inside(self, containers: Sequence[Element]) -> list[Element]:
         found, reached = [], 0
         for container in containers:
             found += filter(None, self._elements[max(container.start + 1, reached) : container.end])
             reached = max(reached, container.end)
         return found
 
-    def select(self, selector: str, container: Element) -> list[Element]:
-        """The descendants that match steps of the form ``tag#id.class:first-child``, each part optional."""
+    def _select(self, selector: str, container: Element) -> list[Element]:
+        """The container's descendants that match a selector, in document order."""
         found = [container]
         for name, identifier, word, first_child in selector_steps(selector):
             found = [
                 element
-                for element in self.inside(*found)
-                if (not name or element.name == name)
+                for element in self._inside(found)
+                if (not name or element.tag.name == name)
                 and (not word or word in element.tag.classes)
-                and (not identifier or element.tag.attributes.get("id") == identifier)
+                and (not identifier or element.tag.identifier == identifier)
                 and (not first_child or element.is_first_child)
             ]
         return found
 
+    def _grid(self, table: Element) -> tuple[int, list[list[Element | None]]]:
+        """A table's width and the cells of its rows that have a ``td``, padded to that width."""
+        nested = set(self._inside(self._select("table", table)))
+        rows: dict[Element, list[Element]] = {}
+        for cell in self._inside([table]):
+            if cell.tag.name in _CELLS and cell not in nested:
+                rows.setdefault(cell.parent, []).extend([cell] * cell.tag.colspan)
+        width = max(map(len, rows.values()), default=0)
+        data_rows = [cells for cells in rows.values() if any(cell.tag.name == "td" for cell in cells)]
+        return width, [cells + [None] * (width - len(cells)) for cells in data_rows]
+
+
+class Page(NamedTuple):
+    """A layout, filled in with each tag's source and the text that follows it."""
+
+    layout: Layout
+    tags: list[str]
+    texts: list[str]
+
+    def text(self, element: Element) -> str:
+        """All the text inside an element, with entities decoded and white space kept."""
+        pieces = self.texts[element.start : element.end]
+        joined = "".join(pieces)
+        return "".join(map(html.unescape, pieces)) if "&" in joined else joined
+
+    def attribute(self, element: Element, name: str) -> str | None:
+        return _attributes(_TAG.fullmatch(self.tags[element.start])[3]).get(name)
+
+
+class PageReader:
+    """Reads pages, and remembers the tags and layouts that it met most recently."""
+
+    def __init__(self):
+        self._tag, self._layout = lru_cache(4096)(_read_tag), lru_cache(256)(Layout)
+
+    def read(self, source: str) -> Page:
+        pieces = _TOKEN.split(source.replace("\r\n", "\n").replace("\r", "\n") if "\r" in source else source)
+        tags, names, plain_texts, texts = (pieces[offset::4] for offset in (1, 2, 3, 4))
+        for at in compress(range(len(tags)), plain_texts):
+            is_code = names[at].lower() in ("script", "style")
+            texts[at] = html.escape(plain_texts[at]) if is_code else plain_texts[at]
+        return Page(self._layout(tuple(map(self._tag, tags))), tags, texts)
+
 
 def selector_steps(selector: str) -> list[tuple[str | None, ...]]:
+    """Split a descendant selector whose steps read ``tag#id.class:first-child``, each part being optional."""
     steps = [_SELECTOR_STEP.fullmatch(step) for step in selector.split()]
     if not steps or None in steps:
         raise ValueError(f"Unsupported selector: {selector!r}")
     return [step.groups() for step in steps]
 
 
-def _close(current: Element, names, shields, at: int) -> Element:
+def _attributes(source: str) -> dict[str, str]:
+    found = {}
+    for name, *value in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), _ENTITY.sub(lambda entity: html.unescape(entity[0]), "".join(value)))
+    return found
+
+
+def _read_tag(source: str) -> Tag:
+    if not (match := _TAG.fullmatch(source)):
+        return Tag()
+    attributes = _attributes(match[3])
+    span = attributes.get("colspan", "").strip()
+    colspan = min(max(int(span), 1), _MAX_COLSPAN) if span.isdecimal() else 1
+    return Tag(match[2].lower(), bool(match[1]), attributes.get("id"), tuple(attributes.get("class", "").split()), colspan)
+
+
+def _close(current: Element, names: Collection[str], shields: Collection[str], at: int) -> Element:
     """End the innermost open element of one of these names, if any, and return the element left open."""
     target = current
-    while target.name not in names:
-        if target.parent is None or target.name in shields:
+    while target.tag.name not in names:
+        if target.parent is None or target.tag.name in shields:
             return current
         target = target.parent
     while current is not target.parent:

@@ -17,14 +17,17 @@ from boutframe.session import MAX_GROUP_ROWS, shuffle_partitions, split_limit
 
 
 def oversized_keys(rows: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task, null included.
+    """The keys, null included, that have more rows than the set limit and than an average shuffle partition.
 
-    At most one key per shuffle partition is returned. Any further key has fewer rows than an average
-    partition, so it needs no splitting.
+    There are fewer such keys than shuffle partitions, so only that many of the largest groups are fetched.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(key).count().where(F.col("count") > split_limit(spark, MAX_GROUP_ROWS))
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(shuffle_partitions(spark))]
+    partitions = shuffle_partitions(spark)
+    large = F.when(F.col("count") > split_limit(spark, MAX_GROUP_ROWS), F.struct(key))
+    sizes = rows.groupBy(key).count().groupBy(large.alias("large")).agg(F.sum("count").alias("size"))
+    groups = sizes.orderBy(F.desc("size")).take(partitions + 1)  # all small groups count as one
+    total = sum(size for _, size in groups)
+    return [large[key] for large, size in groups if large is not None and size * partitions > total]
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,24 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.sliced.drop("_slice", "_place"))
 
+    def rows_with_table_sums(self, **amounts: Column) -> DataFrame:
+        """The rows with sums that run on through all groups in key order, nulls first. 1 gives row numbers.
+
+        Each group is summed by itself, on top of the total of all smaller keys. Only those totals meet in one
+        task and are broadcast, so the key must have a bounded number of values, as calendar days do.
+        """
+        smaller_keys = Window.orderBy(self.key).rowsBetween(Window.unboundedPreceding, -1)
+        starts = [F.zeroifnull(F.sum(name).over(smaller_keys)).alias(name) for name in amounts]
+        totals = self.rows().groupBy(self.key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        offsets = totals.select(F.col(self.key).alias("_group"), F.struct(*starts).alias("_offset"))
+        return (
+            self.with_running_sums(**amounts)
+            .rows()
+            .join(F.broadcast(offsets), F.col(self.key).eqNullSafe(F.col("_group")))
+            .withColumns({name: F.col("_offset")[name] + F.col(name) for name in amounts})
+            .drop(*offsets.columns)
+        )
+
     def with_lags(self, column: str, depth: int = 1) -> Self:
         """Add ``{column}_lag1`` to ``{column}_lag{depth}``: the column's value that many rows earlier."""
         steps = {f"{column}_lag{step}": step for step in range(1, depth + 1)}
@@ -138,27 +159,3 @@ class OrderedGroups:
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def running_totals(rows: DataFrame, key: str, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
-    """Add running sums over the whole table, ordered by ``key`` with nulls first and then by ``order``.
-
-    An amount of 1 numbers the rows without gaps. Each key's rows are summed by themselves, on top of the total
-    of all smaller keys. Only those totals meet in one task and are broadcast, so ``key`` must have a bounded
-    number of values, as the days of the calendar do.
-    """
-    smaller_keys = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    starts = [F.zeroifnull(F.sum(name).over(smaller_keys)).alias(name) for name in amounts]
-    offsets = (
-        rows.groupBy(key)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(F.col(key).alias("_key"), F.struct(*starts).alias("_offset"))
-    )
-    return (
-        OrderedGroups.of(rows, key, order)
-        .with_running_sums(**amounts)
-        .rows()
-        .join(F.broadcast(offsets), F.col(key).eqNullSafe(F.col("_key")))
-        .withColumns({name: F.col("_offset")[name] + F.col(name) for name in amounts})
-        .drop("_key", "_offset")
-    )

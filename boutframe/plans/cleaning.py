@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import accuracy, division, method_family, scheduled_rounds
 from boutframe.functions.dates import parse_long_date
 from boutframe.functions.odds import matchup_key
-from boutframe.operators.ordered import running_totals
+from boutframe.operators.ordered import OrderedGroups
 from boutframe.schemas import FIGHTER_COLUMNS, SIDE_FIELDS, SIDES, SUMMARY_COLUMNS
 
 MISSING_REFEREE = "Missing"
@@ -51,7 +51,7 @@ def clean_fights(history: DataFrame) -> DataFrame:
     The key is a rank, so a card that is stored late renumbers every later bout. ``row_id`` never changes.
     """
     columns = ["rounds" if name == "time_format" else name for name in SUMMARY_COLUMNS]
-    numbered = running_totals(clean_values(history), "fight_date", ["row_id"], fight_pk=F.lit(1))
+    numbered = OrderedGroups.of(clean_values(history), "fight_date", ["row_id"]).rows_with_table_sums(fight_pk=F.lit(1))
     return numbered.select("row_id", "fight_pk", "fight_date", *columns)
 
 
@@ -66,26 +66,33 @@ def fighter_rows(bouts: DataFrame) -> DataFrame:
     return bouts.selectExpr("*", f"inline(array({view(1, 2)}, {view(2, 1)}))").select(*FIGHTER_COLUMNS)
 
 
+def bout_facts(fighter_fights: DataFrame) -> DataFrame:
+    """What holds for each bout as a whole, which is by convention what side 1's row says, and that side's result."""
+    side_1 = fighter_fights.where(F.col("side") == 1)
+    return side_1.select("fight_pk", "fight_date", "weight_class", "finish_method", F.col("res").alias("res_a"))
+
+
+def _is_pair() -> Column:
+    return F.expr("count(*) = 2 AND min(side) = 1 AND max(side) = 2 AS is_pair")
+
+
 def side_by_side(rows: DataFrame, per_side: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
     """One row per bout: the ``per_side`` columns twice, as ``_a`` and ``_b``, and side 1's ``shared`` ones.
 
     A bout without exactly one row per side is left out; :func:`unpaired_bouts` lists those.
     """
 
-    def of_side(side: int, name: str, alias: str):
-        return F.expr(f"first(if(side = {side}, {name}, NULL), true) AS {alias}")
-
-    values = [of_side(1, name, name) for name in shared]
-    values += [of_side(side, name, f"{name}_{suffix}") for side, suffix in zip(SIDES, "ab") for name in per_side]
-    return rows.groupBy("fight_pk").agg(F.expr(f"{_IS_PAIR} AS is_pair"), *values).where("is_pair").drop("is_pair")
-
+    def of_side(side: int, name: str, suffix: str) -> Column:
+        return F.expr(f"first(if(side = {side}, {name}, NULL), true) AS {name}{suffix}")
 
-_IS_PAIR = "count(*) = 2 AND count_if(side = 1) = 1 AND count_if(side = 2) = 1"
+    values = [of_side(1, name, "") for name in shared]
+    values += [of_side(side, name, suffix) for side, suffix in ((1, "_a"), (2, "_b")) for name in per_side]
+    return rows.groupBy("fight_pk").agg(_is_pair(), *values).where("is_pair").drop("is_pair")
 
 
 def unpaired_bouts(fighter_fights: DataFrame) -> DataFrame:
     """``(fight_pk, fighter_rows)`` for each bout that does not have exactly one row per side."""
-    bouts = fighter_fights.groupBy("fight_pk").agg(F.count("*").alias("fighter_rows"), F.expr(_IS_PAIR).alias("is_pair"))
+    bouts = fighter_fights.groupBy("fight_pk").agg(F.count("*").alias("fighter_rows"), _is_pair())
     return bouts.where(~F.col("is_pair")).drop("is_pair")
 
 

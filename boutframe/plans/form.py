@@ -1,6 +1,12 @@
-"""Form: a fighter's mean output over the three bouts before the one in question."""
+"""Form: a fighter's mean output over the three bouts before the one in question.
+
+The metrics travel through windows and joins as one array, and become columns only at the end. Spelt out per
+metric, the same arithmetic generates a Java method too large for the JIT compiler.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,29 +14,50 @@ from pyspark.sql import functions as F
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.plans.cleaning import clean_values, fighter_rows
 from boutframe.schemas import METRICS
+from boutframe.scratch import materialize
 
 FORM_BOUTS = 3
 
 BOUT_ORDER = ("fight_date", "fight_pk", "side")
 
-_LAGS = [f"stats_lag{step}" for step in range(1, FORM_BOUTS + 1)]
+_STEPS = range(1, FORM_BOUTS + 1)
 _ROW = ("fight_pk", "side", "fighter", "res")
 
 
-def _full_mean(metric: str, bouts: Sequence[str]) -> str:
-    """SQL for a metric's mean over these structs; null unless all of them hold a value."""
-    return f"({' + '.join(f'double({bout}.{metric})' for bout in bouts)}) / {len(bouts)}"
+def metric_columns(array: str, suffix: str = "") -> list[str]:
+    """SQL that turns an array with a value per metric into named columns."""
+    return [f"get({array}, {place}) AS {name}{suffix}" for place, name in enumerate(METRICS)]
+
+
+def _mean(values: Sequence[Column]) -> Column:
+    return reduce(add, values) / len(values)
+
+
+def _strict_form(latest_first: Sequence[Column]) -> Column:
+    """Each metric's mean over these bouts; null unless all of them have a value."""
+    latest, *earlier = latest_first
+    return F.transform(latest.cast("array<double>"), lambda value, at: _mean([value, *(bout[at] for bout in earlier)]))
+
 
+def _form(latest_first: Sequence[Column]) -> Column:
+    """Each metric's mean over these bouts, up to the first one without a value; 0 if that leaves none."""
+    latest, *earlier = latest_first
 
-def _form_columns(latest_first: Sequence[str]) -> list[str]:
-    """SQL for each metric's mean over these structs up to the first unknown value, or else 0."""
-    spans = [latest_first[:length] for length in range(len(latest_first), 0, -1)]
-    return [f"coalesce({', '.join(_full_mean(name, span) for span in spans)}, 0) AS {name}" for name in METRICS]
+    def longest_known_mean(value: Column, at: Column) -> Column:
+        values = [value, *(bout[at] for bout in earlier)]
+        return F.coalesce(*(_mean(values[:length]) for length in reversed(_STEPS)), F.lit(0.0))
+
+    debut = F.array_repeat(F.lit(0.0), len(METRICS))
+    return F.coalesce(F.transform(latest.cast("array<double>"), longest_known_mean), debut)
+
+
+def _lags(path: str = "stats_lag{step}") -> list[Column]:
+    return [F.col(path.format(step=step)) for step in _STEPS]
 
 
 def _with_previous_bouts(fighter_fights: DataFrame, chronological_ties: bool) -> DataFrame:
     order = [F.asc_nulls_last("fight_date"), F.asc("fight_pk") if chronological_ties else F.desc("fight_pk"), "side"]
-    rows = fighter_fights.select(*_ROW, "fight_date", F.struct(*METRICS).alias("stats"))
+    rows = fighter_fights.select(*_ROW, "fight_date", F.array(*METRICS).alias("stats"))
     return OrderedGroups.of(rows, "fighter", order).with_lags("stats", FORM_BOUTS).rows()
 
 
@@ -40,47 +67,65 @@ def lag_features(fighter_fights: DataFrame, chronological_ties: bool = False) ->
     Of two bouts on one date, the greater ``fight_pk`` counts as the earlier, because that is how the published
     CSV lists them. ``chronological_ties`` turns that around. Undated bouts come last.
     """
-    lags = [f"{bout}.{name} AS {name}_lag{step}" for step, bout in enumerate(_LAGS, 1) for name in METRICS]
+    lags = [column for step in _STEPS for column in metric_columns(f"stats_lag{step}", f"_lag{step}")]
     return _with_previous_bouts(fighter_fights, chronological_ties).selectExpr(*_ROW, *lags)
 
 
 def fighter_form_strict(fighter_fights: DataFrame, chronological_ties: bool = False) -> DataFrame:
     """Each metric's mean over the three :func:`lag_features`; null unless all three are known."""
-    means = [f"{_full_mean(name, _LAGS)} AS {name}" for name in METRICS]
-    return _with_previous_bouts(fighter_fights, chronological_ties).selectExpr(*_ROW, *means)
+    rows = _with_previous_bouts(fighter_fights, chronological_ties)
+    return rows.withColumn("form", _strict_form(_lags())).selectExpr(*_ROW, *metric_columns("form"))
+
+
+def packed_form(fighter_fights: DataFrame, chronological_ties: bool = False) -> DataFrame:
+    """:func:`fighter_form` with the metrics in the one array ``form``."""
+    return _with_previous_bouts(fighter_fights, chronological_ties).select(*_ROW, _form(_lags()).alias("form"))
 
 
 def fighter_form(fighter_fights: DataFrame, chronological_ties: bool = False) -> DataFrame:
     """Each metric's mean over the :func:`lag_features` up to the first unknown one; 0 for a debut."""
-    return _with_previous_bouts(fighter_fights, chronological_ties).selectExpr(*_ROW, *_form_columns(_LAGS))
-
+    return _unpacked(packed_form(fighter_fights, chronological_ties))
 
-def form_before_date(fighter_fights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Form and ``prior_bouts`` from strictly earlier dates, so that one night's bouts cannot feed each other.
 
-    Every row of a night takes what the night's first row saw behind it. A row without a name or a date has no
-    past and is in nobody's. The ``keep`` columns are passed through.
-    """
-    row = ["fight_pk", "side", "fighter", "fight_date", *keep]
-    rows = fighter_fights.select(*row, F.struct("fight_date", *METRICS).alias("stats"))
-    opens_night = ~F.col("fight_date").eqNullSafe(F.col("stats_lag1.fight_date"))
-    past = F.struct((F.col("bout_no") - 1).alias("bouts"), *_LAGS)
+def packed_form_before_date(fighter_fights: DataFrame) -> DataFrame:
+    """:func:`form_before_date` with the metrics in the one array ``form``."""
+    row = ["fight_pk", "side", "fighter", "fight_date"]
+    rows = fighter_fights.select(*row, F.struct("fight_date", F.array(*METRICS).alias("stats")).alias("bout"))
+    opens_night = ~F.col("fight_date").eqNullSafe(F.col("bout_lag1.fight_date"))
+    seen = F.struct((F.col("bout_no") - 1).alias("bouts"), *(f"bout_lag{step}" for step in _STEPS))
     return (
         OrderedGroups.of(rows, "fighter", [F.asc_nulls_last(name) for name in BOUT_ORDER])
-        .with_lags("stats", FORM_BOUTS)
+        .with_lags("bout", FORM_BOUTS)
         .with_running_sums(bout_no=F.lit(1))
-        .with_running_maxima(past=F.when(opens_night, past))
+        .with_running_maxima(past=F.when(opens_night, seen))
         .rows()
         .withColumn("past", F.when(F.isnotnull("fighter") & F.isnotnull("fight_date"), F.col("past")))
-        .selectExpr(*row, "coalesce(past.bouts, 0) AS prior_bouts", *_form_columns([f"past.{lag}" for lag in _LAGS]))
+        .select(
+            *row,
+            F.zeroifnull("past.bouts").alias("prior_bouts"),
+            _form(_lags("past.bout_lag{step}.stats")).alias("form"),
+        )
     )
 
 
+def form_before_date(fighter_fights: DataFrame) -> DataFrame:
+    """Form and ``prior_bouts`` from strictly earlier dates, so that one night's bouts cannot feed each other.
+
+    Every row of a night takes what the night's first row saw behind it. A row without a name or a date has no
+    past and is in nobody's.
+    """
+    return _unpacked(packed_form_before_date(fighter_fights))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (form)", *metric_columns("form"))
+
+
 def as_recent_bouts(fighter_fights: DataFrame) -> DataFrame:
     """Each named and dated row as a ``(fighter, bouts, recent)`` of its own, for :func:`merge_recent_bouts`."""
-    return fighter_fights.dropna(subset=["fighter", "fight_date"]).select(
-        "fighter", F.lit(1).cast("bigint").alias("bouts"), F.array(F.struct(*BOUT_ORDER, *METRICS)).alias("recent")
-    )
+    bout = F.struct(*BOUT_ORDER, F.array(*METRICS).alias("stats"))
+    known = fighter_fights.dropna(subset=["fighter", "fight_date"])
+    return known.select("fighter", F.lit(1).cast("bigint").alias("bouts"), F.array(bout).alias("recent"))
 
 
 def merge_recent_bouts(summaries: DataFrame) -> DataFrame:
@@ -102,8 +147,9 @@ def merge_recent_bouts(summaries: DataFrame) -> DataFrame:
 
 def present_form(recent_bouts: DataFrame) -> DataFrame:
     """The form that each fighter of :func:`merge_recent_bouts` would carry into a next bout."""
-    latest_first = [f"get(recent, {place})" for place in range(FORM_BOUTS)]
-    return recent_bouts.selectExpr("fighter", "bouts", "recent[0].fight_date AS last_date", *_form_columns(latest_first))
+    form = _form([F.get("recent.stats", place) for place in range(FORM_BOUTS)])
+    last_date = F.get("recent.fight_date", 0)
+    return _unpacked(recent_bouts.select("fighter", "bouts", last_date.alias("last_date"), form.alias("form")))
 
 
 def stable_fighter_rows(history: DataFrame) -> DataFrame:
@@ -116,7 +162,7 @@ def stable_fighter_rows(history: DataFrame) -> DataFrame:
 
 def stored_form(stable_rows: DataFrame) -> DataFrame:
     """:func:`fighter_form` of :func:`stable_fighter_rows`, keyed by ``(row_id, side)``."""
-    return fighter_form(stable_rows).selectExpr("fight_pk AS row_id", "side", "fighter", *METRICS)
+    return packed_form(stable_rows).selectExpr("fight_pk AS row_id", "side", "fighter", *metric_columns("form"))
 
 
 def form_changes(before: DataFrame, history: DataFrame, new_bouts: DataFrame) -> DataFrame:
@@ -126,9 +172,9 @@ def form_changes(before: DataFrame, history: DataFrame, new_bouts: DataFrame) ->
     """
     touched = new_bouts.selectExpr("explode(array(fighter_1_fighter, fighter_2_fighter)) AS touched").distinct()
     is_touched = F.col("fighter").eqNullSafe(F.col("touched"))
-    after = stored_form(stable_fighter_rows(history).join(touched, is_touched, "left_semi"))
+    after = stored_form(stable_fighter_rows(history).join(materialize(touched), is_touched, "left_semi"))
     old = before.select("row_id", "side", F.array(*METRICS).alias("old_form"))
-    change: Column = F.when(F.isnull("old_form"), "new").when(F.array(*METRICS) != F.col("old_form"), "changed")
+    change = F.when(F.isnull("old_form"), "new").when(F.array(*METRICS) != F.col("old_form"), "changed")
     return (
         after.join(old, ["row_id", "side"], "left")
         .select("row_id", "side", change.alias("change_type"), "fighter", *METRICS)

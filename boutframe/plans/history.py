@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boutframe.functions.bouts import division
 from boutframe.functions.dates import parse_long_date
 from boutframe.operators.latest import latest_per_key
-from boutframe.operators.ordered import running_totals
+from boutframe.operators.ordered import OrderedGroups
 from boutframe.schemas import BOUT_COLUMNS, COUNTS, HISTORY_COLUMNS, SUMMARY_COLUMNS
 
 
@@ -40,7 +40,8 @@ def key_shifts(history: DataFrame) -> DataFrame:
     is_old = F.col("batch_id") < newest_batch(history)
     dated = history.select("row_id", "batch_id", "fights", parse_long_date("date_text").alias("fight_date"))
     return (
-        running_totals(dated, "fight_date", ["row_id"], old_pk=is_old.cast("int"), new_pk=F.lit(1))
+        OrderedGroups.of(dated, "fight_date", ["row_id"])
+        .rows_with_table_sums(old_pk=is_old.cast("int"), new_pk=F.lit(1))
         .withColumn("old_pk", F.when(is_old, F.col("old_pk")))
         .selectExpr("row_id", "fights", "fight_date", "old_pk", "new_pk", "new_pk - old_pk AS key_shift")
     )

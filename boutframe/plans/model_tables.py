@@ -1,7 +1,5 @@
 """Tables to train and score models on: a bout's odds beside both fighters' form."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from boutframe.functions.bouts import win_label
 from boutframe.functions.odds import matchup_key, parse_moneyline
 from boutframe.operators.fuzzy import near_pairs
 from boutframe.plans import form, odds
-from boutframe.plans.cleaning import side_by_side
+from boutframe.plans.cleaning import pair_fighters, side_by_side
 from boutframe.schemas import METRICS
 from boutframe.scratch import materialize
 
@@ -19,8 +17,11 @@ EXPERIENCE_COLUMNS = ("prior_bouts_a", "prior_bouts_b")
 FORM_COLUMNS = tuple(f"{metric}_{side}" for side in "ab" for metric in METRICS)
 
 
-def _labelled(bouts: DataFrame) -> DataFrame:
-    return bouts.withColumns({"res": win_label(F.col("res_a")), "matchup": matchup_key(*NAME_COLUMNS)})
+def _with_form(bouts: DataFrame, form_rows: DataFrame, *per_side: str) -> DataFrame:
+    """Add both sides' form and the label ``res``. Form is wide, so it joins last, on the bout's own key."""
+    both = bouts.join(side_by_side(form_rows, [*per_side, "form"]), "fight_pk")
+    metrics = [column for side in "ab" for column in form.metric_columns(f"form_{side}", f"_{side}")]
+    return both.withColumn("res", win_label(F.col("res_a"))).selectExpr("* EXCEPT (form_a, form_b)", *metrics)
 
 
 def model_table(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
@@ -29,21 +30,19 @@ def model_table(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
     Matching can repeat or drop a bout, and form can see other bouts of the same night.
     :func:`point_in_time_table` does neither.
     """
-    bouts = side_by_side(form.fighter_form(fighter_fights), ["fighter", "res", *METRICS])
-    dates = fighter_fights.where(F.col("side") == 1).select("fight_pk", "fight_date")
-    matched = odds.match_odds(_labelled(materialize(bouts.join(dates, "fight_pk"))), odds_raw)
-    return matched.select("fight_pk", "res", *NAME_COLUMNS, *PRICE_COLUMNS, *FORM_COLUMNS)
+    matched = odds.match_odds(materialize(pair_fighters(fighter_fights)), odds_raw)
+    bouts = _with_form(matched, form.packed_form(fighter_fights))
+    return bouts.select("fight_pk", "res", *NAME_COLUMNS, *PRICE_COLUMNS, *FORM_COLUMNS)
 
 
-def bouts_with_prior_form(fighter_fights: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
-    """One row per bout with what was known of both fighters before its date, and side 1's ``shared`` columns."""
-    rows = form.form_before_date(fighter_fights, keep=["res", *shared])
-    return _labelled(side_by_side(rows, ["fighter", "res", "prior_bouts", *METRICS], ["fight_date", *shared]))
+def with_prior_form(bouts: DataFrame, fighter_fights: DataFrame) -> DataFrame:
+    """Add to each bout the label ``res``, and what was known of both its fighters before its date."""
+    return _with_form(bouts, form.packed_form_before_date(fighter_fights), "prior_bouts")
 
 
 def priced_bouts(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
-    """:func:`bouts_with_prior_form`, each with its best odds listing or nulls."""
-    return odds.match_odds_best(materialize(bouts_with_prior_form(fighter_fights)), odds_raw)
+    """Each bout :func:`with_prior_form`, and with its best odds listing or nulls."""
+    return with_prior_form(odds.match_odds_best(materialize(pair_fighters(fighter_fights)), odds_raw), fighter_fights)
 
 
 def point_in_time_table(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:

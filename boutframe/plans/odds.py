@@ -84,9 +84,9 @@ def best_offers(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
 
     both_ways = F.array(oriented("fighter_a", "fighter_b", False), oriented("fighter_b", "fighter_a", True))
     is_usable = is_moneyline(F.col("fighter_a_odds")) & is_moneyline(F.col("fighter_b_odds"))
-    listings = materialize(clean_odds(odds_raw.distinct(), all_ordinals=True).drop("card"))
+    listings = materialize(clean_odds(odds_raw, all_ordinals=True).drop("card"))
     listings = listings.where(is_usable).select(F.col("odds_date").alias("fight_date"), F.inline(both_ways))
-    pairs = near_pairs(bouts, listings, "matchup", "odds_matchup", on=["fight_date"])
+    pairs = near_pairs(listings, bouts, "odds_matchup", "matchup", on=["fight_date"])
     best = (
         listings.join(pairs, ["fight_date", "odds_matchup"])
         .groupBy("fight_date", "matchup")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutframe.operators.ordered import running_totals
+from boutframe.operators.ordered import OrderedGroups
 from boutframe.schemas import FIGHTER_CSV_COLUMNS, Columns, ddl
 from boutframe.sources.csv_reader import NULL_TEXT
 from boutframe.sources.store import MARK_SUCCESS
@@ -43,4 +43,5 @@ def read_numbered_csv(spark: SparkSession, folder: str, columns: Columns) -> Dat
     records = read_csv(spark, folder, columns).withColumns(
         {"file_name": F.col("_metadata.file_name"), "place": F.monotonically_increasing_id()}
     )
-    return running_totals(records, "file_name", ["place"], record_no=F.lit(1)).select("record_no", *columns)
+    by_file = OrderedGroups("file_name", ["place"], whole=records)  # no exported file is large enough to slice
+    return by_file.rows_with_table_sums(record_no=F.lit(1)).select("record_no", *columns)

@@ -30,7 +30,7 @@ _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _PARSERS = {
     "string": lambda text: text,
-    "int": to_integer,
+    "int": lambda text: to_integer(text),
     "bigint": lambda text: to_integer(text, "bigint"),
     "double": to_decimal,
     "date": parse_iso_date,
@@ -51,22 +51,30 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Columns) -> Loade
     that do not fit their type are null. A record with more or fewer fields than its header is set aside.
     """
     records = materialize(_read_records(spark, folder))
-    names = F.transform("fields", lambda name: F.lower(name))
-    places = F.transform(F.split(F.lit(",".join(columns)), ","), lambda name: F.array_position(names, name) - 1)
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_name", F.array_size("fields").alias("width"), places.cast("array<int>").alias("places")
-    )
+    header = F.transform("fields", lambda name: F.lower(name))
+    headers = records.where(F.col("record_no") == 0).select("file_name", header.alias("header"))
     body = records.where(F.col("record_no") > 0).join(headers, "file_name")
-    fits = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
+    fits = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
 
-    values = [_PARSERS[kind](F.expr(f"get(fields, places[{at}])")) for at, kind in enumerate(columns.values())]
-    position = ["file_name", "record_no"]
+    position = ["file_name", "record_no", "record"]
     return Loaded(
-        body.where(fits).select(*position, "record", *values).toDF(*position, "record", *columns),
-        body.where(~fits).select(*position, "record", F.lit("field_count").alias("reason")),
+        _with_typed_columns(body.where(fits), columns).select(*position, *columns),
+        body.where(~fits).select(*position, F.lit("field_count").alias("reason")),
     )
 
 
+def _with_typed_columns(records: DataFrame, columns: Columns) -> DataFrame:
+    """Pick the columns out of ``fields`` by ``header``. Parsing an array per type keeps the generated code small."""
+
+    def field(name: Column) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    by_type = {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
+    parsed = {f"{kind}s": F.transform(F.transform(F.lit(names), field), _PARSERS[kind]) for kind, names in by_type.items()}
+    picked = [f"{kind}s[{place}] AS {name}" for kind, names in by_type.items() for place, name in enumerate(names)]
+    return records.withColumns(parsed).selectExpr("*", *picked)
+
+
 def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, record_no, record, fields)``, where the header is record 0 and empty lines do not count."""
     lines = spark.read.text(folder, lineSep="\n").select(
