@@ -1,5 +1,7 @@
 """Edit distances of up to two code points, built on Spark's bounded Levenshtein distance."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,17 +19,25 @@ def osa_distance(left: Column, right: Column) -> Column:
     Of two edits, one lies at the first difference and the other at the last. So it is enough to try a swap at
     either end, and two swaps, against the Levenshtein distance.
     """
-    without_swaps = levenshtein_distance(left, right)
     from_start = _undo_first_swap(left, right)
     from_end = _undo_first_swap(F.reverse(left), F.reverse(right))
-    return F.when(without_swaps <= 1, without_swaps).otherwise(
-        F.least(
-            without_swaps,
+
+    def allow_swaps(without_swaps: Column) -> Column:
+        with_swaps = F.least(
+            F.when(without_swaps <= MAX_DISTANCE, without_swaps),
             levenshtein_distance(from_start, right, 1) + 1,
             levenshtein_distance(from_end, F.reverse(right), 1) + 1,
             F.when(_undo_first_swap(from_start, right) == right, 2),
         )
-    )
+        return F.when(without_swaps > 1, with_swaps).when(without_swaps >= 0, without_swaps)
+
+    # A swap counts as two plain edits. Beyond the limit, Spark's function gives -1.
+    return F.when(left == right, 0).otherwise(_let(F.levenshtein(left, right, 2 * MAX_DISTANCE), allow_swaps))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _undo_first_swap(left: Column, right: Column) -> Column:
@@ -38,15 +48,17 @@ def _undo_first_swap(left: Column, right: Column) -> Column:
         return F.when(F.substring(left, at, 2) == F.reverse(pair), F.overlay(left, pair, at))
 
     agrees = F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a.eqNullSafe(b))
-    return F.transform(F.array(F.array_position(agrees, False).cast("int")), undo)[0]
+    return _let(F.array_position(agrees, False).cast("int"), undo)
 
 
 def character_parity(text: Column) -> Column:
     """64 bits that tell which characters occur an odd number of times. One edit flips at most two of them."""
     no_bits = F.lit(0).cast("bigint")
     one_bit = F.lit(1).cast("bigint")
-    return F.aggregate(
+    bits = F.aggregate(
         F.split(text, ""),
         no_bits,
-        lambda bits, character: bits.bitwiseXOR(F.call_function("shiftleft", one_bit, F.ascii(character))),
+        lambda so_far, character: so_far.bitwiseXOR(F.call_function("shiftleft", one_bit, F.ascii(character))),
     )
+    # A join on a nullable value would compute it a second time, only to filter out the nulls early.
+    return F.coalesce(bits, no_bits)

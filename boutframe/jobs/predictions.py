@@ -1,13 +1,13 @@
 """Training, judging and applying the models of who wins and how."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import finish_outcome
-from boutframe.models import finish, tuning, winner
-from boutframe.models.features import FORM_GAPS
+from boutframe.models import features, finish, tuning, winner
 from boutframe.parallel import in_parallel
-from boutframe.plans import cleaning, model_tables
+from boutframe.plans import model_tables
+from boutframe.plans.cleaning import bout_facts
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import ModelFolder, publish
 from boutframe.sources.tables import read_table, read_tables
@@ -16,26 +16,41 @@ HOLDOUT_START = "2022-01-01"
 """Models are trained on the bouts before this date, and judged on the rest."""
 
 
-def _labelled(bouts: DataFrame) -> DataFrame:
-    """The bouts with a date and a result, stored because fitting and scoring read them again and again."""
-    return materialize(bouts.dropna(subset=["fight_date", "res"]).withColumn("season", F.year("fight_date")))
+def _examples(bouts: DataFrame, inputs: Column, label: str = "res") -> DataFrame:
+    """The dated and labelled bouts with their model inputs, stored because fitting reads them again and again."""
+    known = bouts.dropna(subset=["fight_date", label])
+    season = F.year("fight_date").alias("season")
+    return materialize(known.select("fight_pk", "fight_date", season, label, inputs.alias("inputs")))
+
+
+def _priced_bouts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return model_tables.priced_bouts(*read_tables(spark, input_dir, "fighter_fights", "odds_raw"))
+
+
+def _unpriced_bouts(spark: SparkSession, input_dir: str) -> DataFrame:
+    fighter_fights = read_table(spark, input_dir, "fighter_fights")
+    return model_tables.with_prior_form(bout_facts(fighter_fights), fighter_fights)
 
 
 def win_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, holdout_start: str = HOLDOUT_START, refit: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    holdout_start: str = HOLDOUT_START,
+    refit: bool = True,
 ) -> DataFrame:
     """Train and save a model of who wins on earlier bouts' odds and form, and score all later bouts.
 
     Without ``refit``, the model that an earlier run saved in the output folder does the scoring.
     """
-    bouts = _labelled(model_tables.point_in_time_table(*read_tables(spark, input_dir, "fighter_fights", "odds_raw")))
+    bouts = _examples(_priced_bouts(spark, input_dir), features.odds_and_form())
     is_training = F.col("fight_date") < holdout_start
     saved = ModelFolder(spark, output_folder(spark, output_dir), "win_model")
-    if refit or not saved.exists():
-        model = winner.fit(bouts.where(is_training), winner.Settings())
+    if refit:
+        model = winner.fit(bouts.where(is_training))
         saved.replace(model)
     else:
-        model = saved.load()
+        model = winner.WinModel.load(saved.newest_folder())
     return winner.score(model, bouts.where(~is_training)).select("fight_pk", "fight_date", "res", "win_prob")
 
 
@@ -43,58 +58,48 @@ def walk_forward_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, test_seasons: int = 5
 ) -> DataFrame:
     """Test season by season whether form alone predicts winners, each time training only on earlier seasons."""
-    fighter_fights = read_table(spark, input_dir, "fighter_fights")
-    bouts = _labelled(model_tables.with_prior_form(cleaning.bout_facts(fighter_fights), fighter_fights))
-    sizes = winner.season_sizes(bouts)
-    tested = list(sizes)[1:][-test_seasons:]
-    train_bouts = F.lit(None).cast("bigint")
-    for season in tested:
-        earlier = sum(size for other, size in sizes.items() if other < season)
-        train_bouts = F.when(F.col("season") == season, earlier).otherwise(train_bouts)
-
     output_dir = output_folder(spark, output_dir)
-    scored = winner.walk_forward(bouts, tested, winner.Settings(features=FORM_GAPS))
-    scored = publish(
-        output_dir, walk_forward=scored.select("fight_pk", "season", "res", train_bouts.alias("train_bouts"), "win_prob")
-    )
-    publish(output_dir, walk_forward_metrics=winner.evaluate(scored, by="season"))
-    return scored
+    scored = winner.walk_forward(_examples(_unpriced_bouts(spark, input_dir), features.form_gaps()), test_seasons)
+    stored = publish(output_dir, walk_forward=scored.select("fight_pk", "season", "res", "train_bouts", "win_prob"))
+    publish(output_dir, walk_forward_metrics=winner.evaluate(stored, by="season"))
+    return stored
 
 
 def score_upcoming_matchups(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the announced matchups with a model of all decided bouts, to which side order means nothing."""
-    tables = read_tables(spark, input_dir, "fighter_fights", "odds_raw")
 
-    def fit():
-        decided = model_tables.priced_bouts(*tables).where(F.col("res_a").isin("W", "L"))
-        return winner.fit(_labelled(decided), winner.Settings(symmetric=True))
+    def fit() -> winner.WinModel:
+        decided = _priced_bouts(spark, input_dir).where(F.col("res_a").isin("W", "L"))
+        return winner.fit(_examples(decided, features.odds_and_form()), symmetric=True)
 
-    model, upcoming = in_parallel(spark, fit, lambda: model_tables.upcoming_matchups(*tables))
-    scored = winner.score(model, upcoming)
-    return publish(
-        output_dir, upcoming_predictions=scored.select(*model_tables.NAME_COLUMNS, *model_tables.PRICE_COLUMNS, "win_prob")
-    )
+    def describe() -> DataFrame:
+        matchups = model_tables.upcoming_matchups(*read_tables(spark, input_dir, "fighter_fights", "odds_raw"))
+        listing = (*model_tables.NAME_COLUMNS, *model_tables.PRICE_COLUMNS)
+        return matchups.select(*listing, features.odds_and_form().alias("inputs"))
+
+    model, upcoming = in_parallel(spark, fit, describe)
+    return publish(output_dir, upcoming_predictions=winner.score(model, upcoming).drop("inputs"))
 
 
 def finish_method_model(spark: SparkSession, input_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Predict from division and prior form whether later bouts end by knockout, submission or decision."""
-    fighter_fights = read_table(spark, input_dir, "fighter_fights")
-    bouts = model_tables.with_prior_form(cleaning.bout_facts(fighter_fights), fighter_fights)
-    bouts = bouts.withColumn("outcome", finish_outcome(F.col("finish_method")))
+    bouts = _unpriced_bouts(spark, input_dir).select(
+        "fight_pk",
+        "fight_date",
+        "weight_class",
+        finish_outcome(F.col("finish_method")).alias("outcome"),
+        features.form_totals().alias("inputs"),
+    )
     bouts = materialize(bouts.dropna(subset=["fight_date", "outcome"]))
     is_training = F.col("fight_date") < holdout_start
     scored = finish.score(finish.fit(bouts.where(is_training)), bouts.where(~is_training))
-    return scored.select("fight_pk", "outcome", *(f"p_{outcome}" for outcome in finish.OUTCOMES))
+    return scored.drop("fight_date", "weight_class", "inputs")
 
 
 def tune_and_explain_win_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the win model's settings by time-ordered validation, and the best model's inputs by their worth."""
-    bouts = _labelled(model_tables.point_in_time_table(*read_tables(spark, input_dir, "fighter_fights", "odds_raw")))
-    model, report = tuning.tune_and_explain(bouts)
     output_dir = output_folder(spark, output_dir)
-    stored, _ = in_parallel(
-        spark,
-        lambda: publish(output_dir, win_model_tuning=report),
-        lambda: ModelFolder(spark, output_dir, "tuned_win_model").replace(model),
-    )
-    return stored
+    bouts = _examples(_priced_bouts(spark, input_dir), features.odds_and_form())
+    model, report = tuning.tune_and_explain(bouts, features.ODDS_AND_FORM_INPUTS)
+    ModelFolder(spark, output_dir, "tuned_win_model").replace(model)
+    return publish(output_dir, win_model_tuning=report)

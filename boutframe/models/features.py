@@ -1,45 +1,50 @@
-"""Model inputs, as SQL over a bout's two prices, two ``prior_bouts`` and thirty form columns.
+"""Model inputs, made from a bout's two prices, two ``prior_bouts`` and thirty form columns.
 
-They are SQL so that a saved model carries its own feature code. Counts are heavy-tailed and can be negative in
-dirty data, which is why they go through ``asinh`` rather than a logarithm.
+Counts are heavy-tailed, and can be negative in dirty data, so they go through ``asinh`` instead of a logarithm.
 """
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from operator import add, sub
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from boutframe.functions.odds import implied_chance, is_moneyline
 from boutframe.schemas import METRICS
 
-Features = dict[str, str]
+FORM_INPUTS = (*METRICS, "prior_bouts", "debut")
+"""What each entry of :func:`form_gaps` and :func:`form_totals` is made from."""
+
+ODDS_AND_FORM_INPUTS = ("market", *FORM_INPUTS, *FORM_INPUTS)
+"""What each entry of :func:`odds_and_form` is made from."""
+
+
+def _combine_sides(combine) -> Column:
+    def traits(side: str) -> Column:
+        counts = F.array(*(f"{name}_{side}" for name in (*METRICS, "prior_bouts")))
+        is_debut = F.col(f"prior_bouts_{side}") == 0
+        return F.array_append(F.transform(counts, lambda count: F.asinh(count)), is_debut.cast("double"))
 
-_IS_PRICED = "coalesce(fighter_a_ml NOT BETWEEN -99 AND 99 AND fighter_b_ml NOT BETWEEN -99 AND 99, false)"
-_IMPLIED_CHANCE = "if({price} > 0, 100, -double({price})) / (abs(double({price})) + 100)"
+    return F.zip_with(traits("a"), traits("b"), lambda a, b: combine(a, b))
 
-_SIDE_TRAITS = {name: f"asinh({name}_{{side}})" for name in (*METRICS, "prior_bouts")} | {
-    "debut": "double(prior_bouts_{side} = 0)"
-}
 
-FORM_GAPS: Features = {name: f"{sql.format(side='a')} - {sql.format(side='b')}" for name, sql in _SIDE_TRAITS.items()}
-"""Side a's lead over side b. Swapping the sides negates each one."""
+def form_gaps() -> Column:
+    """Side a's lead over side b. Swapping the sides negates every entry."""
+    return _combine_sides(sub)
 
-FORM_TOTALS: Features = {name: f"{sql.format(side='a')} + {sql.format(side='b')}" for name, sql in _SIDE_TRAITS.items()}
-"""What both sides bring together. Swapping the sides changes none."""
 
-MARKET: Features = {
-    "market": f"""if({_IS_PRICED}, ln({_IMPLIED_CHANCE.format(price="fighter_a_ml")})
-                                 - ln({_IMPLIED_CHANCE.format(price="fighter_b_ml")}), 0)"""
-}
-"""The log odds of side a that the prices imply once the margin is taken out; 0 without two real prices."""
+def form_totals() -> Column:
+    """What both sides bring together. Swapping the sides changes nothing."""
+    return _combine_sides(add)
 
-ODDS_AND_FORM: Features = (
-    MARKET | FORM_GAPS | {f"{name}_unpriced": f"if({_IS_PRICED}, 0, {sql})" for name, sql in FORM_GAPS.items()}
-)
-"""Prices already reflect most of what form says, so form gets weights of its own for bouts without them."""
 
+def odds_and_form() -> Column:
+    """The log odds of side a that the prices imply, or 0 without two real prices, and :func:`form_gaps` twice.
 
-def feature_stages(features: Features) -> list[Transformer]:
-    """Pipeline stages that add the vector column ``features``, and a column ``x_{name}`` for each entry."""
-    columns = ", ".join(f"double({sql}) AS x_{name}" for name, sql in features.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"x_{name}" for name in features], outputCol="features"),
-    ]
+    Prices already reflect most of what form says. So the second copy is 0 in priced bouts, which gives form
+    weights of its own in the others.
+    """
+    price_a, price_b = F.col("fighter_a_ml"), F.col("fighter_b_ml")
+    market = F.log(implied_chance(price_a)) - F.log(implied_chance(price_b))
+    gaps, zero = form_gaps(), F.lit(0.0)
+    priced = F.concat(F.array(market), gaps, F.array_repeat(zero, len(FORM_INPUTS)))
+    return F.when(is_moneyline(price_a) & is_moneyline(price_b), priced).otherwise(F.concat(F.array(zero), gaps, gaps))

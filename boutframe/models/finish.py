@@ -3,12 +3,11 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import FINISH_OUTCOMES
-from boutframe.models.features import FORM_TOTALS, feature_stages
 from boutframe.models.winner import MIN_CHANCE
 
 OUTCOMES = list(FINISH_OUTCOMES)
@@ -17,15 +16,19 @@ OUTCOMES = list(FINISH_OUTCOMES)
 _DIVISION_SLOTS = 1024
 
 
+def _with_vector(bouts: DataFrame) -> DataFrame:
+    return bouts.withColumn("form", array_to_vector(F.col("inputs")))
+
+
 def fit(bouts: DataFrame, penalty: float = 0.003) -> PipelineModel:
-    """Fit a model of the ``outcome`` column, which holds one of :data:`OUTCOMES`."""
+    """Fit a model of ``outcome``, one of :data:`OUTCOMES`, from ``weight_class`` and the array ``inputs``."""
     stages = [
-        *feature_stages(FORM_TOTALS),
         FeatureHasher(inputCols=["weight_class"], outputCol="division", numFeatures=_DIVISION_SLOTS),
-        VectorAssembler(inputCols=["features", "division"], outputCol="inputs"),
-        LogisticRegression(family="multinomial", featuresCol="inputs", regParam=penalty, tol=1e-4),
+        VectorAssembler(inputCols=["form", "division"], outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(bouts.withColumn("label", F.array_position(F.lit(OUTCOMES), F.col("outcome")) - 1))
+    label = F.array_position(F.lit(OUTCOMES), F.col("outcome")) - 1
+    return Pipeline(stages=stages).fit(_with_vector(bouts).withColumn("label", label))
 
 
 def score(model: PipelineModel, bouts: DataFrame) -> DataFrame:
@@ -36,4 +39,4 @@ def score(model: PipelineModel, bouts: DataFrame) -> DataFrame:
         (F.zeroifnull(F.get(predicted, label)) * reserve + MIN_CHANCE).alias(f"p_{outcome}")
         for label, outcome in enumerate(OUTCOMES)
     ]
-    return model.transform(bouts).select(*bouts.columns, *chances)
+    return model.transform(_with_vector(bouts)).select(*bouts.columns, *chances)

@@ -1,62 +1,61 @@
-"""Chooses the win model's settings on later and later seasons, and explains the model that comes out."""
+"""Chooses the win model's penalty on later and later seasons, and explains the model that comes out."""
 
-from functools import partial
-from itertools import product
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import pairwise, product
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boutframe.models import winner
 from boutframe.parallel import in_parallel
+from boutframe.scratch import materialize
 
-GRID = {
-    f"penalty={penalty} lasso_share={share}": winner.Settings(penalty=penalty, lasso_share=share)
-    for penalty, share in ((0.001, 0.0), (0.01, 0.0), (0.1, 0.0), (0.005, 1.0))
-}
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
 
-FOLD_SEASONS = 2
-"""The length of a validation period, and of the final period that no setting is chosen on."""
 FOLDS = 2
+PERIOD_SEASONS = 2
+"""The length of a validation period, and of the final period on which no setting is chosen."""
 
 
 class Tuned(NamedTuple):
-    model: PipelineModel
+    model: winner.WinModel
     report: DataFrame
     """``(kind, place, name, log_loss, loss_increase)``.
 
-    A ``setting`` row has the validation loss and how far it is behind the best. A ``feature`` row has the best
+    A ``setting`` row has the validation loss and how far that is behind the best. A ``feature`` row has the best
     model's loss on the final period without that input, and how much worse that is than with it.
     """
 
 
-def tune_and_explain(bouts: DataFrame, grid: dict[str, winner.Settings] = GRID) -> Tuned:
-    """Try each setting on the periods before the final one, each time trained on all that came earlier."""
-    spark, season = bouts.sparkSession, F.col("season")
-    seasons = list(winner.season_sizes(bouts))
+def tune_and_explain(bouts: DataFrame, input_names: Sequence[str], penalties: Sequence[float] = PENALTIES) -> Tuned:
+    """Try each penalty on the periods before the final one, each time trained on all that came earlier."""
+    season, seasons = F.col("season"), list(winner.earlier_bouts(bouts))
     if len(seasons) < 3:
         raise ValueError("Tuning needs three seasons: one each to train, validate and explain on")
-    length = min(FOLD_SEASONS, (len(seasons) - 1) // 2)
-    final_start, *fold_starts = seasons[-length:0:-length][: FOLDS + 1]
-    folds = list(zip(fold_starts, [final_start, *fold_starts], strict=False))
-
-    def validate(name: str, fold: tuple[int, int]) -> tuple[str, int, float]:
-        start, end = fold
-        model = winner.fit(bouts.where(season < start), grid[name])
-        scored = winner.score(model, bouts.where((season >= start) & (season < end)))
-        return name, *scored.agg(F.count("*"), winner.log_loss(F.col("win_prob"))).first()
-
-    trials = in_parallel(spark, *(partial(validate, *trial) for trial in product(grid, folds)))
-    validated = sum(size for _, size, _ in trials) / len(grid)
-    losses = {name: sum(size * loss for tried, size, loss in trials if tried == name) / validated for name in grid}
-    ranking = sorted(losses, key=losses.get)
-    settings = spark.createDataFrame(
-        [("setting", place, name, losses[name], losses[name] - losses[ranking[0]]) for place, name in enumerate(ranking, 1)],
-        "kind string, place int, name string, log_loss double, loss_increase double",
+    length = min(PERIOD_SEASONS, (len(seasons) - 1) // 2)
+    starts = sorted(seasons[-length:0:-length][: FOLDS + 1])
+
+    def validate(penalty: float, period: tuple[int, int]) -> DataFrame:
+        start, end = period
+        model = winner.fit(bouts.where(season < start), penalty)
+        return winner.score(model, bouts.where((season >= start) & (season < end))).withColumn("penalty", F.lit(penalty))
+
+    trials = in_parallel(bouts.sparkSession, *(partial(validate, *trial) for trial in product(penalties, pairwise(starts))))
+    loss = winner.log_loss(F.col("win_prob")).alias("log_loss")
+    losses = materialize(reduce(DataFrame.union, trials).groupBy("penalty").agg(loss))
+    best = losses.orderBy("log_loss", "penalty").first()
+    settings = losses.withColumns(
+        {"name": F.format_string("penalty=%s", "penalty"), "loss_increase": F.col("log_loss") - best.log_loss}
     )
 
-    model = winner.fit(bouts.where(season < final_start), grid[ranking[0]])
-    features = winner.losses_without_features(model, bouts.where(season >= final_start)).withColumn("kind", F.lit("feature"))
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("loss_increase"), "name"))
-    return Tuned(model, settings.unionByName(features.withColumn("place", place)))
+    model = winner.fit(bouts.where(season < starts[-1]), best.penalty)
+    inputs = winner.losses_without_inputs(model, bouts.where(season >= starts[-1]), input_names)
+    report = _ranked(settings, "setting", F.asc("loss_increase")).union(_ranked(inputs, "feature", F.desc("loss_increase")))
+    return Tuned(model, report)
+
+
+def _ranked(findings: DataFrame, kind: str, order: Column) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(order, "name")).alias("place")
+    return findings.withColumn("kind", F.lit(kind)).select("kind", place, "name", "log_loss", "loss_increase")

@@ -1,54 +1,49 @@
-"""Who wins: logistic regression on odds and form, and ways to judge it that never look ahead in time."""
+"""Who wins: logistic regression, and ways to judge it that never look ahead in time.
+
+Bouts come with the label ``res`` and with the array ``inputs`` from :mod:`boutframe.models.features`.
+"""
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from typing import NamedTuple
+from itertools import accumulate
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegressionModel as WinModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boutframe.models.features import ODDS_AND_FORM, Features, feature_stages
 from boutframe.parallel import in_parallel
 
 MIN_CHANCE = 1e-6
 """No outcome is ever called impossible."""
 
+DEFAULT_PENALTY = 0.03
+
 _RANKING_BINS = 10_000
 
 
-class Settings(NamedTuple):
-    """How a win model is fitted."""
+def _with_vector(bouts: DataFrame) -> DataFrame:
+    return bouts.withColumn("features", array_to_vector(F.col("inputs")))
 
-    features: Features = ODDS_AND_FORM
-    penalty: float = 0.01
-    lasso_share: float = 0.0
-    symmetric: bool = False
-    """Leave out the intercept, so that swapping the sides gives exactly the opposite chance."""
 
+def fit(bouts: DataFrame, penalty: float = DEFAULT_PENALTY, symmetric: bool = False) -> WinModel:
+    """Fit a ridge model by reweighted least squares, which needs only a handful of passes over the bouts.
 
-def fit(bouts: DataFrame, settings: Settings) -> PipelineModel:
-    """Fit a model of the 0 or 1 in ``res``."""
-    regression = LogisticRegression(
-        family="binomial",
-        labelCol="res",
-        regParam=settings.penalty,
-        elasticNetParam=settings.lasso_share,
-        fitIntercept=not settings.symmetric,
-        tol=1e-4,
+    A ``symmetric`` model has no intercept, so negated inputs give exactly the opposite chance.
+    """
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol="res", regParam=penalty, fitIntercept=not symmetric, tol=1e-3
     )
-    return Pipeline(stages=[*feature_stages(settings.features), regression]).fit(bouts)
+    return regression.fit(_with_vector(bouts.select("res", "inputs")))
 
 
-def score(model: PipelineModel, bouts: DataFrame) -> DataFrame:
+def score(model: WinModel, bouts: DataFrame) -> DataFrame:
     """Add ``win_prob``, the chance that side a wins."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(bouts).select(*bouts.columns, _never_certain(chance).alias("win_prob"))
+    return model.transform(_with_vector(bouts)).select(*bouts.columns, _never_certain("prediction").alias("win_prob"))
 
 
-def _never_certain(chance: Column) -> Column:
+def _never_certain(chance: Column | str) -> Column:
     return F.least(F.greatest(chance, F.lit(MIN_CHANCE)), F.lit(1 - MIN_CHANCE))
 
 
@@ -57,20 +52,23 @@ def log_loss(chance: Column) -> Column:
     return F.avg(-F.log(F.when(F.col("res") == 1, chance).otherwise(1 - chance)))
 
 
-def season_sizes(bouts: DataFrame) -> dict[int, int]:
-    """The number of bouts of each season, oldest first."""
-    return dict(sorted(bouts.groupBy("season").count().collect()))
+def earlier_bouts(bouts: DataFrame) -> dict[int, int]:
+    """Each ``season``, oldest first, with the number of bouts in all seasons before it."""
+    sizes = dict(sorted(bouts.groupBy("season").count().collect()))
+    return dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
 
 
-def walk_forward(bouts: DataFrame, test_seasons: Sequence[int], settings: Settings) -> DataFrame:
-    """Score the bouts of each test season with a model of all earlier seasons."""
-    season = F.col("season")
+def walk_forward(bouts: DataFrame, test_seasons: int) -> DataFrame:
+    """Score each of the latest seasons, but never the first, with a model of its ``train_bouts`` earlier bouts."""
+    season, trained_on = F.col("season"), earlier_bouts(bouts)
 
     def predict(tested: int) -> DataFrame:
-        return score(fit(bouts.where(season < tested), settings), bouts.where(season == tested))
+        later = bouts.where(season == tested).withColumn("train_bouts", F.lit(trained_on[tested]))
+        return score(fit(bouts.where(season < tested)), later)
 
-    scored = in_parallel(bouts.sparkSession, *(partial(predict, tested) for tested in test_seasons))
-    return reduce(DataFrame.union, scored, bouts.limit(0).withColumn("win_prob", F.lit(0.5)))
+    tests = [partial(predict, tested) for tested in list(trained_on)[1:][-test_seasons:]]
+    no_rows = bouts.limit(0).selectExpr("*", "0L AS train_bouts", "0D AS win_prob")
+    return reduce(DataFrame.union, in_parallel(bouts.sparkSession, *tests), no_rows)
 
 
 def evaluate(scored: DataFrame, by: str) -> DataFrame:
@@ -96,21 +94,20 @@ def evaluate(scored: DataFrame, by: str) -> DataFrame:
     )
 
 
-def losses_without_features(model: PipelineModel, bouts: DataFrame) -> DataFrame:
-    """``(name, log_loss, loss_increase)`` with each input of the model silenced in turn, from a single pass."""
-    _, assembler, regression = model.stages
-    terms: dict[str, list[str]] = {}
-    for column, weight in zip(assembler.getInputCols(), regression.coefficients.toArray().tolist(), strict=True):
-        terms.setdefault(column.removeprefix("x_").removesuffix("_unpriced"), []).append(f"{weight!r}D * {column}")
-    cells = ", ".join(f"'{name}', {' + '.join(parts)}" for name, parts in terms.items())
+def losses_without_inputs(model: WinModel, bouts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``(name, log_loss, loss_increase)`` with the inputs of each name set to 0 in turn, from a single pass."""
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = bouts.select("res", F.zip_with("inputs", weights, lambda value, weight: value * weight).alias("terms"))
+    sums = {name: " + ".join(f"terms[{at}]" for at, other in enumerate(names) if other == name) for name in names}
+    cells = ", ".join(f"'{name}', {total}" for name, total in sums.items())
+    effects = terms.select(
+        "res",
+        F.aggregate("terms", F.lit(model.intercept), lambda total, term: total + term).alias("log_odds"),
+        F.expr(f"stack({len(sums)}, {cells}) AS (name, effect)"),
+    )
 
-    def chance(log_odds: Column) -> Column:
-        return _never_certain(1 / (1 + F.exp(-log_odds)))
+    def loss(log_odds: Column) -> Column:
+        return log_loss(_never_certain(1 / (1 + F.exp(-log_odds))))
 
-    effects = model.transform(bouts).select(
-        "res", vector_to_array(F.col("rawPrediction"))[1].alias("log_odds"), F.expr(f"stack({len(terms)}, {cells}) AS (name, effect)")
-    )
-    silenced = log_loss(chance(F.col("log_odds") - F.col("effect")))
-    return effects.groupBy("name").agg(
-        silenced.alias("log_loss"), (silenced - log_loss(chance(F.col("log_odds")))).alias("loss_increase")
-    )
+    silenced = loss(F.col("log_odds") - F.col("effect"))
+    return effects.groupBy("name").agg(silenced.alias("log_loss"), (silenced - loss(F.col("log_odds"))).alias("loss_increase"))

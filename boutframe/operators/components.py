@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are linked to nothing but themselves are absent.
     """
-    links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    links = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")))
     passes = []
     while True:
         leaders = materialize(_leaders(links, seed=len(passes)))

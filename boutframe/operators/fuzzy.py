@@ -6,13 +6,13 @@ the edits may have moved it. Texts that share a piece form a block, which turns
 (after Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011).
 
 A piece of a very common name makes a crowded block. Its texts have the piece cut out and are filed again by
-what is left, which is still at most two edits apart. That repeats until every block is small.
+the rest, which is still at most two edits apart. That repeats until every block is small. A rest too short
+for pieces is filed under everything that remains of it after up to two deletions.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.distance import MAX_DISTANCE, character_parity, levenshtein_distance, osa_distance
@@ -21,20 +21,28 @@ from boutframe.session import MAX_BLOCK_PAIRS, split_limit
 
 DISTANCES = {"osa": osa_distance, "levenshtein": levenshtein_distance}
 
-# Three pieces and two gaps must fit. Widths are even, so that a right text has at most two of them to try.
-_WIDTH = "2 * int(greatest({length} - 2, 0) div 6)"
+# Three pieces and two gaps must fit into a left text; width 0 means that they do not. A right text may be two
+# longer or shorter than its partner. Widths are even, so that this leaves it at most two widths to try.
+_WIDTH = "2 * int(greatest(length(rest) + {slack} - 2, 0) div 6)"
 _WIDTHS = f"""
-    if(is_left, array({_WIDTH.format(length="length(rest)")}),
-       sequence({_WIDTH.format(length="length(rest) - 2")}, {_WIDTH.format(length="length(rest) + 2")}, 2))"""
+    CASE WHEN is_crowded IS NOT TRUE THEN array(if(width = 0, 0, NULL))
+         WHEN is_left THEN array({_WIDTH.format(slack=0)})
+         ELSE sequence({_WIDTH.format(slack=-2)}, {_WIDTH.format(slack=2)}, 2) END"""
 
-# The middle piece is needed only when each end took one edit, so it has moved by one place at most.
+# Start, end and middle. The middle matters only if each end took an edit, so it has moved one place at most.
 _PIECE_STARTS = """
-    slice(array(1, length(rest) - width + 1, width + 2, width + 1, width + 3), 1, if(is_left, 3, 5))"""
+    slice(array(1, length(rest) - width + 1, width + 2, width + 1, width + 3), 1,
+          if(width > 0, if(is_left, 3, 5), 1))"""
 
-# A text too short for pieces is filed under all that remains of it after up to two deletions.
-_DELETIONS = """
-    array_distinct(flatten(transform(sequence(1, length(rest) + 1), later ->
-        transform(sequence(1, later), earlier -> overlay(overlay(rest, '', later, 1), '', earlier, 1)))))"""
+_FINAL_BLOCKS = """
+    if(width = 0,
+       array_distinct(flatten(transform(sequence(1, length(rest) + 1), later ->
+           transform(sequence(1, later), earlier ->
+               xxhash64(block, overlay(overlay(rest, '', later, 1), '', earlier, 1)))))),
+       array(block))"""
+
+_SAMPLED_PER_SIDE = 100
+"""How many texts of each side a barely crowded block has in the sample by which it is noticed."""
 
 
 def near_pairs(
@@ -42,29 +50,20 @@ def near_pairs(
 ) -> DataFrame:
     """The distinct pairs of keys within two edits, as ``(*on, left_key, right_key, distance)``.
 
-    The ``on`` columns must be equal as well, and nulls match nothing. A right key costs about three
-    times as much as a left one, so put the larger table on the left. The result is stored for repeated use.
+    The ``on`` columns must be equal as well, and nulls match nothing. Both tables are read more than once. A
+    right key costs about three times as much as a left one, so the table with more keys belongs on the left.
     """
-    texts = materialize(_distinct_texts(left, right, left_key, right_key, on))
-    blocks = _small_blocks(texts.withColumn("block", F.xxhash64(F.lit(0), *on)))
-
-    def side(is_left: bool, key: str) -> DataFrame:
-        chosen = blocks.where(F.col("is_left") == is_left)
-        return chosen.select("block", *on, F.col("text").alias(key), F.col("parity").alias(f"{key}_parity"))
-
-    left_text, right_text = F.col(left_key), F.col(right_key)
-    flipped_bits = F.bit_count(F.col(f"{left_key}_parity").bitwiseXOR(F.col(f"{right_key}_parity")))
-    candidates = (
-        side(True, left_key)
-        .join(side(False, right_key).hint("shuffle_merge"), ["block", *on])
-        .where(flipped_bits <= 2 * MAX_DISTANCE)
-        .where((left_text == right_text) | (F.levenshtein(left_text, right_text, 2 * MAX_DISTANCE) >= 0))
-        .select(*on, left_key, right_key)
-        .distinct()
-    )
-    distance = F.when(left_text == right_text, 0).otherwise(DISTANCES[metric](left_text, right_text))
-    # Filtering after the write keeps Spark from moving the exact distance into the join's inner loop.
-    return materialize(candidates.withColumn("distance", distance)).where(F.col("distance").isNotNull())
+    texts = _distinct_texts(left, left_key, on, is_left=True).union(_distinct_texts(right, right_key, on, is_left=False))
+    filed = _file_into_small_blocks(texts).withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
+    lefts = filed.where("is_left").selectExpr("block", *on, f"text AS {left_key}", "parity AS left_parity")
+    rights = filed.where("NOT is_left").selectExpr("block", *on, f"text AS {right_key}", "parity AS right_parity")
+
+    # Size estimates know nothing of the exploded rows, so Spark must not choose a broadcast by them.
+    candidates = lefts.join(rights.hint("shuffle_merge"), ["block", *on])
+    plausible = candidates.where(f"bit_count(left_parity ^ right_parity) <= {2 * MAX_DISTANCE}")
+    # Exploding drops the distant pairs as a filter would, but is not moved into the join's inner loop.
+    distance = DISTANCES[metric](F.col(left_key), F.col(right_key))
+    return plausible.select(*on, left_key, right_key, F.explode(F.array_compact(F.array(distance))).alias("distance")).distinct()
 
 
 def fuzzy_join(
@@ -86,65 +85,41 @@ def fuzzy_join(
     return left.join(partners, [*on, left_key], how)
 
 
-def _distinct_texts(left: DataFrame, right: DataFrame, left_key: str, right_key: str, on: Sequence[str]) -> DataFrame:
-    def texts(rows: DataFrame, key: str, is_left: bool) -> DataFrame:
-        return rows.select(*on, F.col(key).alias("text"), F.lit(is_left).alias("is_left"))
-
-    both = texts(left, left_key, True).union(texts(right, right_key, False))
-    return both.dropna().distinct().withColumn("parity", character_parity(F.col("text")))
+def _distinct_texts(rows: DataFrame, key: str, on: Sequence[str], is_left: bool) -> DataFrame:
+    texts = rows.select(*on, F.col(key).alias("text")).dropna().distinct()
+    return texts.withColumns(
+        {"is_left": F.lit(is_left), "parity": character_parity(F.col("text")), "block": F.xxhash64(F.lit(0), *on)}
+    )
 
 
-def _small_blocks(texts: DataFrame) -> DataFrame:
+def _file_into_small_blocks(texts: DataFrame) -> DataFrame:
     """Each text once per block that it belongs to, so that any two near texts share a block."""
-    max_pairs = split_limit(texts.sparkSession, MAX_BLOCK_PAIRS)
-    pending = texts.withColumn("rest", F.col("text"))
-    settled = []
+    filed = texts.selectExpr("*", "text AS rest", "int(NULL) AS width", "true AS is_crowded")
     while True:
-        settled.append(_by_deletions(pending))
-        pieces = _by_pieces(pending)
-        crowded = _crowded_blocks(pending, max_pairs)
+        filed = _file_again(filed)
+        crowded = _crowded_blocks(filed)
         if crowded.isEmpty():
-            return reduce(DataFrame.union, (part.select(texts.columns) for part in [*settled, pieces]))
-        crowded = materialize(crowded)
-        settled.append(pieces.join(crowded, "block", "left_anti"))
-        pending = materialize(pieces.join(crowded, "block", "left_semi"))
+            return filed
+        filed = filed.join(materialize(crowded), "block", "left")
 
 
-def _by_pieces(pending: DataFrame) -> DataFrame:
-    piece = F.substr("rest", "start", "width")
+def _file_again(filed: DataFrame) -> DataFrame:
+    """File the texts of crowded blocks by their pieces. Only these come out with a positive ``width``."""
     return (
-        pending.withColumn("width", F.explode(F.expr(_WIDTHS)))
-        .where(F.col("width") > 0)
-        .select("*", F.posexplode(F.expr(_PIECE_STARTS)).alias("part", "start"))
-        .withColumns(
-            {
-                "block": F.xxhash64("block", "width", F.least("part", F.lit(2)), piece),
-                "rest": F.overlay("rest", F.lit(""), "start", "width"),
-            }
+        filed.selectExpr("* EXCEPT (width, is_crowded)", f"explode({_WIDTHS}) AS width")
+        .selectExpr("*", f"posexplode({_PIECE_STARTS}) AS (part, start)")
+        .selectExpr(
+            "* EXCEPT (block, rest, part, start)",
+            "if(width > 0, xxhash64(block, width, least(part, 2), substr(rest, start, width)), block) AS block",
+            "if(width > 0, overlay(rest, '', start, width), rest) AS rest",
         )
-        .select(pending.columns)
     )
 
 
-def _by_deletions(pending: DataFrame) -> DataFrame:
-    return (
-        pending.where(F.array_contains(F.expr(_WIDTHS), 0))
-        .withColumn("remains", F.explode(F.expr(_DELETIONS)))
-        .withColumn("block", F.xxhash64("block", "remains"))
-    )
-
-
-def _crowded_blocks(pending: DataFrame, max_pairs: int) -> DataFrame:
-    """The blocks with more than about ``max_pairs`` pairs.
-
-    Sizes are estimated from a sample in which a crowded block shows with at least a hundred texts. The
-    estimate decides only where the work is split, never which pairs are found.
-    """
-    fraction = min(1.0, 100 / max_pairs**0.5)
-
-    def estimate(is_counted: Column) -> Column:
-        return F.greatest(F.count_if(is_counted) / fraction, F.lit(1))
-
-    pairs = estimate(F.col("is_left")) * estimate(~F.col("is_left"))
-    sizes = _by_pieces(pending.sample(fraction, seed=0)).groupBy("block").agg(pairs.alias("pairs"))
-    return sizes.where(F.col("pairs") > max_pairs).select("block")
+def _crowded_blocks(filed: DataFrame) -> DataFrame:
+    """The new blocks with too many pairs, judged by a sample. That decides how work is split, not what is found."""
+    max_pairs = split_limit(filed.sparkSession, MAX_BLOCK_PAIRS)
+    one_in = max(1, int(max_pairs**0.5 / _SAMPLED_PER_SIDE))
+    sample = filed.where(f"width > 0 AND hash(text) % {one_in} = 0")
+    pairs = F.expr(f"greatest(count_if(is_left) * {one_in}D, 1) * greatest(count_if(NOT is_left) * {one_in}D, 1)")
+    return sample.groupBy("block").agg((pairs > max_pairs).alias("is_crowded")).where("is_crowded")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boutframe.operators.joins import lookup
 from boutframe.scratch import materialize
 
 _VISITORS_PER_TASK = 20_000
@@ -26,7 +27,7 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256, prob
     """
     # Equal vectors could never be told apart into cells, so they are searched as one site. All but the first
     # few of a site's points would lose every tie anyway.
-    points = materialize(points.withColumn("site", F.unhex(F.md5(F.col("vector").cast("string")))))
+    points = points.withColumn("site", F.unhex(F.md5(F.col("vector").cast("string"))))
     first_few = F.row_number().over(Window.partitionBy("site").orderBy("id"))
     sites = materialize(
         points.withColumn("rank", first_few)
@@ -43,7 +44,7 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256, prob
     )
     others = F.slice(F.filter("candidates", lambda candidate: candidate["neighbour"] != F.col("id")), 1, count)
     return (
-        points.join(candidates, "site")
+        lookup(points, candidates, "site")
         .select("id", F.posexplode(others).alias("place", "other"))
         .select("id", (F.col("place") + 1).alias("place"), "other.neighbour", "other.distance")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import FINISH_OUTCOMES, finish_outcome
+from boutframe.operators.joins import lookup
 from boutframe.operators.latest import latest_per_key
 from boutframe.plans.cleaning import clean_values, side_by_side
 from boutframe.schemas import METRICS, PLACEHOLDER_FIGHTER
@@ -66,7 +67,7 @@ def referee_stoppages(history: DataFrame) -> DataFrame:
     )
     rates = worked.groupBy("weight_class").agg((F.sum("stoppages") / F.sum("bouts")).alias("rate"))
     return (
-        worked.join(rates, "weight_class")
+        lookup(worked, rates, "weight_class")
         .groupBy("referee")
         .agg(
             F.sum("bouts").alias("bouts"),

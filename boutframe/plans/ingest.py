@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boutframe.operators.joins import lookup
 from boutframe.plans.card_pages import card_links, read_cards
 from boutframe.plans.fight_pages import read_summaries, usable
 from boutframe.plans.page_store import FETCH_ORDER, current_pages
@@ -71,20 +72,19 @@ def harvest(
     opened = materialize(_open_cards(cards, card_pages))
     links = _distinct_links(usable(opened))
     if known_fights is not None:
-        links = materialize(links.join(materialize(known_fights.distinct()), "fights", "left_anti"))
+        links = materialize(lookup(links, known_fights.distinct(), "fights", "left_anti"))
 
-    wanted = links.select("fights").distinct()
-    summaries = read_summaries(current_pages(fight_pages, wanted))
+    summaries = read_summaries(current_pages(fight_pages, links.select("fights")))
     reason = F.when(F.isnull("fetch_id"), "no_page").otherwise(F.col("reason"))
-    fights = materialize(wanted.join(summaries, "fights", "left").withColumn("reason", reason))
+    followed = materialize(links.join(summaries, "fights", "left").withColumn("reason", reason))
 
     def rejects(stage: str, url: str, readings: DataFrame) -> DataFrame:
         return readings.where(F.isnotnull("reason")).selectExpr(f"'{stage}' AS stage", f"{url} AS url", "reason")
 
     attempted = F.array_size("date_texts").cast("bigint") * F.array_size("fight_urls")
     return Harvest(
-        bouts=materialize(links.join(usable(fights), "fights").select(*PLACE_COLUMNS, *SUMMARY_COLUMNS)),
-        rejects=rejects("card", "cards", opened).union(rejects("fight", "fights", fights)),
+        bouts=usable(followed).select(*PLACE_COLUMNS, *SUMMARY_COLUMNS),
+        rejects=rejects("card", "cards", opened).union(rejects("fight", "fights", followed).distinct()),
         attempts=opened.select("cards", attempted.alias("attempted")),
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boutframe.operators.components import connected_components
 from boutframe.operators.fuzzy import near_pairs
+from boutframe.operators.joins import lookup
 from boutframe.scratch import materialize
 
 
@@ -26,4 +27,4 @@ def alias_groups(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
         F.min_by("spelling", F.struct(-F.col("fighter_rows"), "spelling")).alias("canonical"),
         F.count("*").alias("group_size"),
     )
-    return members.join(materialize(groups), "component").select("spelling", "canonical", "group_size")
+    return lookup(members, groups, "component").select("spelling", "canonical", "group_size")

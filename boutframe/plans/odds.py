@@ -7,6 +7,7 @@ from boutframe.functions.dates import parse_ordinal_date
 from boutframe.functions.odds import is_moneyline, matchup_key, parse_moneyline
 from boutframe.functions.text import split_tail
 from boutframe.operators.fuzzy import fuzzy_join, near_pairs
+from boutframe.operators.joins import lookup
 from boutframe.scratch import materialize
 
 FUTURE_CARD = "Future Events"
@@ -53,7 +54,7 @@ def match_odds(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     multiplied with each other.
     """
     listings = _keyed_listings(odds_raw)
-    pairs = near_pairs(bouts, listings, "matchup", "odds_matchup")
+    pairs = materialize(near_pairs(bouts, listings, "matchup", "odds_matchup"))
     offers = listings.join(pairs, "odds_matchup").selectExpr(
         "matchup AS offered_for",
         "odds_date",
@@ -92,12 +93,12 @@ def best_offers(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
         .groupBy("fight_date", "matchup")
         .agg(F.min(F.struct(*OFFER_RANKING)).alias("offer"))
     )
-    return materialize(best.select("fight_date", "matchup", "offer.*"))
+    return best.select("fight_date", "matchup", "offer.*")
 
 
 def match_odds_best(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     """Each bout exactly once, with its :func:`best_offers` row or nulls."""
-    return bouts.join(best_offers(bouts, odds_raw), ["fight_date", "matchup"], "left")
+    return lookup(bouts, best_offers(bouts, odds_raw), ["fight_date", "matchup"], "left")
 
 
 def match_coverage(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boutframe.operators.joins import lookup
 from boutframe.operators.latest import latest_per_key
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -14,7 +15,7 @@ def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The latest successful fetch of each URL, whatever it says; only of the one-column ``urls`` if given."""
     fetched = pages.where(F.col("html").isNotNull())
     if urls is not None:
-        fetched = fetched.join(urls.toDF("url"), "url", "left_semi")
+        fetched = lookup(fetched, urls.toDF("url").distinct(), "url", "left_semi")
     return latest_per_key(fetched, ["url"], FETCH_ORDER)
 
 

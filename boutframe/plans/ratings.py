@@ -14,6 +14,7 @@ ELO_STEP = 32
 ELO_SCALE = 400
 
 DAMPING = 0.85
+_SWEEPS_PER_STEP = 4  # passing credit along is much cheaper than storing and blending the result
 
 
 def _between_known_fighters(bouts: DataFrame) -> DataFrame:
@@ -120,14 +121,18 @@ def win_graph_rank(bouts: DataFrame, tolerance: float = 0.0009) -> DataFrame:
     no credit is off by more than the fraction e, and no score by more than twice that: the ``tolerance``.
     """
     wins, fighters = _win_graph(bouts)
+    from_losers = wins.join(fighters, F.col("loser") == F.col("fighter")).selectExpr(
+        "fighter", "winner AS receiver", f"{DAMPING}D * times / losses AS share", "0 AS base"
+    )
+    flows = materialize(from_losers.union(fighters.selectExpr("fighter", "fighter", "0", "1")))
 
     def step(state: DataFrame) -> DataFrame:
-        shares = state.where("losses > 0").selectExpr("fighter AS loser", "value / losses AS per_loss")
-        earned = wins.join(shares, "loser").groupBy("winner").agg(F.expr("sum(times * per_loss)"))
-        return (
-            state.join(earned.toDF("fighter", "earned"), "fighter", "left")
-            .withColumn("move", F.expr(f"1 + {DAMPING} * zeroifnull(earned) - value"))
-            .selectExpr("*", "1 AS weight", "abs(move) AS error")
+        credits = state.selectExpr("fighter", "value AS credit")
+        for _ in range(_SWEEPS_PER_STEP):
+            received = credits.join(flows, "fighter").groupBy("receiver").agg(F.expr("sum(base + share * credit)"))
+            credits = received.toDF("fighter", "credit")
+        return state.join(credits, "fighter").selectExpr(
+            "*", "credit - value AS move", "1 AS weight", "abs(credit - value) AS error"
         )
 
     solved = solve_fixed_point(fighters.withColumn("value", F.lit(1.0)), step, tolerance / 2)

@@ -11,7 +11,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +51,11 @@ class _Table:
         names = [marker.split("/")[-2] for marker in files.find(self.spark, self.path, "[0-9]*/_SUCCESS")]
         return [f"{self.path}/{name}" for name in sorted(names, key=_write_number)]
 
+    def newest_folder(self) -> str:
+        if not (folders := self.folders()):
+            raise FileNotFoundError(f"No finished write in {self.path}")
+        return folders[-1]
+
     def exists(self) -> bool:
         return bool(self.folders())
 
@@ -93,7 +98,7 @@ class SnapshotTable(_Table):
         return self._read([self._add(rows, label, partial(_write_parquet, partition_by=partition_by))])
 
     def read(self) -> DataFrame:
-        return self._read(self.folders()[-1:])
+        return self._read([self.newest_folder()])
 
 
 class ExportFolder(_Table):
@@ -107,14 +112,11 @@ class ExportFolder(_Table):
 class ModelFolder(_Table):
     """A fitted model that is replaced as a whole."""
 
-    def replace(self, model: PipelineModel) -> None:
+    def replace(self, model: MLWritable) -> None:
         folder = self._next_folder()
         model.save(folder)
         files.touch(self.spark, f"{folder}/_SUCCESS")
 
-    def load(self) -> PipelineModel:
-        return PipelineModel.load(self.folders()[-1])
-
 
 class AppendTable(_Table):
     """A table that only grows. Each append shows up whole or not at all."""
