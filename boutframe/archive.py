@@ -53,9 +53,12 @@ class Archive:
         return IngestRun(harvest.bouts, ingest.run_counts(index_pages, listings, harvest))
 
     def store(self, harvest: ingest.Harvest) -> None:
-        """Record the failures, and add the bouts, if there are any, as the next batch."""
+        """Record the failures that are new, and add the bouts, if there are any, as the next batch."""
         # The failures go first: once a card has a stored bout, no later run would come across them again.
-        self.rejects.upsert(harvest.rejects)
+        if not self.rejects.exists():
+            self.rejects.upsert(harvest.rejects)
+        elif not (news := harvest.rejects.subtract(self.rejects.read())).isEmpty():
+            self.rejects.upsert(news)
         if not harvest.bouts.isEmpty():
             self.history.append(ingest.as_next_batch(harvest.bouts, self.history.read()))
 
