@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
-from boutframe.plans import cleaning, ingest, model_tables
+from boutframe.plans import cleaning, ingest, model_tables, odds_pages
 from boutframe.scratch import materialize
 from boutframe.sources.csv_export import write_fighters_csv
-from boutframe.sources.store import AppendTable, ExportFolder, MergeTable, SnapshotTable, fingerprint, newest_write_wins
+from boutframe.sources.store import AppendTable, ExportFolder, MergeTable, SnapshotTable, files_version, fingerprint, newest_write_wins, publish
+from boutframe.sources.tables import stored_table
 
 
 class IngestRun(NamedTuple):
@@ -28,11 +29,13 @@ class Archive:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
-        self.history = AppendTable(spark, output_dir, "fights_raw")
+        self.folder = output_dir
+        self.history = stored_table(spark, output_dir, "fights_raw")
         self.rejects = MergeTable(spark, output_dir, "ingest_rejects", newest_write_wins("stage", "url"))
         self.run_log = AppendTable(spark, output_dir, "run_log")
-        self.fighters = SnapshotTable(spark, output_dir, "fighter_fights")
+        self.fighters = stored_table(spark, output_dir, "fighter_fights")
         self.fighters_csv = ExportFolder(spark, output_dir, "fighter_fights_csv")
+        self.odds = stored_table(spark, output_dir, "odds_raw")
         self.model_table = SnapshotTable(spark, output_dir, "model_table")
 
     def start_from(self, history: DataFrame) -> "Archive":
@@ -81,9 +84,18 @@ class Archive:
             self.fighters_csv.replace(self.fighters.read(), write_fighters_csv, version)
         return self.fighters.read()
 
-    def refresh_model_table(self, odds_raw: DataFrame, odds_version: str) -> DataFrame:
+    def refresh_odds(
+        self, fighter_fights: DataFrame, odds_raw: DataFrame, search_pages: DataFrame, profile_pages: DataFrame, site: str
+    ) -> DataFrame:
+        """The stored odds history, merged with ``odds_raw`` and the listings of the latest date's fighters."""
+        fighters = materialize(odds_pages.latest_date_fighters(fighter_fights, site))
+        listings, rejects = odds_pages.collect_odds(fighters, search_pages, profile_pages, site)
+        known = odds_raw.union(self.odds.read()) if self.odds.exists() else odds_raw
+        return publish(self.folder, odds_raw=odds_pages.merge_listings(known, listings), odds_refresh_rejects=rejects)
+
+    def refresh_model_table(self, odds_raw: DataFrame) -> DataFrame:
         """The model table, rebuilt only if it is behind the fighter table or the odds."""
-        version = fingerprint([self.fighters.version(), odds_version])
+        version = fingerprint([self.fighters.version(), files_version(odds_raw)])
         if self.model_table.last_label() != version:
             self.model_table.replace(model_tables.model_table(self.fighters.read(), odds_raw), version)
         return self.model_table.read()

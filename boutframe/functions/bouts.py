@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import clock_seconds
-from boutframe.functions.text import after, before, first_match, to_decimal, to_integer, trim
+from boutframe.functions.text import after, before, first_match, remove_first, to_decimal, to_integer, trim
 
 ROUND_SECONDS = 300
 
@@ -19,7 +19,7 @@ def parse_landed_of(text: Column | str) -> tuple[Column, Column]:
 
 def parse_percent(text: Column | str) -> Column:
     """``40%`` as 0.4."""
-    return to_decimal(trim(F.regexp_replace(text, r"\A([^%]*)%", "$1"))) * 0.01
+    return to_decimal(trim(remove_first(text, "%"))) * 0.01
 
 
 def accuracy(landed: Column, attempts: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boutframe.functions.text import first_match, trim
+from boutframe.functions.text import first_match, remove_first, trim
 
 # English month names, in full or in three letters.
 _MONTH = (
@@ -15,6 +15,7 @@ YEAR = "(?!0000)[0-9]{4}"
 
 
 def _month_day_year(text: Column | str, after_day: str) -> Column:
+    # Spark's parser rejects a text by throwing an exception, which is slow, so it sees only well-formed ones.
     written = first_match(text, rf"\A{_MONTH} {_DAY}{after_day} {YEAR}\z")
     return F.try_to_date(F.regexp_replace(written, r"\A(...)\S* ([0-9]+)\S*", "$1 $2"), "MMM d yyyy")
 
@@ -26,7 +27,7 @@ def parse_long_date(text: Column | str) -> Column:
 
 def parse_ordinal_date(text: Column | str, all_ordinals: bool = False) -> Column:
     """``Nov 12th 2022`` or ``Nov 12 2022`` as a date; ``1st``, ``2nd`` and ``3rd`` need ``all_ordinals``."""
-    return _month_day_year(text, "(?:st|nd|rd|th)?" if all_ordinals else "(?:th)?")
+    return _month_day_year(remove_first(text, "th"), "(?:st|nd|rd)?" if all_ordinals else "")
 
 
 def parse_iso_date(text: Column | str) -> Column:

@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boutframe.functions.text import squish, to_integer, trim
+from boutframe.functions.text import remove_first, squish, to_integer, trim
 
 ODDS_SITE = "https://odds.example"
 
 
 def parse_moneyline(text: Column | str) -> Column:
     """``+150`` as 150 and ``-200`` as -200."""
-    return to_integer(trim(F.regexp_replace(text, r"\A([^+]*)\+", "$1")))
+    return to_integer(trim(remove_first(text, "+")))
 
 
 def is_moneyline(price: Column) -> Column:

@@ -37,9 +37,15 @@ def after(text: Column | str, separator: str) -> Column:
     return F.get(F.split(text, rf"\Q{separator}\E", 2), 1)
 
 
+def remove_first(text: Column | str, part: str) -> Column:
+    """The text without the first occurrence of ``part``."""
+    return F.regexp_replace(text, rf"(?s)\A(.*?)\Q{part}\E", "$1")
+
+
 def first_match(text: Column | str, pattern: str) -> Column:
     """The first match of a Java regular expression; null if there is none."""
-    return F.regexp_substr(text, F.lit(pattern))
+    # Unlike regexp_substr, this mentions the text once, so nested calls do not multiply the work.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
 
 
 def split_tail(text: Column | str, tokens: int) -> tuple[Column, Column]:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from boutframe.functions.text import before
 from boutframe.plans import deliveries
-from boutframe.schemas import BOUT_COLUMNS, FIGHTER_COLUMNS, FIGHTER_CSV_COLUMNS, ODDS_COLUMNS, Columns
+from boutframe.schemas import BOUT_COLUMNS, FIGHTER_COLUMNS, FIGHTER_CSV_COLUMNS, ODDS_COLUMNS, TABLES, Columns
 from boutframe.scratch import new_folder, output_folder
 from boutframe.sources.csv_export import read_numbered_csv, write_csv, write_fighters_csv
 from boutframe.sources.csv_reader import Loaded, lay_out_files, read_csv_folder
 from boutframe.sources.store import ExportFolder, publish
-from boutframe.sources.tables import read_table
+from boutframe.sources.tables import read_table, table_path
 
 
 def _load_delivery(spark: SparkSession, input_dir: str, dataset: str, columns: Columns) -> Loaded:
@@ -45,6 +45,29 @@ def load_odds_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
     return merged
 
 
+def import_csv(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "fights_raw",
+    renames: tuple[str, ...] = (),
+) -> DataFrame:
+    """Start ``fights_raw``, ``fighter_fights`` or ``odds_raw`` from a CSV file, or a folder of them.
+
+    Here the input is the CSV itself, and the output folder becomes an input folder for the other jobs. Each of
+    the ``renames`` reads ``heading=column``. An existing table is never replaced.
+    """
+    output_dir = output_folder(spark, output_dir)
+    columns = {"fights_raw": BOUT_COLUMNS, "fighter_fights": FIGHTER_CSV_COLUMNS, "odds_raw": ODDS_COLUMNS}[table]
+    loaded = read_csv_folder(spark, input_dir, columns, dict(rename.split("=", 1) for rename in renames))
+    rows, quarantine = deliveries.assign_sides(loaded) if table == "fighter_fights" else loaded
+    if table == "fights_raw":
+        rows = deliveries.as_history(rows)
+    rows.select(*TABLES[table]).write.parquet(table_path(output_dir, table))
+    publish(output_dir, **{f"{table}_quarantine": quarantine})
+    return read_table(spark, output_dir, table)
+
+
 def export_fighters_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fighter table as CSV, newest bout first, and return what a reader of those files gets."""
     export = ExportFolder(spark, output_folder(spark, output_dir), "fighter_fights_csv")

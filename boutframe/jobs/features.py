@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutframe.plans import cleaning, form, history, model_tables
+from boutframe.plans import cleaning, form, history, model_tables, names
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import MergeTable, newest_write_wins, publish
 from boutframe.sources.tables import read_table, read_tables
@@ -29,6 +29,13 @@ def fighter_form_before_date(spark: SparkSession, input_dir: str) -> DataFrame:
     return form.form_before_date(read_table(spark, input_dir, "fighter_fights"))
 
 
+def fighter_form_merged_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compute form from earlier dates with all spellings of a name merged, so that a typo is not a debut."""
+    fighter_fights, odds_raw = read_tables(spark, input_dir, "fighter_fights", "odds_raw")
+    aliases = materialize(names.alias_groups(fighter_fights, odds_raw))
+    return form.form_before_date(names.with_canonical_names(fighter_fights, aliases))
+
+
 def form_increment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored form table up to the history's newest batch, and return the rows that this changed.
 

@@ -5,13 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutframe.functions.odds import ODDS_SITE
 from boutframe.parallel import in_parallel
 from boutframe.plans import card_pages, ingest, odds_pages
 from boutframe.plans.page_store import current_pages, with_kinds
 from boutframe.schemas import PAGE_COLUMNS, PAGE_KINDS
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import AppendTable
-from boutframe.sources.tables import read_table, read_tables, table_path
+from boutframe.sources.tables import read_page_stores, read_tables, table_path
 from boutframe.sources.web import Fetcher, http_fetcher, mirror_fetcher
 
 
@@ -37,15 +38,22 @@ class _Crawl:
         return self.stores[kind].unionByName(self.fetched[kind].select(*PAGE_COLUMNS))
 
 
-def fetch_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None, live: bool = False) -> DataFrame:
+def fetch_pages(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    live: bool = False,
+    new_indexes: tuple[str, ...] = (),
+    site: str = ODDS_SITE,
+) -> DataFrame:
     """Fetch the pages that a refresh needs into the output folder's page store, and return a row per fetch.
 
-    These are all known indexes, their unseen cards and those cards' fights, and the search and profile pages of
+    These are the known and the ``new_indexes``, their unseen cards and those cards' fights, and the search and profile pages of
     the latest date's fighters. A failure is stored as a fetch without HTML, and its error goes to the fetch log.
     Only a ``live`` run uses the network. Otherwise the input's own pages answer, which rehearses the crawl.
     """
     output_dir = output_folder(spark, output_dir)
-    stores = {kind: read_table(spark, input_dir, f"{kind}_pages") for kind in PAGE_KINDS}
+    stores = read_page_stores(spark, input_dir)
     history, fighter_fights = read_tables(spark, input_dir, "fights_raw", "fighter_fights")
     log = AppendTable(spark, output_dir, "fetch_log")
 
@@ -53,11 +61,13 @@ def fetch_pages(spark: SparkSession, input_dir: str, output_dir: str | None = No
     last_id = reduce(DataFrame.union, (rows.select("fetch_id") for rows in earlier)).agg(F.max("fetch_id")).first()[0]
     crawl = _Crawl(stores, http_fetcher() if live else mirror_fetcher(with_kinds(stores)), last_id or 0)
 
-    fighters = materialize(odds_pages.latest_date_fighters(fighter_fights))
-    crawl.fetch(index=stores["index"].select("url").union(history.select("index_url")), search=fighters.select("search_url"))
+    fighters = materialize(odds_pages.latest_date_fighters(fighter_fights, site))
+    seeds = spark.range(1).select(F.explode(F.lit(list(new_indexes)).cast("array<string>")))
+    indexes = seeds.union(stores["index"].select("url")).union(history.select("index_url"))
+    crawl.fetch(index=indexes, search=fighters.select("search_url"))
     crawl.fetch(
         card=ingest.unseen_listings(current_pages(crawl.pages("index")), history).select("cards"),
-        profile=odds_pages.search_profiles(fighters, crawl.pages("search")).select("profile_url"),
+        profile=odds_pages.search_profiles(fighters, crawl.pages("search"), site).select("profile_url"),
     )
     unseen_cards = current_pages(crawl.pages("card"), crawl.fetched["card"].select("url"))
     crawl.fetch(fight=card_pages.fight_links(unseen_cards).select("fights"))

@@ -14,6 +14,11 @@ def name_alias_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return names.alias_groups(*read_tables(spark, input_dir, "fighter_fights", "odds_raw"))
 
 
+def listed_name_matches(spark: SparkSession, input_dir: str, metric: str = "osa") -> DataFrame:
+    """Show which fighters each name on the odds site could mean, and which names match nobody."""
+    return names.listed_name_matches(*read_tables(spark, input_dir, "fighter_fights", "odds_raw"), metric)
+
+
 def season_elo(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rate fighters with Elo ratings that are updated once per calendar year."""
     return ratings.season_elo(pair_fighters(spark, input_dir))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boutframe.archive import Archive, IngestRun
+from boutframe.functions.odds import ODDS_SITE
 from boutframe.plans import ingest
 from boutframe.plans.page_store import current_pages
 from boutframe.scratch import materialize, output_folder
-from boutframe.sources.store import SnapshotTable, files_version
+from boutframe.sources.store import publish
 from boutframe.sources.tables import read_table, read_tables
 
 
@@ -32,8 +33,15 @@ def pages_to_model_table(spark: SparkSession, input_dir: str, output_dir: str |
     """Run the weekly refresh and build the model table from its fighter table, redoing only what is stale."""
     output_dir = output_folder(spark, output_dir)
     weekly_refresh(spark, input_dir, output_dir)
-    odds_raw = read_table(spark, input_dir, "odds_raw")
-    return Archive(spark, output_dir).refresh_model_table(odds_raw, files_version(odds_raw))
+    return Archive(spark, output_dir).refresh_model_table(read_table(spark, input_dir, "odds_raw"))
+
+
+def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None, site: str = ODDS_SITE) -> DataFrame:
+    """Run the weekly refresh, collect the odds of its newest fighters, and build the model table from both."""
+    archive = Archive(spark, output_folder(spark, output_dir))
+    fighters = weekly_refresh(spark, input_dir, archive.folder)
+    odds_raw = archive.refresh_odds(fighters, *read_tables(spark, input_dir, "odds_raw", "search_pages", "profile_pages"), site)
+    return archive.refresh_model_table(odds_raw)
 
 
 def ingest_increment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,4 +76,4 @@ def ingest_rejects(spark: SparkSession, input_dir: str, output_dir: str | None =
     indexes, cards, fights, history = read_tables(spark, input_dir, "index_pages", "card_pages", "fight_pages", "fights_raw")
     unseen = materialize(ingest.first_listings(ingest.unseen_listings(current_pages(indexes), history)))
     rejects = ingest.harvest(unseen, cards, fights).rejects.union(ingest.index_rejects(indexes))
-    return SnapshotTable(spark, output_folder(spark, output_dir), "unusable_pages").replace(rejects)
+    return publish(output_dir, unusable_pages=rejects)

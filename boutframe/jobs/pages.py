@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutframe.operators import html
 from boutframe.plans import card_pages, fight_pages, page_store
-from boutframe.schemas import PAGE_KINDS, SUMMARY_COLUMNS
+from boutframe.schemas import SUMMARY_COLUMNS
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import SnapshotTable, publish
-from boutframe.sources.tables import read_every_page, read_table
+from boutframe.sources.tables import read_every_page, read_page_stores, read_table
 
 DEFAULT_SELECTORS = ("a", ".ad", "nav li:first-child", "article p")
 
@@ -37,6 +37,11 @@ def fight_details(spark: SparkSession, input_dir: str) -> DataFrame:
     return fight_pages.fight_details(read_every_page(spark, input_dir, "fight_pages"))
 
 
+def fight_detail_items(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract every labelled detail of every fetch of a fight page, also those that no table has a column for."""
+    return fight_pages.detail_items(read_every_page(spark, input_dir, "fight_pages"))
+
+
 def fight_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract one full bout record from each fight URL's current page, and set unusable pages aside."""
     pages = page_store.current_pages(read_table(spark, input_dir, "fight_pages"))
@@ -64,9 +69,9 @@ def compact_page_store(spark: SparkSession, input_dir: str, output_dir: str | No
 
     A URL whose fetches all failed keeps a row without a page, so that it is not mistaken for one never tried.
     """
-    stores = {kind: read_table(spark, input_dir, f"{kind}_pages") for kind in PAGE_KINDS}
+    pages = page_store.with_kinds(read_page_stores(spark, input_dir))
     table = SnapshotTable(spark, output_folder(spark, output_dir), "current_pages")
-    stored = table.replace(page_store.compact(page_store.with_kinds(stores)), partition_by=["kind"])
+    stored = table.replace(page_store.compact(pages), partition_by=["kind"])
     return stored.select("kind", "url", "fetch_id", "fetched_at", "html_sha256", "fetches", "failed", "versions")
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutframe.plans import quality, run_log
+from boutframe.plans import quality, run_log, site_health
 from boutframe.plans.page_store import current_pages
+from boutframe.schemas import PAGE_KINDS
 from boutframe.scratch import output_folder
 from boutframe.sources.store import publish
-from boutframe.sources.tables import read_every_page, read_table
+from boutframe.sources.tables import read_every_page, read_page_stores, read_table
 
 
 def history_violations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,6 +29,16 @@ def fight_page_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.page_revisions(read_every_page(spark, input_dir, "fight_pages"))
 
 
+def page_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Look up every link of the current pages in the page store, to see what a backfill would have to fetch."""
+    return site_health.resolve_links(read_page_stores(spark, input_dir))
+
+
+def selector_health(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report per month how many pages had each part that extraction looks for, to date a change of layout."""
+    return site_health.part_hit_rates({kind: read_every_page(spark, input_dir, f"{kind}_pages") for kind in PAGE_KINDS})
+
+
 def parse_run_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn text logs of weekly runs into a table with the pause before each run, and quarantine other lines."""
     lines = read_table(spark, input_dir, "run_log_lines")

@@ -2,13 +2,14 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import FINISH_OUTCOMES
-from boutframe.models.winner import MIN_CHANCE
+from boutframe.models.features import FORM_INPUTS
+from boutframe.models.winner import MIN_CHANCE, require_examples
 
 OUTCOMES = list(FINISH_OUTCOMES)
 
@@ -22,7 +23,9 @@ def _with_vector(bouts: DataFrame) -> DataFrame:
 
 def fit(bouts: DataFrame, penalty: float = 0.003) -> PipelineModel:
     """Fit a model of ``outcome``, one of :data:`OUTCOMES`, from ``weight_class`` and the array ``inputs``."""
+    require_examples(bouts)
     stages = [
+        VectorSizeHint(inputCol="form", size=len(FORM_INPUTS), handleInvalid="optimistic"),
         FeatureHasher(inputCols=["weight_class"], outputCol="division", numFeatures=_DIVISION_SLOTS),
         VectorAssembler(inputCols=["form", "division"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4),

@@ -27,11 +27,17 @@ def _with_vector(bouts: DataFrame) -> DataFrame:
     return bouts.withColumn("features", array_to_vector(F.col("inputs")))
 
 
+def require_examples(bouts: DataFrame) -> None:
+    if bouts.isEmpty():
+        raise ValueError("There are no bouts to train on")
+
+
 def fit(bouts: DataFrame, penalty: float = DEFAULT_PENALTY, symmetric: bool = False) -> WinModel:
     """Fit a ridge model by reweighted least squares, which needs only a handful of passes over the bouts.
 
     A ``symmetric`` model has no intercept, so negated inputs give exactly the opposite chance.
     """
+    require_examples(bouts)
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="res", regParam=penalty, fitIntercept=not symmetric, tol=1e-3
     )

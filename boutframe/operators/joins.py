@@ -1,14 +1,28 @@
-"""Joining rows to a summary of their own keys."""
+"""Two kinds of join that are easy to write in a way that does not scale."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from boutframe.scratch import materialize
+from boutframe.session import shuffle_partitions
+
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows to a table that was just grouped by the join key, such that a very common key is still split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A grouped side is
-    already partitioned by the key and would get none, so it is made to forget that first.
+    already partitioned by the key and would get none, so a coalesce that merges nothing makes Spark forget that.
+    """
+    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
+
+
+def new_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that a much larger history lacks, where null equals null.
+
+    An anti join can broadcast only the history. Looking the batch up in the history first lets Spark broadcast
+    a small batch instead, so that the history is scanned but not shuffled.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    batch = materialize(batch.distinct())
+    is_equal = [history[name].eqNullSafe(batch[name]) for name in batch.columns]
+    return batch.subtract(history.join(batch, is_equal, "left_semi"))

@@ -7,21 +7,22 @@ from boutframe.functions.text import one_line
 from boutframe.operators import html
 
 # Where the statistics site keeps these things in its pages.
-CARD_LINK = ".b-link_style_black"
-CARD_DATE = ".b-list__box-list-item:first-child"
+CARD_LINKS = html.attributes(".b-link_style_black", "href")
+DATE_ITEMS = html.texts(".b-list__box-list-item:first-child")
+LINK_TARGETS = html.attributes("a", "href")
 FIGHT_URL_MARK = "fight-details"
 
 
 def read_indexes(index_pages: DataFrame) -> DataFrame:
     """``(fetch_id, index_url, card_urls)`` for each index page."""
     pages = index_pages.select("fetch_id", F.col("url").alias("index_url"), "html")
-    return html.extract(pages, card_urls=html.attributes(CARD_LINK, "href"))
+    return html.extract(pages, card_urls=CARD_LINKS)
 
 
 def read_cards(card_pages: DataFrame) -> DataFrame:
     """``(fetch_id, fetched_at, cards, date_texts, fight_urls)`` for each card page, from a single reading."""
     pages = card_pages.select("fetch_id", "fetched_at", F.col("url").alias("cards"), "html")
-    return html.extract(pages, items=html.texts(CARD_DATE), targets=html.attributes("a", "href")).select(
+    return html.extract(pages, items=DATE_ITEMS, targets=LINK_TARGETS).select(
         "fetch_id",
         "fetched_at",
         "cards",

@@ -28,3 +28,9 @@ def distinct_listings(records: DataFrame) -> DataFrame:
     first = F.min(F.struct("file_id", "record_no")).alias("first")
     listings = records.groupBy(*ODDS_COLUMNS).agg(first, F.count("*").alias("copies"))
     return listings.select(*ODDS_COLUMNS, "first.*", "copies")
+
+
+def as_history(records: DataFrame) -> DataFrame:
+    """The records of history files, which list the newest bout first, as the first batch of a raw history."""
+    oldest_first = records.orderBy(F.desc("file_name"), F.desc("record_no"))
+    return oldest_first.withColumns({"row_id": F.monotonically_increasing_id(), "batch_id": F.lit(0).cast("bigint")})

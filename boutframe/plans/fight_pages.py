@@ -38,6 +38,12 @@ def fight_details(fight_pages: DataFrame) -> DataFrame:
     return pages.where("has_details").select("fetch_id", "fights", *DETAIL_COLUMNS)
 
 
+def detail_items(fight_pages: DataFrame) -> DataFrame:
+    """``(fetch_id, fights, item_no, label, value)`` for every labelled detail, known to the schema or not."""
+    pages = _extract(fight_pages, items=DETAIL_PARTS["items"])
+    return html.explode_numbered(pages, _labelled_items(), "item_no", "item").select("fetch_id", "fights", "item_no", "item.*")
+
+
 def read_summaries(fight_pages: DataFrame) -> DataFrame:
     """Totals and details for every fetch. ``reason`` says why a fetch is unusable, and is otherwise null."""
     pages = _summarize(_extract(fight_pages, totals=TOTALS_TABLE, **DETAIL_PARTS))
@@ -122,20 +128,26 @@ def _side_record(texts: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _with_details(pages: DataFrame) -> DataFrame:
-    """Add the detail columns, and ``has_details`` to tell whether the page really describes a bout."""
+def _labelled_items() -> Column:
+    """The ``label: value`` items of a page that have a value, with labels in the style of column names."""
 
     def labelled(item: Column) -> Column:
         label = F.regexp_replace(F.lower(before(item, ":")), r"(?U)\A([^\s/]*)[\s/]", "$1_")
         return F.struct(label.alias("label"), trim(after(item, ":")).alias("value"))
 
+    items = F.transform(F.transform("items", lambda item: one_line(item)), labelled)
+    return F.filter(items, lambda item: item["value"] != "")
+
+
+def _with_details(pages: DataFrame) -> DataFrame:
+    """Add the detail columns, and ``has_details`` to tell whether the page really describes a bout."""
+
     def first_value(label: str) -> Column:
         return F.get("details.value", F.array_position("details.label", label).cast("int") - 1)
 
-    items = F.transform(F.transform("items", lambda item: one_line(item)), labelled)
     result = first_match(F.get("persons", 0), r"\p{Lu}")
     round_text = first_value("round")
-    return pages.withColumn("details", F.filter(items, lambda item: item["value"] != "")).withColumns(
+    return pages.withColumn("details", _labelled_items()).withColumns(
         {
             "has_details": round_text.isNotNull() & F.get("titles", 0).isNotNull(),
             "finish_method": first_value("method"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boutframe.operators.joins import lookup
 from boutframe.plans.card_pages import card_links, read_cards
 from boutframe.plans.fight_pages import read_summaries, usable
-from boutframe.plans.page_store import FETCH_ORDER, current_pages
+from boutframe.plans.page_store import current_pages, fetch_outcomes
 from boutframe.schemas import HISTORY_COLUMNS, SUMMARY_COLUMNS
 from boutframe.scratch import materialize
 
@@ -39,7 +39,7 @@ def unseen_listings(index_pages: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("cards", "index_url")
         .agg(F.min("card_pos").alias("card_pos"), F.count("*").alias("listings"))
     )
-    return listed.join(history.select("cards").distinct(), "cards", "left_anti")
+    return lookup(listed, history.select("cards").distinct(), "cards", "left_anti")
 
 
 def first_listings(listings: DataFrame) -> DataFrame:
@@ -51,18 +51,14 @@ def first_listings(listings: DataFrame) -> DataFrame:
 
 def unseen_cards(index_pages: DataFrame, card_pages: DataFrame, history: DataFrame) -> DataFrame:
     """The cards that the next ingest will try, each with the fetch of its page if there is one."""
-    stored = (
-        card_pages.where(F.col("html").isNotNull())
-        .groupBy(F.col("url").alias("cards"))
-        .agg(F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("card_fetch_id"))
-    )
+    stored = fetch_outcomes(card_pages, "url").selectExpr("url AS cards", "fetch_id AS card_fetch_id")
     return first_listings(unseen_listings(current_pages(index_pages), history)).join(stored, "cards", "left")
 
 
 def index_rejects(index_pages: DataFrame) -> DataFrame:
     """``(stage, url, reason)`` for each index that was never fetched with success."""
-    fetched = index_pages.groupBy("url").agg(F.count("html").alias("pages"))
-    return fetched.where(F.col("pages") == 0).selectExpr("'index' AS stage", "url", "'no_page' AS reason")
+    failed = fetch_outcomes(index_pages, "url").where(F.isnull("fetch_id"))
+    return failed.selectExpr("'index' AS stage", "url", "'no_page' AS reason")
 
 
 def harvest(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.operators.components import connected_components
-from boutframe.operators.fuzzy import near_pairs
+from boutframe.operators.fuzzy import fuzzy_join, near_pairs
 from boutframe.operators.joins import lookup
 from boutframe.scratch import materialize
 
@@ -28,3 +28,23 @@ def alias_groups(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
     )
     return lookup(members, groups, "component").select("spelling", "canonical", "group_size")
+
+
+def with_canonical_names(fighter_fights: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The fighter table with each name replaced by the canonical spelling from :func:`alias_groups`."""
+    renamed = lookup(fighter_fights, aliases.selectExpr("spelling AS fighter", "canonical"), "fighter", "left")
+    return renamed.withColumn("fighter", F.col("canonical")).select(fighter_fights.columns)
+
+
+def listed_name_matches(fighter_fights: DataFrame, odds_raw: DataFrame, metric: str = "osa") -> DataFrame:
+    """Each name of the odds history with every fighter within two edits, or once with nulls if there is none."""
+    listed = odds_raw.select(F.explode(F.array("fighter_a", "fighter_b")).alias("listed_name")).dropna()
+    matches = fuzzy_join(
+        listed.groupBy("listed_name").agg(F.count("*").alias("listings")),
+        fighter_fights.groupBy("fighter").agg(F.count("*").alias("bouts")),
+        "listed_name",
+        "fighter",
+        how="left",
+        metric=metric,
+    )
+    return matches.select("listed_name", "listings", "fighter", "bouts", "distance")

@@ -5,18 +5,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutframe.operators.joins import lookup
 from boutframe.operators.latest import latest_per_key
-
-FETCH_ORDER = ("fetched_at", "fetch_id")
+from boutframe.schemas import FETCH_ORDER
 
 
 def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The latest successful fetch of each URL, whatever it says; only of the one-column ``urls`` if given."""
-    fetched = pages.where(F.col("html").isNotNull())
-    if urls is not None:
-        fetched = lookup(fetched, urls.toDF("url").distinct(), "url", "left_semi")
-    return latest_per_key(fetched, ["url"], FETCH_ORDER)
+    """The latest successful fetch of each URL, whatever it says; only of the one-column ``urls`` if given.
+
+    Where the URLs are few enough to broadcast, Spark applies them right at the scan, and other pages are never
+    shuffled. Otherwise it joins them last, when a much-fetched URL is already down to one row.
+    """
+    latest = latest_per_key(pages.where(F.col("html").isNotNull()), ["url"], FETCH_ORDER)
+    return latest if urls is None else latest.join(urls.toDF("url").distinct(), "url", "left_semi")
+
+
+def fetch_outcomes(pages: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the number of ``fetches`` and the ``fetch_id`` of the current page, without shuffling any HTML."""
+    current = F.max_by("fetch_id", F.when(F.isnotnull("html"), F.struct(*FETCH_ORDER)))
+    return pages.groupBy(*keys).agg(F.count("*").alias("fetches"), current.alias("fetch_id"))
 
 
 def with_kinds(tables: dict[str, DataFrame]) -> DataFrame:

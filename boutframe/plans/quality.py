@@ -7,8 +7,7 @@ from boutframe.functions.dates import parse_long_date
 from boutframe.functions.text import trim
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.plans.fight_pages import read_summaries, read_summaries_with_rounds, usable
-from boutframe.plans.page_store import FETCH_ORDER
-from boutframe.schemas import COUNTS, SIDES, SUMMARY_COLUMNS
+from boutframe.schemas import COUNTS, FETCH_ORDER, SIDES, SUMMARY_COLUMNS
 from boutframe.scratch import materialize
 
 VALID_RESULTS = (("W", "L"), ("L", "W"), ("D", "D"), ("N", "D"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.operators.fixed_point import solve_fixed_point
+from boutframe.operators.joins import lookup
 from boutframe.schemas import PLACEHOLDER_FIGHTER
 from boutframe.scratch import materialize
 
@@ -129,7 +130,7 @@ def win_graph_rank(bouts: DataFrame, tolerance: float = 0.0009) -> DataFrame:
     def step(state: DataFrame) -> DataFrame:
         credits = state.selectExpr("fighter", "value AS credit")
         for _ in range(_SWEEPS_PER_STEP):
-            received = credits.join(flows, "fighter").groupBy("receiver").agg(F.expr("sum(base + share * credit)"))
+            received = lookup(flows, credits, "fighter").groupBy("receiver").agg(F.expr("sum(base + share * credit)"))
             credits = received.toDF("fighter", "credit")
         return state.join(credits, "fighter").selectExpr(
             "*", "credit - value AS move", "1 AS weight", "abs(credit - value) AS error"

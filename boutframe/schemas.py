@@ -89,6 +89,9 @@ PAGE_KINDS = ("index", "card", "fight", "search", "profile")
 PAGE_COLUMNS = {"fetch_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz", "html": "string"}
 """One fetch of one URL; ``html`` is null when the fetch failed."""
 
+FETCH_ORDER = ("fetched_at", "fetch_id")
+"""Of two fetches, the later is the greater in these columns."""
+
 TABLES: dict[str, Columns] = {f"{kind}_pages": PAGE_COLUMNS for kind in PAGE_KINDS} | {
     "fights_raw": HISTORY_COLUMNS,
     "fighter_fights": FIGHTER_COLUMNS,

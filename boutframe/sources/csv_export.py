@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.schemas import FIGHTER_CSV_COLUMNS, Columns, ddl
 from boutframe.sources.csv_reader import NULL_TEXT
+from boutframe.sources.files import literal_glob
 from boutframe.sources.store import MARK_SUCCESS
 
 CSV_OPTIONS = {
@@ -35,7 +36,7 @@ def write_fighters_csv(fighter_fights: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """Read an export, and fail if its header or a value does not fit the columns."""
     reader = spark.read.schema(ddl(columns)).options(**CSV_OPTIONS)
-    return reader.csv(folder, multiLine=True, emptyValue=NULL_TEXT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(literal_glob(folder), multiLine=True, emptyValue=NULL_TEXT, enforceSchema=False, mode="FAILFAST")
 
 
 def read_numbered_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:

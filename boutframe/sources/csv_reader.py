@@ -5,7 +5,7 @@ a file with quoted line breaks in a single task. So the files are read as lines,
 lines are put together into numbered records with windows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from boutframe.functions.text import to_decimal, to_integer
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.schemas import Columns
 from boutframe.scratch import materialize
-from boutframe.sources.files import make_folder
+from boutframe.sources.files import literal_glob, make_folder
 
 NULL_TEXT = "NA"
 
@@ -44,14 +44,19 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
 
-def read_csv_folder(spark: SparkSession, folder: str, columns: Columns) -> Loaded:
+def read_csv_folder(spark: SparkSession, folder: str, columns: Columns, renames: Mapping[str, str] | None = None) -> Loaded:
     """Read every file of a folder into the given columns, after ``file_name``, ``record_no`` and ``record``.
 
-    Columns are found by header name, ignoring case. Unknown ones are dropped, while absent ones and values
+    Columns are found by header name, ignoring case and after any ``renames``. Unknown ones are dropped, while absent ones and values
     that do not fit their type are null. A record with more or fewer fields than its header is set aside.
     """
     records = materialize(_read_records(spark, folder))
-    header = F.transform("fields", lambda name: F.lower(name))
+
+    def column_name(heading: Column) -> Column:
+        renamed = (F.when(F.lower(heading) == old.lower(), new) for old, new in (renames or {}).items())
+        return F.coalesce(*renamed, F.lower(heading))
+
+    header = F.transform("fields", column_name)
     headers = records.where(F.col("record_no") == 0).select("file_name", header.alias("header"))
     body = records.where(F.col("record_no") > 0).join(headers, "file_name")
     fits = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
@@ -77,7 +82,7 @@ def _with_typed_columns(records: DataFrame, columns: Columns) -> DataFrame:
 
 def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, record_no, record, fields)``, where the header is record 0 and empty lines do not count."""
-    lines = spark.read.text(folder, lineSep="\n").select(
+    lines = spark.read.text(literal_glob(folder), lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("line"),

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from boutframe.operators.latest import latest_per_key
 from boutframe.parallel import in_parallel
+from boutframe.schemas import Columns, ddl
 from boutframe.scratch import output_folder
 from boutframe.sources import files
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_COMPACTED = ".compacted"
+
 Writer = Callable[[DataFrame, str], None]
 
 
@@ -41,10 +44,10 @@ def files_version(rows: DataFrame) -> str:
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, output_dir: str, name: str):
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, columns: Columns | None = None):
         self.spark = spark
         self.path = f"{output_dir.rstrip('/')}/{name}"
-        self._schema = None
+        self._schema = columns and ddl(columns)
 
     def folders(self) -> list[str]:
         """The finished writes, oldest first."""
@@ -66,7 +69,7 @@ class _Table:
     def last_label(self) -> str | None:
         """The label of the newest finished write."""
         folders = self.folders()
-        return folders[-1].rpartition("/")[2].partition("-")[2] if folders else None
+        return folders[-1].rpartition("/")[2].partition("-")[2].removesuffix(_COMPACTED) if folders else None
 
     def _next_folder(self, label: str = "") -> str:
         started = [folder.split("/")[-1] for folder in files.find(self.spark, self.path, "[0-9]*")]
@@ -138,8 +141,6 @@ class MergeTable(_Table):
     writes, and once ``max_writes`` have piled up the merged rows are stored in their place.
     """
 
-    _COMPACTED = "compacted"
-
     def __init__(
         self, spark: SparkSession, output_dir: str, name: str, merge: Callable[[DataFrame], DataFrame], max_writes: int = 16
     ):
@@ -150,7 +151,7 @@ class MergeTable(_Table):
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Merge in rows that differ in their keys."""
         if len(self._live_folders()) >= self.max_writes:
-            self._add(self.read(), self._COMPACTED)
+            self._add(self.read(), self.last_label() + _COMPACTED)
         self._add(rows, label)
 
     def read(self) -> DataFrame:
@@ -160,7 +161,7 @@ class MergeTable(_Table):
 
     def _live_folders(self) -> list[str]:
         folders = self.folders()
-        start = max((at for at, folder in enumerate(folders) if folder.endswith(self._COMPACTED)), default=0)
+        start = max((at for at, folder in enumerate(folders) if folder.endswith(_COMPACTED)), default=0)
         return folders[start:]
 
 

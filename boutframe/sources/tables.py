@@ -1,24 +1,43 @@
-"""The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one input folder."""
+"""The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one input folder.
+
+Where a job has stored its own version of a table in that folder, this is read instead. So one job's output
+folder can be the next one's input, and a single folder can serve as both.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutframe.schemas import TABLES, ddl
+from boutframe.schemas import PAGE_KINDS, TABLES, ddl
 from boutframe.sources.files import literal_glob
+from boutframe.sources.store import AppendTable, SnapshotTable
+
+_MAINTAINED = {"fights_raw": AppendTable, "fighter_fights": SnapshotTable, "odds_raw": SnapshotTable}
 
 
 def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> AppendTable | SnapshotTable:
+    """The version of an input table that jobs maintain in a folder."""
+    return _MAINTAINED[name](spark, folder, name, TABLES[name])
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table with its fixed schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(input_dir, name))
+    if name in _MAINTAINED and (stored := stored_table(spark, input_dir, name)).exists():
+        return stored.read()
+    return spark.read.schema(ddl(TABLES[name])).parquet(literal_glob(table_path(input_dir, name)))
 
 
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, input_dir, name) for name in names]
 
 
+def read_page_stores(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The stored fetches of each kind of page."""
+    return {kind: read_table(spark, input_dir, f"{kind}_pages") for kind in PAGE_KINDS}
+
+
 def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream that picks up the files added to its folder."""
     reader = spark.readStream.schema(ddl(TABLES[name]))

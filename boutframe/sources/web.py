@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
 from boutframe.operators.latest import latest_per_key
+from boutframe.schemas import FETCH_ORDER
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -71,9 +72,9 @@ def mirror_fetcher(pages: DataFrame) -> Fetcher:
     """Answer from a page store with a ``kind`` column, without touching the network."""
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        stored = wanted.join(pages.where(F.isnotnull("html")), ["kind", "url"], "left")
-        latest = latest_per_key(stored, ["kind", "url"], ["fetched_at", "fetch_id"])
+        latest = latest_per_key(pages.where(F.isnotnull("html")), wanted.columns, FETCH_ORDER)
+        found = wanted.join(latest.join(wanted, wanted.columns, "left_semi"), wanted.columns, "left")
         error = F.when(F.isnull("html"), "not in the mirror")
-        return latest.select("kind", "url", utc_now().alias("fetched_at"), "html", error.alias("error"))
+        return found.select("kind", "url", utc_now().alias("fetched_at"), "html", error.alias("error"))
 
     return fetch

@@ -3,23 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutframe.operators.joins import new_rows
 from boutframe.plans import odds
 from boutframe.plans.cleaning import pair_fighters
+from boutframe.schemas import ODDS_COLUMNS
 from boutframe.scratch import materialize, output_folder
-from boutframe.sources.store import MergeTable
+from boutframe.sources.store import AppendTable, MergeTable
 from boutframe.sources.tables import read_stream, read_table
-from boutframe.streaming.runner import for_each_batch, run_available
+from boutframe.streaming.runner import for_each_batch
 
 
 def stream_odds_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each arriving listing to an odds history, unless an equal one has ever arrived before."""
+    """Append each arriving listing to an odds history, unless an equal one has ever arrived before.
+
+    The history itself is the memory. Streaming deduplication would hold all of it a second time as state, and
+    would send every copy of a much-repeated listing to one task.
+    """
     output_dir = output_folder(spark, output_dir)
-    history = f"{output_dir}/odds_listings"
-    listings = read_stream(spark, input_dir, "odds_raw", files_per_batch)
-    run_available(listings.dropDuplicates().writeStream.format("parquet").option("path", history), output_dir, "odds_merge")
-    return spark.read.schema(listings.schema).parquet(history)
+    history = AppendTable(spark, output_dir, "odds_listings", ODDS_COLUMNS)
+
+    def append(listings: DataFrame, label: str) -> None:
+        history.append(new_rows(listings, history.read()) if history.exists() else listings.distinct(), label)
+
+    for_each_batch(read_stream(spark, input_dir, "odds_raw", files_per_batch), output_dir, "odds_merge", append)
+    return history.read()
 
 
 def _best_per_bout(matches: DataFrame) -> DataFrame:

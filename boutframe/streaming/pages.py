@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from boutframe.archive import Archive
 from boutframe.operators.latest import latest_per_key
 from boutframe.plans import card_pages, fight_pages
-from boutframe.plans.page_store import FETCH_ORDER
-from boutframe.schemas import SUMMARY_COLUMNS
+from boutframe.schemas import FETCH_ORDER, SUMMARY_COLUMNS
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import MergeTable, newest_write_wins
 from boutframe.sources.tables import read_stream, read_table, read_tables, stream_every_page

@@ -3,19 +3,19 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-
-def run_available(writer: DataStreamWriter, output_dir: str, name: str) -> None:
-    """Run until the input is used up, keeping offsets and state in the output folder for the next run."""
-    checkpoint = f"{output_dir}/checkpoints/{name}"
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+from boutframe.sources import files
 
 
 def for_each_batch(stream: DataFrame, output_dir: str, name: str, store: Callable[[DataFrame, str], None]) -> None:
-    """Hand each micro-batch to ``store``; of an aggregate, that is the rows that changed.
+    """Hand each micro-batch to ``store`` until the input is used up; of an aggregate, the rows that changed.
 
-    After a stop, the last batch may come again. It then comes with the same label, the second argument.
+    Offsets and state stay in the output folder for the next run. After a stop the last batch may come again,
+    and then has the same label, the second argument. A stream that has never had any input hands over one empty
+    batch, so that its tables exist.
     """
+    spark, checkpoint = stream.sparkSession, f"{output_dir}/checkpoints/{name}"
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: store(rows, f"batch{number}"))
-    run_available(writer, output_dir, name)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    if not files.find(spark, checkpoint, "commits/[0-9]*"):
+        store(spark.createDataFrame([], stream.schema), "empty")
