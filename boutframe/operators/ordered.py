@@ -148,7 +148,9 @@ class OrderedGroups:
             F.col(self.key).alias("_group"), "_next_slice", "_carry"
         )
         continues = F.col(self.key).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_next_slice"))
-        return self.sliced.join(F.broadcast(cuts), continues, "left").withColumns(columns).drop(*cuts.columns)
+        # One key's rows compress so well that adaptive execution would merge its slices again by their size.
+        spread = self.sliced.repartition(shuffle_partitions(cuts.sparkSession), self.key, "_slice")
+        return spread.join(F.broadcast(cuts), continues, "left").withColumns(columns).drop(*cuts.columns)
 
     def _in_group(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*self.order)

@@ -139,13 +139,18 @@ def totals(html):
     return next(iter(statistics(html, 1, "")), None)
 
 
-def details(html):
-    page, labelled = tree(html), {}
-    for block in filter(Node.is_first_child, page.classed("b-fight-details__text")):
+def detail_items(html):
+    found = []
+    for block in filter(Node.is_first_child, tree(html).classed("b-fight-details__text")):
         for item in block.tagged("i"):
             label, _, value = item.text().replace("\n", "").strip().partition(":")
             if value.strip():
-                labelled.setdefault(re.sub(r"[\s/]", "_", label.lower(), count=1), value.strip())
+                found.append((re.sub(r"[\s/]", "_", label.lower(), count=1), value.strip()))
+    return found
+
+
+def details(html):
+    page, labelled = tree(html), dict(reversed(detail_items(html)))
     titles = page.classed("b-fight-details__fight-title")
     if "round" not in labelled or not titles:
         return None
@@ -185,29 +190,45 @@ def card_failure(page):
     return "no_date" if not card_dates(page["html"]) else None if fight_links(page["html"]) else "no_links"
 
 
+def search_hits(html):
+    return [anchor for content in tree(html).identified("page-content")[:1] for anchor in content.tagged("a")]
+
+
 def profile_links(fighter, search_pages):
     url = "https://odds.example/search?query=" + "+".join(fighter.split())
-    contents = tree(search_pages[url]["html"]).identified("page-content") if url in search_pages else []
-    anchors = contents[0].tagged("a") if contents else []
     return [
-        {"fighter": fighter, "search_url": url, "link_pos": place, "profile_url": "https://odds.example" + anchor.attributes["href"]}
-        for place, anchor in enumerate(anchors, 1)
-        if anchor.text() == fighter and "href" in anchor.attributes
+        {"fighter": fighter, "search_url": url, "link_pos": place, "profile_url": f"https://odds.example{target}"}
+        for place, anchor in enumerate(search_hits(search_pages.get(url, {}).get("html")), 1)
+        if anchor.text() == fighter and (target := anchor.attributes.get("href")) is not None
     ]
 
 
-def profile_listings(html):
-    """The listings of a profile page; None if it is rejected."""
+def odds_table(html):
     node = tree(html)
     for name in ("flex-section", "flex-content-wrap", "page-wrapper", "page-container", "team-stats-container"):
         if not (found := node.classed(name) if name.startswith("flex") else node.identified(name)):
             return None
         node = found[0]
-    tables = [node] if node.tag == "table" else node.tagged("table")
-    if not tables or len(rows := data_rows(tables[0])) % 3:
+    return node if node.tag == "table" else next(iter(node.tagged("table")), None)
+
+
+def profile_listings(html):
+    """The listings of a profile page; None if it is rejected."""
+    if not (table := odds_table(html)) or len(rows := data_rows(table)) % 3:
         return None
     rows = [[cell or None for cell in (*row, None, None)] for row in rows]
     return [
         {"card": card[0], "fighter_a": a[0], "fighter_a_odds": a[2], "fighter_b": b[0], "fighter_b_odds": b[2]}
         for card, a, b in zip(rows[::3], rows[1::3], rows[2::3], strict=True)
     ]
+
+
+def refreshed_odds(fighter_fights, odds_raw, search_pages, profile_pages):
+    latest = max(row["fight_date"] for row in fighter_fights if row["fight_date"])
+    searches, profiles, merged = current(search_pages), current(profile_pages), list(odds_raw)
+    for fighter in {row["fighter"] for row in fighter_fights if row["fight_date"] == latest} - {None}:
+        urls = [hit["profile_url"] for hit in profile_links(fighter, searches)]
+        found = [profile_listings(profiles[url]["html"]) if url in profiles else None for url in urls]
+        if None not in found:
+            merged += [listing for listings in found for listing in listings]
+    return [dict(items) for items in {frozenset(row.items()) for row in merged}]

@@ -31,3 +31,17 @@ def test_every_job_describes_itself(capsys):
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
         assert job.__doc__.split()[0] in capsys.readouterr().out
+
+
+def test_an_imported_history_feeds_one_job_after_another_in_a_single_folder(spark, tmp_path):
+    lines = [
+        "Page,cards,date,fights,fighter_1_Fighter,fighter_1_res",
+        'index,card,"May 4, 2019",main-event,Ann Lee,L',
+        'index,card,"May 4, 2019",opener,Ann Lee,W',
+    ]
+    (source := tmp_path / "history.csv").write_text("\n".join(lines))
+    folder = str(tmp_path / "tables")
+    main(["import_csv", "--input", str(source), "--output", folder, "--renames", "Page=index_url", "date=date_text"])
+    for job in ("fighter_rows", "prefight_record"):
+        main([job, "--input", folder, "--output", folder])
+    assert values(SnapshotTable(spark, folder, "prefight_record").read(), "fight_pk", "streak") == [(1, 0), (2, 1)]

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from boutframe.plans.form import form_before_date
 from boutframe.schemas import METRICS
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame
 from tests.naive import matching, ratings
 
 
@@ -108,3 +109,22 @@ def test_approx_stat_quantiles(result, table):
             assert estimate in found
             assert (found < estimate).sum() <= (percent / 100 + 0.005) * len(found)
             assert (found <= estimate).sum() >= int((percent / 100 - 0.005) * len(found))
+
+
+def test_listed_name_matches(result, table):
+    listings = Counter(row[side] for row in table("odds_raw") for side in ("fighter_a", "fighter_b"))
+    bouts = Counter(row["fighter"] for row in table("fighter_fights"))
+    near = matching.near(listings, bouts)
+    expected = [
+        {"listed_name": name, "listings": listings[name]}
+        | {"fighter": fighter, "bouts": None if fighter is None else bouts[fighter], "distance": distance}
+        for name in listings.keys() - {None}
+        for fighter, distance in (near[name] or {None: None}).items()
+    ]
+    assert_same_rows(result("listed_name_matches"), expected)
+
+
+def test_fighter_form_merged_names(spark, result, table):
+    canonical = {row["spelling"]: row["canonical"] for row in result("name_alias_groups")}
+    renamed = [row | {"fighter": canonical.get(row["fighter"])} for row in table("fighter_fights")]
+    assert_same_rows(result("fighter_form_merged_names"), form_before_date(frame(spark, "fighter_fights", renamed)))

@@ -124,3 +124,10 @@ def test_fetch_pages(result, site, table):
         for url, page in ((url, stores[kind].get(url)) for url in urls)
     ]
     assert_same_rows(result("fetch_pages"), expected)
+
+
+def test_full_refresh(spark, result, table):
+    fighters = result("weekly_refresh")
+    odds = naive.refreshed_odds(fighters, *map(table, ("odds_raw", "search_pages", "profile_pages")))
+    expected = model_tables.model_table(frame(spark, "fighter_fights", fighters), frame(spark, "odds_raw", odds))
+    assert_same_rows(result("full_refresh"), expected)

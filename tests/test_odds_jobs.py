@@ -52,14 +52,8 @@ def test_odds_history(result, table):
 
 
 def test_odds_refresh(result, table):
-    searches, profiles = pages.current(table("search_pages")), pages.current(table("profile_pages"))
-    merged = list(table("odds_raw"))
-    for row in result("latest_date_fighters"):
-        urls = [hit["profile_url"] for hit in pages.profile_links(row["fighter"], searches)]
-        found = [pages.profile_listings(profiles[url]["html"]) if url in profiles else None for url in urls]
-        if None not in found:
-            merged += [listing for listings in found for listing in listings]
-    assert_same_rows(result("odds_refresh"), map(dict, {frozenset(row.items()) for row in merged}))
+    tables = map(table, ("fighter_fights", "odds_raw", "search_pages", "profile_pages"))
+    assert_same_rows(result("odds_refresh"), pages.refreshed_odds(*tables))
 
 
 def test_odds_candidates(result, bouts, candidates):

@@ -195,3 +195,53 @@ def test_stream_fetch_health(result, table):
         for hour, counts in hours.items()
     ]
     assert_same_rows(result("stream_fetch_health"), expected)
+
+
+def test_fight_detail_items(result, table):
+    expected = [
+        {"fetch_id": page["fetch_id"], "fights": page["url"], "item_no": number, "label": label, "value": value}
+        for page in table("fight_pages")
+        for number, (label, value) in enumerate(naive.detail_items(page["html"]), 1)
+    ]
+    assert_same_rows(result("fight_detail_items"), expected)
+
+
+def test_page_lookup(result, table):
+    def profile_urls(html):
+        targets = [anchor.attributes.get("href") for anchor in naive.search_hits(html)]
+        return [f"https://odds.example{target}" for target in targets if target is not None]
+
+    sources = {"card": ("index", naive.card_links), "fight": ("card", naive.fight_links), "profile": ("search", profile_urls)}
+    expected = []
+    for kind, (source, read) in sources.items():
+        links = Counter(url for page in naive.current(table(f"{source}_pages")).values() for url in read(page["html"]))
+        fetches, stored = Counter(page["url"] for page in table(f"{kind}_pages")), naive.current(table(f"{kind}_pages"))
+        for url in links.keys() - {None}:
+            state = "stored" if url in stored else "failed" if fetches[url] else "never_fetched"
+            found = {"fetches": fetches[url], "fetch_id": stored.get(url, {}).get("fetch_id"), "state": state}
+            expected.append({"kind": kind, "url": url, "links": links[url]} | found)
+    assert_same_rows(result("page_lookup"), expected)
+
+
+def test_selector_health(result, table):
+    parts = {
+        ("index", "card_links"): naive.card_links,
+        ("card", "date_items"): naive.card_dates,
+        ("fight", "totals"): lambda html: naive.tree(html).tagged("table"),
+        ("fight", "rounds"): lambda html: naive.tree(html).tagged("table")[1:],
+        ("fight", "items"): naive.detail_items,
+        ("fight", "persons"): lambda html: naive.tree(html).classed("b-fight-details__persons"),
+        ("fight", "titles"): lambda html: naive.tree(html).classed("b-fight-details__fight-title"),
+        ("search", "hits"): naive.search_hits,
+        ("profile", "odds"): naive.odds_table,
+    }
+    months = defaultdict(list)
+    for (kind, part), find in parts.items():
+        for page in (page for page in table(f"{kind}_pages") if page["html"] is not None):
+            months[kind, part, page["fetched_at"].date().replace(day=1)].append(bool(find(page["html"])))
+    expected = [
+        {"kind": kind, "part": part, "month": month, "pages": len(found), "found": sum(found)}
+        | {"found_share": sum(found) / len(found)}
+        for (kind, part, month), found in months.items()
+    ]
+    assert_same_rows(result("selector_health"), expected)
