@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--output", required=True, help="the folder of the output tables")
         for parameter in inspect.signature(job).parameters.values():

@@ -40,7 +40,9 @@ def load_odds_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Merge overlapping odds files into one history without repeats, and publish that as CSV."""
     output_dir = output_folder(spark, output_dir)
     rows, quarantine = _load_delivery(spark, input_dir, "odds", ODDS_COLUMNS)
-    merged = publish(output_dir, delivered_odds=deliveries.distinct_listings(rows), delivered_odds_quarantine=quarantine)
+    merged = publish(
+        output_dir, delivered_odds=deliveries.distinct_listings(rows), delivered_odds_quarantine=quarantine
+    )
     ExportFolder(spark, output_dir, "delivered_odds_csv").replace(merged.select(*ODDS_COLUMNS), write_csv)
     return merged
 

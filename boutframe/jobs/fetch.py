@@ -48,11 +48,16 @@ def fetch_pages(
 ) -> DataFrame:
     """Fetch the pages that a refresh needs into the output folder's page store, and return a row per fetch.
 
-    These are the known and the ``new_indexes``, their unseen cards and those cards' fights, and the search and profile pages of
-    the latest date's fighters. A failure is stored as a fetch without HTML, and its error goes to the fetch log.
-    Only a ``live`` run uses the network. Otherwise the input's own pages answer, which rehearses the crawl.
+    These are the known indexes and the ``new_indexes``, their unseen cards and those cards' fights, and the
+    search and profile pages of the latest date's fighters. A failure is stored as a fetch without HTML, and its
+    error goes to the fetch log.
+
+    Only a ``live`` run uses the network. Otherwise the input's own pages answer, which rehearses the crawl and
+    copies out just the pages that it needs.
     """
     output_dir = output_folder(spark, output_dir)
+    if not live and output_dir.rstrip("/") == input_dir.rstrip("/"):
+        raise ValueError("A rehearsal must not add its answers to the page store that it reads")
     stores = read_page_stores(spark, input_dir)
     history, fighter_fights = read_tables(spark, input_dir, "fights_raw", "fighter_fights")
     log = AppendTable(spark, output_dir, "fetch_log")
@@ -76,7 +81,7 @@ def fetch_pages(
         crawl.fetched[kind].select(*PAGE_COLUMNS).write.parquet(table_path(output_dir, f"{kind}_pages"), mode="append")
 
     # The log goes first, since it is what keeps a later run from handing out the same ids.
-    fetches = reduce(DataFrame.union, crawl.fetched.values())
-    logged = log.append(fetches.select("kind", "url", "fetch_id", "fetched_at", F.length("html").alias("html_length"), "error"))
+    fetches = reduce(DataFrame.union, crawl.fetched.values()).withColumn("html_length", F.length("html"))
+    logged = log.append(fetches.select("kind", "url", "fetch_id", "fetched_at", "html_length", "error"))
     in_parallel(spark, *(partial(add_to_store, kind) for kind in PAGE_KINDS))
     return logged.drop("fetch_id", "fetched_at")

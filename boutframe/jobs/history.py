@@ -11,9 +11,9 @@ from boutframe.sources.store import MergeTable, newest_write_wins, publish
 from boutframe.sources.tables import read_table
 
 
-def clean_fights(spark: SparkSession, input_dir: str) -> DataFrame:
+def clean_fights(spark: SparkSession, input_dir: str, keep_light_heavyweight: bool = False) -> DataFrame:
     """Type the raw history, recompute accuracies, normalise method and division, and number bouts by date."""
-    return cleaning.clean_fights(read_table(spark, input_dir, "fights_raw"))
+    return cleaning.clean_fights(read_table(spark, input_dir, "fights_raw"), keep_light_heavyweight)
 
 
 def fighter_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

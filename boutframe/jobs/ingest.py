@@ -10,14 +10,15 @@ from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import publish
 from boutframe.sources.tables import read_table, read_tables
 
+_PAGE_TABLES = ("index_pages", "card_pages", "fight_pages")
+
 
 def _open_archive(spark: SparkSession, input_dir: str, output_dir: str | None) -> Archive:
     return Archive(spark, output_folder(spark, output_dir)).start_from(read_table(spark, input_dir, "fights_raw"))
 
 
 def _ingest(archive: Archive, input_dir: str) -> IngestRun:
-    indexes, cards, fights = read_tables(archive.spark, input_dir, "index_pages", "card_pages", "fight_pages")
-    return archive.add_unseen_cards(indexes, current_pages(indexes), cards, fights)
+    return archive.add_unseen_cards(*read_tables(archive.spark, input_dir, *_PAGE_TABLES))
 
 
 def weekly_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,12 +37,14 @@ def pages_to_model_table(spark: SparkSession, input_dir: str, output_dir: str |
     return Archive(spark, output_dir).refresh_model_table(read_table(spark, input_dir, "odds_raw"))
 
 
-def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None, site: str = ODDS_SITE) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, site: str = ODDS_SITE
+) -> DataFrame:
     """Run the weekly refresh, collect the odds of its newest fighters, and build the model table from both."""
     archive = Archive(spark, output_folder(spark, output_dir))
     fighters = weekly_refresh(spark, input_dir, archive.folder)
-    odds_raw = archive.refresh_odds(fighters, *read_tables(spark, input_dir, "odds_raw", "search_pages", "profile_pages"), site)
-    return archive.refresh_model_table(odds_raw)
+    odds_sources = read_tables(spark, input_dir, "odds_raw", "search_pages", "profile_pages")
+    return archive.refresh_model_table(archive.refresh_odds(fighters, *odds_sources, site))
 
 
 def ingest_increment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +65,7 @@ def retry_failed_fights(spark: SparkSession, input_dir: str, output_dir: str | N
     archive = _open_archive(spark, input_dir, output_dir)
     pages = read_tables(spark, input_dir, "card_pages", "fight_pages")
     harvest = ingest.harvest_missing_fights(archive.history.read(), *pages)
-    archive.store(harvest)
+    archive.add(harvest)
     return harvest.bouts.drop("index_url", "card_pos")
 
 
@@ -73,7 +76,7 @@ def unseen_cards(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every page that an ingest could not use, with the reason, without adding to any history."""
-    indexes, cards, fights, history = read_tables(spark, input_dir, "index_pages", "card_pages", "fight_pages", "fights_raw")
+    indexes, cards, fights, history = read_tables(spark, input_dir, *_PAGE_TABLES, "fights_raw")
     unseen = materialize(ingest.first_listings(ingest.unseen_listings(current_pages(indexes), history)))
     rejects = ingest.harvest(unseen, cards, fights).rejects.union(ingest.index_rejects(indexes))
     return publish(output_dir, unusable_pages=rejects)

@@ -1,10 +1,11 @@
 """Fighters as points in the space of their career statistics: who is alike, and which styles there are."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.operators.neighbours import nearest_neighbours
@@ -33,7 +34,7 @@ def career_profiles(fighter_fights: DataFrame) -> DataFrame:
     )
     moments = means.selectExpr(*(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in METRICS)).first()
 
-    def standardised(name: str):
+    def standardised(name: str) -> Column:
         centre, spread = moments[name]
         return (F.col(name) - centre) / spread if spread else F.lit(0.0)
 
@@ -52,7 +53,7 @@ def cluster_styles(profiles: DataFrame, styles: int = 4, restarts: int = 3) -> S
     if points.isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        fits = [lambda seed=seed: KMeans(k=styles, seed=seed, maxIter=50, tol=0.02).fit(points) for seed in range(restarts)]
+        fits = [partial(KMeans(k=styles, seed=seed, maxIter=50, tol=0.02).fit, points) for seed in range(restarts)]
         model = min(in_parallel(profiles.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
         assigned = model.transform(points)
     styled = materialize(assigned.selectExpr("fighter", "bouts", "prediction + 1 AS style_no", *METRICS))

@@ -40,11 +40,12 @@ def tune_and_explain(bouts: DataFrame, input_names: Sequence[str], penalties: Se
     def validate(penalty: float, period: tuple[int, int]) -> DataFrame:
         start, end = period
         model = winner.fit(bouts.where(season < start), penalty)
-        return winner.score(model, bouts.where((season >= start) & (season < end))).withColumn("penalty", F.lit(penalty))
+        return winner.score(model, bouts.where(season.between(start, end - 1))).withColumn("penalty", F.lit(penalty))
 
-    trials = in_parallel(bouts.sparkSession, *(partial(validate, *trial) for trial in product(penalties, pairwise(starts))))
+    trials = [partial(validate, *trial) for trial in product(penalties, pairwise(starts))]
+    validated = reduce(DataFrame.union, in_parallel(bouts.sparkSession, *trials))
     loss = winner.log_loss(F.col("win_prob")).alias("log_loss")
-    losses = materialize(reduce(DataFrame.union, trials).groupBy("penalty").agg(loss))
+    losses = materialize(validated.groupBy("penalty").agg(loss))
     best = losses.orderBy("log_loss", "penalty").first()
     settings = losses.withColumns(
         {"name": F.format_string("penalty=%s", "penalty"), "loss_increase": F.col("log_loss") - best.log_loss}
@@ -52,8 +53,8 @@ def tune_and_explain(bouts: DataFrame, input_names: Sequence[str], penalties: Se
 
     model = winner.fit(bouts.where(season < starts[-1]), best.penalty)
     inputs = winner.losses_without_inputs(model, bouts.where(season >= starts[-1]), input_names)
-    report = _ranked(settings, "setting", F.asc("loss_increase")).union(_ranked(inputs, "feature", F.desc("loss_increase")))
-    return Tuned(model, report)
+    best_settings_first = _ranked(settings, "setting", F.asc("loss_increase"))
+    return Tuned(model, best_settings_first.union(_ranked(inputs, "feature", F.desc("loss_increase"))))
 
 
 def _ranked(findings: DataFrame, kind: str, order: Column) -> DataFrame:

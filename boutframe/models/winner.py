@@ -116,4 +116,6 @@ def losses_without_inputs(model: WinModel, bouts: DataFrame, names: Sequence[str
         return log_loss(_never_certain(1 / (1 + F.exp(-log_odds))))
 
     silenced = loss(F.col("log_odds") - F.col("effect"))
-    return effects.groupBy("name").agg(silenced.alias("log_loss"), (silenced - loss(F.col("log_odds"))).alias("loss_increase"))
+    return effects.groupBy("name").agg(
+        silenced.alias("log_loss"), (silenced - loss(F.col("log_odds"))).alias("loss_increase")
+    )

@@ -53,8 +53,7 @@ def near_pairs(
     The ``on`` columns must be equal as well, and nulls match nothing. Both tables are read more than once. A
     right key costs about three times as much as a left one, so the table with more keys belongs on the left.
     """
-    texts = _distinct_texts(left, left_key, on, is_left=True).union(_distinct_texts(right, right_key, on, is_left=False))
-    filed = _file_into_small_blocks(texts).withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
+    filed = candidate_blocks(left, right, left_key, right_key, on)
     lefts = filed.where("is_left").selectExpr("block", *on, f"text AS {left_key}", "parity AS left_parity")
     rights = filed.where("NOT is_left").selectExpr("block", *on, f"text AS {right_key}", "parity AS right_parity")
 
@@ -63,7 +62,8 @@ def near_pairs(
     plausible = candidates.where(f"bit_count(left_parity ^ right_parity) <= {2 * MAX_DISTANCE}")
     # Exploding drops the distant pairs as a filter would, but is not moved into the join's inner loop.
     distance = DISTANCES[metric](F.col(left_key), F.col(right_key))
-    return plausible.select(*on, left_key, right_key, F.explode(F.array_compact(F.array(distance))).alias("distance")).distinct()
+    if_near = F.explode(F.array_compact(F.array(distance)))
+    return plausible.select(*on, left_key, right_key, if_near.alias("distance")).distinct()
 
 
 def fuzzy_join(
@@ -85,21 +85,27 @@ def fuzzy_join(
     return left.join(partners, [*on, left_key], how)
 
 
-def _distinct_texts(rows: DataFrame, key: str, on: Sequence[str], is_left: bool) -> DataFrame:
-    texts = rows.select(*on, F.col(key).alias("text")).dropna().distinct()
-    return texts.withColumns(
-        {"is_left": F.lit(is_left), "parity": character_parity(F.col("text")), "block": F.xxhash64(F.lit(0), *on)}
-    )
-
-
-def _file_into_small_blocks(texts: DataFrame) -> DataFrame:
-    """Each text once per block that it belongs to, so that any two near texts share a block."""
-    filed = texts.selectExpr("*", "text AS rest", "int(NULL) AS width", "true AS is_crowded")
+def candidate_blocks(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, on: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct key as ``text``, once per ``block`` that it belongs to. Any two near texts share a block."""
+
+    def texts(rows: DataFrame, key: str, is_left: bool) -> DataFrame:
+        return rows.select(*on, F.col(key).alias("text")).dropna().distinct().withColumn("is_left", F.lit(is_left))
+
+    one_crowded_block = {
+        "parity": character_parity(F.col("text")),
+        "block": F.xxhash64(F.lit(0), *on),
+        "rest": F.col("text"),
+        "width": F.lit(None).cast("int"),
+        "is_crowded": F.lit(True),
+    }
+    filed = texts(left, left_key, True).union(texts(right, right_key, False)).withColumns(one_crowded_block)
     while True:
         filed = _file_again(filed)
         crowded = _crowded_blocks(filed)
         if crowded.isEmpty():
-            return filed
+            return filed.withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
         filed = filed.join(materialize(crowded), "block", "left")
 
 

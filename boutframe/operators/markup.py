@@ -179,7 +179,8 @@ def _read_tag(source: str) -> Tag:
     attributes = _attributes(match[3])
     span = attributes.get("colspan", "").strip()
     colspan = min(max(int(span), 1), _MAX_COLSPAN) if span.isdecimal() else 1
-    return Tag(match[2].lower(), bool(match[1]), attributes.get("id"), tuple(attributes.get("class", "").split()), colspan)
+    classes = tuple(attributes.get("class", "").split())
+    return Tag(match[2].lower(), bool(match[1]), attributes.get("id"), classes, colspan)
 
 
 def _close(current: Element, names: Collection[str], shields: Collection[str], at: int) -> Element:

@@ -91,7 +91,9 @@ def pace_by_round(rounds: DataFrame) -> DataFrame:
     round_no, last_round, clock = F.col("round_no"), F.col("round_finished"), clock_seconds("finish_time")
     seconds = F.when(round_no < last_round, ROUND_SECONDS).when((round_no == last_round) & (clock > 0), clock)
     sides = ", ".join(f"fighter_{side}_fighter, fighter_{side}_sig_strike_attempts" for side in SIDES)
-    observations = rounds.select("round_no", seconds.alias("seconds"), F.expr(f"stack(2, {sides}) AS (fighter, attempts)"))
+    observations = rounds.select(
+        "round_no", seconds.alias("seconds"), F.expr(f"stack(2, {sides}) AS (fighter, attempts)")
+    )
     paces = observations.dropna().groupBy("fighter", "round_no").agg(
         F.count("*").alias("rounds_fought"),
         F.sum("seconds").alias("seconds_fought"),

@@ -29,7 +29,7 @@ _DERIVED = {
 }
 
 
-def clean_values(history: DataFrame) -> DataFrame:
+def clean_values(history: DataFrame, keep_light_heavyweight: bool = False) -> DataFrame:
     """Type and normalise each stored bout by itself. Pages round their percentages, so these are recomputed."""
     stats = [f"fighter_{side}_{stat}" for side in SIDES for stat in ("sig_strike", "td")]
     accuracies = {f"{stat}_percent": accuracy(F.col(f"{stat}_landed"), F.col(f"{stat}_attempts")) for stat in stats}
@@ -39,20 +39,20 @@ def clean_values(history: DataFrame) -> DataFrame:
             "finish_method": method_family("finish_method"),
             "rounds": scheduled_rounds("time_format", "round_finished"),
             "referee": F.coalesce("referee", F.lit(MISSING_REFEREE)),
-            "weight_class": division(F.col("weight_class")),
+            "weight_class": division(F.col("weight_class"), keep_light_heavyweight),
             **accuracies,
         }
     )
 
 
-def clean_fights(history: DataFrame) -> DataFrame:
+def clean_fights(history: DataFrame, keep_light_heavyweight: bool = False) -> DataFrame:
     """The cleaned bouts, with a ``fight_pk`` that counts from 1 by date; undated bouts come first.
 
     The key is a rank, so a card that is stored late renumbers every later bout. ``row_id`` never changes.
     """
     columns = ["rounds" if name == "time_format" else name for name in SUMMARY_COLUMNS]
-    numbered = OrderedGroups.of(clean_values(history), "fight_date", ["row_id"]).rows_with_table_sums(fight_pk=F.lit(1))
-    return numbered.select("row_id", "fight_pk", "fight_date", *columns)
+    by_date = OrderedGroups.of(clean_values(history, keep_light_heavyweight), "fight_date", ["row_id"])
+    return by_date.rows_with_table_sums(fight_pk=F.lit(1)).select("row_id", "fight_pk", "fight_date", *columns)
 
 
 def fighter_rows(bouts: DataFrame) -> DataFrame:

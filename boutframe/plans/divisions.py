@@ -1,6 +1,6 @@
 """Reports per division and season. A season is a calendar year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import FINISH_OUTCOMES, finish_outcome
@@ -25,7 +25,7 @@ def trends(fighter_fights: DataFrame) -> DataFrame:
         fighter_fights, ["sig_strike_attempts", "td_attempts"], shared=["weight_class", "fight_date", "finish_method"]
     ).withColumns({"season": F.year("fight_date"), "outcome": finish_outcome(F.col("finish_method"))})
 
-    def mean_of_both_sides(count: str):
+    def mean_of_both_sides(count: str) -> Column:
         return F.avg(F.col(f"{count}_a").cast("bigint") + F.col(f"{count}_b"))
 
     grains = F.lit(["division_season", "division", "season", "all"])
@@ -59,7 +59,9 @@ def leaders(fighter_fights: DataFrame, places: int = 3) -> DataFrame:
 def referee_stoppages(history: DataFrame) -> DataFrame:
     """Each referee's stoppages, against the number that is usual in the divisions they worked in."""
     is_stoppage = F.coalesce(finish_outcome(F.col("finish_method")) != "decision", F.lit(False))
-    bouts = clean_values(history).select("fights", "row_id", "referee", "weight_class", is_stoppage.alias("is_stoppage"))
+    bouts = clean_values(history).select(
+        "fights", "row_id", "referee", "weight_class", is_stoppage.alias("is_stoppage")
+    )
     worked = (
         latest_per_key(bouts, ["fights"], ["row_id"])
         .groupBy("referee", "weight_class")

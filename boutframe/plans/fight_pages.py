@@ -41,7 +41,8 @@ def fight_details(fight_pages: DataFrame) -> DataFrame:
 def detail_items(fight_pages: DataFrame) -> DataFrame:
     """``(fetch_id, fights, item_no, label, value)`` for every labelled detail, known to the schema or not."""
     pages = _extract(fight_pages, items=DETAIL_PARTS["items"])
-    return html.explode_numbered(pages, _labelled_items(), "item_no", "item").select("fetch_id", "fights", "item_no", "item.*")
+    items = html.explode_numbered(pages, _labelled_items(), "item_no", "item")
+    return items.select("fetch_id", "fights", "item_no", "item.*")
 
 
 def read_summaries(fight_pages: DataFrame) -> DataFrame:

@@ -18,7 +18,11 @@ def without_repeats(history: DataFrame) -> DataFrame:
     """Of rows that differ only in their ids, the newest one, with the number of ``copies``."""
     return (
         history.groupBy(*BOUT_COLUMNS)
-        .agg(F.max("row_id").alias("row_id"), F.max_by("batch_id", "row_id").alias("batch_id"), F.count("*").alias("copies"))
+        .agg(
+            F.max("row_id").alias("row_id"),
+            F.max_by("batch_id", "row_id").alias("batch_id"),
+            F.count("*").alias("copies"),
+        )
         .select(*HISTORY_COLUMNS, "copies")
     )
 
@@ -51,7 +55,9 @@ def title_divisions(history: DataFrame) -> DataFrame:
     """Each distinct bout title with its number of bouts and the divisions that it is mapped to."""
     title = F.col("title")
     titles = history.groupBy(F.col("weight_class").alias("title")).agg(F.count("*").alias("bouts"))
-    return titles.withColumns({"division": division(title), "fine_division": division(title, keep_light_heavyweight=True)})
+    return titles.withColumns(
+        {"division": division(title), "fine_division": division(title, keep_light_heavyweight=True)}
+    )
 
 
 def long_statistics(history: DataFrame) -> DataFrame:

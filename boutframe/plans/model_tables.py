@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import win_label
-from boutframe.functions.odds import matchup_key, parse_moneyline
+from boutframe.functions.odds import parse_moneyline
 from boutframe.operators.fuzzy import near_pairs
 from boutframe.plans import form, odds
 from boutframe.plans.cleaning import pair_fighters, side_by_side

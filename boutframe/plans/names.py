@@ -22,7 +22,9 @@ def alias_groups(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
     links = near_pairs(names, names.selectExpr("spelling AS other"), "spelling", "other").where("spelling < other")
     components = connected_components(links.select("spelling", "other")).toDF("spelling", "component")
 
-    members = materialize(names.join(components, "spelling", "left").withColumn("component", F.coalesce("component", "spelling")))
+    members = materialize(
+        names.join(components, "spelling", "left").withColumn("component", F.coalesce("component", "spelling"))
+    )
     groups = members.groupBy("component").agg(
         F.min_by("spelling", F.struct(-F.col("fighter_rows"), "spelling")).alias("canonical"),
         F.count("*").alias("group_size"),

@@ -1,6 +1,6 @@
 """Cleaning the odds history and matching its listings to bouts, whose names another site spells differently."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import parse_ordinal_date
@@ -34,9 +34,9 @@ def clean_odds(odds_raw: DataFrame, all_ordinals: bool = False) -> DataFrame:
     )
 
 
-def _keyed_listings(odds_raw: DataFrame) -> DataFrame:
+def _keyed_listings(odds_raw: DataFrame, all_ordinals: bool = False) -> DataFrame:
     key = matchup_key("fighter_a", "fighter_b").alias("odds_matchup")
-    return clean_odds(odds_raw).select(key, "card", "odds_date", "fighter_a_odds", "fighter_b_odds")
+    return clean_odds(odds_raw, all_ordinals).select(key, "card", "odds_date", "fighter_a_odds", "fighter_b_odds")
 
 
 def odds_candidates(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
@@ -46,15 +46,15 @@ def odds_candidates(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     return fuzzy_join(keyed, listings, "matchup", "odds_matchup").select(*keyed.columns, *listings.columns, "distance")
 
 
-def match_odds(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
+def match_odds(bouts: DataFrame, odds_raw: DataFrame, all_ordinals: bool = False, metric: str = "osa") -> DataFrame:
     """Each bout once per near listing of its own date or of no date, with the prices and the ``distance``.
 
     A bout that is near no listing at all stays once with nulls, and one that is listed only on other dates is
     dropped. The date is part of the join key, so the meetings and listings of a frequent pair are never
     multiplied with each other.
     """
-    listings = _keyed_listings(odds_raw)
-    pairs = materialize(near_pairs(bouts, listings, "matchup", "odds_matchup"))
+    listings = _keyed_listings(odds_raw, all_ordinals)
+    pairs = materialize(near_pairs(bouts, listings, "matchup", "odds_matchup", metric=metric))
     offers = listings.join(pairs, "odds_matchup").selectExpr(
         "matchup AS offered_for",
         "odds_date",
@@ -75,7 +75,7 @@ def best_offers(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     A listing needs two real prices and the bout's date, and counts both as given and with its sides swapped.
     """
 
-    def oriented(first: str, second: str, mirrored: bool):
+    def oriented(first: str, second: str, mirrored: bool) -> Column:
         return F.struct(
             matchup_key(first, second).alias("odds_matchup"),
             F.lit(mirrored).alias("mirrored"),

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.odds import ODDS_SITE, search_url
@@ -65,7 +65,7 @@ def read_profiles(profile_pages: DataFrame) -> DataFrame:
     rows = F.col("odds.rows")
     reason = F.when(F.isnull("odds"), "no_table").when(F.array_size(rows) % ROWS_PER_LISTING != 0, "ragged_table")
 
-    def listing(start):
+    def listing(start: Column) -> Column:
         values = {name: F.get(rows[start + row], cell) for name, (row, cell) in LISTING_CELLS.items()}
         return F.struct(*(F.when(value != "", value).alias(name) for name, value in values.items()))
 

@@ -107,7 +107,9 @@ def bradley_terry(bouts: DataFrame, tolerance: float = 0.008) -> DataFrame:
         return (
             state.join(_per_fighter(upsets, "surprise", "in_wins", "in_losses"), "fighter")
             .selectExpr("*", "in_wins + 1 / (1 + exp(value)) AS up", "in_losses + 1 / (1 + exp(-value)) AS down")
-            .selectExpr("*", "ln(up / down) AS move", "up + down AS weight", "abs(up - down) * (1 + cosh(value)) AS error")
+            .selectExpr(
+                "*", "ln(up / down) AS move", "up + down AS weight", "abs(up - down) * (1 + cosh(value)) AS error"
+            )
         )
 
     solved = solve_fixed_point(fighters.withColumn("value", F.lit(0.0)), step, tolerance)

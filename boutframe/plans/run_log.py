@@ -15,7 +15,9 @@ _TIME_AND_COUNT = rf"\A{_TIME}: [0-9]{{1,9}}(?= fights scraped\z)"
 def _read_lines(lines: DataFrame) -> DataFrame:
     """Add ``run_at``, which is null for an invalid line, and ``fights_attempted``."""
     parts = F.split(first_match(trim("log_line"), _TIME_AND_COUNT), ": ")
-    return lines.withColumns({"run_at": parts[0].try_cast("timestamp_ntz"), "fights_attempted": parts[1].cast("bigint")})
+    return lines.withColumns(
+        {"run_at": parts[0].try_cast("timestamp_ntz"), "fights_attempted": parts[1].cast("bigint")}
+    )
 
 
 def logged_runs(lines: DataFrame) -> DataFrame:

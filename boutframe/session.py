@@ -11,6 +11,11 @@ SPARK_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JIT compiler skips larger methods, which then run several times slower than without code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops and successive jobs generate the same classes again and again; these let Spark reuse them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Pages and names are small once compressed but costly per row, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

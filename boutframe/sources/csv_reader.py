@@ -44,11 +44,14 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
 
-def read_csv_folder(spark: SparkSession, folder: str, columns: Columns, renames: Mapping[str, str] | None = None) -> Loaded:
+def read_csv_folder(
+    spark: SparkSession, folder: str, columns: Columns, renames: Mapping[str, str] | None = None
+) -> Loaded:
     """Read every file of a folder into the given columns, after ``file_name``, ``record_no`` and ``record``.
 
-    Columns are found by header name, ignoring case and after any ``renames``. Unknown ones are dropped, while absent ones and values
-    that do not fit their type are null. A record with more or fewer fields than its header is set aside.
+    Columns are found by header name, ignoring case and after any ``renames``. Unknown ones are dropped, while
+    absent ones and values that do not fit their type are null. A record with more or fewer fields than its
+    header is set aside.
     """
     records = materialize(_read_records(spark, folder))
 
@@ -75,7 +78,9 @@ def _with_typed_columns(records: DataFrame, columns: Columns) -> DataFrame:
         return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
     by_type = {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
-    parsed = {f"{kind}s": F.transform(F.transform(F.lit(names), field), _PARSERS[kind]) for kind, names in by_type.items()}
+    parsed = {
+        f"{kind}s": F.transform(F.transform(F.lit(names), field), _PARSERS[kind]) for kind, names in by_type.items()
+    }
     picked = [f"{kind}s[{place}] AS {name}" for kind, names in by_type.items() for place, name in enumerate(names)]
     return records.withColumns(parsed).selectExpr("*", *picked)
 

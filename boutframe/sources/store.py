@@ -26,6 +26,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _COMPACTED = ".compacted"
 
 Writer = Callable[[DataFrame, str], None]
+MergeRule = Callable[[DataFrame], DataFrame]
 
 
 def _write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -141,9 +142,7 @@ class MergeTable(_Table):
     writes, and once ``max_writes`` have piled up the merged rows are stored in their place.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, name: str, merge: Callable[[DataFrame], DataFrame], max_writes: int = 16
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, merge: MergeRule, max_writes: int = 16):
         super().__init__(spark, output_dir, name)
         self.merge = merge
         self.max_writes = max_writes
@@ -165,7 +164,7 @@ class MergeTable(_Table):
         return folders[start:]
 
 
-def newest_write_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def newest_write_wins(*keys: str) -> MergeRule:
     """The usual rule for a :class:`MergeTable`: a row replaces the one that was written earlier."""
 
     def merge(rows: DataFrame) -> DataFrame:

@@ -75,6 +75,7 @@ def mirror_fetcher(pages: DataFrame) -> Fetcher:
         latest = latest_per_key(pages.where(F.isnotnull("html")), wanted.columns, FETCH_ORDER)
         found = wanted.join(latest.join(wanted, wanted.columns, "left_semi"), wanted.columns, "left")
         error = F.when(F.isnull("html"), "not in the mirror")
-        return found.select("kind", "url", utc_now().alias("fetched_at"), "html", error.alias("error"))
+        fetched_at = F.coalesce("fetched_at", utc_now())
+        return found.select("kind", "url", fetched_at.alias("fetched_at"), "html", error.alias("error"))
 
     return fetch

@@ -45,7 +45,9 @@ def stream_odds_match(
     table = MergeTable(spark, output_dir, "best_odds", _best_per_bout)
 
     def match(listings: DataFrame, label: str) -> None:
-        matches = odds.match_odds_best(bouts, listings).where(F.isnotnull("distance"))
+        dates = odds.clean_odds(listings, all_ordinals=True).selectExpr("odds_date AS fight_date").distinct()
+        concerned = bouts.join(materialize(dates), "fight_date", "left_semi")
+        matches = odds.match_odds_best(concerned, listings).where(F.isnotnull("distance"))
         table.upsert(matches.select(*odds.BEST_MATCH_COLUMNS), label)
 
     for_each_batch(read_stream(spark, input_dir, "odds_raw", files_per_batch), output_dir, "odds_match", match)

@@ -30,7 +30,7 @@ def stream_ingest(
     pages = read_tables(spark, input_dir, "card_pages", "fight_pages")
 
     def ingest(index_pages: DataFrame, _label: str) -> None:
-        archive.log_run(archive.add_unseen_cards(index_pages, index_pages, *pages).counts)
+        archive.log_run(archive.add_unseen_cards(index_pages, *pages, current_only=False).counts)
 
     logged_before = archive.run_log.version()
     for_each_batch(read_stream(spark, input_dir, "index_pages", files_per_batch), output_dir, "ingest", ingest)
@@ -99,7 +99,8 @@ def stream_fetch_health(
         F.count_if(reason == "no_page").alias("failed"),
         F.count_if(reason.isNull()).alias("usable"),
         F.count_if(reason != "no_page").alias("unusable"),
+        (F.count_if(reason.isNull()) / F.count("*")).alias("usable_share"),
     )
     table = MergeTable(spark, output_dir, "fetch_health", newest_write_wins("hour_start"))
-    for_each_batch(hours.withColumn("usable_share", F.col("usable") / F.col("fetches")), output_dir, "fetch_health", table.upsert)
+    for_each_batch(hours, output_dir, "fetch_health", table.upsert)
     return table.read()

@@ -9,7 +9,9 @@ import numpy as np
 
 from tests.naive.pages import integer
 
-MONTHS = {name.lower(): month for names in (calendar.month_name, calendar.month_abbr) for month, name in enumerate(names)}
+MONTHS = {
+    name.lower(): month for names in (calendar.month_name, calendar.month_abbr) for month, name in enumerate(names)
+}
 
 
 def edit_distance(a, b, swaps=True):
@@ -52,7 +54,13 @@ def price(text):
 def bouts(fighter_fights):
     second = {row["fight_pk"]: row for row in fighter_fights if row["side"] == 2}
     return [
-        {"fight_pk": a["fight_pk"], "fight_date": a["fight_date"], "fighter_a": a["fighter"], "fighter_b": b["fighter"], "res_a": a["res"]}
+        {
+            "fight_pk": a["fight_pk"],
+            "fight_date": a["fight_date"],
+            "fighter_a": a["fighter"],
+            "fighter_b": b["fighter"],
+            "res_a": a["res"],
+        }
         for a in fighter_fights
         if a["side"] == 1 and (b := second.get(a["fight_pk"]))
     ]
@@ -92,8 +100,15 @@ def candidates(all_bouts, all_listings):
 
 
 def best_matches(all_bouts, odds_raw):
-    usable = [row for row in listings(odds_raw, "st|nd|rd|th") if min(abs(row[f"fighter_{s}_odds"] or 0) for s in "ab") >= 100]
-    swap = {"fighter_a": "fighter_b", "fighter_b": "fighter_a", "fighter_a_odds": "fighter_b_odds", "fighter_b_odds": "fighter_a_odds"}
+    usable = [
+        row for row in listings(odds_raw, "st|nd|rd|th") if min(abs(row[f"fighter_{s}_odds"] or 0) for s in "ab") >= 100
+    ]
+    swap = {
+        "fighter_a": "fighter_b",
+        "fighter_b": "fighter_a",
+        "fighter_a_odds": "fighter_b_odds",
+        "fighter_b_odds": "fighter_a_odds",
+    }
     mirrored = [{swap.get(name, name): value for name, value in row.items()} | {"mirrored": True} for row in usable]
     found = candidates(all_bouts, [row | {"mirrored": False} for row in usable] + mirrored)
     matches = []

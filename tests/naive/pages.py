@@ -5,7 +5,13 @@ import unicodedata
 from functools import cache
 from html.parser import HTMLParser
 
-ENDED_BY = {"p": ["p"], "li": ["p", "li"], "td": ["p", "td", "th"], "th": ["p", "td", "th"], "tr": ["p", "td", "th", "tr"]}
+ENDED_BY = {
+    "p": ["p"],
+    "li": ["p", "li"],
+    "td": ["p", "td", "th"],
+    "th": ["p", "td", "th"],
+    "tr": ["p", "td", "th", "tr"],
+}
 CONTAINERS = {"table", "ul", "div", "article"}
 
 
@@ -80,9 +86,8 @@ def fetch_order(page):
 
 
 def integer(text, bits=32):
-    if text is not None and re.fullmatch(r"[+-]?[0-9]+", text.strip()) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
-        return int(text)
-    return None
+    limit = 2 ** (bits - 1)
+    return int(text) if re.fullmatch(r"[+-]?[0-9]+", (text or "").strip()) and -limit <= int(text) < limit else None
 
 
 def decimal(text):
@@ -91,7 +96,9 @@ def decimal(text):
 
 def data_rows(table):
     rows = [row.children() for row in table.tagged("tr") if row.enclosing("table") is table]
-    texts = [[cell.text().strip() for cell in row for _ in range(int(cell.attributes.get("colspan", 1)))] for row in rows]
+    texts = [
+        [cell.text().strip() for cell in row for _ in range(int(cell.attributes.get("colspan", 1)))] for row in rows
+    ]
     width = max(map(len, texts), default=0)
     has_data = [any(cell.tag == "td" for cell in row) for row in rows]
     return [cells + [None] * (width - len(cells)) for cells, keep in zip(texts, has_data, strict=True) if keep]
@@ -180,7 +187,11 @@ def rounds(html):
 def fight_failure(page):
     if page is None:
         return "no_page"
-    checks = {"no_table": tree(page["html"]).tagged("table"), "bad_table": totals(page["html"]), "no_details": details(page["html"])}
+    checks = {
+        "no_table": tree(page["html"]).tagged("table"),
+        "bad_table": totals(page["html"]),
+        "no_details": details(page["html"]),
+    }
     return next((reason for reason, found in checks.items() if not found), None)
 
 

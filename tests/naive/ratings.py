@@ -15,7 +15,10 @@ def _known(bouts, results):
 
 def _win_matrix(bouts):
     """The fighters, and how often each (row) beat each other (column)."""
-    pairs = [(bout["fighter_a"], bout["fighter_b"])[:: 1 if bout["res_a"] == "W" else -1] for bout in _known(bouts, ("W", "L"))]
+    pairs = [
+        (bout["fighter_a"], bout["fighter_b"])[:: 1 if bout["res_a"] == "W" else -1]
+        for bout in _known(bouts, ("W", "L"))
+    ]
     places = {name: place for place, name in enumerate({name for pair in pairs for name in pair})}
     wins = np.zeros((len(places), len(places)))
     for winner, loser in pairs:
@@ -36,7 +39,15 @@ def season_elo(bouts):
                 gains[own] += 32 * (scored - 1 / (1 + 10 ** ((ratings[other] - ratings[own]) / 400)))
         for name, count in games.items():
             before, ratings[name] = ratings[name], ratings[name] + gains[name]
-            rows.append({"fighter": name, "season": season, "bouts": count, "rating_before": before, "rating_after": ratings[name]})
+            rows.append(
+                {
+                    "fighter": name,
+                    "season": season,
+                    "bouts": count,
+                    "rating_before": before,
+                    "rating_after": ratings[name],
+                }
+            )
     return rows
 
 
@@ -50,10 +61,17 @@ def bradley_terry(bouts):
         if np.abs(gradient).max() < 1e-8:
             break
         curvature = met * beats * (1 - beats)
-        step = np.linalg.solve(np.diag(curvature.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)) - curvature, gradient)
+        step = np.linalg.solve(
+            np.diag(curvature.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)) - curvature, gradient
+        )
         values += step / max(1, np.abs(step).max())
     return [
-        {"fighter": name, "bouts": int(met[at].sum()), "wins": int(wins[at].sum()), "strength": float(np.exp(values[at]))}
+        {
+            "fighter": name,
+            "bouts": int(met[at].sum()),
+            "wins": int(wins[at].sum()),
+            "strength": float(np.exp(values[at])),
+        }
         for at, name in enumerate(names)
     ]
 

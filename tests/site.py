@@ -7,7 +7,12 @@ _fetch_ids = count(1)
 
 
 def fetch(url: str, html: str | None, hour: float = 0) -> dict:
-    return {"fetch_id": next(_fetch_ids), "url": url, "fetched_at": datetime(2025, 1, 1) + timedelta(hours=hour), "html": html}
+    return {
+        "fetch_id": next(_fetch_ids),
+        "url": url,
+        "fetched_at": datetime(2025, 1, 1) + timedelta(hours=hour),
+        "html": html,
+    }
 
 
 def index_page(*cards: str) -> str:
@@ -42,4 +47,6 @@ def search_page(*hits: tuple[str, str]) -> str:
 
 def profile_page(*rows: str) -> str:
     containers = "<div class=flex-section><div class=flex-content-wrap><div id=page-wrapper><div id=page-container>"
-    return f"{containers}<table id=team-stats-container>" + "".join(f"<tr><td>{row.replace('|', '<td>')}" for row in rows)
+    return f"{containers}<table id=team-stats-container>" + "".join(
+        f"<tr><td>{row.replace('|', '<td>')}" for row in rows
+    )

@@ -14,14 +14,21 @@ def test_a_result_is_stored_under_the_name_of_its_job(spark, tmp_path, capsys):
     add_file(tmp_path, "odds_raw", [{"card": "Gala Oct 22nd 2022"}])
     main(["clean_odds", "--input", str(tmp_path), "--output", str(tmp_path / "out"), "--all-ordinals"])
     assert "clean_odds: 1 rows" in capsys.readouterr().out
-    assert values(SnapshotTable(spark, str(tmp_path / "out"), "clean_odds").read(), "odds_date") == [(date(2022, 10, 22),)]
+    stored = SnapshotTable(spark, str(tmp_path / "out"), "clean_odds").read()
+    assert values(stored, "odds_date") == [(date(2022, 10, 22),)]
 
 
 def test_a_job_with_tables_of_its_own_writes_them_to_the_output_folder(spark, tmp_path):
     lines = ["2021-03-07 09:15:42.96: 12 fights scraped", "2021-02-30 09:15:42: 1 fights scraped", " ", None]
-    add_file(tmp_path, "run_log_lines", [{"line_id": at, "index_url": "index", "log_line": line} for at, line in enumerate(lines)])
+    add_file(
+        tmp_path,
+        "run_log_lines",
+        [{"line_id": at, "index_url": "index", "log_line": line} for at, line in enumerate(lines)],
+    )
     main(["parse_run_log", "--input", str(tmp_path), "--output", str(tmp_path / "out")])
-    stored = [SnapshotTable(spark, str(tmp_path / "out"), name).read() for name in ("logged_runs", "logged_runs_quarantine")]
+    stored = [
+        SnapshotTable(spark, str(tmp_path / "out"), name).read() for name in ("logged_runs", "logged_runs_quarantine")
+    ]
     assert [values(table, "line_id") for table in stored] == [[(0,)], [(1,)]]
 
 

@@ -20,7 +20,8 @@ def load(spark, folder, files, columns=COLUMNS):
 
 def test_headers_drift_and_broken_records_are_set_aside(spark, tmp_path):
     files = {
-        "a": '\N{BYTE ORDER MARK}COUNT,extra,Name\r\n1,x,"Lee, ""Ann""\r\n\r\nJr."\r\n\r\n2,x\r\n1.5,x, "NA" \r\n3,x,C:\\',
+        "a": '\N{BYTE ORDER MARK}COUNT,extra,Name\r\n1,x,"Lee, ""Ann""\r\n\r\nJr."\r\n'
+        '\r\n2,x\r\n1.5,x, "NA" \r\n3,x,C:\\',
         "b": '\nname\n5\'9" tall\n""\ntoo,long\n"never closed\nlost',
         "c": "",
         "d": "name,count\n",
@@ -65,7 +66,20 @@ def test_texts_are_laid_out_byte_for_byte(spark, tmp_path):
 
 
 def test_an_export_reads_back_in_order_and_unchanged(spark, tmp_path):
-    names = [" padded ", 'a "b", c', '"', "line\nbreak", "line\r\nbreak", "return\r", "back\\", '\\"', "#4:35", "名", " ", " NA"]
+    names = [
+        " padded ",
+        'a "b", c',
+        '"',
+        "line\nbreak",
+        "line\r\nbreak",
+        "return\r",
+        "back\\",
+        '\\"',
+        "#4:35",
+        "名",
+        " ",
+        " NA",
+    ]
     written = [*names, None, "", "NA"]
     rows = spark.createDataFrame([(name, number) for number, name in enumerate(written, 1)], "name string, count int")
     write_csv(rows.repartitionByRange(3, "count").sortWithinPartitions("count"), str(tmp_path / "export"))

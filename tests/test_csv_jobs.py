@@ -21,10 +21,14 @@ PARSERS = {
 def accepted_records(files, dataset, columns):
     for file in sorted((file for file in files if file["dataset"] == dataset), key=lambda file: file["file_id"]):
         text = (file["csv_text"] or "").removeprefix("\N{BYTE ORDER MARK}")
-        records = [[field.strip(" \t") for field in record] for record in csv.reader(io.StringIO(text, newline="")) if record]
+        records = [
+            [field.strip(" \t") for field in record] for record in csv.reader(io.StringIO(text, newline="")) if record
+        ]
         for number, record in enumerate(records[1:], 1):
             if len(record) == len(records[0]):
-                named = {name.lower(): text for name, text in zip(records[0], record, strict=True) if text not in ("", "NA")}
+                named = {
+                    name.lower(): text for name, text in zip(records[0], record, strict=True) if text not in ("", "NA")
+                }
                 typed = {name: PARSERS[kind](named[name]) if name in named else None for name, kind in columns.items()}
                 yield {"file_id": file["file_id"], "record_no": number} | typed
 
@@ -53,7 +57,9 @@ def test_load_odds_csv(result, table):
 def test_export_fighters_csv(result, table):
     in_file_order = sorted(table("fighter_fights"), key=lambda row: (-row["fight_pk"], row["side"]))
     expected = [
-        {"record_no": number} | {name: None if value in ("", "NA") else value for name, value in without(row, "side").items()}
+        {"record_no": number} | {
+            name: None if value in ("", "NA") else value for name, value in without(row, "side").items()
+        }
         for number, row in enumerate(in_file_order, 1)
     ]
     assert_same_rows(result("export_fighters_csv"), expected, rel=0)

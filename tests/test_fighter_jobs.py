@@ -73,7 +73,9 @@ def test_similar_fighters(result, profiles):
 def test_fighter_style_clusters(result, careers, profiles):
     rows = result("fighter_style_clusters")
     assert {row["fighter"]: row["bouts"] for row in rows} == {name: len(bouts) for name, bouts in careers.items()}
-    points, styles = np.array([profiles[row["fighter"]] for row in rows]), np.array([row["style_no"] - 1 for row in rows])
+    points, styles = np.array([profiles[row["fighter"]] for row in rows]), np.array(
+        [row["style_no"] - 1 for row in rows]
+    )
     assert set(styles) == {0, 1, 2, 3}
     centres = np.array([points[styles == style].mean(axis=0) for style in range(4)])
     assert np.mean(np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == styles) >= 0.97

@@ -44,10 +44,16 @@ def test_nameless_rows_share_a_history_but_have_no_past(spark):
 def test_increments_keep_a_stored_table_equal_to_a_rebuild(spark, tmp_path):
     def add_batch(number, day):
         bout = {"row_id": number, "batch_id": number, "date_text": f"May {day}, 2020"}
-        add_file(tmp_path, "fights_raw", [bout | {"fighter_1_fighter": "Ann", "fighter_1_kd": day, "fighter_2_fighter": f"opponent {number}"}])
+        add_file(
+            tmp_path,
+            "fights_raw",
+            [bout | {"fighter_1_fighter": "Ann", "fighter_1_kd": day, "fighter_2_fighter": f"opponent {number}"}],
+        )
 
     def changes():
-        return values(form_increment(spark, str(tmp_path), str(tmp_path / "out")).where("side = 1"), "row_id", "change_type")
+        return values(
+            form_increment(spark, str(tmp_path), str(tmp_path / "out")).where("side = 1"), "row_id", "change_type"
+        )
 
     for number, day in enumerate([10, 20, 15]):
         add_batch(number, day)

@@ -93,7 +93,9 @@ def test_edit_distances_agree_with_the_recurrence(spark):
     longer = [tuple("".join(chance.choices(letters, k=chance.randint(5, 7))) for _ in "ab") for _ in range(10_000)]
     pairs = spark.createDataFrame([*product(short, short), *longer], "a string, b string")
     flipped = F.bit_count(distance.character_parity(pairs.a).bitwiseXOR(distance.character_parity(pairs.b)))
-    found = pairs.select("a", "b", distance.osa_distance(pairs.a, pairs.b), distance.levenshtein_distance(pairs.a, pairs.b), flipped)
+    found = pairs.select(
+        "a", "b", distance.osa_distance(pairs.a, pairs.b), distance.levenshtein_distance(pairs.a, pairs.b), flipped
+    )
     for a, b, with_swaps, without_swaps, bits in found.collect():
         exact = edit_distance(a, b), edit_distance(a, b, swaps=False)
         assert (with_swaps, without_swaps) == tuple(edits if edits <= 2 else None for edits in exact), (a, b)

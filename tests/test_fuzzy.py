@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from boutframe.operators.fuzzy import _distinct_texts, _file_into_small_blocks, fuzzy_join, near_pairs
+from boutframe.operators.fuzzy import candidate_blocks, fuzzy_join, near_pairs
 from boutframe.session import MAX_BLOCK_PAIRS
 from tests.helpers import spark_settings, values
 from tests.naive import matching
@@ -46,16 +46,22 @@ def test_crowded_blocks_lose_no_pair(spark, split_everything):
 
 def test_a_common_name_leaves_no_large_block(spark):
     chance = random.Random(3)
-    matchups = keys(spark, "key", ["Unknown Fighter " + "".join(chance.choices("abcdefghij", k=16)) for _ in range(2000)])
-    texts = _distinct_texts(matchups, "key", [], is_left=True).union(_distinct_texts(matchups, "key", [], is_left=False))
+    matchups = keys(
+        spark, "key", ["Unknown Fighter " + "".join(chance.choices("abcdefghij", k=16)) for _ in range(2000)]
+    )
     with spark_settings(spark, {MAX_BLOCK_PAIRS: 10_000}):
-        blocks = _file_into_small_blocks(texts).groupBy("block").pivot("is_left", [True, False]).count()
+        filed = candidate_blocks(matchups, matchups, "key", "key")
+    blocks = filed.groupBy("block").pivot("is_left", [True, False]).count()
     assert max(left * right for _, left, right in blocks.fillna(0).collect()) <= 10_000
 
 
 def test_rows_are_joined_with_their_repeats_and_only_within_equal_columns(spark):
-    left = spark.createDataFrame([(1, "Ann Cruz"), (1, "Ann Cruz"), (2, "Ann Cruz"), (None, "Ann Cruz"), (1, None)], "day int, a string")
-    right = spark.createDataFrame([(1, "Ann Curz"), (1, "Ann Curz"), (None, "Ann Cruz"), (1, "ann CRUZ")], "day int, b string")
+    left = spark.createDataFrame(
+        [(1, "Ann Cruz"), (1, "Ann Cruz"), (2, "Ann Cruz"), (None, "Ann Cruz"), (1, None)], "day int, a string"
+    )
+    right = spark.createDataFrame(
+        [(1, "Ann Curz"), (1, "Ann Curz"), (None, "Ann Cruz"), (1, "ann CRUZ")], "day int, b string"
+    )
     unmatched = [(None, "Ann Cruz", None), (1, None, None), (2, "Ann Cruz", None)]
     joined = values(fuzzy_join(left, right, "a", "b", how="left", on=["day"]), "day", "a", "distance")
     assert [row for row in joined if row[2] is None] == unmatched

@@ -42,13 +42,20 @@ def test_fewer_points_than_neighbours(spark):
     assert neighbours_of(spark, [[0.0, 0.0], [3.0, 4.0]]) == [(0, 1, 1, 5.0), (1, 1, 0, 5.0)]
 
 
-@pytest.mark.parametrize(("name", "tolerance"), [("season_elo", 1e-9), ("bradley_terry", 1e-2), ("win_graph_rank", 1e-3)])
+@pytest.mark.parametrize(
+    ("name", "tolerance"), [("season_elo", 1e-9), ("bradley_terry", 1e-2), ("win_graph_rank", 1e-3)]
+)
 def test_ratings_with_an_unbeaten_regular_and_an_endless_rivalry(spark, name, tolerance):
     chance, crowd = random.Random(0), [f"fighter {number}" for number in range(40)]
-    meetings = [(*chance.choices([*crowd, None, "Unknown Fighter"], k=2), chance.choice([*"WLDN", None])) for _ in range(200)]
+    meetings = [
+        (*chance.choices([*crowd, None, "Unknown Fighter"], k=2), chance.choice([*"WLDN", None])) for _ in range(200)
+    ]
     meetings += [("champion", chance.choice(crowd), "W") for _ in range(200)]
     meetings += [(crowd[0], crowd[1], chance.choice("WWL")) for _ in range(200)]
     days = [date(2001, 1, 1), date(2002, 1, 1), date(2009, 1, 1), None]
-    bouts = [{"fighter_a": a, "fighter_b": b, "res_a": result, "fight_date": chance.choice(days)} for a, b, result in meetings]
+    bouts = [
+        {"fighter_a": a, "fighter_b": b, "res_a": result, "fight_date": chance.choice(days)}
+        for a, b, result in meetings
+    ]
     found = getattr(ratings, name)(spark.createDataFrame(bouts).coalesce(1))
     assert_same_rows(found, getattr(naive, name)(bouts), rel=tolerance)

@@ -13,7 +13,9 @@ class Site:
 
     def __init__(self, table):
         self.index_urls = {page["url"] for page in table("index_pages")}
-        self.indexes, self.cards, self.fights = (naive.current(table(f"{kind}_pages")) for kind in ("index", "card", "fight"))
+        self.indexes, self.cards, self.fights = (
+            naive.current(table(f"{kind}_pages")) for kind in ("index", "card", "fight")
+        )
         self.seen = {row["cards"] for row in table("fights_raw")}
 
     def unseen_listings(self, also_seen=()):
@@ -62,7 +64,9 @@ def test_ingest_rejects(result, site):
     listings = site.unseen_listings()
     failures = {("index", url): "no_page" for url in site.index_urls - site.indexes.keys()}
     failures |= {("card", row["cards"]): naive.card_failure(site.cards.get(row["cards"])) for row in listings}
-    failures |= {("fight", row["fights"]): naive.fight_failure(site.fights.get(row["fights"])) for row in site.attempts(listings)}
+    failures |= {
+        ("fight", row["fights"]): naive.fight_failure(site.fights.get(row["fights"])) for row in site.attempts(listings)
+    }
     expected = [{"stage": stage, "url": url, "reason": reason} for (stage, url), reason in failures.items() if reason]
     assert_same_rows(result("ingest_rejects"), expected)
 
@@ -116,10 +120,17 @@ def test_fetch_pages(result, site, table):
         "card": cards,
         "fight": {link for card in cards & site.cards.keys() for link in naive.fight_links(site.cards[card]["html"])},
         "search": {row["search_url"] for row in fighters},
-        "profile": {hit["profile_url"] for row in fighters for hit in naive.profile_links(row["fighter"], stores["search"])},
+        "profile": {
+            hit["profile_url"] for row in fighters for hit in naive.profile_links(row["fighter"], stores["search"])
+        },
     }
     expected = [
-        {"kind": kind, "url": url, "html_length": page and len(page["html"]), "error": None if page else "not in the mirror"}
+        {
+            "kind": kind,
+            "url": url,
+            "html_length": page and len(page["html"]),
+            "error": None if page else "not in the mirror",
+        }
         for kind, urls in wanted.items()
         for url, page in ((url, stores[kind].get(url)) for url in urls)
     ]

@@ -39,7 +39,9 @@ def best(bouts, table):
 def test_odds_profile_links(result, table):
     searches = pages.current(table("search_pages"))
     fighters = {row["fighter"] for row in table("fighter_fights")} - {None}
-    assert_same_rows(result("odds_profile_links"), [hit for name in fighters for hit in pages.profile_links(name, searches)])
+    assert_same_rows(
+        result("odds_profile_links"), [hit for name in fighters for hit in pages.profile_links(name, searches)]
+    )
 
 
 def test_odds_history(result, table):
@@ -76,7 +78,9 @@ def test_match_odds_best(result, best):
 
 
 def test_stream_odds_match(result, best):
-    assert_same_rows(result("stream_odds_match"), [without(row, "res_a") for row in best if row["distance"] is not None])
+    assert_same_rows(
+        result("stream_odds_match"), [without(row, "res_a") for row in best if row["distance"] is not None]
+    )
 
 
 def test_odds_match_coverage(result, candidates, matches, best):
@@ -84,9 +88,15 @@ def test_odds_match_coverage(result, candidates, matches, best):
     seasons = defaultdict(lambda: Counter(unmatched=0, dropped=0, matched_once=0, matched_many=0))
     for bout in best:
         fate = {0: "dropped", 1: "matched_once"}.get(rows_per_bout[bout["fight_pk"]], "matched_many")
-        counts = {"bouts": 1, fate if candidates[bout["fight_pk"]] else "unmatched": 1, "best_matched": bout["distance"] is not None}
+        counts = {
+            "bouts": 1,
+            fate if candidates[bout["fight_pk"]] else "unmatched": 1,
+            "best_matched": bout["distance"] is not None,
+        }
         seasons[bout["fight_date"] and bout["fight_date"].year].update(counts)
-    assert_same_rows(result("odds_match_coverage"), [{"season": season, **counts} for season, counts in seasons.items()])
+    assert_same_rows(
+        result("odds_match_coverage"), [{"season": season, **counts} for season, counts in seasons.items()]
+    )
 
 
 def with_form(bouts, form_rows, columns):
@@ -94,7 +104,11 @@ def with_form(bouts, form_rows, columns):
     return [
         without(bout, "res_a")
         | {"res": None if bout["res_a"] is None else int(bout["res_a"] == "W")}
-        | {f"{name}_{suffix}": form[bout["fight_pk"], side][name] for side, suffix in enumerate("ab", 1) for name in columns}
+        | {
+            f"{name}_{suffix}": form[bout["fight_pk"], side][name]
+            for side, suffix in enumerate("ab", 1)
+            for name in columns
+        }
         for bout in bouts
     ]
 
@@ -111,11 +125,18 @@ def test_model_table_point_in_time(result, best):
 
 def test_upcoming_matchup_features(result, table):
     announced = {
-        (row["fighter_a"], row["fighter_b"], matching.price(row["fighter_a_odds"]), matching.price(row["fighter_b_odds"]))
+        (
+            row["fighter_a"],
+            row["fighter_b"],
+            matching.price(row["fighter_a_odds"]),
+            matching.price(row["fighter_b_odds"]),
+        )
         for row in table("odds_raw")
         if row["card"] == "Future Events" and None not in (row["fighter_a"], row["fighter_b"])
     }
-    near = matching.near([name for row in announced for name in row[:2]], [row["fighter"] for row in table("fighter_fights")])
+    near = matching.near(
+        [name for row in announced for name in row[:2]], [row["fighter"] for row in table("fighter_fights")]
+    )
     present = {row["fighter"]: row for row in result("stream_current_form")}
 
     def side(suffix, name, price):
@@ -139,7 +160,9 @@ def test_market_calibration(result, best):
         prices = bout["fighter_a_ml"], bout["fighter_b_ml"]
         chances = [100 / (price + 100) if price > 0 else -price / (100 - price) for price in prices]
         for price, chance, mark in zip(prices, chances, "WL", strict=True):
-            bands[max(-1000, min(1000, price // 50 * 50))].append((bout["res_a"] == mark, chance, chance / sum(chances)))
+            bands[max(-1000, min(1000, price // 50 * 50))].append(
+                (bout["res_a"] == mark, chance, chance / sum(chances))
+            )
     expected = []
     for band, sides in bands.items():
         won, implied, fair = zip(*sides, strict=True)
@@ -154,13 +177,23 @@ def test_flat_stake_returns(result, best):
     for bout in settled(best):
         price_a, price_b = bout["fighter_a_ml"], bout["fighter_b_ml"]
         form_lead = striking[bout["fight_pk"], 1] - striking[bout["fight_pk"], 2]
-        for strategy, lead in {"favourite": price_b - price_a, "underdog": price_a - price_b, "form": form_lead}.items():
+        for strategy, lead in {
+            "favourite": price_b - price_a,
+            "underdog": price_a - price_b,
+            "form": form_lead,
+        }.items():
             if lead:
                 price, won = price_a if lead > 0 else price_b, (lead > 0) == (bout["res_a"] == "W")
-                returns[strategy, bout["fight_date"].year].append(won * (1 + (price / 100 if price > 0 else 100 / -price)))
+                returns[strategy, bout["fight_date"].year].append(
+                    won * (1 + (price / 100 if price > 0 else 100 / -price))
+                )
     expected = []
     for (strategy, season), bets in returns.items():
-        so_far = [bet for (other, year), earlier in returns.items() if other == strategy and year <= season for bet in earlier]
+        so_far = [
+            bet for (other, year), earlier in returns.items() if other == strategy and year <= season for bet in earlier
+        ]
         counts = {"strategy": strategy, "season": season, "bets": len(bets), "wins": sum(map(bool, bets))}
-        expected.append(counts | {"returned": sum(bets), "return_rate": mean(bets), "running_return_rate": mean(so_far)})
+        expected.append(
+            counts | {"returned": sum(bets), "return_rate": mean(bets), "running_return_rate": mean(so_far)}
+        )
     assert_same_rows(result("flat_stake_returns"), expected)

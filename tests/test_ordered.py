@@ -13,7 +13,9 @@ from tests.helpers import assert_same_rows
 def sample_rows(spark, sizes):
     chance = random.Random(0)
     keys = [key for key, size in sizes.items() for _ in range(size)]
-    rows = [(key, time, chance.choice([None, None, -3, 1, 8])) for time, key in enumerate(chance.sample(keys, len(keys)))]
+    rows = [
+        (key, time, chance.choice([None, None, -3, 1, 8])) for time, key in enumerate(chance.sample(keys, len(keys)))
+    ]
     return spark.createDataFrame(rows, "key string, time int, value int").coalesce(2)
 
 
@@ -32,7 +34,9 @@ def test_slices_agree_with_whole_windows(spark, split_everything, sizes):
         {f"value_lag{step}": F.lag(value, step).over(window) for step in (1, 2, 3)}
         | {"total": F.sum(value).over(window), "peak": F.max(value).over(window)}
     )
-    assert_same_rows(groups.with_lags("value", 3).with_running_sums(total=value).with_running_maxima(peak=value).rows(), expected)
+    assert_same_rows(
+        groups.with_lags("value", 3).with_running_sums(total=value).with_running_maxima(peak=value).rows(), expected
+    )
 
     numbered = rows.withColumn("number", F.row_number().over(Window.orderBy("key", F.desc("time"))))
     assert_same_rows(groups.rows_with_table_sums(number=F.lit(1)), numbered)

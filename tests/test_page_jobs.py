@@ -37,7 +37,9 @@ def test_fight_links(result, table):
 
 
 def readings(pages, read):
-    return [{"fetch_id": page["fetch_id"], "fights": page["url"]} | row for page in pages if (row := read(page["html"]))]
+    return [
+        {"fetch_id": page["fetch_id"], "fights": page["url"]} | row for page in pages if (row := read(page["html"]))
+    ]
 
 
 def test_fight_totals(result, table):
@@ -75,7 +77,9 @@ def test_html_select_nodes(result, table):
     selectors = {
         "a": lambda page: page.tagged("a"),
         ".ad": lambda page: page.classed("ad"),
-        "nav li:first-child": lambda page: [li for li in page.tagged("li") if li.enclosing("nav") and li.is_first_child()],
+        "nav li:first-child": lambda page: [
+            li for li in page.tagged("li") if li.enclosing("nav") and li.is_first_child()
+        ],
         "article p": lambda page: [p for p in page.tagged("p") if p.enclosing("article")],
     }
     expected = [
@@ -181,7 +185,9 @@ def test_stream_link_arrivals(result, table):
     for (card, fight), listed_at in listed.items():
         first = fetched.get(fight)
         state = "waiting" if first is None else "ready" if first - listed_at <= timedelta(hours=1) else "delayed"
-        expected.append({"cards": card, "fights": fight, "listed_at": listed_at, "first_fetched_at": first, "link_state": state})
+        expected.append(
+            {"cards": card, "fights": fight, "listed_at": listed_at, "first_fetched_at": first, "link_state": state}
+        )
     assert_same_rows(result("stream_link_arrivals"), expected)
 
 
@@ -211,7 +217,11 @@ def test_page_lookup(result, table):
         targets = [anchor.attributes.get("href") for anchor in naive.search_hits(html)]
         return [f"https://odds.example{target}" for target in targets if target is not None]
 
-    sources = {"card": ("index", naive.card_links), "fight": ("card", naive.fight_links), "profile": ("search", profile_urls)}
+    sources = {
+        "card": ("index", naive.card_links),
+        "fight": ("card", naive.fight_links),
+        "profile": ("search", profile_urls),
+    }
     expected = []
     for kind, (source, read) in sources.items():
         links = Counter(url for page in naive.current(table(f"{source}_pages")).values() for url in read(page["html"]))

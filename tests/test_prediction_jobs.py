@@ -57,7 +57,11 @@ def test_score_upcoming_matchups(result):
 
 def test_finish_method_model(result, table):
     names = {"KO/TKO": "ko", "TKO": "ko", "Submission": "submission", "Decision": "decision"}
-    bouts = [row for row in table("fighter_fights") if row["side"] == 1 and row["fight_date"] and row["finish_method"] in names]
+    bouts = [
+        row
+        for row in table("fighter_fights")
+        if row["side"] == 1 and row["fight_date"] and row["finish_method"] in names
+    ]
     rows = result("finish_method_model")
     later = sorted((row["fight_pk"], names[row["finish_method"]]) for row in bouts if row["fight_date"].year >= 2022)
     assert values(rows, "fight_pk", "outcome") == later

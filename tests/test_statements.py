@@ -1,39 +1,44 @@
 """Each job that has a SQL statement returns what DuckDB makes of that statement."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
 from boutframe.catalog import JOBS
 from boutframe.schemas import TABLES
 from boutframe.statements import statements
-from tests.helpers import assert_same_rows
+from tests.helpers import add_file, assert_same_rows
+from tests.odd_rows import odd_rows
 
 STATEMENTS = statements()
 
-JOBS_WITH_WINDOWS = ["fight_key_shift", "fighter_form", "fighter_form_before_date", "idle_run_streaks", "prefight_record"]
-
 
-@pytest.fixture(scope="module")
-def stated(input_dir):
+def stated(input_dir: str, name: str) -> list[dict]:
     database = duckdb.connect()
-    for name in TABLES:
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{input_dir}/{name}.parquet')")
-
-    def run(name: str) -> list[dict]:
-        relation = database.sql(STATEMENTS[name])
-        columns = relation.columns
-        return [dict(zip(columns, row, strict=True)) for row in relation.fetchall()]
-
-    return run
+    for table in TABLES:
+        path = Path(input_dir, f"{table}.parquet")
+        database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+    relation = database.sql(STATEMENTS[name])
+    columns = relation.columns
+    return [dict(zip(columns, row, strict=True)) for row in relation.fetchall()]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_statement(result, stated, name):
-    expected = stated(name)
+def test_on_the_sample_tables(input_dir, result, name):
+    expected = stated(input_dir, name)
     assert list(result(name)[0]) == list(expected[0])
     assert_same_rows(result(name), expected)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_WINDOWS)
-def test_slicing_large_groups_changes_no_result(spark, input_dir, stated, split_everything, name):
-    assert_same_rows(JOBS[name](spark, input_dir), stated(name))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows_with_large_groups_sliced(spark, odd_dir, split_everything, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), stated(odd_dir, name))
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name in TABLES:
+        add_file(folder, name, odd_rows(name))
+    return str(folder)

@@ -43,7 +43,11 @@ def test_ingest(spark, tmp_path, deliver):
 
 def test_fight_upserts(deliver):
     deliver(pages.stream_fight_upserts, fight_pages=[fetch(url, fight_page("W"), hour=5) for url in "abc"])
-    later = [fetch("a", fight_page("L"), hour=1), fetch("b", "<h1>Error</h1>", hour=9), fetch("c", fight_page("D"), hour=5)]
+    later = [
+        fetch("a", fight_page("L"), hour=1),
+        fetch("b", "<h1>Error</h1>", hour=9),
+        fetch("c", fight_page("D"), hour=5),
+    ]
     assert values(deliver(pages.stream_fight_upserts, fight_pages=later), "fights", "fighter_1_res") == [
         ("a", "W"),
         ("b", "W"),
@@ -55,7 +59,9 @@ def test_link_arrivals(deliver):
     def fight(name, hour, html="any content"):
         return fetch(f"fight-details/{name}", html, hour)
 
-    deliver(pages.stream_link_arrivals, card_pages=[fetch("card", card_page("", *"abcd"), 50)], fight_pages=[fight("a", 0)])
+    deliver(
+        pages.stream_link_arrivals, card_pages=[fetch("card", card_page("", *"abcd"), 50)], fight_pages=[fight("a", 0)]
+    )
     links = deliver(
         pages.stream_link_arrivals,
         card_pages=[fetch("card", card_page("", *"abcd"), 10)],
@@ -67,7 +73,10 @@ def test_link_arrivals(deliver):
 def test_fetch_health(deliver):
     deliver(pages.stream_fetch_health, fight_pages=[fetch("a", fight_page(), 0), fetch("a", None, 9000)])
     hours = deliver(pages.stream_fetch_health, fight_pages=[fetch("a", "<h1>Error</h1>", 0.99)])
-    assert values(hours, "fetches", "failed", "usable", "unusable", "usable_share") == [(1, 1, 0, 0, 0.0), (2, 0, 1, 1, 0.5)]
+    assert values(hours, "fetches", "failed", "usable", "unusable", "usable_share") == [
+        (1, 1, 0, 0, 0.0),
+        (2, 0, 1, 1, 0.5),
+    ]
 
 
 def test_odds_merge(deliver):
@@ -78,7 +87,13 @@ def test_odds_merge(deliver):
 
 def test_odds_match(deliver):
     def listing(day, a, b, price):
-        return {"card": f"Gala May {day} 2019", "fighter_a": a, "fighter_b": b, "fighter_a_odds": price, "fighter_b_odds": "-200"}
+        return {
+            "card": f"Gala May {day} 2019",
+            "fighter_a": a,
+            "fighter_b": b,
+            "fighter_a_odds": price,
+            "fighter_b_odds": "-200",
+        }
 
     bouts = [
         {"fight_pk": day, "side": side, "fighter": name, "fight_date": date(2019, 5, day)}
@@ -86,7 +101,11 @@ def test_odds_match(deliver):
         for side, name in ((1, "Ann Lee"), (2, "Bea Cruz"))
     ]
     early = [listing("1st", "Anne Lee", "Bea Cruz", "+110"), listing("2nd", "Ann Lee", "Bea Cruz", "+120")]
-    late = [listing("1st", "Bea Cruz", "Ann Lee", "+130"), listing("2nd", "Ann Le", "Bea Cruz", "+100"), listing("3rd", "Ann Lee", "Bea Cruz", "0")]
+    late = [
+        listing("1st", "Bea Cruz", "Ann Lee", "+130"),
+        listing("2nd", "Ann Le", "Bea Cruz", "+100"),
+        listing("3rd", "Ann Lee", "Bea Cruz", "0"),
+    ]
     deliver(odds.stream_odds_match, fighter_fights=bouts, odds_raw=early)
     best = values(deliver(odds.stream_odds_match, odds_raw=late), "fight_pk", "fighter_a_ml", "mirrored")
     assert best == [(1, -200, True), (2, 120, False)]
@@ -97,5 +116,13 @@ def test_current_form(deliver):
         return {"fight_pk": day, "side": 1, "fighter": "Ann", "fight_date": date(2020, 1, day), "kd": knockdowns}
 
     deliver(form.stream_current_form, fighter_fights=[bout(9, 1), bout(8, 2), bout(2, 100)])
-    present = deliver(form.stream_current_form, fighter_fights=[bout(5, 6), bout(1, 100), bout(3, 9) | {"fight_date": None}])
+    present = deliver(
+        form.stream_current_form, fighter_fights=[bout(5, 6), bout(1, 100), bout(3, 9) | {"fight_date": None}]
+    )
     assert values(present, "bouts", "last_date", "kd", "td_landed") == [(5, date(2020, 1, 9), 3.0, 0.0)]
+
+
+def test_a_stream_can_start_before_its_first_file(tmp_path, deliver):
+    (tmp_path / "in" / "odds_raw.parquet").mkdir(parents=True)
+    assert deliver(odds.stream_odds_merge).isEmpty()
+    assert deliver(odds.stream_odds_merge, odds_raw=[{"card": "a"}]).count() == 1

@@ -1,12 +1,16 @@
-"""The HTTP fetcher, with a made-up transport in place of the network."""
+"""Fetching pages, with a made-up transport in place of the network."""
 
 from collections import Counter
 from urllib.error import HTTPError, URLError
 
 import pytest
 
+from boutframe.jobs.fetch import fetch_pages
+from boutframe.schemas import TABLES
+from boutframe.sources.tables import read_table
 from boutframe.sources.web import http_fetcher, http_get
-from tests.helpers import values
+from tests.helpers import add_file, values
+from tests.site import card_page, fetch, index_page
 
 
 def test_failures_become_rows_and_only_passing_ones_are_retried(spark):
@@ -20,7 +24,9 @@ def test_failures_become_rows_and_only_passing_ones_are_retried(spark):
             raise HTTPError(url, {"busy": 503, "gone": 404}[url], "", None, None)
         return f"attempt {requests[url]}"
 
-    wanted = spark.createDataFrame([("card", url) for url in ("fine", "busy", "gone", "unreachable")], "kind string, url string")
+    wanted = spark.createDataFrame(
+        [("card", url) for url in ("fine", "busy", "gone", "unreachable")], "kind string, url string"
+    )
     assert values(http_fetcher(pause_seconds=0, get=get)(wanted), "url", "html", "error") == [
         ("busy", "attempt 2", None),
         ("fine", "attempt 1", None),
@@ -33,3 +39,21 @@ def test_failures_become_rows_and_only_passing_ones_are_retried(spark):
 def test_links_that_are_not_http_are_never_opened(url):
     with pytest.raises(ValueError, match="HTTP"):
         http_get(url)
+
+
+def test_a_crawl_adds_pages_and_failures_under_fresh_ids(spark, tmp_path):
+    for name in TABLES:
+        add_file(tmp_path, name, [])
+    add_file(tmp_path, "index_pages", [fetch("index", index_page("new", "seen", "lost"))])
+    add_file(tmp_path, "card_pages", [fetch(card, card_page("May 4, 2019")) for card in ("new", "seen")])
+    add_file(tmp_path, "fights_raw", [{"index_url": "index", "cards": "seen"}])
+    with pytest.raises(ValueError, match="rehearsal"):
+        fetch_pages(spark, str(tmp_path), str(tmp_path))
+
+    store = str(tmp_path / "store")
+    fetch_pages(spark, str(tmp_path), store)
+    fetches = fetch_pages(spark, str(tmp_path), store, new_indexes=("another",))
+    assert values(fetches.where("error IS NOT NULL"), "kind", "url") == [("card", "lost"), ("index", "another")]
+    cards = values(read_table(spark, store, "card_pages"), "url", "html", "fetch_id")
+    assert [(url, html) for url, html, _ in cards] == [("lost", None)] * 2 + [("new", card_page("May 4, 2019"))] * 2
+    assert len({fetch_id for _, _, fetch_id in cards}) == 4
