@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from boutframe.functions.distance import MAX_DISTANCE, character_parity, levenshtein_distance, osa_distance
 from boutframe.scratch import materialize
-from boutframe.session import MAX_BLOCK_PAIRS, split_limit
+from boutframe.session import MAX_BLOCK_PAIRS, size_limit
 
 DISTANCES = {"osa": osa_distance, "levenshtein": levenshtein_distance}
 
@@ -124,7 +124,7 @@ def _file_again(filed: DataFrame) -> DataFrame:
 
 def _crowded_blocks(filed: DataFrame) -> DataFrame:
     """The new blocks with too many pairs, judged by a sample. That decides how work is split, not what is found."""
-    max_pairs = split_limit(filed.sparkSession, MAX_BLOCK_PAIRS)
+    max_pairs = size_limit(filed.sparkSession, MAX_BLOCK_PAIRS)
     one_in = max(1, int(max_pairs**0.5 / _SAMPLED_PER_SIDE))
     sample = filed.where(f"width > 0 AND hash(text) % {one_in} = 0")
     pairs = F.expr(f"greatest(count_if(is_left) * {one_in}D, 1) * greatest(count_if(NOT is_left) * {one_in}D, 1)")

@@ -5,15 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boutframe.session import MAX_BROADCAST_KEYS, size_limit
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in the ``order`` columns. It works on streams too."""
+    """The row of each key that is greatest in the ``order`` columns."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
     latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
     return latest.select(*keys, "_latest.*")
 
 
+def latest_of_keys(rows: DataFrame, wanted: DataFrame, order: Sequence[str]) -> DataFrame:
+    """:func:`latest_per_key` for the keys that the table ``wanted`` lists.
+
+    Few enough keys are broadcast to the scan, so that no other row is shuffled. More are joined last, when a
+    very common key is already down to one row.
+    """
+    keys = wanted.columns
+    if wanted.count() <= size_limit(rows.sparkSession, MAX_BROADCAST_KEYS):
+        return latest_per_key(rows.join(F.broadcast(wanted), keys, "left_semi"), keys, order)
+    return latest_per_key(rows, keys, order).join(wanted.distinct(), keys, "left_semi")
+
+
 def latest_with_ties(rows: DataFrame, column: str) -> DataFrame:
-    """All rows that hold the greatest value of ``column``."""
-    greatest = rows.agg(F.max(column).alias(column))
-    return rows.join(F.broadcast(greatest), column, "left_semi")
+    """All rows that hold the greatest value of ``column``. Spark pushes that value into the second scan."""
+    return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())

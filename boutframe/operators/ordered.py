@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boutframe.scratch import materialize
-from boutframe.session import MAX_GROUP_ROWS, shuffle_partitions, split_limit
+from boutframe.session import MAX_GROUP_ROWS, shuffle_partitions, size_limit
 
 
 def oversized_keys(rows: DataFrame, key: str) -> list:
@@ -23,7 +23,7 @@ def oversized_keys(rows: DataFrame, key: str) -> list:
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    large = F.when(F.col("count") > split_limit(spark, MAX_GROUP_ROWS), F.struct(key))
+    large = F.when(F.col("count") > size_limit(spark, MAX_GROUP_ROWS), F.struct(key))
     sizes = rows.groupBy(key).count().groupBy(large.alias("large")).agg(F.sum("count").alias("size"))
     groups = sizes.orderBy(F.desc("size")).take(partitions + 1)  # all small groups count as one
     total = sum(size for _, size in groups)

@@ -68,7 +68,8 @@ def harvest(
     opened = materialize(_open_cards(cards, card_pages))
     links = _distinct_links(usable(opened))
     if known_fights is not None:
-        links = materialize(lookup(links, known_fights.distinct(), "fights", "left_anti"))
+        links = lookup(links, known_fights.distinct(), "fights", "left_anti")
+    links = materialize(links)
 
     summaries = read_summaries(current_pages(fight_pages, links.select("fights")))
     reason = F.when(F.isnull("fetch_id"), "no_page").otherwise(F.col("reason"))
@@ -88,7 +89,7 @@ def harvest(
 def harvest_missing_fights(history: DataFrame, card_pages: DataFrame, fight_pages: DataFrame) -> Harvest:
     """Revisit the cards of a history for linked fights that it holds under no card."""
     cards = history.groupBy("cards").agg(F.min("index_url").alias("index_url"))
-    cards = cards.withColumn("card_pos", F.lit(None).cast("int"))
+    cards = materialize(cards.withColumn("card_pos", F.lit(None).cast("int")))
     return harvest(cards, card_pages, fight_pages, known_fights=history.select("fights"))
 
 

@@ -5,18 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutframe.operators.latest import latest_per_key
+from boutframe.operators.latest import latest_of_keys, latest_per_key
 from boutframe.schemas import FETCH_ORDER
 
 
 def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The latest successful fetch of each URL, whatever it says; only of the one-column ``urls`` if given.
-
-    Where the URLs are few enough to broadcast, Spark applies them right at the scan, and other pages are never
-    shuffled. Otherwise it joins them last, when a much-fetched URL is already down to one row.
-    """
-    latest = latest_per_key(pages.where(F.col("html").isNotNull()), ["url"], FETCH_ORDER)
-    return latest if urls is None else latest.join(urls.toDF("url").distinct(), "url", "left_semi")
+    """The latest successful fetch of each URL, whatever it says; only of the one-column ``urls`` if given."""
+    fetched = pages.where(F.col("html").isNotNull())
+    if urls is None:
+        return latest_per_key(fetched, ["url"], FETCH_ORDER)
+    return latest_of_keys(fetched, urls.toDF("url"), FETCH_ORDER)
 
 
 def fetch_outcomes(pages: DataFrame, *keys: str) -> DataFrame:

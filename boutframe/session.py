@@ -21,9 +21,13 @@ SPARK_SETTINGS = {
 }
 
 MAX_GROUP_ROWS = "spark.boutframe.maxGroupRows"
+"""A window group of up to this many rows is never sliced."""
 MAX_BLOCK_PAIRS = "spark.boutframe.maxBlockPairs"
+"""A block of the fuzzy join with more pairs than this is divided further."""
+MAX_BROADCAST_KEYS = "spark.boutframe.maxBroadcastKeys"
+"""A list of wanted keys is broadcast up to this length."""
 
-_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BLOCK_PAIRS: 25_000_000}
+_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BLOCK_PAIRS: 25_000_000, MAX_BROADCAST_KEYS: 500_000}
 
 
 def build_session(name: str = "boutframe", settings: dict[str, str] | None = None) -> SparkSession:
@@ -31,8 +35,8 @@ def build_session(name: str = "boutframe", settings: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=SPARK_SETTINGS | (settings or {})).getOrCreate()
 
 
-def split_limit(spark: SparkSession, setting: str) -> int:
-    """The size at which work is split over tasks. These limits change plans, never results."""
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """One of the limits above, from the session or by default. They change plans, never results."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 

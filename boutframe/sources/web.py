@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
-from boutframe.operators.latest import latest_per_key
+from boutframe.operators.latest import latest_of_keys
 from boutframe.schemas import FETCH_ORDER
+from boutframe.scratch import materialize
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -72,8 +73,9 @@ def mirror_fetcher(pages: DataFrame) -> Fetcher:
     """Answer from a page store with a ``kind`` column, without touching the network."""
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        latest = latest_per_key(pages.where(F.isnotnull("html")), wanted.columns, FETCH_ORDER)
-        found = wanted.join(latest.join(wanted, wanted.columns, "left_semi"), wanted.columns, "left")
+        wanted = materialize(wanted)
+        latest = latest_of_keys(pages.where(F.isnotnull("html")), wanted, FETCH_ORDER)
+        found = wanted.join(latest, wanted.columns, "left")
         error = F.when(F.isnull("html"), "not in the mirror")
         fetched_at = F.coalesce("fetched_at", utc_now())
         return found.select("kind", "url", fetched_at.alias("fetched_at"), "html", error.alias("error"))

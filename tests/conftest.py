@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boutframe.catalog import JOBS
-from boutframe.session import MAX_BLOCK_PAIRS, MAX_GROUP_ROWS, build_session
+from boutframe.session import MAX_BLOCK_PAIRS, MAX_BROADCAST_KEYS, MAX_GROUP_ROWS, build_session
 from tests.helpers import spark_settings
 
 
@@ -49,6 +49,6 @@ def result(spark, input_dir):
 
 @pytest.fixture
 def split_everything(spark):
-    """Limits so low that small inputs take the paths that are meant for very common keys."""
-    with spark_settings(spark, {MAX_GROUP_ROWS: 3, MAX_BLOCK_PAIRS: 50}):
+    """Limits so low that small inputs take the paths that are meant for huge tables and very common keys."""
+    with spark_settings(spark, {MAX_GROUP_ROWS: 3, MAX_BLOCK_PAIRS: 50, MAX_BROADCAST_KEYS: 0}):
         yield

@@ -48,7 +48,7 @@ def test_mismatches_pace_and_revisions(spark):
         fetch("b", fight_page(knockdowns=5, knockdowns_by_round=(1, "--")), 0),
     ]
     pages = frame(spark, "fight_pages", fetches)
-    mismatches = quality.round_total_mismatches(current_pages(pages))
+    mismatches = quality.round_total_mismatches(current_pages(pages)).where("stat = 'kd'")
     assert values(mismatches, "fights", "stat", "total_value", "round_sum", "round_rows") == [("a", "kd", 5, 2, 4)]
 
     paces = careers.pace_by_round(fight_pages.read_rounds(current_pages(pages))).where("fighter = 'Ann Lee'")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boutframe.jobs.predictions import win_model
 from boutframe.models import finish, winner
 from boutframe.models.features import FORM_INPUTS
+from boutframe.scratch import materialize
 from tests.helpers import add_file, assert_same_rows, values
 
 
@@ -17,9 +18,7 @@ def bouts(spark):
     chance = random.Random(0)
     leads = [chance.gauss(0, 1) for _ in range(600)]
     rows = [(key, 2000 + key % 3, int(lead + chance.gauss(0, 1) > 0), [lead]) for key, lead in enumerate(leads)]
-    return spark.createDataFrame(
-        rows, "fight_pk int, season int, res int, inputs array<double>"
-    ).coalesce(1).checkpoint()
+    return materialize(spark.createDataFrame(rows, ["fight_pk", "season", "res", "inputs"]).coalesce(1))
 
 
 def test_a_seasons_results_change_no_chance_of_that_season_or_before(bouts):
