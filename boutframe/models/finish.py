@@ -21,7 +21,7 @@ def _with_vector(bouts: DataFrame) -> DataFrame:
     return bouts.withColumn("form", array_to_vector(F.col("inputs")))
 
 
-def fit(bouts: DataFrame, penalty: float = 0.003) -> PipelineModel:
+def fit(bouts: DataFrame, penalty: float = 0.03) -> PipelineModel:
     """Fit a model of ``outcome``, one of :data:`OUTCOMES`, from ``weight_class`` and the array ``inputs``."""
     require_examples(bouts)
     stages = [

@@ -18,7 +18,7 @@ from boutframe.parallel import in_parallel
 MIN_CHANCE = 1e-6
 """No outcome is ever called impossible."""
 
-DEFAULT_PENALTY = 0.03
+DEFAULT_PENALTY = 0.01
 
 _RANKING_BINS = 10_000
 

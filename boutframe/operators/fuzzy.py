@@ -41,7 +41,10 @@ _FINAL_BLOCKS = """
                xxhash64(block, overlay(overlay(rest, '', later, 1), '', earlier, 1)))))),
        array(block))"""
 
-_SAMPLED_PER_SIDE = 100
+_CROWDED_SHARE = 1 / 100
+"""The share of the allowed pairs from which filing a block again is cheaper than comparing its texts."""
+
+_SAMPLED_PER_SIDE = 20
 """How many texts of each side a barely crowded block has in the sample by which it is noticed."""
 
 
@@ -101,12 +104,13 @@ def candidate_blocks(
         "is_crowded": F.lit(True),
     }
     filed = texts(left, left_key, True).union(texts(right, right_key, False)).withColumns(one_crowded_block)
+    allowed_pairs = size_limit(filed.sparkSession, MAX_BLOCK_PAIRS)
     while True:
         filed = _file_again(filed)
-        crowded = _crowded_blocks(filed)
-        if crowded.isEmpty():
+        crowded = _blocks_above(filed, allowed_pairs * _CROWDED_SHARE)
+        if crowded.agg(F.zeroifnull(F.sum("pairs"))).first()[0] <= allowed_pairs:
             return filed.withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
-        filed = filed.join(materialize(crowded), "block", "left")
+        filed = filed.join(materialize(crowded.selectExpr("block", "true AS is_crowded")), "block", "left")
 
 
 def _file_again(filed: DataFrame) -> DataFrame:
@@ -122,10 +126,9 @@ def _file_again(filed: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_blocks(filed: DataFrame) -> DataFrame:
-    """The new blocks with too many pairs, judged by a sample. That decides how work is split, not what is found."""
-    max_pairs = size_limit(filed.sparkSession, MAX_BLOCK_PAIRS)
+def _blocks_above(filed: DataFrame, max_pairs: float) -> DataFrame:
+    """The new blocks with more ``pairs``, judged by a sample. That decides how work is split, not what is found."""
     one_in = max(1, int(max_pairs**0.5 / _SAMPLED_PER_SIDE))
     sample = filed.where(f"width > 0 AND hash(text) % {one_in} = 0")
     pairs = F.expr(f"greatest(count_if(is_left) * {one_in}D, 1) * greatest(count_if(NOT is_left) * {one_in}D, 1)")
-    return sample.groupBy("block").agg((pairs > max_pairs).alias("is_crowded")).where("is_crowded")
+    return sample.groupBy("block").agg(pairs.alias("pairs")).where(F.col("pairs") > max(max_pairs, 1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boutframe.operators.joins import lookup
 from boutframe.scratch import materialize
+from boutframe.session import shuffle_partitions
 
 _VISITORS_PER_TASK = 20_000
 _VISITORS_PER_MATRIX = 1_000
@@ -27,72 +28,72 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256, prob
     """
     # Equal vectors could never be told apart into cells, so they are searched as one site. All but the first
     # few of a site's points would lose every tie anyway.
-    points = points.withColumn("site", F.unhex(F.md5(F.col("vector").cast("string"))))
-    first_few = F.row_number().over(Window.partitionBy("site").orderBy("id"))
+    first_few = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     sites = materialize(
         points.withColumn("rank", first_few)
         .where(F.col("rank") <= count + 1)
-        .groupBy("site")
-        .agg(F.first("vector").alias("vector"), F.collect_list("id").alias("members"))
+        .groupBy("vector")
+        .agg(F.collect_list("id").alias("members"))
+        .withColumn("site", F.monotonically_increasing_id())
     )
     near = _nearest_sites(sites, count + 1, cell_size, max(probes, count + 1))
 
     candidates = (
-        near.join(sites.select(F.col("site").alias("cell"), F.explode("members").alias("neighbour")), "cell")
+        near.select("site", F.inline("nearest"))
+        .join(sites.select(F.col("site").alias("cell"), F.explode("members").alias("neighbour")), "cell")
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("candidates"))
     )
     others = F.slice(F.filter("candidates", lambda candidate: candidate["neighbour"] != F.col("id")), 1, count)
     return (
-        lookup(points, candidates, "site")
+        lookup(points, sites.join(candidates, "site"), "vector")
         .select("id", F.posexplode(others).alias("place", "other"))
         .select("id", (F.col("place") + 1).alias("place"), "other.neighbour", "other.distance")
     )
 
 
 def _nearest_sites(sites: DataFrame, count: int, cell_size: int, probes: int) -> DataFrame:
-    """``(site, cell, distance)``, where ``cell`` is one of the site's nearest sites, itself included."""
-    total, first_site = sites.agg(F.count("*"), F.min(F.xxhash64("site"))).first()
+    """``(site, nearest)``: the ``(distance, cell)`` of each site's nearest sites, itself included."""
+    site_hash = F.xxhash64("vector")
+    total, smallest_hash = sites.agg(F.count("*"), F.min(site_hash)).first()
     top_level = 0
     while total > probes * cell_size ** (top_level + 1):
         top_level += 1
 
-    visits = sites.select("site", "vector", F.lit(b"").alias("cell"), F.lit(0).alias("place"))
-    for level in range(top_level, -1, -1):
-        site_hash = F.xxhash64("site")
-        is_landmark = (site_hash % cell_size**level == 0) | (site_hash == first_site)
-        residents = visits.where(is_landmark & (F.col("place") == 0))
+    def search(routes: DataFrame, level: int, wanted: int) -> DataFrame:
+        # The smallest hash is a landmark of every level, so that no level is empty.
+        landmarks = routes.where((site_hash % cell_size**level == 0) | (site_hash == smallest_hash))
         visitors_per_cell = min(total, probes * cell_size ** (level + 1))
-        shards = max(1, math.ceil(visitors_per_cell / _VISITORS_PER_TASK))
-        visits = _search_cells(visits, residents, probes if level else count, shards)
-        if level:
-            visits = materialize(visits)
-    return visits
-
-
-def _search_cells(visits: DataFrame, residents: DataFrame, count: int, shards: int) -> DataFrame:
-    """Each site's nearest residents over all the cells that it visits, as the cells to visit next."""
-    visitors = visits.select("cell", F.pmod(F.hash("site"), F.lit(shards)).alias("shard"), "site", "vector")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    hosts = residents.select("cell", every_shard, "site", "vector").toDF("home", "copy", "resident", "position")
+        return _search_cells(routes, landmarks, wanted, shards=1 + visitors_per_cell // _VISITORS_PER_TASK)
+
+    routes = sites.selectExpr("site", "vector", "array(0L) AS cells")
+    for level in range(top_level, 0, -1):
+        found = search(routes, level, probes)
+        routes = materialize(sites.join(found, "site").selectExpr("site", "vector", "nearest.cell AS cells"))
+    return search(routes, 0, count)
+
+
+def _search_cells(routes: DataFrame, landmarks: DataFrame, count: int, shards: int) -> DataFrame:
+    """Each site's ``nearest`` landmarks over all of its ``cells``. A landmark lives in the first of its own."""
+    visitors = routes.selectExpr("explode(cells) AS cell", f"pmod(hash(site), {shards}) AS shard", "site", "vector")
+    hosts = landmarks.selectExpr(
+        "cells[0] AS home", f"explode(sequence(0, {shards - 1})) AS copy", "site AS landmark", "vector AS position"
+    )
+    partitions = shuffle_partitions(routes.sparkSession)  # fixed, as the work far outweighs the bytes
     found = (
-        visitors.groupBy("cell", "shard")
-        .cogroup(hosts.groupBy("home", "copy"))
+        visitors.repartition(partitions, "cell", "shard")
+        .groupBy("cell", "shard")
+        .cogroup(hosts.repartition(partitions, "home", "copy").groupBy("home", "copy"))
         .applyInArrow(
-            lambda left, right: _nearest_residents(left, right, count),
-            "site binary, vector array<double>, found array<struct<distance: double, cell: binary>>",
+            lambda left, right: _nearest_hosts(left, right, count),
+            "site bigint, found array<struct<distance: double, cell: bigint>>",
         )
     )
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
-    return (
-        found.groupBy("site")
-        .agg(F.first("vector").alias("vector"), nearest.alias("nearest"))
-        .select("site", "vector", F.posexplode("nearest").alias("place", "hit"))
-        .select("site", "vector", "place", "hit.*")
-    )
+    return found.groupBy("site").agg(nearest.alias("nearest"))
 
 
-def _nearest_residents(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
+def _nearest_hosts(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
     if not (len(visitors) and len(hosts)):
         return pa.table({})
     queries, targets = _matrix(visitors["vector"]), _matrix(hosts["position"])
@@ -100,16 +101,15 @@ def _nearest_residents(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Ta
     half_norms = (targets**2).sum(axis=1) / 2
     chosen = np.vstack(
         [
-            np.argpartition(half_norms - block @ targets.T, count - 1, axis=1)[:, :count]
+            np.argpartition(half_norms - block @ targets.T, count - 1, axis=1)[:, :count].copy()
             for block in np.array_split(queries, math.ceil(len(queries) / _VISITORS_PER_MATRIX))
         ]
     )
-    distances = np.linalg.norm(queries[:, None, :] - targets[chosen], axis=2)
-    hits = pa.StructArray.from_arrays(
-        [pa.array(distances.ravel()), hosts["resident"].take(chosen.ravel()).combine_chunks()], ["distance", "cell"]
-    )
+    distances = pa.array(np.linalg.norm(queries[:, None, :] - targets[chosen], axis=2).ravel())
+    cells = hosts["landmark"].take(chosen.ravel()).combine_chunks()
+    hits = pa.StructArray.from_arrays([distances, cells], ["distance", "cell"])
     found = pa.ListArray.from_arrays(np.arange(0, len(hits) + 1, count, dtype="int32"), hits)
-    return visitors.select(["site", "vector"]).append_column("found", found)
+    return pa.table({"site": visitors["site"], "found": found})
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -11,10 +11,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boutframe.operators.joins import lookup
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.plans.cleaning import clean_values, fighter_rows
 from boutframe.schemas import METRICS
+from boutframe.scratch import materialize
 
 FORM_BOUTS = 3
 
@@ -170,10 +170,14 @@ def form_changes(before: DataFrame, history: DataFrame, new_bouts: DataFrame) ->
 
     A late card also changes up to three later rows of each of its fighters. Other fighters are not recomputed.
     """
-    touched = new_bouts.selectExpr("explode(array(fighter_1_fighter, fighter_2_fighter)) AS touched").distinct()
-    is_touched = F.col("fighter").eqNullSafe(F.col("touched"))
-    after = stored_form(lookup(stable_fighter_rows(history), touched, is_touched, "left_semi"))
-    old = before.select("row_id", "side", F.array(*METRICS).alias("old_form"))
+    names = new_bouts.selectExpr("explode(array(fighter_1_fighter, fighter_2_fighter)) AS touched")
+    touched = materialize(names.distinct())
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, F.col("fighter").eqNullSafe(F.col("touched")), "left_semi")
+
+    after = stored_form(of_touched(stable_fighter_rows(history)))
+    old = of_touched(before).select("row_id", "side", F.array(*METRICS).alias("old_form"))
     change = F.when(F.isnull("old_form"), "new").when(F.array(*METRICS) != F.col("old_form"), "changed")
     return (
         after.join(old, ["row_id", "side"], "left")

@@ -60,8 +60,9 @@ def upcoming_matchups(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFra
 
     listed = announced.select(F.explode(F.array(*NAME_COLUMNS)).alias("listed"))
     nearest = F.min_by("fighter", F.struct("distance", "fighter")).alias("fighter")
-    resolved = near_pairs(fighter_fights, listed, "fighter", "listed").groupBy("listed").agg(nearest)
-    present = form.present_form(form.merge_recent_bouts(form.as_recent_bouts(fighter_fights)))
+    resolved = materialize(near_pairs(fighter_fights, listed, "fighter", "listed").groupBy("listed").agg(nearest))
+    their_bouts = fighter_fights.join(resolved, "fighter", "left_semi")
+    present = form.present_form(form.merge_recent_bouts(form.as_recent_bouts(their_bouts)))
     known = materialize(resolved.join(present, "fighter", "left").select("listed", "fighter", "bouts", *METRICS))
 
     for side in "ab":

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.operators.latest import latest_of_keys, latest_per_key
@@ -19,7 +19,7 @@ def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
 
 def fetch_outcomes(pages: DataFrame, *keys: str) -> DataFrame:
     """Per key, the number of ``fetches`` and the ``fetch_id`` of the current page, without shuffling any HTML."""
-    current = F.max_by("fetch_id", F.when(F.isnotnull("html"), F.struct(*FETCH_ORDER)))
+    current = F.max_by("fetch_id", _order_if_fetched())
     return pages.groupBy(*keys).agg(F.count("*").alias("fetches"), current.alias("fetch_id"))
 
 
@@ -29,24 +29,20 @@ def with_kinds(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def compact(pages: DataFrame) -> DataFrame:
-    """Each ``(kind, url)`` with its current page, null if every fetch failed, and its counts of fetches and versions.
+    """Each ``(kind, url)`` with its current page, null if every fetch failed, and its fetches and versions.
 
-    Fetches with equal content are merged first, so that each version is shuffled once per task.
+    Versions are counted in a scan of their own, so that only their hashes are shuffled.
     """
-    order = F.struct(*FETCH_ORDER)
-    is_fetched = F.col("html_sha256").isNotNull()
-    versions = pages.groupBy("kind", "url", F.sha2("html", 256).alias("html_sha256")).agg(
-        F.max_by(F.struct("fetch_id", "fetched_at", "html"), order).alias("page"), F.count("*").alias("fetches")
+    keys = ["kind", "url"]
+    page = F.max_by(F.struct("fetch_id", "fetched_at", "html"), _order_if_fetched())
+    current = pages.groupBy(*keys).agg(
+        page.alias("page"), F.count("*").alias("fetches"), F.count_if(F.isnull("html")).alias("failed")
     )
-    page = F.struct("fetch_id", "fetched_at", "html_sha256", "html")
-    return (
-        versions.select("*", "page.*")
-        .groupBy("kind", "url")
-        .agg(
-            F.max_by(page, F.when(is_fetched, order)).alias("current"),
-            F.sum("fetches").alias("fetches"),
-            F.sum(F.when(is_fetched, 0).otherwise(F.col("fetches"))).alias("failed"),
-            F.count("html_sha256").alias("versions"),
-        )
-        .select("kind", "url", "current.*", "fetches", "failed", "versions")
+    versions = pages.groupBy(*keys).agg(F.count_distinct(F.sha2("html", 256)).alias("versions"))
+    return current.join(versions, keys).select(
+        *keys, "page.*", F.sha2("page.html", 256).alias("html_sha256"), "fetches", "failed", "versions"
     )
+
+
+def _order_if_fetched() -> Column:
+    return F.when(F.isnotnull("html"), F.struct(*FETCH_ORDER))

@@ -41,13 +41,14 @@ def violations(history: DataFrame) -> DataFrame:
             "{side}sig_strike_landed > {side}strike_landed", "{side}sig_strike_attempts > {side}strike_attempts"
         ),
         "bad_result": ~F.expr(valid_result),
-        "repeated_fight": F.isnull("is_first"),
     }
-    # Joining on the unique id, and not on the URL, keeps a much-repeated fight from piling up in one task.
-    first_rows = history.groupBy("fights").agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS is_first")
     broken = F.explode(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
-    checked = history.join(first_rows, "row_id", "left").select("row_id", broken.alias("rule_name"), "fights")
-    return checked.where(F.isnotnull("rule_name"))
+    within_rows = history.select("row_id", broken.alias("rule_name"), "fights").where(F.isnotnull("rule_name"))
+
+    # Joining on the unique id, and not on the URL, keeps a much-repeated fight from piling up in one task.
+    first_rows = history.groupBy("fights").agg(F.min("row_id").alias("row_id"))
+    repeats = history.join(first_rows, "row_id", "left_anti")
+    return within_rows.union(repeats.select("row_id", F.lit("repeated_fight"), "fights"))
 
 
 def round_total_mismatches(fight_pages: DataFrame) -> DataFrame:

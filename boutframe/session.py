@@ -23,11 +23,11 @@ SPARK_SETTINGS = {
 MAX_GROUP_ROWS = "spark.boutframe.maxGroupRows"
 """A window group of up to this many rows is never sliced."""
 MAX_BLOCK_PAIRS = "spark.boutframe.maxBlockPairs"
-"""A block of the fuzzy join with more pairs than this is divided further."""
+"""The fuzzy join divides its crowded blocks until they have no more than this many pairs between them."""
 MAX_BROADCAST_KEYS = "spark.boutframe.maxBroadcastKeys"
 """A list of wanted keys is broadcast up to this length."""
 
-_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BLOCK_PAIRS: 25_000_000, MAX_BROADCAST_KEYS: 500_000}
+_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BLOCK_PAIRS: 50_000_000, MAX_BROADCAST_KEYS: 500_000}
 
 
 def build_session(name: str = "boutframe", settings: dict[str, str] | None = None) -> SparkSession:

@@ -50,5 +50,5 @@ def result(spark, input_dir):
 @pytest.fixture
 def split_everything(spark):
     """Limits so low that small inputs take the paths that are meant for huge tables and very common keys."""
-    with spark_settings(spark, {MAX_GROUP_ROWS: 3, MAX_BLOCK_PAIRS: 50, MAX_BROADCAST_KEYS: 0}):
+    with spark_settings(spark, {MAX_GROUP_ROWS: 3, MAX_BLOCK_PAIRS: 2_000, MAX_BROADCAST_KEYS: 0}):
         yield
