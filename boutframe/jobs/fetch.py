@@ -52,14 +52,14 @@ def fetch_pages(
     search and profile pages of the latest date's fighters. A failure is stored as a fetch without HTML, and its
     error goes to the fetch log.
 
-    Only a ``live`` run uses the network. Otherwise the input's own pages answer, which rehearses the crawl and
-    copies out just the pages that it needs.
+    Only a ``live`` run uses the network, and it can start from an empty folder. Otherwise the input's own pages
+    answer, which rehearses the crawl and copies out just the pages that it needs.
     """
     output_dir = output_folder(spark, output_dir)
     if not live and output_dir.rstrip("/") == input_dir.rstrip("/"):
         raise ValueError("A rehearsal must not add its answers to the page store that it reads")
-    stores = read_page_stores(spark, input_dir)
-    history, fighter_fights = read_tables(spark, input_dir, "fights_raw", "fighter_fights")
+    stores = read_page_stores(spark, input_dir, missing_ok=live)
+    history, fighter_fights = read_tables(spark, input_dir, "fights_raw", "fighter_fights", missing_ok=live)
     log = AppendTable(spark, output_dir, "fetch_log")
 
     earlier = [*stores.values(), log.read()] if log.exists() else stores.values()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutframe.archive import Archive
 from boutframe.plans import quality, run_log, site_health
 from boutframe.plans.page_store import current_pages
 from boutframe.schemas import PAGE_KINDS
@@ -47,5 +48,12 @@ def parse_run_log(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def idle_run_streaks(spark: SparkSession, input_dir: str, min_runs: int = 3) -> DataFrame:
-    """Find stretches of runs that attempted nothing, which may mean that a selector has stopped matching."""
-    return run_log.idle_streaks(run_log.logged_runs(read_table(spark, input_dir, "run_log_lines")), min_runs)
+    """Find stretches of runs that attempted nothing, which may mean that a selector has stopped matching.
+
+    The runs are those of the text logs, and of the archive's own log if the input folder holds one.
+    """
+    own_log = Archive(spark, input_dir).run_log
+    runs = run_log.logged_runs(read_table(spark, input_dir, "run_log_lines", missing_ok=own_log.exists()))
+    if own_log.exists():
+        runs = runs.unionByName(own_log.read().withColumnRenamed("finished_at", "run_at"), allowMissingColumns=True)
+    return run_log.idle_streaks(runs, min_runs)

@@ -21,19 +21,29 @@ from boutframe.session import MAX_BLOCK_PAIRS, size_limit
 
 DISTANCES = {"osa": osa_distance, "levenshtein": levenshtein_distance}
 
-# Three pieces and two gaps must fit into a left text; width 0 means that they do not. A right text may be two
-# longer or shorter than its partner. Widths are even, so that this leaves it at most two widths to try.
+# A filed text has these working columns:
+#   block       a hash of the pieces that it has been filed under so far
+#   rest        what is left of it without those pieces
+#   is_crowded  whether its block has to be divided
+#   width       the length of the piece just cut; 0 if the rest is too short, and null if the block was small
+
+# Three pieces and two gaps must fit into a left text. A right text may be two longer or shorter than its partner.
+# Widths are even, so that this leaves it at most two widths to try.
 _WIDTH = "2 * int(greatest(length(rest) + {slack} - 2, 0) div 6)"
 _WIDTHS = f"""
-    CASE WHEN is_crowded IS NOT TRUE THEN array(if(width = 0, 0, NULL))
-         WHEN is_left THEN array({_WIDTH.format(slack=0)})
-         ELSE sequence({_WIDTH.format(slack=-2)}, {_WIDTH.format(slack=2)}, 2) END"""
+    CASE WHEN is_crowded AND is_left THEN array({_WIDTH.format(slack=0)})
+         WHEN is_crowded THEN sequence({_WIDTH.format(slack=-2)}, {_WIDTH.format(slack=2)}, 2)
+         WHEN width = 0 THEN array(0)
+         ELSE array(NULL) END"""
 
-# Start, end and middle. The middle matters only if each end took an edit, so it has moved one place at most.
+# Start, end and middle. The middle matters only if each end took an edit, so a right text also tries it one place
+# to either side. A text that is not cut passes through once.
 _PIECE_STARTS = """
-    slice(array(1, length(rest) - width + 1, width + 2, width + 1, width + 3), 1,
-          if(width > 0, if(is_left, 3, 5), 1))"""
+    CASE WHEN width > 0 AND is_left THEN array(1, length(rest) - width + 1, width + 2)
+         WHEN width > 0 THEN array(1, length(rest) - width + 1, width + 2, width + 1, width + 3)
+         ELSE array(1) END"""
 
+# A short rest loses any two characters. Deleting past its end deletes nothing, which covers one and none.
 _FINAL_BLOCKS = """
     if(width = 0,
        array_distinct(flatten(transform(sequence(1, length(rest) + 1), later ->

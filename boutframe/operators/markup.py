@@ -28,6 +28,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY = re.compile(r"&(?:#\w+;?|[a-zA-Z0-9]++;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))")  # not "&copy=1" in a URL
 _SELECTOR_STEP = re.compile(r"([\w-]*)(?:#([\w-]+))?(?:\.([\w-]+))?(:first-child)?")
 
+_MAX_REMEMBERED_TAGS = 2_000  # longer pages are lists, whose layouts seldom recur
+
 # Element groups of the HTML standard.
 _VOID = "area base br col embed hr img input link meta source track wbr".split()
 _BLOCKS = (
@@ -155,7 +157,8 @@ class PageReader:
         for at in compress(range(len(tags)), plain_texts):
             is_code = names[at].lower() in ("script", "style")
             texts[at] = html.escape(plain_texts[at]) if is_code else plain_texts[at]
-        return Page(self._layout(tuple(map(self._tag, tags))), tags, texts)
+        lay_out = self._layout if len(tags) <= _MAX_REMEMBERED_TAGS else Layout
+        return Page(lay_out(tuple(map(self._tag, tags))), tags, texts)
 
 
 def selector_steps(selector: str) -> list[tuple[str | None, ...]]:

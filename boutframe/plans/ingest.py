@@ -67,11 +67,12 @@ def harvest(
     """Follow distinct ``(cards, index_url, card_pos)`` to their bouts, leaving out the ``known_fights``."""
     opened = materialize(_open_cards(cards, card_pages))
     links = _distinct_links(usable(opened))
+    wanted = usable(opened).select(F.explode("fight_urls"))
     if known_fights is not None:
-        links = lookup(links, known_fights.distinct(), "fights", "left_anti")
-    links = materialize(links)
+        links = materialize(lookup(links, known_fights.distinct(), "fights", "left_anti"))
+        wanted = links.select("fights")
 
-    summaries = read_summaries(current_pages(fight_pages, links.select("fights")))
+    summaries = read_summaries(current_pages(fight_pages, wanted))
     reason = F.when(F.isnull("fetch_id"), "no_page").otherwise(F.col("reason"))
     followed = materialize(links.join(summaries, "fights", "left").withColumn("reason", reason))
 

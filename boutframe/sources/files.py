@@ -16,6 +16,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _open(spark, location)
+    return file_system.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder and return its full URI."""
     file_system, path = _open(spark, folder)

@@ -7,7 +7,7 @@ folder can be the next one's input, and a single folder can serve as both.
 from pyspark.sql import DataFrame, SparkSession
 
 from boutframe.schemas import PAGE_KINDS, TABLES, ddl
-from boutframe.sources.files import literal_glob
+from boutframe.sources import files
 from boutframe.sources.store import AppendTable, SnapshotTable
 
 _MAINTAINED = {"fights_raw": AppendTable, "fighter_fights": SnapshotTable, "odds_raw": SnapshotTable}
@@ -22,20 +22,22 @@ def stored_table(spark: SparkSession, folder: str, name: str) -> AppendTable | S
     return _MAINTAINED[name](spark, folder, name, TABLES[name])
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table with its fixed schema."""
+def read_table(spark: SparkSession, input_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
+    """Read a table with its fixed schema. With ``missing_ok``, one that does not exist is empty."""
     if name in _MAINTAINED and (stored := stored_table(spark, input_dir, name)).exists():
         return stored.read()
-    return spark.read.schema(ddl(TABLES[name])).parquet(literal_glob(table_path(input_dir, name)))
+    if missing_ok and not files.exists(spark, table_path(input_dir, name)):
+        return spark.createDataFrame([], ddl(TABLES[name]))
+    return spark.read.schema(ddl(TABLES[name])).parquet(files.literal_glob(table_path(input_dir, name)))
 
 
-def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, input_dir, name) for name in names]
+def read_tables(spark: SparkSession, input_dir: str, *names: str, missing_ok: bool = False) -> list[DataFrame]:
+    return [read_table(spark, input_dir, name, missing_ok) for name in names]
 
 
-def read_page_stores(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+def read_page_stores(spark: SparkSession, input_dir: str, missing_ok: bool = False) -> dict[str, DataFrame]:
     """The stored fetches of each kind of page."""
-    return {kind: read_table(spark, input_dir, f"{kind}_pages") for kind in PAGE_KINDS}
+    return {kind: read_table(spark, input_dir, f"{kind}_pages", missing_ok) for kind in PAGE_KINDS}
 
 
 def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(literal_glob(input_dir), f"{{{name}}}"))
+    return reader.parquet(table_path(files.literal_glob(input_dir), f"{{{name}}}"))
 
 
 def read_every_page(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
