@@ -23,9 +23,9 @@ DISTANCES = {"osa": osa_distance, "levenshtein": levenshtein_distance}
 
 # A filed text has these working columns:
 #   block       a hash of the pieces that it has been filed under so far
-#   rest        what is left of it without those pieces
+#   rest        what is left of it without the pieces of crowded blocks
 #   is_crowded  whether its block has to be divided
-#   width       the length of the piece just cut; 0 if the rest is too short, and null if the block was small
+#   width       the length of its newest piece; 0 if the rest is too short, and null if the block was small
 
 # Three pieces and two gaps must fit into a left text. A right text may be two longer or shorter than its partner.
 # Widths are even, so that this leaves it at most two widths to try.
@@ -120,22 +120,25 @@ def candidate_blocks(
         crowded = _blocks_above(filed, allowed_pairs * _CROWDED_SHARE)
         if crowded.agg(F.zeroifnull(F.sum("pairs"))).first()[0] <= allowed_pairs:
             return filed.withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
-        filed = filed.join(materialize(crowded.selectExpr("block", "true AS is_crowded")), "block", "left")
+        filed = _cut_out_pieces(filed, crowded)
 
 
 def _file_again(filed: DataFrame) -> DataFrame:
     """File the texts of crowded blocks by their pieces. Only these come out with a positive ``width``."""
+    piece = "xxhash64(block, width, least(part, 2), substr(rest, start, width))"
     return (
         filed.selectExpr("* EXCEPT (width, is_crowded)", f"explode({_WIDTHS}) AS width")
         .selectExpr("*", f"posexplode({_PIECE_STARTS}) AS (part, start)")
-        .selectExpr(
-            "* EXCEPT (block, rest, part, start)",
-            "if(width > 0, xxhash64(block, width, least(part, 2), substr(rest, start, width)), block) AS block",
-            "if(width > 0, overlay(rest, '', start, width), rest) AS rest",
-        )
+        .selectExpr("* EXCEPT (block, part)", f"if(width > 0, {piece}, block) AS block")
     )
 
 
+def _cut_out_pieces(filed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Mark the texts of the crowded blocks, and take the piece that they share out of their ``rest``."""
+    marked = filed.join(materialize(crowded.selectExpr("block", "true AS is_crowded")), "block", "left")
+    return marked.selectExpr("* EXCEPT (rest, start)", "if(is_crowded, overlay(rest, '', start, width), rest) AS rest")
+
+
 def _blocks_above(filed: DataFrame, max_pairs: float) -> DataFrame:
     """The new blocks with more ``pairs``, judged by a sample. That decides how work is split, not what is found."""
     one_in = max(1, int(max_pairs**0.5 / _SAMPLED_PER_SIDE))
