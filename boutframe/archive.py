@@ -4,14 +4,11 @@ Every step can be stopped at any point and simply run again. The history is its
 done, and each derived table is labelled with the version of the history that it was built from.
 """
 
-from typing import NamedTuple, Self
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
 from boutframe.plans import cleaning, ingest, model_tables, odds_pages
-from boutframe.plans.page_store import current_pages
 from boutframe.scratch import materialize
 from boutframe.sources.csv_export import write_fighters_csv
 from boutframe.sources.store import (
@@ -27,13 +24,6 @@ from boutframe.sources.store import (
 from boutframe.sources.tables import stored_table
 
 
-class IngestRun(NamedTuple):
-    bouts: DataFrame
-    """The bouts that the run added, with the places where it found them."""
-    counts: DataFrame
-    """``(index_url, new_cards, fights_attempted, fights_stored)``."""
-
-
 class Archive:
     """The stored tables of one bout history."""
 
@@ -48,26 +38,15 @@ class Archive:
         self.odds = stored_table(spark, output_dir, "odds_raw")
         self.model_table = SnapshotTable(spark, output_dir, "model_table")
 
-    def start_from(self, history: DataFrame) -> Self:
+    def start_from(self, history: DataFrame) -> None:
         """Copy an existing history in, unless the archive already has one."""
         if not self.history.exists():
             self.history.append(history, "start")
-        return self
 
     def added_bouts(self) -> DataFrame:
         """All history rows that came after the starting history."""
         return self.history.read(skip=1)
 
-    def add_unseen_cards(
-        self, index_pages: DataFrame, card_pages: DataFrame, fight_pages: DataFrame, current_only: bool = True
-    ) -> IngestRun:
-        """Add the bouts of the unseen cards that the current index pages list, or that any of their fetches do."""
-        listing_pages = current_pages(index_pages) if current_only else index_pages
-        listings = materialize(ingest.unseen_listings(listing_pages, self.history.read()))
-        harvest = ingest.harvest(ingest.first_listings(listings), card_pages, fight_pages)
-        self.add(harvest._replace(rejects=harvest.rejects.union(ingest.index_rejects(index_pages))))
-        return IngestRun(harvest.bouts, ingest.run_counts(index_pages, listings, harvest))
-
     def add(self, harvest: ingest.Harvest) -> None:
         """Record the failures that are new, and add the bouts, if there are any, as the next batch."""
         # The failures go first: once a card has a stored bout, no later run would come across them again.

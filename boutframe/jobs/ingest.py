@@ -2,31 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutframe.archive import Archive, IngestRun
+from boutframe.archive import Archive
 from boutframe.functions.odds import ODDS_SITE
+from boutframe.parallel import in_parallel
 from boutframe.plans import ingest
-from boutframe.plans.page_store import current_pages
-from boutframe.scratch import materialize, output_folder
+from boutframe.scratch import output_folder
 from boutframe.sources.store import publish
 from boutframe.sources.tables import read_table, read_tables
 
 _PAGE_TABLES = ("index_pages", "card_pages", "fight_pages")
 
 
-def _open_archive(spark: SparkSession, input_dir: str, output_dir: str | None) -> Archive:
-    return Archive(spark, output_folder(spark, output_dir)).start_from(read_table(spark, input_dir, "fights_raw"))
+def _history(archive: Archive, input_dir: str) -> DataFrame:
+    """The archive's history, or the one that it will start from."""
+    return archive.history.read() if archive.history.exists() else read_table(archive.spark, input_dir, "fights_raw")
 
 
-def _ingest(archive: Archive, input_dir: str) -> IngestRun:
-    return archive.add_unseen_cards(*read_tables(archive.spark, input_dir, *_PAGE_TABLES))
+def _ingest(archive: Archive, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Add the unseen cards to the archive, and return their bouts and the run's counts."""
+    history, pages = _history(archive, input_dir), read_tables(archive.spark, input_dir, *_PAGE_TABLES)
+    _, (harvest, counts) = in_parallel(
+        archive.spark, lambda: archive.start_from(history), lambda: ingest.harvest_unseen_cards(*pages, history)
+    )
+    archive.add(harvest)
+    return harvest.bouts, counts
 
 
 def weekly_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest unseen cards, bring the fighter table and its CSV export up to date, and log the run."""
-    archive = _open_archive(spark, input_dir, output_dir)
-    run = _ingest(archive, input_dir)
+    archive = Archive(spark, output_folder(spark, output_dir))
+    _, counts = _ingest(archive, input_dir)
     fighters = archive.refresh_fighters()
-    archive.log_run(run.counts)
+    archive.log_run(counts)
     return fighters
 
 
@@ -49,22 +56,25 @@ def full_refresh(
 
 def ingest_increment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the bouts of the cards that the history lacks to the stored history, and return those bouts."""
-    return _ingest(_open_archive(spark, input_dir, output_dir), input_dir).bouts
+    bouts, _ = _ingest(Archive(spark, output_folder(spark, output_dir)), input_dir)
+    return bouts
 
 
 def ingest_run_log(spark: SparkSession, input_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Ingest repeatedly and return the log. What a later run still attempts are cards that never succeed."""
-    archive = _open_archive(spark, input_dir, output_dir)
+    archive = Archive(spark, output_folder(spark, output_dir))
     for _ in range(runs):
-        archive.log_run(_ingest(archive, input_dir).counts)
+        _, counts = _ingest(archive, input_dir)
+        archive.log_run(counts)
     return archive.run_log.read().drop("finished_at")
 
 
 def retry_failed_fights(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the bouts of stored cards that earlier runs missed; the weekly run never revisits a card."""
-    archive = _open_archive(spark, input_dir, output_dir)
+    archive = Archive(spark, output_folder(spark, output_dir))
     pages = read_tables(spark, input_dir, "card_pages", "fight_pages")
-    harvest = ingest.harvest_missing_fights(archive.history.read(), *pages)
+    archive.start_from(_history(archive, input_dir))
+    harvest = ingest.harvest_missing_fights(*pages, archive.history.read())
     archive.add(harvest)
     return harvest.bouts.drop("index_url", "card_pos")
 
@@ -76,7 +86,5 @@ def unseen_cards(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every page that an ingest could not use, with the reason, without adding to any history."""
-    indexes, cards, fights, history = read_tables(spark, input_dir, *_PAGE_TABLES, "fights_raw")
-    unseen = materialize(ingest.first_listings(ingest.unseen_listings(current_pages(indexes), history)))
-    rejects = ingest.harvest(unseen, cards, fights).rejects.union(ingest.index_rejects(indexes))
-    return publish(output_dir, unusable_pages=rejects)
+    harvest, _ = ingest.harvest_unseen_cards(*read_tables(spark, input_dir, *_PAGE_TABLES, "fights_raw"))
+    return publish(output_dir, unusable_pages=harvest.rejects)

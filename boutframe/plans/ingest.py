@@ -26,9 +26,7 @@ class Harvest(NamedTuple):
     bouts: DataFrame
     """One row per card, date and usable fight, at the first place where it was found."""
     rejects: DataFrame
-    """``(stage, url, reason)`` for each card and fight that could not be used."""
-    attempts: DataFrame
-    """``(cards, attempted)``: the links that each card led to, repeats and failures included."""
+    """``(stage, url, reason)`` for each page that could not be used."""
 
 
 def unseen_listings(index_pages: DataFrame, history: DataFrame) -> DataFrame:
@@ -55,53 +53,66 @@ def unseen_cards(index_pages: DataFrame, card_pages: DataFrame, history: DataFra
     return first_listings(unseen_listings(current_pages(index_pages), history)).join(stored, "cards", "left")
 
 
-def index_rejects(index_pages: DataFrame) -> DataFrame:
-    """``(stage, url, reason)`` for each index that was never fetched with success."""
-    failed = fetch_outcomes(index_pages, "url").where(F.isnull("fetch_id"))
-    return failed.selectExpr("'index' AS stage", "url", "'no_page' AS reason")
+def harvest_unseen_cards(
+    index_pages: DataFrame, card_pages: DataFrame, fight_pages: DataFrame, history: DataFrame, current_only: bool = True
+) -> tuple[Harvest, DataFrame]:
+    """Follow the unseen cards that the current index pages list, or that any fetch of them does.
 
+    Also returns ``(index_url, new_cards, fights_attempted, fights_stored)``, with zeros for a quiet index.
+    Cards and attempts are counted as often as they are listed, whether or not they succeed.
+    """
+    listings = materialize(unseen_listings(current_pages(index_pages) if current_only else index_pages, history))
+    cards = _open_cards(first_listings(listings), card_pages)
+    wanted = usable(cards).select(F.explode("fight_urls"))
+    bouts, rejects = _follow(cards, _distinct_links(usable(cards)), current_pages(fight_pages, wanted))
 
-def harvest(
-    cards: DataFrame, card_pages: DataFrame, fight_pages: DataFrame, known_fights: DataFrame | None = None
-) -> Harvest:
-    """Follow distinct ``(cards, index_url, card_pos)`` to their bouts, leaving out the ``known_fights``."""
-    opened = materialize(_open_cards(cards, card_pages))
-    links = _distinct_links(usable(opened))
-    wanted = usable(opened).select(F.explode("fight_urls"))
-    if known_fights is not None:
-        links = materialize(lookup(links, known_fights.distinct(), "fights", "left_anti"))
-        wanted = links.select("fights")
+    unfetched = fetch_outcomes(index_pages, "url").where(F.isnull("fetch_id")).withColumn("reason", F.lit("no_page"))
+    harvest = Harvest(bouts, rejects.union(_rejects(unfetched, "index", "url")))
+    return harvest, _counts_per_index(index_pages, listings, cards, bouts)
 
-    summaries = read_summaries(current_pages(fight_pages, wanted))
-    reason = F.when(F.isnull("fetch_id"), "no_page").otherwise(F.col("reason"))
-    followed = materialize(links.join(summaries, "fights", "left").withColumn("reason", reason))
-
-    def rejects(stage: str, url: str, readings: DataFrame) -> DataFrame:
-        return readings.where(F.isnotnull("reason")).selectExpr(f"'{stage}' AS stage", f"{url} AS url", "reason")
 
-    attempted = F.array_size("date_texts").cast("bigint") * F.array_size("fight_urls")
-    return Harvest(
-        bouts=usable(followed).select(*PLACE_COLUMNS, *SUMMARY_COLUMNS),
-        rejects=rejects("card", "cards", opened).union(rejects("fight", "fights", followed).distinct()),
-        attempts=opened.select("cards", attempted.alias("attempted")),
-    )
+def harvest_missing_fights(card_pages: DataFrame, fight_pages: DataFrame, history: DataFrame) -> Harvest:
+    """Revisit the cards of a history for linked fights that it holds under no card."""
+    stored_cards = history.groupBy("cards").agg(F.min("index_url").alias("index_url"))
+    cards = _open_cards(materialize(stored_cards.withColumn("card_pos", F.lit(None).cast("int"))), card_pages)
+    links = _distinct_links(usable(cards))
+    missing = materialize(lookup(links, history.select("fights").distinct(), "fights", "left_anti"))
+    return _follow(cards, missing, current_pages(fight_pages, missing.select("fights")))
 
 
-def harvest_missing_fights(history: DataFrame, card_pages: DataFrame, fight_pages: DataFrame) -> Harvest:
-    """Revisit the cards of a history for linked fights that it holds under no card."""
-    cards = history.groupBy("cards").agg(F.min("index_url").alias("index_url"))
-    cards = materialize(cards.withColumn("card_pos", F.lit(None).cast("int")))
-    return harvest(cards, card_pages, fight_pages, known_fights=history.select("fights"))
+def as_next_batch(bouts: DataFrame, history: DataFrame) -> DataFrame:
+    """New bouts as history rows. Sites list the newest first, so the first listed gets the greatest id."""
+    last_row, last_batch = history.agg(F.max("row_id"), F.max("batch_id")).first()
+    oldest_first = [F.desc_nulls_last(name) for name in ("index_url", "card_pos", "fight_pos", "date_text", "cards")]
+    ids = {
+        "row_id": F.monotonically_increasing_id() + (last_row or 0) + 1,
+        "batch_id": F.lit((last_batch or 0) + 1).cast("bigint"),
+    }
+    return bouts.orderBy(*oldest_first).withColumns(ids).select(*HISTORY_COLUMNS)
 
 
 def _open_cards(cards: DataFrame, card_pages: DataFrame) -> DataFrame:
+    """Add to distinct cards what their pages say, or the ``reason`` why that is of no use."""
     contents = read_cards(current_pages(card_pages, cards.select("cards")))
     reason = (
         F.when(F.isnull("fetch_id"), "no_page")
         .when(F.zeroifnull(F.array_size("date_texts")) == 0, "no_date")
         .when(F.array_size("fight_urls") == 0, "no_links")
     )
-    return cards.join(contents, "cards", "left").withColumn("reason", reason)
+    return materialize(cards.join(contents, "cards", "left").withColumn("reason", reason))
+
+
+def _follow(cards: DataFrame, links: DataFrame, linked_pages: DataFrame) -> Harvest:
+    reason = F.when(F.isnull("fetch_id"), "no_page").otherwise(F.col("reason"))
+    fights = materialize(links.join(read_summaries(linked_pages), "fights", "left").withColumn("reason", reason))
+    return Harvest(
+        bouts=usable(fights).select(*PLACE_COLUMNS, *SUMMARY_COLUMNS),
+        rejects=_rejects(cards, "card", "cards").union(_rejects(fights, "fight", "fights").distinct()),
+    )
+
+
+def _rejects(readings: DataFrame, stage: str, url: str) -> DataFrame:
+    return readings.where(F.isnotnull("reason")).select(F.lit(stage).alias("stage"), F.col(url).alias("url"), "reason")
 
 
 def _distinct_links(cards: DataFrame) -> DataFrame:
@@ -112,23 +123,12 @@ def _distinct_links(cards: DataFrame) -> DataFrame:
     )
 
 
-def as_next_batch(bouts: DataFrame, history: DataFrame) -> DataFrame:
-    """New bouts as history rows. Sites list the newest first, so the first listed gets the greatest id."""
-    last_row, last_batch = history.agg(F.max("row_id"), F.max("batch_id")).first()
-    oldest_first = [F.desc_nulls_last(name) for name in ("index_url", "card_pos", "fight_pos", "date_text", "cards")]
-    ids = {
-        "row_id": F.monotonically_increasing_id() + (last_row or 0) + 1,
-        "batch_id": F.lit((last_batch or 0) + 1).cast("bigint"),
-    }
-    return bouts.orderBy(*oldest_first).withColumns(ids).select(*HISTORY_COLUMNS)
-
-
-def run_counts(index_pages: DataFrame, listings: DataFrame, result: Harvest) -> DataFrame:
-    """What one run found, attempted and stored per index; zeros for an index with nothing new."""
-    found = listings.join(result.attempts, "cards").selectExpr(
+def _counts_per_index(index_pages: DataFrame, listings: DataFrame, cards: DataFrame, bouts: DataFrame) -> DataFrame:
+    attempts = cards.selectExpr("cards", "bigint(array_size(date_texts)) * array_size(fight_urls) AS attempted")
+    found = listings.join(attempts, "cards").selectExpr(
         "index_url", "listings AS new_cards", "listings * attempted AS fights_attempted"
     )
-    stored = result.bouts.selectExpr("index_url", "1 AS fights_stored")
+    stored = bouts.selectExpr("index_url", "1 AS fights_stored")
     everything = (
         index_pages.selectExpr("url AS index_url")
         .unionByName(found, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boutframe.archive import Archive
 from boutframe.operators.latest import latest_per_key
 from boutframe.plans import card_pages, fight_pages
+from boutframe.plans.ingest import harvest_unseen_cards
 from boutframe.schemas import FETCH_ORDER, SUMMARY_COLUMNS
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import MergeTable, newest_write_wins
@@ -26,11 +27,14 @@ def stream_ingest(
     A batch that comes again finds its cards in the history already, so no bout is stored twice.
     """
     output_dir = output_folder(spark, output_dir)
-    archive = Archive(spark, output_dir).start_from(read_table(spark, input_dir, "fights_raw"))
+    archive = Archive(spark, output_dir)
+    archive.start_from(read_table(spark, input_dir, "fights_raw"))
     pages = read_tables(spark, input_dir, "card_pages", "fight_pages")
 
     def ingest(index_pages: DataFrame, _label: str) -> None:
-        archive.log_run(archive.add_unseen_cards(index_pages, *pages, current_only=False).counts)
+        harvest, counts = harvest_unseen_cards(index_pages, *pages, archive.history.read(), current_only=False)
+        archive.add(harvest)
+        archive.log_run(counts)
 
     logged_before = archive.run_log.version()
     for_each_batch(read_stream(spark, input_dir, "index_pages", files_per_batch), output_dir, "ingest", ingest)
