@@ -1,4 +1,4 @@
-"""Runs one job: ``python -m boutframe JOB --input FOLDER --output FOLDER``."""
+"""Runs one job on a folder of tables."""
 
 import argparse
 import inspect
@@ -17,7 +17,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", **shown)
     else:
-        command.add_argument(flag, type=int if parameter.annotation in (int, int | None) else str, **shown)
+        command.add_argument(flag, type=int if parameter.annotation == int | None else type(default), **shown)
 
 
 def build_parser() -> argparse.ArgumentParser:

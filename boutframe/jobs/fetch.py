@@ -45,6 +45,8 @@ def fetch_pages(
     live: bool = False,
     new_indexes: tuple[str, ...] = (),
     site: str = ODDS_SITE,
+    connections: int = 4,
+    pause_seconds: float = 1.0,
 ) -> DataFrame:
     """Fetch the pages that a refresh needs into the output folder's page store, and return a row per fetch.
 
@@ -64,7 +66,8 @@ def fetch_pages(
 
     earlier = [*stores.values(), log.read()] if log.exists() else stores.values()
     last_id = reduce(DataFrame.union, (rows.select("fetch_id") for rows in earlier)).agg(F.max("fetch_id")).first()[0]
-    crawl = _Crawl(stores, http_fetcher() if live else mirror_fetcher(with_kinds(stores)), last_id or 0)
+    fetcher = http_fetcher(connections, pause_seconds) if live else mirror_fetcher(with_kinds(stores))
+    crawl = _Crawl(stores, fetcher, last_id or 0)
 
     fighters = materialize(odds_pages.latest_date_fighters(fighter_fights, site))
     seeds = spark.range(1).select(F.explode(F.lit(list(new_indexes)).cast("array<string>")))

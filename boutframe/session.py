@@ -27,7 +27,7 @@ MAX_BLOCK_PAIRS = "spark.boutframe.maxBlockPairs"
 MAX_BROADCAST_KEYS = "spark.boutframe.maxBroadcastKeys"
 """A list of wanted keys is broadcast up to this length."""
 
-_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BLOCK_PAIRS: 50_000_000, MAX_BROADCAST_KEYS: 500_000}
+_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 25_000, MAX_BLOCK_PAIRS: 50_000_000, MAX_BROADCAST_KEYS: 500_000}
 
 
 def build_session(name: str = "boutframe", settings: dict[str, str] | None = None) -> SparkSession:

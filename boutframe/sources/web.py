@@ -17,6 +17,7 @@ from boutframe.functions.dates import utc_now
 from boutframe.operators.latest import latest_of_keys
 from boutframe.schemas import FETCH_ORDER
 from boutframe.scratch import materialize
+from boutframe.session import shuffle_partitions
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +39,7 @@ def http_get(url: str) -> str:
 def http_fetcher(
     connections: int = 4, pause_seconds: float = 1.0, attempts: int = 3, get: Callable[[str], str] = http_get
 ) -> Fetcher:
-    """Fetch from the web, in ``connections`` tasks that each pause before every request.
+    """Fetch from the web, in up to ``connections`` tasks per host that each pause before every request.
 
     What a site will bear sets that number, not the size of the cluster. A failure becomes a row with an
     ``error``; passing ones are tried again first, with a pause that doubles.
@@ -66,7 +67,12 @@ def http_fetcher(
                 now = datetime.now(UTC).replace(tzinfo=None)
                 yield pd.DataFrame([{"kind": kind, "url": url, "fetched_at": now, "html": html, "error": error}])
 
-    return lambda wanted: wanted.repartition(connections, "url").mapInPandas(fetch_batches, FETCH_SCHEMA)
+    def fetch(wanted: DataFrame) -> DataFrame:
+        lane = F.try_parse_url("url", F.lit("HOST")), F.pmod(F.hash("url"), connections)
+        by_lane = wanted.repartition(shuffle_partitions(wanted.sparkSession), *lane)
+        return by_lane.mapInPandas(fetch_batches, FETCH_SCHEMA)
+
+    return fetch
 
 
 def mirror_fetcher(pages: DataFrame) -> Fetcher:

@@ -3,7 +3,7 @@
 from boutframe.plans import careers, fight_pages, quality
 from boutframe.plans.page_store import current_pages
 from tests.helpers import frame, records, values
-from tests.site import fetch, fight_page
+from tests.made_up_site import fetch, fight_page
 
 PAGE = fight_page()
 

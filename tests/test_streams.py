@@ -7,7 +7,7 @@ import pytest
 from boutframe.archive import Archive
 from boutframe.streaming import form, odds, pages
 from tests.helpers import add_file, values
-from tests.site import card_page, fetch, fight_page, index_page
+from tests.made_up_site import card_page, fetch, fight_page, index_page
 
 
 @pytest.fixture

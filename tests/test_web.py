@@ -1,16 +1,20 @@
 """Fetching pages, with a made-up transport in place of the network."""
 
+import io
 from collections import Counter
+from email import message_from_string
 from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
 
 import pytest
 
 from boutframe.jobs.fetch import fetch_pages
+from boutframe.jobs.ingest import ingest_increment
 from boutframe.schemas import TABLES
 from boutframe.sources.tables import read_table
 from boutframe.sources.web import http_fetcher, http_get
 from tests.helpers import add_file, values
-from tests.site import card_page, fetch, index_page
+from tests.made_up_site import card_page, fetch, index_page
 
 
 def test_failures_become_rows_and_only_passing_ones_are_retried(spark):
@@ -41,6 +45,24 @@ def test_links_that_are_not_http_are_never_opened(url):
         http_get(url)
 
 
+def test_addresses_are_escaped_and_pages_decoded_as_they_declare(monkeypatch):
+    def answer(request, timeout):
+        headers = message_from_string("Content-Type: text/html; charset=latin-1")
+        return addinfourl(io.BytesIO(f"é {request.full_url}".encode("latin-1")), headers, request.full_url)
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    assert http_get("https://odds.example/?query=Änn+Lee%2C") == "é https://odds.example/?query=%C3%84nn+Lee%2C"
+
+
+def test_a_live_crawl_and_an_ingest_from_an_empty_folder(spark, tmp_path, monkeypatch):
+    web = {"index": index_page("card"), "card": card_page("May 4, 2019", "1"), "fight-details/1": fight_page()}
+    monkeypatch.setattr("boutframe.jobs.fetch.http_fetcher", lambda *_: http_fetcher(pause_seconds=0, get=web.get))
+    folder = str(tmp_path)
+    assert fetch_pages(spark, folder, folder, live=True, new_indexes=("index",)).count() == 3
+    add_file(tmp_path, "fights_raw", [])
+    assert values(ingest_increment(spark, folder, folder), "fighter_1_fighter") == [("Ann Lee",)]
+
+
 def test_a_crawl_adds_pages_and_failures_under_fresh_ids(spark, tmp_path):
     for name in TABLES:
         add_file(tmp_path, name, [])
