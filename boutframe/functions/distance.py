@@ -47,8 +47,13 @@ def _undo_first_swap(left: Column, right: Column) -> Column:
         pair = F.substring(right, at, 2)
         return F.when(F.substring(left, at, 2) == F.reverse(pair), F.overlay(left, pair, at))
 
+    return _let(common_prefix_length(left, right) + 1, undo)
+
+
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many leading code points two texts share."""
     agrees = F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a.eqNullSafe(b))
-    return _let(F.array_position(agrees, False).cast("int"), undo)
+    return F.array_position(F.array_append(agrees, False), False).cast("int") - 1
 
 
 def character_parity(text: Column) -> Column:

@@ -5,17 +5,23 @@ that a swap cannot touch two. Two edits leave one piece intact, and a right text
 the edits may have moved it. Texts that share a piece form a block, which turns the search into an equi-join
 (after Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011).
 
-A piece of a very common name makes a crowded block. Its texts have the piece cut out and are filed again by
-the rest, which is still at most two edits apart. That repeats until every block is small. A rest too short
-for pieces is filed under everything that remains of it after up to two deletions.
+A piece of a very common name makes a crowded block. Its texts lose that piece, and as much of their start and
+end as most of them share. Neither takes two near texts further apart, so they are filed again by the rest, until
+every block is small. A rest too short for pieces is filed under all that remains of it after two deletions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutframe.functions.distance import MAX_DISTANCE, character_parity, levenshtein_distance, osa_distance
+from boutframe.functions.distance import (
+    MAX_DISTANCE,
+    character_parity,
+    common_prefix_length,
+    levenshtein_distance,
+    osa_distance,
+)
 from boutframe.scratch import materialize
 from boutframe.session import MAX_BLOCK_PAIRS, size_limit
 
@@ -23,7 +29,7 @@ DISTANCES = {"osa": osa_distance, "levenshtein": levenshtein_distance}
 
 # A filed text has these working columns:
 #   block       a hash of the pieces that it has been filed under so far
-#   rest        what is left of it without the pieces of crowded blocks
+#   rest        what is left of it without the parts that its crowded blocks share
 #   is_crowded  whether its block has to be divided
 #   width       the length of its newest piece; 0 if the rest is too short, and null if the block was small
 
@@ -43,6 +49,8 @@ _PIECE_STARTS = """
          WHEN width > 0 THEN array(1, length(rest) - width + 1, width + 2, width + 1, width + 3)
          ELSE array(1) END"""
 
+_WITHOUT_PIECE = "overlay(rest, '', start, width)"
+
 # A short rest loses any two characters. Deleting past its end deletes nothing, which covers one and none.
 _FINAL_BLOCKS = """
     if(width = 0,
@@ -120,7 +128,7 @@ def candidate_blocks(
         crowded = _blocks_above(filed, allowed_pairs * _CROWDED_SHARE)
         if crowded.agg(F.zeroifnull(F.sum("pairs"))).first()[0] <= allowed_pairs:
             return filed.withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
-        filed = _cut_out_pieces(filed, crowded)
+        filed = _cut_shared_parts(filed, crowded)
 
 
 def _file_again(filed: DataFrame) -> DataFrame:
@@ -133,15 +141,33 @@ def _file_again(filed: DataFrame) -> DataFrame:
     )
 
 
-def _cut_out_pieces(filed: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Mark the texts of the crowded blocks, and take the piece that they share out of their ``rest``."""
-    marked = filed.join(materialize(crowded.selectExpr("block", "true AS is_crowded")), "block", "left")
-    return marked.selectExpr("* EXCEPT (rest, start)", "if(is_crowded, overlay(rest, '', start, width), rest) AS rest")
-
-
 def _blocks_above(filed: DataFrame, max_pairs: float) -> DataFrame:
-    """The new blocks with more ``pairs``, judged by a sample. That decides how work is split, not what is found."""
+    """The new blocks with more ``pairs``, with the lengths of the ``head`` and ``tail`` that their texts share.
+
+    All of this is estimated from a sample. It decides how the work is split, never what is found.
+    """
     one_in = max(1, int(max_pairs**0.5 / _SAMPLED_PER_SIDE))
     sample = filed.where(f"width > 0 AND hash(text) % {one_in} = 0")
     pairs = F.expr(f"greatest(count_if(is_left) * {one_in}D, 1) * greatest(count_if(NOT is_left) * {one_in}D, 1)")
-    return sample.groupBy("block").agg(pairs.alias("pairs")).where(F.col("pairs") > max(max_pairs, 1))
+
+    def three_random_rests(seed: str) -> Column:
+        return F.array(*(F.expr(f"min_by({_WITHOUT_PIECE}, hash(block, '{seed}', {n}, text))") for n in range(3)))
+
+    def median_shared(turn: Callable[[Column], Column]) -> Column:
+        return F.sort_array(F.zip_with("some", "others", lambda a, b: common_prefix_length(turn(a), turn(b))))[1]
+
+    return (
+        sample.groupBy("block")
+        .agg(pairs.alias("pairs"), *(three_random_rests(name).alias(name) for name in ("some", "others")))
+        .where(F.col("pairs") > max(max_pairs, 1))
+        .withColumns({"head": median_shared(lambda text: text), "tail": median_shared(F.reverse)})
+    )
+
+
+def _cut_shared_parts(filed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Mark the texts of the crowded blocks, and shorten their ``rest`` to the part in which they differ."""
+    marks = materialize(crowded.selectExpr("block", "head", "tail", "true AS is_crowded"))
+    shortened = f"substr({_WITHOUT_PIECE}, head + 1, length(rest) - width - head - tail)"
+    return filed.join(marks, "block", "left").selectExpr(
+        "* EXCEPT (rest, start, head, tail)", f"if(is_crowded, {shortened}, rest) AS rest"
+    )

@@ -1,5 +1,7 @@
 """Cleaning the odds history and matching its listings to bouts, whose names another site spells differently."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,15 +87,16 @@ def best_offers(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
 
     both_ways = F.array(oriented("fighter_a", "fighter_b", False), oriented("fighter_b", "fighter_a", True))
     is_usable = is_moneyline(F.col("fighter_a_odds")) & is_moneyline(F.col("fighter_b_odds"))
-    listings = materialize(clean_odds(odds_raw, all_ordinals=True).drop("card"))
-    listings = listings.where(is_usable).select(F.col("odds_date").alias("fight_date"), F.inline(both_ways))
+    cleaned = materialize(clean_odds(odds_raw, all_ordinals=True).drop("card"))
+    listings = cleaned.where(is_usable).select(F.col("odds_date").alias("fight_date"), F.inline(both_ways))
     pairs = near_pairs(listings, bouts, "odds_matchup", "matchup", on=["fight_date"])
-    best = (
-        listings.join(pairs, ["fight_date", "odds_matchup"])
-        .groupBy("fight_date", "matchup")
-        .agg(F.min(F.struct(*OFFER_RANKING)).alias("offer"))
-    )
-    return best.select("fight_date", "matchup", "offer.*")
+    # Equally spelt listings are equally far from any bout, so all but the best of them can go before the join.
+    per_spelling = _smallest(listings, ["fight_date", "odds_matchup"], OFFER_RANKING[1:])
+    return _smallest(per_spelling.join(pairs, ["fight_date", "odds_matchup"]), ["fight_date", "matchup"], OFFER_RANKING)
+
+
+def _smallest(offers: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    return offers.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("offer")).select(*keys, "offer.*")
 
 
 def match_odds_best(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def test_crowded_blocks_lose_no_pair(spark, split_everything):
     chance = random.Random(2)
     names = ["".join(chance.choices("abcdefgh", k=chance.randint(1, 9))) for _ in range(100)]
     lefts = [pattern.format(name) for name in names for pattern in ("Unknown Fighter {}", "{} Unknown Fighter")]
-    assert_finds_all(spark, lefts, [misspelt(chance, text) for text in lefts * 5])
+    rights = [misspelt(chance, text) for text in lefts * 5]
+    assert_finds_all(spark, lefts + rights[::10], rights + lefts)
 
 
 def test_a_common_name_leaves_no_large_block(spark):
@@ -55,6 +56,14 @@ def test_a_common_name_leaves_no_large_block(spark):
     assert max(left * right for _, left, right in blocks.fillna(0).collect()) <= 10_000
 
 
+def test_a_long_common_name_is_not_filed_over_and_over(spark):
+    chance = random.Random(4)
+    opponents = ["".join(chance.choices("abcdefghijklmnopqrst", k=6)) for _ in range(1000)]
+    matchups = keys(spark, "key", [f"{'A Very Long Name ' * 4}{opponent}" for opponent in opponents])
+    with spark_settings(spark, {MAX_BLOCK_PAIRS: 10_000}):
+        assert candidate_blocks(matchups, matchups, "key", "key").count() < 2 * 1000 * 60
+
+
 def test_rows_are_joined_with_their_repeats_and_only_within_equal_columns(spark):
     left = spark.createDataFrame(
         [(1, "Ann Cruz"), (1, "Ann Cruz"), (2, "Ann Cruz"), (None, "Ann Cruz"), (1, None)], "day int, a string"
