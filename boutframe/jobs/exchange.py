@@ -7,7 +7,7 @@ from boutframe.functions.text import before
 from boutframe.plans import deliveries
 from boutframe.schemas import BOUT_COLUMNS, FIGHTER_COLUMNS, FIGHTER_CSV_COLUMNS, ODDS_COLUMNS, TABLES, Columns
 from boutframe.scratch import new_folder, output_folder
-from boutframe.sources.csv_export import read_numbered_csv, write_csv, write_fighters_csv
+from boutframe.sources.csv_export import read_csv, read_numbered_csv, write_csv, write_fighters_csv
 from boutframe.sources.csv_reader import Loaded, lay_out_files, read_csv_folder
 from boutframe.sources.store import ExportFolder, publish
 from boutframe.sources.tables import read_table, table_path
@@ -75,3 +75,16 @@ def export_fighters_csv(spark: SparkSession, input_dir: str, output_dir: str | N
     export = ExportFolder(spark, output_folder(spark, output_dir), "fighter_fights_csv")
     folder = export.replace(read_table(spark, input_dir, "fighter_fights"), write_fighters_csv)
     return read_numbered_csv(spark, folder, FIGHTER_CSV_COLUMNS)
+
+
+def export_history_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the raw history as CSV, newest row first, and return what a reader of those files gets."""
+    newest_first = read_table(spark, input_dir, "fights_raw").orderBy(F.desc("row_id")).select(*BOUT_COLUMNS)
+    folder = ExportFolder(spark, output_folder(spark, output_dir), "fights_raw_csv").replace(newest_first, write_csv)
+    return read_numbered_csv(spark, folder, BOUT_COLUMNS)
+
+
+def export_odds_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the odds history as CSV, and return what a reader of those files gets."""
+    export = ExportFolder(spark, output_folder(spark, output_dir), "odds_raw_csv")
+    return read_csv(spark, export.replace(read_table(spark, input_dir, "odds_raw"), write_csv), ODDS_COLUMNS)

@@ -54,12 +54,23 @@ def test_load_odds_csv(result, table):
     assert_same_rows(result("load_odds_csv"), first.values())
 
 
+def as_read_back(row):
+    return {name: None if value in ("", "NA") else value for name, value in row.items()}
+
+
+def numbered(rows, *left_out):
+    return [{"record_no": number} | as_read_back(without(row, *left_out)) for number, row in enumerate(rows, 1)]
+
+
 def test_export_fighters_csv(result, table):
     in_file_order = sorted(table("fighter_fights"), key=lambda row: (-row["fight_pk"], row["side"]))
-    expected = [
-        {"record_no": number} | {
-            name: None if value in ("", "NA") else value for name, value in without(row, "side").items()
-        }
-        for number, row in enumerate(in_file_order, 1)
-    ]
-    assert_same_rows(result("export_fighters_csv"), expected, rel=0)
+    assert_same_rows(result("export_fighters_csv"), numbered(in_file_order, "side"), rel=0)
+
+
+def test_export_history_csv(result, table):
+    in_file_order = sorted(table("fights_raw"), key=lambda row: -row["row_id"])
+    assert_same_rows(result("export_history_csv"), numbered(in_file_order, "row_id", "batch_id"), rel=0)
+
+
+def test_export_odds_csv(result, table):
+    assert_same_rows(result("export_odds_csv"), map(as_read_back, table("odds_raw")))

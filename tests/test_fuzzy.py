@@ -61,7 +61,10 @@ def test_a_long_common_name_is_not_filed_over_and_over(spark):
     opponents = ["".join(chance.choices("abcdefghijklmnopqrst", k=6)) for _ in range(1000)]
     matchups = keys(spark, "key", [f"{'A Very Long Name ' * 4}{opponent}" for opponent in opponents])
     with spark_settings(spark, {MAX_BLOCK_PAIRS: 10_000}):
-        assert candidate_blocks(matchups, matchups, "key", "key").count() < 2 * 1000 * 60
+        filed = candidate_blocks(matchups, matchups, "key", "key")
+    # Two left and eight right pieces lie in the common name. Filing a key once more for each of them gives the
+    # 22 remains of its opponent, and on the right five pieces as well.
+    assert filed.count() <= len(opponents) * (3 + 2 * 22 + 8 * (22 + 5))
 
 
 def test_rows_are_joined_with_their_repeats_and_only_within_equal_columns(spark):
