@@ -16,9 +16,6 @@ from boutframe.scratch import materialize
 MEMORY = 8
 """How many earlier proposals are blended."""
 
-_SETBACK = 4.0
-"""The growth of the squared moves at which blending is deemed to have misled, and starts afresh."""
-
 
 def solve_fixed_point(
     nodes: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float, max_passes: int = 500
@@ -51,8 +48,6 @@ def solve_fixed_point(
 def _add_newest_move(gram: np.ndarray, products: list[float]) -> np.ndarray:
     """The inner products of the remembered moves, newest first."""
     kept = min(len(gram), MEMORY - 1)
-    if kept and products[0] > _SETBACK * gram.diagonal().min():
-        kept = 0
     extended = np.empty((kept + 1, kept + 1))
     extended[1:, 1:] = gram[:kept, :kept]
     extended[0, :] = extended[:, 0] = products[: kept + 1]

@@ -59,3 +59,10 @@ def test_ratings_with_an_unbeaten_regular_and_an_endless_rivalry(spark, name, to
     ]
     found = getattr(ratings, name)(spark.createDataFrame(bouts).coalesce(1))
     assert_same_rows(found, getattr(naive, name)(bouts), rel=tolerance)
+
+
+def test_strengths_converge_when_one_lopsided_pairing_holds_nearly_all_bouts(spark):
+    chance = random.Random(0)
+    meetings = [chance.sample("abcdefghijklmnopqrst", 2) for _ in range(150)] + [["a", "b"]] * 20_000
+    bouts = [{"fighter_a": a, "fighter_b": b, "res_a": "W"} for a, b in meetings]
+    assert_same_rows(ratings.bradley_terry(spark.createDataFrame(bouts)), naive.bradley_terry(bouts), rel=1e-2)
