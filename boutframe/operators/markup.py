@@ -7,8 +7,10 @@ little more than one split by a regular expression.
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import cache, lru_cache
 from itertools import compress
 from typing import NamedTuple
@@ -26,9 +28,12 @@ _TOKEN = re.compile(
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|[a-zA-Z0-9]++;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))")  # not "&copy=1" in a URL
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")  # eight digits are beyond Unicode already
 _SELECTOR_STEP = re.compile(r"([\w-]*)(?:#([\w-]+))?(?:\.([\w-]+))?(:first-child)?")
 
 _MAX_REMEMBERED_TAGS = 2_000  # longer pages are lists, whose layouts seldom recur
+MAX_TABLE_CELLS = 10_000_000
+"""A table whose spans and padding ask for more cells than this is an error, and is never shortened."""
 
 # Element groups of the HTML standard.
 _VOID = "area base br col embed hr img input link meta source track wbr".split()
@@ -39,7 +44,7 @@ _BLOCKS = (
 _SECTIONS = {"caption", "tbody", "tfoot", "thead"}
 _CELLS = {"td", "th"}
 _SCOPE = {"button", "caption", "table", *_CELLS}
-_MAX_COLSPAN = 1000
+BLOCK_LEVEL = {"body", "dd", "dt", "html", "li", "tr", *_BLOCKS, *_SECTIONS, *_SCOPE}
 
 # The open elements that a start tag ends, each with the enclosing elements that shield them from it.
 _PARAGRAPH, _CELL, _ROW = ({"p"}, _SCOPE), (_CELLS, {"table"}), ({"tr"}, {"table"})
@@ -54,7 +59,12 @@ _IMPLIED_ENDS = {
     "table": (({"table"}, {"caption", *_CELLS}), _PARAGRAPH),
     "tr": (_CELL, _ROW),
 }
-_END_TAG_SHIELDS = dict.fromkeys(("table", "tr", *_CELLS, *_SECTIONS), {"table"}) | {"li": {"ol", "ul", *_SCOPE}}
+# The same for end tags. That of an inline element, which is not listed, never ends an open block.
+_END_TAG_SHIELDS = {
+    **dict.fromkeys(BLOCK_LEVEL, _SCOPE),
+    **dict.fromkeys(("table", "tr", *_CELLS, *_SECTIONS), {"table"}),
+    "li": {"ol", "ul", *_SCOPE},
+}
 
 
 class Tag(NamedTuple):
@@ -78,22 +88,52 @@ class Element:
     is_first_child: bool
 
 
+class _OpenElements:
+    """The stack of open elements. Their depths are also kept by name, so no tag has to search the stack."""
+
+    def __init__(self, root: Element):
+        self.stack = [root]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def push(self, element: Element) -> None:
+        self._depths[element.tag.name].append(len(self.stack))
+        self.stack.append(element)
+
+    def close(self, names: Collection[str], shields: Collection[str], at: int) -> None:
+        """End the innermost open element of one of these names, unless a shield is open inside it."""
+        depth = self._innermost(names)
+        if depth and (depth == len(self.stack) - 1 or self._innermost(shields) <= depth):
+            for element in self.stack[depth:]:
+                element.end = at
+                self._depths[element.tag.name].pop()
+            del self.stack[depth:]
+
+    def _innermost(self, names: Collection[str]) -> int:
+        return max((depths[-1] for name in names if (depths := self._depths.get(name))), default=0)
+
+
 class Layout:
-    """The elements that a sequence of tags forms."""
+    """The elements that a sequence of tags forms. ``holders`` has the element around the text after each tag."""
 
     def __init__(self, tags: Sequence[Tag]):
         self.select, self.grid = cache(self._select), cache(self._grid)
+        self.tags = tags
+        self.holders: list[Element] = []
         self._elements: list[Element | None] = [None] * len(tags)
-        self.root = current = newest = Element(Tag(), None, -1, len(tags), False)
+        self.root = newest = Element(Tag(), None, -1, len(tags), False)
+        open_elements = _OpenElements(self.root)
         for at, tag in enumerate(tags):
             if tag.is_end:
-                current = _close(current, (tag.name,), _END_TAG_SHIELDS.get(tag.name, _SCOPE), at)
+                open_elements.close((tag.name,), _END_TAG_SHIELDS.get(tag.name, BLOCK_LEVEL), at)
             elif tag.name:
                 for ended, shields in _IMPLIED_ENDS.get(tag.name, ()):
-                    current = _close(current, ended, shields, at)
-                newest = self._elements[at] = Element(tag, current, at, at, is_first_child=newest is current)
+                    open_elements.close(ended, shields, at)
+                parent = open_elements.stack[-1]
+                newest = self._elements[at] = Element(tag, parent, at, at, is_first_child=newest is parent)
                 if tag.name not in _VOID:
-                    newest.end, current = len(tags), newest
+                    newest.end = len(tags)
+                    open_elements.push(newest)
+            self.holders.append(open_elements.stack[-1])
 
     def _inside(self, containers: Sequence[Element]) -> list[Element]:
         found, reached = [], 0
@@ -122,10 +162,13 @@ class Layout:
         rows: dict[Element, list[Element]] = {}
         for cell in self._inside([table]):
             if cell.tag.name in _CELLS and cell not in nested:
-                rows.setdefault(cell.parent, []).extend([cell] * cell.tag.colspan)
-        width = max(map(len, rows.values()), default=0)
+                rows.setdefault(cell.parent, []).append(cell)
+        width = max((sum(cell.tag.colspan for cell in cells) for cells in rows.values()), default=0)
         data_rows = [cells for cells in rows.values() if any(cell.tag.name == "td" for cell in cells)]
-        return width, [cells + [None] * (width - len(cells)) for cells in data_rows]
+        if width * max(len(data_rows), 1) > MAX_TABLE_CELLS:
+            raise ValueError(f"A table has more than {MAX_TABLE_CELLS:,} cells.")
+        spanned = ([cell for cell in cells for _ in range(cell.tag.colspan)] for cells in data_rows)
+        return width, [cells + [None] * (width - len(cells)) for cells in spanned]
 
 
 class Page(NamedTuple):
@@ -139,7 +182,7 @@ class Page(NamedTuple):
         """All the text inside an element, with entities decoded and white space kept."""
         pieces = self.texts[element.start : element.end]
         joined = "".join(pieces)
-        return "".join(map(html.unescape, pieces)) if "&" in joined else joined
+        return "".join(map(decode_references, pieces)) if "&" in joined else joined
 
     def attribute(self, element: Element, name: str) -> str | None:
         return _attributes(_TAG.fullmatch(self.tags[element.start])[3]).get(name)
@@ -161,6 +204,11 @@ class PageReader:
         return Page(lay_out(tuple(map(self._tag, tags))), tags, texts)
 
 
+def decode_references(text: str) -> str:
+    """Replace character references. A number beyond Unicode, however long, gives U+FFFD."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def selector_steps(selector: str) -> list[tuple[str | None, ...]]:
     """Split a descendant selector whose steps read ``tag#id.class:first-child``, each part being optional."""
     steps = [_SELECTOR_STEP.fullmatch(step) for step in selector.split()]
@@ -172,7 +220,7 @@ def selector_steps(selector: str) -> list[tuple[str | None, ...]]:
 def _attributes(source: str) -> dict[str, str]:
     found = {}
     for name, *value in _ATTRIBUTE.findall(source):
-        found.setdefault(name.lower(), _ENTITY.sub(lambda entity: html.unescape(entity[0]), "".join(value)))
+        found.setdefault(name.lower(), _ENTITY.sub(lambda entity: decode_references(entity[0]), "".join(value)))
     return found
 
 
@@ -181,18 +229,6 @@ def _read_tag(source: str) -> Tag:
         return Tag()
     attributes = _attributes(match[3])
     span = attributes.get("colspan", "").strip()
-    colspan = min(max(int(span), 1), _MAX_COLSPAN) if span.isdecimal() else 1
+    colspan = max(int(Decimal(span)), 1) if span.isdecimal() else 1  # int() alone refuses thousands of digits
     classes = tuple(attributes.get("class", "").split())
     return Tag(match[2].lower(), bool(match[1]), attributes.get("id"), classes, colspan)
-
-
-def _close(current: Element, names: Collection[str], shields: Collection[str], at: int) -> Element:
-    """End the innermost open element of one of these names, if any, and return the element left open."""
-    target = current
-    while target.tag.name not in names:
-        if target.parent is None or target.tag.name in shields:
-            return current
-        target = target.parent
-    while current is not target.parent:
-        current.end, current = at, current.parent
-    return current
