@@ -1,6 +1,7 @@
 """The few file operations that PySpark lacks. They go through Hadoop, and so work wherever Spark can write."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, path = _open(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder and return its full URI."""
     file_system, path = _open(spark, folder)
