@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from boutframe.scratch import materialize
 from boutframe.session import MAX_BROADCAST_KEYS, size_limit
-from boutframe.sources.files import literal_glob
+from boutframe.sources.files import file_size, literal_glob
 from boutframe.sources.tables import table_path
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_TABLE_BYTES = 256 << 20
+_SPLITS_PER_LONG_TASK = 8
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -50,9 +52,16 @@ def page_sources(pages: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Deal a small table of a few files out to all cores before costly work per row. Others are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, key)
+    files = rows.inputFiles()
+    is_small = 0 < len(files) < cores and sum(file_size(rows.sparkSession, file) for file in files) < _SMALL_TABLE_BYTES
+    return rows.repartition(cores, key) if is_small else rows
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Give each task several splits in a row, for work that gets faster as it learns the vocabulary."""
+    rows = spread(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, rows.rdd.getNumPartitions() // _SPLITS_PER_LONG_TASK))
 
 
 def store(rows: DataFrame) -> DataFrame:

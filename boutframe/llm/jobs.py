@@ -6,10 +6,21 @@ spans and files themselves.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutframe.llm import decontamination, exact_dedup, packing, simhash, warc
+from boutframe.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    line_dedup,
+    packing,
+    pii,
+    simhash,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
 from boutframe.llm.corpus import document_texts, read_corpus_table
 from boutframe.scratch import output_folder
 
@@ -40,12 +51,62 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each document's personal data by kind, and list their spans with those of the terms that disclose them."""
+    found = pii.sanitise(read_corpus_table(spark, input_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.ENTITY_KINDS),
+        F.sha2(listed(of_kinds(*pii.ENTITY_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag the documents that hold at least half of a benchmark item, in whatever order."""
     docs, benchmark = (read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark"))
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Remove every line whose words have a Jaccard similarity of 0.8 or more to an earlier line's."""
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, input_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that never saw the labels of the held-out fifth."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(docs, read_corpus_table(spark, input_dir, "labels")))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Train on four fifths of the labels, so that the rest can measure the model."""
+    return toxicity.train(toxicity.label_sentences(docs, labels.where(~_is_held_out())))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say how much of each document lies in 100-byte strings that start earlier too, and digest what is left."""
+    return suffix_dedup.remove_repeats(read_corpus_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC, make the archives seekable, and describe each page as it is read back."""
     folder = output_folder(spark, output_dir)
@@ -54,3 +115,10 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     if damaged := seekable.where("error IS NOT NULL").first():
         raise OSError(f"{damaged.source} was not written whole: {damaged.error}")
     return warc.describe_pages(warc.read_records(warc.read_index(seekable)))
+
+
+def main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract every page's article, with weights learned from the pages whose markup says where theirs is."""
+    pages = read_corpus_table(spark, input_dir, "pages")
+    weights = html_extraction.learn_weights(html_extraction.label_marked_pages(pages))
+    return html_extraction.extract_main_text(pages, weights)

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boutframe.llm.arrays import batch_of
-from boutframe.llm.corpus import document_texts, spread, store
+from boutframe.llm.corpus import document_texts, in_long_tasks, store
 from boutframe.llm.tokens import Encoder, read_tokenizer
 from boutframe.session import shuffle_partitions
 
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 )
-_SPLITS_PER_TASK = 8  # an encoder gets faster as it learns the vocabulary, so it is given several splits in a row
 
 
 def pack_documents(
@@ -47,8 +46,7 @@ def cut_into_pieces(
 
     The checksum is of the ids as little-endian 32-bit numbers, and lets a loader verify what it re-encodes.
     """
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(read_tokenizer(tokenizer_path))
+    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     schema = _PIECE.append(pa.field("ids", pa.list_(pa.int32()))) if with_ids else _PIECE
 
     def pieces_of(doc_id: int, text_ids: np.ndarray) -> Iterator[tuple]:
@@ -63,9 +61,7 @@ def cut_into_pieces(
             encoded = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True)
             yield batch_of([piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids)], schema)
 
-    texts = spread(document_texts(docs))
-    tasks = max(context.defaultParallelism, texts.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return texts.coalesce(tasks).mapInArrow(cut, from_arrow_schema(schema))
+    return in_long_tasks(document_texts(docs)).mapInArrow(cut, from_arrow_schema(schema))
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
