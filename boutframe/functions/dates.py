@@ -37,7 +37,7 @@ def parse_iso_date(text: Column | str) -> Column:
 
 def clock_seconds(clock: Column | str) -> Column:
     """``4:35`` as 275. So is ``04:35:00``, which is what tools that guess types make of that clock."""
-    parts = F.split(first_match(clock, r"\A[0-9]{1,9}:[0-9]{1,2}(?=(?::00)?\z)"), ":").cast("array<bigint>")
+    parts = F.split(first_match(clock, r"\A[0-9]{1,9}:[0-5]?[0-9](?=(?::00)?\z)"), ":").cast("array<bigint>")
     return parts[0] * 60 + parts[1]
 
 

@@ -61,5 +61,6 @@ def to_integer(text: Column | str, kind: str = "int") -> Column:
 
 
 def to_decimal(text: Column | str) -> Column:
-    """A decimal number as a double. Words that a cast would accept, such as ``NaN``, give null."""
-    return first_match(text, _DECIMAL).try_cast("double")
+    """A decimal number as a double. One too large for that gives null, as do words such as ``NaN``."""
+    number = first_match(text, _DECIMAL).try_cast("double")
+    return F.get(F.array_except(F.array(number), F.lit([float("inf"), float("-inf")])), 0)

@@ -75,9 +75,17 @@ def compact_page_store(spark: SparkSession, input_dir: str, output_dir: str | No
     return stored.select("kind", "url", "fetch_id", "fetched_at", "html_sha256", "fetches", "failed", "versions")
 
 
-def html_table_rows(spark: SparkSession, input_dir: str, table: str = "profile_pages") -> DataFrame:
-    """Turn every HTML table of a page store into rows of cell texts, to inspect layouts that no job knows."""
-    return html.table_rows(read_every_page(spark, input_dir, table).select("fetch_id", "html"))
+def html_table_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "profile_pages"
+) -> DataFrame:
+    """Turn every HTML table of a page store into rows of cell texts, to inspect layouts that no job knows.
+
+    A page whose tables are too large to expand goes to ``table_rows_rejects``.
+    """
+    pages = read_every_page(spark, input_dir, table).select("fetch_id", "html")
+    extracted = materialize(html.extract(pages, tables=html.tables()))
+    rejects = extracted.where("error IS NOT NULL").select("fetch_id", "error")
+    return publish(output_dir, table_rows=html.table_rows(extracted), table_rows_rejects=rejects)
 
 
 def html_select_nodes(spark: SparkSession, input_dir: str, selectors: tuple[str, ...] = DEFAULT_SELECTORS) -> DataFrame:

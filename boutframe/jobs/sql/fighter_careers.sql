@@ -1,6 +1,6 @@
 WITH timed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(finish_time, '\d+:\d\d?(:00)?')
+        CASE WHEN regexp_full_match(finish_time, '\d+:[0-5]?\d(:00)?')
              THEN 300 * (round_finished - 1)
                 + 60 * TRY_CAST(split_part(finish_time, ':', 1) AS BIGINT)
                 + TRY_CAST(split_part(finish_time, ':', 2) AS BIGINT)

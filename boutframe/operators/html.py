@@ -81,23 +81,27 @@ def _read_part(page: Page, part: Part) -> Any:
 
 
 def _read_page(source: str | None, parts: Sequence[Part], reader: PageReader) -> list:
-    try:
-        if source is not None:
-            page = reader.read(source)
-            return [_read_part(page, part) for part in parts]
-    except ValueError:  # Python refuses to convert numbers with thousands of digits
-        pass
-    return [None] * len(parts)
+    """The value of each part, and then what went wrong, if anything."""
+    values = [None] * (len(parts) + 1)
+    if source is not None:
+        page = reader.read(source)
+        for place, part in enumerate(parts):
+            try:
+                values[place] = _read_part(page, part)
+            except ValueError as failure:
+                values[-1] = str(failure)
+    return values
 
 
 def extract(pages: DataFrame, **parts: Part) -> DataFrame:
-    """Replace the ``html`` column by one column per part, reading each page once.
+    """Replace the ``html`` column by one column per part and an ``error``, reading each page once.
 
-    All parts are null where the page is null or unreadable, so one bad page never stops a job. Spark cannot
-    prune or filter through this step: select the rows and columns that are needed first.
+    All parts of a null page are null. So is a part that cannot be read, and ``error`` then says why; one bad page
+    never stops a job. Spark cannot prune or filter through this step: select the rows and columns first.
     """
     kept = [field for field in pages.schema if field.name != "html"]
-    schema = StructType(kept + [StructField(name, part.data_type) for name, part in parts.items()])
+    added = [*(StructField(name, part.data_type) for name, part in parts.items()), StructField("error", StringType())]
+    schema = StructType(kept + added)
     wanted = list(parts.values())
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +109,8 @@ def extract(pages: DataFrame, **parts: Part) -> DataFrame:
         for batch in batches:
             values = [_read_page(source.as_py(), wanted, reader) for source in batch["html"]]
             columns = [batch[field.name] for field in kept]
-            for place, part in enumerate(wanted):
-                columns.append(pa.array([row[place] for row in values], to_arrow_type(part.data_type)))
+            for place, field in enumerate(added):
+                columns.append(pa.array([row[place] for row in values], to_arrow_type(field.dataType)))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return pages.mapInArrow(read_batches, schema)
@@ -127,7 +131,7 @@ def select_nodes(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
     return nodes.select(*kept, "selector", "pos", squish("node.text").alias("node_text"), "node.href")
 
 
-def table_rows(pages: DataFrame) -> DataFrame:
-    """``(..., table_no, row_pos, cells)`` for each data row of each of a page's :func:`tables`."""
-    numbered = explode_numbered(extract(pages, tables=tables()), "tables", "table_no", "table")
-    return explode_numbered(numbered, "table.rows", "row_pos", "cells").drop("tables", "table")
+def table_rows(extracted: DataFrame) -> DataFrame:
+    """``(..., table_no, row_pos, cells)`` for each data row in an extracted column named :func:`tables`."""
+    numbered = explode_numbered(extracted, "tables", "table_no", "table")
+    return explode_numbered(numbered, "table.rows", "row_pos", "cells").drop("tables", "table", "error")

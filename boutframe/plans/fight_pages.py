@@ -94,6 +94,7 @@ def _has_statistics(table: str) -> Column:
 def _reason(table: str) -> Column:
     return (
         F.when(F.col("failed"), "no_page")
+        .when(F.isnull(table) & F.isnotnull("error"), "unreadable")
         .when(F.isnull(table), "no_table")
         .when(~_has_statistics(table), "bad_table")
         .when(~F.col("has_details"), "no_details")

@@ -63,7 +63,11 @@ def read_profiles(profile_pages: DataFrame) -> DataFrame:
     """
     pages = html.extract(profile_pages.selectExpr("url AS profile_url", "html"), odds=ODDS_TABLE)
     rows = F.col("odds.rows")
-    reason = F.when(F.isnull("odds"), "no_table").when(F.array_size(rows) % ROWS_PER_LISTING != 0, "ragged_table")
+    reason = (
+        F.when(F.isnotnull("error"), "unreadable")
+        .when(F.isnull("odds"), "no_table")
+        .when(F.array_size(rows) % ROWS_PER_LISTING != 0, "ragged_table")
+    )
 
     def listing(start: Column) -> Column:
         values = {name: F.get(rows[start + row], cell) for name, (row, cell) in LISTING_CELLS.items()}

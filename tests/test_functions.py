@@ -38,12 +38,18 @@ CASES = {
     ),
     "all_ordinals": (lambda value: dates.parse_ordinal_date(value, True), {"Oct 22nd 2022": date(2022, 10, 22)}),
     "parse_iso_date": (dates.parse_iso_date, {"2016-02-29": date(2016, 2, 29), "2015-02-29": None, "2016-02": None}),
-    "clock_seconds": (dates.clock_seconds, {"4:35": 275, "04:35:00": 275, "5:00": 300, "4:35:10": None, "--": None}),
+    "clock_seconds": (
+        dates.clock_seconds,
+        {"4:35": 275, "04:35:00": 275, "5:00": 300, "4:35:10": None, "4:75": None, "--": None},
+    ),
     "parse_landed_of": (
         lambda value: F.array(*bouts.parse_landed_of(value)),
         {"12 of 30": [12, 30], "12  of  30": [12, 30], "12": [12, None], "1 of 2 of 3": [1, None], "--": [None, None]},
     ),
-    "parse_percent": (bouts.parse_percent, {"57%": 57 * 0.01, "12.5 %": 0.125, "5%%": None, "---": None}),
+    "parse_percent": (
+        bouts.parse_percent,
+        {"57%": 57 * 0.01, "12.5 %": 0.125, "5%%": None, "1e999%": None, "---": None},
+    ),
     "method_family": (bouts.method_family, {"KO/TKO": "KO/TKO", "TKO - Doctor's Stoppage": "TKO"}),
     "opposite_result": (bouts.opposite_result, {"W": "L", "L": "W", "D": "D", "N": "D", None: "D"}),
     "win_label": (bouts.win_label, {"W": 1, "L": 0, "D": 0, "w": 0, None: None}),
