@@ -16,7 +16,7 @@ from boutframe.scratch import materialize
 from boutframe.session import MAX_GROUP_ROWS, shuffle_partitions, size_limit
 
 
-def oversized_keys(rows: DataFrame, key: str) -> list:
+def oversized_keys(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> list:
     """The keys, null included, that have more rows than the set limit and than an average shuffle partition.
 
     There are fewer such keys than shuffle partitions, so only that many of the largest groups are fetched.
@@ -24,8 +24,9 @@ def oversized_keys(rows: DataFrame, key: str) -> list:
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     large = F.when(F.col("count") > size_limit(spark, MAX_GROUP_ROWS), F.struct(key))
-    sizes = rows.groupBy(key).count().groupBy(large.alias("large")).agg(F.sum("count").alias("size"))
-    groups = sizes.orderBy(F.desc("size")).take(partitions + 1)  # all small groups count as one
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    pooled = sizes.groupBy(large.alias("large")).agg(F.sum("count").alias("size"))
+    groups = pooled.orderBy(F.desc("size")).take(partitions + 1)  # all small groups count as one
     total = sum(size for _, size in groups)
     return [large[key] for large, size in groups if large is not None and size * partitions > total]
 
@@ -43,9 +44,12 @@ class OrderedGroups:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Self:
-        """Group the rows. ``order`` must have no ties within a group, and ``rows`` is read more than once."""
-        large = oversized_keys(rows, key)
+    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str], sizes: DataFrame | None = None) -> Self:
+        """Group the rows. ``order`` must have no ties within a group, and ``rows`` is read more than once.
+
+        One reading is spared by giving the ``count`` of each key as ``sizes``.
+        """
+        large = oversized_keys(rows, key, sizes)
         if not large:
             return cls(key, order, rows)
         named = [value for value in large if value is not None]
@@ -64,15 +68,17 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.sliced.drop("_slice", "_place"))
 
-    def rows_with_table_sums(self, **amounts: Column) -> DataFrame:
+    def rows_with_table_sums(self, totals: DataFrame | None = None, **amounts: Column) -> DataFrame:
         """The rows with sums that run on through all groups in key order, nulls first. 1 gives row numbers.
 
         Each group is summed by itself, on top of the total of all smaller keys. Only those totals meet in one
-        task and are broadcast, so the key must have a bounded number of values, as calendar days do.
+        task and are broadcast, so the key must have a bounded number of values, as calendar days do. Giving
+        the ``totals`` spares a reading of the rows.
         """
         smaller_keys = Window.orderBy(self.key).rowsBetween(Window.unboundedPreceding, -1)
         starts = [F.zeroifnull(F.sum(name).over(smaller_keys)).alias(name) for name in amounts]
-        totals = self.rows().groupBy(self.key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        if totals is None:
+            totals = self.rows().groupBy(self.key).agg(*(F.sum(each).alias(name) for name, each in amounts.items()))
         offsets = totals.select(F.col(self.key).alias("_group"), F.struct(*starts).alias("_offset"))
         return (
             self.with_running_sums(**amounts)
@@ -159,5 +165,11 @@ class OrderedGroups:
         return Window.partitionBy(self.key, "_slice").orderBy("_place")
 
 
+def number_rows(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 by a key with a bounded number of values, nulls first, and then by ``order``."""
+    sizes = materialize(rows.groupBy(key).count())
+    return OrderedGroups.of(rows, key, order, sizes).rows_with_table_sums(sizes.toDF(key, name), **{name: F.lit(1)})
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boutframe.functions.bouts import accuracy, division, method_family, scheduled_rounds
 from boutframe.functions.dates import parse_long_date
 from boutframe.functions.odds import matchup_key
-from boutframe.operators.ordered import OrderedGroups
+from boutframe.operators.ordered import number_rows
 from boutframe.schemas import FIGHTER_COLUMNS, SIDE_FIELDS, SIDES, SUMMARY_COLUMNS
 
 MISSING_REFEREE = "Missing"
@@ -51,8 +51,8 @@ def clean_fights(history: DataFrame, keep_light_heavyweight: bool = False) -> Da
     The key is a rank, so a card that is stored late renumbers every later bout. ``row_id`` never changes.
     """
     columns = ["rounds" if name == "time_format" else name for name in SUMMARY_COLUMNS]
-    by_date = OrderedGroups.of(clean_values(history, keep_light_heavyweight), "fight_date", ["row_id"])
-    return by_date.rows_with_table_sums(fight_pk=F.lit(1)).select("row_id", "fight_pk", "fight_date", *columns)
+    numbered = number_rows(clean_values(history, keep_light_heavyweight), "fight_date", ["row_id"], "fight_pk")
+    return numbered.select("row_id", "fight_pk", "fight_date", *columns)
 
 
 def fighter_rows(bouts: DataFrame) -> DataFrame:

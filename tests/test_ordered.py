@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boutframe.operators.ordered import OrderedGroups, oversized_keys
+from boutframe.operators.ordered import OrderedGroups, number_rows, oversized_keys
 from tests.helpers import assert_same_rows
 
 
@@ -39,7 +39,7 @@ def test_slices_agree_with_whole_windows(spark, split_everything, sizes):
     )
 
     numbered = rows.withColumn("number", F.row_number().over(Window.orderBy("key", F.desc("time"))))
-    assert_same_rows(groups.rows_with_table_sums(number=F.lit(1)), numbered)
+    assert_same_rows(number_rows(rows, "key", [F.desc("time")], "number"), numbered)
 
 
 def test_only_groups_larger_than_an_average_partition_are_sliced(spark, split_everything):
