@@ -5,7 +5,7 @@ a file with quoted line breaks in a single task. So the files are read as lines,
 lines are put together into numbered records with windows.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from boutframe.functions.dates import parse_iso_date
 from boutframe.functions.text import to_decimal, to_integer
+from boutframe.operators.joins import lookup
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.schemas import Columns
 from boutframe.scratch import materialize
@@ -45,30 +46,43 @@ class Loaded(NamedTuple):
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, columns: Columns, renames: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Columns,
+    renames: Mapping[str, str] | None = None,
+    required: Sequence[str] = (),
 ) -> Loaded:
     """Read every file of a folder into the given columns, after ``file_name``, ``record_no`` and ``record``.
 
-    Columns are found by header name, ignoring case and after any ``renames``. Unknown ones are dropped, while
-    absent ones and values that do not fit their type are null. A record with more or fewer fields than its
-    header is set aside.
+    Columns are found by header name, ignoring case. ``renames`` give headings that stand for a column where the
+    file lacks it. Unknown columns are dropped, while absent ones and values that do not fit their type are null.
+
+    A record with more or fewer fields than its header is set aside, as is a line whose quote is never closed. A file
+    without all ``required`` columns is refused whole: its header is set aside as record 0, with what it lacks.
     """
     records = materialize(_read_records(spark, folder))
 
     def column_name(heading: Column) -> Column:
-        renamed = (F.when(F.lower(heading) == old.lower(), new) for old, new in (renames or {}).items())
-        return F.coalesce(*renamed, F.lower(heading))
-
-    header = F.transform("fields", column_name)
-    headers = records.where(F.col("record_no") == 0).select("file_name", header.alias("header"))
-    body = records.where(F.col("record_no") > 0).join(headers, "file_name")
+        stands_for = (renames or {}).items()
+        renamed = (F.when((heading == old.lower()) & ~F.array_contains("header", new), new) for old, new in stands_for)
+        return F.coalesce(*renamed, heading)
+
+    headers = (
+        records.where(F.col("record_no") == 0)
+        .withColumn("header", F.transform("fields", lambda heading: F.coalesce(F.lower(heading), F.lit(""))))
+        .withColumn("header", F.transform("header", column_name))
+        .withColumn("lacks", F.array_except(F.lit(list(required)), F.coalesce("header", F.array())))
+    )
+    accepted = headers.where("size(lacks) = 0").select("file_name", "header")
+    body = records.where(F.col("record_no") > 0).join(accepted, "file_name")
     fits = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
 
     position = ["file_name", "record_no", "record"]
-    return Loaded(
-        _with_typed_columns(body.where(fits), columns).select(*position, *columns),
-        body.where(~fits).select(*position, F.lit("field_count").alias("reason")),
-    )
+    quarantine = body.where(~fits).selectExpr(*position, "if(fields IS NULL, 'open_quote', 'field_count') AS reason")
+    if required:
+        refused = headers.where("size(lacks) > 0").selectExpr(*position, "'lacks ' || array_join(lacks, ', ')")
+        quarantine = quarantine.union(refused)
+    return Loaded(_with_typed_columns(body.where(fits), columns).select(*position, *columns), quarantine)
 
 
 def _with_typed_columns(records: DataFrame, columns: Columns) -> DataFrame:
@@ -97,13 +111,22 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     # line is an anchor, and from there on each line that leaves a quote open flips the state.
     leaves_open = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
     stays_open = ~line.contains('"') | ~F.concat(F.lit('"'), line).rlike(_WHOLE_RECORD)
-    lines = lines.withColumns({"flip": leaves_open.cast("int"), "is_anchor": leaves_open == stays_open})
+    lines = materialize(
+        lines.withColumns(
+            {"flip": leaves_open.cast("int"), "is_anchor": leaves_open == stays_open, "can_close": ~stays_open}
+        )
+    )
+    # From the last line that could close a quote, every line is a record: a quote opened there never closes.
+    last_closers = lines.where("can_close").groupBy("file_name").agg(F.max("place").alias("last_closer"))
+    is_in_tail = F.isnull("last_closer") | (F.col("place") >= F.col("last_closer"))
+    sizes = lines.groupBy("file_name").count()
+    lines = lookup(lines, last_closers, "file_name", "left").withColumn("is_in_tail", is_in_tail).drop("last_closer")
 
     flips_at_anchor = F.when(F.col("is_anchor"), F.col("flips") - F.col("flip")).otherwise(0)
-    ends_record = (F.col("flips") - F.col("flips_at_anchor")) % 2 == 0
+    ends_record = F.col("is_in_tail") | ((F.col("flips") - F.col("flips_at_anchor")) % 2 == 0)
     is_empty = ends_record & line.isin("", "\r")
     numbered = (
-        OrderedGroups.of(lines, "file_name", ["place"])
+        OrderedGroups.of(lines, "file_name", ["place"], sizes)
         .with_running_sums(flips=F.col("flip"))
         .with_running_maxima(flips_at_anchor=flips_at_anchor)
         .with_running_sums(records_ended=(ends_record & ~is_empty).cast("int"))

@@ -22,7 +22,7 @@ def test_headers_drift_and_broken_records_are_set_aside(spark, tmp_path):
     files = {
         "a": '\N{BYTE ORDER MARK}COUNT,extra,Name\r\n1,x,"Lee, ""Ann""\r\n\r\nJr."\r\n'
         '\r\n2,x\r\n1.5,x, "NA" \r\n3,x,C:\\',
-        "b": '\nname\n5\'9" tall\n""\ntoo,long\n"never closed\nlost',
+        "b": '\nname\n5\'9" tall\n""\ntoo,long\n"never closed\nkept\n\n""\n"",""',
         "c": "",
         "d": "name,count\n",
     }
@@ -33,14 +33,24 @@ def test_headers_drift_and_broken_records_are_set_aside(spark, tmp_path):
         ("a", 4, "C:\\", 3),
         ("b", 1, "5'9\" tall", None),
         ("b", 2, None, None),
+        ("b", 5, "kept", None),
+        ("b", 6, None, None),
     ]
     assert values(quarantine, "file_name", "record_no", "record") == [
         ("a", 2, "2,x"),
         ("b", 3, "too,long"),
-        ("b", 4, '"never closed\nlost'),
+        ("b", 4, '"never closed'),
+        ("b", 7, '"",""'),
     ]
 
 
+def test_a_record_that_is_cut_off_inside_a_quote_costs_no_other(spark, tmp_path, split_everything):
+    lines = ["name,count", '"two\nlines",1', '"cut o', *(f"name,{number}" for number in range(3, 5003))]
+    rows, quarantine = load(spark, tmp_path, {"a": "\n".join(lines)})
+    assert values(rows, "record_no", "count") == [(number, number) for number in (1, *range(3, 5003))]
+    assert values(quarantine, "record_no", "record", "reason") == [(2, '"cut o', "open_quote")]
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, split_everything):
     chance, text = random.Random(0), io.StringIO()
     records = [("".join(chance.choices('ab,"\n', k=chance.randint(1, 12))), number) for number in range(1, 2000)]
