@@ -53,7 +53,13 @@ def form_increment(spark: SparkSession, input_dir: str, output_dir: str | None =
     return changes
 
 
-def model_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    all_ordinals: bool = False,
+    chronological_ties: bool = False,
+) -> DataFrame:
     """Build the model table: each bout with its matched odds, both fighters' form and whether side a won.
 
     Bouts without exactly one row per side cannot be modelled, and go to the table ``unpaired_bouts``.
@@ -61,7 +67,7 @@ def model_table(spark: SparkSession, input_dir: str, output_dir: str | None = No
     fighter_fights, odds_raw = read_tables(spark, input_dir, "fighter_fights", "odds_raw")
     return publish(
         output_dir,
-        model_table=model_tables.model_table(fighter_fights, odds_raw),
+        model_table=model_tables.model_table(fighter_fights, odds_raw, all_ordinals, chronological_ties),
         unpaired_bouts=cleaning.unpaired_bouts(fighter_fights),
     )
 

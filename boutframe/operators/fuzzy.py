@@ -71,8 +71,8 @@ def near_pairs(
 ) -> DataFrame:
     """The distinct pairs of keys within two edits, as ``(*on, left_key, right_key, distance)``.
 
-    The ``on`` columns must be equal as well, and nulls match nothing. Both tables are read more than once. A
-    right key costs about three times as much as a left one, so the table with more keys belongs on the left.
+    The ``on`` columns must be equal as well, and nulls match nothing. Each table is read once. A right key
+    costs about three times as much as a left one, so the table with more keys belongs on the left.
     """
     filed = candidate_blocks(left, right, left_key, right_key, on)
     lefts = filed.where("is_left").selectExpr("block", *on, f"text AS {left_key}", "parity AS left_parity")
@@ -112,7 +112,7 @@ def candidate_blocks(
     """Each distinct key as ``text``, once per ``block`` that it belongs to. Any two near texts share a block."""
 
     def texts(rows: DataFrame, key: str, is_left: bool) -> DataFrame:
-        return rows.select(*on, F.col(key).alias("text")).dropna().distinct().withColumn("is_left", F.lit(is_left))
+        return rows.select(*on, F.col(key).alias("text")).dropna().withColumn("is_left", F.lit(is_left))
 
     one_crowded_block = {
         "parity": character_parity(F.col("text")),
@@ -121,14 +121,15 @@ def candidate_blocks(
         "width": F.lit(None).cast("int"),
         "is_crowded": F.lit(True),
     }
-    filed = texts(left, left_key, True).union(texts(right, right_key, False)).withColumns(one_crowded_block)
+    keys = texts(left, left_key, True).union(texts(right, right_key, False)).distinct()
+    filed = materialize(keys.withColumns(one_crowded_block))
     allowed_pairs = size_limit(filed.sparkSession, MAX_BLOCK_PAIRS)
     while True:
         filed = _file_again(filed)
         crowded = _blocks_above(filed, allowed_pairs * _CROWDED_SHARE)
         if crowded.agg(F.zeroifnull(F.sum("pairs"))).first()[0] <= allowed_pairs:
             return filed.withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
-        filed = _cut_shared_parts(filed, crowded)
+        filed = materialize(_cut_shared_parts(filed, crowded))
 
 
 def _file_again(filed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from boutframe.functions.bouts import win_label
 from boutframe.functions.odds import parse_moneyline
 from boutframe.operators.fuzzy import near_pairs
 from boutframe.plans import form, odds
-from boutframe.plans.cleaning import pair_fighters, side_by_side
+from boutframe.plans.cleaning import bout_facts, pair_fighters, side_by_side
 from boutframe.schemas import METRICS
 from boutframe.scratch import materialize
 
@@ -16,6 +16,9 @@ PRICE_COLUMNS = ("fighter_a_ml", "fighter_b_ml")
 EXPERIENCE_COLUMNS = ("prior_bouts_a", "prior_bouts_b")
 FORM_COLUMNS = tuple(f"{metric}_{side}" for side in "ab" for metric in METRICS)
 
+FORM_TOLERANCE = 1e-6
+"""Two form values that are no further apart count as the same."""
+
 
 def _with_form(bouts: DataFrame, form_rows: DataFrame, *per_side: str) -> DataFrame:
     """Add both sides' form and the label ``res``. Form is wide, so it joins last, on the bout's own key."""
@@ -24,17 +27,40 @@ def _with_form(bouts: DataFrame, form_rows: DataFrame, *per_side: str) -> DataFr
     return both.withColumn("res", win_label(F.col("res_a"))).selectExpr("* EXCEPT (form_a, form_b)", *metrics)
 
 
-def model_table(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
+def model_table(
+    fighter_fights: DataFrame, odds_raw: DataFrame, all_ordinals: bool = False, chronological_ties: bool = False
+) -> DataFrame:
     """One row per bout and odds match, with both fighters' form and ``res`` = 1 where side a won.
 
     Matching can repeat or drop a bout, and form can see other bouts of the same night.
     :func:`point_in_time_table` does neither.
     """
-    matched = odds.match_odds(materialize(pair_fighters(fighter_fights)), odds_raw)
-    bouts = _with_form(matched, form.packed_form(fighter_fights))
+    matched = odds.match_odds(materialize(pair_fighters(fighter_fights)), odds_raw, all_ordinals)
+    bouts = _with_form(matched, form.packed_form(fighter_fights, chronological_ties))
     return bouts.select("fight_pk", "res", *NAME_COLUMNS, *PRICE_COLUMNS, *FORM_COLUMNS)
 
 
+def corrected_bouts(
+    old_fighters: DataFrame, old_table: DataFrame, new_fighters: DataFrame, new_table: DataFrame
+) -> DataFrame:
+    """The bouts whose division, number of model rows or form differs once one night's bouts are taken in order."""
+
+    def per_bout(fighters: DataFrame, table: DataFrame, version: str) -> DataFrame:
+        both_forms = side_by_side(form.packed_form(fighters, chronological_ties=version == "new"), ["form"])
+        bouts = bout_facts(fighters).join(both_forms, "fight_pk")
+        return bouts.join(table.groupBy("fight_pk").count(), "fight_pk", "left").select(
+            "fight_pk",
+            F.col("weight_class").alias(f"{version}_division"),
+            F.zeroifnull("count").alias(f"{version}_model_rows"),
+            F.concat("form_a", "form_b").alias(f"{version}_form"),
+        )
+
+    compared = per_bout(old_fighters, old_table, "old").join(per_bout(new_fighters, new_table, "new"), "fight_pk")
+    changes = f"size(filter(old_form, (value, at) -> abs(value - new_form[at]) > {FORM_TOLERANCE})) AS form_changes"
+    report = compared.selectExpr("fight_pk", "old_division", "new_division", "old_model_rows", "new_model_rows", changes)
+    return report.where("old_division != new_division OR old_model_rows != new_model_rows OR form_changes > 0")
+
+
 def with_prior_form(bouts: DataFrame, fighter_fights: DataFrame) -> DataFrame:
     """Add to each bout the label ``res``, and what was known of both its fighters before its date."""
     return _with_form(bouts, form.packed_form_before_date(fighter_fights), "prior_bouts")
@@ -61,8 +87,8 @@ def upcoming_matchups(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFra
     listed = announced.select(F.explode(F.array(*NAME_COLUMNS)).alias("listed"))
     nearest = F.min_by("fighter", F.struct("distance", "fighter")).alias("fighter")
     resolved = materialize(near_pairs(fighter_fights, listed, "fighter", "listed").groupBy("listed").agg(nearest))
-    their_bouts = fighter_fights.join(resolved, "fighter", "left_semi")
-    present = form.present_form(form.merge_recent_bouts(form.as_recent_bouts(their_bouts)))
+    # Reducing before the join leaves one row of a very common name, whatever the session does about skew.
+    present = form.present_form(form.merge_recent_bouts(form.as_recent_bouts(fighter_fights)))
     known = materialize(resolved.join(present, "fighter", "left").select("listed", "fighter", "bouts", *METRICS))
 
     for side in "ab":

@@ -38,7 +38,8 @@ def clean_odds(odds_raw: DataFrame, all_ordinals: bool = False) -> DataFrame:
 
 def _keyed_listings(odds_raw: DataFrame, all_ordinals: bool = False) -> DataFrame:
     key = matchup_key("fighter_a", "fighter_b").alias("odds_matchup")
-    return clean_odds(odds_raw, all_ordinals).select(key, "card", "odds_date", "fighter_a_odds", "fighter_b_odds")
+    cleaned = clean_odds(odds_raw, all_ordinals)
+    return materialize(cleaned.select(key, "card", "odds_date", "fighter_a_odds", "fighter_b_odds"))
 
 
 def odds_candidates(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
@@ -104,13 +105,27 @@ def match_odds_best(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     return lookup(bouts, best_offers(bouts, odds_raw), ["fight_date", "matchup"], "left")
 
 
+def listings_per_bout(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
+    """``(fight_pk, listings)``: how many :func:`match_odds` would attach; null for a bout that it would drop.
+
+    Listings are counted per matchup and date before they meet the bouts, so the matches are never built.
+    """
+    listings = _keyed_listings(odds_raw)
+    pairs = near_pairs(bouts, listings, "matchup", "odds_matchup")
+    near = lookup(pairs, listings.groupBy("odds_matchup", "odds_date").count(), "odds_matchup")
+    counts = materialize(near.groupBy("matchup", "odds_date").agg(F.sum("count").alias("count")))
+    dated = counts.selectExpr("matchup", "odds_date AS fight_date", "count AS dated")
+    undated = counts.groupBy("matchup").agg(F.expr("sum(if(odds_date IS NULL, count, 0)) AS undated"))
+    counted = lookup(bouts.join(dated, ["matchup", "fight_date"], "left"), undated, "matchup", "left")
+    return counted.selectExpr("fight_pk", "if(undated IS NULL, 0, nullif(undated + zeroifnull(dated), 0)) AS listings")
+
+
 def match_coverage(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     """Per season, how :func:`match_odds` treats the bouts, and how many :func:`match_odds_best` prices."""
-    matches = match_odds(bouts, odds_raw).groupBy("fight_pk").agg(F.count("distance").alias("listings"))
     listings = F.col("listings")
     return (
         match_odds_best(bouts, odds_raw)
-        .join(matches, "fight_pk", "left")
+        .join(listings_per_bout(bouts, odds_raw), "fight_pk")
         .groupBy(F.year("fight_date").alias("season"))
         .agg(
             F.count("*").alias("bouts"),
