@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from boutframe.catalog import JOBS
-from boutframe.session import build_session
+from boutframe.session import TABLE_VERSION, build_session
 from boutframe.sources.store import publish
 
 
@@ -29,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--output", required=True, help="the folder of the output tables")
+        command.add_argument("--table-version", choices=("delivered", "stored"), help="if the input has a table twice")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "input_dir", "output_dir"):
                 _add_option(command, parameter)
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     job, spark = JOBS[name], build_session(f"boutframe {name}")
+    if version := options.pop("table_version"):
+        spark.conf.set(TABLE_VERSION, version)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, input_dir, output_dir, **options)
     else:

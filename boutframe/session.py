@@ -27,6 +27,9 @@ MAX_BLOCK_PAIRS = "spark.boutframe.maxBlockPairs"
 MAX_BROADCAST_KEYS = "spark.boutframe.maxBroadcastKeys"
 """A list of wanted keys is broadcast up to this length."""
 
+TABLE_VERSION = "spark.boutframe.tableVersion"
+"""Which to read where an input folder has a table both as ``delivered`` and as ``stored`` by a job."""
+
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 25_000, MAX_BLOCK_PAIRS: 50_000_000, MAX_BROADCAST_KEYS: 500_000}
 
 

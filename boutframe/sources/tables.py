@@ -1,12 +1,13 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one input folder.
 
-Where a job has stored its own version of a table in that folder, this is read instead. So one job's output
-folder can be the next one's input, and a single folder can serve as both.
+A job may have stored its own version of a table in that folder, so one job's output folder can be the next one's
+input, and a single folder can serve as both. :func:`stored_version` decides which version every reader gets.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boutframe.schemas import PAGE_KINDS, TABLES, ddl
+from boutframe.session import TABLE_VERSION
 from boutframe.sources import files
 from boutframe.sources.store import AppendTable, SnapshotTable
 
@@ -22,9 +23,28 @@ def stored_table(spark: SparkSession, folder: str, name: str) -> AppendTable | S
     return _MAINTAINED[name](spark, folder, name, TABLES[name])
 
 
+def stored_version(spark: SparkSession, input_dir: str, name: str) -> AppendTable | SnapshotTable | None:
+    """The stored table if that is the one to read, and None if the delivered one is.
+
+    A stored history extends the delivered one, and is read unless the session says otherwise. A rebuilt fighter
+    table may hold other bouts than a delivered one, so between those two the session has to choose.
+    """
+    if name not in _MAINTAINED or not (stored := stored_table(spark, input_dir, name)).exists():
+        return None
+    if not files.exists(spark, table_path(input_dir, name)):
+        return stored
+    choice = spark.conf.get(TABLE_VERSION, None if name == "fighter_fights" else "stored")
+    if choice not in ("stored", "delivered"):
+        raise ValueError(
+            f"{input_dir} has a delivered {name}.parquet and a stored {name}, whose rows may differ. "
+            f"Choose 'delivered' or 'stored' with --table-version or the setting {TABLE_VERSION}."
+        )
+    return stored if choice == "stored" else None
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read a table with its fixed schema. With ``missing_ok``, one that does not exist is empty."""
-    if name in _MAINTAINED and (stored := stored_table(spark, input_dir, name)).exists():
+    if stored := stored_version(spark, input_dir, name):
         return stored.read()
     if missing_ok and not files.exists(spark, table_path(input_dir, name)):
         return spark.createDataFrame([], ddl(TABLES[name]))
@@ -41,10 +61,14 @@ def read_page_stores(spark: SparkSession, input_dir: str, missing_ok: bool = Fal
 
 
 def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream that picks up the files added to its folder."""
+    """Read a table as a stream that picks up the files added to its folder. Each new snapshot arrives whole."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if stored := stored_version(spark, input_dir, name):
+        writes = stored.folders() if isinstance(stored, AppendTable) else [stored.newest_folder()]
+        names = ",".join(folder.rpartition("/")[2] for folder in writes)
+        return reader.parquet(f"{files.literal_glob(stored.path)}/{{{names}}}")
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(files.literal_glob(input_dir), f"{{{name}}}"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boutframe.plans import form
 from boutframe.scratch import output_folder
 from boutframe.sources.store import MergeTable
-from boutframe.sources.tables import read_stream
+from boutframe.sources.tables import read_stream, stored_version
 from boutframe.streaming.runner import for_each_batch
 
 
@@ -15,14 +15,18 @@ def stream_current_form(
     """Keep every fighter's present form up to date as bouts arrive, late ones included.
 
     A fighter's state is a count and three bouts. It is merged in a stored table, because a stateful function
-    would be handed all of a very common name's rows in one task.
+    would be handed all of a very common name's rows in one task. A rebuilt fighter table repeats all earlier
+    bouts, so each version of it is followed from the start.
     """
     output_dir = output_folder(spark, output_dir)
-    table = MergeTable(spark, output_dir, "recent_bouts", form.merge_recent_bouts)
+    rebuilt = stored_version(spark, input_dir, "fighter_fights")
+    suffix = f"_{rebuilt.version()}" if rebuilt else ""
+    table = MergeTable(spark, output_dir, f"recent_bouts{suffix}", form.merge_recent_bouts)
 
     def store(rows: DataFrame, label: str) -> None:
         if table.last_label() != label:  # counts add up, so a batch that comes again must be skipped
             table.upsert(form.merge_recent_bouts(form.as_recent_bouts(rows)), label)
 
-    for_each_batch(read_stream(spark, input_dir, "fighter_fights", files_per_batch), output_dir, "current_form", store)
+    arriving = read_stream(spark, input_dir, "fighter_fights", files_per_batch)
+    for_each_batch(arriving, output_dir, f"current_form{suffix}", store)
     return form.present_form(table.read())
