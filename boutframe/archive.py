@@ -4,10 +4,13 @@ Every step can be stopped at any point and simply run again. The history is its
 done, and each derived table is labelled with the version of the history that it was built from.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
+from boutframe.operators.joins import new_rows
 from boutframe.plans import cleaning, ingest, model_tables, odds_pages
 from boutframe.scratch import materialize
 from boutframe.sources.csv_export import write_fighters_csv
@@ -33,6 +36,7 @@ class Archive:
         self.history = stored_table(spark, output_dir, "fights_raw")
         self.rejects = MergeTable(spark, output_dir, "ingest_rejects", newest_write_wins("stage", "url"))
         self.run_log = AppendTable(spark, output_dir, "run_log")
+        self.run_counts = SnapshotTable(spark, output_dir, "run_counts")
         self.fighters = stored_table(spark, output_dir, "fighter_fights")
         self.fighters_csv = ExportFolder(spark, output_dir, "fighter_fights_csv")
         self.odds = stored_table(spark, output_dir, "odds_raw")
@@ -49,29 +53,52 @@ class Archive:
 
     def add(self, harvest: ingest.Harvest) -> None:
         """Record the failures that are new, and add the bouts, if there are any, as the next batch."""
-        # The failures go first: once a card has a stored bout, no later run would come across them again.
-        if not self.rejects.exists():
-            self.rejects.upsert(harvest.rejects)
-        elif not (news := harvest.rejects.subtract(self.rejects.read())).isEmpty():
-            self.rejects.upsert(news)
+        self._add_rejects(harvest.rejects)
+        if not harvest.bouts.isEmpty():
+            self._add_bouts(harvest.bouts)
+
+    def run(
+        self, harvest: ingest.Harvest, counts: DataFrame, batch: str = "", rebuild: Callable[[], object] | None = None
+    ) -> None:
+        """:meth:`add` a harvest, ``rebuild`` what depends on it, and log the run exactly once.
+
+        Once its bouts are in the history, a run can no longer be counted again. So the counts are stored before
+        them, and a restart that finds nothing more to add logs those. A stream's ``batch`` that comes again after
+        it was logged is no new run.
+        """
+        was_stopped = self._run_label() in self.history.labels()
+        is_logged = False
+        self._add_rejects(harvest.rejects)
         if not harvest.bouts.isEmpty():
-            self.history.append(ingest.as_next_batch(harvest.bouts, self.history.read()))
+            if was_stopped:
+                self.log_run(self.run_counts.read())
+            counts = self._store_counts(counts)
+            self._add_bouts(harvest.bouts, self._run_label())
+        elif was_stopped:
+            counts = self.run_counts.read()
+        else:
+            is_logged = bool(batch) and batch in self.run_log.labels()
+        if rebuild:
+            rebuild()
+        if not is_logged:
+            self.log_run(counts, batch)
 
-    def log_run(self, counts: DataFrame) -> None:
+    def log_run(self, counts: DataFrame, batch: str = "") -> None:
         """Append a run's counts to the log, under the next ``run_no`` and with the time."""
-        run_no = len(self.run_log.folders()) + 1
-        self.run_log.append(counts.select(F.lit(run_no).alias("run_no"), "*", utc_now().alias("finished_at")))
+        run_no = F.lit(self._run_no()).alias("run_no")
+        self.run_log.append(counts.select(run_no, "*", utc_now().alias("finished_at")), batch)
 
     def log_idle_run(self) -> None:
         """Log a run that had no index page to read."""
         zeros = [f"0L AS {name}" for name in ("new_cards", "fights_attempted", "fights_stored")]
         self.log_run(self.spark.range(1).selectExpr("string(NULL) AS index_url", *zeros))
 
-    def refresh_fighters(self) -> DataFrame:
-        """The fighter table. It and its CSV export are rebuilt only where they are behind the history."""
-        version = self.history.version()
+    def refresh_fighters(self, keep_light_heavyweight: bool = False) -> DataFrame:
+        """The fighter table. It and its CSV export are rebuilt only if the history or the option has changed."""
+        version = fingerprint([self.history.version(), str(keep_light_heavyweight)])
         if self.fighters.last_label() != version:
-            self.fighters.replace(cleaning.fighter_rows(cleaning.clean_fights(self.history.read())), version)
+            bouts = cleaning.clean_fights(self.history.read(), keep_light_heavyweight)
+            self.fighters.replace(cleaning.fighter_rows(bouts), version)
         if self.fighters_csv.last_label() != version:
             self.fighters_csv.replace(self.fighters.read(), write_fighters_csv, version)
         return self.fighters.read()
@@ -84,15 +111,48 @@ class Archive:
         profile_pages: DataFrame,
         site: str,
     ) -> DataFrame:
-        """The stored odds history, merged with ``odds_raw`` and the listings of the latest date's fighters."""
+        """The stored odds history, merged with ``odds_raw`` and the listings of the latest date's fighters.
+
+        It is rewritten only if that adds a listing.
+        """
         fighters = materialize(odds_pages.latest_date_fighters(fighter_fights, site))
         listings, rejects = odds_pages.collect_odds(fighters, search_pages, profile_pages, site)
-        known = odds_raw.union(self.odds.read()) if self.odds.exists() else odds_raw
-        return publish(self.folder, odds_raw=odds_pages.merge_listings(known, listings), odds_refresh_rejects=rejects)
+        tables = {"odds_refresh_rejects": rejects}
+        if not self.odds.exists():
+            tables["odds_raw"] = odds_pages.merge_listings(odds_raw, listings)
+        elif not (news := materialize(new_rows(odds_raw.unionByName(listings), self.odds.read()))).isEmpty():
+            tables["odds_raw"] = self.odds.read().unionByName(news)
+        publish(self.folder, **tables)
+        return self.odds.read()
 
-    def refresh_model_table(self, odds_raw: DataFrame) -> DataFrame:
-        """The model table, rebuilt only if it is behind the fighter table or the odds."""
-        version = fingerprint([self.fighters.version(), files_version(odds_raw)])
+    def refresh_model_table(
+        self, odds_raw: DataFrame, all_ordinals: bool = False, chronological_ties: bool = False
+    ) -> DataFrame:
+        """The model table, rebuilt only if the fighter table, the odds or an option has changed."""
+        options = (all_ordinals, chronological_ties)
+        version = fingerprint([self.fighters.version(), files_version(odds_raw), str(options)])
         if self.model_table.last_label() != version:
-            self.model_table.replace(model_tables.model_table(self.fighters.read(), odds_raw), version)
+            self.model_table.replace(model_tables.model_table(self.fighters.read(), odds_raw, *options), version)
         return self.model_table.read()
+
+    def _add_rejects(self, rejects: DataFrame) -> None:
+        """Failures go before bouts: once a card has a stored bout, no later run would come across them again."""
+        if not self.rejects.exists():
+            self.rejects.upsert(rejects)
+        elif not (news := rejects.subtract(self.rejects.read())).isEmpty():
+            self.rejects.upsert(news)
+
+    def _add_bouts(self, bouts: DataFrame, label: str = "") -> None:
+        self.history.append(ingest.as_next_batch(bouts, self.history.read()), label)
+
+    def _store_counts(self, counts: DataFrame) -> DataFrame:
+        label = self._run_label()
+        if self.run_counts.last_label() == label and counts.subtract(self.run_counts.read()).isEmpty():
+            return counts
+        return self.run_counts.replace(counts, label)
+
+    def _run_no(self) -> int:
+        return len(self.run_log.folders()) + 1
+
+    def _run_label(self) -> str:
+        return f"run{self._run_no()}"

@@ -16,9 +16,12 @@ def clean_fights(spark: SparkSession, input_dir: str, keep_light_heavyweight: bo
     return cleaning.clean_fights(read_table(spark, input_dir, "fights_raw"), keep_light_heavyweight)
 
 
-def fighter_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def fighter_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, keep_light_heavyweight: bool = False
+) -> DataFrame:
     """Rebuild the fighter table from the raw history: two rows per bout, with offence, defence and damage."""
-    return publish(output_dir, fighter_fights=cleaning.fighter_rows(clean_fights(spark, input_dir)))
+    bouts = clean_fights(spark, input_dir, keep_light_heavyweight)
+    return publish(output_dir, fighter_fights=cleaning.fighter_rows(bouts))
 
 
 def pair_fighters(spark: SparkSession, input_dir: str) -> DataFrame:

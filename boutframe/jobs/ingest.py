@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boutframe.archive import Archive
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.parallel import in_parallel
-from boutframe.plans import ingest
+from boutframe.plans import cleaning, ingest, model_tables
 from boutframe.scratch import output_folder
 from boutframe.sources.store import publish
 from boutframe.sources.tables import read_table, read_tables
@@ -18,54 +18,88 @@ def _history(archive: Archive, input_dir: str) -> DataFrame:
     return archive.history.read() if archive.history.exists() else read_table(archive.spark, input_dir, "fights_raw")
 
 
-def _ingest(archive: Archive, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Add the unseen cards to the archive, and return their bouts and the run's counts."""
+def _harvest(archive: Archive, input_dir: str) -> tuple[ingest.Harvest, DataFrame]:
+    """What the unseen cards hold, and the run's counts. A new archive copies its starting history meanwhile."""
     history, pages = _history(archive, input_dir), read_tables(archive.spark, input_dir, *_PAGE_TABLES)
-    _, (harvest, counts) = in_parallel(
+    _, harvested = in_parallel(
         archive.spark, lambda: archive.start_from(history), lambda: ingest.harvest_unseen_cards(*pages, history)
     )
-    archive.add(harvest)
-    return harvest.bouts, counts
+    return harvested
 
 
-def weekly_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, keep_light_heavyweight: bool = False
+) -> DataFrame:
     """Ingest unseen cards, bring the fighter table and its CSV export up to date, and log the run."""
     archive = Archive(spark, output_folder(spark, output_dir))
-    _, counts = _ingest(archive, input_dir)
-    fighters = archive.refresh_fighters()
-    archive.log_run(counts)
-    return fighters
+    archive.run(*_harvest(archive, input_dir), rebuild=lambda: archive.refresh_fighters(keep_light_heavyweight))
+    return archive.fighters.read()
 
 
-def pages_to_model_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def pages_to_model_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    keep_light_heavyweight: bool = False,
+    all_ordinals: bool = False,
+    chronological_ties: bool = False,
+) -> DataFrame:
     """Run the weekly refresh and build the model table from its fighter table, redoing only what is stale."""
-    output_dir = output_folder(spark, output_dir)
-    weekly_refresh(spark, input_dir, output_dir)
-    return Archive(spark, output_dir).refresh_model_table(read_table(spark, input_dir, "odds_raw"))
+    archive = Archive(spark, output_folder(spark, output_dir))
+    weekly_refresh(spark, input_dir, archive.folder, keep_light_heavyweight)
+    return archive.refresh_model_table(read_table(spark, input_dir, "odds_raw"), all_ordinals, chronological_ties)
 
 
 def full_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, site: str = ODDS_SITE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    site: str = ODDS_SITE,
+    keep_light_heavyweight: bool = False,
+    all_ordinals: bool = False,
+    chronological_ties: bool = False,
 ) -> DataFrame:
     """Run the weekly refresh, collect the odds of its newest fighters, and build the model table from both."""
     archive = Archive(spark, output_folder(spark, output_dir))
-    fighters = weekly_refresh(spark, input_dir, archive.folder)
+    fighters = weekly_refresh(spark, input_dir, archive.folder, keep_light_heavyweight)
     odds_sources = read_tables(spark, input_dir, "odds_raw", "search_pages", "profile_pages")
-    return archive.refresh_model_table(archive.refresh_odds(fighters, *odds_sources, site))
+    odds_raw = archive.refresh_odds(fighters, *odds_sources, site)
+    return archive.refresh_model_table(odds_raw, all_ordinals, chronological_ties)
+
+
+def correction_impact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the fighter and model tables with all three corrections too, and list the bouts that those change.
+
+    The corrections keep light heavyweight apart, read every ordinal in an odds date, and take the bouts of one night
+    in order. The corrected tables are written beside the usual ones, with the prefix ``corrected_``.
+    """
+    archive = Archive(spark, output_folder(spark, output_dir))
+    odds_raw = read_table(spark, input_dir, "odds_raw")
+    old_fighters = weekly_refresh(spark, input_dir, archive.folder)
+
+    def corrected() -> tuple[DataFrame, DataFrame]:
+        bouts = cleaning.clean_fights(archive.history.read(), keep_light_heavyweight=True)
+        fighters = publish(archive.folder, corrected_fighter_fights=cleaning.fighter_rows(bouts))
+        table = model_tables.model_table(fighters, odds_raw, all_ordinals=True, chronological_ties=True)
+        return fighters, publish(archive.folder, corrected_model_table=table)
+
+    old_table, new_tables = in_parallel(spark, lambda: archive.refresh_model_table(odds_raw), corrected)
+    return publish(archive.folder, correction_impact=model_tables.corrected_bouts(old_fighters, old_table, *new_tables))
 
 
 def ingest_increment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the bouts of the cards that the history lacks to the stored history, and return those bouts."""
-    bouts, _ = _ingest(Archive(spark, output_folder(spark, output_dir)), input_dir)
-    return bouts
+    archive = Archive(spark, output_folder(spark, output_dir))
+    harvest, _ = _harvest(archive, input_dir)
+    archive.add(harvest)
+    return harvest.bouts
 
 
 def ingest_run_log(spark: SparkSession, input_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Ingest repeatedly and return the log. What a later run still attempts are cards that never succeed."""
     archive = Archive(spark, output_folder(spark, output_dir))
     for _ in range(runs):
-        _, counts = _ingest(archive, input_dir)
-        archive.log_run(counts)
+        archive.run(*_harvest(archive, input_dir))
     return archive.run_log.read().drop("finished_at")
 
 

@@ -4,9 +4,10 @@ Only the pages behind the wanted links are parsed, once each. Every step is stor
 it, so a page is never parsed again for the rejects or the log.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.operators.joins import lookup
@@ -80,10 +81,11 @@ def harvest_missing_fights(card_pages: DataFrame, fight_pages: DataFrame, histor
     return _follow(cards, missing, current_pages(fight_pages, missing.select("fights")))
 
 
-def as_next_batch(bouts: DataFrame, history: DataFrame) -> DataFrame:
-    """New bouts as history rows. Sites list the newest first, so the first listed gets the greatest id."""
+def as_next_batch(bouts: DataFrame, history: DataFrame, oldest_first: Sequence[Column] = ()) -> DataFrame:
+    """New bouts as history rows. Sites list the newest first, so by default the first listed gets the greatest id."""
     last_row, last_batch = history.agg(F.max("row_id"), F.max("batch_id")).first()
-    oldest_first = [F.desc_nulls_last(name) for name in ("index_url", "card_pos", "fight_pos", "date_text", "cards")]
+    listing_order = ("index_url", "card_pos", "fight_pos", "date_text", "cards")
+    oldest_first = oldest_first or [F.desc_nulls_last(name) for name in listing_order]
     ids = {
         "row_id": F.monotonically_increasing_id() + (last_row or 0) + 1,
         "batch_id": F.lit((last_batch or 0) + 1).cast("bigint"),

@@ -67,10 +67,13 @@ class _Table:
         """A label that changes with every finished write."""
         return fingerprint(folder.rpartition("/")[2] for folder in self.folders())
 
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return [folder.rpartition("/")[2].partition("-")[2].removesuffix(_COMPACTED) for folder in self.folders()]
+
     def last_label(self) -> str | None:
         """The label of the newest finished write."""
-        folders = self.folders()
-        return folders[-1].rpartition("/")[2].partition("-")[2].removesuffix(_COMPACTED) if folders else None
+        return next(reversed(self.labels()), None)
 
     def _next_folder(self, label: str = "") -> str:
         started = [folder.split("/")[-1] for folder in files.find(self.spark, self.path, "[0-9]*")]

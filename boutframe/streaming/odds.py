@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from boutframe.operators.joins import new_rows
 from boutframe.plans import odds
 from boutframe.plans.cleaning import pair_fighters
-from boutframe.schemas import ODDS_COLUMNS
 from boutframe.scratch import materialize, output_folder
-from boutframe.sources.store import AppendTable, MergeTable
+from boutframe.sources.store import MergeTable
 from boutframe.sources.tables import read_stream, read_table
 from boutframe.streaming.runner import for_each_batch
 
@@ -22,10 +21,10 @@ def stream_odds_merge(
     would send every copy of a much-repeated listing to one task.
     """
     output_dir = output_folder(spark, output_dir)
-    history = AppendTable(spark, output_dir, "odds_listings", ODDS_COLUMNS)
+    history = MergeTable(spark, output_dir, "odds_listings", lambda listings: listings)  # writes never overlap
 
     def append(listings: DataFrame, label: str) -> None:
-        history.append(new_rows(listings, history.read()) if history.exists() else listings.distinct(), label)
+        history.upsert(new_rows(listings, history.read()) if history.exists() else listings.distinct(), label)
 
     for_each_batch(read_stream(spark, input_dir, "odds_raw", files_per_batch), output_dir, "odds_merge", append)
     return history.read()

@@ -24,17 +24,17 @@ def stream_ingest(
 ) -> DataFrame:
     """Ingest the unseen cards of each arriving index page, and return all bouts added to the history so far.
 
-    A batch that comes again finds its cards in the history already, so no bout is stored twice.
+    A batch that comes again finds its cards in the history already, so no bout is stored twice and no run is
+    logged twice.
     """
     output_dir = output_folder(spark, output_dir)
     archive = Archive(spark, output_dir)
     archive.start_from(read_table(spark, input_dir, "fights_raw"))
     pages = read_tables(spark, input_dir, "card_pages", "fight_pages")
 
-    def ingest(index_pages: DataFrame, _label: str) -> None:
+    def ingest(index_pages: DataFrame, label: str) -> None:
         harvest, counts = harvest_unseen_cards(index_pages, *pages, archive.history.read(), current_only=False)
-        archive.add(harvest)
-        archive.log_run(counts)
+        archive.run(harvest, counts, label)
 
     logged_before = archive.run_log.version()
     for_each_batch(read_stream(spark, input_dir, "index_pages", files_per_batch), output_dir, "ingest", ingest)
@@ -62,13 +62,18 @@ def stream_fight_upserts(
     return summaries.read()
 
 
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("cards", "fights").agg(F.min("seen_at").alias("seen_at"))
+
+
 def stream_link_arrivals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow card pages and fight pages together, to see which linked fights are still waiting for a page.
 
     An outer join of two streams needs a watermark, and would pair every link with every fetch of its URL.
-    Instead both streams are reduced to first sightings, and those are joined.
+    Instead each batch is reduced to first sightings, which are merged in a stored table and joined there. The
+    stream itself keeps no state.
     """
     output_dir = output_folder(spark, output_dir)
     cards = card_pages.read_cards(stream_every_page(spark, input_dir, "card_pages", files_per_batch))
@@ -76,9 +81,12 @@ def stream_link_arrivals(
     fetches = read_stream(spark, input_dir, "fight_pages", files_per_batch).where(F.isnotnull("html"))
     sightings = links.unionByName(fetches.selectExpr("url AS fights", "fetched_at"), allowMissingColumns=True)
 
-    table = MergeTable(spark, output_dir, "first_sightings", newest_write_wins("cards", "fights"))
-    first_sightings = sightings.groupBy("cards", "fights").agg(F.min("fetched_at").alias("seen_at"))
-    for_each_batch(first_sightings, output_dir, "link_arrivals", table.upsert)
+    table = MergeTable(spark, output_dir, "first_sightings", _first_sightings)
+
+    def store(seen: DataFrame, label: str) -> None:
+        table.upsert(_first_sightings(seen), label)
+
+    for_each_batch(sightings.withColumnRenamed("fetched_at", "seen_at"), output_dir, "link_sightings", store)
 
     listed = table.read().where(F.isnotnull("cards")).withColumnRenamed("seen_at", "listed_at")
     fetched = table.read().where(F.isnull("cards")).selectExpr("fights", "seen_at AS first_fetched_at")

@@ -38,7 +38,7 @@ def test_ingest(spark, tmp_path, deliver):
 
     pages.stream_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     log = Archive(spark, str(tmp_path / "out")).run_log.read()
-    assert values(log, "run_no", "fights_stored") == [(1, 2), (2, 0), (3, 1), (4, 0)]
+    assert values(log, "run_no", "fights_stored") == [(1, 2), (2, 1), (3, 0)]
 
 
 def test_fight_upserts(deliver):
@@ -55,7 +55,7 @@ def test_fight_upserts(deliver):
     ]
 
 
-def test_link_arrivals(deliver):
+def test_link_arrivals(tmp_path, deliver):
     def fight(name, hour, html="any content"):
         return fetch(f"fight-details/{name}", html, hour)
 
@@ -68,6 +68,7 @@ def test_link_arrivals(deliver):
         fight_pages=[fight("b", 11), fight("c", 11.1), fight("d", 0, html=None)],
     )
     assert [state for _, state in values(links, "fights", "link_state")] == ["ready", "ready", "delayed", "waiting"]
+    assert not list(tmp_path.glob("out/checkpoints/*/state"))
 
 
 def test_fetch_health(deliver):
