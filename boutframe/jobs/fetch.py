@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.parallel import in_parallel
 from boutframe.plans import card_pages, ingest, odds_pages
-from boutframe.plans.page_store import current_pages, with_kinds
+from boutframe.plans.page_store import current_pages, fetch_outcomes, fetch_status, with_kinds
 from boutframe.schemas import PAGE_COLUMNS, PAGE_KINDS
 from boutframe.scratch import materialize, output_folder
+from boutframe.sources import files
 from boutframe.sources.store import AppendTable
-from boutframe.sources.tables import read_page_stores, read_tables, table_path
-from boutframe.sources.web import Fetcher, http_fetcher, mirror_fetcher
+from boutframe.sources.tables import read_table, read_tables, table_path
+from boutframe.sources.web import Fetcher, http_fetcher, offline_fetcher
 
 
 class _Crawl:
@@ -27,7 +28,7 @@ class _Crawl:
 
     def fetch(self, **urls: DataFrame) -> None:
         """Fetch one-column tables of URLs, named by their kind of page."""
-        wanted = with_kinds({kind: rows.toDF("url") for kind, rows in urls.items()}).distinct()
+        wanted = with_kinds({kind: rows.toDF("url") for kind, rows in urls.items()}).dropna().distinct()
         numbered = self.fetcher(wanted).withColumn("fetch_id", F.monotonically_increasing_id() + self.last_id + 1)
         wave = materialize(numbered)
         self.last_id = wave.agg(F.max("fetch_id")).first()[0] or self.last_id
@@ -38,6 +39,15 @@ class _Crawl:
         return self.stores[kind].unionByName(self.fetched[kind].select(*PAGE_COLUMNS))
 
 
+def _own_store(spark: SparkSession, input_dir: str, output_dir: str, kind: str, missing_ok: bool) -> DataFrame:
+    """The output folder's pages of one kind, which start as a copy of the input's."""
+    name = f"{kind}_pages"
+    path = table_path(output_dir, name)
+    if path != table_path(input_dir, name) and not files.find(spark, path, "*.parquet"):
+        read_table(spark, input_dir, name, missing_ok).write.parquet(path, mode="append")
+    return read_table(spark, output_dir, name, missing_ok)
+
+
 def fetch_pages(
     spark: SparkSession,
     input_dir: str,
@@ -48,43 +58,43 @@ def fetch_pages(
     connections: int = 4,
     pause_seconds: float = 1.0,
 ) -> DataFrame:
-    """Fetch the pages that a refresh needs into the output folder's page store, and return a row per fetch.
+    """Fetch the pages that a refresh needs, and return each URL with its status before this run.
 
-    These are the known indexes and the ``new_indexes``, their unseen cards and those cards' fights, and the
-    search and profile pages of the latest date's fighters. A failure is stored as a fetch without HTML, and its
-    error goes to the fetch log.
+    These are the known indexes and the ``new_indexes``, their unseen cards and the fights of the dated ones, and
+    the search and profile pages of the latest date's fighters. New fetches are added to the output folder's copy
+    of the page store, and their links are followed too. Every failure goes to ``fetch_log`` with its reason.
 
-    Only a ``live`` run uses the network, and it can start from an empty folder. Otherwise the input's own pages
-    answer, which rehearses the crawl and copies out just the pages that it needs.
+    Only a ``live`` run uses the network, and it can start from an empty folder. Any other run adds no page, and so
+    shows what a live one would start with.
     """
     output_dir = output_folder(spark, output_dir)
-    if not live and output_dir.rstrip("/") == input_dir.rstrip("/"):
-        raise ValueError("A rehearsal must not add its answers to the page store that it reads")
-    stores = read_page_stores(spark, input_dir, missing_ok=live)
+    copies = in_parallel(spark, *(partial(_own_store, spark, input_dir, output_dir, kind, live) for kind in PAGE_KINDS))
+    stores = dict(zip(PAGE_KINDS, copies, strict=True))
     history, fighter_fights = read_tables(spark, input_dir, "fights_raw", "fighter_fights", missing_ok=live)
     log = AppendTable(spark, output_dir, "fetch_log")
 
     earlier = [*stores.values(), log.read()] if log.exists() else stores.values()
     last_id = reduce(DataFrame.union, (rows.select("fetch_id") for rows in earlier)).agg(F.max("fetch_id")).first()[0]
-    fetcher = http_fetcher(connections, pause_seconds) if live else mirror_fetcher(with_kinds(stores))
-    crawl = _Crawl(stores, fetcher, last_id or 0)
+    crawl = _Crawl(stores, http_fetcher(connections, pause_seconds) if live else offline_fetcher, last_id or 0)
 
     fighters = materialize(odds_pages.latest_date_fighters(fighter_fights, site))
     seeds = spark.range(1).select(F.explode(F.lit(list(new_indexes)).cast("array<string>")))
-    indexes = seeds.union(stores["index"].select("url")).union(history.select("index_url"))
-    crawl.fetch(index=indexes, search=fighters.select("search_url"))
+    crawl.fetch(index=seeds.union(stores["index"].select("url")), search=fighters.select("search_url"))
     crawl.fetch(
         card=ingest.unseen_listings(current_pages(crawl.pages("index")), history).select("cards"),
         profile=odds_pages.search_profiles(fighters, crawl.pages("search"), site).select("profile_url"),
     )
-    unseen_cards = current_pages(crawl.pages("card"), crawl.fetched["card"].select("url"))
-    crawl.fetch(fight=card_pages.fight_links(unseen_cards).select("fights"))
+    cards = card_pages.read_cards(current_pages(crawl.pages("card"), crawl.fetched["card"].select("url")))
+    crawl.fetch(fight=cards.where(F.array_size("date_texts") > 0).select(F.explode("fight_urls")))
 
     def add_to_store(kind: str) -> None:
         crawl.fetched[kind].select(*PAGE_COLUMNS).write.parquet(table_path(output_dir, f"{kind}_pages"), mode="append")
 
     # The log goes first, since it is what keeps a later run from handing out the same ids.
     fetches = reduce(DataFrame.union, crawl.fetched.values()).withColumn("html_length", F.length("html"))
-    logged = log.append(fetches.select("kind", "url", "fetch_id", "fetched_at", "html_length", "error"))
-    in_parallel(spark, *(partial(add_to_store, kind) for kind in PAGE_KINDS))
-    return logged.drop("fetch_id", "fetched_at")
+    needed = log.append(fetches.select("kind", "url", "fetch_id", "fetched_at", "html_length", "error"))
+    before = needed.select("kind", "url").join(fetch_outcomes(with_kinds(stores), "kind", "url"), ["kind", "url"], "left")
+    report = materialize(before.select("kind", "url", fetch_status().alias("status"), "fetch_id"))
+    if live:
+        in_parallel(spark, *(partial(add_to_store, kind) for kind in PAGE_KINDS))
+    return report

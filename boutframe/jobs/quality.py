@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.archive import Archive
+from boutframe.functions.odds import ODDS_SITE
 from boutframe.plans import quality, run_log, site_health
 from boutframe.plans.page_store import current_pages
 from boutframe.schemas import PAGE_KINDS
@@ -30,9 +31,9 @@ def fight_page_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.page_revisions(read_every_page(spark, input_dir, "fight_pages"))
 
 
-def page_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+def page_lookup(spark: SparkSession, input_dir: str, site: str = ODDS_SITE) -> DataFrame:
     """Look up every link of the current pages in the page store, to see what a backfill would have to fetch."""
-    return site_health.resolve_links(read_page_stores(spark, input_dir))
+    return site_health.resolve_links(read_page_stores(spark, input_dir), site)
 
 
 def selector_health(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def fetch_outcomes(pages: DataFrame, *keys: str) -> DataFrame:
     return pages.groupBy(*keys).agg(F.count("*").alias("fetches"), current.alias("fetch_id"))
 
 
+def fetch_status() -> Column:
+    """``stored``, ``failed`` or ``never_fetched``, for a URL that was left-joined to :func:`fetch_outcomes`."""
+    return F.when(F.isnull("fetches"), "never_fetched").when(F.isnull("fetch_id"), "failed").otherwise("stored")
+
+
 def with_kinds(tables: dict[str, DataFrame]) -> DataFrame:
     """Tables for several kinds of page as one, told apart by a ``kind`` column."""
     return reduce(DataFrame.union, (rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in tables.items()))

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.operators import html
 from boutframe.plans import card_pages, fight_pages, odds_pages
-from boutframe.plans.page_store import current_pages, fetch_outcomes, with_kinds
+from boutframe.plans.page_store import current_pages, fetch_outcomes, fetch_status, with_kinds
 
 EXPECTED_PARTS = {
     "index": {"card_links": card_pages.CARD_LINKS},
@@ -28,8 +28,7 @@ def resolve_links(stores: dict[str, DataFrame], site: str = ODDS_SITE) -> DataFr
     }
     linked = with_kinds(links).toDF("kind", "url").dropna().groupBy("kind", "url").agg(F.count("*").alias("links"))
     outcomes = fetch_outcomes(with_kinds({kind: stores[kind] for kind in links}), "kind", "url")
-    state = F.when(F.isnull("fetches"), "never_fetched").when(F.isnull("fetch_id"), "failed").otherwise("stored")
-    return linked.join(outcomes, ["kind", "url"], "left").withColumn("state", state).fillna(0, ["fetches"])
+    return linked.join(outcomes, ["kind", "url"], "left").withColumn("state", fetch_status()).fillna(0, ["fetches"])
 
 
 def part_hit_rates(stores: dict[str, DataFrame]) -> DataFrame:

@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
-from boutframe.operators.latest import latest_of_keys
-from boutframe.schemas import FETCH_ORDER
-from boutframe.scratch import materialize
 from boutframe.session import shuffle_partitions
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
 FETCH_SCHEMA = "kind string, url string, fetched_at timestamp_ntz, html string, error string"
 
+NOT_REQUESTED = "no network: not requested"
+
 _TIMEOUT_SECONDS = 30
 _WORTH_RETRYING = {408, 429, 500, 502, 503, 504}  # HTTP statuses that a busy server answers with
 
@@ -75,15 +74,7 @@ def http_fetcher(
     return fetch
 
 
-def mirror_fetcher(pages: DataFrame) -> Fetcher:
-    """Answer from a page store with a ``kind`` column, without touching the network."""
-
-    def fetch(wanted: DataFrame) -> DataFrame:
-        wanted = materialize(wanted)
-        latest = latest_of_keys(pages.where(F.isnotnull("html")), wanted, FETCH_ORDER)
-        found = wanted.join(latest, wanted.columns, "left")
-        error = F.when(F.isnull("html"), "not in the mirror")
-        fetched_at = F.coalesce("fetched_at", utc_now())
-        return found.select("kind", "url", fetched_at.alias("fetched_at"), "html", error.alias("error"))
-
-    return fetch
+def offline_fetcher(wanted: DataFrame) -> DataFrame:
+    """Request nothing, and say so for every URL."""
+    outcome = {"fetched_at": utc_now(), "html": F.lit(None).cast("string"), "error": F.lit(NOT_REQUESTED)}
+    return wanted.select("kind", "url").withColumns(outcome)

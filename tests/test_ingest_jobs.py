@@ -114,22 +114,24 @@ def test_pages_to_model_table(spark, input_dir, result):
 def test_fetch_pages(result, site, table):
     stores = {kind: naive.current(table(f"{kind}_pages")) for kind in ("index", "card", "fight", "search", "profile")}
     cards = {listing["cards"] for listing in site.unseen_listings()}
+    pages = [site.cards[card]["html"] for card in cards & site.cards.keys()]
     fighters = result("latest_date_fighters")
     wanted = {
-        "index": site.index_urls | {row["index_url"] for row in table("fights_raw")},
+        "index": site.index_urls,
         "card": cards,
-        "fight": {link for card in cards & site.cards.keys() for link in naive.fight_links(site.cards[card]["html"])},
+        "fight": {link for html in pages if naive.card_dates(html) for link in naive.fight_links(html)},
         "search": {row["search_url"] for row in fighters},
         "profile": {
             hit["profile_url"] for row in fighters for hit in naive.profile_links(row["fighter"], stores["search"])
         },
     }
+    tried = {(kind, page["url"]) for kind in stores for page in table(f"{kind}_pages")}
     expected = [
         {
             "kind": kind,
             "url": url,
-            "html_length": page and len(page["html"]),
-            "error": None if page else "not in the mirror",
+            "status": "stored" if page else "failed" if (kind, url) in tried else "never_fetched",
+            "fetch_id": page and page["fetch_id"],
         }
         for kind, urls in wanted.items()
         for url, page in ((url, stores[kind].get(url)) for url in urls)

@@ -11,9 +11,10 @@ import pytest
 from boutframe.jobs.fetch import fetch_pages
 from boutframe.jobs.ingest import ingest_increment
 from boutframe.schemas import TABLES
+from boutframe.sources.store import AppendTable
 from boutframe.sources.tables import read_table
-from boutframe.sources.web import http_fetcher, http_get
-from tests.helpers import add_file, values
+from boutframe.sources.web import NOT_REQUESTED, http_fetcher, http_get
+from tests.helpers import add_file, assert_same_rows, values
 from tests.made_up_site import card_page, fetch, fight_page, index_page
 
 
@@ -63,19 +64,36 @@ def test_a_live_crawl_and_an_ingest_from_an_empty_folder(spark, tmp_path, monkey
     assert values(ingest_increment(spark, folder, folder), "fighter_1_fighter") == [("Ann Lee",)]
 
 
-def test_a_crawl_adds_pages_and_failures_under_fresh_ids(spark, tmp_path):
+@pytest.fixture
+def site(tmp_path):
     for name in TABLES:
         add_file(tmp_path, name, [])
-    add_file(tmp_path, "index_pages", [fetch("index", index_page("new", "seen", "lost"))])
-    add_file(tmp_path, "card_pages", [fetch(card, card_page("May 4, 2019")) for card in ("new", "seen")])
+    add_file(tmp_path, "index_pages", [fetch("index", index_page("new", "seen", "down", "lost"))])
+    cards = [fetch("new", card_page("May 4, 2019")), fetch("seen", card_page("May 4, 2019")), fetch("down", None)]
+    add_file(tmp_path, "card_pages", cards)
     add_file(tmp_path, "fights_raw", [{"index_url": "index", "cards": "seen"}])
-    with pytest.raises(ValueError, match="rehearsal"):
-        fetch_pages(spark, str(tmp_path), str(tmp_path))
-
-    store = str(tmp_path / "store")
-    fetch_pages(spark, str(tmp_path), store)
-    fetches = fetch_pages(spark, str(tmp_path), store, new_indexes=("another",))
-    assert values(fetches.where("error IS NOT NULL"), "kind", "url") == [("card", "lost"), ("index", "another")]
-    cards = values(read_table(spark, store, "card_pages"), "url", "html", "fetch_id")
-    assert [(url, html) for url, html, _ in cards] == [("lost", None)] * 2 + [("new", card_page("May 4, 2019"))] * 2
-    assert len({fetch_id for _, _, fetch_id in cards}) == 4
+    return str(tmp_path), str(tmp_path / "store")
+
+
+def test_without_a_network_needs_and_failures_are_reported_and_no_page_is_added(spark, site):
+    assert values(fetch_pages(spark, *site), "url", "status") == [
+        ("down", "failed"),
+        ("index", "stored"),
+        ("lost", "never_fetched"),
+        ("new", "stored"),
+    ]
+    assert_same_rows(*(read_table(spark, folder, "card_pages") for folder in site))
+    assert values(AppendTable(spark, site[1], "fetch_log").read(), "error") == [(NOT_REQUESTED,)] * 4
+
+
+def test_a_crawl_follows_a_seed_and_adds_to_a_copy_under_fresh_ids(spark, site, monkeypatch):
+    web = {"seed": index_page("far"), "far": card_page("May 5, 2019", "1"), "fight-details/1": fight_page()}
+    monkeypatch.setattr("boutframe.jobs.fetch.http_fetcher", lambda *_: http_fetcher(1, 0, get=web.__getitem__))
+    needed = fetch_pages(spark, *site, live=True, new_indexes=("seed",))
+    assert {url for (url,) in values(needed.where("status = 'never_fetched'"), "url")} == {*web, "lost"}
+
+    given, copy = (read_table(spark, folder, "card_pages") for folder in site)
+    added = values(copy.exceptAll(given), "url", "html")
+    assert added == [("down", None), ("far", web["far"]), ("lost", None), ("new", None)]
+    assert (given.count(), copy.select("fetch_id").distinct().count()) == (3, 7)
+    assert values(read_table(spark, site[1], "fight_pages"), "html") == [(fight_page(),)]
