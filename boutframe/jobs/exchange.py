@@ -3,22 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutframe.archive import Archive
 from boutframe.functions.text import before
 from boutframe.plans import deliveries
+from boutframe.plans.ingest import as_next_batch
 from boutframe.schemas import BOUT_COLUMNS, FIGHTER_COLUMNS, FIGHTER_CSV_COLUMNS, ODDS_COLUMNS, TABLES, Columns
-from boutframe.scratch import new_folder, output_folder
+from boutframe.scratch import materialize, new_folder, output_folder
 from boutframe.sources.csv_export import read_csv, read_numbered_csv, write_csv, write_fighters_csv
 from boutframe.sources.csv_reader import Loaded, lay_out_files, read_csv_folder
 from boutframe.sources.store import ExportFolder, publish
 from boutframe.sources.tables import read_table, table_path
 
+# For each table that can be imported: its columns, the other headings that they may have, and those it must have.
+_IMPORTS = {
+    "fights_raw": (BOUT_COLUMNS, deliveries.PLAIN_HEADINGS, deliveries.HISTORY_ESSENTIALS),
+    "fighter_fights": (
+        FIGHTER_CSV_COLUMNS,
+        deliveries.PLAIN_HEADINGS | {"date": "fight_date"},
+        ("fight_pk", "fighter", "fight_date", "finish_method", "finish_time"),
+    ),
+    "odds_raw": (ODDS_COLUMNS, {}, tuple(ODDS_COLUMNS)),
+}
 
-def _load_delivery(spark: SparkSession, input_dir: str, dataset: str, columns: Columns) -> Loaded:
-    """Unpack a dataset's archived files into a folder as ``<file_id>.csv``, and read that folder."""
+
+def _unpack_delivery(spark: SparkSession, input_dir: str, dataset: str) -> str:
+    """A new folder with a dataset's archived files as ``<file_id>.csv``."""
     archived = read_table(spark, input_dir, "csv_files").where((F.col("dataset") == dataset) & F.isnotnull("csv_text"))
     folder = new_folder(spark, f"{dataset}-csv")
     lay_out_files(archived.selectExpr("concat(file_id, '.csv') AS file_name", "csv_text AS text"), folder)
-    rows, quarantine = read_csv_folder(spark, folder, columns)
+    return folder
+
+
+def _load_delivery(spark: SparkSession, input_dir: str, dataset: str, columns: Columns) -> Loaded:
+    rows, quarantine = read_csv_folder(spark, _unpack_delivery(spark, input_dir, dataset), columns)
     return Loaded(rows.withColumn("file_id", before("file_name", ".").cast("bigint")), quarantine)
 
 
@@ -57,11 +74,15 @@ def import_csv(
     """Start ``fights_raw``, ``fighter_fights`` or ``odds_raw`` from a CSV file, or a folder of them.
 
     Here the input is the CSV itself, and the output folder becomes an input folder for the other jobs. Each of
-    the ``renames`` reads ``heading=column``. An existing table is never replaced.
+    the ``renames`` reads ``heading=column``; ``date``, ``method`` and ``time`` need none. A file that lacks an
+    essential column fails the import, and an existing table is never replaced.
     """
     output_dir = output_folder(spark, output_dir)
-    columns = {"fights_raw": BOUT_COLUMNS, "fighter_fights": FIGHTER_CSV_COLUMNS, "odds_raw": ODDS_COLUMNS}[table]
-    loaded = read_csv_folder(spark, input_dir, columns, dict(rename.split("=", 1) for rename in renames))
+    columns, headings, essentials = _IMPORTS[table]
+    given = {heading.lower(): column for heading, column in (rename.split("=", 1) for rename in renames)}
+    loaded = read_csv_folder(spark, input_dir, columns, headings | given, essentials)
+    if refused := loaded.quarantine.where(F.col("record_no") == 0).first():
+        raise ValueError(f"{refused.file_name} {refused.reason}. Name its headings with renames.")
     rows, quarantine = deliveries.assign_sides(loaded) if table == "fighter_fights" else loaded
     if table == "fights_raw":
         rows = deliveries.as_history(rows)
@@ -70,6 +91,31 @@ def import_csv(
     return read_table(spark, output_dir, table)
 
 
+def adopt_csv_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, csv_dir: str = ""
+) -> DataFrame:
+    """Add the bouts of existing history files to the stored history, and return the rebuilt fighter table.
+
+    The files are those in ``csv_dir``, or else the delivered ones. Cards that the history has are skipped, so
+    adopting files again adds nothing. Files without the essential columns go to ``refused_files``, and single
+    records that cannot be used to ``adoption_quarantine``.
+    """
+    archive = Archive(spark, output_folder(spark, output_dir))
+    archive.start_from(read_table(spark, input_dir, "fights_raw", missing_ok=bool(csv_dir)))
+    history = archive.history.read()
+    records = read_csv_folder(spark, csv_dir or _unpack_delivery(spark, input_dir, "fights"), *_IMPORTS["fights_raw"])
+    bouts, set_aside = deliveries.adoptable_bouts(records, history)
+    is_header = F.col("record_no") == 0
+    publish(
+        archive.folder,
+        refused_files=set_aside.where(is_header).select("file_name", "reason"),
+        adoption_quarantine=set_aside.where(~is_header),
+    )
+    if not (bouts := materialize(bouts.drop("record"))).isEmpty():
+        archive.history.append(as_next_batch(bouts, history, deliveries.delivery_order()), "adopted")
+    return archive.refresh_fighters()
+
+
 def export_fighters_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fighter table as CSV, newest bout first, and return what a reader of those files gets."""
     export = ExportFolder(spark, output_folder(spark, output_dir), "fighter_fights_csv")

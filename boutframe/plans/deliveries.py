@@ -1,11 +1,19 @@
 """Rules for delivered CSV records that go beyond reading them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boutframe.functions.text import before
+from boutframe.operators.joins import lookup
 from boutframe.schemas import ODDS_COLUMNS
 from boutframe.sources.csv_reader import Loaded
 
+PLAIN_HEADINGS = {"date": "date_text", "method": "finish_method", "time": "finish_time"}
+"""The shorter headings under which existing history files have these columns."""
+
+HISTORY_ESSENTIALS = ("cards", "fights", *PLAIN_HEADINGS.values())
+"""A history file without one of these columns would corrupt the bouts' keys or their form."""
+
 
 def assign_sides(records: Loaded) -> Loaded:
     """Give the two records of each bout in a file their ``side``, in file order, and set all others aside."""
@@ -34,3 +42,16 @@ def as_history(records: DataFrame) -> DataFrame:
     """The records of history files, which list the newest bout first, as the first batch of a raw history."""
     oldest_first = records.orderBy(F.desc("file_name"), F.desc("record_no"))
     return oldest_first.withColumns({"row_id": F.monotonically_increasing_id(), "batch_id": F.lit(0).cast("bigint")})
+
+
+def adoptable_bouts(records: Loaded, history: DataFrame) -> Loaded:
+    """The records of cards that the history lacks. Those without a card or fight URL are set aside."""
+    reason = F.when(F.isnull("cards"), "no_card").when(F.isnull("fights"), "no_fight")
+    nameless = records.rows.where(reason.isNotNull()).select("file_name", "record_no", "record", reason)
+    unseen = lookup(records.rows.where(reason.isNull()), history.select("cards").distinct(), "cards", "left_anti")
+    return Loaded(unseen, records.quarantine.union(nameless))
+
+
+def delivery_order() -> list[Column]:
+    """Oldest first: files by the number that is their name, or else by name, and each file from its end."""
+    return [before("file_name", ".").try_cast("bigint").asc(), F.asc("file_name"), F.desc("record_no")]

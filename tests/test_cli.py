@@ -42,13 +42,20 @@ def test_every_job_describes_itself(capsys):
 
 def test_an_imported_history_feeds_one_job_after_another_in_a_single_folder(spark, tmp_path):
     lines = [
-        "Page,cards,date,fights,fighter_1_Fighter,fighter_1_res",
-        'index,card,"May 4, 2019",main-event,Ann Lee,L',
-        'index,card,"May 4, 2019",opener,Ann Lee,W',
+        "Page,cards,date,fights,fighter_1_Fighter,fighter_1_res,Method,time",
+        'index,card,"May 4, 2019",main-event,Ann Lee,L,Submission,4:35',
+        'index,card,"May 4, 2019",opener,Ann Lee,W,Decision - Split,5:00',
     ]
     (source := tmp_path / "history.csv").write_text("\n".join(lines))
     folder = str(tmp_path / "tables")
-    main(["import_csv", "--input", str(source), "--output", folder, "--renames", "Page=index_url", "date=date_text"])
+    with pytest.raises(ValueError, match="lacks date_text"):
+        main(["import_csv", "--input", str(source), "--output", folder, "--renames", "date=referee"])
+    main(["import_csv", "--input", str(source), "--output", folder, "--renames", "Page=index_url"])
     for job in ("fighter_rows", "prefight_record"):
         main([job, "--input", folder, "--output", folder])
     assert values(SnapshotTable(spark, folder, "prefight_record").read(), "fight_pk", "streak") == [(1, 0), (2, 1)]
+    first_rows = SnapshotTable(spark, folder, "fighter_fights").read().where("side = 1")
+    assert values(first_rows, "fight_pk", "fight_date", "finish_method", "finish_time") == [
+        (1, date(2019, 5, 4), "Decision", "5:00"),
+        (2, date(2019, 5, 4), "Submission", "4:35"),
+    ]
