@@ -34,9 +34,14 @@ def win_graph_rank(spark: SparkSession, input_dir: str) -> DataFrame:
     return ratings.win_graph_rank(pair_fighters(spark, input_dir))
 
 
-def similar_fighters(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
-    """Find for each fighter the others with the most similar career statistics."""
-    return styles.similar_fighters(styles.career_profiles(read_table(spark, input_dir, "fighter_fights")), count)
+def similar_fighters(spark: SparkSession, input_dir: str, count: int = 5, probes: int = 16) -> DataFrame:
+    """Find for each fighter the others with the most similar career statistics.
+
+    The search is exact up to 256 distinct profiles per probe. Beyond that it is approximate, and more ``probes``
+    improve it.
+    """
+    profiles = styles.career_profiles(read_table(spark, input_dir, "fighter_fights"))
+    return styles.similar_fighters(profiles, count, probes)
 
 
 def fighter_style_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

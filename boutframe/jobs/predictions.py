@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boutframe.functions.bouts import finish_outcome
 from boutframe.models import features, finish, tuning, winner
 from boutframe.parallel import in_parallel
-from boutframe.plans import model_tables
+from boutframe.plans import betting, model_tables
 from boutframe.plans.cleaning import bout_facts
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import ModelFolder, publish
@@ -81,7 +81,25 @@ def score_upcoming_matchups(spark: SparkSession, input_dir: str, output_dir: str
     return publish(output_dir, upcoming_predictions=winner.score(model, upcoming).drop("inputs"))
 
 
-def finish_method_model(spark: SparkSession, input_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
+def value_bet_backtest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, holdout_start: str = HOLDOUT_START
+) -> DataFrame:
+    """Bet one unit on each later bout where a model of the earlier ones sees value, and write the totals."""
+    output_dir = output_folder(spark, output_dir)
+    columns = ("fight_pk", "fight_date", "res", *model_tables.PRICE_COLUMNS)
+    decided = betting.settled(_priced_bouts(spark, input_dir))
+    bouts = materialize(decided.select(*columns, features.odds_and_form().alias("inputs")))
+    is_training = F.coalesce(F.col("fight_date") < holdout_start, F.lit(False))
+    scored = winner.score(winner.fit(bouts.where(is_training)), bouts.where(~is_training))
+    bets = publish(output_dir, value_bets=betting.value_bets(scored.drop("inputs")))
+    totals = bets.selectExpr("count_if(bet_side > 0) AS bets", "zeroifnull(sum(profit)) AS profit")
+    publish(output_dir, value_bet_totals=totals)
+    return bets
+
+
+def finish_method_model(
+    spark: SparkSession, input_dir: str, holdout_start: str = HOLDOUT_START, division_slots: int = finish.DIVISION_SLOTS
+) -> DataFrame:
     """Predict from division and prior form whether later bouts end by knockout, submission or decision."""
     bouts = _unpriced_bouts(spark, input_dir).select(
         "fight_pk",
@@ -92,7 +110,8 @@ def finish_method_model(spark: SparkSession, input_dir: str, holdout_start: str
     )
     bouts = materialize(bouts.dropna(subset=["fight_date", "outcome"]))
     is_training = F.col("fight_date") < holdout_start
-    scored = finish.score(finish.fit(bouts.where(is_training)), bouts.where(~is_training))
+    model = finish.fit(bouts.where(is_training), division_slots=division_slots)
+    scored = finish.score(model, bouts.where(~is_training))
     return scored.drop("fight_date", "weight_class", "inputs")
 
 

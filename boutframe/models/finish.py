@@ -13,20 +13,20 @@ from boutframe.models.winner import MIN_CHANCE, require_examples
 
 OUTCOMES = list(FINISH_OUTCOMES)
 
-# Divisions come from free-text titles. Hashing them needs no list of their names, and copes with new ones.
-_DIVISION_SLOTS = 1024
+DIVISION_SLOTS = 1024
+"""Divisions come from free-text titles, so they are hashed. Two that fall into one slot share their weights."""
 
 
 def _with_vector(bouts: DataFrame) -> DataFrame:
     return bouts.withColumn("form", array_to_vector(F.col("inputs")))
 
 
-def fit(bouts: DataFrame, penalty: float = 0.03) -> PipelineModel:
+def fit(bouts: DataFrame, penalty: float = 0.03, division_slots: int = DIVISION_SLOTS) -> PipelineModel:
     """Fit a model of ``outcome``, one of :data:`OUTCOMES`, from ``weight_class`` and the array ``inputs``."""
     require_examples(bouts)
     stages = [
         VectorSizeHint(inputCol="form", size=len(FORM_INPUTS), handleInvalid="optimistic"),
-        FeatureHasher(inputCols=["weight_class"], outputCol="division", numFeatures=_DIVISION_SLOTS),
+        FeatureHasher(inputCols=["weight_class"], outputCol="division", numFeatures=division_slots),
         VectorAssembler(inputCols=["form", "division"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4),
     ]

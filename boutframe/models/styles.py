@@ -16,6 +16,9 @@ from boutframe.scratch import materialize
 MIN_BOUTS = 3
 """A fighter needs this many bouts with complete statistics to have a profile."""
 
+MIN_SETTLED_SHARE = 0.95
+"""At least this share of the fighters is nearest to the mean of their own style."""
+
 
 class Styles(NamedTuple):
     fighters: DataFrame
@@ -41,23 +44,40 @@ def career_profiles(fighter_fights: DataFrame) -> DataFrame:
     return means.withColumn("vector", F.array(*map(standardised, METRICS)))
 
 
-def similar_fighters(profiles: DataFrame, count: int = 5) -> DataFrame:
+def similar_fighters(profiles: DataFrame, count: int = 5, probes: int = 16) -> DataFrame:
     """``(fighter, place, neighbour, distance)`` for the fighters whose profiles are nearest to each one."""
     points = profiles.select(F.col("fighter").alias("id"), "vector")
-    return nearest_neighbours(points, count).withColumnRenamed("id", "fighter")
+    return nearest_neighbours(points, count, probes=probes).withColumnRenamed("id", "fighter")
+
 
+def cluster_styles(profiles: DataFrame, styles: int = 4, restarts: int = 3, passes: int = 50) -> Styles:
+    """Group the profiles with k-means, keeping the tightest of several fits from different seeds.
 
-def cluster_styles(profiles: DataFrame, styles: int = 4, restarts: int = 3) -> Styles:
-    """Group the profiles with k-means, keeping the tightest of several fits from different seeds."""
+    Fits that have not settled after ``passes`` are repeated with more passes and a finer tolerance.
+    """
     points = profiles.withColumn("features", array_to_vector(F.col("vector")))
-    if points.isEmpty():
-        assigned = points.withColumn("prediction", F.lit(0))
-    else:
-        fits = [partial(KMeans(k=styles, seed=seed, maxIter=50, tol=0.02).fit, points) for seed in range(restarts)]
-        model = min(in_parallel(profiles.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
-        assigned = model.transform(points)
-    styled = materialize(assigned.selectExpr("fighter", "bouts", "prediction + 1 AS style_no", *METRICS))
+    assigned, tolerance, is_settled = points.withColumn("prediction", F.lit(0)), 0.02, points.isEmpty()
+    while not is_settled:
+        fits = [KMeans(k=styles, seed=seed, maxIter=passes, tol=tolerance).fit for seed in range(restarts)]
+        models = in_parallel(profiles.sparkSession, *(partial(fit, points) for fit in fits))
+        assigned = materialize(min(models, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features"))
+        is_settled = settled_share(assigned) >= MIN_SETTLED_SHARE
+        passes, tolerance = 4 * passes, tolerance / 4
+    styled = assigned.withColumn("style_no", F.col("prediction") + 1)
     centres = styled.groupBy("style_no").agg(
         F.count("*").alias("fighters"), *(F.expr(f"avg({name}) AS {name}") for name in METRICS)
     )
     return Styles(styled.select("fighter", "bouts", "style_no"), centres)
+
+
+def settled_share(assigned: DataFrame) -> float:
+    """The share of ``vector`` values to which no group's mean is nearer than that of their own ``prediction``."""
+    mean = F.array(*(F.avg(F.col("vector")[at]) for at in range(len(METRICS))))
+    centres = dict(assigned.groupBy("prediction").agg(mean).collect())
+
+    def squared_distance(centre: Column) -> Column:
+        return F.aggregate(F.zip_with("vector", centre, lambda a, b: (a - b) ** 2), F.lit(0.0), lambda a, b: a + b)
+
+    distances = F.transform(F.lit(list(centres.values())), squared_distance)
+    own = F.map_from_arrays(F.lit(list(centres)), distances)[F.col("prediction")]
+    return assigned.agg(F.avg((own <= F.array_min(distances) + 1e-9).cast("int"))).first()[0]

@@ -10,9 +10,10 @@ from itertools import accumulate
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.regression import GeneralizedLinearRegressionModel as WinModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boutframe.operators.ordered import OrderedGroups
 from boutframe.parallel import in_parallel
 
 MIN_CHANCE = 1e-6
@@ -20,8 +21,6 @@ MIN_CHANCE = 1e-6
 
 DEFAULT_PENALTY = 0.01
 
-_RANKING_BINS = 10_000
-
 
 def _with_vector(bouts: DataFrame) -> DataFrame:
     return bouts.withColumn("features", array_to_vector(F.col("inputs")))
@@ -78,19 +77,18 @@ def walk_forward(bouts: DataFrame, test_seasons: int) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, by: str) -> DataFrame:
-    """``bouts``, ``log_loss`` and ``auc``, the area under the ROC curve, for each value of ``by``.
-
-    Chances are ranked to four decimal places, so the ranking runs over bins and not over bouts.
-    """
+    """``bouts``, ``log_loss`` and ``auc``, the area under the ROC curve, for each value of ``by``. Ties count half."""
     chance = F.col("win_prob")
-    bins = scored.groupBy(by, F.floor(chance * _RANKING_BINS).alias("bin")).agg(
+    levels = scored.groupBy(by, chance).agg(
         F.count("*").alias("bouts"), F.sum("res").cast("double").alias("wins"), log_loss(chance).alias("log_loss")
     )
     bouts, wins = F.col("bouts"), F.col("wins")
     losses = bouts - wins
-    outranked = F.sum(losses).over(Window.partitionBy(by).orderBy("bin")) - losses / 2
     return (
-        bins.withColumn("outranked", outranked)
+        OrderedGroups.of(levels, by, [chance], sizes=scored.groupBy(by).count())
+        .with_running_sums(losses_so_far=losses)
+        .rows()
+        .withColumn("outranked", F.col("losses_so_far") - losses / 2)
         .groupBy(by)
         .agg(
             F.sum(bouts).alias("bouts"),

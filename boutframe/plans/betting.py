@@ -16,7 +16,7 @@ STRATEGIES = {
 """A strategy backs side a where its first column is the greater, and side b where its second is."""
 
 
-def _settled(priced_bouts: DataFrame) -> DataFrame:
+def settled(priced_bouts: DataFrame) -> DataFrame:
     """The bouts with prices and a winner, and whether ``a_won``."""
     decided = priced_bouts.where(F.isnotnull("fighter_a_ml") & F.col("res_a").isin("W", "L"))
     return decided.withColumn("a_won", F.col("res_a") == "W")
@@ -24,7 +24,7 @@ def _settled(priced_bouts: DataFrame) -> DataFrame:
 
 def calibration(priced_bouts: DataFrame) -> DataFrame:
     """Per price band, how often fighters won, beside the chance implied with and without the margin."""
-    sides = _settled(priced_bouts).select(
+    sides = settled(priced_bouts).select(
         (implied_chance(F.col("fighter_a_ml")) + implied_chance(F.col("fighter_b_ml"))).alias("both_chances"),
         F.expr("stack(2, fighter_a_ml, a_won, fighter_b_ml, NOT a_won) AS (price, won)"),
     )
@@ -46,7 +46,7 @@ def flat_stake_returns(priced_bouts: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("strategy"), F.when(for_a != for_b, for_a > for_b).alias("backs_a"))
 
     choices = F.array(*(choice(name, *map(F.col, columns)) for name, columns in STRATEGIES.items()))
-    bets = _settled(priced_bouts).select("*", F.inline(choices)).where(F.isnotnull("backs_a"))
+    bets = settled(priced_bouts).select("*", F.inline(choices)).where(F.isnotnull("backs_a"))
     won = F.col("backs_a") == F.col("a_won")
     price = F.when(F.col("backs_a"), F.col("fighter_a_ml")).otherwise(F.col("fighter_b_ml"))
     seasons = bets.groupBy("strategy", F.year("fight_date").alias("season")).agg(
@@ -61,3 +61,17 @@ def flat_stake_returns(priced_bouts: DataFrame) -> DataFrame:
             "running_return_rate": F.sum("returned").over(so_far) / F.sum("bets").over(so_far),
         }
     )
+
+
+def value_bets(scored: DataFrame) -> DataFrame:
+    """Add ``bet_side``, the side with the greater expected yield under ``win_prob``, and that bet's ``profit``.
+
+    A tie goes to side 1. Where neither side is expected to yield anything, both columns are 0.
+    """
+    chance, side = F.col("win_prob"), F.col("bet_side")
+    gain_a, gain_b = payout(F.col("fighter_a_ml")), payout(F.col("fighter_b_ml"))
+    yield_a, yield_b = chance * gain_a - (1 - chance), (1 - chance) * gain_b - chance
+    choice = F.when(F.greatest(yield_a, yield_b) <= 0, 0).when(yield_a >= yield_b, 1).otherwise(2)
+    winner = 2 - F.col("res")
+    profit = F.when(side == 0, 0.0).when(side != winner, -1.0).when(side == 1, gain_a).otherwise(gain_b)
+    return scored.withColumn("bet_side", choice).withColumn("profit", profit)

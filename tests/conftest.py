@@ -2,6 +2,7 @@
 
 import os
 from functools import cache
+from inspect import signature
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from boutframe.catalog import JOBS
 from boutframe.session import MAX_BLOCK_PAIRS, MAX_BROADCAST_KEYS, MAX_GROUP_ROWS, build_session
+from boutframe.sources.store import SnapshotTable
 from tests.helpers import spark_settings
 
 
@@ -44,9 +46,31 @@ def table(input_dir):
 
 
 @pytest.fixture(scope="session")
-def result(spark, input_dir):
+def output_dir(tmp_path_factory):
+    """The folder that a job writes to when it runs on the sample tables."""
+    return cache(lambda name: str(tmp_path_factory.mktemp(name)))
+
+
+@pytest.fixture(scope="session")
+def result(spark, input_dir, output_dir):
     """The rows that a job returns for the sample tables. Each job runs once."""
-    return cache(lambda name: JOBS[name](spark, input_dir).toArrow().to_pylist())
+
+    def run(name):
+        options = {"output_dir": output_dir(name)} if "output_dir" in signature(JOBS[name]).parameters else {}
+        return JOBS[name](spark, input_dir, **options).toArrow().to_pylist()
+
+    return cache(run)
+
+
+@pytest.fixture(scope="session")
+def written(spark, result, output_dir):
+    """The rows of a table that a job wrote beside its result."""
+
+    def read(job, name):
+        result(job)
+        return SnapshotTable(spark, output_dir(job), name).read().toArrow().to_pylist()
+
+    return read
 
 
 @pytest.fixture

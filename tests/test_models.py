@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from boutframe.jobs.predictions import win_model
 from boutframe.models import finish, winner
 from boutframe.models.features import FORM_INPUTS
+from boutframe.models.styles import settled_share
+from boutframe.schemas import METRICS
 from boutframe.scratch import materialize
 from tests.helpers import add_file, assert_same_rows, values
 
@@ -40,6 +42,16 @@ def test_evaluation_counts_tied_chances_as_half(spark):
     assert_same_rows(winner.evaluate(scored, by="season"), [expected])
 
 
+def test_evaluation_tells_the_closest_chances_apart(spark, split_everything):
+    scored = spark.range(8).selectExpr("1 AS season", "int(id >= 4) AS res", "0.5 + id * 1e-9 AS win_prob")
+    assert values(winner.evaluate(scored, by="season"), "auc") == [(1.0,)]
+
+
+def test_a_grouping_that_has_not_settled_is_noticed(spark):
+    points = [([float(place)] * len(METRICS), group) for place, group in ((0, 0), (1, 0), (9, 0), (10, 1))]
+    assert settled_share(spark.createDataFrame(points, ["vector", "prediction"])) == 0.75
+
+
 def test_nothing_to_train_on(bouts):
     with pytest.raises(ValueError, match="no bouts"):
         winner.fit(bouts.limit(0))

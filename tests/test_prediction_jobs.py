@@ -42,6 +42,30 @@ def test_walk_forward_validation(result):
     assert area_under_curve(rows) >= 0.59
 
 
+def test_the_written_metrics_are_exact(result, written):
+    metrics = written("walk_forward_validation", "walk_forward_metrics")
+    assert len(metrics) == 5
+    for season in metrics:
+        rows = [row for row in result("walk_forward_validation") if row["season"] == season["season"]]
+        assert (season["bouts"], season["auc"]) == (len(rows), pytest.approx(area_under_curve(rows), rel=1e-12))
+
+
+def test_value_bet_backtest(result, written):
+    decided = {row["fight_pk"] for row in result("pair_fighters") if row["res_a"] in ("W", "L")}
+    priced = [row for row in result("model_table_point_in_time") if row["fighter_a_ml"] and row["fight_pk"] in decided]
+    rows, given = result("value_bet_backtest"), ("fight_pk", "fight_date", "res", "fighter_a_ml", "fighter_b_ml")
+    assert values(rows, *given) == values([row for row in priced if row["fight_date"].year >= 2022], *given)
+    assert area_under_curve(rows) >= (0.69 if len(rows) >= 5_000 else 0.62)
+    for row in rows:
+        gains = [price / 100 if price > 0 else 100 / -price for price in (row["fighter_a_ml"], row["fighter_b_ml"])]
+        chances = row["win_prob"], 1 - row["win_prob"]
+        side = int(np.argmax([0, *(chance * (gain + 1) - 1 for chance, gain in zip(chances, gains, strict=True))]))
+        profit = side and (gains[side - 1] if side == 2 - row["res"] else -1)
+        assert (row["bet_side"], row["profit"]) == (side, pytest.approx(profit))
+    totals = {"bets": sum(row["bet_side"] > 0 for row in rows), "profit": sum(row["profit"] for row in rows)}
+    assert_same_rows(written("value_bet_backtest", "value_bet_totals"), [totals])
+
+
 def test_score_upcoming_matchups(result):
     rows, key = result("score_upcoming_matchups"), ("fighter_a", "fighter_b", "fighter_a_ml", "fighter_b_ml")
     assert values(rows, *key) == values(result("upcoming_matchup_features"), *key)
