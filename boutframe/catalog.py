@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,14 +23,22 @@ from boutframe.jobs import (
     reports,
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (
     *(ingest, fetch, pages, history, exchange, odds, features, quality, reports, fighters, predictions),
     *(boutframe.streaming.pages, boutframe.streaming.odds, boutframe.streaming.form),
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*_MODULES)

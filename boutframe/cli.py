@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from boutframe.catalog import JOBS
+from boutframe.catalog import JOBS, Jobs
 from boutframe.session import TABLE_VERSION, build_session
 from boutframe.sources.store import publish
 
@@ -20,11 +20,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=int if parameter.annotation == int | None else type(default), **shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A command per job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="boutframe", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="the folder of the input tables")
@@ -36,10 +36,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
-    job, spark = JOBS[name], build_session(f"boutframe {name}")
+    job, spark = jobs[name], build_session(f"boutframe {name}")
     if version := options.pop("table_version"):
         spark.conf.set(TABLE_VERSION, version)
     if "output_dir" in inspect.signature(job).parameters:
