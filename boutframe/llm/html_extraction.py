@@ -152,13 +152,13 @@ def _content_blocks(tokens: Sequence[Token], weights: Weights) -> Iterator[str]:
 
 
 def _labelled_tokens(tokens: Sequence[Token], text: str) -> Iterator[tuple]:
-    """Each token's kind and label. Words are content in a labelled block, and tags between the first and last."""
+    """Each token's kind and label. Words are content in a labelled block, and tags from the first to the last."""
     blocks = list(_blocks(tokens))
     matches = SequenceMatcher(None, [block for block, _ in blocks], text.split("\n")).get_matching_blocks()
     content = {runs[0].block for match in matches for _, runs in blocks[match.a : match.a + match.size]}
-    places = [at for at, token in enumerate(tokens) if token.words and token.block in content]
-    for at, token in enumerate(tokens):
+    region = range(min(content), max(content) + 2) if content else ()  # the tag that ends a block starts the next
+    for token in tokens:
         if token.text is None:
-            yield *_kind(token), bool(places) and places[0] < at < places[-1]
+            yield *_kind(token), token.block in region
         elif token.words:
             yield *_kind(token), token.block in content and token.setting != "furniture"
