@@ -4,8 +4,6 @@ Each job returns a report with a row per document, piece or page. The operators
 spans and files themselves.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +20,9 @@ from boutframe.llm import (
     warc,
 )
 from boutframe.llm.corpus import document_texts, read_corpus_table
+from boutframe.llm.tokens import default_tokenizer
 from boutframe.scratch import output_folder
 
-TOKENIZER_FILE = "word_bpe_49k.json"
-
-
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
 
 def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group identical texts, name the one of each group that stays, and give each text's SHA-256."""
@@ -39,7 +31,7 @@ def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
 
 
-def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_path: str = "") -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and say where each piece of a document goes."""
     docs = read_corpus_table(spark, input_dir, "documents")
     return packing.pack_documents(docs, tokenizer_path or default_tokenizer(), with_ids=False)
@@ -82,18 +74,9 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that never saw the labels of the held-out fifth."""
-    docs = read_corpus_table(spark, input_dir, "documents")
-    scored = toxicity.score_documents(docs, toxicity_model(docs, read_corpus_table(spark, input_dir, "labels")))
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
-
-
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Train on four fifths of the labels, so that the rest can measure the model."""
-    return toxicity.train(toxicity.label_sentences(docs, labels.where(~_is_held_out())))
-
-
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = (read_corpus_table(spark, input_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_documents(docs, toxicity.train_on_documents(docs, labels))
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -102,6 +102,16 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def train_on_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the ``(doc_id, toxic)`` labels that are not held out, with the default bounds on the sample."""
+    return train(label_sentences(docs, labels.where(~is_held_out())))
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept back to measure the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def label_sentences(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000) -> DataFrame:
     """``(sentence, toxic)`` from labels of whole documents, for at most ``max_documents`` of each class.
 

@@ -170,7 +170,7 @@ def read_records(index: DataFrame, split_bytes: int = 1 << 20) -> DataFrame:
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to, url)`` of pages that were read back.
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of pages that were read back.
 
     Size and SHA-1 are computed from the stored payload, which for a revisit is that of its response.
     """
@@ -181,7 +181,6 @@ def describe_pages(records: DataFrame) -> DataFrame:
             F.octet_length("payload").cast("long").alias("payload_bytes"),
             F.sha1("payload").alias("payload_digest"),
             header["warc-type"].alias("record_type"),
-            header["warc-target-uri"].alias("url"),
             F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("response"),
         )
     )
@@ -189,7 +188,7 @@ def describe_pages(records: DataFrame) -> DataFrame:
     originals = responses.select("response", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     revisits = described.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     resolved = revisits.join(originals, "response", "left").unionByName(responses, allowMissingColumns=True)
-    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def parse_records(stream: BinaryIO) -> Iterator[Record]:

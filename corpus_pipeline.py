@@ -9,16 +9,16 @@ the other columns are passed on.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutframe.llm import decontamination, line_dedup, packing, simhash
+from boutframe.llm import decontamination, line_dedup, packing, simhash, toxicity
 from boutframe.llm.corpus import attach, in_long_tasks, one_row_per_id, read_corpus_table, store
-from boutframe.llm.jobs import default_tokenizer, toxicity_model
+from boutframe.llm.tokens import default_tokenizer
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
-    model = toxicity_model(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    model = toxicity.train_on_documents(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return in_long_tasks(_documents(docs)).where(model.score("text") < 0.5)
 
 

@@ -10,9 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from boutframe.llm.jobs import TOKENIZER_FILE, default_tokenizer
 from boutframe.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
-from boutframe.llm.tokens import Encoder, read_tokenizer
+from boutframe.llm.tokens import TOKENIZER_FILE, Encoder, default_tokenizer, read_tokenizer
 from tests.helpers import records
 from tests.llm.made_up_text import prose
 
