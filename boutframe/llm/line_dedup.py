@@ -6,7 +6,8 @@ joined. The length and positional filters and a parity bitmap (Sandes et al., 20
 join, and the rest are verified on the words themselves.
 
 A large group of copies would fill the join with its pairs. So each line is first verified against the earliest
-line with which it shares a sketch. Lines that are settled this way stay in the join as partners, but no longer probe.
+line with which it shares a sketch. A line that is settled this way no longer probes. It stays in the join as a
+partner for others, unless that earlier line has the very same words and so stands for it.
 """
 
 from fractions import Fraction
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from boutframe.llm.corpus import attach, document_texts, one_row_per_id, spread, store
 from boutframe.operators.joins import lookup
 
-_RARITY_SLOTS = 1 << 21
-_HASH_BITS = 48
-_SKETCH_WORDS = 3
+_RARITY_SLOTS = 1 << 19
+_HASH_BITS = 56
+_SKETCH_WORDS, _SKETCH_LETTERS = 3, 30
 
 _PLACE = ["doc_id", "line_no"]
 _OUTLINE = [*_PLACE, "size", "low_bits", "high_bits"]
@@ -66,10 +67,15 @@ def _repeated_lines(texts: DataFrame, threshold: float, passes: int) -> DataFram
     signatures = store(_signatures(lines, _rarity_table(lines), least))
 
     settled = _verified(store(_pairs_by_sketch(signatures, least)), texts, least)
-    flags = settled.select(*_PLACE, F.lit(True).alias("settled"))
-    marked = signatures.drop("sketches").join(flags, _PLACE, "left").fillna(False, "settled")
+    numbers = [F.collect_list(F.when(F.expr(kind), F.col("line_no"))) for kind in ("is_copy", "NOT is_copy")]
+    by_document = store(settled.groupBy("doc_id").agg(*numbers).toDF("doc_id", "copies", "variants"))
+    marked = (
+        attach(signatures, by_document, how="left", size="1 + (size(copies) + size(variants)) / 16")
+        .where("array_contains(copies, line_no) IS NOT TRUE")
+        .withColumn("settled", F.expr("array_contains(variants, line_no) IS TRUE"))
+    )
     candidates = [store(_pairs_by_prefix(marked, least, F.col("word") % passes == part)) for part in range(passes)]
-    return settled.union(_verified(reduce(DataFrame.union, candidates).distinct(), texts, least))
+    return settled.union(_verified(reduce(DataFrame.union, candidates).distinct(), texts, least)).drop("is_copy")
 
 
 def _words(line: str) -> Column:
@@ -77,11 +83,7 @@ def _words(line: str) -> Column:
     return F.expr(rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')")
 
 
-def _word_set(line: str) -> Column:
-    return F.array_remove(F.array_distinct(_words(line)), "")
-
-
-def _rarity_table(lines: DataFrame) -> bytes:
+def _rarity_table(lines: DataFrame) -> Column:
     """For each hash slot, the logarithm of how often its words occur in all lines.
 
     The table has a fixed size, and so is read inside expressions, which spares a join with a row per word. Words
@@ -94,27 +96,30 @@ def _rarity_table(lines: DataFrame) -> bytes:
     for _, entries in counts.groupBy(F.col("slot") % 4096).agg(F.collect_list(entry)).collect():
         for slot_and_level in entries:
             table[slot_and_level // 128] = slot_and_level % 128
-    return bytes(table)
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
 
 
-def _signatures(lines: DataFrame, rarity: bytes, least: Fraction) -> DataFrame:
+def _signatures(lines: DataFrame, rarity: Column, least: Fraction) -> DataFrame:
     """Each line's place, size and bitmap, its ``prefix`` of rarest words as numbers, and its ``sketches``."""
 
     def rank(hashed: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), (hashed.bitwiseAND(_RARITY_SLOTS - 1) + 1).cast("int"), 1))
-        return F.shiftleft(level.cast("long"), _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+        level = F.get(rarity, hashed.bitwiseAND(_RARITY_SLOTS - 1).cast("int"))
+        number = F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+        return F.coalesce(number, F.lit(0))  # an array without nulls is sorted much faster
 
-    words = F.sort_array(F.transform(F.transform(_word_set("line"), lambda word: F.xxhash64(word)), rank))
+    hashes = F.array_except(F.transform(_words("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    words = F.sort_array(F.transform(hashes, rank))
     prefix_size = f"int(size(words) * {least.denominator - least.numerator}L div {least.denominator} + 1)"
-    # Typing errors make rare words and so sort first. What follows the prefix is the same in most near copies.
-    sketches = [f"xxhash64(slice(words, least(size(words), {prefix_size} + {skip}), {_SKETCH_WORDS}))" for skip in (0, _SKETCH_WORDS)]
-    return lines.select(*_PLACE, words.alias("words")).selectExpr(
+    # Most near copies keep a line's start or end, or else the words after its prefix, since typing errors sort first.
+    ends = F.array(F.xxhash64(F.left("line", F.lit(_SKETCH_LETTERS))), F.xxhash64(F.right("line", F.lit(_SKETCH_LETTERS))))
+    after_prefix = f"slice(words, {prefix_size}, {_SKETCH_WORDS})"
+    return lines.select(*_PLACE, words.alias("words"), ends.alias("ends")).selectExpr(
         *_PLACE,
         "size(words) AS size",
         "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(word >> 6 & 1, int(word & 63))) AS high_bits",
         "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(~word >> 6 & 1, int(word & 63))) AS low_bits",
         f"slice(words, 1, {prefix_size}) AS prefix",
-        f"array(xxhash64(words), {', '.join(sketches)}) AS sketches",
+        f"array_union(ends, array(xxhash64(words), xxhash64({after_prefix}))) AS sketches",
     )
 
 
@@ -145,18 +150,18 @@ def _pairs_by_prefix(marked: DataFrame, least: Fraction, in_pass: Column) -> Dat
     """Every pair that passes all filters and whose later line is not settled yet."""
     part, whole = least.as_integer_ratio()
     postings = (
-        marked.select(*_OUTLINE, "settled", F.posexplode("prefix").alias("position", "word"))
+        marked.select(*_OUTLINE, "settled", "prefix", F.posexplode("prefix").alias("position", "word"))
         .where(in_pass)
-        .select("word", *_OUTLINE, "settled", (F.col("size") - F.col("position")).alias("rest"))
+        .selectExpr("word", *_OUTLINE, "settled", "size - position AS rest", "get(prefix, position - 1) AS previous")
     )
     # Of two open lines the longer one probes, so the other needs a shorter prefix. A settled one may be either.
     probes = postings.where("NOT settled").drop("settled")
     indexed = _as_other(postings.where(f"settled OR {whole + part}L * rest >= {2 * part}L * size"), "word")
     other_is_shorter = f"(other_size < size OR other_size = size AND {_OTHER_IS_EARLIER})"
     enough_words_left = f"{whole + part}L * least(rest, other_rest) >= {part}L * (size + other_size)"
-    pairs = probes.join(indexed, "word").where(
-        f"{enough_words_left} AND {_may_match(least)} AND if(other_settled, {_OTHER_IS_EARLIER}, {other_is_shorter})"
-    )
+    is_its_turn = f"if(other_settled, {_OTHER_IS_EARLIER}, {other_is_shorter})"
+    not_met_yet = "(previous = other_previous) IS NOT TRUE"
+    pairs = probes.join(indexed, "word").where(" AND ".join((enough_words_left, _may_match(least), is_its_turn, not_met_yet)))
     later = [f"if({_OTHER_IS_EARLIER}, {name}, other_{name}) AS {name}" for name in _PLACE]
     earlier = [f"if({_OTHER_IS_EARLIER}, other_{name}, {name}) AS other_{name}" for name in _PLACE]
     return pairs.selectExpr(*later, *earlier).distinct()
@@ -173,8 +178,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
         .selectExpr(*_PLACE, "lines[line_no] AS line")
     )
     compared = pairs.join(lines, _PLACE).join(_as_other(lines), ["other_doc_id", "other_line_no"])
-    both = _words("line"), _words("other_line")
-    shared, in_all = (F.size(F.array_remove(merge(*both), "")).cast("long") for merge in (F.array_intersect, F.array_union))
-    similar = compared.where((F.col("line") == F.col("other_line")) | (shared * least.denominator >= in_all * least.numerator))
-    earliest = F.min(F.struct("other_doc_id", "other_line_no")).alias("other")
-    return store(similar.groupBy(*_PLACE).agg(earliest).select(*_PLACE, "other.*"))
+    is_same_text = F.col("line") == F.col("other_line")
+    sets = {name: F.array_except(_words(name), F.array(F.lit(""))) for name in ("line", "other_line")}
+    measured = compared.withColumns({name: F.when(~is_same_text, words) for name, words in sets.items()}).withColumns(
+        {"shared": F.array_size(F.array_intersect(*sets)), "sizes": F.array_size("line") + F.array_size("other_line")}
+    )
+    part, whole = least.as_integer_ratio()
+    is_similar = f"coalesce({whole + part}L * shared >= {part}L * sizes, true)"
+    other = "struct(other_doc_id, other_line_no, coalesce(2 * shared = sizes, true) AS is_copy)"
+    earliest = measured.groupBy(*_PLACE).agg(F.expr(f"min(if({is_similar}, {other}, NULL)) AS other"))
+    return store(earliest.where("other IS NOT NULL").select(*_PLACE, "other.*"))
