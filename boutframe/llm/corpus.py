@@ -46,7 +46,8 @@ def document_texts(docs: DataFrame) -> DataFrame:
 def page_sources(pages: DataFrame) -> DataFrame:
     """``(page_id, url, html)`` by the rules of :func:`one_row_per_id`, with null as the empty page."""
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
-    return one_row_per_id(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html), "page_id", "html")
+    sources = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)
+    return one_row_per_id(sources, "page_id", "html")
 
 
 def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -84,10 +84,11 @@ def _name_symbols(symbols: DataFrame) -> DataFrame:
         .repartitionByRange("route", "doc_id", "place")
         .sortWithinPartitions("route", "symbol")
     )
-    ranked = store(in_order.mapInArrow(_rank_partition, "doc_id long, place long, symbols long, name long, edge binary"))
+    schema = "doc_id long, place long, symbols long, name long, edge binary"
+    ranked = store(in_order.mapInArrow(_rank_partition, schema))
     edges = ranked.where("edge IS NOT NULL").groupBy("edge").agg(F.collect_set("name").alias("names"))
     # Only the symbols at the two ends of a partition are edges, so their number does not grow with the data.
-    aliases = edges.where("size(names) > 1").select(F.explode("names").alias("name"), F.array_min("names").alias("first"))
+    aliases = edges.where("size(names) > 1").selectExpr("explode(names) AS name", "array_min(names) AS first")
     unified = ranked.where("edge IS NULL").join(F.broadcast(store(aliases)), "name", "left")
     return unified.select("doc_id", "place", "symbols", F.coalesce("first", "name").alias("name"))
 

@@ -95,18 +95,12 @@ def learn_weights(labelled: DataFrame, max_kinds: int = 10_000) -> Weights:
 
 
 def read_page(html: str, reader: PageReader) -> TokenisedPage:
-    return tokenise(reader.read("<html>" + html.removeprefix("﻿")))  # text may come before the first tag
+    return tokenise(reader.read("<html>" + html.removeprefix("\ufeff")))  # text may come before the first tag
 
 
 def main_text(tokens: Sequence[Token], weights: Weights) -> str:
     """The content of the best region, which is widened to whole blocks."""
-    chances = [_chance(token, weights) for token in tokens]
-    scores = [
-        _TAG_COST * (chance - 1) if token.text is None else chance * token.words
-        for token, chance in zip(tokens, chances, strict=True)
-    ]
-    # Furniture may lie inside a region, but however long it is, it must not make one.
-    region = best_subsequence([min(score, 0) if token.setting == "furniture" else score for token, score in zip(tokens, scores)])
+    region = best_subsequence([_score(token, weights) for token in tokens])
     blocks = {token.block for token in tokens[region]}
     return "\n".join(_content_blocks([token for token in tokens if token.block in blocks], weights))
 
@@ -123,6 +117,13 @@ def best_subsequence(scores: Sequence[float]) -> slice:
     return best
 
 
+def _score(token: Token, weights: Weights) -> float:
+    """Furniture may lie inside a region, but however many words it has, they must not make one."""
+    if token.text is None:
+        return _TAG_COST * (_chance(token, weights) - 1)
+    return 0.0 if token.setting == "furniture" else _chance(token, weights) * token.words
+
+
 def _kind(token: Token) -> tuple[bool, str, str]:
     return token.text is not None, token.setting, token.name
 
@@ -140,7 +141,8 @@ def _default_chance(is_word: bool, setting: str, name: str) -> float:
 
 def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, list[Token]]]:
     """The text and the runs of words of each block that has any outside furniture."""
-    for _, group in groupby((token for token in tokens if token.text and token.setting != "furniture"), attrgetter("block")):
+    readable = (token for token in tokens if token.text and token.setting != "furniture")
+    for _, group in groupby(readable, attrgetter("block")):
         runs = list(group)
         if text := " ".join("".join(run.text for run in runs).split()):
             yield text, runs
@@ -148,7 +150,9 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, list[Token]]]:
 
 def _content_blocks(tokens: Sequence[Token], weights: Weights) -> Iterator[str]:
     """The blocks whose words are on average more likely content than not."""
-    return (text for text, runs in _blocks(tokens) if sum(run.words * (_chance(run, weights) - 0.5) for run in runs) >= 0)
+    for text, runs in _blocks(tokens):
+        if sum(run.words * (_chance(run, weights) - 0.5) for run in runs) >= 0:
+            yield text
 
 
 def _labelled_tokens(tokens: Sequence[Token], text: str) -> Iterator[tuple]:

@@ -74,7 +74,8 @@ def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
     sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(spark))))
     counts = sliced.groupBy("length", "slice").count()
     histogram = dict(pieces.groupBy("length").count().collect())
-    plan = batch_of(best_fit_decreasing(histogram, sequence_length), pa.schema(dict.fromkeys(Placement._fields, pa.int64())))
+    plan_schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    plan = batch_of(best_fit_decreasing(histogram, sequence_length), plan_schema)
 
     earlier_slices = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("doc_id", "piece")) - 1
@@ -93,7 +94,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """``(sequence_id, ids, doc_ids, offsets)`` from placed pieces with ids: what a training loop reads."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(in_order)
-    return sequences.selectExpr("sequence_id", "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
+    columns = ("flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
+    return sequences.selectExpr("sequence_id", *columns)
 
 
 class Placement(NamedTuple):

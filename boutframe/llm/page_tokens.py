@@ -10,7 +10,10 @@ from boutframe.operators.markup import BLOCK_LEVEL, Element, Page, decode_refere
 BLOCK_TAGS = BLOCK_LEVEL - {"button"} | {"center", "dialog", "figcaption", "legend", "summary"}
 
 # Elements whose content is not shown as text, and elements that HTML defines as page furniture.
-_UNSEEN_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN_TAGS = {
+    "audio", "button", "canvas", "iframe", "noscript", "object", "script",
+    "select", "style", "svg", "template", "textarea", "title", "video",
+}
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 # Words of class names and ids, and accessibility roles, with which sites commonly mark their furniture.
 _FURNITURE_NAME = re.compile(
@@ -45,7 +48,8 @@ def tokenise(page: Page) -> TokenisedPage:
     """The visible tokens in page order. Tags deep inside furniture are left out, so that it counts as one obstacle."""
     layout = page.layout
     elements = list(dict.fromkeys(layout.holders))
-    sizes = [0, *accumulate(0 if holder.tag.name in _UNSEEN_TAGS else len(text) for holder, text in zip(layout.holders, page.texts))]
+    shown = zip(layout.holders, page.texts, strict=True)
+    sizes = [0, *accumulate(0 if holder.tag.name in _UNSEEN_TAGS else len(text) for holder, text in shown)]
     settings = _settings(page, elements, sizes)
     article = _marked_article(page, settings, sizes)
     start, end = (article.start, article.end) if article else (0, len(page.texts))
@@ -62,7 +66,8 @@ def tokenise(page: Page) -> TokenisedPage:
                 tokens.append(Token("furniture" if "furniture" in ends else setting, tag.name, block))
         if setting != "unseen" and (text := " " + text if tag.name == "br" else text):
             text = decode_references(text)
-            tokens.append(Token(setting, ".".join((holder.tag.name, *holder.tag.classes[:1])), block, text, len(text.split())))
+            name = ".".join((holder.tag.name, *holder.tag.classes[:1]))
+            tokens.append(Token(setting, name, block, text, len(text.split())))
         before = holder
     return TokenisedPage(tokens, article is not None)
 
@@ -76,7 +81,8 @@ def _settings(page: Page, elements: Sequence[Element], sizes: Sequence[int]) ->
         name, source, setting = element.tag.name, page.tags[element.start], settings[element.parent]
         if name in ("article", "main") or element.parent in in_article:
             in_article.add(element)
-        if name in _UNSEEN_TAGS and not source.endswith("/>") or name not in ("html", "body") and _HIDDEN.search(source):
+        is_hidden = name not in ("html", "body") and _HIDDEN.search(source)
+        if is_hidden or name in _UNSEEN_TAGS and not source.endswith("/>"):
             setting = "unseen"
         elif setting in ("plain", "link"):
             if _looks_like_furniture(element, source, element in in_article) and not _wraps_page(page, element, sizes):
@@ -95,7 +101,8 @@ def _looks_like_furniture(element: Element, source: str, in_article: bool) -> bo
     if "=" not in source or tag.name in ("html", "body", "main"):
         return False
     names = _WORD_BREAK.sub(" ", " ".join((tag.identifier or "", *tag.classes))).lower()
-    return bool(_FURNITURE_NAME.search(names) or _FURNITURE_ROLE.search(source) or not in_article and _HEADER_NAME.search(names))
+    is_page_header = not in_article and _HEADER_NAME.search(names)
+    return bool(is_page_header or _FURNITURE_NAME.search(names) or _FURNITURE_ROLE.search(source))
 
 
 def _wraps_page(page: Page, element: Element, sizes: Sequence[int]) -> bool:

@@ -71,7 +71,9 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_words: int = 10, min_documents: int = 2) -> DataFrame:
+def sanitise(
+    docs: DataFrame, max_disclosure: float = 0.8, context_words: int = 10, min_documents: int = 2
+) -> DataFrame:
     """``(doc_id, text, spans)``: every document with its entities masked and their telling terms made safe.
 
     A term goes with an entity in a document if it stands within ``context_words`` of it. It is telling if that is
@@ -116,7 +118,7 @@ def _generalise(term: str) -> str:
 
 
 def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
-    """``(doc_id, entity, terms)``: each entity of a document as a hash, with the words around it and their broader terms."""
+    """``(doc_id, entity, terms)``: each entity as a hash, with the words around it and their broader terms."""
 
     def surroundings(text: str) -> Mapping[str, set[str]]:
         entities, around = find_entities(text), {}
@@ -161,7 +163,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = set(map(str.lower, _WORD.findall(text)))
             counts.update(terms)
             counts.update(map(_generalise, {term[:_GENERAL_LETTERS] for term in terms}))
-        yield pa.record_batch({"term": pa.array(counts, pa.string()), "documents": pa.array(counts.values(), pa.int64())})
+        yield batch_of(list(counts.items()), pa.schema({"term": pa.string(), "documents": pa.int64()}))
 
 
 def _words_outside(text: str, spans: Sequence[Span]) -> list[re.Match]:

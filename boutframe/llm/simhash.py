@@ -45,9 +45,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = spanning_links(distinct.select("fingerprint"), max_distance, block_size)
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = store(distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")))
+    component = F.coalesce("component", "fingerprint")
+    members = store(distinct.join(linked, "fingerprint", "left").withColumn("component", component))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(lookup(members, names, "component"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = lookup(members, names, "component")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

@@ -106,11 +106,13 @@ def _match_ends(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     before = data[suffixes - 1]
     slots = 1 + np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == _SEPARATOR))
     own, other = suffixes[slots], suffixes[slots - 1]
-    own_bytes, other_bytes = (np.pad(data, (0, _MAX_COMPARED_BYTES), constant_values=_SEPARATOR - side) for side in (1, 2))
+    # The two sides are padded differently, so that every comparison ends.
+    own_bytes, other_bytes = (np.pad(data, (0, _MAX_COMPARED_BYTES), constant_values=fill) for fill in (0xFE, 0xFD))
     ends, depth = np.arange(len(data), dtype=np.int32), 0
     while len(own):
         step = min(_MAX_COMPARED_BYTES, max(8, len(data) // len(own)))
-        differs = sliding_window_view(own_bytes, step)[own + depth] != sliding_window_view(other_bytes, step)[other + depth]
+        own_window, other_window = sliding_window_view(own_bytes, step), sliding_window_view(other_bytes, step)
+        differs = own_window[own + depth] != other_window[other + depth]
         ends[own] = own + depth + differs.argmax(axis=1)
         goes_on = ~differs.any(axis=1)
         own, other, depth = own[goes_on], other[goes_on], depth + step

@@ -52,8 +52,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 <
     plan only; a task needs about 60 times as much memory.
     """
     texts = _binary_texts(docs)
-    spans = reduce(DataFrame.union, (_later_spans(shards, min_bytes) for shards in _shard(texts, min_bytes, shard_bytes)))
-    by_document = store(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")))
+    passes = _shard(texts, min_bytes, shard_bytes)
+    spans = reduce(DataFrame.union, (_later_spans(shards, min_bytes) for shards in passes))
+    by_document = store(spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(array(start, end))) AS spans")))
     marked = attach(texts, by_document, how="left", size="1 + size(spans) / 4")
     return marked.mapInArrow(_cut_out_spans, from_arrow_schema(_CLEANED))
 
@@ -125,12 +126,13 @@ def _stretches_by_first_document(texts: DataFrame, min_bytes: int, choices: int)
     repeated = anchors.groupBy("anchor").agg(shard, F.sum("picks").alias("picks")).where("picks > 1").drop("picks")
     run = F.struct("start", (F.col("start") + F.col("windows")).alias("stop"), "shard")
     runs = lookup(anchors, repeated, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    heads = "filter(runs, (run, i) -> i = 0 OR run.start != runs[i - 1].stop OR run.shard != runs[i - 1].shard)"
-    tails = "filter(runs, (run, i) -> i = size(runs) - 1 OR run.stop != runs[i + 1].start OR run.shard != runs[i + 1].shard)"
-    joined = f"zip_with({heads}, {tails}, (head, tail) -> named_struct('shard', head.shard, 'start', head.start, 'stop', tail.stop))"
+    touches_next = "get(runs, {0}).stop = get(runs, {0} + 1).start AND get(runs, {0}).shard = get(runs, {0} + 1).shard"
+    heads, tails = (f"filter(runs, (run, i) -> ({touches_next.format(at)}) IS NOT TRUE)" for at in ("i - 1", "i"))
+    joined = f"zip_with({heads}, {tails}, (head, tail) -> struct(head.shard, head.start, tail.stop))"
     wanted = attach(texts, store(runs.selectExpr("doc_id", f"{joined} AS stretches")), size="1 + size(stretches) / 4")
     content = f"substring(bytes, start + 1, stop - start + {min_bytes - 1}) AS bytes"
-    return wanted.select("doc_id", "bytes", F.inline("stretches")).selectExpr("shard", "doc_id", "bigint(start) AS start", content)
+    stretches = wanted.select("doc_id", "bytes", F.inline("stretches"))
+    return stretches.selectExpr("shard", "doc_id", "bigint(start) AS start", content)
 
 
 def _stretches_by_anchor(stretches: DataFrame, min_bytes: int, choices: int) -> DataFrame:
@@ -140,12 +142,14 @@ def _stretches_by_anchor(stretches: DataFrame, min_bytes: int, choices: int) ->
         for batch in batches:
             data, offsets = joined_bytes(batch["bytes"])
             for row, runs in _anchor_runs(batch["bytes"], min_bytes, choices):
-                bounds = zip((offsets[row] + runs["start"]).tolist(), (runs["windows"] + min_bytes - 1).tolist(), strict=True)
+                starts, lengths = offsets[row] + runs["start"], runs["windows"] + min_bytes - 1
+                bounds = zip(starts.tolist(), lengths.tolist(), strict=True)
                 pieces = pa.array([data[start : start + length].tobytes() for start, length in bounds], pa.binary())
                 place = {"doc_id": batch["doc_id"].take(row), "start": batch["start"].to_numpy()[row] + runs["start"]}
                 yield pa.record_batch({"shard": runs["anchor"]} | place | {"bytes": pieces})
 
-    return stretches.select("doc_id", "start", "bytes").mapInArrow(cut, "shard long, doc_id long, start long, bytes binary")
+    schema = "shard long, doc_id long, start long, bytes binary"
+    return stretches.select("doc_id", "start", "bytes").mapInArrow(cut, schema)
 
 
 def _anchor_runs(texts: pa.Array, min_bytes: int, choices: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
@@ -214,7 +218,8 @@ def _suffix_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
         return pa.record_batch([pa.array(column) for column in values], columns), EnhancedSuffixArray(texts)
 
     held, size = [], 0
-    for _, shard in groupby((row for batch in batches for row in rows_of(batch, "shard", "bytes", *columns)), itemgetter(0)):
+    rows = (row for batch in batches for row in rows_of(batch, "shard", "bytes", *columns))
+    for _, shard in groupby(rows, itemgetter(0)):
         for row in shard:
             held.append(row)
             size += len(row[1])
@@ -250,7 +255,8 @@ def _later_spans(shards: _Shards, min_bytes: int) -> DataFrame:
             starts, stops = np.flatnonzero(np.diff(is_covered, prepend=False)).reshape(-1, 2).T
             stretch, offset = index.locate(starts)
             start = stretches["start"].to_numpy()[stretch] + offset
-            yield pa.record_batch({"doc_id": stretches["doc_id"].take(stretch), "start": start, "end": start + stops - starts})
+            doc_id = stretches["doc_id"].take(stretch)
+            yield pa.record_batch({"doc_id": doc_id, "start": start, "end": start + stops - starts})
 
     in_first_copies = _in_shard_order(shards.distinct).mapInArrow(scan, "doc_id long, start long, end long")
     firsts = shards.distinct.where("copies > 1").selectExpr("digest", "doc_id AS first_doc_id", "start AS first_start")

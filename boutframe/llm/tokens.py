@@ -67,7 +67,8 @@ class Encoder:
         return ids.take(places)
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        parts = (strings[part].to_pylist() for part in portions(pc.binary_length(strings).to_numpy(), _CHARACTERS_PER_CALL))
+        sizes = pc.binary_length(strings).to_numpy()
+        parts = (strings[part].to_pylist() for part in portions(sizes, _CHARACTERS_PER_CALL))
         encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
         lists = (pa.array([encoding.ids for encoding in part], self._word_ids.type) for part in chain([[]], encoded))
         return pa.concat_arrays(list(lists))

@@ -34,6 +34,7 @@ _FRAGMENT_LETTERS = 6
 _MIN_LIFT = 8
 _MIN_EVIDENCE = 5
 
+_MIN_WITNESS_LIFT = 30
 _KERNEL_DEGREE = 2
 _PENALTY = 10.0
 _ROUNDS = 2
@@ -119,13 +120,15 @@ def label_sentences(docs: DataFrame, labels: DataFrame, max_documents: int = 3_0
     that is typical of toxic documents, and not far less so than that document's most typical one. The others stay
     unlabelled. A null label is none, and of several labels for one document the greatest counts.
     """
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic"))
     texts = document_texts(docs)
     present = known.join(texts.select("doc_id"), "doc_id")
-    by_class = [present.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents) for side in ("toxic", "NOT toxic")]
+    shuffled = (present.where(side).orderBy(F.xxhash64("doc_id"), "doc_id") for side in ("toxic", "NOT toxic"))
+    by_class = [of_class.limit(max_documents) for of_class in shuffled]
     sample = texts.join(F.broadcast(DataFrame.union(*by_class)), "doc_id")
     sentence = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("sentence")
-    sentences = store(sample.repartition(shuffle_partitions(docs.sparkSession), "doc_id").select("doc_id", "toxic", sentence))
+    dealt = sample.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
+    sentences = store(dealt.select("doc_id", "toxic", sentence))
 
     worded = sentences.withColumn("words", F.regexp_extract_all(F.lower("sentence"), F.lit(r"[\p{L}\p{N}]{1,100}"), 0))
     in_toxic = worded.where("toxic").select("doc_id", "sentence", "toxic", F.explode("words").alias("word"))
@@ -143,13 +146,16 @@ def _telling_words(sentences: DataFrame) -> DataFrame:
     sizes = {True: 0, False: 1} | dict(sentences.groupBy("toxic").count().collect())
     allowed_per_clean_use = _MIN_LIFT * sizes[True] / sizes[False]
     uses = sentences.select("toxic", "words", F.posexplode("words").alias("place", "word"))
-    distinct_uses = uses.selectExpr("toxic", "word", "xxhash64(get(words, place - 1), get(words, place + 1))").distinct()
+    neighbours = "xxhash64(get(words, place - 1), get(words, place + 1))"
+    distinct_uses = uses.selectExpr("toxic", "word", neighbours).distinct()
     surplus = F.sum(F.when(F.col("toxic"), 1.0).otherwise(-allowed_per_clean_use)).alias("surplus")
     starts = f"sequence(1, greatest(1, length(word) + 3 - {_FRAGMENT_LETTERS}))"
-    fragment = f"explode(transform({starts}, start -> substring('^' || word || '$', start, {_FRAGMENT_LETTERS}))) AS fragment"
+    piece = f"substring('^' || word || '$', start, {_FRAGMENT_LETTERS})"
+    fragment = f"explode(transform({starts}, start -> {piece})) AS fragment"
     fragments = distinct_uses.groupBy("word").agg(surplus).selectExpr("*", fragment)
     pooled = fragments.withColumn("evidence", F.sum("surplus").over(Window.partitionBy("fragment")))
-    return pooled.where(f"surplus > 0 AND evidence >= {_MIN_EVIDENCE}").groupBy("word").agg(F.max("evidence").alias("evidence"))
+    telling = pooled.where(f"surplus > 0 AND evidence >= {_MIN_EVIDENCE}")
+    return telling.groupBy("word").agg(F.max("evidence").alias("evidence"))
 
 
 def train(sentences: DataFrame, max_toxic: int = 5_000, max_clean: int = 50_000, landmarks: int = 600) -> ToxicityModel:
@@ -172,7 +178,8 @@ def fit(toxic: Sequence[str], clean: Sequence[str], landmarks: int = 600) -> Tox
     counts = Counter(word for sentence in clean for word in _words(sentence))
     clean_words = [word for word, _ in counts.most_common()]
     in_toxic = Counter(word for sentence in toxic for word in _words(sentence))
-    suspects = {word for word, count in in_toxic.items() if count > counts[word] * max(1, 30 * len(toxic) / (len(clean) or 1))}
+    least_ratio = max(1, _MIN_WITNESS_LIFT * len(toxic) / (len(clean) or 1))
+    suspects = {word for word, count in in_toxic.items() if count > least_ratio * counts[word]}
     bags = [bag for sentence in toxic if (bag := [word for word in _words(sentence) if word in suspects])]
     clean_words = [word for word in clean_words if word not in suspects]
     if not bags or not clean_words:

@@ -165,7 +165,8 @@ def read_records(index: DataFrame, split_bytes: int = 1 << 20) -> DataFrame:
         yield batch_of(rows, _RECORD)
 
     stretch = F.expr(f"offset div {split_bytes}")
-    places = index.select("path", "offset", "length").repartition(shuffle_partitions(index.sparkSession), "path", stretch)
+    partitions = shuffle_partitions(index.sparkSession)
+    places = index.select("path", "offset", "length").repartition(partitions, "path", stretch)
     return places.sortWithinPartitions("path", "offset").mapInArrow(read, from_arrow_schema(_RECORD))
 
 
@@ -231,7 +232,9 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return store(lookup(digests, responses, "digest").where("page_id != response_id").drop("digest"))
 
 
-def _page_record(crawl: uuid.UUID, date: str, page_id: int, url: str | None, html: bytes, response_id: int | None) -> Record:
+def _page_record(
+    crawl: uuid.UUID, date: str, page_id: int, url: str | None, html: bytes, response_id: int | None
+) -> Record:
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(html)
     fields = {
         "WARC-Type": "response" if response_id is None else "revisit",

@@ -38,7 +38,8 @@ def docs_of(table_of):
         rows = list(enumerate(texts))
         rows += [(None, texts[0]), rows[0], (0, None)] if texts else []
         clashing = "count name level fingerprint line word size length start spans terms bytes shard score".split()
-        return table_of(rows, doc_id=pa.int64(), text=pa.string()).selectExpr("*", *(f"7 AS {name}" for name in clashing))
+        docs = table_of(rows, doc_id=pa.int64(), text=pa.string())
+        return docs.selectExpr("*", *(f"7 AS {name}" for name in clashing))
 
     return build
 

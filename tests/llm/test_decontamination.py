@@ -51,7 +51,8 @@ def test_reordered_and_reformatted_passages_are_caught_and_clean_documents_are_n
     shuffled = f". {prose(9, 5)}\n".join(" ".join(item[at : at + 8]) for at in (24, 0, 32, 16, 8))
     leaking = [f"{prose(100_000, 2)} {' '.join(item)}", shuffled, "!! ".join(item).upper(), " ".join(item[:20])]
     clean = [" ".join(item[:19] * 3), " ".join(reversed(item)), prose(500, 3), "too short", "", None]
-    benchmark = benchmark_of([(9, " ".join(item))] + [(5, " ".join(item))] * 2 + [(6, None), (7, "too short"), (None, "")])
+    items = [(item_id, " ".join(item)) for item_id in (9, 5, 5)]
+    benchmark = benchmark_of([*items, (6, None), (7, "too short"), (None, "")])
     flags = flag_contaminated(docs_of(leaking + clean), benchmark, block_bytes=block_bytes)
     expected = [(at, True, 2, 5, coverage) for at, coverage in enumerate([1, 1, 1, 0.5])]
     expected += [(at, False, 0, None, 0) for at in range(4, 10)]

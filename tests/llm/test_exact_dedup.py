@@ -14,9 +14,8 @@ def grouped_by_text(texts):
 def test_texts_share_a_name_only_if_equal_even_where_one_block_fills_several_partitions(spark, docs_of):
     texts = ["abcdefghij", None, "", " ", "abcd", "abcdefgh", "efghabcd", "abcdefghiJ", "abcé", "abcè", "abcd\0"]
     texts += ["abcdabcdabcd", "abcdabcd", "abcdefghij"] * 12
-    with spark_settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
-    ):
+    settings = {"adaptive.coalescePartitions.enabled": False, "execution.arrow.maxRecordsPerBatch": 7}
+    with spark_settings(spark, {f"spark.sql.{name}": value for name, value in settings.items()}):
         assert values(exact_duplicates(docs_of(texts), block_bytes=4), *COLUMNS) == grouped_by_text(texts)
 
 

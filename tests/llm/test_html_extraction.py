@@ -17,7 +17,8 @@ LAYOUTS = {
         <form><label>Mail<input></label></form></article><section id=comments><article><p>{noise}</article></section>
         </main><footer>{noise}</footer>""",
     "named": """<body class=has-sidebar><div class=cookieNotice>{noise}</div><div id=nav>{menu}</div><div><h1>{0}</h1>
-        <p>{1}</p><div class="ad-slot"><div><p>{noise}</div></div><p>{2}</p></div><div class=comments><p>{noise}</div>""",
+        <p>{1}</p><div class="ad-slot"><div><p>{noise}</div></div><p>{2}</p></div>
+        <div class=comments><p>{noise}</div>""",
     "bare": """<form><table><tr><td><div>Log in now</div>{menu}<td><div><h1>{0}</h1><p>{1}<p>{2}</div></table>
         <div><div>{menu}</div></div><div hidden>{noise}</div><div>All rights reserved</div></form>""",
 }
@@ -46,7 +47,8 @@ def test_default_weights_find_the_article_of_common_layouts(layout):
 
 
 def test_references_are_decoded_and_only_blocks_start_lines():
-    assert extract("<p> a&amp;lt;\n <i>b</i>c&nbsp;&#233;<br>d<!-- x -->e </p><p></p><p>f &lt; g") == "a&lt; bc é de\nf < g"
+    html = "<p> a&amp;lt;\n <i>b</i>c&nbsp;&#233;<br>d<!-- x -->e </p><p></p><p>f &lt; g"
+    assert extract(html) == "a&lt; bc é de\nf < g"
 
 
 def test_labelled_pages_teach_a_layout_whose_names_mean_nothing(table_of):
@@ -63,9 +65,11 @@ def test_weights_from_marked_pages_serve_the_unmarked_and_the_odd_ones(pages_of)
     cases += [("<div>" * 5_000 + "<p>a b" * 20_000, "\n".join(["a b"] * 20_000))]
     pages = pages_of([html for html, _ in cases])
     extracted = extraction.extract_main_text(pages, extraction.learn_weights(extraction.label_marked_pages(pages)))
-    assert values(extracted, "page_id", "text", "n_chars") == [(at, text, len(text)) for at, (_, text) in enumerate(cases)]
+    expected = [(at, text, len(text)) for at, (_, text) in enumerate(cases)]
+    assert values(extracted, "page_id", "text", "n_chars") == expected
 
 
 def test_an_empty_table_gives_no_texts(pages_of):
     pages = pages_of([])
-    assert extraction.extract_main_text(pages, extraction.learn_weights(extraction.label_marked_pages(pages))).collect() == []
+    weights = extraction.learn_weights(extraction.label_marked_pages(pages))
+    assert extraction.extract_main_text(pages, weights).collect() == []

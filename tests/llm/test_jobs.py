@@ -34,7 +34,8 @@ def test_against_sql(spark, input_dir, job, statement):
     for name in ("documents", "pages"):
         database.execute(f"CREATE VIEW {name} AS FROM '{input_dir}/{name}.parquet'")
     relation = database.sql(statement)
-    assert_same_rows(job(spark, input_dir), [dict(zip(relation.columns, row, strict=True)) for row in relation.fetchall()])
+    expected = [dict(zip(relation.columns, row, strict=True)) for row in relation.fetchall()]
+    assert_same_rows(job(spark, input_dir), expected)
 
 
 def test_packing_wastes_almost_nothing(spark, input_dir, texts):
@@ -59,7 +60,7 @@ def test_personal_data(spark, input_dir, texts):
     for row in rows:
         base = [span for span in row["spans"].split(",") if span.startswith(("email", "ip", "card", "phone"))]
         emails = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", texts[row["doc_id"]])
-        assert [span for span in base if "email" in span] == [f"email:{match.start()}:{match.end()}" for match in emails]
+        assert [span for span in base if "email" in span] == [f"email:{hit.start()}:{hit.end()}" for hit in emails]
         assert row["n_email"] + row["n_ip"] + row["n_card"] + row["n_phone"] == len(base)
         assert row["base_sha256"] == sha256(",".join(base).encode())
         assert base or not row["spans"]
@@ -88,7 +89,7 @@ def test_toxicity_on_held_out_labels(spark, input_dir, table):
 
 def test_repeated_passages(spark, input_dir, texts):
     cleaned = zip(texts, cleaned_window_by_window(list(texts.values()), 100), strict=True)
-    expected = [(doc_id, size, size - len(kept), len(spans), sha256(kept)) for doc_id, (_, size, spans, kept) in cleaned]
+    expected = [(key, size, size - len(kept), len(spans), sha256(kept)) for key, (_, size, spans, kept) in cleaned]
     found = jobs.repeated_passages(spark, input_dir)
     assert values(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 

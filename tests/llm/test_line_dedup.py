@@ -46,7 +46,8 @@ def test_exactly_the_lines_with_a_similar_earlier_one_go_without_any_python_in_t
         lines.append(edited(chooser.choice(lines), chooser.randint(0, 5), seed))
     lines += [" ".join(chooser.sample("abcdefghijkl", chooser.randint(1, 11))) for _ in range(100)]
     chooser.shuffle(lines)
-    texts = ["m n o p\n\nM  n\to p q\r\n \nm n o z\n", None, "", "\n\n", prose(20_000, 7), edited(prose(20_000, 7), 9, 1)]
+    texts = ["m n o p\n\nM  n\to p q\r\n \nm n o z\n", None, "", "\n\n"]
+    texts += [prose(20_000, 7), edited(prose(20_000, 7), 9, 1)]
     texts += ["\n".join(lines[at : at + 10]) for at in range(0, len(lines), 10)]
 
     cleaned = line_dedup.remove_repeated_lines(docs_of(texts), float(threshold))

@@ -15,7 +15,7 @@ from boutframe.llm.tokens import TOKENIZER_FILE, Encoder, default_tokenizer, rea
 from tests.helpers import records
 from tests.llm.made_up_text import prose
 
-ODD_TEXTS = ["", " ", "It's  İstanbul's\tΟΔΟΣ ́é", "a b c\x1cd\x85", "x<|endoftext|> 's 1,234.5 \0 😀\r\n"]
+ODD_TEXTS = ["", " ", "It's  İstanbul's\tΟΔΟΣ \u0301é", "a b c\x1cd\x85", "x<|endoftext|> 's 1,234.5 \0 😀\r\n"]
 
 
 def fills_piece_by_piece(lengths, capacity):

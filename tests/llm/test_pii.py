@@ -18,7 +18,7 @@ def found(text, kind):
     return [text[span.start : span.end] for span in find_entities(text) if span.kind == kind]
 
 
-@given(st.lists(st.sampled_from(["a", "@", ".", "_", "-", " ", "b.c", "1.", "25", "007", "256."]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from([*"a@._- ", "b.c", "1.", "25", "007", "256."]), max_size=25).map("".join))
 def test_addresses_are_those_of_the_plain_patterns(text):
     assert found(text, "email") == re.findall(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", text)
     dotted = re.findall(r"[0-9]+(?:\.[0-9]+){3}", text)
@@ -52,7 +52,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_and_only_besi
     rows = values(sanitise(docs_of(with_entity + others + clean)), "doc_id", "text", "spans")
 
     assert rows[0][1] == f"😀 the [REMOVED] of ba*, [EMAIL] {prose(12, 0)} [REMOVED]"
-    assert [tuple(span.values()) for span in rows[0][2][:3]] == [("removed", 6, 13), ("generalised", 17, 24), ("email", 26, 39)]
+    first_spans = [tuple(span.values()) for span in rows[0][2][:3]]
+    assert first_spans == [("removed", 6, 13), ("generalised", 17, 24), ("email", 26, 39)]
     assert [text for _, text, _ in rows[3:7]] == ["Yyrkson alone", "once [IP] +49 4111 1111 1111 10", "", ""]
     assert rows[7][1] == f"{prose(100_000, 0)} [IP]"
     assert [(text, spans) for _, text, spans in rows[8:]] == [(text, []) for text in clean]

@@ -1,4 +1,4 @@
-"""The kernel against its definition, and the model on sentences that it never saw. The insults are made up for the test."""
+"""The kernel against its definition, and the model on unseen sentences. The insults are made up for the test."""
 
 import math
 from collections import Counter

@@ -11,7 +11,8 @@ from tests.llm.made_up_text import prose
 
 
 def record(number, block):
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\nContent-Length: {len(block)}\r\n\r\n"
+    fields = f"warc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\nContent-Length: {len(block)}"
+    head = f"WARC/1.0\r\n{fields}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
 
