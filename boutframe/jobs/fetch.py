@@ -93,7 +93,8 @@ def fetch_pages(
     # The log goes first, since it is what keeps a later run from handing out the same ids.
     fetches = reduce(DataFrame.union, crawl.fetched.values()).withColumn("html_length", F.length("html"))
     needed = log.append(fetches.select("kind", "url", "fetch_id", "fetched_at", "html_length", "error"))
-    before = needed.select("kind", "url").join(fetch_outcomes(with_kinds(stores), "kind", "url"), ["kind", "url"], "left")
+    outcomes = fetch_outcomes(with_kinds(stores), "kind", "url")
+    before = needed.select("kind", "url").join(outcomes, ["kind", "url"], "left")
     report = materialize(before.select("kind", "url", fetch_status().alias("status"), "fetch_id"))
     if live:
         in_parallel(spark, *(partial(add_to_store, kind) for kind in PAGE_KINDS))

@@ -57,7 +57,8 @@ def corrected_bouts(
 
     compared = per_bout(old_fighters, old_table, "old").join(per_bout(new_fighters, new_table, "new"), "fight_pk")
     changes = f"size(filter(old_form, (value, at) -> abs(value - new_form[at]) > {FORM_TOLERANCE})) AS form_changes"
-    report = compared.selectExpr("fight_pk", "old_division", "new_division", "old_model_rows", "new_model_rows", changes)
+    columns = ("fight_pk", "old_division", "new_division", "old_model_rows", "new_model_rows")
+    report = compared.selectExpr(*columns, changes)
     return report.where("old_division != new_division OR old_model_rows != new_model_rows OR form_changes > 0")
 
 
