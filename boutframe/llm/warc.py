@@ -92,7 +92,7 @@ def write_archives(
             with _new_file(path) as file, gzip.GzipFile("", "wb", 1, file, mtime=0) as stream:
                 for record in chain([first], records):
                     stream.write(record)
-                    if stream.size >= archive_bytes:
+                    if stream.tell() >= archive_bytes:
                         break
             yield batch_of([(path,)], _ARCHIVE)
 
