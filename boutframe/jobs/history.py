@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.plans import cleaning, fight_pages, history
-from boutframe.plans.page_store import current_pages
+from boutframe.plans.page_store import extract_current
 from boutframe.schemas import SUMMARY_COLUMNS
 from boutframe.scratch import output_folder
 from boutframe.sources.store import MergeTable, newest_write_wins, publish
-from boutframe.sources.tables import read_table
+from boutframe.sources.tables import read_every_page, read_table
 
 
 def clean_fights(spark: SparkSession, input_dir: str, keep_light_heavyweight: bool = False) -> DataFrame:
@@ -40,7 +40,7 @@ def upsert_corrected_fights(spark: SparkSession, input_dir: str, output_dir: str
     if not table.exists():
         stored = history.latest_summaries(read_table(spark, input_dir, "fights_raw"))
         table.upsert(stored.select("fights", F.lit("kept").alias("origin"), *SUMMARY_COLUMNS), "start")
-    readings = fight_pages.read_summaries(current_pages(read_table(spark, input_dir, "fight_pages")))
+    readings = fight_pages.read_summaries(read_every_page(spark, input_dir, "fight_pages"), extract_current)
     table.upsert(history.corrections(table.read(), fight_pages.usable(readings)))
     return table.read()
 

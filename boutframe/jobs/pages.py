@@ -7,7 +7,7 @@ from boutframe.plans import card_pages, fight_pages, page_store
 from boutframe.schemas import SUMMARY_COLUMNS
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import SnapshotTable, publish
-from boutframe.sources.tables import read_every_page, read_page_stores, read_table
+from boutframe.sources.tables import read_every_page, read_page_stores
 
 DEFAULT_SELECTORS = ("a", ".ad", "nav li:first-child", "article p")
 
@@ -44,8 +44,8 @@ def fight_detail_items(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fight_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract one full bout record from each fight URL's current page, and set unusable pages aside."""
-    pages = page_store.current_pages(read_table(spark, input_dir, "fight_pages"))
-    readings = materialize(fight_pages.read_summaries(pages))
+    pages = read_every_page(spark, input_dir, "fight_pages")
+    readings = materialize(fight_pages.read_summaries(pages, page_store.extract_current))
     return publish(
         output_dir,
         fight_summary=fight_pages.usable(readings).select("fights", "fetch_id", *SUMMARY_COLUMNS),
@@ -55,8 +55,8 @@ def fight_summary(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def round_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract every round's statistics from each fight URL's current page, and set unusable pages aside."""
-    pages = page_store.current_pages(read_table(spark, input_dir, "fight_pages"))
-    readings = materialize(fight_pages.read_rounds(pages))
+    pages = read_every_page(spark, input_dir, "fight_pages")
+    readings = materialize(fight_pages.read_rounds(pages, page_store.extract_current))
     return publish(
         output_dir,
         round_stats=fight_pages.usable(readings).select("fights", "round_no", *SUMMARY_COLUMNS),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from boutframe.archive import Archive
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.plans import quality, run_log, site_health
-from boutframe.plans.page_store import current_pages
 from boutframe.schemas import PAGE_KINDS
 from boutframe.scratch import output_folder
 from boutframe.sources.store import publish
@@ -23,7 +22,7 @@ def history_violations(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def round_total_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the counts of current fight pages whose rounds do not add up to the bout's total."""
-    return quality.round_total_mismatches(current_pages(read_table(spark, input_dir, "fight_pages")))
+    return quality.round_total_mismatches(read_every_page(spark, input_dir, "fight_pages"))
 
 
 def fight_page_revisions(spark: SparkSession, input_dir: str) -> DataFrame:

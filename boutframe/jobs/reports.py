@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutframe.jobs.history import pair_fighters
 from boutframe.plans import betting, careers, divisions, fight_pages, model_tables, odds
-from boutframe.plans.page_store import current_pages
+from boutframe.plans.page_store import extract_current
 from boutframe.scratch import materialize
-from boutframe.sources.tables import read_table, read_tables
+from boutframe.sources.tables import read_every_page, read_table, read_tables
 
 
 def fighter_careers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def head_to_head(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def round_pace(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how each fighter's striking pace holds up from one round to the next."""
-    readings = fight_pages.read_rounds(current_pages(read_table(spark, input_dir, "fight_pages")))
+    readings = fight_pages.read_rounds(read_every_page(spark, input_dir, "fight_pages"), extract_current)
     return careers.pace_by_round(fight_pages.usable(readings))
 
 

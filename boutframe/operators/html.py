@@ -16,6 +16,9 @@ _TEXTS = ArrayType(StringType())
 _LINKS = ArrayType(StructType().add("text", "string").add("href", "string"))
 _TABLE = StructType().add("width", "integer").add("rows", ArrayType(_TEXTS))
 
+Extractor = Callable[..., DataFrame]
+""":func:`extract`, or a variant of it that also chooses among the pages."""
+
 
 class Part(NamedTuple):
     """Something to take from every page, and its Spark type."""

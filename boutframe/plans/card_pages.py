@@ -16,7 +16,7 @@ FIGHT_URL_MARK = "fight-details"
 def read_indexes(index_pages: DataFrame) -> DataFrame:
     """``(fetch_id, index_url, card_urls)`` for each index page."""
     pages = index_pages.select("fetch_id", F.col("url").alias("index_url"), "html")
-    return html.extract(pages, card_urls=CARD_LINKS)
+    return html.extract(pages, card_urls=CARD_LINKS).drop("error")  # only tables can be unreadable
 
 
 def read_cards(card_pages: DataFrame) -> DataFrame:

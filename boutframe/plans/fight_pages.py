@@ -45,22 +45,22 @@ def detail_items(fight_pages: DataFrame) -> DataFrame:
     return items.select("fetch_id", "fights", "item_no", "item.*")
 
 
-def read_summaries(fight_pages: DataFrame) -> DataFrame:
+def read_summaries(fight_pages: DataFrame, extract: html.Extractor = html.extract) -> DataFrame:
     """Totals and details for every fetch. ``reason`` says why a fetch is unusable, and is otherwise null."""
-    pages = _summarize(_extract(fight_pages, totals=TOTALS_TABLE, **DETAIL_PARTS))
+    pages = _summarize(_extract(fight_pages, extract, totals=TOTALS_TABLE, **DETAIL_PARTS))
     return pages.select(*_FETCH, "reason", *SUMMARY_COLUMNS)
 
 
-def read_summaries_with_rounds(fight_pages: DataFrame) -> DataFrame:
+def read_summaries_with_rounds(fight_pages: DataFrame, extract: html.Extractor = html.extract) -> DataFrame:
     """:func:`read_summaries`, with ``round_sides``: for each round, a record per side."""
-    pages = _summarize(_extract(fight_pages, totals=TOTALS_TABLE, rounds=ROUNDS_TABLE, **DETAIL_PARTS))
+    pages = _summarize(_extract(fight_pages, extract, totals=TOTALS_TABLE, rounds=ROUNDS_TABLE, **DETAIL_PARTS))
     round_sides = F.when(_has_statistics("rounds"), F.transform("rounds.rows", lambda cells: _sides(cells, " ")))
     return pages.select(*_FETCH, "reason", *SUMMARY_COLUMNS, round_sides.alias("round_sides"))
 
 
-def read_rounds(fight_pages: DataFrame) -> DataFrame:
+def read_rounds(fight_pages: DataFrame, extract: html.Extractor = html.extract) -> DataFrame:
     """A row per round, with the bout's details repeated. A page that gives none has one with a ``reason``."""
-    pages = _with_details(_extract(fight_pages, rounds=ROUNDS_TABLE, **DETAIL_PARTS))
+    pages = _with_details(_extract(fight_pages, extract, rounds=ROUNDS_TABLE, **DETAIL_PARTS))
     pages = pages.withColumn("reason", _reason("rounds"))
     usable_rows = F.when(F.col("reason").isNull(), F.col("rounds.rows"))
     rounds = pages.select("*", F.posexplode_outer(usable_rows).alias("row", "cells"))
@@ -78,9 +78,9 @@ def unusable(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("reason").isNotNull()).select(F.col("fights").alias("url"), "fetch_id", "reason")
 
 
-def _extract(fight_pages: DataFrame, **parts: html.Part) -> DataFrame:
-    pages = fight_pages.selectExpr("fetch_id", "url AS fights", "fetched_at", "html IS NULL AS failed", "html")
-    return html.extract(pages, **parts)
+def _extract(fight_pages: DataFrame, extract: html.Extractor = html.extract, **parts: html.Part) -> DataFrame:
+    pages = fight_pages.selectExpr("fetch_id", "url", "fetched_at", "html IS NULL AS failed", "html")
+    return extract(pages, **parts).withColumnRenamed("url", "fights")
 
 
 def _summarize(pages: DataFrame) -> DataFrame:

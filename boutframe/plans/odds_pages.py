@@ -56,12 +56,12 @@ def search_profiles(fighters: DataFrame, search_pages: DataFrame, site: str = OD
     return hits.where(F.isnotnull("profile_url")).join(searches, ["fighter", "search_url"], "left_semi")
 
 
-def read_profiles(profile_pages: DataFrame) -> DataFrame:
+def read_profiles(profile_pages: DataFrame, extract: html.Extractor = html.extract) -> DataFrame:
     """``(profile_url, reason, listings)`` for each page.
 
     One stray row would shift every later listing, so such a page is rejected whole, with a ``reason``.
     """
-    pages = html.extract(profile_pages.selectExpr("url AS profile_url", "html"), odds=ODDS_TABLE)
+    pages = extract(profile_pages, odds=ODDS_TABLE).withColumnRenamed("url", "profile_url")
     rows = F.col("odds.rows")
     reason = (
         F.when(F.isnotnull("error"), "unreadable")

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boutframe.operators import html
 from boutframe.operators.latest import latest_of_keys, latest_per_key
 from boutframe.schemas import FETCH_ORDER
 
@@ -17,6 +18,14 @@ def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     return latest_of_keys(fetched, urls.toDF("url"), FETCH_ORDER)
 
 
+def extract_current(pages: DataFrame, **parts: html.Part) -> DataFrame:
+    """:func:`html.extract` of the :func:`current_pages` of a whole store, without shuffling any HTML.
+
+    Every fetch is read where it is stored, and the latest is chosen among the few strings that were cut out.
+    """
+    return latest_per_key(html.extract(pages.where(F.isnotnull("html")), **parts), ["url"], FETCH_ORDER)
+
+
 def fetch_outcomes(pages: DataFrame, *keys: str) -> DataFrame:
     """Per key, the number of ``fetches`` and the ``fetch_id`` of the current page, without shuffling any HTML."""
     current = F.max_by("fetch_id", _order_if_fetched())

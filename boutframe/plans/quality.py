@@ -7,6 +7,7 @@ from boutframe.functions.dates import parse_long_date
 from boutframe.functions.text import trim
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.plans.fight_pages import read_summaries, read_summaries_with_rounds, usable
+from boutframe.plans.page_store import extract_current
 from boutframe.schemas import COUNTS, FETCH_ORDER, SIDES, SUMMARY_COLUMNS
 from boutframe.scratch import materialize
 
@@ -52,13 +53,13 @@ def violations(history: DataFrame) -> DataFrame:
 
 
 def round_total_mismatches(fight_pages: DataFrame) -> DataFrame:
-    """The counts whose rounds do not add up to the total on the same page. Unknown counts are not compared."""
+    """The counts whose rounds do not add up to the total on a current page. Unknown counts are not compared."""
     cells = [
         f"{side}, '{stat}', fighter_{side}_{stat}, transform(round_sides, sides -> sides[{side - 1}].{stat})"
         for side in SIDES
         for stat in COUNTS
     ]
-    counts = usable(read_summaries_with_rounds(fight_pages)).selectExpr(
+    counts = usable(read_summaries_with_rounds(fight_pages, extract_current)).selectExpr(
         "fights", f"stack({len(cells)}, {', '.join(cells)}) AS (side, stat, total_value, round_values)"
     )
     round_sum = F.aggregate("round_values", F.lit(0).cast("bigint"), lambda total, value: total + value)
