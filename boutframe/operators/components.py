@@ -8,7 +8,7 @@ logarithmic number of passes, and no neighbourhood is ever gathered in one place
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutframe.scratch import materialize
+from boutframe.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         leaders = materialize(_leaders(links, seed=len(passes)))
         passes.append(leaders)
-        links = materialize(_contract(links, leaders))
+        uncontracted, links = links, materialize(_contract(links, leaders))
+        release(uncontracted)
         if links.isEmpty():
             break
 

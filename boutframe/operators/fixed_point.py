@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutframe.scratch import materialize
+from boutframe.scratch import materialize, release
 
 MEMORY = 8
 """How many earlier proposals are blended."""
@@ -34,9 +34,11 @@ def solve_fixed_point(
         f"slice(array_prepend(_moves, move * sqrt(weight)), 1, {MEMORY}) AS _moves",
     ]
     products = F.array(*(F.expr(f"sum(_moves[0] * get(_moves, {age}))") for age in range(MEMORY)))
-    gram = np.zeros((0, 0))
+    gram, passes = np.zeros((0, 0)), []
     for _ in range(max_passes):
         state = materialize(step(state).selectExpr(*remembered))
+        release(*passes)
+        passes = [state]
         error, newest_products = state.agg(F.zeroifnull(F.max("error")), products).first()
         if error <= tolerance:
             return state.select(nodes.columns)

@@ -3,9 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boutframe.sources import files
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -38,4 +43,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete what :func:`materialize` wrote for these tables, once no plan reads them. Others are left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            files.delete_folder(table.sparkSession, folder)

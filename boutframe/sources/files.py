@@ -35,6 +35,11 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _open(spark, folder)
+    file_system.delete(path, True)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     file_system, path = _open(spark, file)
     file_system.createNewFile(path)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from boutframe.scratch import materialize, shared_folder
+from boutframe.scratch import materialize, release, shared_folder
 from boutframe.sources.store import AppendTable, MergeTable, SnapshotTable, newest_write_wins
 from tests.helpers import values
 
@@ -61,3 +61,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(cluster)
+
+
+def test_only_a_scratch_table_itself_can_be_released(spark, tmp_path):
+    given = SnapshotTable(spark, str(tmp_path), "given").replace(spark.range(3))
+    step = materialize(given)
+    written = [Path(name.removeprefix("file:")) for name in step.inputFiles()]
+    release(given, step.select("id"))
+    assert given.count() == step.count() == 3
+    release(step)
+    assert written and not any(path.exists() for path in written)
