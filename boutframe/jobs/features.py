@@ -65,11 +65,9 @@ def model_table(
     Bouts without exactly one row per side cannot be modelled, and go to the table ``unpaired_bouts``.
     """
     fighter_fights, odds_raw = read_tables(spark, input_dir, "fighter_fights", "odds_raw")
-    return publish(
-        output_dir,
-        model_table=model_tables.model_table(fighter_fights, odds_raw, all_ordinals, chronological_ties),
-        unpaired_bouts=cleaning.unpaired_bouts(fighter_fights),
-    )
+    pairs, unpaired = cleaning.split_by_pairing(fighter_fights)
+    table = model_tables.model_table(fighter_fights, odds_raw, all_ordinals, chronological_ties, pairs)
+    return publish(output_dir, model_table=table, unpaired_bouts=unpaired)
 
 
 def model_table_point_in_time(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from boutframe.functions.dates import parse_long_date
 from boutframe.functions.odds import matchup_key
 from boutframe.operators.ordered import number_rows
 from boutframe.schemas import FIGHTER_COLUMNS, SIDE_FIELDS, SIDES, SUMMARY_COLUMNS
+from boutframe.scratch import materialize
 
 MISSING_REFEREE = "Missing"
 
@@ -72,32 +73,39 @@ def bout_facts(fighter_fights: DataFrame) -> DataFrame:
     return side_1.select("fight_pk", "fight_date", "weight_class", "finish_method", F.col("res").alias("res_a"))
 
 
-def _is_pair() -> Column:
-    return F.expr("count(*) = 2 AND min(side) = 1 AND max(side) = 2 AS is_pair")
-
-
 def side_by_side(rows: DataFrame, per_side: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
     """One row per bout: the ``per_side`` columns twice, as ``_a`` and ``_b``, and side 1's ``shared`` ones.
 
-    A bout without exactly one row per side is left out; :func:`unpaired_bouts` lists those.
+    A bout without exactly one row per side is left out; :func:`split_by_pairing` lists those.
     """
+    return _gather_sides(rows, per_side, shared).where("is_pair").drop("is_pair", "fighter_rows")
+
 
+def _gather_sides(rows: DataFrame, per_side: Sequence[str], shared: Sequence[str]) -> DataFrame:
     def of_side(side: int, name: str, suffix: str) -> Column:
         return F.expr(f"first(if(side = {side}, {name}, NULL), true) AS {name}{suffix}")
 
     values = [of_side(1, name, "") for name in shared]
     values += [of_side(side, name, suffix) for side, suffix in ((1, "_a"), (2, "_b")) for name in per_side]
-    return rows.groupBy("fight_pk").agg(_is_pair(), *values).where("is_pair").drop("is_pair")
-
-
-def unpaired_bouts(fighter_fights: DataFrame) -> DataFrame:
-    """``(fight_pk, fighter_rows)`` for each bout that does not have exactly one row per side."""
-    bouts = fighter_fights.groupBy("fight_pk").agg(F.count("*").alias("fighter_rows"), _is_pair())
-    return bouts.where(~F.col("is_pair")).drop("is_pair")
+    is_pair = F.expr("count(*) = 2 AND min(side) = 1 AND max(side) = 2 AS is_pair")
+    return rows.groupBy("fight_pk").agg(F.count("*").alias("fighter_rows"), is_pair, *values)
 
 
 def pair_fighters(fighter_fights: DataFrame) -> DataFrame:
     """One row per bout with both names and results, and the ``matchup`` text by which its odds are found."""
-    bouts = side_by_side(fighter_fights, ["fighter", "res"], shared=["fight_date"])
+    return _pairs(_named_bouts(fighter_fights))
+
+
+def split_by_pairing(fighter_fights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`pair_fighters`, and ``(fight_pk, fighter_rows)`` for the bouts left out, from one stored aggregate."""
+    bouts = materialize(_named_bouts(fighter_fights))
+    return _pairs(bouts), bouts.where("NOT is_pair").select("fight_pk", "fighter_rows")
+
+
+def _named_bouts(fighter_fights: DataFrame) -> DataFrame:
+    return _gather_sides(fighter_fights, ["fighter", "res"], ["fight_date"])
+
+
+def _pairs(bouts: DataFrame) -> DataFrame:
     matchup = matchup_key("fighter_a", "fighter_b").alias("matchup")
-    return bouts.select("fight_pk", "fight_date", "fighter_a", "fighter_b", "res_a", "res_b", matchup)
+    return bouts.where("is_pair").select("fight_pk", "fight_date", "fighter_a", "fighter_b", "res_a", "res_b", matchup)

@@ -28,14 +28,19 @@ def _with_form(bouts: DataFrame, form_rows: DataFrame, *per_side: str) -> DataFr
 
 
 def model_table(
-    fighter_fights: DataFrame, odds_raw: DataFrame, all_ordinals: bool = False, chronological_ties: bool = False
+    fighter_fights: DataFrame,
+    odds_raw: DataFrame,
+    all_ordinals: bool = False,
+    chronological_ties: bool = False,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """One row per bout and odds match, with both fighters' form and ``res`` = 1 where side a won.
 
     Matching can repeat or drop a bout, and form can see other bouts of the same night.
-    :func:`point_in_time_table` does neither.
+    :func:`point_in_time_table` does neither. A caller that has stored the fighters' ``pairs`` can hand them in.
     """
-    matched = odds.match_odds(materialize(pair_fighters(fighter_fights)), odds_raw, all_ordinals)
+    pairs = materialize(pair_fighters(fighter_fights)) if pairs is None else pairs
+    matched = odds.match_odds(pairs, odds_raw, all_ordinals)
     bouts = _with_form(matched, form.packed_form(fighter_fights, chronological_ties))
     return bouts.select("fight_pk", "res", *NAME_COLUMNS, *PRICE_COLUMNS, *FORM_COLUMNS)
 
