@@ -25,6 +25,7 @@ from boutframe.llm.arrays import batch_of, joined_bytes, rows_of, run_starts
 from boutframe.llm.corpus import attach, document_texts, spread, store
 from boutframe.llm.suffix_array import EnhancedSuffixArray, eight_bytes_at
 from boutframe.operators.joins import lookup
+from boutframe.scratch import release
 from boutframe.session import shuffle_partitions
 
 _WINDOWS_PER_STEP = 1 << 16
@@ -130,6 +131,7 @@ def _stretches_by_first_document(texts: DataFrame, min_bytes: int, choices: int)
     heads, tails = (f"filter(runs, (run, i) -> ({touches_next.format(at)}) IS NOT TRUE)" for at in ("i - 1", "i"))
     joined = f"zip_with({heads}, {tails}, (head, tail) -> struct(head.shard, head.start, tail.stop))"
     wanted = attach(texts, store(runs.selectExpr("doc_id", f"{joined} AS stretches")), size="1 + size(stretches) / 4")
+    release(anchors)
     content = f"substring(bytes, start + 1, stop - start + {min_bytes - 1}) AS bytes"
     stretches = wanted.select("doc_id", "bytes", F.inline("stretches"))
     return stretches.selectExpr("shard", "doc_id", "bigint(start) AS start", content)

@@ -30,18 +30,22 @@ from boutframe.session import shuffle_partitions
 _LETTERS = re.compile(r"[^\W_]+")
 _SPACED_OUT = re.compile(r" \w \w \w(?: \w)+\b")
 _SENTENCE = r"(?:\S++(?<![.!?])[ \t]++){0,39}\S++"  # longer sentences are cut every 40 words
+
+# Finding the toxic sentences of a toxic document.
 _FRAGMENT_LETTERS = 6
-_MIN_LIFT = 8
-_MIN_EVIDENCE = 5
+_MIN_LIFT = 8  # how many times more common than in clean documents a fragment must be to count at all
+_MIN_EVIDENCE = 5  # how many uses beyond that it must have
 
-_MIN_WITNESS_LIFT = 30
+# Fitting.
+_MIN_WITNESS_LIFT = 30  # how many times more common than in clean sentences a witness must be
 _KERNEL_DEGREE = 2
 _PENALTY = 10.0
-_ROUNDS = 2
-_HARD_WORDS_PER_ROUND = 2_000
-_DISGUISES = 3
-_DISGUISE_WEIGHT = 0.9
-_CLEARANCE = 0.25
+_REFITS = 2
+_HARD_WORDS_PER_REFIT = 2_000
+_DISGUISES, _DISGUISE_WEIGHT = 3, 0.9
+
+# Scoring.
+_CLEARANCE = 0.25  # by how much a lone word must exceed the worst clean one
 _WORDS_PER_LOOKALIKE = 200
 _MAX_REMEMBERED_TOKENS = 500_000
 _BYTES_PER_STEP = 2_000_000
@@ -187,12 +191,12 @@ def fit(toxic: Sequence[str], clean: Sequence[str], landmarks: int = 600) -> Tox
 
     positives = Counter(chain.from_iterable(bags))
     candidates = list(positives)
-    negatives = dict.fromkeys(clean_words[:: 1 + len(clean_words) // (2 * _HARD_WORDS_PER_ROUND)])
+    negatives = dict.fromkeys(clean_words[:: 1 + len(clean_words) // (2 * _HARD_WORDS_PER_REFIT)])
     model = _fit_machine(positives, list(negatives), landmarks)
-    for _ in range(_ROUNDS):
+    for _ in range(_REFITS):
         margin = dict(zip(candidates, model.margins(candidates), strict=True))
         positives = Counter(max(bag, key=margin.get) for bag in bags)
-        hardest = np.argsort(-model.margins(clean_words), kind="stable")[:_HARD_WORDS_PER_ROUND]
+        hardest = np.argsort(-model.margins(clean_words), kind="stable")[:_HARD_WORDS_PER_REFIT]
         negatives = dict.fromkeys(clean_words[at] for at in hardest) | negatives
         model = _fit_machine(positives + _disguised(positives, random, landmarks), list(negatives), landmarks)
     hard_and_clean = [*negatives, *(word for word in candidates if counts[word])]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boutframe.llm import decontamination, line_dedup, packing, simhash, toxicity
 from boutframe.llm.corpus import attach, in_long_tasks, one_row_per_id, read_corpus_table, store
 from boutframe.llm.tokens import default_tokenizer
+from boutframe.scratch import release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -57,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        consumed, docs = docs, store(stage(spark, docs, sf_dir))
+        release(consumed)
     return docs
 
 

@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_clean_documents(spark, f
     inputs = []
 
     def watched(stage):
-        return lambda session, docs, sf_dir: inputs.append(docs) or stage(session, docs, sf_dir)
+        return lambda session, docs, sf_dir: inputs.append(records(docs)) or stage(session, docs, sf_dir)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     packed = corpus_pipeline.run(spark, folder)
@@ -45,7 +45,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_clean_documents(spark, f
     kept = [{row["doc_id"] for row in records(result)} for result in results]
     dropped = [before - after for before, after in zip([{*CLEAN, *TOXIC, *SPECIAL}, *kept], kept, strict=False)]
     assert dropped == [set(TOXIC), set(), {201, 204}, {202}, set()]
-    assert all(result.columns == corpus_pipeline.DOCUMENT_COLUMNS for result in results[:-1])
+    assert all(list(result[0]) == corpus_pipeline.DOCUMENT_COLUMNS for result in results[:-1])
 
     expected = CLEAN | {200: prose(12, 901), 203: "", 205: SPECIAL[205]}
     final = values(results[-2], "doc_id", "text", "n_chars", "lang")
