@@ -1,8 +1,10 @@
 """A web page as a sequence of tags and runs of words, each with the traits by which it is weighed."""
 
 import re
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
+from operator import attrgetter
 from typing import NamedTuple
 
 from boutframe.operators.markup import BLOCK_LEVEL, Element, Page, decode_references
@@ -17,9 +19,10 @@ _UNSEEN_TAGS = {
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 # Words of class names and ids, and accessibility roles, with which sites commonly mark their furniture.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|foot(er)?|masthead"
-    r"|menu|modal|nav(bar|igation)?|newsletter|notice|pagination|popup|promo|related|repl(y|ies)|share|sharing"
-    r"|side(bar)?|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
+    r"(?<![a-z])(ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|discussion"
+    r"|foot(er)?|login|masthead|menu|modal|nav(bar|igation)?|newsletter|notice|pagination|popup|promo|recommend\w*"
+    r"|related|repl(y|ies)|share|sharing|side(bar)?|signup|social|sponsor\w*|subscribe|toolbar|topbar|trending|widget"
+    r")(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _FURNITURE_ROLE = re.compile(r"""\srole=["']?(alert|banner|complementary|contentinfo|dialog|navigation|search)""", re.I)
@@ -106,12 +109,17 @@ def _looks_like_furniture(element: Element, source: str, in_article: bool) -> bo
 
 
 def _wraps_page(page: Page, element: Element, sizes: Sequence[int]) -> bool:
-    """Whether an element holds the headline and most of the text, as a page-wide form or ``with-sidebar`` does."""
-    return 2 * (sizes[element.end] - sizes[element.start]) > sizes[-1] and _holds_headline(page, element)
+    """Whether an element holds the article whatever it is called, as a page-wide form or ``with-sidebar`` does."""
+    share = (sizes[element.end] - sizes[element.start]) / (sizes[-1] or 1)
+    if share > 0.9 and element.tag.name in ("div", "form") and _holds(page, element, "h2"):
+        return True
+    return (share > 0.5 or element.tag.name == "article") and _holds(page, element, "h1") and _holds(page, element, "p")
 
 
-def _holds_headline(page: Page, element: Element) -> bool:
-    return any(element.start < headline.start < element.end for headline in page.layout.select("h1", page.layout.root))
+def _holds(page: Page, element: Element, name: str) -> bool:
+    found = page.layout.select(name, page.layout.root)
+    first = bisect_right(found, element.start, key=attrgetter("start"))
+    return first < len(found) and found[first].start < element.end
 
 
 def _marked_article(page: Page, settings: dict[Element, str], sizes: Sequence[int]) -> Element | None:
@@ -119,6 +127,6 @@ def _marked_article(page: Page, settings: dict[Element, str], sizes: Sequence[in
     for name in ("article", "main"):
         marked = [element for element in page.layout.select(name, page.layout.root) if settings[element] == "plain"]
         if largest := max(marked, key=lambda element: sizes[element.end] - sizes[element.start], default=None):
-            if 4 * (sizes[largest.end] - sizes[largest.start]) >= sizes[-1] or _holds_headline(page, largest):
+            if 4 * (sizes[largest.end] - sizes[largest.start]) >= sizes[-1] or _holds(page, largest, "h1"):
                 return largest
     return None

@@ -19,6 +19,8 @@ LAYOUTS = {
     "named": """<body class=has-sidebar><div class=cookieNotice>{noise}</div><div id=nav>{menu}</div><div><h1>{0}</h1>
         <p>{1}</p><div class="ad-slot"><div><p>{noise}</div></div><p>{2}</p></div>
         <div class=comments><p>{noise}</div>""",
+    "misnamed": """<div class=with-sidebar><h2>{0}</h2><p>{1}<p>{2}<div class=sidebar>{noise}</div></div>""",
+    "tagged": """<article class=tag-social><h1>{0}</h1><p>{1}<p>{2}</article>""" + "<p class=reply>{noise}" * 9,
     "bare": """<form><table><tr><td><div>Log in now</div>{menu}<td><div><h1>{0}</h1><p>{1}<p>{2}</div></table>
         <div><div>{menu}</div></div><div hidden>{noise}</div><div>All rights reserved</div></form>""",
 }
@@ -62,6 +64,7 @@ def test_labelled_pages_teach_a_layout_whose_names_mean_nothing(table_of):
 def test_weights_from_marked_pages_serve_the_unmarked_and_the_odd_ones(pages_of):
     cases = [page(layout, seed) for layout in LAYOUTS.values() for seed in range(10)]
     cases += [(None, ""), ("", ""), (f"<nav>{prose(50, 1)}</nav>", ""), ("no tags", "no tags")]
+    cases += [("<header><h1>The name of the site</h1></header>", "")]
     cases += [("<div>" * 5_000 + "<p>a b" * 20_000, "\n".join(["a b"] * 20_000))]
     pages = pages_of([html for html, _ in cases])
     extracted = extraction.extract_main_text(pages, extraction.learn_weights(extraction.label_marked_pages(pages)))
