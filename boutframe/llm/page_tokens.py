@@ -1,7 +1,7 @@
 """A web page as a sequence of tags and runs of words, each with the traits by which it is weighed."""
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 from operator import attrgetter
@@ -34,7 +34,7 @@ class Token(NamedTuple):
     """A tag, which has no text, or the text between two tags."""
 
     setting: str
-    """``furniture``, ``outside`` the article that the page marks, in a ``link``, or ``plain``."""
+    """``furniture``, ``outside`` the element that seems to hold the article, in a ``link``, or ``plain``."""
     name: str
     """The tag's name, or for text that of the element around it, with its first class after a dot."""
     block: int
@@ -54,7 +54,8 @@ def tokenise(page: Page) -> TokenisedPage:
     shown = zip(layout.holders, page.texts, strict=True)
     sizes = [0, *accumulate(0 if holder.tag.name in _UNSEEN_TAGS else len(text) for holder, text in shown)]
     settings = _settings(page, elements, sizes)
-    article = _marked_article(page, settings, sizes)
+    marked = _marked_article(page, settings, sizes)
+    article = marked or _around_headline(page, settings, sizes)
     start, end = (article.start, article.end) if article else (0, len(page.texts))
 
     tokens, block, before = [], 0, layout.root
@@ -72,7 +73,7 @@ def tokenise(page: Page) -> TokenisedPage:
             name = ".".join((holder.tag.name, *holder.tag.classes[:1]))
             tokens.append(Token(setting, name, block, text, len(text.split())))
         before = holder
-    return TokenisedPage(tokens, article is not None)
+    return TokenisedPage(tokens, marked is not None)
 
 
 def _settings(page: Page, elements: Sequence[Element], sizes: Sequence[int]) -> dict[Element, str]:
@@ -111,15 +112,15 @@ def _looks_like_furniture(element: Element, source: str, in_article: bool) -> bo
 def _wraps_page(page: Page, element: Element, sizes: Sequence[int]) -> bool:
     """Whether an element holds the article whatever it is called, as a page-wide form or ``with-sidebar`` does."""
     share = (sizes[element.end] - sizes[element.start]) / (sizes[-1] or 1)
-    if share > 0.9 and element.tag.name in ("div", "form") and _holds(page, element, "h2"):
+    if share > 0.9 and element.tag.name in ("div", "form") and _count(page, element, "h2"):
         return True
-    return (share > 0.5 or element.tag.name == "article") and _holds(page, element, "h1") and _holds(page, element, "p")
+    return (share > 0.5 or element.tag.name == "article") and all(_count(page, element, name) for name in ("h1", "p"))
 
 
-def _holds(page: Page, element: Element, name: str) -> bool:
-    found = page.layout.select(name, page.layout.root)
-    first = bisect_right(found, element.start, key=attrgetter("start"))
-    return first < len(found) and found[first].start < element.end
+def _count(page: Page, element: Element, name: str) -> int:
+    """How many elements of a name an element holds."""
+    found, start = page.layout.select(name, page.layout.root), attrgetter("start")
+    return bisect_left(found, element.end, key=start) - bisect_right(found, element.start, key=start)
 
 
 def _marked_article(page: Page, settings: dict[Element, str], sizes: Sequence[int]) -> Element | None:
@@ -127,6 +128,19 @@ def _marked_article(page: Page, settings: dict[Element, str], sizes: Sequence[in
     for name in ("article", "main"):
         marked = [element for element in page.layout.select(name, page.layout.root) if settings[element] == "plain"]
         if largest := max(marked, key=lambda element: sizes[element.end] - sizes[element.start], default=None):
-            if 4 * (sizes[largest.end] - sizes[largest.start]) >= sizes[-1] or _holds(page, largest, "h1"):
+            if 4 * (sizes[largest.end] - sizes[largest.start]) >= sizes[-1] or _count(page, largest, "h1"):
                 return largest
     return None
+
+
+def _around_headline(page: Page, settings: dict[Element, str], sizes: Sequence[int]) -> Element | None:
+    """The smallest element around a page's only headline that also has three paragraphs or a third of the text."""
+    headlines = [element for element in page.layout.select("h1", page.layout.root) if settings[element] == "plain"]
+    around = headlines[0].parent if len(headlines) == 1 else page.layout.root
+    while around.parent:
+        beside = sizes[around.end] - sizes[headlines[0].end]
+        is_whole = around.tag.name not in ("header", "section")
+        if is_whole and (3 * beside >= sizes[-1] or _count(page, around, "p") >= 3):
+            return around
+        around = around.parent
+    return None

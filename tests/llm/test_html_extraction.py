@@ -11,6 +11,7 @@ from tests.helpers import values
 from tests.llm.made_up_text import prose
 
 MENU = "<ul>" + "<li><a href=/>Home page</a>" * 6 + "</ul>"
+FRAGMENTS = "<h1> </h1> <p> <article> </html> <div> </div> <nav> <br> <script> <svg/> x &#".split()
 LAYOUTS = {
     "semantic": """<title>{noise}</title><header><h1>Site</h1>{menu}</header><div>{noise}</div><main><article>
         <header><h1>{0}</h1></header><p><b>{1}<br><aside>{noise}</aside><script>"</p>"</script><p>{2}</p>
@@ -21,10 +22,12 @@ LAYOUTS = {
         <div class=comments><p>{noise}</div>""",
     "misnamed": """<div class=with-sidebar><h2>{0}</h2><p>{1}<p>{2}<div class=sidebar>{noise}</div></div>""",
     "tagged": """<article class=tag-social><h1>{0}</h1><p>{1}<p>{2}</article>""" + "<p class=reply>{noise}" * 9,
+    "nameless": """<div><p>{noise}</div><div><div><h1>{0}</h1></div><p>{1}<p>{2}</div><div><p>{noise}</div>""",
+    "sections": "<div><section><h1>{0}</h1><p>{1}</section><section><p>{2}</section></div><div>{noise}</div>",
     "bare": """<form><table><tr><td><div>Log in now</div>{menu}<td><div><h1>{0}</h1><p>{1}<p>{2}</div></table>
         <div><div>{menu}</div></div><div hidden>{noise}</div><div>All rights reserved</div></form>""",
 }
-OPAQUE = "<div class=q1>{noise}</div><div class=q2><h1>{0}</h1><p>{1}<p>{2}</div><div class=q3>{noise}</div>"
+OPAQUE = "<div class=q1>{noise}</div><div class=q2><h2>{0}</h2><p>{1}<p>{2}</div><div class=q3>{noise}</div>"
 
 
 def page(layout, seed):
@@ -48,6 +51,11 @@ def test_default_weights_find_the_article_of_common_layouts(layout):
     assert extract(html) == text
 
 
+@given(st.lists(st.sampled_from(FRAGMENTS)))
+def test_no_markup_makes_extraction_fail(fragments):
+    assert "<" not in extract("".join(fragments))
+
+
 def test_references_are_decoded_and_only_blocks_start_lines():
     html = "<p> a&amp;lt;\n <i>b</i>c&nbsp;&#233;<br>d<!-- x -->e </p><p></p><p>f &lt; g"
     assert extract(html) == "a&lt; bc é de\nf < g"

@@ -11,8 +11,7 @@ import pytest
 
 from boutframe.llm import jobs, statements
 from tests.helpers import assert_same_rows, records, values
-from tests.llm.test_simhash import components, fingerprint_bit_by_bit
-from tests.llm.test_suffix_dedup import cleaned_window_by_window
+from tests.llm.naive import cleaned_window_by_window, components, fingerprint_bit_by_bit
 
 
 def sha256(data):

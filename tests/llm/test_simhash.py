@@ -1,39 +1,22 @@
 """Fingerprints against their definition, and the anchor join against comparing all pairs."""
 
 import random
-import re
 
 import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from boutframe.llm.simhash import fingerprint, near_duplicates, spanning_links
 from tests.helpers import values
 from tests.llm.made_up_text import edited, prose
-
-
-def fingerprint_bit_by_bit(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[at : at + 4] for at in range(max(1, len(words) - 3))] if words else []
-    hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+from tests.llm.naive import components, fingerprint_bit_by_bit
 
 
 def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
-def components(nodes, links):
-    group = {node: {node} for node in nodes}
-    for a, b in links:
-        if group[a] is not group[b]:
-            merged = group[a] | group[b]
-            group.update(dict.fromkeys(merged, merged))
-    return {node: min(members) for node, members in group.items()}
-
-
 @given(st.text("aAbÉé \t\n\v\x1c ", max_size=40))
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode(), 4) == fingerprint_bit_by_bit(text)
