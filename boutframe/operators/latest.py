@@ -22,9 +22,11 @@ def latest_of_keys(rows: DataFrame, wanted: DataFrame, order: Sequence[str]) ->
     are broadcast as a bitmap of their hashes, which has as many words as there may be keys, and are themselves
     joined last, when a very common key is already down to one row.
     """
-    keys, wanted = wanted.columns, wanted.distinct()
-    limit = size_limit(rows.sparkSession, MAX_BROADCAST_KEYS)
-    if wanted.count() <= limit:
+    keys, limit = wanted.columns, size_limit(rows.sparkSession, MAX_BROADCAST_KEYS)
+    if (size := wanted.count()) > limit:
+        wanted = wanted.distinct()
+        size = wanted.count()
+    if size <= limit:
         return latest_per_key(rows.join(F.broadcast(wanted), keys, "left_semi"), keys, order)
     if limit:
         slot = f"pmod(xxhash64({', '.join(keys)}), {64 * limit})"
