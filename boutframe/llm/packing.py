@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from boutframe.llm.arrays import batch_of
+from boutframe.llm.arrays import batch_of, rows_of
 from boutframe.llm.corpus import document_texts, in_long_tasks, store
 from boutframe.llm.tokens import Encoder, read_tokenizer
 from boutframe.session import shuffle_partitions
@@ -58,8 +58,9 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
         for batch in batches:
-            encoded = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True)
-            yield batch_of([piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids)], schema)
+            for part in pa.table(batch).to_batches(1000):
+                encoded = ((doc_id, encoder.encode(text)) for doc_id, text in rows_of(part, "doc_id", "text"))
+                yield batch_of([piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids)], schema)
 
     return in_long_tasks(document_texts(docs)).mapInArrow(cut, from_arrow_schema(schema))
 

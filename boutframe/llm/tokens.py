@@ -1,23 +1,16 @@
 """Token ids for a table of texts, by a tokenizer file of the ``tokenizers`` library."""
 
-import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from boutframe.llm.arrays import portions
-
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_CHARACTERS_PER_CALL = 200_000
-_WORD_END = "</w>"
+_MAX_REMEMBERED_WORDS = 600_000
+_PROBE = " Plain  words,\tUnheardofword.\nand THEIR\v\fends., café's,\r\n12.5 x"
 
 
 def default_tokenizer() -> str:
@@ -33,42 +26,45 @@ def read_tokenizer(path: str) -> str:
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
-    A tokenizer that marks word ends and drops white space gives a text the ids of its words in a row. Each
-    distinct word is then encoded once and remembered, which is several times faster. Others get whole texts.
+    A tokenizer that drops white space and case, and keeps punctuation apart from letters, gives a text the ids of
+    its words in a row. If a probe shows it to be one, each distinct word is encoded once and remembered, which is
+    several times faster. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_ends = json.loads(definition)["model"].get("end_of_word_suffix") == _WORD_END
-        self._by_word = marks_ends and not self._tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        if not self._by_word:
-            return (ids.values.to_numpy() for ids in self._encode_each(texts))
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        distinct = words.flatten().dictionary_encode()
-        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
-        text_ends = ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
-        return iter(np.split(ids.values.to_numpy(), text_ends)[:-1])
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new_words = words.filter(is_new)
-        ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
-        # Frequent words tend to come early, so it is the latest ones that are forgotten.
-        self._words = pa.concat_arrays([self._words, new_words])[:_MAX_REMEMBERED_WORDS]
-        self._word_ids = ids[:_MAX_REMEMBERED_WORDS]
-        return ids.take(places)
-
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        sizes = pc.binary_length(strings).to_numpy()
-        parts = (strings[part].to_pylist() for part in portions(sizes, _CHARACTERS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        lists = (pa.array([encoding.ids for encoding in part], self._word_ids.type) for part in chain([[]], encoded))
-        return pa.concat_arrays(list(lists))
+        self._words = _WordIds(self._tokenizer)
+        self._is_by_word = self._words.joined(_PROBE) == _packed_ids(self._tokenizer, _PROBE)
+
+    def encode(self, text: str) -> np.ndarray:
+        ids = self._words.joined(text) if self._is_by_word else _packed_ids(self._tokenizer, text)
+        return np.frombuffer(ids, np.int32)
+
+
+class _WordIds(dict):
+    """The packed ids of words. Frequent words tend to come early, so once it is full it learns no more."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def joined(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        if not word.isalpha():
+            ids = _packed_ids(self._tokenizer, word.decode())
+        elif word.islower():
+            ids = array("i", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
+        else:
+            return self[word.lower()]
+        if len(self) < _MAX_REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
+def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

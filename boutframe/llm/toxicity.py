@@ -47,8 +47,8 @@ _DISGUISES, _DISGUISE_WEIGHT = 3, 0.9
 # Scoring.
 _CLEARANCE = 0.25  # by how much a lone word must exceed the worst clean one
 _WORDS_PER_LOOKALIKE = 200
-_MAX_REMEMBERED_TOKENS = 500_000
-_BYTES_PER_STEP = 2_000_000
+_MAX_REMEMBERED_TOKENS = 300_000
+_BYTES_PER_STEP = 500_000
 
 
 class ToxicityModel(NamedTuple):

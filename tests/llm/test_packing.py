@@ -1,10 +1,10 @@
 """Packing against best-fit decreasing piece by piece, and against the tokenizer on whole texts."""
 
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -49,9 +49,10 @@ def test_a_piece_that_cannot_fit_is_refused():
 def test_the_encoder_gives_the_ids_of_whole_texts(file):
     path = default_tokenizer().replace(TOKENIZER_FILE, file)
     encoder, tokenizer = Encoder(read_tokenizer(path)), Tokenizer.from_file(path)
-    for texts in (ODD_TEXTS, [prose(300, 1), *ODD_TEXTS], []):
-        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
+    chooser = random.Random(0)
+    jumbled = ["".join(chooser.choices([*"aAsSJé\u030c'.,!1 ", "<|endoftext|>"], k=12)) for _ in range(3_000)]
+    for text in [prose(300, 1), *ODD_TEXTS, *jumbled]:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_every_document_can_be_read_back_out_of_the_sequences(docs_of):
