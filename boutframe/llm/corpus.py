@@ -67,11 +67,13 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder and read it back. Its shuffle files, now useless, are freed at once."""
-    with _setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return materialize(rows)
 
 
-def attach(texts: DataFrame, notes: DataFrame, key: str = "doc_id", how: str = "inner", size: str = "1") -> DataFrame:
+def attach(
+    texts: DataFrame, notes: DataFrame, key: str | list[str] = "doc_id", how: str = "inner", size: str = "1"
+) -> DataFrame:
     """Join a stored table of narrow notes to texts, so that the texts are not shuffled if the notes are few.
 
     ``size`` is an expression for the number of values in a note. The notes are broadcast only if their counted
@@ -83,7 +85,8 @@ def attach(texts: DataFrame, notes: DataFrame, key: str = "doc_id", how: str = "
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the actions of a block."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:

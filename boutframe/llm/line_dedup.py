@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutframe.llm.corpus import attach, document_texts, one_row_per_id, spread, store
+from boutframe.llm.corpus import attach, document_texts, one_row_per_id, setting, spread, store
 from boutframe.operators.joins import lookup
 
-_RARITY_SLOTS = 1 << 19
+_RARITY_SLOTS = 1 << 18
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _HASH_BITS = 56
 _SKETCH_WORDS, _SKETCH_LETTERS = 3, 30
 
@@ -67,13 +68,7 @@ def _repeated_lines(texts: DataFrame, threshold: float, passes: int) -> DataFram
     signatures = store(_signatures(lines, _rarity_table(lines), least))
 
     settled = _verified(store(_pairs_by_sketch(signatures, least)), texts, least)
-    numbers = [F.collect_list(F.when(F.expr(kind), F.col("line_no"))) for kind in ("is_copy", "NOT is_copy")]
-    by_document = store(settled.groupBy("doc_id").agg(*numbers).toDF("doc_id", "copies", "variants"))
-    marked = (
-        attach(signatures, by_document, how="left", size="1 + (size(copies) + size(variants)) / 16")
-        .where("array_contains(copies, line_no) IS NOT TRUE")
-        .withColumn("settled", F.expr("array_contains(variants, line_no) IS TRUE"))
-    )
+    marked = _without_copies(signatures, settled)
     candidates = [store(_pairs_by_prefix(marked, least, F.col("word") % passes == part)) for part in range(passes)]
     return settled.union(_verified(reduce(DataFrame.union, candidates).distinct(), texts, least)).drop("is_copy")
 
@@ -87,13 +82,16 @@ def _rarity_table(lines: DataFrame) -> Column:
     """For each hash slot, the logarithm of how often its words occur in all lines.
 
     The table has a fixed size, and so is read inside expressions, which spares a join with a row per word. Words
-    that share a slot only seem more common than they are: the filters are exact under any order of words.
+    are counted as they are written, and some share a slot. That blurs the order a little, and the filters are
+    exact under any order.
     """
-    words = lines.select(F.explode(_words("line")).alias("word"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(_RARITY_SLOTS - 1).alias("slot")).count()
     entry = F.expr("int(slot * 128 + least(127, floor(3 * log2(count))))")
-    table = bytearray(_RARITY_SLOTS)
-    for _, entries in counts.groupBy(F.col("slot") % 4096).agg(F.collect_list(entry)).collect():
+    with setting(lines.sparkSession, _FAST_MAP_BITS, str(_RARITY_SLOTS.bit_length())):  # room for every slot
+        bundles = counts.groupBy(F.col("slot") % 4096).agg(F.collect_list(entry)).collect()
+    table = [0] * _RARITY_SLOTS
+    for _, entries in bundles:
         for slot_and_level in entries:
             table[slot_and_level // 128] = slot_and_level % 128
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
@@ -103,21 +101,22 @@ def _signatures(lines: DataFrame, rarity: Column, least: Fraction) -> DataFrame:
     """Each line's place, size and bitmap, its ``prefix`` of rarest words as numbers, and its ``sketches``."""
 
     def rank(hashed: Column) -> Column:
-        level = F.get(rarity, hashed.bitwiseAND(_RARITY_SLOTS - 1).cast("int"))
+        level = rarity[hashed.bitwiseAND(_RARITY_SLOTS - 1).cast("int")]
         number = F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
-        return F.coalesce(number, F.lit(0))  # an array without nulls is sorted much faster
+        return F.coalesce(number, F.lit(0))  # an array that cannot hold nulls is sorted much faster
 
     hashes = F.array_except(F.transform(_words("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
     words = F.sort_array(F.transform(hashes, rank))
     prefix_size = f"int(size(words) * {least.denominator - least.numerator}L div {least.denominator} + 1)"
     # Most near copies keep a line's start or end, or else the words after its prefix, since typing errors sort first.
-    ends = F.array(F.xxhash64(F.left("line", F.lit(_SKETCH_LETTERS))), F.xxhash64(F.right("line", F.lit(_SKETCH_LETTERS))))
+    ends = F.array(*(F.xxhash64(end("line", F.lit(_SKETCH_LETTERS))) for end in (F.left, F.right)))
     after_prefix = f"slice(words, {prefix_size}, {_SKETCH_WORDS})"
+    flipped = "bits ^ shiftleft(1L, int(word & 63))"
     return lines.select(*_PLACE, words.alias("words"), ends.alias("ends")).selectExpr(
         *_PLACE,
         "size(words) AS size",
-        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(word >> 6 & 1, int(word & 63))) AS high_bits",
-        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(~word >> 6 & 1, int(word & 63))) AS low_bits",
+        f"aggregate(words, 0L, (bits, word) -> if(word & 64 = 0, {flipped}, bits)) AS low_bits",
+        f"aggregate(words, 0L, (bits, word) -> if(word & 64 = 0, bits, {flipped})) AS high_bits",
         f"slice(words, 1, {prefix_size}) AS prefix",
         f"array_union(ends, array(xxhash64(words), xxhash64({after_prefix}))) AS sketches",
     )
@@ -146,6 +145,15 @@ def _pairs_by_sketch(signatures: DataFrame, least: Fraction) -> DataFrame:
     return pairs.groupBy(*_PLACE).agg(likeliest).select(*_PLACE, "other.other_doc_id", "other.other_line_no")
 
 
+def _without_copies(signatures: DataFrame, settled: DataFrame) -> DataFrame:
+    """The lines that no earlier one stands for, and whether each is ``settled``. The flags travel 64 to a row."""
+    block, bit = F.expr("line_no div 64").alias("block"), "shiftleft(1L, line_no % 64)"
+    masks = F.expr(f"bit_or({bit}) AS settled"), F.expr(f"bit_or(if(is_copy, {bit}, 0)) AS copies")
+    flags = store(settled.groupBy("doc_id", block).agg(*masks))
+    marked = attach(signatures.select("*", block), flags, ["doc_id", "block"], "left").fillna(0, ["settled", "copies"])
+    return marked.where(f"copies & {bit} = 0").withColumn("settled", F.expr(f"settled & {bit} != 0"))
+
+
 def _pairs_by_prefix(marked: DataFrame, least: Fraction, in_pass: Column) -> DataFrame:
     """Every pair that passes all filters and whose later line is not settled yet."""
     part, whole = least.as_integer_ratio()
@@ -161,7 +169,8 @@ def _pairs_by_prefix(marked: DataFrame, least: Fraction, in_pass: Column) -> Dat
     enough_words_left = f"{whole + part}L * least(rest, other_rest) >= {part}L * (size + other_size)"
     is_its_turn = f"if(other_settled, {_OTHER_IS_EARLIER}, {other_is_shorter})"
     not_met_yet = "(previous = other_previous) IS NOT TRUE"
-    pairs = probes.join(indexed, "word").where(" AND ".join((enough_words_left, _may_match(least), is_its_turn, not_met_yet)))
+    filters = (enough_words_left, _may_match(least), is_its_turn, not_met_yet)
+    pairs = probes.join(indexed, "word").where(" AND ".join(filters))
     later = [f"if({_OTHER_IS_EARLIER}, {name}, other_{name}) AS {name}" for name in _PLACE]
     earlier = [f"if({_OTHER_IS_EARLIER}, other_{name}, {name}) AS other_{name}" for name in _PLACE]
     return pairs.selectExpr(*later, *earlier).distinct()
