@@ -12,6 +12,7 @@ from boutframe.sources.files import file_size, literal_glob
 from boutframe.sources.tables import table_path
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_TABLE_BYTES = 256 << 20
 _SPLITS_PER_LONG_TASK = 8
 
@@ -66,8 +67,12 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a step to the shared folder and read it back. Its shuffle files, now useless, are freed at once."""
-    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    """Write a step to the shared folder and read it back. Its shuffle files, now useless, are freed at once.
+
+    Texts reach Python in small batches, because both sides keep the memory of their largest one.
+    """
+    spark = rows.sparkSession
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"), setting(spark, _ARROW_BATCH_BYTES, "4m"):
         return materialize(rows)
 
 

@@ -24,6 +24,7 @@ from boutframe.operators.joins import lookup
 _WORD = re.compile(r"\w+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _GENERAL_LETTERS = 2
+_MAX_COUNTED_TERMS = 300_000
 _LUHN_DOUBLES = str.maketrans("0123456789", "0246813579")
 
 
@@ -156,14 +157,18 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, contexts: DataFrame, min
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, the number of documents with each word and each broader term."""
+    """Partial counts of the documents with each word and each broader term."""
+    schema = pa.schema({"term": pa.string(), "documents": pa.int64()})
+    counts: Counter[str] = Counter()
     for batch in batches:
-        counts: Counter[str] = Counter()
         for (text,) in rows_of(batch, "text"):
             terms = set(map(str.lower, _WORD.findall(text)))
             counts.update(terms)
             counts.update(map(_generalise, {term[:_GENERAL_LETTERS] for term in terms}))
-        yield batch_of(list(counts.items()), pa.schema({"term": pa.string(), "documents": pa.int64()}))
+        if len(counts) >= _MAX_COUNTED_TERMS:
+            yield batch_of(list(counts.items()), schema)
+            counts.clear()
+    yield batch_of(list(counts.items()), schema)
 
 
 def _words_outside(text: str, spans: Sequence[Span]) -> list[re.Match]:

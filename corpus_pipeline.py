@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.llm import decontamination, line_dedup, packing, simhash, toxicity
-from boutframe.llm.corpus import attach, in_long_tasks, one_row_per_id, read_corpus_table, store
+from boutframe.llm.corpus import attach, one_row_per_id, read_corpus_table, store
 from boutframe.llm.tokens import default_tokenizer
 from boutframe.scratch import release
 
@@ -20,7 +20,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
     model = toxicity.train_on_documents(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
-    return in_long_tasks(_documents(docs)).where(model.score("text") < 0.5)
+    return _without(docs, store(toxicity.score_documents(docs, model)).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _documents(docs: DataFrame) -> DataFrame:
-    return one_row_per_id(docs.select(DOCUMENT_COLUMNS))
-
-
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return attach(_documents(docs), store(dropped.select("doc_id")), how="left_anti")
+    documents = one_row_per_id(docs.select(DOCUMENT_COLUMNS))
+    return attach(documents, store(dropped.select("doc_id")), how="left_anti")
