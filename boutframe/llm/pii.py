@@ -1,25 +1,25 @@
 """Personal data, and the words that give it away, by C-sanitisation (Sánchez and Batet, JASIST 2016).
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking one is not enough if
-a word beside it, such as a surname, occurs almost only with it. An entity ``c`` carries ``-log p(c)`` bits of
+a word of its text, such as a surname, occurs almost only with it. An entity ``c`` carries ``-log p(c)`` bits of
 information, of which a term ``t`` discloses ``log p(c, t) / (p(c) p(t))``. The chances are shares of all documents
 of the corpus. A term that discloses too much is generalised to its first letters, or removed if even they do.
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boutframe.llm.arrays import batch_of, rows_of
 from boutframe.llm.corpus import attach, document_texts, spread, store
 from boutframe.operators.joins import lookup
+from boutframe.scratch import release
 
 _WORD = re.compile(r"\w+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
@@ -67,17 +67,15 @@ _DETECTORS: dict[str, tuple[re.Pattern, Callable[[re.Match], str | None]]] = {
 ENTITY_KINDS = tuple(_DETECTORS)
 TERM_KINDS = ("generalised", "removed")
 
-_MENTION = pa.schema({"doc_id": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.string())})
+_MENTION = pa.schema({"doc_id": pa.int64(), "entities": pa.list_(pa.string()), "terms": pa.list_(pa.string())})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.8, context_words: int = 10, min_documents: int = 2
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.8, *, min_documents: int = 2) -> DataFrame:
     """``(doc_id, text, spans)``: every document with its entities masked and their telling terms made safe.
 
-    A term goes with an entity in a document if it stands within ``context_words`` of it. It is telling if that is
+    A term goes with an entity in a document that holds both, however far apart. It is telling if that is
     so in at least ``min_documents``, and it discloses more than the share ``max_disclosure`` of the entity's
     information. It is then changed throughout those documents. A document without an entity stays as it is.
 
@@ -86,19 +84,19 @@ def sanitise(
     :func:`~boutframe.llm.corpus.document_texts` says.
     """
     texts = document_texts(docs)
-    mentions = store(_mentions(texts, context_words))
-    contexts = mentions.select("doc_id", "entity", F.explode("terms").alias("term"))
-    telling = store(_disclosures(texts, mentions, contexts, min_documents).where(F.col("disclosure") > max_disclosure))
-    terms = contexts.join(telling, ["entity", "term"]).groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
-    affected = store(mentions.select("doc_id").distinct().join(terms, "doc_id", "left"))
+    mentions = store(_mentions(texts))
+    affected = store(mentions.select("doc_id"))
+    telling = _telling_terms(texts, mentions, max_disclosure, min_documents)
+    release(mentions)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = rows_of(batch, "doc_id", "text", "terms")
             yield batch_of([(doc_id, *_rewrite(text, set(terms or ()))) for doc_id, text, terms in rows], _SANITISED)
 
-    changed = attach(texts, affected).mapInArrow(rewrite, from_arrow_schema(_SANITISED))
-    return changed.union(attach(texts, affected.select("doc_id"), how="left_anti").withColumn("spans", F.array()))
+    with_terms = attach(texts, affected, how="left_semi").join(telling, "doc_id", "left")
+    changed = with_terms.mapInArrow(rewrite, from_arrow_schema(_SANITISED))
+    return changed.union(attach(texts, affected, how="left_anti").withColumn("spans", F.array()))
 
 
 def find_entities(text: str) -> dict[Span, str]:
@@ -118,42 +116,69 @@ def _generalise(term: str) -> str:
     return term[:_GENERAL_LETTERS] + "*"
 
 
-def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
-    """``(doc_id, entity, terms)``: each entity as a hash, with the words around it and their broader terms."""
+def _terms(text: str) -> set[str]:
+    """The distinct words of a whole text, those inside entities included, and their broader terms."""
+    words = set(map(str.lower, _WORD.findall(text)))
+    return words.union(map(_generalise, {word[:_GENERAL_LETTERS] for word in words}))
 
-    def surroundings(text: str) -> Mapping[str, set[str]]:
-        entities, around = find_entities(text), {}
-        words = _words_outside(text, list(entities)) if entities else []
-        starts = [word.start() for word in words]
-        for span, entity in entities.items():
-            at = bisect_left(starts, span.start)
-            terms = [word[0].lower() for word in words[max(0, at - context_words) : at + context_words]]
-            around.setdefault(entity, set()).update(terms, map(_generalise, terms))
-        return around
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """``(doc_id, entities, terms)`` for each document that has an entity. Neither list has repeats."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = ((doc_id, surroundings(text)) for doc_id, text in rows_of(batch, "doc_id", "text"))
-            rows = [(doc_id, entity, list(terms)) for doc_id, around in found for entity, terms in around.items()]
+            rows = [
+                (doc_id, list(entities), list(_terms(text)))
+                for doc_id, text in rows_of(batch, "doc_id", "text")
+                if (entities := set(find_entities(text).values()))
+            ]
             yield batch_of(rows, _MENTION)
 
-    mentions = spread(texts).where(F.col("text").rlike("[0-9@]")).mapInArrow(find, from_arrow_schema(_MENTION))
-    return mentions.withColumn("entity", F.xxhash64("entity"))
+    return spread(texts).where(F.col("text").rlike("[0-9@]")).mapInArrow(find, from_arrow_schema(_MENTION))
+
+
+def _telling_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_documents: int) -> DataFrame:
+    """``(doc_id, terms)``, stored: the terms of a document that disclose too much of one of its entities.
 
+    A pair cannot share more documents than the rarer of the two has. Pairs that would be harmless even then are
+    not formed, which leaves out all common words and changes no result.
+    """
+    documents = texts.count()
+
+    def discloses(with_both: Column) -> Column:
+        information = F.log2(documents / F.col("with_entity"))
+        return F.try_divide(information + F.log2(with_both / F.col("with_term")), information) > max_disclosure
+
+    by_term = store(_term_counts(texts, mentions))
+    terms = mentions.select("doc_id", F.explode("terms").alias("term")).join(by_term, "term")
+    entities = store(_counted_entities(mentions))
+    pairs = store(terms.join(entities, "doc_id").where(discloses(F.least("with_entity", "with_term"))))
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    is_supported = F.col("with_both") >= min_documents
+    telling = together.where(is_supported & discloses(F.col("with_both"))).select("entity", "term")
+    found = lookup(pairs, telling, ["entity", "term"])
+    by_document = store(found.groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    release(by_term, entities, pairs)
+    return by_document
+
+
+def _counted_entities(mentions: DataFrame) -> DataFrame:
+    """``(doc_id, entity, with_entity)``, where an entity is named by a hash of the documents that hold it.
+
+    Entities of the very same documents have the same telling terms. They count as one, so that a long list of
+    addresses is paired with its words once.
+    """
+    held = mentions.select("doc_id", F.explode("entities").alias("name"))
+    by_name = held.groupBy("name").agg(F.expr("bit_xor(xxhash64(doc_id)) AS entity"), F.count("*").alias("with_entity"))
+    return lookup(held, by_name, "name").drop("name").distinct()
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, contexts: DataFrame, min_documents: int) -> DataFrame:
-    """``(entity, term, disclosure)``: pointwise mutual information as a share of the entity's information."""
-    together = contexts.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    pairs = store(together.where(F.col("with_both") >= min_documents))
-    partial_counts = spread(texts).select("text").mapInArrow(_count_terms, "term string, documents long")
-    wanted = attach(partial_counts, store(pairs.select("term").distinct()), "term", "left_semi")
-    by_term = wanted.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    by_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
 
-    information = F.log2(texts.count() / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("with_both") / F.col("with_term"))
-    counted = lookup(lookup(pairs, by_term, "term"), by_entity, "entity")
-    return counted.select("entity", "term", F.try_divide(disclosed, information).alias("disclosure"))
+def _term_counts(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``(term, with_term)``: how many of all documents have a term, for the terms that go with any entity."""
+    counts = spread(texts).select("text").mapInArrow(_count_terms, "term string, documents long")
+    wanted = mentions.select(F.explode("terms").alias("term"), F.lit(0).alias("documents"))
+    totals = F.sum("documents").alias("with_term"), F.bool_or(F.col("documents") == 0).alias("is_wanted")
+    return counts.union(wanted).groupBy("term").agg(*totals).where("is_wanted").drop("is_wanted")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +187,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
     for batch in batches:
         for (text,) in rows_of(batch, "text"):
-            terms = set(map(str.lower, _WORD.findall(text)))
-            counts.update(terms)
-            counts.update(map(_generalise, {term[:_GENERAL_LETTERS] for term in terms}))
+            counts.update(_terms(text))
         if len(counts) >= _MAX_COUNTED_TERMS:
             yield batch_of(list(counts.items()), schema)
             counts.clear()

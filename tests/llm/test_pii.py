@@ -59,5 +59,24 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_and_only_besi
     assert [(text, spans) for _, text, spans in rows[8:]] == [(text, []) for text in clean]
 
 
+def test_a_telling_term_is_found_however_far_from_its_entity(docs_of):
+    filler = "and so on " * 500
+    texts = [f"Yyrkson {filler}y@example.com", f"y@example.com {filler}Yyrkson", *[filler] * 30]
+    rows = values(sanitise(docs_of(texts)), "doc_id", "text")
+    assert [text for _, text in rows] == [f"[REMOVED] {filler}[EMAIL]", f"[EMAIL] {filler}[REMOVED]", *texts[2:]]
+
+
+def test_a_term_inside_an_entity_counts_as_going_with_it(docs_of):
+    texts = ["ask Yyrkson yyrkson@example.com", *["ask yyrkson@example.com"] * 5, *["ask"] * 30]
+    assert values(sanitise(docs_of(texts)), "doc_id", "text")[0] == (0, "ask [REMOVED] [EMAIL]")
+
+
+def test_a_term_is_telling_up_to_the_count_at_which_it_becomes_harmless(docs_of):
+    # In 2 of 100 documents, an entity is disclosed by terms of fewer than 2 * 50 ** 0.2 = 4.4 documents.
+    texts = [*["four nine y@example.com 10.0.0.1"] * 2, *["four nine"] * 2, "nine", *["other"] * 95]
+    rows = values(sanitise(docs_of(texts)), "doc_id", "text")
+    assert [text for _, text in rows] == [*["[REMOVED] nine [EMAIL] [IP]"] * 2, *texts[2:]]
+
+
 def test_an_empty_table_has_nothing_to_hide(docs_of):
     assert sanitise(docs_of([])).collect() == []
