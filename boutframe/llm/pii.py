@@ -79,6 +79,9 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.8, *, min_documents: int
     so in at least ``min_documents``, and it discloses more than the share ``max_disclosure`` of the entity's
     information. It is then changed throughout those documents. A document without an entity stays as it is.
 
+    An entity with fewer documents than that is scored against the terms that all of them have. Counts cannot tell
+    a name from any other rare word there, so the only document of an entity loses all its rare words.
+
     ``spans`` are those of the input, ordered by start and then by kind. Null is the empty text, and an empty table
     gives no rows. Null ids, repeated ids and other columns are treated as
     :func:`~boutframe.llm.corpus.document_texts` says.
@@ -154,7 +157,7 @@ def _telling_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float,
     entities = store(_counted_entities(mentions))
     pairs = store(terms.join(entities, "doc_id").where(discloses(F.least("with_entity", "with_term"))))
     together = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
-    is_supported = F.col("with_both") >= min_documents
+    is_supported = F.col("with_both") >= F.least(F.lit(min_documents), "with_entity")
     telling = together.where(is_supported & discloses(F.col("with_both"))).select("entity", "term")
     found = lookup(pairs, telling, ["entity", "term"])
     by_document = store(found.groupBy("doc_id").agg(F.collect_set("term").alias("terms")))

@@ -4,6 +4,7 @@ All addresses, numbers and names are made up for the test.
 """
 
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -18,6 +19,14 @@ def found(text, kind):
     return [text[span.start : span.end] for span in find_entities(text) if span.kind == kind]
 
 
+def without_rare_words(text, corpus):
+    """The words of a text as they must read beside an entity that no other document of the corpus has."""
+    worded = [re.findall(r"\w+", (other or "").lower()) for other in corpus]
+    counts = Counter(term for words in worded for term in {*words, *(f"{word[:2]}*" for word in words)})
+    safe = {term for term, count in counts.items() if count >= len(corpus) ** 0.2}
+    return [next((term for term in (word, f"{word[:2]}*") if term in safe), "[REMOVED]") for word in text.split()]
+
+
 @given(st.lists(st.sampled_from([*"a@._- ", "b.c", "1.", "25", "007", "256."]), max_size=25).map("".join))
 def test_addresses_are_those_of_the_plain_patterns(text):
     assert found(text, "email") == re.findall(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", text)
@@ -54,8 +63,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_and_only_besi
     assert rows[0][1] == f"😀 the [REMOVED] of ba*, [EMAIL] {prose(12, 0)} [REMOVED]"
     first_spans = [tuple(span.values()) for span in rows[0][2][:3]]
     assert first_spans == [("removed", 6, 13), ("generalised", 17, 24), ("email", 26, 39)]
-    assert [text for _, text, _ in rows[3:7]] == ["Yyrkson alone", "once [IP] +49 4111 1111 1111 10", "", ""]
-    assert rows[7][1] == f"{prose(100_000, 0)} [IP]"
+    all_rare = "[REMOVED] [IP] +[REMOVED] [REMOVED] [REMOVED] [REMOVED] [REMOVED]"
+    assert [text for _, text, _ in rows[3:7]] == ["Yyrkson alone", all_rare, "", ""]
+    assert rows[7][1].split(" ") == [*without_rare_words(prose(100_000, 0), with_entity + others + clean), "[IP]"]
     assert [(text, spans) for _, text, spans in rows[8:]] == [(text, []) for text in clean]
 
 
@@ -78,5 +88,11 @@ def test_a_term_is_telling_up_to_the_count_at_which_it_becomes_harmless(docs_of)
     assert [text for _, text in rows] == [*["[REMOVED] nine [EMAIL] [IP]"] * 2, *texts[2:]]
 
 
+def test_an_entity_of_a_single_document_is_scored_too(docs_of):
+    texts = ["write to Yyrkson at y@example.com", *["write to us at home"] * 30]
+    rows = values(sanitise(docs_of(texts)), "doc_id", "text")
+    assert [text for _, text in rows] == ["write to [REMOVED] at [EMAIL]", *texts[1:]]
+
+
 def test_an_empty_table_has_nothing_to_hide(docs_of):
     assert sanitise(docs_of([])).collect() == []
