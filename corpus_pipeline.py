@@ -41,8 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
-    return packing.pack_documents(docs, default_tokenizer(), with_ids=False)
+    """Place every piece of every document, with its token ids, in a sequence of 2,048 tokens."""
+    return packing.pack_documents(docs, default_tokenizer())
 
 
 STAGES = [

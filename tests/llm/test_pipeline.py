@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from boutframe.llm.packing import assemble_sequences
+from boutframe.llm.tokens import Encoder, default_tokenizer, read_tokenizer
 from tests.helpers import records, values
 from tests.llm.made_up_text import prose
 
@@ -52,6 +54,18 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_clean_documents(spark, f
     assert final == [(doc_id, text, len(text), "en" if doc_id else None) for doc_id, text in expected.items()]
 
 
+def test_the_result_assembles_into_sequences_of_the_cleaned_texts(spark, folder):
+    sequences = records(assemble_sequences(corpus_pipeline.run(spark, folder)))
+    tokens = {
+        doc_id: row["ids"][start:end]
+        for row in sequences
+        for doc_id, start, end in zip(row["doc_ids"], row["offsets"], [*row["offsets"][1:], None], strict=True)
+    }
+    encoder = Encoder(read_tokenizer(default_tokenizer()))
+    for doc_id, text in (CLEAN | {200: prose(12, 901)}).items():
+        assert tokens[doc_id] == [*encoder.encode(text), 0]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_by_itself_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
