@@ -6,7 +6,8 @@ does. The kernel is evaluated against a few hundred landmark words only (William
 per distinct word.
 
 A long clean text is bound to hold a word that merely resembles an insult. So a text is toxic if one word is clearly
-worse than any in the clean sentences, or if several words pass: two, and one more for every 200 words of the text.
+worse than any in the clean sentences, or if two words pass within any 200 in a row. The worst such window counts,
+so clean text around a passage never lowers its score.
 """
 
 import re
@@ -46,7 +47,7 @@ _DISGUISES, _DISGUISE_WEIGHT = 3, 0.9
 
 # Scoring.
 _CLEARANCE = 0.25  # by how much a lone word must exceed the worst clean one
-_WORDS_PER_LOOKALIKE = 200
+_WINDOW_WORDS = 200
 _MAX_REMEMBERED_TOKENS = 300_000
 _BYTES_PER_STEP = 500_000
 
@@ -92,9 +93,18 @@ class ToxicityModel(NamedTuple):
         return margins
 
     def _pooled(self, margins: np.ndarray) -> float:
-        several = 2 + len(margins) // _WORDS_PER_LOOKALIKE
-        worst_first = np.sort(np.append(margins, [-np.inf] * 2))[::-1]
-        return max(worst_first[0] - self.lone_margin, worst_first[several - 1])
+        in_pairs = np.minimum(margins[1:], _trailing_maxima(margins[:-1], _WINDOW_WORDS - 1))
+        return max(margins.max(initial=-np.inf) - self.lone_margin, in_pairs.max(initial=-np.inf))
+
+
+def _trailing_maxima(values: np.ndarray, width: int) -> np.ndarray:
+    """For each place, the greatest of the ``width`` values that end there."""
+    maxima, covered = values.copy(), 1
+    while covered < min(width, len(values)):
+        step = min(covered, width - covered)
+        maxima[step:] = np.maximum(maxima[step:], maxima[:-step])
+        covered += step
+    return maxima
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -45,6 +45,20 @@ def test_disguised_insults_are_found_in_a_text_of_any_length(model, insult):
     assert min(model.text_margins([insult, f"{prose(3_000, 5_000)} {insult} {prose(9, 5_001)}"], {})) > 0
 
 
+@pytest.mark.parametrize("before", [0, 199, 10_000])
+@pytest.mark.parametrize("between", [0, 198])
+def test_clean_text_around_a_passage_does_not_dilute_it(model, before, between):
+    cautious = model._replace(lone_margin=math.inf)
+    passage = f"nitwit {prose(between, 1)} dunce"
+    alone, inside = cautious.text_margins([passage, f"{prose(before, 2)} {passage} {prose(10_000, 3)}"], {})
+    assert inside == alone > 0
+
+
+def test_doubtful_words_far_apart_do_not_add_up(model):
+    cautious = model._replace(lone_margin=math.inf)
+    assert max(cautious.text_margins(["nitwit", f"nitwit {prose(199, 1)} dunce"], {})) < 0
+
+
 def test_unseen_clean_texts_pass(model):
     assert max(model.text_margins([prose(200, seed) for seed in range(2_000, 2_100)], {})) < 0
 
