@@ -25,7 +25,7 @@ Weights = Mapping[tuple[bool, str, str], float]
 """The chance of belonging to the content, by ``(is_word, setting, name)``."""
 
 _TAG_COST = 3.25
-_DEFAULT_WORD_CHANCES = {"plain": 0.9, "link": 0.3, "outside": 0.02, "furniture": 0.001}
+_DEFAULT_WORD_CHANCES = {"plain": 0.9, "link": 0.3, "outside": 0.02, "suspect": 0.001, "furniture": 0.001}
 _DEFAULT_TEXT_TAG_CHANCE = 0.95
 _DEFAULT_EVIDENCE = 5  # how many labelled tokens a default is worth
 _LAYOUT_TAGS = {"article", "body", "div", "html", "main", "section", "table"}
@@ -149,15 +149,22 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, list[Token]]]:
 
 
 def _content_blocks(tokens: Sequence[Token], weights: Weights) -> Iterator[str]:
-    """The blocks whose words are on average more likely content than not."""
-    for text, runs in _blocks(tokens):
+    """The blocks whose words are on average more likely content than not, without unlikely suspect runs."""
+    likely = [token for token in tokens if token.setting != "suspect" or _chance(token, weights) >= 0.5]
+    for text, runs in _blocks(likely):
         if sum(run.words * (_chance(run, weights) - 0.5) for run in runs) >= 0:
             yield text
 
 
 def _labelled_tokens(tokens: Sequence[Token], text: str) -> Iterator[tuple]:
     """Each token's kind and label. Words are content in a labelled block, and tags from the first to the last."""
-    blocks = list(_blocks(tokens))
+    lines = set(text.split("\n"))
+    whole = {runs[0].block for block, runs in _blocks(tokens) if block in lines}
+
+    def may_be_content(token: Token) -> bool:
+        return token.block in whole if token.setting == "suspect" else token.setting != "furniture"
+
+    blocks = list(_blocks(list(filter(may_be_content, tokens))))
     matches = SequenceMatcher(None, [block for block, _ in blocks], text.split("\n")).get_matching_blocks()
     content = {runs[0].block for match in matches for _, runs in blocks[match.a : match.a + match.size]}
     region = range(min(content), max(content) + 2) if content else ()  # the tag that ends a block starts the next
@@ -165,4 +172,4 @@ def _labelled_tokens(tokens: Sequence[Token], text: str) -> Iterator[tuple]:
         if token.text is None:
             yield *_kind(token), token.block in region
         elif token.words:
-            yield *_kind(token), token.block in content and token.setting != "furniture"
+            yield *_kind(token), token.block in content and may_be_content(token)

@@ -24,19 +24,27 @@ _FURNITURE_NAME = re.compile(
     r"|related|repl(y|ies)|share|sharing|side(bar)?|signup|social|sponsor\w*|subscribe|toolbar|topbar|trending|widget"
     r")(?![a-z])"
 )
+# Those of them that are also everyday words, and so may name a section of a story.
+_TOPIC_NAME = re.compile(r"alert|consent|copyright|disclaimer|discussion|foot|notice|recommend\w*|related|side|social")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _FURNITURE_ROLE = re.compile(r"""\srole=["']?(alert|banner|complementary|contentinfo|dialog|navigation|search)""", re.I)
 _HIDDEN = re.compile(r"""\s(hidden\s*/?>|hidden=|aria-hidden=["']?true|style=["'][^"']*display:\s*none)""", re.I)
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_NAME_WORD = re.compile(r"[^\W_]+")
+_OBSTACLES = {"furniture", "suspect"}
 
 
 class Token(NamedTuple):
     """A tag, which has no text, or the text between two tags."""
 
     setting: str
-    """``furniture``, ``outside`` the element that seems to hold the article, in a ``link``, or ``plain``."""
+    """``furniture`` by tag or role, ``suspect`` by name, ``outside`` the seeming story, in a ``link``, or ``plain``."""
     name: str
-    """The tag's name, or for text that of the element around it, with its first class after a dot."""
+    """The tag's name, or for text that of the element around it, with its first class after a dot.
+
+    Suspect text has the word that made it so instead, so that each such word gets a weight of its own.
+    """
     block: int
     text: str | None = None
     words: int = 0
@@ -56,27 +64,45 @@ def tokenise(page: Page) -> TokenisedPage:
     settings = _settings(page, elements, sizes)
     marked = _marked_article(page, settings, sizes)
     article = marked or _around_headline(page, settings, sizes)
-    start, end = (article.start, article.end) if article else (0, len(page.texts))
+    story = _story(article, elements, settings) if article else range(len(page.texts))
+    if article and any(settings[element] == "suspect" and element.start in story for element in elements):
+        settings = _settings(page, elements, sizes, story)
 
-    tokens, block, before = [], 0, layout.root
+    tokens, block, before, suspicion = [], 0, layout.root, ""
     for at, (tag, holder, text) in enumerate(zip(layout.tags, layout.holders, page.texts, strict=True)):
         setting = settings[holder]
-        if setting in ("plain", "link") and not start <= at < end:
+        if setting in ("plain", "link") and at not in story:
             setting = "outside"
+        elif setting == "suspect" and settings[holder.parent] != "suspect":
+            suspicion = _furniture_words(holder, in_article=False)[0]
         ends = {settings[before], settings[holder]}
         if tag.name and "unseen" not in ends:
             block += tag.name in BLOCK_TAGS
-            if ends != {"furniture"}:
-                tokens.append(Token("furniture" if "furniture" in ends else setting, tag.name, block))
+            if not ends <= _OBSTACLES:
+                tokens.append(Token(min(ends & _OBSTACLES, default=setting), tag.name, block))
         if setting != "unseen" and (text := " " + text if tag.name == "br" else text):
             text = decode_references(text)
-            name = ".".join((holder.tag.name, *holder.tag.classes[:1]))
+            name = suspicion if setting == "suspect" else ".".join((holder.tag.name, *holder.tag.classes[:1]))
             tokens.append(Token(setting, name, block, text, len(text.split())))
         before = holder
     return TokenisedPage(tokens, marked is not None)
 
 
-def _settings(page: Page, elements: Sequence[Element], sizes: Sequence[int]) -> dict[Element, str]:
+def _story(article: Element, elements: Sequence[Element], settings: dict[Element, str]) -> range:
+    """The tags from the first to the last part of a story: ``article`` elements that are siblings or wrapped alike."""
+    parts = [element for element in elements if element.tag.name == "article" and settings[element] == "plain"]
+    if article.tag.name != "article" or len(parts) < 2 or settings[article] != "plain":
+        return range(article.start, article.end)
+    paths: dict[Element, int] = {}
+    for element in filter(attrgetter("parent"), elements):
+        paths[element] = hash((paths.get(element.parent), element.tag.name, element.tag.classes))
+    parts = [part for part in parts if paths.get(part.parent) == paths.get(article.parent)]
+    return range(parts[0].start, parts[-1].end)
+
+
+def _settings(
+    page: Page, elements: Sequence[Element], sizes: Sequence[int], story: range = range(0)
+) -> dict[Element, str]:
     """Each element's setting, which is inherited, or ``unseen``."""
     settings, in_article = {page.layout.root: "plain"}, set()
     for element in elements:
@@ -88,25 +114,50 @@ def _settings(page: Page, elements: Sequence[Element], sizes: Sequence[int]) ->
         is_hidden = name not in ("html", "body") and _HIDDEN.search(source)
         if is_hidden or name in _UNSEEN_TAGS and not source.endswith("/>"):
             setting = "unseen"
-        elif setting in ("plain", "link"):
-            if _looks_like_furniture(element, source, element in in_article) and not _wraps_page(page, element, sizes):
-                setting = "furniture"
+        elif setting in ("furniture", "unseen"):
+            pass
+        elif _is_furniture(name, source, element in in_article) and not _wraps_page(page, element, sizes):
+            setting = "furniture"
+        elif setting != "suspect":
+            words = _furniture_words(element, element in in_article) if "=" in source else []
+            is_section = words and element.start in story and _names_a_topic(page, element, words)
+            if words and not is_section and not _wraps_page(page, element, sizes):
+                setting = "suspect"
             elif name == "a" and element.parent.tag.name != "h1":
                 setting = "link"
         settings[element] = setting
     return settings
 
 
-def _looks_like_furniture(element: Element, source: str, in_article: bool) -> bool:
+def _is_furniture(name: str, source: str, in_article: bool) -> bool:
     """A header is furniture only outside an article; inside, it holds the headline."""
-    tag = element.tag
-    if tag.name in _FURNITURE_TAGS or tag.name == "header" and not in_article:
+    if name in _FURNITURE_TAGS or name == "header" and not in_article:
         return True
-    if "=" not in source or tag.name in ("html", "body", "main"):
-        return False
+    return "=" in source and name not in ("html", "body", "main") and bool(_FURNITURE_ROLE.search(source))
+
+
+def _furniture_words(element: Element, in_article: bool) -> list[str]:
+    """The words of an element's id and classes that suggest furniture."""
+    tag = element.tag
+    if tag.name in ("html", "body", "main"):
+        return []
     names = _WORD_BREAK.sub(" ", " ".join((tag.identifier or "", *tag.classes))).lower()
-    is_page_header = not in_article and _HEADER_NAME.search(names)
-    return bool(is_page_header or _FURNITURE_NAME.search(names) or _FURNITURE_ROLE.search(source))
+    return [match[0] for match in _FURNITURE_NAME.finditer(names)] + ([] if in_article else _HEADER_NAME.findall(names))
+
+
+def _names_a_topic(page: Page, element: Element, words: Sequence[str]) -> bool:
+    """Whether such words say what a part of the story is about, as ``side-effects`` and ``market-share`` do.
+
+    They do if they are everyday words in an id or on a section, or part of a longer id that repeats the heading.
+    """
+    tag = element.tag
+    opening = page.layout.holders[element.start : min(element.start + 2, element.end)]
+    heading = next((holder for holder in opening if holder.tag.name in _HEADINGS), None)
+    anchor = _NAME_WORD.findall(_WORD_BREAK.sub(" ", tag.identifier or "").lower())
+    is_anchor = set(words) <= set(anchor)
+    if all(map(_TOPIC_NAME.fullmatch, words)):
+        return is_anchor or tag.name == "section" or heading is not None
+    return bool(heading and is_anchor and len(anchor) > 1 and anchor == _NAME_WORD.findall(page.text(heading).lower()))
 
 
 def _wraps_page(page: Page, element: Element, sizes: Sequence[int]) -> bool:

@@ -51,6 +51,35 @@ def test_default_weights_find_the_article_of_common_layouts(layout):
     assert extract(html) == text
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<article><h1>{0}</h1><p>{1}</article><div class=ad>{noise}</div><article><p>{2}</article>",
+        "<div class=part><article><h1>{0}</h1><p>{1}</article></div><div class=part><article><p>{2}</article></div>",
+        "<article><h1>{0}</h1><p>{1}<section id=discussion><p>{2}</section><div id=comments>{noise}</div></article>",
+        "<article><h1>{0}</h1><div id=side-effects><p>{1}<span class=ad>{noise}</span></div><p>{2}</article>",
+    ],
+    ids=["siblings", "wrapped", "discussion", "side-effects"],
+)
+def test_every_part_of_a_story_is_kept(story):
+    html, text = page("<nav>{menu}</nav>" + story + "<div id=discussion><article><p>{noise}</article></div>", 1)
+    assert extract(html) == text
+
+
+def test_an_id_that_repeats_its_heading_does_not_mark_furniture():
+    html = f"<article><p>{prose(50, 1)}<div id=market-share><h2>Market share</h2><p>{prose(40, 2)}</div></article>"
+    assert extract(html) == f"{prose(50, 1)}\nMarket share\n{prose(40, 2)}"
+
+
+def test_labelled_pages_overrule_a_name_that_suggests_furniture(table_of):
+    layout = "<article><h1>{0}</h1><p>{1}<div class=widget><p>{2}</div><div class=promo><p>{noise}</div></article>"
+    labelled = [page(layout, seed) for seed in range(20)]
+    weights = extraction.learn_weights(table_of(labelled, html=pa.string(), text=pa.string()))
+    html, text = page(layout, 99)
+    assert extract(html) != text
+    assert extract(html, weights) == text
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_extraction_fail(fragments):
     assert "<" not in extract("".join(fragments))
