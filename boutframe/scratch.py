@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boutframe.sources import files
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STEPS: ContextVar[list[DataFrame]] = ContextVar("steps")
+
+_Parameters, _Result = ParamSpec("_Parameters"), TypeVar("_Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +51,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _FOLDERS[stored] = folder
+    _STEPS.get([]).append(stored)
     return stored
 
 
@@ -53,3 +60,35 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _FOLDERS.pop(table, None):
             files.delete_folder(table.sparkSession, folder)
+
+
+def releases_steps(function: Callable[_Parameters, _Result]) -> Callable[_Parameters, _Result]:
+    """Make a function :func:`release` the tables that it materializes, except those that its result reads.
+
+    The result's DataFrames may be nested in tuples. They must not read a step in a subquery alone.
+    """
+
+    @wraps(function)
+    def run(*arguments: _Parameters.args, **options: _Parameters.kwargs) -> _Result:
+        outer = _STEPS.set(steps := [])
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _STEPS.reset(outer)
+        read = {name for table in _tables_in(result) for file in table.inputFiles() for name in file.split("/")[:-1]}
+        for step in steps:
+            if step in _FOLDERS and _FOLDERS[step].rpartition("/")[2] in read:
+                _STEPS.get([]).append(step)
+            else:
+                release(step)
+        return result
+
+    return run
+
+
+def _tables_in(result: object) -> Iterator[DataFrame]:
+    if isinstance(result, DataFrame):
+        yield result
+    elif isinstance(result, tuple):
+        for part in result:
+            yield from _tables_in(part)
