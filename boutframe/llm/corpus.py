@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.scratch import materialize
@@ -51,6 +51,11 @@ def page_sources(pages: DataFrame) -> DataFrame:
     return one_row_per_id(sources, "page_id", "html")
 
 
+def source_key() -> Column:
+    """The ``source`` wrapped in a struct named ``origin``, on which a null source joins like any other."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+
+
 def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Deal a small table of a few files out to all cores before costly work per row. Others are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,5 +1,6 @@
 """Brute-force versions that several tests compare with."""
 
+import hashlib
 import re
 from itertools import groupby
 
@@ -35,3 +36,49 @@ def cleaned_window_by_window(texts, min_bytes):
         kept = bytes(byte for byte, gone in zip(data, is_removed, strict=True) if not gone)
         rows.append((doc_id, len(data), [{"start": run[0], "end": run[-1] + 1} for run in runs], kept))
     return rows
+
+
+def sha256_of(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(doc):
+    fields = [doc[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256_of(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_paths(nodes, fanout):
+    """The root over some digests, and for each the (left, right) siblings on its way up."""
+    paths, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[at : at + fanout] for at in range(0, len(nodes), fanout)]
+        for path, place in zip(paths, places, strict=True):
+            run, at = runs[place // fanout], place % fanout
+            path.append({"left": "".join(run[:at]), "right": "".join(run[at + 1 :])})
+        nodes, places = [sha256_of(*run) for run in runs], [place // fanout for place in places]
+    return nodes[0], paths
+
+
+def proofs_tree_by_tree(docs, fanout=3):
+    """Each document's leaf, subroot, root and proof, with whole trees in memory."""
+    names = sorted({doc["source"] for doc in docs}, key=lambda name: (name is not None, (name or "").encode()))
+    groups = [sorted((doc for doc in docs if doc["source"] == name), key=lambda doc: doc["doc_id"]) for name in names]
+    trees = [merkle_paths([leaf_of(doc) for doc in group], fanout) for group in groups]
+    root, upper_paths = merkle_paths([subroot for subroot, _ in trees], fanout)
+    return [
+        {"doc_id": doc["doc_id"], "leaf": leaf_of(doc), "subroot": subroot, "root": root, "proof": path + upper}
+        for group, (subroot, paths), upper in zip(groups, trees, upper_paths, strict=True)
+        for doc, path in zip(group, paths, strict=True)
+    ]
+
+
+def reshared_targets(sizes, weights, budget, max_copies):
+    """Share the budget by weight, cap whatever is too large, and share the rest again until nothing is."""
+    capped = {}
+    while free := [source for source in sizes if source not in capped]:
+        level = (budget * sum(sizes.values()) - sum(capped.values())) / sum(weights[source] for source in free)
+        above = [source for source in free if level * weights[source] > max_copies * sizes[source]]
+        if not above:
+            return capped | {source: level * weights[source] for source in free}
+        capped |= {source: max_copies * sizes[source] for source in above}
+    return capped
