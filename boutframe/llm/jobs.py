@@ -1,7 +1,7 @@
-"""The corpus operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The corpus operators applied to a folder of tables.
 
-Each job returns a report with a row per document, piece or page. The operators beneath them also give the texts,
-spans and files themselves.
+These are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Most jobs return a report with a row
+per document, piece or page. The operators beneath them also give the texts, spans and files themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from boutframe.llm import (
     decontamination,
     exact_dedup,
+    hard_negatives,
     html_extraction,
     line_dedup,
+    manifest,
+    mixing,
     packing,
     pii,
     simhash,
@@ -106,3 +109,36 @@ def main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, input_dir, "pages")
     weights = html_extraction.learn_weights(html_extraction.label_marked_pages(pages))
     return html_extraction.extract_main_text(pages, weights)
+
+
+def training_triples(spark: SparkSession, input_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine positives and hard negatives among all embeddings, for the anchors whose id the given number divides."""
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def corpus_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of all documents to ``manifest``, and return each source's subroot with the root."""
+    folder = f"{output_folder(spark, output_dir)}/manifest"
+    manifest.build_manifest(read_corpus_table(spark, input_dir, "documents")).save(folder)
+    saved = manifest.Manifest.load(spark, folder)
+    return saved.sources.drop("tree").withColumn("root", F.lit(saved.root).cast("string"))
+
+
+def verified_documents(spark: SparkSession, input_dir: str, manifest_dir: str = "") -> DataFrame:
+    """Say of each document whether it is the one that a manifest recorded; by default the input's ``manifest``."""
+    saved = manifest.Manifest.load(spark, manifest_dir or f"{input_dir}/manifest")
+    return manifest.verify(saved, read_corpus_table(spark, input_dir, "documents")).drop("proof")
+
+
+def source_mix(
+    spark: SparkSession,
+    input_dir: str,
+    weights: tuple[float, ...] = (5, 2, 1),
+    budget: float = 1.5,
+    max_copies: int = 2,
+    seed: int = 0,
+) -> DataFrame:
+    """Deal the weights out to the sources in order of name, and say how many words the mix takes of each document."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    return mixing.plan_mix(docs, mixing.repeating_weights(docs, weights), budget, max_copies, seed)

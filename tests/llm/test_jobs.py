@@ -11,7 +11,13 @@ import pytest
 
 from boutframe.llm import jobs, statements
 from tests.helpers import assert_same_rows, records, values
-from tests.llm.naive import cleaned_window_by_window, components, fingerprint_bit_by_bit
+from tests.llm.naive import (
+    cleaned_window_by_window,
+    components,
+    fingerprint_bit_by_bit,
+    proofs_tree_by_tree,
+    reshared_targets,
+)
 
 
 def sha256(data):
@@ -101,3 +107,24 @@ def test_main_texts(spark, input_dir, table):
 
     expected = sorted((page["page_id"], page["url"], article(page["html"])) for page in table("pages"))
     assert values(jobs.main_texts(spark, input_dir), "page_id", "url", "text") == expected
+
+
+def test_a_corpus_verifies_against_its_own_manifest(spark, input_dir, table, tmp_path):
+    expected = proofs_tree_by_tree(table("documents"))
+    sources = jobs.corpus_manifest(spark, input_dir, str(tmp_path))
+    assert values(sources, "subroot", "root") == sorted(set(values(expected, "subroot", "root")))
+    checked = jobs.verified_documents(spark, input_dir, f"{tmp_path}/manifest")
+    assert values(checked, "doc_id", "leaf", "verified") == [(*row, True) for row in values(expected, "doc_id", "leaf")]
+
+
+def test_source_mix(spark, input_dir, table, texts):
+    source_of, sizes, taken, longest = dict(values(table("documents"), "doc_id", "source")), Counter(), Counter(), {}
+    for doc_id, text in texts.items():
+        sizes[source_of[doc_id]] += len(text.encode().split())
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), [5, 2, 1] * len(sizes), strict=False))
+    targets = reshared_targets(sizes, weights, budget=1.5, max_copies=2)
+    for size, doc_id, target, words in values(jobs.source_mix(spark, input_dir), "size", "doc_id", "target", "taken"):
+        assert target == pytest.approx(targets[source_of[doc_id]]) and words in (0, size, 2 * size)
+        taken[source_of[doc_id]] += words
+        longest[source_of[doc_id]] = size
+    assert all(abs(taken[source] - targets[source]) <= longest[source] for source in sizes)
