@@ -3,6 +3,9 @@
 Spark's CSV source binds columns by position, cannot tell a short record from one with empty fields, and reads
 a file with quoted line breaks in a single task. So the files are read as lines, which Spark can split, and the
 lines are put together into numbered records with windows.
+
+A line that ends inside quotes either goes on in the next one or was cut off. Which of the two is decided from
+running sums over a few numbers per line, so the lines after a cut are never gathered to find out.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,7 +22,7 @@ from boutframe.functions.text import to_decimal, to_integer
 from boutframe.operators.joins import lookup
 from boutframe.operators.ordered import OrderedGroups
 from boutframe.schemas import Columns
-from boutframe.scratch import materialize
+from boutframe.scratch import materialize, releases_steps
 from boutframe.sources.files import literal_glob, make_folder
 
 NULL_TEXT = "NA"
@@ -28,6 +31,10 @@ NULL_TEXT = "NA"
 _QUOTED_TEXT = r'[ \t]*+"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED_TEXT}|(?![ \t]*+"))[^,]*+'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# What a CSV writer produces: no quote outside a quoted field, and nothing after a closing one.
+_TIDY_FIELD = rf'(?:{_QUOTED_TEXT}[ \t\r]*+|[^",]*+)'
+_TIDY_RECORD = rf"\A(?!\r?\z){_TIDY_FIELD}(?:,{_TIDY_FIELD})*+\z"
+_TEXT_AFTER_CLOSING_QUOTE = rf"\A{_QUOTED_TEXT}[ \t\r]*+[^,]"
 
 _PARSERS = {
     "string": lambda text: text,
@@ -45,6 +52,7 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
 
+@releases_steps
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
@@ -57,8 +65,9 @@ def read_csv_folder(
     Columns are found by header name, ignoring case. ``renames`` give headings that stand for a column where the
     file lacks it. Unknown columns are dropped, while absent ones and values that do not fit their type are null.
 
-    A record with more or fewer fields than its header is set aside, as is a line whose quote is never closed. A file
-    without all ``required`` columns is refused whole: its header is set aside as record 0, with what it lacks.
+    A record with more or fewer fields than its header is set aside. So is a line that was cut off inside a quote,
+    and reading starts afresh on the next line. A file without all ``required`` columns is refused whole: its header
+    is set aside as record 0, with what it lacks.
     """
     records = materialize(_read_records(spark, folder))
 
@@ -107,23 +116,19 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     line = F.col("line")
-    # Whether a line ends inside quotes may depend on whether it started inside them. Where it does not, the
-    # line is an anchor, and from there on each line that leaves a quote open flips the state.
-    leaves_open = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
-    stays_open = ~line.contains('"') | ~F.concat(F.lit('"'), line).rlike(_WHOLE_RECORD)
-    lines = materialize(
-        lines.withColumns(
-            {"flip": leaves_open.cast("int"), "is_anchor": leaves_open == stays_open, "can_close": ~stays_open}
-        )
-    )
-    # From the last line that could close a quote, every line is a record: a quote opened there never closes.
-    last_closers = lines.where("can_close").groupBy("file_name").agg(F.max("place").alias("last_closer"))
-    is_in_tail = F.isnull("last_closer") | (F.col("place") >= F.col("last_closer"))
+    opens = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+    closes = line.contains('"') & F.concat(F.lit('"'), line).rlike(_WHOLE_RECORD)
+    lines = materialize(lines.withColumns({"opens": opens, "closes": closes}))
     sizes = lines.groupBy("file_name").count()
-    lines = lookup(lines, last_closers, "file_name", "left").withColumn("is_in_tail", is_in_tail).drop("last_closer")
+    if not lines.where("opens").isEmpty():
+        marked = lines.join(materialize(_cut_lines(lines)), ["file_name", "place"], "left")
+        lines = marked.withColumn("opens", F.col("opens") & F.isnull("is_cut"))
 
-    flips_at_anchor = F.when(F.col("is_anchor"), F.col("flips") - F.col("flip")).otherwise(0)
-    ends_record = F.col("is_in_tail") | ((F.col("flips") - F.col("flips_at_anchor")) % 2 == 0)
+    # Whether a line ends inside quotes may depend on whether it started inside them. Where it does not, the
+    # line is an anchor, and from there on each line that opens a quote flips the state.
+    lines = lines.withColumn("flip", F.col("opens").cast("int"))
+    flips_at_anchor = F.when(F.col("opens") != F.col("closes"), F.col("flips") - F.col("flip")).otherwise(0)
+    ends_record = (F.col("flips") - F.col("flips_at_anchor")) % 2 == 0
     is_empty = ends_record & line.isin("", "\r")
     numbered = (
         OrderedGroups.of(lines, "file_name", ["place"], sizes)
@@ -141,6 +146,52 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("fields", _fields(F.col("record")))
 
 
+def _cut_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, place, is_cut)`` for the lines that leave a quote open and make no record with the next ones.
+
+    Such a line would be joined with all up to the first that ``closes``. It was cut if there is none, if a quote
+    closes in the middle of a field, or if the closing line is a good record by itself. Joined lines with the wrong
+    number of fields stay one bad record, unless that would swallow a good one.
+    """
+    tallied = _tally_lines(lines)
+    at_end = ("place AS last_place", "fields_so_far AS fields_by_end", "faults AS faults_by_end")
+    ends = tallied.where("closes").selectExpr("file_name", "closed - 1 AS closed", *at_end)
+    joins = tallied.where("opens OR is_header").join(ends, ["file_name", "closed"], "left")
+    is_well_quoted = F.col("opens") & F.col("faults").eqNullSafe(F.col("faults_by_end"))
+    later_fields = F.when(is_well_quoted, F.col("fields_by_end") - F.col("fields_so_far")).otherwise(0)
+    joins = materialize(joins.withColumns({"is_well_quoted": is_well_quoted, "fields": F.col("fields") + later_fields}))
+
+    widths = joins.where("is_header").selectExpr("file_name", "fields AS width")
+    tidy = tallied.where("is_tidy").withColumns({"closed": F.expr("closed - int(closes)"), "width": F.col("fields")})
+    stretch = ["file_name", "closed", "width"]
+    last_good = tidy.groupBy(stretch).agg(F.max("place").alias("last_good"))
+    judged = lookup(joins.where("opens").join(widths, "file_name"), last_good, stretch, "left")
+    is_cut = "NOT is_well_quoted OR last_good = last_place OR fields != width AND last_good > place"
+    return judged.where(is_cut).selectExpr("file_name", "place", "true AS is_cut")
+
+
+def _tally_lines(lines: DataFrame) -> DataFrame:
+    """For the files with an open quote: what each line is by itself, and sums over the lines as if inside quotes."""
+
+    def finished_fields(text: Column) -> Column:
+        return F.regexp_count(F.concat(text, F.lit(",")), F.lit(rf"\G{_FIELD},")).cast("bigint")
+
+    line, has_quote = F.col("line"), F.col("line").contains('"')
+    continued = F.concat(F.lit('"'), line)
+    concerned = lookup(lines, lines.where("opens").select("file_name").distinct(), "file_name", "left_semi")
+    facts = {
+        "is_filled": ~line.isin("", "\r"),
+        "is_tidy": line.rlike(_TIDY_RECORD),
+        "fields": finished_fields(line),
+        "fields_if_inside": F.when(has_quote, finished_fields(continued)).otherwise(0),
+        "is_fault": has_quote & continued.rlike(_TEXT_AFTER_CLOSING_QUOTE),
+    }
+    sums = {"closed": "closes", "filled": "is_filled", "fields_so_far": "fields_if_inside", "faults": "is_fault"}
+    in_order = OrderedGroups.of(concerned.withColumns(facts).drop("line"), "file_name", ["place"])
+    tallied = in_order.with_running_sums(**{name: F.col(fact).cast("bigint") for name, fact in sums.items()}).rows()
+    return materialize(tallied.withColumn("is_header", F.col("is_filled") & (F.col("filled") == 1)))
+
+
 def _fields(record: Column) -> Column:
     """The values of a record; null if it leaves a quote open."""
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 from boutframe.plans.deliveries import assign_sides
 from boutframe.sources.csv_export import read_numbered_csv, write_csv
@@ -51,6 +52,61 @@ def test_a_record_that_is_cut_off_inside_a_quote_costs_no_other(spark, tmp_path,
     assert values(quarantine, "record_no", "record", "reason") == [(2, '"cut o', "open_quote")]
 
 
+def test_a_later_quote_does_not_make_a_cut_record_swallow_those_between(spark, tmp_path, split_everything):
+    start = ["name,count", '"two\nlines",1', '"cut o', *(f"name,{number}" for number in range(3, 5002))]
+    endings = {
+        "quoted": '"Lee, Ann",5002',
+        "comma_first": '", Ann",5002',
+        "line_break": '"Lee\r\nAnn",5002\r\n',
+        "cut_twice": '"cut again\nname,5003',
+        "too_long": 'name",5002,extra\nname,5003',
+    }
+    rows, quarantine = load(spark, tmp_path, {name: "\n".join([*start, end]) for name, end in endings.items()})
+    assert rows.where("record_no != count").isEmpty()
+    assert values(rows.groupBy("file_name").count(), "count") == [(5001,)] * len(endings)
+    assert values(quarantine, "record_no", "record", "reason") == [
+        *[(2, '"cut o', "open_quote")] * len(endings),
+        (5002, '"cut again', "open_quote"),
+        (5002, 'name",5002,extra', "field_count"),
+    ]
+
+
+def test_a_well_quoted_record_of_several_lines_with_a_field_too_many_counts_once(spark, tmp_path):
+    text = '"extra\nheading",name,count\nx,"Ann\nLee",1,surplus\nx,"Bea\nx,y,z\nCruz",2'
+    rows, quarantine = load(spark, tmp_path, {"a": text})
+    assert values(rows, "record_no", "name") == [(2, "Bea\nx,y,z\nCruz")]
+    assert values(quarantine, "record_no", "record", "reason") == [(1, 'x,"Ann\nLee",1,surplus', "field_count")]
+
+
+def records_line_by_line(lines, width):
+    """Try to join each open line with the next ones, and go back to the line after it if that fails."""
+
+    def fields(text):
+        first, *rest = csv.reader(io.StringIO(f"{text}\nnext"))
+        return len(first) if rest else None
+
+    def is_good(line):
+        return re.fullmatch(r'(("([^"]|"")*"|[^",]*),)+', f"{line},") and fields(line) == width
+
+    while lines:
+        size = next((size for size in range(1, len(lines) + 1) if fields("\n".join(lines[:size])) is not None), 1)
+        joined, later = "\n".join(lines[:size]), lines[1:size]
+        is_faulty = any(re.match(r'([^"]|"")*+"[^,]', line) for line in later) or any(map(is_good, later[-1:]))
+        if is_faulty or fields(joined) != width and any(map(is_good, later)):
+            joined, size = lines[0], 1
+        if joined:
+            yield joined
+        lines = lines[size:]
+
+
+def test_jumbled_quotes_give_the_records_of_a_reader_that_goes_back(spark, tmp_path, split_everything):
+    chance = random.Random(1)
+    lines = ["".join(chance.choices('a,""', k=chance.randint(0, 4))) for _ in range(1500)]
+    rows, quarantine = load(spark, tmp_path, {"a": "\n".join(["name,count", *lines])})
+    found = sorted(values(rows, "record_no", "record") + values(quarantine, "record_no", "record"))
+    assert found == list(enumerate(records_line_by_line(lines, 2), 1))
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, split_everything):
     chance, text = random.Random(0), io.StringIO()
     records = [("".join(chance.choices('ab,"\n', k=chance.randint(1, 12))), number) for number in range(1, 2000)]
