@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutframe.plans import cleaning, fight_pages, history
+from boutframe.plans import cleaning, fight_pages, history, schedules
 from boutframe.plans.page_store import extract_current
 from boutframe.schemas import SUMMARY_COLUMNS
-from boutframe.scratch import output_folder
+from boutframe.scratch import materialize, output_folder, releases_steps
 from boutframe.sources.store import MergeTable, newest_write_wins, publish
 from boutframe.sources.tables import read_every_page, read_table
 
@@ -58,3 +58,15 @@ def normalize_division(spark: SparkSession, input_dir: str) -> DataFrame:
 def side_stats_long(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unpivot the raw history to one row per bout, side and count, with the opponent's count beside it."""
     return history.long_statistics(read_table(spark, input_dir, "fights_raw"))
+
+
+@releases_steps
+def safe_map_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Expand each stored bout into its rounds and their lengths. One that fails has a single row with its error.
+
+    The failures are also written to ``round_lengths_rejects``. To apply a function of your own in the same way, see
+    :mod:`boutframe.operators.mapping`.
+    """
+    rounds = materialize(schedules.round_lengths(read_table(spark, input_dir, "fights_raw")))
+    rejects = rounds.where("failed").select("row_id", "fights", "error")
+    return publish(output_dir, round_lengths=rounds, round_lengths_rejects=rejects)
