@@ -1,4 +1,4 @@
-"""Edit distances of up to two code points, built on Spark's bounded Levenshtein distance."""
+"""Edit distances over code points up to a limit, built on Spark's bounded Levenshtein distance."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_DISTANCE = 2
+"""How many edits two spellings of a name may be apart, unless a caller says otherwise."""
 
 
 def levenshtein_distance(left: Column, right: Column, limit: int = MAX_DISTANCE) -> Column:
@@ -13,26 +14,61 @@ def levenshtein_distance(left: Column, right: Column, limit: int = MAX_DISTANCE)
     return F.nullif(F.levenshtein(left, right, limit), F.lit(-1))
 
 
-def osa_distance(left: Column, right: Column) -> Column:
-    """The optimal string alignment distance, where swapping two neighbours is one edit; null beyond two.
+def osa_distance(left: Column, right: Column, limit: int = MAX_DISTANCE) -> Column:
+    """The optimal string alignment distance, where swapping two neighbours is one edit; null beyond ``limit``.
 
-    Of two edits, one lies at the first difference and the other at the last. So it is enough to try a swap at
-    either end, and two swaps, against the Levenshtein distance.
+    Of two edits, one lies at the first difference and the other at the last. So up to two it is enough to try a swap
+    at either end, and two swaps, against the Levenshtein distance. Few pairs are left for the slow recurrence.
     """
     from_start = _undo_first_swap(left, right)
     from_end = _undo_first_swap(F.reverse(left), F.reverse(right))
 
     def allow_swaps(without_swaps: Column) -> Column:
         with_swaps = F.least(
-            F.when(without_swaps <= MAX_DISTANCE, without_swaps),
+            F.when(without_swaps <= 3, without_swaps),
             levenshtein_distance(from_start, right, 1) + 1,
             levenshtein_distance(from_end, F.reverse(right), 1) + 1,
             F.when(_undo_first_swap(from_start, right) == right, 2),
         )
-        return F.when(without_swaps > 1, with_swaps).when(without_swaps >= 0, without_swaps)
+        if limit > 2:
+            with_swaps = F.coalesce(with_swaps, banded_osa_distance(left, right, limit))
+        return _up_to(F.when(without_swaps > 1, with_swaps).when(without_swaps >= 0, without_swaps), limit)
 
     # A swap counts as two plain edits. Beyond the limit, Spark's function gives -1.
-    return F.when(left == right, 0).otherwise(_let(F.levenshtein(left, right, 2 * MAX_DISTANCE), allow_swaps))
+    return F.when(left == right, 0).otherwise(_let(F.levenshtein(left, right, 2 * limit), allow_swaps))
+
+
+def banded_osa_distance(left: Column, right: Column, limit: int) -> Column:
+    """:func:`osa_distance` by its recurrence, on the diagonals within ``limit`` of the main one.
+
+    A row has a cell for each of these diagonals, which is null where no alignment leads.
+    """
+    rows = "struct<before: array<int>, last: array<int>>"
+    first_row = F.lit([None] * limit + list(range(limit + 1))).cast("array<int>")
+
+    def next_row(state: Column, at: Column) -> Column:
+        def from_above(diagonal: Column, place: Column) -> Column:
+            other = at + place - limit
+            replaced = diagonal + (F.substring(left, at, 1) != F.substring(right, other, 1)).cast("int")
+            is_swap = F.substring(left, at - 1, 2) == F.reverse(F.substring(right, other - 1, 2))
+            swapped = F.when(is_swap, F.get(state["before"], place) + 1)
+            return F.least(replaced, F.get(state["last"], place + 1) + 1, swapped)
+
+        def with_insertions(cells: Column) -> Column:
+            def best(_: Column, place: Column) -> Column:
+                return place + F.array_min(F.transform(F.slice(cells, 1, place + 1), lambda cell, start: cell - start))
+
+            return F.transform(cells, best)
+
+        return F.struct(state["last"], _let(F.transform(state["last"], from_above), with_insertions)).cast(rows)
+
+    places = F.slice(F.sequence(F.lit(1), F.length(left) + 1), 1, F.length(left))
+    last_row = F.aggregate(places, F.struct(F.lit(None), first_row).cast(rows), next_row)["last"]
+    return _up_to(F.get(last_row, F.length(right) - F.length(left) + limit), limit)
+
+
+def _up_to(distance: Column, limit: int) -> Column:
+    return _let(distance, lambda edits: F.when(edits <= limit, edits))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

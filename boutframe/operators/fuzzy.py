@@ -1,13 +1,14 @@
-"""Joins on texts that are at most two edits apart. No pair is missed, and no large group is paired up.
+"""Joins on texts that are at most k edits apart. No pair is missed, and no large group is paired up.
 
-A left text is filed under three pieces: its start, its middle and its end, with a character between them so
-that a swap cannot touch two. Two edits leave one piece intact, and a right text looks that piece up wherever
-the edits may have moved it. Texts that share a piece form a block, which turns the search into an equi-join
-(after Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011).
+A left text is filed under k + 1 pieces, from its start to its end, with a character between them so that a swap
+cannot touch two. The edits leave one piece intact, and a right text looks that piece up wherever they may have
+moved it. Texts that share a piece form a block, which turns the search into an equi-join (after Li, Deng, Wang
+and Feng, "Pass-Join", PVLDB 2011).
 
 A piece of a very common name makes a crowded block. Its texts lose that piece, and as much of their start and
 end as most of them share. Neither takes two near texts further apart, so they are filed again by the rest, until
-every block is small. A rest too short for pieces is filed under all that remains of it after two deletions.
+every block is small. A rest too short for pieces is filed under all that remains of it after k deletions.
+Pieces get shorter and remains more as k grows, so the join is meant for a k that is small beside the texts.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,32 +34,8 @@ DISTANCES = {"osa": osa_distance, "levenshtein": levenshtein_distance}
 #   is_crowded  whether its block has to be divided
 #   width       the length of its newest piece; 0 if the rest is too short, and null if the block was small
 
-# Three pieces and two gaps must fit into a left text. A right text may be two longer or shorter than its partner.
-# Widths are even, so that this leaves it at most two widths to try.
-_WIDTH = "2 * int(greatest(length(rest) + {slack} - 2, 0) div 6)"
-_WIDTHS = f"""
-    CASE WHEN is_crowded AND is_left THEN array({_WIDTH.format(slack=0)})
-         WHEN is_crowded THEN sequence({_WIDTH.format(slack=-2)}, {_WIDTH.format(slack=2)}, 2)
-         WHEN width = 0 THEN array(0)
-         ELSE array(NULL) END"""
-
-# Start, end and middle. The middle matters only if each end took an edit, so a right text also tries it one place
-# to either side. A text that is not cut passes through once.
-_PIECE_STARTS = """
-    CASE WHEN width > 0 AND is_left THEN array(1, length(rest) - width + 1, width + 2)
-         WHEN width > 0 THEN array(1, length(rest) - width + 1, width + 2, width + 1, width + 3)
-         ELSE array(1) END"""
-
 _WITHOUT_PIECE = "overlay(rest, '', start, width)"
 
-# A short rest loses any two characters. Deleting past its end deletes nothing, which covers one and none.
-_FINAL_BLOCKS = """
-    if(width = 0,
-       array_distinct(flatten(transform(sequence(1, length(rest) + 1), later ->
-           transform(sequence(1, later), earlier ->
-               xxhash64(block, overlay(overlay(rest, '', later, 1), '', earlier, 1)))))),
-       array(block))"""
-
 _CROWDED_SHARE = 1 / 100
 """The share of the allowed pairs from which filing a block again is cheaper than comparing its texts."""
 
@@ -67,22 +44,28 @@ _SAMPLED_PER_SIDE = 20
 
 
 def near_pairs(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, on: Sequence[str] = (), metric: str = "osa"
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    on: Sequence[str] = (),
+    metric: str = "osa",
+    max_dist: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """The distinct pairs of keys within two edits, as ``(*on, left_key, right_key, distance)``.
+    """The distinct pairs of keys within ``max_dist`` edits, as ``(*on, left_key, right_key, distance)``.
 
     The ``on`` columns must be equal as well, and nulls match nothing. Each table is read once. A right key
     costs about three times as much as a left one, so the table with more keys belongs on the left.
     """
-    filed = candidate_blocks(left, right, left_key, right_key, on)
+    filed = candidate_blocks(left, right, left_key, right_key, on, max_dist)
     lefts = filed.where("is_left").selectExpr("block", *on, f"text AS {left_key}", "parity AS left_parity")
     rights = filed.where("NOT is_left").selectExpr("block", *on, f"text AS {right_key}", "parity AS right_parity")
 
     # Size estimates know nothing of the exploded rows, so Spark must not choose a broadcast by them.
     candidates = lefts.join(rights.hint("shuffle_merge"), ["block", *on])
-    plausible = candidates.where(f"bit_count(left_parity ^ right_parity) <= {2 * MAX_DISTANCE}")
+    plausible = candidates.where(f"bit_count(left_parity ^ right_parity) <= {2 * max_dist}")
     # Exploding drops the distant pairs as a filter would, but is not moved into the join's inner loop.
-    distance = DISTANCES[metric](F.col(left_key), F.col(right_key))
+    distance = DISTANCES[metric](F.col(left_key), F.col(right_key), max_dist)
     if_near = F.explode(F.array_compact(F.array(distance)))
     return plausible.select(*on, left_key, right_key, if_near.alias("distance")).distinct()
 
@@ -95,21 +78,24 @@ def fuzzy_join(
     how: str = "inner",
     on: Sequence[str] = (),
     metric: str = "osa",
+    max_dist: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Join rows whose keys are within two edits, and add their ``distance``.
+    """Join rows whose keys are within ``max_dist`` edits, and add their ``distance``.
 
     With ``how="left"`` a row without a partner stays once. The tables may share only the ``on`` columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A fuzzy join is 'inner' or 'left', not {how!r}")
-    partners = right.join(near_pairs(left, right, left_key, right_key, on, metric), [*on, right_key])
+    partners = right.join(near_pairs(left, right, left_key, right_key, on, metric, max_dist), [*on, right_key])
     return left.join(partners, [*on, left_key], how)
 
 
 def candidate_blocks(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, on: Sequence[str] = ()
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, on: Sequence[str] = (), edits: int = MAX_DISTANCE
 ) -> DataFrame:
     """Each distinct key as ``text``, once per ``block`` that it belongs to. Any two near texts share a block."""
+    if edits < 0:
+        raise ValueError("The limit on edits must not be negative.")
 
     def texts(rows: DataFrame, key: str, is_left: bool) -> DataFrame:
         return rows.select(*on, F.col(key).alias("text")).dropna().withColumn("is_left", F.lit(is_left))
@@ -125,23 +111,63 @@ def candidate_blocks(
     filed = materialize(keys.withColumns(one_crowded_block))
     allowed_pairs = size_limit(filed.sparkSession, MAX_BLOCK_PAIRS)
     while True:
-        filed = _file_again(filed)
+        filed = _file_again(filed, edits)
         crowded = _blocks_above(filed, allowed_pairs * _CROWDED_SHARE)
         if crowded.agg(F.zeroifnull(F.sum("pairs"))).first()[0] <= allowed_pairs:
-            return filed.withColumn("block", F.explode(F.expr(_FINAL_BLOCKS)))
+            return filed.withColumn("block", F.explode(F.expr(_final_blocks(edits))))
         filed = materialize(_cut_shared_parts(filed, crowded))
 
 
-def _file_again(filed: DataFrame) -> DataFrame:
+def _file_again(filed: DataFrame, edits: int) -> DataFrame:
     """File the texts of crowded blocks by their pieces. Only these come out with a positive ``width``."""
-    piece = "xxhash64(block, width, least(part, 2), substr(rest, start, width))"
+    parts, places = zip(*_probes(edits), strict=True)
+    starts = f"""
+        CASE WHEN width > 0 AND is_left THEN array({", ".join(places[: edits + 1])})
+             WHEN width > 0 THEN array({", ".join(places)})
+             ELSE array(1) END"""
+    piece = f"xxhash64(block, width, array({', '.join(map(str, parts))})[probe], substr(rest, start, width))"
     return (
-        filed.selectExpr("* EXCEPT (width, is_crowded)", f"explode({_WIDTHS}) AS width")
-        .selectExpr("*", f"posexplode({_PIECE_STARTS}) AS (part, start)")
-        .selectExpr("* EXCEPT (block, part)", f"if(width > 0, {piece}, block) AS block")
+        filed.selectExpr("* EXCEPT (width, is_crowded)", f"explode({_widths(edits)}) AS width")
+        .selectExpr("*", f"posexplode({starts}) AS (probe, start)")
+        .selectExpr("* EXCEPT (block, probe)", f"if(width > 0, {piece}, block) AS block")
     )
 
 
+def _widths(edits: int) -> str:
+    """The pieces and their gaps must fit into a left text, and a right text may be longer or shorter than its partner.
+
+    Widths are even, so that this leaves it at most two to try.
+    """
+
+    def width(slack: int) -> str:
+        return f"2 * int(greatest(length(rest) + {slack - edits}, 0) div {2 * edits + 2})"
+
+    return f"""
+        CASE WHEN is_crowded AND is_left THEN array({width(0)})
+             WHEN is_crowded THEN sequence({width(-edits)}, {width(edits)}, 2)
+             WHEN width = 0 THEN array(0)
+             ELSE array(NULL) END"""
+
+
+def _probes(edits: int) -> list[tuple[int, str]]:
+    """The number and start of each piece, and after them the other places where a right text has to look for one.
+
+    Some intact piece n has just n edits before it, and so has moved by n at most. The last piece is found from the end.
+    """
+    unmoved = [(part, f"{part} * (width + 1) + 1") for part in range(edits)] + [(edits, "length(rest) - width + 1")]
+    moves = [(part, shift) for part in range(edits) for shift in range(-part, part + 1) if shift]
+    return unmoved + [(part, f"{unmoved[part][1]} + {shift}") for part, shift in moves]
+
+
+def _final_blocks(edits: int) -> str:
+    """A short rest loses any character, once per edit. Deleting past its end deletes nothing, which covers fewer."""
+    remains = "array(rest)"
+    for _ in range(edits):
+        shortened = "left_over -> transform(sequence(1, length(left_over) + 1), at -> overlay(left_over, '', at, 1))"
+        remains = f"array_distinct(flatten(transform({remains}, {shortened})))"
+    return f"if(width = 0, transform({remains}, left_over -> xxhash64(block, left_over)), array(block))"
+
+
 def _blocks_above(filed: DataFrame, max_pairs: float) -> DataFrame:
     """The new blocks with more ``pairs``, with the lengths of the ``head`` and ``tail`` that their texts share.
 

@@ -24,10 +24,10 @@ def edit_distance(a, b, swaps=True):
     return cost[-1][-1]
 
 
-def near(lefts, rights, swaps=True):
-    """For each left text, the right texts within two edits and their distances.
+def near(lefts, rights, swaps=True, limit=2):
+    """For each left text, the right texts within the limit on edits, and their distances.
 
-    Pairs whose letter counts differ by more than two edits could explain skip the recurrence.
+    Pairs whose letter counts differ by more than so many edits could explain skip the recurrence.
     """
 
     def letter_counts(text):
@@ -37,8 +37,8 @@ def near(lefts, rights, swaps=True):
     counts = np.array([letter_counts(text) for text in rights]).reshape(-1, 32)
     found = defaultdict(dict)
     for left in set(lefts) - {None}:
-        for at in np.flatnonzero(np.abs(counts - letter_counts(left)).sum(axis=1) <= 4):
-            if (distance := 0 if left == rights[at] else edit_distance(left, rights[at], swaps)) <= 2:
+        for at in np.flatnonzero(np.abs(counts - letter_counts(left)).sum(axis=1) <= 2 * limit):
+            if (distance := 0 if left == rights[at] else edit_distance(left, rights[at], swaps)) <= limit:
                 found[left][rights[at]] = distance
     return found
 
@@ -82,13 +82,13 @@ def listings(odds_raw, suffixes="th"):
     return cleaned
 
 
-def candidates(all_bouts, all_listings):
+def candidates(all_bouts, all_listings, limit=2):
     """For each bout's key, the listings near it, each with its ``odds_matchup`` and ``distance``."""
     by_key = defaultdict(list)
     for listing in all_listings:
         by_key[key(listing["fighter_a"], listing["fighter_b"])].append(listing)
     keys = {bout["fight_pk"]: key(bout["fighter_a"], bout["fighter_b"]) for bout in all_bouts}
-    pairs = near(keys.values(), by_key)
+    pairs = near(keys.values(), by_key, limit=limit)
     return {
         fight_pk: [
             listing | {"odds_matchup": other, "distance": distance}

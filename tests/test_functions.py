@@ -106,3 +106,13 @@ def test_edit_distances_agree_with_the_recurrence(spark):
         exact = edit_distance(a, b), edit_distance(a, b, swaps=False)
         assert (with_swaps, without_swaps) == tuple(edits if edits <= 2 else None for edits in exact), (a, b)
         assert bits <= 2 * exact[0]
+
+
+@pytest.mark.parametrize("limit", [0, 1, 3, 5])
+def test_the_banded_distance_agrees_with_the_recurrence_at_any_limit(spark, limit):
+    chance, letters = random.Random(limit), "abc\N{BOXING GLOVE}"
+    texts = [["".join(chance.choices(letters, k=chance.randint(0, 9))) for _ in "ab"] for _ in range(3_000)]
+    pairs = spark.createDataFrame(texts, "a string, b string").coalesce(2)
+    both = (function(pairs.a, pairs.b, limit) for function in (distance.osa_distance, distance.banded_osa_distance))
+    for a, b, *found in pairs.select("a", "b", *both).collect():
+        assert found == [edits if (edits := edit_distance(a, b)) <= limit else None] * 2, (a, b)

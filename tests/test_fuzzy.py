@@ -12,8 +12,8 @@ from tests.naive import matching
 LETTERS = "abé \N{BOXING GLOVE}"
 
 
-def misspelt(chance, text):
-    for _ in range(chance.randint(0, 3)):
+def misspelt(chance, text, edits=3):
+    for _ in range(chance.randint(0, edits)):
         at, letter = chance.randint(0, len(text)), chance.choice(LETTERS)
         inserted, deleted, replaced = letter + text[at:], text[at + 1 :], letter + text[at + 1 :]
         text = text[:at] + chance.choice([inserted, deleted, replaced, text[at : at + 2][::-1] + text[at + 2 :]])
@@ -24,9 +24,9 @@ def keys(spark, name, texts):
     return spark.createDataFrame([(text,) for text in texts], f"{name} string").coalesce(2)
 
 
-def assert_finds_all(spark, lefts, rights, metric="osa"):
-    found = near_pairs(keys(spark, "a", lefts), keys(spark, "b", rights), "a", "b", metric=metric)
-    expected = matching.near(lefts, rights, swaps=metric == "osa")
+def assert_finds_all(spark, lefts, rights, metric="osa", limit=2):
+    found = near_pairs(keys(spark, "a", lefts), keys(spark, "b", rights), "a", "b", metric=metric, max_dist=limit)
+    expected = matching.near(lefts, rights, swaps=metric == "osa", limit=limit)
     assert values(found, "a", "b", "distance") == sorted((a, *match) for a in expected for match in expected[a].items())
 
 
@@ -37,6 +37,20 @@ def test_texts_of_every_length(spark, metric):
     assert_finds_all(spark, [*lefts, None], [misspelt(chance, text) for text in lefts * 8] + [None], metric)
 
 
+@pytest.mark.parametrize("limit", [0, 1, 3, 4])
+def test_other_limits_on_edits(spark, limit):
+    chance = random.Random(limit)
+    lefts = ["".join(chance.choices(LETTERS, k=length)) for length in range(45) for _ in range(3)]
+    assert_finds_all(spark, lefts, [misspelt(chance, text, limit + 2) for text in lefts * 8], limit=limit)
+
+
+def test_crowded_blocks_lose_no_pair_within_three_edits(spark):
+    chance = random.Random(5)
+    lefts = ["Unknown Fighter " + "".join(chance.choices("abcdefghijklm", k=chance.randint(4, 20))) for _ in range(80)]
+    with spark_settings(spark, {MAX_BLOCK_PAIRS: 10_000}):
+        assert_finds_all(spark, lefts, [misspelt(chance, text, 4) for text in lefts * 5], limit=3)
+
+
 def test_crowded_blocks_lose_no_pair(spark, split_everything):
     chance = random.Random(2)
     names = ["".join(chance.choices("abcdefgh", k=chance.randint(1, 9))) for _ in range(100)]
