@@ -1,6 +1,7 @@
 """The few file operations that PySpark lacks. They go through Hadoop, and so work wherever Spark can write."""
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, path = _open(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder and return its full URI."""
     file_system, path = _open(spark, folder)
@@ -45,6 +52,19 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small new file in UTF-8."""
+    file_system, path = _open(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    file_system, path = _open(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _open(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -10,10 +10,12 @@ The label says what a write was made from, which lets a restarted job see what i
 import hashlib
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from math import ceil, inf
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boutframe.operators.latest import latest_per_key
 from boutframe.parallel import in_parallel
@@ -23,7 +25,13 @@ from boutframe.sources import files
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+FILE_BYTES = 128 << 20
+"""The size of file that compaction aims at."""
+WRITES_PER_TIER = 8
+"""How many writes of a similar size may pile up before they are merged."""
+
 _COMPACTED = ".compacted"
+_LIST_OF_APPENDS = "_appends"
 
 Writer = Callable[[DataFrame, str], None]
 MergeRule = Callable[[DataFrame], DataFrame]
@@ -64,17 +72,20 @@ class _Table:
         return bool(self.folders())
 
     def version(self) -> str:
-        """A label that changes with every finished write."""
-        return fingerprint(folder.rpartition("/")[2] for folder in self.folders())
+        """A label that changes with every finished write of new content."""
+        return fingerprint(self._write_names())
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [folder.rpartition("/")[2].partition("-")[2].removesuffix(_COMPACTED) for folder in self.folders()]
+        return [name.partition("-")[2].removesuffix(_COMPACTED) for name in self._write_names()]
 
     def last_label(self) -> str | None:
         """The label of the newest finished write."""
         return next(reversed(self.labels()), None)
 
+    def _write_names(self) -> list[str]:
+        return [folder.rpartition("/")[2] for folder in self.folders()]
+
     def _next_folder(self, label: str = "") -> str:
         started = [folder.split("/")[-1] for folder in files.find(self.spark, self.path, "[0-9]*")]
         number = max(map(_write_number, started), default=0) + 1
@@ -97,6 +108,10 @@ def _write_number(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])
 
 
+def _write_number_of_row() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"/([0-9]+)[^/]*/(?:[^/]+=[^/]+/)*[^/]+$", 1).cast("bigint")
+
+
 class SnapshotTable(_Table):
     """A table that is replaced as a whole. Readers see its newest finished write."""
 
@@ -125,17 +140,120 @@ class ModelFolder(_Table):
         files.touch(self.spark, f"{folder}/_SUCCESS")
 
 
+class TextLog(_Table):
+    """Lines of plain text, for people and for tools outside Spark. Each write is a ``line.txt``."""
+
+    def append(self, line: str, label: str = "") -> None:
+        folder = self._next_folder(label)
+        files.write_text(self.spark, f"{folder}/line.txt", f"{line}\n")
+        files.touch(self.spark, f"{folder}/_SUCCESS")
+
+    def lines(self) -> list[str]:
+        return [files.read_text(self.spark, f"{folder}/line.txt").rstrip("\n") for folder in self.folders()]
+
+
 class AppendTable(_Table):
-    """A table that only grows. Each append shows up whole or not at all."""
+    """A table that only grows. Each append shows up whole or not at all.
+
+    Small writes are merged by size tier: the newest few become one as soon as the oldest of them is no larger than
+    the rest together. So the folders that a reader opens, and the times that a row is rewritten, grow only with the
+    logarithm of the table's size. A merge lists the appends that it holds and marks each row with its append, so it
+    changes neither rows nor labels nor the version.
+    """
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, and return them as stored."""
-        return self._read([self._add(rows, label)])
+        if len(folders := self.folders()) >= WRITES_PER_TIER:
+            sizes = [files.folder_size(self.spark, folder) for folder in folders]
+            starts = range(len(folders) - WRITES_PER_TIER + 1)
+            if tiers := [folders[start:] for start in starts if sizes[start] <= sum(sizes[start + 1 :])]:
+                self._merge(tiers[0])
+        return self._read([self._add(rows, label, self._write)])
 
     def read(self, skip: int = 0) -> DataFrame:
         """All rows but those of the first ``skip`` appends."""
-        folders = self.folders()
-        return self._read(folders[skip:]) if len(folders) > skip else self._read(folders).limit(0)
+        contents = self._contents()
+        skipped = [name for appends in contents.values() for name in appends][:skip]
+        last = _write_number(skipped[-1]) if skipped else 0
+        if not (later := [folder for folder, appends in contents.items() if _write_number(appends[-1]) > last]):
+            return self._read(list(contents)).limit(0)
+        return self._numbered(later).where(F.col("_write") > last).drop("_write") if skip else self._read(later)
+
+    def compact(self, check_by: Sequence[str] = ()) -> None:
+        """Merge everything into as few files as its size needs, unless that has been done already.
+
+        The merge counts only once it has been read back and found to hold the same rows, by count and checksum, for
+        each append and each value of the ``check_by`` columns.
+        """
+        if len(folders := self.folders()) > 1 or folders and not folders[0].endswith(_COMPACTED):
+            self._merge(folders, check_by)
+
+    def folders(self) -> list[str]:
+        """The folders that a reader opens, with the oldest rows first."""
+        return list(self._contents())
+
+    def superseded(self) -> list[str]:
+        """The folders that merges have replaced. They may be removed once no running job still reads them."""
+        return sorted(set(super().folders()) - set(self.folders()))
+
+    def _contents(self) -> dict[str, list[str]]:
+        """The names of the appends in each of :meth:`folders`. A merge replaces all writes since its first append."""
+        contents, replaced_from = {}, inf
+        for folder in reversed(super().folders()):
+            if _write_number(name := folder.rpartition("/")[2]) < replaced_from:
+                is_merge = name.endswith(_COMPACTED)
+                listed = files.read_text(self.spark, f"{folder}/{_LIST_OF_APPENDS}") if is_merge else name
+                contents[folder] = listed.split("\n")
+                replaced_from = _write_number(contents[folder][0])
+        return dict(reversed(contents.items()))
+
+    def _write_names(self) -> list[str]:
+        return [name for appends in self._contents().values() for name in appends]
+
+    def _merge(self, folders: Sequence[str], check_by: Sequence[str] = ()) -> None:
+        contents, rows = self._contents(), self._numbered(folders)
+        appends = [name for folder in folders for name in contents[folder]]
+        merged = self._next_folder(f"{len(appends)}{_COMPACTED}")
+        size = sum(files.folder_size(self.spark, folder) for folder in folders)
+        unmarked = dict.fromkeys(MARK_SUCCESS, "false")
+        self._writer(rows.coalesce(ceil(size / FILE_BYTES) or 1)).options(**unmarked).parquet(merged)
+        if difference := _differences(rows, self._numbered([merged]), ["_write", *check_by]).first():
+            raise OSError(f"{merged} does not hold the rows that it should replace: {difference}")
+        files.write_text(self.spark, f"{merged}/{_LIST_OF_APPENDS}", "\n".join(appends))
+        files.touch(self.spark, f"{merged}/_SUCCESS")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        self._writer(rows).options(**MARK_SUCCESS).parquet(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, self._columns(folders))
+
+    def _numbered(self, folders: Sequence[str]) -> DataFrame:
+        """The rows with the number of their append as ``_write``, a column that only merged files have."""
+        rows = self._scan(folders, StructType([*self._columns(folders)]).add("_write", "long"))
+        return rows.withColumn("_write", F.coalesce("_write", _write_number_of_row()))
+
+    def _columns(self, folders: Sequence[str]) -> StructType:
+        if not folders or self._schema is None:
+            return super()._read(folders[-1:]).drop("_write").schema
+        return StructType.fromDDL(self._schema) if isinstance(self._schema, str) else self._schema
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(files.literal_glob, folders), recursiveFileLookup=True)
+
+
+def _differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys for which two tables differ in their number of rows, or in the sum of their rows' hashes."""
+    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    signed = [
+        rows.select(*keys, F.lit(sign).alias("rows"), (sign * hashed).alias("hashes"))
+        for sign, rows in ((-1, old), (1, new))
+    ]
+    balance = DataFrame.union(*signed).groupBy(*keys).sum("rows", "hashes").toDF(*keys, "rows", "hashes")
+    return balance.where("rows != 0 OR hashes != 0")
 
 
 class MergeTable(_Table):
@@ -171,8 +289,7 @@ def newest_write_wins(*keys: str) -> MergeRule:
     """The usual rule for a :class:`MergeTable`: a row replaces the one that was written earlier."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)[^/]*/[^/]+$", 1).cast("bigint")
-        return latest_per_key(rows.withColumn("_write", number), keys, ["_write"])
+        return latest_per_key(rows.withColumn("_write", _write_number_of_row()), keys, ["_write"])
 
     return merge
 

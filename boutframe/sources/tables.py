@@ -61,7 +61,10 @@ def read_page_stores(spark: SparkSession, input_dir: str, missing_ok: bool = Fal
 
 
 def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream that picks up the files added to its folder. Each new snapshot arrives whole."""
+    """Read a table as a stream that picks up the files added to its folder.
+
+    Each new snapshot of a stored table arrives whole, and so does each merge of its appends.
+    """
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

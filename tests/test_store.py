@@ -1,12 +1,14 @@
 """Stored tables show whole writes only, and scratch tables go where the cluster says."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from boutframe.scratch import materialize, release, shared_folder
+from boutframe.scratch import materialize, release, releases_steps, shared_folder
+from boutframe.sources import store
 from boutframe.sources.store import AppendTable, MergeTable, SnapshotTable, newest_write_wins
 from tests.helpers import values
 
@@ -39,6 +41,46 @@ def test_an_append_without_its_marker_is_invisible(spark, tmp_path):
     assert values(table.read(), "id") == [(0,), (1,), (20,)]
 
 
+def test_fifty_appends_leave_few_folders_with_the_same_rows_and_labels(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "numbers")
+    table.append(spark.range(-100_000, 0, 1, 1), "start")
+    start = table.newest_folder()
+    for batch in range(50):
+        table.append(spark.range(batch * 200, (batch + 1) * 200, 1, 1), f"batch{batch}")
+        assert len(table.folders()) <= store.WRITES_PER_TIER + 4
+
+    table = AppendTable(spark, str(tmp_path), "numbers")
+    assert table.folders()[0] == start and len(table.read().inputFiles()) == len(table.folders())
+    assert table.labels() == ["start", *(f"batch{batch}" for batch in range(50))]
+    assert values(table.read(skip=4), "id") == list(zip(range(600, 10_000)))
+    assert (table.read().count(), table.read(skip=51).count()) == (110_000, 0)
+
+
+def test_compaction_keeps_the_version_and_does_not_need_the_old_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "numbers")
+    for label in "abc":
+        table.append(spark.range(2), label)
+    version, appends = table.version(), table.folders()
+    for _ in range(2):
+        table.compact()
+        assert table.superseded() == appends
+    for folder in appends:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert (table.version(), table.labels(), len(table.read().inputFiles())) == (version, list("abc"), 1)
+    table.append(spark.range(7, 8))
+    assert values(table.read(skip=2), "id") == [(0,), (1,), (7,)]
+
+
+@pytest.mark.parametrize("damaged", ["SELECT * FROM {rows} WHERE id > 0", "SELECT id + 1 AS id, _write FROM {rows}"])
+def test_a_merge_that_loses_or_alters_a_row_never_counts(spark, tmp_path, monkeypatch, damaged):
+    table = AppendTable(spark, str(tmp_path), "numbers")
+    table.append(spark.range(3))
+    monkeypatch.setattr(AppendTable, "_writer", lambda _, rows: spark.sql(damaged, rows=rows).write)
+    with pytest.raises(OSError, match="does not hold the rows"):
+        table.compact()
+    assert (values(table.read(), "id"), table.superseded()) == ([(0,), (1,), (2,)], [])
+
+
 def test_upserts_survive_compaction(spark, tmp_path):
     table, expected = MergeTable(spark, str(tmp_path), "latest", newest_write_wins("id"), max_writes=3), {}
     for step in range(6):
@@ -71,3 +113,17 @@ def test_only_a_scratch_table_itself_can_be_released(spark, tmp_path):
     assert given.count() == step.count() == 3
     release(step)
     assert written and not any(path.exists() for path in written)
+
+
+def test_a_function_releases_those_of_its_own_steps_that_its_result_does_not_read(spark):
+    steps = [materialize(spark.range(3))]
+
+    @releases_steps
+    def twice(rows):
+        steps.append(first := materialize(rows))
+        steps.append(second := materialize(first))
+        return "nested", (second.where("id > 0"),)
+
+    _, (result,) = releases_steps(lambda: twice(twice(steps[0])[1][0]))()
+    kept = [Path(step.inputFiles()[0].removeprefix("file:")).exists() for step in steps]
+    assert (kept, result.count()) == ([True, False, False, False, True], 2)
