@@ -18,11 +18,15 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column
 
 
 def new_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that a much larger history lacks, where null equals null.
+    """The distinct rows of a batch that a much larger history lacks, where null equals null."""
+    return missing_from(history, materialize(batch.distinct()))
+
+
+def missing_from(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`new_rows` of a batch that is stored already.
 
     An anti join can broadcast only the history. Looking the batch up in the history first lets Spark broadcast
     a small batch instead, so that the history is scanned but not shuffled.
     """
-    batch = materialize(batch.distinct())
     is_equal = [history[name].eqNullSafe(batch[name]) for name in batch.columns]
     return batch.subtract(history.join(batch, is_equal, "left_semi"))

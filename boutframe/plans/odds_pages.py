@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boutframe.functions.odds import ODDS_SITE, search_url
 from boutframe.operators import html
 from boutframe.operators.latest import latest_with_ties
-from boutframe.plans.page_store import current_pages
+from boutframe.plans.page_store import Pages, current_pages
 from boutframe.schemas import ODDS_COLUMNS
 from boutframe.scratch import materialize
 
@@ -43,7 +43,7 @@ def latest_date_fighters(fighter_fights: DataFrame, site: str = ODDS_SITE) -> Da
     return counted.withColumn("search_url", search_url("fighter", site))
 
 
-def search_profiles(fighters: DataFrame, search_pages: DataFrame, site: str = ODDS_SITE) -> DataFrame:
+def search_profiles(fighters: DataFrame, search_pages: Pages, site: str = ODDS_SITE) -> DataFrame:
     """``(fighter, search_url, link_pos, profile_url)`` for each search hit whose text is exactly the name."""
     searches = fighters.select("fighter").dropna().distinct().withColumn("search_url", search_url("fighter", site))
     pages = current_pages(search_pages, searches.select("search_url")).selectExpr("url AS search_url", "html")
@@ -85,7 +85,7 @@ def profile_listings(profiles: DataFrame) -> DataFrame:
 
 
 def collect_odds(
-    fighters: DataFrame, search_pages: DataFrame, profile_pages: DataFrame, site: str = ODDS_SITE
+    fighters: DataFrame, search_pages: Pages, profile_pages: Pages, site: str = ODDS_SITE
 ) -> CollectedOdds:
     """Gather the listings of distinct fighters. One with any unusable profile contributes nothing."""
     links = materialize(search_profiles(fighters, search_pages, site).select("fighter", "profile_url").distinct())

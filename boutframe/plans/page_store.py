@@ -1,5 +1,6 @@
 """Stored fetches: which one stands for a URL, and how a URL has fared."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,13 @@ from boutframe.operators import html
 from boutframe.operators.latest import latest_of_keys, latest_per_key
 from boutframe.schemas import FETCH_ORDER
 
+Pages = DataFrame | Callable[[DataFrame], DataFrame]
+"""Stored fetches, or a lookup that gives at least those of each ``url`` in a table."""
 
-def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+
+def current_pages(pages: Pages, urls: DataFrame | None = None) -> DataFrame:
     """The latest successful fetch of each URL, whatever it says; only of the one-column ``urls`` if given."""
-    fetched = pages.where(F.col("html").isNotNull())
+    fetched = (pages(urls.toDF("url")) if callable(pages) else pages).where(F.col("html").isNotNull())
     if urls is None:
         return latest_per_key(fetched, ["url"], FETCH_ORDER)
     return latest_of_keys(fetched, urls.toDF("url"), FETCH_ORDER)

@@ -84,7 +84,9 @@ HISTORY_COLUMNS = {"row_id": "bigint", "batch_id": "bigint"} | BOUT_COLUMNS
 
 ODDS_COLUMNS = dict.fromkeys(("card", "fighter_a", "fighter_a_odds", "fighter_b", "fighter_b_odds"), "string")
 
-PAGE_KINDS = ("index", "card", "fight", "search", "profile")
+LINKED_KINDS = ("card", "fight", "search", "profile")
+"""The kinds of page that a refresh looks up by URL."""
+PAGE_KINDS = ("index", *LINKED_KINDS)
 
 PAGE_COLUMNS = {"fetch_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz", "html": "string"}
 """One fetch of one URL; ``html`` is null when the fetch failed."""

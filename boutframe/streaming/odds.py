@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutframe.operators.joins import new_rows
 from boutframe.plans import odds
 from boutframe.plans.cleaning import pair_fighters
+from boutframe.schemas import ODDS_COLUMNS
 from boutframe.scratch import materialize, output_folder
+from boutframe.sources.keyed import KeyedTable
 from boutframe.sources.store import MergeTable
 from boutframe.sources.tables import read_stream, read_table
 from boutframe.streaming.runner import for_each_batch
@@ -17,16 +18,14 @@ def stream_odds_merge(
 ) -> DataFrame:
     """Append each arriving listing to an odds history, unless an equal one has ever arrived before.
 
-    The history itself is the memory. Streaming deduplication would hold all of it a second time as state, and
-    would send every copy of a much-repeated listing to one task.
+    The history itself is the memory, and is laid out so that a batch reads only where its listings would be.
+    Streaming deduplication would hold all of it a second time as state, and would send every copy of a much-repeated
+    listing to one task.
     """
     output_dir = output_folder(spark, output_dir)
-    history = MergeTable(spark, output_dir, "odds_listings", lambda listings: listings)  # writes never overlap
-
-    def append(listings: DataFrame, label: str) -> None:
-        history.upsert(new_rows(listings, history.read()) if history.exists() else listings.distinct(), label)
-
-    for_each_batch(read_stream(spark, input_dir, "odds_raw", files_per_batch), output_dir, "odds_merge", append)
+    history = KeyedTable(spark, output_dir, "odds_listings", ODDS_COLUMNS, keys=list(ODDS_COLUMNS))
+    listings = read_stream(spark, input_dir, "odds_raw", files_per_batch)
+    for_each_batch(listings, output_dir, "odds_merge", history.append_new)
     return history.read()
 
 

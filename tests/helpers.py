@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import os
 import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -74,6 +75,24 @@ def file_listing(folder: Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Blank these files for a while, without changing their size or time, so that whatever reads one fails."""
+    contents = {file: (file.read_bytes(), file.stat()) for file in files}
+    assert contents
+
+    def write(is_blank: bool) -> None:
+        for file, (content, stat) in contents.items():
+            file.write_bytes(bytes(len(content)) if is_blank else content)
+            os.utime(file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+
+    write(is_blank=True)
+    try:
+        yield
+    finally:
+        write(is_blank=False)
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict):
     before = {name: spark.conf.get(name, None) for name in settings}
