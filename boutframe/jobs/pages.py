@@ -1,11 +1,16 @@
 """Tables that are read straight out of stored pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boutframe.operators import html
+from boutframe.operators import elements
+from boutframe.parallel import in_parallel
 from boutframe.plans import card_pages, fight_pages, page_store
-from boutframe.schemas import SUMMARY_COLUMNS
+from boutframe.schemas import LINKED_KINDS, SUMMARY_COLUMNS
 from boutframe.scratch import materialize, output_folder
+from boutframe.sources.keyed import PAGES_PER_BUCKET, KeyedPages
 from boutframe.sources.store import SnapshotTable, publish
 from boutframe.sources.tables import read_every_page, read_page_stores
 
@@ -75,19 +80,40 @@ def compact_page_store(spark: SparkSession, input_dir: str, output_dir: str | No
     return stored.select("kind", "url", "fetch_id", "fetched_at", "html_sha256", "fetches", "failed", "versions")
 
 
+def key_page_stores(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    kinds: tuple[str, ...] = LINKED_KINDS,
+    pages_per_bucket: int = PAGES_PER_BUCKET,
+) -> DataFrame:
+    """Lay the current pages out by URL, so that a refresh reads only those that it wants, and list what is stored.
+
+    From then on, every ingest and odds refresh into this output folder takes over new page files by itself.
+    """
+    output_dir = output_folder(spark, output_dir)
+    stores = {kind: KeyedPages(spark, output_dir, kind, pages_per_bucket) for kind in kinds}
+    in_parallel(spark, *(partial(store.catch_up, input_dir) for store in stores.values()))
+
+    def listed(store: KeyedPages) -> DataFrame:
+        digests = page_store.current_pages(store.pages.read().withColumn("html", F.sha2("html", 256)))
+        return digests.selectExpr("url", "fetch_id", "html AS html_sha256")
+
+    return page_store.with_kinds({kind: listed(store) for kind, store in stores.items()})
+
+
 def html_table_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "profile_pages"
 ) -> DataFrame:
     """Turn every HTML table of a page store into rows of cell texts, to inspect layouts that no job knows.
 
-    A page whose tables are too large to expand goes to ``table_rows_rejects``.
+    A table that is too large to expand goes to ``table_rows_rejects``, as does a page that cannot be read.
     """
     pages = read_every_page(spark, input_dir, table).select("fetch_id", "html")
-    extracted = materialize(html.extract(pages, tables=html.tables()))
-    rejects = extracted.where("error IS NOT NULL").select("fetch_id", "error")
-    return publish(output_dir, table_rows=html.table_rows(extracted), table_rows_rejects=rejects)
+    rows, rejects = elements.table_rows(materialize(elements.written_tables(pages)))
+    return publish(output_dir, table_rows=rows, table_rows_rejects=rejects)
 
 
 def html_select_nodes(spark: SparkSession, input_dir: str, selectors: tuple[str, ...] = DEFAULT_SELECTORS) -> DataFrame:
     """Try CSS selectors on arbitrary web pages, and return the text and link target of each match."""
-    return html.select_nodes(read_every_page(spark, input_dir, "pages").select("page_id", "html"), selectors)
+    return elements.select_nodes(read_every_page(spark, input_dir, "pages").select("page_id", "html"), selectors)

@@ -1,4 +1,8 @@
-"""Cuts raw strings out of a table of HTML pages. Splitting and typing them is left to Spark expressions."""
+"""Cuts raw strings out of a table of HTML pages. Splitting and typing them is left to Spark expressions.
+
+This is the fast way for the many pages that share a few templates, since each selection is worked out once per
+template. For pages of any layout, see :mod:`~boutframe.operators.elements`.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, NamedTuple
@@ -9,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from boutframe.functions.text import WHITE_SPACE, squish
+from boutframe.functions.text import WHITE_SPACE
+from boutframe.operators.mapping import FAILURES, describe
 from boutframe.operators.markup import Element, Page, PageReader, selector_steps
 
 _TEXTS = ArrayType(StringType())
@@ -54,13 +59,11 @@ def links(selector: str) -> Part:
     return _each(selector, _LINKS, lambda page, node: (page.text(node), page.attribute(node, "href")))
 
 
-def tables() -> Part:
-    """Every table, as its ``width`` and its data ``rows``: trimmed cell texts, padded with nulls."""
-    return _each("table", ArrayType(_TABLE), _read_table)
-
-
 def table(number: int) -> Part:
-    """One of :func:`tables`, counted from 1; null if there are fewer. A container may be the table itself."""
+    """A table's ``width`` and its data ``rows``, as trimmed cell texts that are padded with nulls.
+
+    Tables are counted from 1, and the part is null if there are fewer. A container may be the table itself.
+    """
 
     def read(page: Page, scope: Element) -> tuple | None:
         found = ([scope] if scope.tag.name == "table" else []) + page.layout.select("table", scope)
@@ -83,16 +86,15 @@ def _read_part(page: Page, part: Part) -> Any:
     return part.read(page, scope)
 
 
-def _read_page(source: str | None, parts: Sequence[Part], reader: PageReader) -> list:
+def _read_page(source: pa.Scalar, parts: Sequence[Part], reader: PageReader) -> list:
     """The value of each part, and then what went wrong, if anything."""
-    values = [None] * (len(parts) + 1)
-    if source is not None:
-        page = reader.read(source)
-        for place, part in enumerate(parts):
-            try:
-                values[place] = _read_part(page, part)
-            except ValueError as failure:
-                values[-1] = str(failure)
+    values, page = [None] * (len(parts) + 1), None
+    for place, part in enumerate(parts if source.is_valid else ()):
+        try:
+            page = page or reader.read(source.as_py())
+            values[place] = _read_part(page, part)
+        except FAILURES as failure:
+            values[-1] = describe(failure)
     return values
 
 
@@ -110,7 +112,7 @@ def extract(pages: DataFrame, **parts: Part) -> DataFrame:
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = PageReader()
         for batch in batches:
-            values = [_read_page(source.as_py(), wanted, reader) for source in batch["html"]]
+            values = [_read_page(source, wanted, reader) for source in batch["html"]]
             columns = [batch[field.name] for field in kept]
             for place, field in enumerate(added):
                 columns.append(pa.array([row[place] for row in values], to_arrow_type(field.dataType)))
@@ -122,19 +124,3 @@ def extract(pages: DataFrame, **parts: Part) -> DataFrame:
 def explode_numbered(rows: DataFrame, items: Column | str, number: str, item: str) -> DataFrame:
     """One row per element of ``items``, numbered from 1. A row without elements disappears."""
     return rows.select("*", F.posexplode(items).alias(number, item)).withColumn(number, F.col(number) + 1)
-
-
-def select_nodes(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
-    """``(..., selector, pos, node_text, href)`` for each selector's matches, with white space squeezed."""
-    parts = {f"matches_{number}": links(selector) for number, selector in enumerate(selectors)}
-    by_selector = F.explode(F.map_from_arrays(F.lit(list(selectors)), F.array(*parts)))
-    kept = pages.drop("html").columns
-    matches = extract(pages, **parts).select(*kept, by_selector.alias("selector", "nodes"))
-    nodes = explode_numbered(matches, "nodes", "pos", "node")
-    return nodes.select(*kept, "selector", "pos", squish("node.text").alias("node_text"), "node.href")
-
-
-def table_rows(extracted: DataFrame) -> DataFrame:
-    """``(..., table_no, row_pos, cells)`` for each data row in an extracted column named :func:`tables`."""
-    numbered = explode_numbered(extracted, "tables", "table_no", "table")
-    return explode_numbered(numbered, "table.rows", "row_pos", "cells").drop("tables", "table", "error")

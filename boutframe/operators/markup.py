@@ -119,7 +119,7 @@ class Layout:
         self.select, self.grid = cache(self._select), cache(self._grid)
         self.tags = tags
         self.holders: list[Element] = []
-        self._elements: list[Element | None] = [None] * len(tags)
+        self.elements: list[Element | None] = [None] * len(tags)
         self.root = newest = Element(Tag(), None, -1, len(tags), False)
         open_elements = _OpenElements(self.root)
         for at, tag in enumerate(tags):
@@ -129,7 +129,7 @@ class Layout:
                 for ended, shields in _IMPLIED_ENDS.get(tag.name, ()):
                     open_elements.close(ended, shields, at)
                 parent = open_elements.stack[-1]
-                newest = self._elements[at] = Element(tag, parent, at, at, is_first_child=newest is parent)
+                newest = self.elements[at] = Element(tag, parent, at, at, is_first_child=newest is parent)
                 if tag.name not in _VOID:
                     newest.end = len(tags)
                     open_elements.push(newest)
@@ -138,7 +138,7 @@ class Layout:
     def _inside(self, containers: Sequence[Element]) -> list[Element]:
         found, reached = [], 0
         for container in containers:
-            found += filter(None, self._elements[max(container.start + 1, reached) : container.end])
+            found += filter(None, self.elements[max(container.start + 1, reached) : container.end])
             reached = max(reached, container.end)
         return found
 
@@ -156,15 +156,20 @@ class Layout:
             ]
         return found
 
-    def _grid(self, table: Element) -> tuple[int, list[list[Element | None]]]:
-        """A table's width and the cells of its rows that have a ``td``, padded to that width."""
+    def rows(self, table: Element) -> list[list[Element]]:
+        """The cells of each of a table's own rows."""
         nested = set(self._inside(self._select("table", table)))
         rows: dict[Element, list[Element]] = {}
         for cell in self._inside([table]):
             if cell.tag.name in _CELLS and cell not in nested:
                 rows.setdefault(cell.parent, []).append(cell)
-        width = max((sum(cell.tag.colspan for cell in cells) for cells in rows.values()), default=0)
-        data_rows = [cells for cells in rows.values() if any(cell.tag.name == "td" for cell in cells)]
+        return list(rows.values())
+
+    def _grid(self, table: Element) -> tuple[int, list[list[Element | None]]]:
+        """A table's width and the cells of its rows that have a ``td``, padded to that width."""
+        rows = self.rows(table)
+        width = max((sum(cell.tag.colspan for cell in cells) for cells in rows), default=0)
+        data_rows = [cells for cells in rows if any(cell.tag.name == "td" for cell in cells)]
         if width * max(len(data_rows), 1) > MAX_TABLE_CELLS:
             raise ValueError(f"A table has more than {MAX_TABLE_CELLS:,} cells.")
         spanned = ([cell for cell in cells for _ in range(cell.tag.colspan)] for cells in data_rows)
@@ -194,6 +199,10 @@ class PageReader:
     def __init__(self):
         self._tag, self._layout = lru_cache(4096)(_read_tag), lru_cache(256)(Layout)
 
+    def __reduce__(self) -> tuple:
+        """A reader that is sent to a task starts there with an empty memory."""
+        return PageReader, ()
+
     def read(self, source: str) -> Page:
         pieces = _TOKEN.split(source.replace("\r\n", "\n").replace("\r", "\n") if "\r" in source else source)
         tags, names, plain_texts, texts = (pieces[offset::4] for offset in (1, 2, 3, 4))
@@ -229,6 +238,6 @@ def _read_tag(source: str) -> Tag:
         return Tag()
     attributes = _attributes(match[3])
     span = attributes.get("colspan", "").strip()
-    colspan = max(int(Decimal(span)), 1) if span.isdecimal() else 1  # int() alone refuses thousands of digits
+    colspan = int(min(max(Decimal(span), 1), 2**31 - 1)) if span.isdecimal() else 1  # int() refuses very long ones
     classes = tuple(attributes.get("class", "").split())
     return Tag(match[2].lower(), bool(match[1]), attributes.get("id"), classes, colspan)

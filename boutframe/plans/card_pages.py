@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.text import one_line
-from boutframe.operators import html
+from boutframe.operators import elements, html
 
 # Where the statistics site keeps these things in its pages.
-CARD_LINKS = html.attributes(".b-link_style_black", "href")
+CARD_LINK = ".b-link_style_black"
+CARD_LINKS = html.attributes(CARD_LINK, "href")
 DATE_ITEMS = html.texts(".b-list__box-list-item:first-child")
 LINK_TARGETS = html.attributes("a", "href")
 FIGHT_URL_MARK = "fight-details"
 
 
 def read_indexes(index_pages: DataFrame) -> DataFrame:
-    """``(fetch_id, index_url, card_urls)`` for each index page."""
-    pages = index_pages.select("fetch_id", F.col("url").alias("index_url"), "html")
-    return html.extract(pages, card_urls=CARD_LINKS).drop("error")  # only tables can be unreadable
+    """``(fetch_id, fetched_at, index_url, card_urls)`` for each index page. Such lists seldom share a layout."""
+    pages = elements.with_outline(index_pages.select("fetch_id", "fetched_at", F.col("url").alias("index_url"), "html"))
+    return pages.select("fetch_id", "fetched_at", "index_url", elements.matching(CARD_LINK)["href"].alias("card_urls"))
 
 
 def read_cards(card_pages: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def read_cards(card_pages: DataFrame) -> DataFrame:
 
 def card_links(index_pages: DataFrame) -> DataFrame:
     """The card links of each index page in page order, repeats and links without a target included."""
-    return html.explode_numbered(read_indexes(index_pages), "card_urls", "card_pos", "cards").drop("card_urls")
+    links = html.explode_numbered(read_indexes(index_pages), "card_urls", "card_pos", "cards")
+    return links.select("fetch_id", "index_url", "card_pos", "cards")
 
 
 def card_dates(card_pages: DataFrame) -> DataFrame:
