@@ -1,30 +1,71 @@
 """The archive: a growing raw history of bouts in one output folder, with everything derived from it.
 
-Every step can be stopped at any point and simply run again. The history is its own record of which cards are
-done, and each derived table is labelled with the version of the history that it was built from.
+Every step can be stopped at any point and simply run again. The history is the only record of what is done. Its
+index of seen cards, and each derived table, is labelled with the state of the history that it was built from.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
 from boutframe.operators.joins import new_rows
-from boutframe.plans import cleaning, ingest, model_tables, odds_pages
-from boutframe.scratch import materialize
+from boutframe.plans import cleaning, ingest, model_tables, odds_pages, replay, run_log
+from boutframe.plans.page_store import Pages
+from boutframe.schemas import SUMMARY_COLUMNS, ddl
+from boutframe.scratch import materialize, releases_steps
 from boutframe.sources.csv_export import write_fighters_csv
+from boutframe.sources.keyed import KeyedPages
 from boutframe.sources.store import (
     AppendTable,
     ExportFolder,
     MergeTable,
     SnapshotTable,
+    TextLog,
     files_version,
     fingerprint,
     newest_write_wins,
     publish,
 )
-from boutframe.sources.tables import stored_table
+from boutframe.sources.tables import read_table, stored_table
+
+_REPLAYED_COLUMNS = {
+    "run_date": "date",
+    **dict(zip(ingest.PLACE_COLUMNS, ("string", "int", "string", "string", "int", "string"), strict=True)),
+    **SUMMARY_COLUMNS,
+}
+
+
+class CardIndex:
+    """The cards of a history and its greatest ids, so that an ingest never has to read the history itself.
+
+    Each write's label says how many of the history's appends are covered, and the ids up to there. So the index
+    cannot mislead: if a run stopped before it, or something else appended, it first reads just the appends it lacks.
+    """
+
+    _LABEL = re.compile(r"appends([0-9]+)_row(-?[0-9]+)_batch(-?[0-9]+)")
+
+    def __init__(self, history: AppendTable, output_dir: str):
+        self.history = history
+        self.table = AppendTable(history.spark, output_dir, "seen_cards", {"cards": "string"})
+
+    def cards(self) -> DataFrame:
+        """Every card with a stored bout. One that got more bouts later is there again."""
+        self.catch_up()
+        return self.table.read()
+
+    def catch_up(self) -> ingest.LastIds:
+        state = self._LABEL.fullmatch(self.table.last_label() or "")
+        covered, row_id, batch_id = map(int, state.groups()) if state else (0, 0, 0)
+        if covered < (appends := len(self.history.labels())):
+            added = self.history.read(skip=covered)
+            last_row, last_batch = added.agg(F.max("row_id"), F.max("batch_id")).first()
+            row_id, batch_id = max(row_id, last_row or 0), max(batch_id, last_batch or 0)
+            self.table.append(added.select("cards").distinct(), f"appends{appends}_row{row_id}_batch{batch_id}")
+        return ingest.LastIds(row_id, batch_id)
 
 
 class Archive:
@@ -34,8 +75,11 @@ class Archive:
         self.spark = spark
         self.folder = output_dir
         self.history = stored_table(spark, output_dir, "fights_raw")
+        self.index = CardIndex(self.history, output_dir)
         self.rejects = MergeTable(spark, output_dir, "ingest_rejects", newest_write_wins("stage", "url"))
         self.run_log = AppendTable(spark, output_dir, "run_log")
+        self.run_log_text = TextLog(spark, output_dir, "run_log_text")
+        self.replay_log_text = TextLog(spark, output_dir, "replay_log_text")
         self.run_counts = SnapshotTable(spark, output_dir, "run_counts")
         self.fighters = stored_table(spark, output_dir, "fighter_fights")
         self.fighters_csv = ExportFolder(spark, output_dir, "fighter_fights_csv")
@@ -47,6 +91,18 @@ class Archive:
         if not self.history.exists():
             self.history.append(history, "start")
 
+    def pages(self, input_dir: str, *kinds: str) -> list[Pages]:
+        """The input's pages of each kind. If the archive keeps them by URL, that store is updated and used."""
+
+        def of_kind(kind: str) -> Pages:
+            store = KeyedPages(self.spark, self.folder, kind)
+            if not store.pages.exists():
+                return read_table(self.spark, input_dir, store.name)
+            store.catch_up(input_dir)
+            return store.pages.candidates
+
+        return list(map(of_kind, kinds))
+
     def added_bouts(self) -> DataFrame:
         """All history rows that came after the starting history."""
         return self.history.read(skip=1)
@@ -55,7 +111,19 @@ class Archive:
         """Record the failures that are new, and add the bouts, if there are any, as the next batch."""
         self._add_rejects(harvest.rejects)
         if not harvest.bouts.isEmpty():
-            self._add_bouts(harvest.bouts)
+            self.add_bouts(harvest.bouts)
+
+    def add_bouts(self, bouts: DataFrame, label: str = "", oldest_first: Sequence[Column] = ()) -> None:
+        """Append bouts to the history as its next batch, and their cards to its index."""
+        self.history.append(ingest.as_next_batch(bouts, self.index.catch_up(), oldest_first), label)
+        self.index.catch_up()
+
+    def compact(self) -> None:
+        """Merge the history into few files once every batch is proven whole in them, and likewise its index."""
+        self.history.compact(check_by=["batch_id"])
+        self.index.catch_up()
+        if len(self.index.table.folders()) > 1:
+            self.index.table.compact()
 
     def run(
         self, harvest: ingest.Harvest, counts: DataFrame, batch: str = "", rebuild: Callable[[], object] | None = None
@@ -73,7 +141,7 @@ class Archive:
             if was_stopped:
                 self.log_run(self.run_counts.read())
             counts = self._store_counts(counts)
-            self._add_bouts(harvest.bouts, self._run_label())
+            self.add_bouts(harvest.bouts, self._run_label())
         elif was_stopped:
             counts = self.run_counts.read()
         else:
@@ -84,15 +152,49 @@ class Archive:
             self.log_run(counts, batch)
 
     def log_run(self, counts: DataFrame, batch: str = "") -> None:
-        """Append a run's counts to the log, under the next ``run_no`` and with the time."""
+        """Append a run's counts to the log, under the next ``run_no`` and with the time, and a line to the text log.
+
+        A line that a stopped run still owes is written first.
+        """
         run_no = F.lit(self._run_no()).alias("run_no")
         self.run_log.append(counts.select(run_no, "*", utc_now().alias("finished_at")), batch)
+        unwritten = self.run_log.read(skip=int(self.run_log_text.last_label() or 0)).groupBy("run_no")
+        line = run_log.log_line(F.max("finished_at"), F.sum("fights_attempted"))
+        for number, text in sorted(unwritten.agg(line).collect()):
+            self.run_log_text.append(text, str(number))
 
     def log_idle_run(self) -> None:
         """Log a run that had no index page to read."""
         zeros = [f"0L AS {name}" for name in ("new_cards", "fights_attempted", "fights_stored")]
         self.log_run(self.spark.range(1).selectExpr("string(NULL) AS index_url", *zeros))
 
+    @releases_steps
+    def replay(self, index_pages: DataFrame, card_pages: DataFrame, fight_pages: DataFrame) -> DataFrame:
+        """Make the weekly runs after the last replayed one, and return the bouts that they add, with ``run_date``.
+
+        Each run adds a batch if it has bouts, and then its line to the text log. Both are labelled with the run's
+        date and attempts, so a run that was stopped between the two gets its line from the batch's label.
+        """
+        unlogged = set(self.history.labels()) - set(self.replay_log_text.labels())
+        for label in sorted(label for label in unlogged if label.startswith("week_")):
+            self._log_replayed_run(label)
+        done = date.fromisoformat(label.split("_")[1]) if (label := self.replay_log_text.last_label()) else date.min
+        if not (runs := [run for run in replay.run_dates(index_pages, card_pages, fight_pages) if run > done]):
+            return self.spark.createDataFrame([], ddl(_REPLAYED_COLUMNS))
+
+        found = replay.replay(index_pages, card_pages, fight_pages, self.index.cards(), runs)
+        bouts, attempts, last = materialize(found.bouts), dict(found.attempts.collect()), self.index.catch_up()
+        busy = sorted(run for (run,) in bouts.select("run_date").distinct().collect())
+        batch_no = F.array_position(F.lit(busy).cast("array<date>"), F.col("run_date"))
+        batches = materialize(ingest.as_next_batch(bouts, last, batch_no=batch_no))
+        for run in runs:
+            label = f"week_{run}_{attempts.get(run, 0)}"
+            if run in busy:
+                self.history.append(batches.where(F.col("batch_id") == last.batch_id + busy.index(run) + 1), label)
+            self._log_replayed_run(label)
+        self.index.catch_up()
+        return bouts
+
     def refresh_fighters(self, keep_light_heavyweight: bool = False) -> DataFrame:
         """The fighter table. It and its CSV export are rebuilt only if the history or the option has changed."""
         version = fingerprint([self.history.version(), str(keep_light_heavyweight)])
@@ -107,8 +209,8 @@ class Archive:
         self,
         fighter_fights: DataFrame,
         odds_raw: DataFrame,
-        search_pages: DataFrame,
-        profile_pages: DataFrame,
+        search_pages: Pages,
+        profile_pages: Pages,
         site: str,
     ) -> DataFrame:
         """The stored odds history, merged with ``odds_raw`` and the listings of the latest date's fighters.
@@ -142,8 +244,9 @@ class Archive:
         elif not (news := rejects.subtract(self.rejects.read())).isEmpty():
             self.rejects.upsert(news)
 
-    def _add_bouts(self, bouts: DataFrame, label: str = "") -> None:
-        self.history.append(ingest.as_next_batch(bouts, self.history.read()), label)
+    def _log_replayed_run(self, label: str) -> None:
+        _, sunday, attempts = label.split("_")
+        self.replay_log_text.append(run_log.LINE_FORMAT % (f"{sunday} 23:59:59", int(attempts)), label)
 
     def _store_counts(self, counts: DataFrame) -> DataFrame:
         label = self._run_label()
@@ -152,7 +255,7 @@ class Archive:
         return self.run_counts.replace(counts, label)
 
     def _run_no(self) -> int:
-        return len(self.run_log.folders()) + 1
+        return len(self.run_log.labels()) + 1
 
     def _run_label(self) -> str:
         return f"run{self._run_no()}"

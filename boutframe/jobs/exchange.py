@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from boutframe.archive import Archive
 from boutframe.functions.text import before
 from boutframe.plans import deliveries
-from boutframe.plans.ingest import as_next_batch
 from boutframe.schemas import BOUT_COLUMNS, FIGHTER_COLUMNS, FIGHTER_CSV_COLUMNS, ODDS_COLUMNS, TABLES, Columns
 from boutframe.scratch import materialize, new_folder, output_folder
 from boutframe.sources.csv_export import read_csv, read_numbered_csv, write_csv, write_fighters_csv
@@ -102,9 +101,8 @@ def adopt_csv_history(
     """
     archive = Archive(spark, output_folder(spark, output_dir))
     archive.start_from(read_table(spark, input_dir, "fights_raw", missing_ok=bool(csv_dir)))
-    history = archive.history.read()
     records = read_csv_folder(spark, csv_dir or _unpack_delivery(spark, input_dir, "fights"), *_IMPORTS["fights_raw"])
-    bouts, set_aside = deliveries.adoptable_bouts(records, history)
+    bouts, set_aside = deliveries.adoptable_bouts(records, archive.index.cards())
     is_header = F.col("record_no") == 0
     publish(
         archive.folder,
@@ -112,7 +110,7 @@ def adopt_csv_history(
         adoption_quarantine=set_aside.where(~is_header),
     )
     if not (bouts := materialize(bouts.drop("record"))).isEmpty():
-        archive.history.append(as_next_batch(bouts, history, deliveries.delivery_order()), "adopted")
+        archive.add_bouts(bouts, "adopted", deliveries.delivery_order())
     return archive.refresh_fighters()
 
 

@@ -1,6 +1,7 @@
 """The weekly run, from stored pages to the raw history and on to the tables that are built from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boutframe.archive import Archive
 from boutframe.functions.odds import ODDS_SITE
@@ -13,16 +14,23 @@ from boutframe.sources.tables import read_table, read_tables
 _PAGE_TABLES = ("index_pages", "card_pages", "fight_pages")
 
 
-def _history(archive: Archive, input_dir: str) -> DataFrame:
-    """The archive's history, or the one that it will start from."""
-    return archive.history.read() if archive.history.exists() else read_table(archive.spark, input_dir, "fights_raw")
+def _started(spark: SparkSession, input_dir: str, output_dir: str | None) -> Archive:
+    """The output folder's archive. A new one starts from the input's history."""
+    archive = Archive(spark, output_folder(spark, output_dir))
+    if not archive.history.exists():
+        archive.start_from(read_table(spark, input_dir, "fights_raw"))
+    return archive
 
 
 def _harvest(archive: Archive, input_dir: str) -> tuple[ingest.Harvest, DataFrame]:
-    """What the unseen cards hold, and the run's counts. A new archive copies its starting history meanwhile."""
-    history, pages = _history(archive, input_dir), read_tables(archive.spark, input_dir, *_PAGE_TABLES)
+    """What the unseen cards hold, and the run's counts. A new archive copies and indexes its history meanwhile."""
+    spark = archive.spark
+    pages = read_table(spark, input_dir, "index_pages"), *archive.pages(input_dir, "card", "fight")
+    seen = archive.index.cards() if archive.history.exists() else read_table(spark, input_dir, "fights_raw")
     _, harvested = in_parallel(
-        archive.spark, lambda: archive.start_from(history), lambda: ingest.harvest_unseen_cards(*pages, history)
+        spark,
+        lambda: _started(spark, input_dir, archive.folder).index.catch_up(),
+        lambda: ingest.harvest_unseen_cards(*pages, seen),
     )
     return harvested
 
@@ -62,7 +70,7 @@ def full_refresh(
     """Run the weekly refresh, collect the odds of its newest fighters, and build the model table from both."""
     archive = Archive(spark, output_folder(spark, output_dir))
     fighters = weekly_refresh(spark, input_dir, archive.folder, keep_light_heavyweight)
-    odds_sources = read_tables(spark, input_dir, "odds_raw", "search_pages", "profile_pages")
+    odds_sources = read_table(spark, input_dir, "odds_raw"), *archive.pages(input_dir, "search", "profile")
     odds_raw = archive.refresh_odds(fighters, *odds_sources, site)
     return archive.refresh_model_table(odds_raw, all_ordinals, chronological_ties)
 
@@ -103,12 +111,32 @@ def ingest_run_log(spark: SparkSession, input_dir: str, output_dir: str | None =
     return archive.run_log.read().drop("finished_at")
 
 
+def replay_weekly_runs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Backfill week by week: store what each Sunday's run could have ingested then, and return those bouts.
+
+    There is a run for every week with a fetch, and a line for it in ``replay_log_text``. Weeks that are logged
+    already are not run again, so the job goes on after a stop, and later on with the weeks that have been added.
+    """
+    return _started(spark, input_dir, output_dir).replay(*read_tables(spark, input_dir, *_PAGE_TABLES))
+
+
+def compact_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the stored history's batches into few files, index its cards and last ids, and return all its rows.
+
+    The folders that readers no longer open are listed in ``superseded_folders``, to be removed when convenient.
+    """
+    archive = _started(spark, input_dir, output_dir)
+    archive.compact()
+    folders = "\n".join([*archive.history.superseded(), *archive.index.table.superseded()])
+    listed = spark.range(1).select(F.explode(F.split(F.lit(folders), "\n")).alias("folder"))
+    publish(archive.folder, superseded_folders=listed.where("folder != ''"))
+    return archive.history.read()
+
+
 def retry_failed_fights(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the bouts of stored cards that earlier runs missed; the weekly run never revisits a card."""
-    archive = Archive(spark, output_folder(spark, output_dir))
-    pages = read_tables(spark, input_dir, "card_pages", "fight_pages")
-    archive.start_from(_history(archive, input_dir))
-    harvest = ingest.harvest_missing_fights(*pages, archive.history.read())
+    archive = _started(spark, input_dir, output_dir)
+    harvest = ingest.harvest_missing_fights(*archive.pages(input_dir, "card", "fight"), archive.history.read())
     archive.add(harvest)
     return harvest.bouts.drop("index_url", "card_pos")
 

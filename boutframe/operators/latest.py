@@ -15,8 +15,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*")
 
 
-def latest_of_keys(rows: DataFrame, wanted: DataFrame, order: Sequence[str]) -> DataFrame:
-    """:func:`latest_per_key` for the keys that the table ``wanted`` lists.
+def latest_of_keys(rows: DataFrame, wanted: DataFrame, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """:func:`latest_per_key` for the keys that the table ``wanted`` lists, and apart for each value of ``per``.
 
     Unwanted rows are dropped at the scan, so that they are not shuffled. Few enough keys are broadcast to it. More
     are broadcast as a bitmap of their hashes, which has as many words as there may be keys, and are themselves
@@ -27,14 +27,14 @@ def latest_of_keys(rows: DataFrame, wanted: DataFrame, order: Sequence[str]) ->
         wanted = wanted.distinct()
         size = wanted.count()
     if size <= limit:
-        return latest_per_key(rows.join(F.broadcast(wanted), keys, "left_semi"), keys, order)
+        return latest_per_key(rows.join(F.broadcast(wanted), keys, "left_semi"), [*keys, *per], order)
     if limit:
         slot = f"pmod(xxhash64({', '.join(keys)}), {64 * limit})"
         word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
         bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
         is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
         rows = rows.join(F.broadcast(bitmap), is_set, "left_semi")
-    return latest_per_key(rows, keys, order).join(wanted, keys, "left_semi")
+    return latest_per_key(rows, [*keys, *per], order).join(wanted, keys, "left_semi")
 
 
 def latest_with_ties(rows: DataFrame, column: str) -> DataFrame:

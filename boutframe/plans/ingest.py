@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boutframe.operators.joins import lookup
 from boutframe.plans.card_pages import card_links, read_cards
 from boutframe.plans.fight_pages import read_summaries, usable
-from boutframe.plans.page_store import current_pages, fetch_outcomes
+from boutframe.plans.page_store import Pages, current_pages, fetch_outcomes
 from boutframe.schemas import HISTORY_COLUMNS, SUMMARY_COLUMNS
 from boutframe.scratch import materialize
 
@@ -30,15 +30,22 @@ class Harvest(NamedTuple):
     """``(stage, url, reason)`` for each page that could not be used."""
 
 
-def unseen_listings(index_pages: DataFrame, history: DataFrame) -> DataFrame:
-    """``(cards, index_url, card_pos, listings)`` for each index and card without any stored bout."""
+class LastIds(NamedTuple):
+    """The greatest ids in a history; zeros for an empty one."""
+
+    row_id: int
+    batch_id: int
+
+
+def unseen_listings(index_pages: DataFrame, seen: DataFrame) -> DataFrame:
+    """``(cards, index_url, card_pos, listings)`` for each index and card that is not among the ``cards`` seen."""
     listed = (
         card_links(index_pages)
         .where(F.col("cards").isNotNull())
         .groupBy("cards", "index_url")
         .agg(F.min("card_pos").alias("card_pos"), F.count("*").alias("listings"))
     )
-    return lookup(listed, history.select("cards").distinct(), "cards", "left_anti")
+    return lookup(listed, seen.select("cards").distinct(), "cards", "left_anti")
 
 
 def first_listings(listings: DataFrame) -> DataFrame:
@@ -55,45 +62,54 @@ def unseen_cards(index_pages: DataFrame, card_pages: DataFrame, history: DataFra
 
 
 def harvest_unseen_cards(
-    index_pages: DataFrame, card_pages: DataFrame, fight_pages: DataFrame, history: DataFrame, current_only: bool = True
+    index_pages: DataFrame, card_pages: Pages, fight_pages: Pages, seen: DataFrame, current_only: bool = True
 ) -> tuple[Harvest, DataFrame]:
     """Follow the unseen cards that the current index pages list, or that any fetch of them does.
 
     Also returns ``(index_url, new_cards, fights_attempted, fights_stored)``, with zeros for a quiet index.
     Cards and attempts are counted as often as they are listed, whether or not they succeed.
     """
-    listings = materialize(unseen_listings(current_pages(index_pages) if current_only else index_pages, history))
+    listings = materialize(unseen_listings(current_pages(index_pages) if current_only else index_pages, seen))
     cards = _open_cards(first_listings(listings), card_pages)
     wanted = usable(cards).select(F.explode("fight_urls"))
-    bouts, rejects = _follow(cards, _distinct_links(usable(cards)), current_pages(fight_pages, wanted))
+    bouts, rejects = _follow(cards, distinct_links(usable(cards)), current_pages(fight_pages, wanted))
 
     unfetched = fetch_outcomes(index_pages, "url").where(F.isnull("fetch_id")).withColumn("reason", F.lit("no_page"))
     harvest = Harvest(bouts, rejects.union(_rejects(unfetched, "index", "url")))
     return harvest, _counts_per_index(index_pages, listings, cards, bouts)
 
 
-def harvest_missing_fights(card_pages: DataFrame, fight_pages: DataFrame, history: DataFrame) -> Harvest:
+def harvest_missing_fights(card_pages: Pages, fight_pages: Pages, history: DataFrame) -> Harvest:
     """Revisit the cards of a history for linked fights that it holds under no card."""
     stored_cards = history.groupBy("cards").agg(F.min("index_url").alias("index_url"))
     cards = _open_cards(materialize(stored_cards.withColumn("card_pos", F.lit(None).cast("int"))), card_pages)
-    links = _distinct_links(usable(cards))
+    links = distinct_links(usable(cards))
     missing = materialize(lookup(links, history.select("fights").distinct(), "fights", "left_anti"))
     return _follow(cards, missing, current_pages(fight_pages, missing.select("fights")))
 
 
-def as_next_batch(bouts: DataFrame, history: DataFrame, oldest_first: Sequence[Column] = ()) -> DataFrame:
-    """New bouts as history rows. Sites list the newest first, so by default the first listed gets the greatest id."""
-    last_row, last_batch = history.agg(F.max("row_id"), F.max("batch_id")).first()
+def as_next_batch(
+    bouts: DataFrame, last: LastIds, oldest_first: Sequence[Column] = (), batch_no: Column | None = None
+) -> DataFrame:
+    """New bouts as history rows. Sites list the newest first, so by default the first listed gets the greatest id.
+
+    With a ``batch_no``, counted from 1, the bouts make several batches in a row.
+    """
     listing_order = ("index_url", "card_pos", "fight_pos", "date_text", "cards")
     oldest_first = oldest_first or [F.desc_nulls_last(name) for name in listing_order]
-    ids = {
-        "row_id": F.monotonically_increasing_id() + (last_row or 0) + 1,
-        "batch_id": F.lit((last_batch or 0) + 1).cast("bigint"),
-    }
-    return bouts.orderBy(*oldest_first).withColumns(ids).select(*HISTORY_COLUMNS)
+    batch_id = F.lit(last.batch_id).cast("bigint") + (1 if batch_no is None else batch_no)
+    in_order = bouts.withColumn("batch_id", batch_id).orderBy("batch_id", *oldest_first)
+    return in_order.withColumn("row_id", F.monotonically_increasing_id() + last.row_id + 1).select(*HISTORY_COLUMNS)
+
+
+def distinct_links(cards: DataFrame, keys: Sequence[str] = ("index_url", "card_pos", "cards")) -> DataFrame:
+    """Each date and fight of a read card page once, at the ``fight_pos`` of its first link."""
+    dated = cards.withColumn("date_text", F.explode(F.array_distinct("date_texts")))
+    links = dated.select("*", F.posexplode("fight_urls").alias("place", "fights"))
+    return links.groupBy(*keys, "date_text", "fights").agg((F.min("place") + 1).alias("fight_pos"))
 
 
-def _open_cards(cards: DataFrame, card_pages: DataFrame) -> DataFrame:
+def _open_cards(cards: DataFrame, card_pages: Pages) -> DataFrame:
     """Add to distinct cards what their pages say, or the ``reason`` why that is of no use."""
     contents = read_cards(current_pages(card_pages, cards.select("cards")))
     reason = (
@@ -117,14 +133,6 @@ def _rejects(readings: DataFrame, stage: str, url: str) -> DataFrame:
     return readings.where(F.isnotnull("reason")).select(F.lit(stage).alias("stage"), F.col(url).alias("url"), "reason")
 
 
-def _distinct_links(cards: DataFrame) -> DataFrame:
-    dated = cards.withColumn("date_text", F.explode(F.array_distinct("date_texts")))
-    links = dated.select("*", F.posexplode("fight_urls").alias("place", "fights"))
-    return links.groupBy("index_url", "card_pos", "cards", "date_text", "fights").agg(
-        (F.min("place") + 1).alias("fight_pos")
-    )
-
-
 def _counts_per_index(index_pages: DataFrame, listings: DataFrame, cards: DataFrame, bouts: DataFrame) -> DataFrame:
     attempts = cards.selectExpr("cards", "bigint(array_size(date_texts)) * array_size(fight_urls) AS attempted")
     found = listings.join(attempts, "cards").selectExpr(

@@ -1,6 +1,6 @@
 """Text logs of weekly runs, and what they reveal about an ingest that has silently stopped finding bouts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import YEAR
@@ -8,10 +8,16 @@ from boutframe.functions.text import first_match, trim
 from boutframe.operators.ordered import OrderedGroups
 
 # A line reads "2021-03-07 09:15:42: 12 fights scraped", perhaps with a fraction of a second.
+LINE_FORMAT = "%s: %d fights scraped"
 _TIME = rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?"
 _TIME_AND_COUNT = rf"\A{_TIME}: [0-9]{{1,9}}(?= fights scraped\z)"
 
 
+def log_line(run_at: Column, fights_attempted: Column) -> Column:
+    """The line that records a run."""
+    return F.format_string(LINE_FORMAT, F.substring(run_at.cast("string"), 1, 19), fights_attempted)
+
+
 def _read_lines(lines: DataFrame) -> DataFrame:
     """Add ``run_at``, which is null for an invalid line, and ``fights_attempted``."""
     parts = F.split(first_match(trim("log_line"), _TIME_AND_COUNT), ": ")

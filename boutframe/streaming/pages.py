@@ -12,7 +12,7 @@ from boutframe.plans.ingest import harvest_unseen_cards
 from boutframe.schemas import FETCH_ORDER, SUMMARY_COLUMNS
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import MergeTable, newest_write_wins
-from boutframe.sources.tables import read_stream, read_table, read_tables, stream_every_page
+from boutframe.sources.tables import read_stream, read_table, stream_every_page
 from boutframe.streaming.runner import for_each_batch
 
 READY_WITHIN = "INTERVAL 1 HOUR"
@@ -30,10 +30,10 @@ def stream_ingest(
     output_dir = output_folder(spark, output_dir)
     archive = Archive(spark, output_dir)
     archive.start_from(read_table(spark, input_dir, "fights_raw"))
-    pages = read_tables(spark, input_dir, "card_pages", "fight_pages")
+    pages = archive.pages(input_dir, "card", "fight")
 
     def ingest(index_pages: DataFrame, label: str) -> None:
-        harvest, counts = harvest_unseen_cards(index_pages, *pages, archive.history.read(), current_only=False)
+        harvest, counts = harvest_unseen_cards(index_pages, *pages, archive.index.cards(), current_only=False)
         archive.run(harvest, counts, label)
 
     logged_before = archive.run_log.version()

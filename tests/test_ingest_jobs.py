@@ -1,10 +1,13 @@
 """The ingest jobs on the sample tables, against a link-by-link crawl in plain Python."""
 
+from datetime import timedelta
+
 import pytest
 
+from boutframe.archive import Archive
 from boutframe.plans import cleaning, model_tables
 from boutframe.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, without
+from tests.helpers import assert_same_rows, frame, values, without
 from tests.naive import pages as naive
 
 
@@ -83,6 +86,28 @@ def test_ingest_run_log(result, site):
     assert_same_rows(result("ingest_run_log"), expected)
 
 
+def test_replay_weekly_runs(spark, result, output_dir, table):
+    def sunday(page):
+        return page["fetched_at"].date() + timedelta(6 - page["fetched_at"].weekday())
+
+    def up_to(run_date):
+        return lambda name: [row for row in table(name) if name == "fights_raw" or sunday(row) <= run_date]
+
+    added, lines = [], []
+    for run_date in sorted({sunday(page) for kind in ("index", "card", "fight") for page in table(f"{kind}_pages")}):
+        site = Site(up_to(run_date))
+        listings = site.unseen_listings(also_seen={bout["cards"] for bout in added})
+        added += [{"run_date": run_date} | bout for bout in site.bouts(listings)]
+        lines.append(f"{run_date} 23:59:59: {len(site.attempts(listings))} fights scraped")
+    assert_same_rows(result("replay_weekly_runs"), added)
+
+    archive = Archive(spark, output_dir("replay_weekly_runs"))
+    last_batch = max(row["batch_id"] for row in table("fights_raw"))
+    batch_ids = {day: last_batch + at for at, day in enumerate(sorted({bout["run_date"] for bout in added}), 1)}
+    batches = sorted((batch_ids[bout["run_date"]], bout["fights"]) for bout in added)
+    assert (values(archive.added_bouts(), "batch_id", "fights"), archive.replay_log_text.lines()) == (batches, lines)
+
+
 def test_retry_failed_fights(result, site, table):
     known = {row["fights"] for row in table("fights_raw")}
     expected = [bout for bout in site.bouts({"cards": card} for card in site.seen) if bout["fights"] not in known]
