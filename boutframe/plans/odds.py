@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import parse_ordinal_date
+from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.functions.odds import is_moneyline, matchup_key, parse_moneyline
 from boutframe.functions.text import split_tail
 from boutframe.operators.fuzzy import fuzzy_join, near_pairs
@@ -42,14 +43,17 @@ def _keyed_listings(odds_raw: DataFrame, all_ordinals: bool = False) -> DataFram
     return materialize(cleaned.select(key, "card", "odds_date", "fighter_a_odds", "fighter_b_odds"))
 
 
-def odds_candidates(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
-    """Every listing within two edits of each bout's ``matchup``, whatever its date."""
+def odds_candidates(bouts: DataFrame, odds_raw: DataFrame, max_dist: int = MAX_DISTANCE) -> DataFrame:
+    """Every listing within ``max_dist`` edits of each bout's ``matchup``, whatever its date."""
     listings = _keyed_listings(odds_raw)
     keyed = bouts.select("fight_pk", "fight_date", "matchup")
-    return fuzzy_join(keyed, listings, "matchup", "odds_matchup").select(*keyed.columns, *listings.columns, "distance")
+    joined = fuzzy_join(keyed, listings, "matchup", "odds_matchup", max_dist=max_dist)
+    return joined.select(*keyed.columns, *listings.columns, "distance")
 
 
-def match_odds(bouts: DataFrame, odds_raw: DataFrame, all_ordinals: bool = False, metric: str = "osa") -> DataFrame:
+def match_odds(
+    bouts: DataFrame, odds_raw: DataFrame, all_ordinals: bool = False, metric: str = "osa", max_dist: int = MAX_DISTANCE
+) -> DataFrame:
     """Each bout once per near listing of its own date or of no date, with the prices and the ``distance``.
 
     A bout that is near no listing at all stays once with nulls, and one that is listed only on other dates is
@@ -57,7 +61,7 @@ def match_odds(bouts: DataFrame, odds_raw: DataFrame, all_ordinals: bool = False
     multiplied with each other.
     """
     listings = _keyed_listings(odds_raw, all_ordinals)
-    pairs = materialize(near_pairs(bouts, listings, "matchup", "odds_matchup", metric=metric))
+    pairs = materialize(near_pairs(bouts, listings, "matchup", "odds_matchup", metric=metric, max_dist=max_dist))
     offers = listings.join(pairs, "odds_matchup").selectExpr(
         "matchup AS offered_for",
         "odds_date",
@@ -136,3 +140,40 @@ def match_coverage(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
             F.count("distance").alias("best_matched"),
         )
     )
+
+
+def outcomes_by_limit(bouts: DataFrame, odds_raw: DataFrame, max_dist: int) -> DataFrame:
+    """For each limit from 0 to ``max_dist``, the pairs that :func:`match_odds` would find and how bouts would fare.
+
+    One join at the greatest limit serves all of them. Bouts and listings meet as counts per matchup and date, so the
+    pairs of a frequent matchup are multiplied, but never built.
+    """
+    listings = _keyed_listings(odds_raw)
+    meetings = materialize(bouts.groupBy("matchup", "fight_date").agg(F.count("*").alias("bouts")))
+    pairs = near_pairs(meetings, listings, "matchup", "odds_matchup", max_dist=max_dist)
+    near = lookup(pairs, listings.groupBy("odds_matchup", "odds_date").count(), "odds_matchup")
+    within = near.withColumn("max_dist", F.explode(F.sequence("distance", F.lit(max_dist))))
+    counts = materialize(within.groupBy("matchup", "max_dist", "odds_date").agg(F.sum("count").alias("count")))
+
+    dated = counts.selectExpr("matchup", "max_dist", "odds_date AS fight_date", "count AS same_date")
+    overall = counts.groupBy("matchup", "max_dist").agg(
+        F.sum("count").alias("candidates"), F.expr("sum(if(odds_date IS NULL, count, 0)) AS undated")
+    )
+    no_bout = bouts.sparkSession.range(1).selectExpr("0L AS bouts")  # gives every limit a row
+    tried = (
+        meetings.unionByName(no_bout, allowMissingColumns=True)
+        .withColumn("max_dist", F.explode(F.sequence(F.lit(0), F.lit(max_dist))))
+        .join(dated, ["matchup", "max_dist", "fight_date"], "left")
+    )
+    per_bout = {
+        "candidate_pairs": "candidates",
+        "same_date_pairs": "same_date",
+        "undated_pairs": "undated",
+        "unmatched": "int(candidates = 0)",
+        "dropped": "int(candidates > 0 AND same_date + undated = 0)",
+        "matched_once": "int(same_date + undated = 1)",
+        "matched_many": "int(same_date + undated > 1)",
+    }
+    counted = lookup(tried, overall, ["matchup", "max_dist"], "left").fillna(0, ["candidates", "same_date", "undated"])
+    totals = [F.expr(f"sum(bouts * {amount}) AS {name}") for name, amount in per_bout.items()]
+    return counted.groupBy("max_dist").agg(*totals)

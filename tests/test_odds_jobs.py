@@ -5,9 +5,11 @@ from statistics import mean
 
 import pytest
 
+from boutframe.jobs.odds import tune_match_distance
 from boutframe.schemas import METRICS
-from tests.helpers import assert_same_rows, without
+from tests.helpers import add_file, assert_same_rows, without
 from tests.naive import matching, pages
+from tests.odd_rows import odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +101,33 @@ def test_odds_match_coverage(result, candidates, matches, best):
     )
 
 
+def outcomes_by_limit(fighter_fights, odds_raw):
+    all_bouts = matching.bouts(fighter_fights)
+    candidates = matching.candidates(all_bouts, matching.listings(odds_raw), limit=3)
+    for limit in range(4):
+        names = "candidate_pairs same_date_pairs undated_pairs unmatched dropped matched_once matched_many"
+        counts = Counter(dict.fromkeys(names.split(), 0))
+        for bout in all_bouts:
+            dates = [listing["odds_date"] for listing in candidates[bout["fight_pk"]] if listing["distance"] <= limit]
+            same_date, undated = dates.count(bout["fight_date"]) if bout["fight_date"] else 0, dates.count(None)
+            counts.update(candidate_pairs=len(dates), same_date_pairs=same_date, undated_pairs=undated)
+            fate = {0: "dropped", 1: "matched_once"}.get(same_date + undated, "matched_many")
+            counts[fate if dates else "unmatched"] += 1
+        yield {"max_dist": limit, **counts}
+
+
+def test_tune_match_distance(result, table):
+    assert_same_rows(result("tune_match_distance"), outcomes_by_limit(table("fighter_fights"), table("odds_raw")))
+
+
+@pytest.mark.parametrize("rows", [0, 120])
+def test_tune_match_distance_on_odd_rows_and_on_none(spark, tmp_path, rows):
+    tables = {name: odd_rows(name, rows) for name in ("fighter_fights", "odds_raw")}
+    for name, content in tables.items():
+        add_file(tmp_path, name, content)
+    assert_same_rows(tune_match_distance(spark, str(tmp_path)), outcomes_by_limit(**tables))
+
+
 def with_form(bouts, form_rows, columns):
     form = {(row["fight_pk"], row["side"]): row for row in form_rows}
     return [
