@@ -1,5 +1,8 @@
 """Small steps on numpy and Arrow arrays that several operators take inside their tasks."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -43,3 +46,11 @@ def rows_of(batch: pa.RecordBatch, *columns: str, step: int = 256) -> Iterator[t
 
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would keep its peak while idle."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from boutframe.llm.arrays import batch_of, rows_of
+from boutframe.llm.arrays import batch_of, give_back_memory
 from boutframe.llm.corpus import document_texts, in_long_tasks, store
 from boutframe.llm.tokens import Encoder, read_tokenizer
 from boutframe.session import shuffle_partitions
@@ -36,7 +36,11 @@ def pack_documents(
     :func:`~boutframe.llm.corpus.document_texts` says.
     """
     pieces = store(cut_into_pieces(docs, tokenizer_path, sequence_length, end_id, with_ids))
-    return place_pieces(pieces, sequence_length)
+    if not with_ids:
+        return place_pieces(pieces, sequence_length)
+    # The ids are nearly all of a row, so they stay out of the sorts and stream past the finished places.
+    places = store(place_pieces(pieces.select("doc_id", "piece", "length"), sequence_length).drop("length"))
+    return pieces.join(places.hint("shuffle_hash"), ["doc_id", "piece"])
 
 
 def cut_into_pieces(
@@ -58,9 +62,10 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
         for batch in batches:
-            for part in pa.table(batch).to_batches(1000):
-                encoded = ((doc_id, encoder.encode(text)) for doc_id, text in rows_of(part, "doc_id", "text"))
-                yield batch_of([piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids)], schema)
+            encoded = zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"]), strict=True)
+            yield batch_of([piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids)], schema)
+        del encoder
+        give_back_memory()
 
     return in_long_tasks(document_texts(docs)).mapInArrow(cut, from_arrow_schema(schema))
 

@@ -2,14 +2,20 @@
 
 import os
 from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from boutframe.llm.arrays import portions
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_MAX_REMEMBERED_WORDS = 600_000
+_BYTES_PER_STEP = 1_000_000
+_PLAIN_WORD = r"^(?P<stem>[A-Za-z]+)(?P<mark>[.,]?)$"
 _PROBE = " Plain  words,\tUnheardofword.\nand THEIR\v\fends., café's,\r\n12.5 x"
 
 
@@ -28,42 +34,55 @@ class Encoder:
 
     A tokenizer that drops white space and case, and keeps punctuation apart from letters, gives a text the ids of
     its words in a row. If a probe shows it to be one, each distinct word is encoded once and remembered, which is
-    several times faster. Any other gets whole texts.
+    several times faster. Any other gets whole texts. Frequent words tend to come early, so once the memory has
+    ``memory_bytes`` it learns no more.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = 24 << 20):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordIds(self._tokenizer)
-        self._is_by_word = self._words.joined(_PROBE) == _packed_ids(self._tokenizer, _PROBE)
+        self._model, self._memory_bytes = self._tokenizer.model, memory_bytes
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._is_by_word = self._word_by_word(pa.array([_PROBE]))[0].as_py() == _packed_ids(self._tokenizer, _PROBE)
 
     def encode(self, text: str) -> np.ndarray:
-        ids = self._words.joined(text) if self._is_by_word else _packed_ids(self._tokenizer, text)
-        return np.frombuffer(ids, np.int32)
-
-
-class _WordIds(dict):
-    """The packed ids of words. Frequent words tend to come early, so once it is full it learns no more."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-
-    def joined(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        if not word.isalpha():
-            ids = _packed_ids(self._tokenizer, word.decode())
-        elif word.islower():
-            ids = array("i", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
-        else:
-            return self[word.lower()]
-        if len(self) < _MAX_REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+        return next(self.encode_all(pa.array([text])))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for step in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_STEP):
+            if self._is_by_word:
+                packed = self._word_by_word(texts[step]).to_pylist()
+            else:
+                packed = (_packed_ids(self._tokenizer, text) for text in texts[step].to_pylist())
+            yield from (np.frombuffer(ids, np.int32) for ids in packed)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. A plain word is remembered in lower case and without its full stop or comma."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        plain = pc.extract_regex(words.dictionary, _PLAIN_WORD)
+        stems = pc.coalesce(pc.ascii_lower(pc.struct_field(plain, "stem")), words.dictionary)
+        parts = pa.concat_arrays([stems, pc.struct_field(plain, "mark").fill_null("")]).dictionary_encode()
+        of_parts = self._ids_of(parts.dictionary).take(parts.indices)
+        of_words = pc.binary_join_element_wise(of_parts[: len(stems)], of_parts[len(stems) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, of_words.take(words.indices)), b"")
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks())))
+        learned = pa.table({"word": new, "ids": pa.array(map(self._word_ids, new.to_pylist()), pa.binary())})
+        if len(new) and self._known.nbytes < self._memory_bytes:
+            self._known = pa.concat_tables([self._known, learned])
+            if self._known["word"].num_chunks > 1 + len(self._known) // 1_000:
+                self._known = self._known.combine_chunks()
+        both = pa.concat_tables([known, learned])
+        return both["ids"].take(pc.index_in(words, both["word"].combine_chunks())).combine_chunks()
+
+    def _word_ids(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # needs neither normalising nor splitting
+            return array("i", [token.id for token in self._model.tokenize(word)]).tobytes()
+        return _packed_ids(self._tokenizer, word)
 
 
 def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:

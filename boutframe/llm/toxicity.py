@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boutframe.llm.arrays import portions
+from boutframe.llm.arrays import give_back_memory, portions
 from boutframe.llm.corpus import document_texts, in_long_tasks, store
 from boutframe.llm.string_kernel import Landmarks
 from boutframe.operators.joins import lookup
@@ -76,6 +76,8 @@ class ToxicityModel(NamedTuple):
                 steps = portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_STEP)
                 margins = [margin for step in steps for margin in self.text_margins(texts[step].to_pylist(), known)]
                 yield pa.array(0.5 + 0.5 * np.tanh(margins), pa.float64())
+            known.clear()
+            give_back_memory()
 
         return toxicity(text)
 

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -55,6 +56,16 @@ def test_the_encoder_gives_the_ids_of_whole_texts(file):
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 2_000, 1 << 20])
+def test_the_ids_do_not_depend_on_how_much_the_encoder_remembers(memory_bytes):
+    encoder = Encoder(read_tokenizer(default_tokenizer()), memory_bytes)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for seed in range(5):
+        texts = [*ODD_TEXTS, f"{prose(200, seed).title()}.", prose(50, seed)]
+        found = [ids.tolist() for ids in encoder.encode_all(pa.array(["skipped", *texts])[1:])]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_every_document_can_be_read_back_out_of_the_sequences(docs_of):
     texts = [prose(5_000, 0), None, *ODD_TEXTS, *(prose(size, size) for size in range(30)), *["one two"] * 40]
     placed = pack_documents(docs_of(texts), default_tokenizer(), sequence_length=32)
