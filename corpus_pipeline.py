@@ -3,43 +3,50 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of the other tables. All
 but the last return the columns of ``documents``. In every stage other columns are dropped, a row without an id is
 left out, rows that repeat an id count as one, and an empty table stays empty. A null text counts as empty; nulls in
-the other columns are passed on.
+the other columns are passed on. Texts are judged whole, however long they are.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.llm import decontamination, line_dedup, packing, simhash, toxicity
 from boutframe.llm.corpus import attach, one_row_per_id, read_corpus_table, store
 from boutframe.llm.tokens import default_tokenizer
-from boutframe.scratch import release
+from boutframe.scratch import release, releases_steps
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+@releases_steps
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
     model = toxicity.train_on_documents(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return _without(docs, store(toxicity.score_documents(docs, model)).where("predicted = 1"))
 
 
+@releases_steps
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that resemble an earlier one. Documents that are left empty fall to the next stage."""
+    """Remove the lines that resemble an earlier one. Of documents that are left empty, the next stage keeps one."""
     cleaned = line_dedup.remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
+@releases_steps
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
     return _without(docs, groups.where("doc_id != component_id"))
 
 
+@releases_steps
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of an item of the folder's benchmark."""
     return _without(docs, decontamination.leaked_items(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
+@releases_steps
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document, with its token ids, in a sequence of 2,048 tokens."""
     return packing.pack_documents(docs, default_tokenizer())
@@ -58,11 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        consumed, docs = docs, store(stage(spark, docs, sf_dir))
+        consumed, docs = docs, _stored_result(stage, spark, docs, sf_dir)
         release(consumed)
     return docs
 
 
+@releases_steps
+def _stored_result(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return store(stage(spark, docs, sf_dir))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     documents = one_row_per_id(docs.select(DOCUMENT_COLUMNS))
     return attach(documents, store(dropped.select("doc_id")), how="left_anti")
