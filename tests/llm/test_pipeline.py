@@ -1,5 +1,7 @@
 """The pipeline on a corpus in which each stage has one thing to find. The insults are made up for the test."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -55,7 +57,10 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_clean_documents(spark, f
 
 
 def test_the_result_assembles_into_sequences_of_the_cleaned_texts(spark, folder):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_steps = set(shared.glob("*/step-*"))
     sequences = records(assemble_sequences(corpus_pipeline.run(spark, folder)))
+    assert len(set(shared.glob("*/step-*")) - earlier_steps) == 1
     tokens = {
         doc_id: row["ids"][start:end]
         for row in sequences
