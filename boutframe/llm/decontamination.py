@@ -22,8 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from boutframe.llm.arrays import batch_of, ranges, rows_of
 from boutframe.llm.corpus import document_texts, spread, store
+from boutframe.llm.scripts import UNSPACED
+from boutframe.operators.mapping import flat_map_rows
 
 _TOKEN = re.compile(r"\w+")
+_UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _FILTER_BITS = 24
@@ -49,10 +52,13 @@ def leaked_items(
 ) -> DataFrame:
     """``(doc_id, item_id, coverage, tiles)`` wherever tiles cover at least ``min_coverage`` of an item's tokens.
 
-    Tokens are runs of letters and digits, without regard to case. Texts and items that are null or shorter than a
-    seed match nothing, since so few words are no evidence. Equal benchmark rows count once, and an empty table on
-    either side gives no rows. Null ids, repeated ids and other columns of ``docs`` are treated as
-    :func:`~boutframe.llm.corpus.document_texts` says. ``block_bytes`` changes the plan only.
+    Tokens are runs of letters and digits, without regard to case; in scripts without spaces, single characters. Texts
+    of any length are searched whole. Texts and items that are null or shorter than a seed match nothing, since so few
+    words are no evidence; :func:`unmatchable_items` lists those items.
+
+    Equal benchmark rows count once, and an empty table on either side gives no rows. Null ids, repeated ids and other
+    columns of ``docs`` are treated as :func:`~boutframe.llm.corpus.document_texts` says. ``block_bytes`` changes the
+    plan only.
     """
     texts = spread(document_texts(docs))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
@@ -65,6 +71,13 @@ def leaked_items(
     return reduce(DataFrame.union, matches)
 
 
+def unmatchable_items(benchmark: DataFrame, seed_tokens: int = 4) -> DataFrame:
+    """``(item_id, text, tokens)`` for the items that are too short to be found with seeds of this length."""
+    items = benchmark.select("item_id", F.col("text").cast("string"))
+    counted = flat_map_rows(items, lambda text: [(len(_words(text or "")),)], ["text"], "tokens long")
+    return counted.where(F.col("tokens") < seed_tokens)
+
+
 class Tile(NamedTuple):
     """A run of tokens that a document and an item have in common, and where it starts in each."""
 
@@ -172,7 +185,8 @@ def _free_windows(is_free: np.ndarray, length: int) -> np.ndarray:
 
 
 def _words(text: str) -> list[str]:
-    return _TOKEN.findall(text.casefold())
+    spaced = text if text.isascii() else _UNSPACED_CHARACTER.sub(r" \g<0> ", text)
+    return _TOKEN.findall(spaced.casefold())
 
 
 def _match_block(texts: DataFrame, index: SeedIndex, min_coverage: float) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boutframe.llm.decontamination import SeedIndex, flag_contaminated, greedy_tiles
+from boutframe.llm.decontamination import SeedIndex, flag_contaminated, greedy_tiles, unmatchable_items
 from tests.helpers import values
 from tests.llm.made_up_text import prose, words
 
@@ -59,6 +59,13 @@ def test_reordered_and_reformatted_passages_are_caught_and_clean_documents_are_n
     assert values(flags, "doc_id", "contaminated", "n_items", "item_id", "coverage") == expected
 
 
+def test_a_sentence_without_spaces_is_caught_and_items_that_cannot_be_are_listed(docs_of, benchmark_of):
+    benchmark = benchmark_of([(1, "地球绕太阳转一圈需要多长时间？"), (2, "too short"), (3, None)])
+    docs = docs_of(["老师问地球绕太阳转一圈需要多长时间，没有人回答。", "今天的太阳很好，时间过得很快。"])
+    assert values(flag_contaminated(docs, benchmark), "doc_id", "coverage") == [(0, 1), (1, 0)]
+    assert values(unmatchable_items(benchmark), "item_id", "tokens") == [(2, 2), (3, 0)]
+
+
 def test_an_empty_table_on_either_side_means_no_leaks(docs_of, benchmark_of):
     assert values(flag_contaminated(docs_of([prose(9, 1)]), benchmark_of([])), "contaminated") == [(False,)]
     assert flag_contaminated(docs_of([]), benchmark_of([(1, prose(9, 1))])).collect() == []
