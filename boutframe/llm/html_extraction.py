@@ -5,6 +5,7 @@ the content. One linear scan then finds the contiguous region with the best tota
 labelled pages, per kind of token, and fall back on general defaults for kinds that those pages lack.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
@@ -21,26 +22,25 @@ from boutframe.llm.corpus import page_sources, spread
 from boutframe.llm.page_tokens import Token, TokenisedPage, tokenise
 from boutframe.operators.markup import PageReader
 
-Weights = Mapping[tuple[bool, str, str], float]
-"""The chance of belonging to the content, by ``(is_word, setting, name)``."""
+Weights = Mapping[int, tuple[int, int]]
+"""How many labelled tokens were content, and how many there were, by a hash of ``(is_word, setting, name)``."""
 
 _TAG_COST = 3.25
-_DEFAULT_WORD_CHANCES = {"plain": 0.9, "link": 0.3, "outside": 0.02, "suspect": 0.001, "furniture": 0.001}
-_DEFAULT_TEXT_TAG_CHANCE = 0.95
+_DEFAULT_WORD_CHANCES = {"plain": 0.9, "link": 0.3, "outside": 0.0001, "suspect": 0.0001, "furniture": 0.0001}
+_DEFAULT_TEXT_TAG_CHANCE, _DEFAULT_STORY_TAG_CHANCE = 0.95, 0.9999
 _DEFAULT_EVIDENCE = 5  # how many labelled tokens a default is worth
 _LAYOUT_TAGS = {"article", "body", "div", "html", "main", "section", "table"}
-_TALLY = pa.schema(
-    {"is_word": pa.bool_(), "setting": pa.string(), "name": pa.string(), "is_content": pa.bool_(), "tokens": pa.int64()}
-)
+_WEIGHT_SLOTS = 1 << 20
+_TALLY = pa.schema({"slot": pa.int32(), "is_content": pa.bool_(), "tokens": pa.int64()})
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """``(page_id, url, text, n_chars)``: the blocks of each page's best region, one per line.
 
     References are decoded and white space is squeezed. Furniture and blocks of links inside the region are left
-    out. Of regions with equal scores the first wins. A null, empty or contentless page gives the empty text, and
-    an empty table no rows. Null ids, repeated ids and other columns are treated as
-    :func:`~boutframe.llm.corpus.page_sources` says.
+    out. Of regions with equal scores the first wins. A page of any length is read whole, in linear time. A null, empty
+    or contentless page gives the empty text, and an empty table no rows. Null ids, repeated ids and other columns are
+    treated as :func:`~boutframe.llm.corpus.page_sources` says.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 def label_marked_pages(pages: DataFrame, max_pages: int = 2_000) -> DataFrame:
     """``(html, text)`` for those of a sample of pages that label themselves with an ``article`` or ``main`` element.
 
-    This stands in where nobody has labelled pages by hand. The sample is chosen by a hash of the id.
+    This stands in where nobody has labelled pages by hand. The sample has distinct ids, chosen by their hash.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,15 +66,16 @@ def label_marked_pages(pages: DataFrame, max_pages: int = 2_000) -> DataFrame:
             texts = ["\n".join(_content_blocks(tokens, {})) if is_marked else None for tokens, is_marked in read]
             yield batch.append_column("text", pa.array(texts, pa.string())).drop_null()
 
+    pages = page_sources(pages)
     chosen = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
     sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
-    return sample.select("html").dropna().mapInArrow(label, "html string, text string")
+    return sample.select("html").mapInArrow(label, "html string, text string")
 
 
-def learn_weights(labelled: DataFrame, max_kinds: int = 10_000) -> Weights:
+def learn_weights(labelled: DataFrame) -> Weights:
     """Count the chances on ``(html, text)`` rows, whose text has a block per line. Rows with a null are ignored.
 
-    The ``max_kinds`` most frequent kinds of token get a weight of their own.
+    Every token counts. Its kind is hashed into a table of fixed size, so the weights stay small for any input.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,11 +88,8 @@ def learn_weights(labelled: DataFrame, max_kinds: int = 10_000) -> Weights:
 
     tallies = labelled.select("html", "text").dropna().mapInArrow(tally, from_arrow_schema(_TALLY))
     in_content = F.sum(F.when(F.col("is_content"), F.col("tokens")).otherwise(0))
-    kinds = tallies.groupBy("is_word", "setting", "name").agg(in_content, F.sum("tokens").alias("seen"))
-    return {
-        tuple(kind): (content + _DEFAULT_EVIDENCE * _default_chance(*kind)) / (seen + _DEFAULT_EVIDENCE)
-        for *kind, content, seen in kinds.orderBy(F.desc("seen"), "is_word", "setting", "name").take(max_kinds)
-    }
+    slots = tallies.groupBy("slot").agg(in_content, F.sum("tokens"))
+    return {slot: (content, seen) for slot, content, seen in slots.collect()}
 
 
 def read_page(html: str, reader: PageReader) -> TokenisedPage:
@@ -124,18 +122,21 @@ def _score(token: Token, weights: Weights) -> float:
     return 0.0 if token.setting == "furniture" else _chance(token, weights) * token.words
 
 
-def _kind(token: Token) -> tuple[bool, str, str]:
-    return token.text is not None, token.setting, token.name
+def _slot(token: Token) -> int:
+    return zlib.crc32(f"{token.text is None} {token.setting} {token.name}".encode()) % _WEIGHT_SLOTS
 
 
 def _chance(token: Token, weights: Weights) -> float:
-    kind = _kind(token)
-    return weights[kind] if kind in weights else _default_chance(*kind)
+    content, seen = weights.get(_slot(token), (0, 0))
+    default = _default_chance(token.text is not None, token.setting, token.name)
+    return (content + _DEFAULT_EVIDENCE * default) / (seen + _DEFAULT_EVIDENCE)
 
 
 def _default_chance(is_word: bool, setting: str, name: str) -> float:
     if is_word:
         return _DEFAULT_WORD_CHANCES[setting]
+    if setting == "within":
+        return _DEFAULT_STORY_TAG_CHANCE
     return _DEFAULT_TEXT_TAG_CHANCE if setting in ("plain", "link") and name not in _LAYOUT_TAGS else 0.0
 
 
@@ -157,7 +158,7 @@ def _content_blocks(tokens: Sequence[Token], weights: Weights) -> Iterator[str]:
 
 
 def _labelled_tokens(tokens: Sequence[Token], text: str) -> Iterator[tuple]:
-    """Each token's kind and label. Words are content in a labelled block, and tags from the first to the last."""
+    """Each token's slot and label. Words are content in a labelled block, and tags from the first to the last."""
     lines = set(text.split("\n"))
     whole = {runs[0].block for block, runs in _blocks(tokens) if block in lines}
 
@@ -170,6 +171,6 @@ def _labelled_tokens(tokens: Sequence[Token], text: str) -> Iterator[tuple]:
     region = range(min(content), max(content) + 2) if content else ()  # the tag that ends a block starts the next
     for token in tokens:
         if token.text is None:
-            yield *_kind(token), token.block in region
+            yield _slot(token), token.block in region
         elif token.words:
-            yield *_kind(token), token.block in content and may_be_content(token)
+            yield _slot(token), token.block in content and may_be_content(token)

@@ -1,12 +1,12 @@
 """A web page as a sequence of tags and runs of words, each with the traits by which it is weighed."""
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import accumulate
 from operator import attrgetter
 from typing import NamedTuple
 
+from boutframe.llm.scripts import UNSPACED
 from boutframe.operators.markup import BLOCK_LEVEL, Element, Page, decode_references
 
 BLOCK_TAGS = BLOCK_LEVEL - {"button"} | {"center", "dialog", "figcaption", "legend", "summary"}
@@ -26,12 +26,15 @@ _FURNITURE_NAME = re.compile(
 )
 # Those of them that are also everyday words, and so may name a section of a story.
 _TOPIC_NAME = re.compile(r"alert|consent|copyright|disclaimer|discussion|foot|notice|recommend\w*|related|side|social")
+# Class names such as "has-sidebar" describe an element without saying what it is.
+_MODIFIER = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_].*|^(?:category|tag)[-_].*")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _FURNITURE_ROLE = re.compile(r"""\srole=["']?(alert|banner|complementary|contentinfo|dialog|navigation|search)""", re.I)
 _HIDDEN = re.compile(r"""\s(hidden\s*/?>|hidden=|aria-hidden=["']?true|style=["'][^"']*display:\s*none)""", re.I)
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _NAME_WORD = re.compile(r"[^\W_]+")
+_UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
 _OBSTACLES = {"furniture", "suspect"}
 
 
@@ -39,7 +42,10 @@ class Token(NamedTuple):
     """A tag, which has no text, or the text between two tags."""
 
     setting: str
-    """``furniture`` by tag or role, ``suspect`` by name, ``outside`` the seeming story, in a ``link``, or ``plain``."""
+    """``furniture`` by tag or role, ``suspect`` by name, ``outside`` the seeming story, in a ``link``, or ``plain``.
+
+    A tag between the story's first and last words is ``within`` it, whatever it opens or closes.
+    """
     name: str
     """The tag's name, or for text that of the element around it, with its first class after a dot.
 
@@ -56,19 +62,23 @@ class TokenisedPage(NamedTuple):
 
 
 def tokenise(page: Page) -> TokenisedPage:
-    """The visible tokens in page order. Tags deep inside furniture are left out, so that it counts as one obstacle."""
+    """The visible tokens in page order. Tags deep inside furniture are left out, so that it counts as one obstacle.
+
+    No trait depends on an element's share of the page, so more comments or menus never change those of the story.
+    """
     layout = page.layout
     elements = list(dict.fromkeys(layout.holders))
     shown = zip(layout.holders, page.texts, strict=True)
     sizes = [0, *accumulate(0 if holder.tag.name in _UNSEEN_TAGS else len(text) for holder, text in shown)]
-    settings = _settings(page, elements, sizes)
-    marked = _marked_article(page, settings, sizes)
-    article = marked or _around_headline(page, settings, sizes)
+    size = {element: sizes[element.end] - sizes[max(element.start, 0)] for element in elements}
+    wrappers = _wrappers(page, size)
+    settings = _settings(page, elements, wrappers)
+    article = _seeming_article(page, settings, size)
     story = _story(article, elements, settings) if article else range(len(page.texts))
     if article and any(settings[element] == "suspect" and element.start in story for element in elements):
-        settings = _settings(page, elements, sizes, story)
+        settings = _settings(page, elements, wrappers, story)
 
-    tokens, block, before, suspicion = [], 0, layout.root, ""
+    tokens, paragraphs, block, before, suspicion = [], [], 0, layout.root, ""
     for at, (tag, holder, text) in enumerate(zip(layout.tags, layout.holders, page.texts, strict=True)):
         setting = settings[holder]
         if setting in ("plain", "link") and at not in story:
@@ -78,14 +88,34 @@ def tokenise(page: Page) -> TokenisedPage:
         ends = {settings[before], settings[holder]}
         if tag.name and "unseen" not in ends:
             block += tag.name in BLOCK_TAGS
+            if not tag.is_end and (tag.name == "p" or tag.name in _HEADINGS):
+                paragraphs.append(block)
             if not ends <= _OBSTACLES:
                 tokens.append(Token(min(ends & _OBSTACLES, default=setting), tag.name, block))
         if setting != "unseen" and (text := " " + text if tag.name == "br" else text):
             text = decode_references(text)
             name = suspicion if setting == "suspect" else ".".join((holder.tag.name, *holder.tag.classes[:1]))
-            tokens.append(Token(setting, name, block, text, len(text.split())))
+            tokens.append(Token(setting, name, block, text, _count_words(text)))
         before = holder
-    return TokenisedPage(tokens, marked is not None)
+    if not article:
+        return TokenisedPage(tokens, False)
+    return TokenisedPage(list(_as_running_text(tokens, paragraphs)), article.tag.name in ("article", "main"))
+
+
+def _as_running_text(tokens: Sequence[Token], paragraphs: Collection[int]) -> Iterator[Token]:
+    """Mark the tags ``within`` a story, and count its links as plain where they stand in a paragraph or sentence."""
+    prose = {token.block for token in tokens if token.setting == "plain" and token.words} | set(paragraphs)
+    tokens = [
+        token._replace(setting="plain") if token.setting == "link" and token.block in prose else token
+        for token in tokens
+    ]
+    told = [at for at, token in enumerate(tokens) if token.words and token.setting == "plain"] or [0]
+    for at, token in enumerate(tokens):
+        yield Token("within", token.name, token.block) if token.text is None and told[0] < at < told[-1] else token
+
+
+def _count_words(text: str) -> int:
+    return len((text if text.isascii() else _UNSPACED_CHARACTER.sub(" x ", text)).split())
 
 
 def _story(article: Element, elements: Sequence[Element], settings: dict[Element, str]) -> range:
@@ -101,7 +131,7 @@ def _story(article: Element, elements: Sequence[Element], settings: dict[Element
 
 
 def _settings(
-    page: Page, elements: Sequence[Element], sizes: Sequence[int], story: range = range(0)
+    page: Page, elements: Sequence[Element], wrappers: Collection[Element], story: range = range(0)
 ) -> dict[Element, str]:
     """Each element's setting, which is inherited, or ``unseen``."""
     settings, in_article = {page.layout.root: "plain"}, set()
@@ -116,12 +146,12 @@ def _settings(
             setting = "unseen"
         elif setting in ("furniture", "unseen"):
             pass
-        elif _is_furniture(name, source, element in in_article) and not _wraps_page(page, element, sizes):
+        elif _is_furniture(name, source, element in in_article) and element not in wrappers:
             setting = "furniture"
         elif setting != "suspect":
             words = _furniture_words(element, element in in_article) if "=" in source else []
             is_section = words and element.start in story and _names_a_topic(page, element, words)
-            if words and not is_section and not _wraps_page(page, element, sizes):
+            if words and not is_section and element not in wrappers:
                 setting = "suspect"
             elif name == "a" and element.parent.tag.name != "h1":
                 setting = "link"
@@ -141,7 +171,8 @@ def _furniture_words(element: Element, in_article: bool) -> list[str]:
     tag = element.tag
     if tag.name in ("html", "body", "main"):
         return []
-    names = _WORD_BREAK.sub(" ", " ".join((tag.identifier or "", *tag.classes))).lower()
+    hyphenated = (_WORD_BREAK.sub("-", name).lower() for name in (tag.identifier or "", *tag.classes))
+    names = " ".join(_MODIFIER.sub("", name) for name in hyphenated)
     return [match[0] for match in _FURNITURE_NAME.finditer(names)] + ([] if in_article else _HEADER_NAME.findall(names))
 
 
@@ -160,38 +191,50 @@ def _names_a_topic(page: Page, element: Element, words: Sequence[str]) -> bool:
     return bool(heading and is_anchor and len(anchor) > 1 and anchor == _NAME_WORD.findall(page.text(heading).lower()))
 
 
-def _wraps_page(page: Page, element: Element, sizes: Sequence[int]) -> bool:
-    """Whether an element holds the article whatever it is called, as a page-wide form or ``with-sidebar`` does."""
-    share = (sizes[element.end] - sizes[element.start]) / (sizes[-1] or 1)
-    if share > 0.9 and element.tag.name in ("div", "form") and _count(page, element, "h2"):
-        return True
-    return (share > 0.5 or element.tag.name == "article") and all(_count(page, element, name) for name in ("h1", "p"))
-
-
-def _count(page: Page, element: Element, name: str) -> int:
-    """How many elements of a name an element holds."""
-    found, start = page.layout.select(name, page.layout.root), attrgetter("start")
-    return bisect_left(found, element.end, key=start) - bisect_right(found, element.start, key=start)
-
-
-def _marked_article(page: Page, settings: dict[Element, str], sizes: Sequence[int]) -> Element | None:
-    """The largest ``article``, or else ``main``, unless it is a mere teaser: small and without the headline."""
-    for name in ("article", "main"):
-        marked = [element for element in page.layout.select(name, page.layout.root) if settings[element] == "plain"]
-        if largest := max(marked, key=lambda element: sizes[element.end] - sizes[element.start], default=None):
-            if 4 * (sizes[largest.end] - sizes[largest.start]) >= sizes[-1] or _count(page, largest, "h1"):
-                return largest
-    return None
-
-
-def _around_headline(page: Page, settings: dict[Element, str], sizes: Sequence[int]) -> Element | None:
-    """The smallest element around a page's only headline that also has three paragraphs or a third of the text."""
-    headlines = [element for element in page.layout.select("h1", page.layout.root) if settings[element] == "plain"]
-    around = headlines[0].parent if len(headlines) == 1 else page.layout.root
-    while around.parent:
-        beside = sizes[around.end] - sizes[headlines[0].end]
-        is_whole = around.tag.name not in ("header", "section")
-        if is_whole and (3 * beside >= sizes[-1] or _count(page, around, "p") >= 3):
-            return around
-        around = around.parent
-    return None
+def _wrappers(page: Page, size: dict[Element, int]) -> set[Element]:
+    """The elements that hold the story, whatever they are called.
+
+    These are an ``article`` with a headline and all around it, all that holds both a headline and the longest
+    paragraph, and a form around that paragraph and a subheading, as some sites put around every page.
+    """
+    around_paragraphs = _around(paragraphs := _named(page, "p"))
+    around_longest = _around(sorted(paragraphs, key=size.get)[-1:])
+    around_headlines = _around(_named(page, "h1"))
+    articles = {element for element in around_headlines & around_paragraphs if element.tag.name == "article"}
+    forms = {element for element in _around(_named(page, "h2")) if element.tag.name == "form"}
+    return articles | _around(articles) | around_longest & (forms if articles else forms | around_headlines)
+
+
+def _seeming_article(page: Page, settings: dict[Element, str], size: dict[Element, int]) -> Element | None:
+    """An ``article`` with a headline, or else the largest one unless it is a mere teaser, or else ``main``.
+
+    Where the markup names none, it is the least element with the page's only headline and its longest paragraph. A
+    teaser lies outside that element and is shorter.
+    """
+
+    def plain(name: str) -> list[Element]:
+        return [element for element in _named(page, name) if settings[element] == "plain"]
+
+    around_headlines = _around(headlines := plain("h1"))
+    candidates = plain("article") or plain("main")
+    marked = max(candidates, key=lambda element: (element in around_headlines, size[element]), default=None)
+    if marked in around_headlines or len(headlines) != 1:
+        return marked
+    with_both = around_headlines & _around(sorted(plain("p"), key=size.get)[-1:])
+    whole = [element for element in with_both if element.tag.name not in ("body", "header", "html", "section")]
+    unmarked = max(whole, key=attrgetter("start"), default=None)
+    is_teaser = marked and unmarked and unmarked not in _around([marked]) and size[marked] < size[unmarked]
+    return unmarked if is_teaser or not marked else marked
+
+
+def _named(page: Page, name: str) -> list[Element]:
+    return page.layout.select(name, page.layout.root)
+
+
+def _around(elements: Collection[Element]) -> set[Element]:
+    """All elements that enclose any of these."""
+    found = set()
+    for element in elements:
+        while (element := element.parent).parent and element not in found:
+            found.add(element)
+    return found

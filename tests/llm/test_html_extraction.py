@@ -27,6 +27,16 @@ LAYOUTS = {
     "bare": """<form><table><tr><td><div>Log in now</div>{menu}<td><div><h1>{0}</h1><p>{1}<p>{2}</div></table>
         <div><div>{menu}</div></div><div hidden>{noise}</div><div>All rights reserved</div></form>""",
 }
+BODY, CHINESE = prose(200, 7), [f"这是第{number}段，它的文字之间没有空格。" for number in "一二三四五六"]
+# What an article holds, and the blocks that it gives.
+ARTICLES = {
+    f'<h1>A title</h1><div class="entry-content has-share-buttons"><p>{BODY}</div>': ["A title", BODY],
+    f"<p>{BODY}<p>See <a>five words are linked here</a><p>{BODY}": [BODY, "See five words are linked here", BODY],
+    f"<p>{BODY}<p><a href=x>All linked</a></p>{MENU}<p>{BODY}": [BODY, "All linked", BODY],
+    f"<h1>A title</h1><div><div><div><p>{BODY}</div></div></div>": ["A title", BODY],
+    f"<p>{BODY}</p><div class=ad>Buy this now</div><p>The end.": [BODY, "The end."],
+    "".join(f"<div>{paragraph}</div>" for paragraph in CHINESE): CHINESE,
+}
 OPAQUE = "<div class=q1>{noise}</div><div class=q2><h2>{0}</h2><p>{1}<p>{2}</div><div class=q3>{noise}</div>"
 
 
@@ -45,6 +55,10 @@ def test_the_scan_finds_the_best_region(scores):
     assert sum(scores[extraction.best_subsequence(scores)]) == max(totals)
 
 
+def test_of_equally_good_regions_the_first_wins():
+    assert extraction.best_subsequence([-1, 2, 1, -9, 3, 0]) == slice(1, 3)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_default_weights_find_the_article_of_common_layouts(layout):
     html, text = page(LAYOUTS[layout], 1)
@@ -66,6 +80,24 @@ def test_every_part_of_a_story_is_kept(story):
     assert extract(html) == text
 
 
+@pytest.mark.parametrize("comments", [0, 8, 12, 500])
+@pytest.mark.parametrize("headline", ["", "<h1>A title</h1>"])
+def test_no_number_of_comments_displaces_a_short_article(headline, comments):
+    html = f"<body><article>{headline}<p>{prose(40, 1)}</article><div>{f'<p>{prose(60, 2)}' * comments}</div>"
+    assert extract(html) == ("A title\n" if headline else "") + prose(40, 1)
+
+
+def test_a_teaser_does_not_displace_an_unmarked_story():
+    html, text = page("<div><h1>{0}</h1><p>{1}<p>{2}</div><div><article><h2>Next</h2><p>{noise}</article></div>", 1)
+    assert extract(html) == text
+
+
+def test_only_the_scan_tells_the_story_from_stray_text_of_the_same_kind():
+    layout = "<div><div><p>Log in now</div></div><div><p>{0}<p>{1}<p>{2}</div><div><div><p>All rights reserved</div>"
+    html, text = page(layout, 1)
+    assert extract(html) == text
+
+
 def test_an_id_that_repeats_its_heading_does_not_mark_furniture():
     html = f"<article><p>{prose(50, 1)}<div id=market-share><h2>Market share</h2><p>{prose(40, 2)}</div></article>"
     assert extract(html) == f"{prose(50, 1)}\nMarket share\n{prose(40, 2)}"
@@ -101,6 +133,7 @@ def test_labelled_pages_teach_a_layout_whose_names_mean_nothing(table_of):
 def test_weights_from_marked_pages_serve_the_unmarked_and_the_odd_ones(pages_of):
     cases = [page(layout, seed) for layout in LAYOUTS.values() for seed in range(10)]
     cases += [(None, ""), ("", ""), (f"<nav>{prose(50, 1)}</nav>", ""), ("no tags", "no tags")]
+    cases += [(f"<nav>{MENU}</nav><article>{inner}</article>", "\n".join(blocks)) for inner, blocks in ARTICLES.items()]
     cases += [("<header><h1>The name of the site</h1></header>", "")]
     cases += [("<div>" * 5_000 + "<p>a b" * 20_000, "\n".join(["a b"] * 20_000))]
     pages = pages_of([html for html, _ in cases])
