@@ -4,34 +4,36 @@ A document and a benchmark item are compared if they share a seed, a short run o
 are then marked as tiles, each token at most once, until only runs shorter than a seed are left. The share of the
 item under tiles does not depend on their order, so a passage with shuffled or interrupted sentences is found too.
 
-The seeds are joined as a broadcast hash join, so the corpus is never shuffled. A benchmark above a measured size
-is taken in blocks, with a scan of the corpus for each.
+The corpus is scanned once, whatever the size of the benchmark. Only the hashes of those seeds that pass a Bloom filter
+leave the scan, to be joined with the items' seeds. Wording that many items share is left out of that join as far as
+it cannot make a leak by itself, so a common phrase does not pair every document with every item.
 """
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import repeat
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from boutframe.llm.arrays import batch_of, ranges, rows_of
-from boutframe.llm.corpus import document_texts, spread, store
+from boutframe.llm.arrays import batch_of, rows_of, run_starts
+from boutframe.llm.corpus import attach, document_texts, spread, store
 from boutframe.llm.scripts import UNSPACED
+from boutframe.operators.joins import lookup
 from boutframe.operators.mapping import flat_map_rows
+from boutframe.scratch import releases_steps
 
 _TOKEN = re.compile(r"\w+")
 _UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
-_FILTER_BITS = 24
-_TILE = pa.struct(dict.fromkeys(("doc_token", "item_token", "tokens"), pa.int32()))
-_MATCH = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
+_HIT = pa.schema({"doc_id": pa.int64(), "seed": pa.int64(), "doc_places": pa.list_(pa.int32())})
+_MATCH = "coverage double, tiles array<struct<doc_token int, item_token int, tokens int>>"
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -47,8 +49,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "coverage")
 
 
+@releases_steps
 def leaked_items(
-    docs: DataFrame, benchmark: DataFrame, seed_tokens: int = 4, min_coverage: float = 0.5, block_bytes: int = 8_000_000
+    docs: DataFrame, benchmark: DataFrame, seed_tokens: int = 4, min_coverage: float = 0.5, filter_bytes: int = 16 << 20
 ) -> DataFrame:
     """``(doc_id, item_id, coverage, tiles)`` wherever tiles cover at least ``min_coverage`` of an item's tokens.
 
@@ -57,18 +60,27 @@ def leaked_items(
     words are no evidence; :func:`unmatchable_items` lists those items.
 
     Equal benchmark rows count once, and an empty table on either side gives no rows. Null ids, repeated ids and other
-    columns of ``docs`` are treated as :func:`~boutframe.llm.corpus.document_texts` says. ``block_bytes`` changes the
-    plan only.
+    columns of ``docs`` are treated as :func:`~boutframe.llm.corpus.document_texts` says. ``filter_bytes`` bounds the
+    Bloom filter, and changes the plan only.
     """
-    texts = spread(document_texts(docs))
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
-    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    matches = []
-    for block in range(blocks):
-        index = SeedIndex.of(list(dict.fromkeys(items.where(block_of_item == block).collect())), seed_tokens)
-        matches.append(_match_block(texts, index, min_coverage))
-    return reduce(DataFrame.union, matches)
+    items = store(_hashed_items(benchmark, seed_tokens))
+    seeds = store(items.select("item", F.posexplode("seeds").alias("place", "seed")))
+    hits = _seed_hits(spread(document_texts(docs)), seeds, seed_tokens, filter_bytes)
+
+    probed = attach(hits.select("doc_id", "seed"), store(_probes(seeds, seed_tokens, min_coverage)), "seed")
+    reached = probed.groupBy("doc_id", "item", "lacking").agg(F.sum("reach").alias("reach"))
+    first_places = store(seeds.groupBy("item", "seed").agg(F.min("place").alias("place")))
+    common = attach(reached.where("reach >= lacking"), first_places, "item").join(hits, ["doc_id", "seed"])
+    pairs = common.groupBy("doc_id", "item").agg(F.collect_list(F.struct("place", "doc_places")).alias("common"))
+
+    def tile(item: list[int], item_places: list[int], doc_places: list[list[int]]) -> Iterator[tuple]:
+        tiles = _tiles_from_seeds(np.array(item).view(np.uint64), item_places, doc_places, seed_tokens)
+        if (coverage := sum(tile.tokens for tile in tiles) / len(item)) >= min_coverage:
+            yield coverage, tiles
+
+    compared = attach(pairs, items.drop("seeds"), "item", size="1 + size(tokens)")
+    matches = flat_map_rows(compared, tile, ["tokens", "common.place", "common.doc_places"], _MATCH)
+    return store(matches.select("doc_id", "item_id", "coverage", "tiles"))
 
 
 def unmatchable_items(benchmark: DataFrame, seed_tokens: int = 4) -> DataFrame:
@@ -78,6 +90,69 @@ def unmatchable_items(benchmark: DataFrame, seed_tokens: int = 4) -> DataFrame:
     return counted.where(F.col("tokens") < seed_tokens)
 
 
+def _hashed_items(benchmark: DataFrame, seed_tokens: int) -> DataFrame:
+    """``(item_id, item, tokens, seeds)``, where ``item`` numbers the distinct rows."""
+
+    def hashed(text: str) -> Iterator[tuple]:
+        tokens = _token_hashes(text)
+        yield tokens.view(np.int64), RunningHash(tokens).windows(seed_tokens).view(np.int64)
+
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
+    numbered = items.distinct().withColumn("item", F.monotonically_increasing_id())
+    return flat_map_rows(numbered, hashed, ["text"], "tokens array<long>, seeds array<long>").drop("text")
+
+
+def _probes(seeds: DataFrame, seed_tokens: int, min_coverage: float) -> DataFrame:
+    """``(item, seed, reach, lacking)`` for each item's seeds but the commonest, as many as cover too little of it.
+
+    A leak must cover the tokens that are then ``lacking`` with the other seeds, each of which can ``reach`` so many.
+    """
+
+    def rarer_seeds(in_order: list[int], uses: list[int]) -> Iterator[tuple]:
+        padded = np.pad(uses, seed_tokens - 1)
+        by_token = np.lib.stride_tricks.sliding_window_view(padded, seed_tokens).max(axis=1)
+        needed = max(1, int(min(min_coverage, 1) * len(by_token)))
+        most_uses = np.sort(by_token)[-needed]
+        kept, counts = np.unique(np.array(in_order)[np.array(uses) <= most_uses], return_counts=True)
+        lacking = needed - np.count_nonzero(by_token > most_uses)
+        return ((seed, count * seed_tokens, lacking) for seed, count in zip(kept, counts, strict=True))
+
+    counted = lookup(seeds, seeds.groupBy("seed").agg(F.count("*").alias("uses")), "seed")
+    by_item = counted.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("place", "seed", "uses"))).alias("all"))
+    probes = flat_map_rows(by_item, rarer_seeds, ["all.seed", "all.uses"], "seed long, reach long, lacking long")
+    return probes.drop("all")
+
+
+def _seed_hits(texts: DataFrame, seeds: DataFrame, seed_tokens: int, filter_bytes: int) -> DataFrame:
+    """``(doc_id, seed, doc_places)``, stored, for the documents' seeds that a Bloom filter of these lets through.
+
+    A seed sets three bits in one word of the filter, so Spark can build it with an aggregate.
+    """
+    words = max(1, min(2 * seeds.count(), filter_bytes // 8))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12))
+    filled = seeds.groupBy(F.shiftrightunsigned("seed", 18) % words).agg(F.expr(f"bit_or({bits})")).toArrow()
+    bloom_filter = np.zeros(words, np.int64)
+    bloom_filter[filled[0].to_numpy()] = filled[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bloom_filter.view(np.uint64))
+
+    def hits_of(doc_id: int, text: str) -> Iterator[tuple]:
+        hashes = RunningHash(_token_hashes(text)).windows(seed_tokens)
+        word = shared.value[(hashes >> 18) % words]
+        places = np.flatnonzero(word >> (hashes & 63) & word >> (hashes >> 6 & 63) & word >> (hashes >> 12 & 63) & 1)
+        if len(places):
+            places = places[np.argsort(hashes[places], kind="stable")]
+            for of_seed in np.split(places, run_starts(hashes[places])[1:]):
+                yield doc_id, hashes.view(np.int64)[of_seed[0]], of_seed.tolist()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch_of([hit for row in rows_of(batch, "doc_id", "text") for hit in hits_of(*row)], _HIT)
+
+    hits = store(texts.mapInArrow(scan, from_arrow_schema(_HIT)))
+    shared.unpersist()
+    return hits
+
+
 class Tile(NamedTuple):
     """A run of tokens that a document and an item have in common, and where it starts in each."""
 
@@ -86,55 +161,6 @@ class Tile(NamedTuple):
     tokens: int
 
 
-class SeedIndex(NamedTuple):
-    """The items of one block as a single run of token numbers, and the place of every seed, in order of hash."""
-
-    seed_tokens: int
-    vocabulary: dict[str, int]
-    item_ids: list[int | None]
-    item_starts: np.ndarray
-    tokens: np.ndarray
-    seed_hashes: np.ndarray
-    seed_places: np.ndarray
-    hash_filter: np.ndarray
-
-    @classmethod
-    def of(cls, items: Sequence[tuple[int | None, str]], seed_tokens: int) -> Self:
-        vocabulary: dict[str, int] = {}
-        numbered = [[vocabulary.setdefault(word, len(vocabulary) + 1) for word in _words(text)] for _, text in items]
-        sizes = np.array([len(item) for item in numbered], np.int64)
-        starts = np.append(0, np.cumsum(sizes))
-        tokens = np.array([token for item in numbered for token in item], np.uint64)
-        places = ranges(starts[:-1], np.maximum(sizes - seed_tokens + 1, 0))
-        hashes = RunningHash(tokens).windows(seed_tokens)[places]
-        order = np.argsort(hashes)
-        hash_filter = np.zeros(1 << _FILTER_BITS, bool)
-        hash_filter[hashes >> (64 - _FILTER_BITS)] = True
-        item_ids = [item_id for item_id, _ in items]
-        return cls(seed_tokens, vocabulary, item_ids, starts, tokens, hashes[order], places[order], hash_filter)
-
-    def leaks(self, text: str, min_coverage: float) -> Iterator[tuple[int | None, float, list[Tile]]]:
-        """The id, coverage and tiles of each item that the text covers well enough."""
-        tokens = np.fromiter(map(self.vocabulary.get, _words(text), repeat(0)), np.uint64)
-        for item in self._candidates(tokens, min_coverage):
-            item_tokens = self.tokens[self.item_starts[item] : self.item_starts[item + 1]]
-            tiles = greedy_tiles(tokens, item_tokens, self.seed_tokens)
-            if (coverage := sum(tile.tokens for tile in tiles) / len(item_tokens)) >= min_coverage:
-                yield self.item_ids[item], coverage, tiles
-
-    def _candidates(self, tokens: np.ndarray, min_coverage: float) -> Sequence[int]:
-        """The items that lie far enough under shared seeds. Tiles consist of seeds, so they cannot cover more."""
-        hashes = RunningHash(tokens).windows(self.seed_tokens)
-        hashes = hashes[self.hash_filter[hashes >> (64 - _FILTER_BITS)]]
-        if not len(hashes):
-            return []
-        hashes = np.unique(hashes)
-        first, last = (np.searchsorted(self.seed_hashes, hashes, side) for side in ("left", "right"))
-        covered = np.unique(self.seed_places[ranges(first, last - first)][:, None] + np.arange(self.seed_tokens))
-        items, counts = np.unique(np.searchsorted(self.item_starts, covered, "right") - 1, return_counts=True)
-        return items[counts / (self.item_starts[items + 1] - self.item_starts[items]) >= min_coverage].tolist()
-
-
 class RunningHash:
     """Karp-Rabin hashes modulo 2**64. Running sums give the hash of any window in constant time."""
 
@@ -150,55 +176,66 @@ class RunningHash:
 def greedy_tiles(doc: np.ndarray, item: np.ndarray, min_tokens: int) -> list[Tile]:
     """Mark common runs of at least ``min_tokens``, longest first, so that no token lies under two tiles.
 
-    Of equally long runs, the one that starts first in the item wins, and then first in the document.
+    Of equally long runs, the one that starts first in the item wins, and then first in the document. A pass
+    finds the greatest length by bisection and marks all tiles of that length.
     """
     hashes = RunningHash(doc), RunningHash(item)
     free = np.ones(len(doc), bool), np.ones(len(item), bool)
 
-    def first_match(length: int) -> Tile | None:
-        doc_places, item_places = (_free_windows(is_free, length) for is_free in free)
+    def matches(length: int) -> Iterator[Tile]:
+        """The free runs of one length, in order. No marked tile is shorter, so a run is free if its ends are."""
+        doc_places, item_places = (_free_windows(side, length) for side in free)
         doc_hashes, item_hashes = hashes[0].windows(length)[doc_places], hashes[1].windows(length)[item_places]
+        waiting = defaultdict(deque)
+        for at in np.flatnonzero(np.isin(doc_hashes, item_hashes)):
+            waiting[doc_hashes[at]].append(int(doc_places[at]))
         for at in np.flatnonzero(np.isin(item_hashes, doc_hashes)):
-            in_item = item_places[at]
-            for in_doc in doc_places[doc_hashes == item_hashes[at]]:
-                if np.array_equal(doc[in_doc : in_doc + length], item[in_item : in_item + length]):
-                    return Tile(int(in_doc), int(in_item), length)
-        return None
+            in_item, queue = int(item_places[at]), waiting[item_hashes[at]]
+            while queue and not is_free(0, queue[0], length):
+                queue.popleft()
+            run = item[in_item : in_item + length]
+            equal = (place for place in queue if is_free(0, place, length) and (doc[place:][:length] == run).all())
+            if is_free(1, in_item, length) and (in_doc := next(equal, None)) is not None:
+                yield Tile(in_doc, in_item, length)
+
+    def is_free(side: int, start: int, length: int) -> bool:
+        return free[side][start] and free[side][start + length - 1]
 
     tiles, too_long = [], min(len(doc), len(item)) + 1
-    while tile := first_match(min_tokens):
-        while tile.tokens + 1 < too_long:
-            length = (tile.tokens + too_long) // 2
-            if longer := first_match(length):
-                tile = longer
-            else:
-                too_long = length
-        free[0][tile.doc_token : tile.doc_token + tile.tokens] = False
-        free[1][tile.item_token : tile.item_token + tile.tokens] = False
-        tiles.append(tile)
+    while any(matches(longest := min_tokens)):
+        while longest + 1 < too_long:
+            length = (longest + too_long) // 2
+            longest, too_long = (length, too_long) if any(matches(length)) else (longest, length)
+        for tile in matches(too_long := longest):
+            free[0][tile.doc_token : tile.doc_token + tile.tokens] = False
+            free[1][tile.item_token : tile.item_token + tile.tokens] = False
+            tiles.append(tile)
     return tiles
 
 
+def _tiles_from_seeds(
+    item: np.ndarray, item_places: Sequence[int], doc_places: Sequence[Sequence[int]], seed_tokens: int
+) -> list[Tile]:
+    """Tiles consist of shared seeds, so the document is rebuilt from those alone, with one blank for each gap."""
+    within = np.arange(seed_tokens)
+    in_item = np.repeat(item_places, list(map(len, doc_places)))[:, None] + within
+    places, first = np.unique(np.concatenate(doc_places)[:, None] + within, return_index=True)
+    closed_up = np.cumsum(np.minimum(np.diff(places, prepend=places[0]), 2))
+    doc = np.zeros(closed_up[-1] + 1, np.uint64)
+    doc[closed_up] = item[in_item.ravel()[first]]
+    tiles = greedy_tiles(doc, item, seed_tokens)
+    return [tile._replace(doc_token=int(places[np.searchsorted(closed_up, tile.doc_token)])) for tile in tiles]
+
+
 def _free_windows(is_free: np.ndarray, length: int) -> np.ndarray:
     counts = np.cumulative_sum(is_free, include_initial=True)
     return np.flatnonzero(counts[length:] - counts[:-length] == length)
 
 
+def _token_hashes(text: str) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, " ".join(_words(text)).encode().split()), np.uint64)
+
+
 def _words(text: str) -> list[str]:
     spaced = text if text.isascii() else _UNSPACED_CHARACTER.sub(r" \g<0> ", text)
     return _TOKEN.findall(spaced.casefold())
-
-
-def _match_block(texts: DataFrame, index: SeedIndex, min_coverage: float) -> DataFrame:
-    fields = texts.sparkSession.sparkContext.broadcast(tuple(index))
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = SeedIndex(*fields.value)
-        for batch in batches:
-            rows = rows_of(batch, "doc_id", "text")
-            leaks = [(doc_id, *leak) for doc_id, text in rows for leak in seeds.leaks(text, min_coverage)]
-            yield batch_of(leaks, _MATCH)
-
-    matches = store(texts.mapInArrow(match, from_arrow_schema(_MATCH)))
-    fields.unpersist()
-    return matches

@@ -1,12 +1,16 @@
 """Tiling against a search of all runs, and leaks that are planted in several ways."""
 
+import random
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boutframe.llm.decontamination import SeedIndex, flag_contaminated, greedy_tiles, unmatchable_items
+from boutframe.llm import decontamination
+from boutframe.llm.decontamination import flag_contaminated, greedy_tiles, leaked_items, unmatchable_items
 from tests.helpers import values
 from tests.llm.made_up_text import prose, words
 
@@ -31,13 +35,14 @@ def test_tiles_are_the_longest_runs_that_do_not_overlap(doc, item, min_tokens):
     assert found == tiles_by_trying_everything(doc, item, min_tokens)
 
 
-@settings(deadline=None)
-@given(TOKENS, st.lists(TOKENS, max_size=4))
-def test_seeds_lose_no_item_that_tiles_would_cover(doc, items):
-    index = SeedIndex.of([(at, " ".join(map(str, item))) for at, item in enumerate(items)], 3)
-    covered = [sum(tile[2] for tile in tiles_by_trying_everything(doc, item, 3)) for item in items]
-    expected = [at for at, item in enumerate(items) if item and 2 * covered[at] >= len(item)]
-    assert [item_id for item_id, _, _ in index.leaks(" ".join(map(str, doc)), 0.5)] == expected
+def test_tiling_time_grows_about_linearly():
+    def seconds(tokens):
+        item = np.arange(1, tokens + 1, dtype=np.uint64)
+        doc, start = item.reshape(-1, 4)[::-1].ravel(), time.process_time()
+        assert len(greedy_tiles(doc, item, 4)) == tokens // 4
+        return time.process_time() - start
+
+    assert seconds(64_000) < 64 * seconds(4_000)  # starting afresh for each tile takes 256 times as long
 
 
 @pytest.fixture
@@ -45,15 +50,42 @@ def benchmark_of(table_of):
     return lambda rows: table_of(rows, item_id=pa.int64(), text=pa.string()).selectExpr("*", "7 AS doc_id")
 
 
-@pytest.mark.parametrize("block_bytes", [500, 1_000_000])
-def test_reordered_and_reformatted_passages_are_caught_and_clean_documents_are_not(docs_of, benchmark_of, block_bytes):
+def test_the_seed_join_gives_the_tiles_of_comparing_all_pairs_even_with_a_full_filter(docs_of, benchmark_of):
+    chance = random.Random(0)
+    docs, items = ([chance.choices("abcd", k=chance.randint(0, 25)) for _ in range(40)] for _ in range(2))
+    expected = [
+        (doc_id, item_id, tiles)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if (tiles := tiles_by_trying_everything(doc, item, 3)) and 2 * sum(tile[2] for tile in tiles) >= len(item)
+    ]
+    tables = docs_of(list(map(" ".join, docs))), benchmark_of(list(enumerate(map(" ".join, items))))
+    found = leaked_items(*tables, seed_tokens=3, filter_bytes=8).select("doc_id", "item_id", "tiles")
+    assert len(expected) > 100 and sorted(found.collect()) == expected
+
+
+def test_wording_that_all_items_share_pairs_no_document_with_them(docs_of, benchmark_of, monkeypatch):
+    template, probes, make_probes = prose(15, 0), [], decontamination._probes
+
+    def watched(*arguments):
+        probes.extend((made := make_probes(*arguments)).collect())
+        return made
+
+    monkeypatch.setattr(decontamination, "_probes", watched)
+    benchmark = benchmark_of([(item_id, f"{template} {prose(20, item_id)}") for item_id in range(1, 30)])
+    leaks = leaked_items(docs_of([template, f"{prose(5, 7)} and {template}"]), benchmark)
+    assert values(leaks, "doc_id", "item_id", "coverage") == [(1, 7, 20 / 35)]
+    assert len({probe.seed for probe in probes}) == len(probes)
+
+
+def test_reordered_and_reformatted_passages_are_caught_and_clean_documents_are_not(docs_of, benchmark_of):
     item = words(40, 1)
     shuffled = f". {prose(9, 5)}\n".join(" ".join(item[at : at + 8]) for at in (24, 0, 32, 16, 8))
     leaking = [f"{prose(100_000, 2)} {' '.join(item)}", shuffled, "!! ".join(item).upper(), " ".join(item[:20])]
     clean = [" ".join(item[:19] * 3), " ".join(reversed(item)), prose(500, 3), "too short", "", None]
     items = [(item_id, " ".join(item)) for item_id in (9, 5, 5)]
     benchmark = benchmark_of([*items, (6, None), (7, "too short"), (None, "")])
-    flags = flag_contaminated(docs_of(leaking + clean), benchmark, block_bytes=block_bytes)
+    flags = flag_contaminated(docs_of(leaking + clean), benchmark)
     expected = [(at, True, 2, 5, coverage) for at, coverage in enumerate([1, 1, 1, 0.5])]
     expected += [(at, False, 0, None, 0) for at in range(4, 10)]
     assert values(flags, "doc_id", "contaminated", "n_items", "item_id", "coverage") == expected
