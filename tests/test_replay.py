@@ -41,7 +41,8 @@ def stored(spark, folders):
 def test_each_week_sees_the_pages_of_its_time_and_a_second_replay_adds_nothing(spark, folders, tmp_path):
     untouched = file_listing(tmp_path / "in")
     added = values(replay_weekly_runs(spark, *folders), "run_date", "card_pos", "cards")
-    assert added == [(date(2025, 1, 5), 1, "early"), (date(2025, 1, 26), 1, "withdrawn"), (date(2025, 1, 26), 2, "slow")]
+    first, _, third, _ = ATTEMPTS
+    assert added == [(first, 1, "early"), (third, 1, "withdrawn"), (third, 2, "slow")]
     assert replay_weekly_runs(spark, *folders).isEmpty()
     assert stored(spark, folders) == (BATCHES, LINES) and file_listing(tmp_path / "in") == untouched
 
