@@ -12,15 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutframe.functions.text import squish, trim
+from boutframe.functions.tables import TOO_LARGE, WRITTEN_ROWS, expand_table
+from boutframe.functions.text import squish
 from boutframe.operators.html import explode_numbered
 from boutframe.operators.mapping import safe_map_rows, safely
-from boutframe.operators.markup import MAX_TABLE_CELLS, PageReader, decode_references, selector_steps
+from boutframe.operators.markup import PageReader, decode_references, selector_steps
 
 # A page has a place for each tag, with the element that the tag starts, if any, and the text that follows it.
 _ELEMENT = "struct<name string, id string, classes array<string>, href string, first boolean, start int, end int>"
 _OUTLINE = f"struct<elements array<{_ELEMENT}>, texts array<string>>"
-_WRITTEN_TABLE = "table_no int, rows array<array<struct<name string, text string, colspan int>>>"
+_WRITTEN_TABLE = f"table_no int, rows {WRITTEN_ROWS.simpleString()}"
 
 
 class TableRows(NamedTuple):
@@ -32,7 +33,7 @@ class TableRows(NamedTuple):
 
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the page's ``elements`` and ``texts``, which are null for no page or after an ``error``."""
-    outlined = pages.withColumn("html", safely(partial(_outline, PageReader()), ["html"], _OUTLINE))
+    outlined = pages.withColumn("html", safely(partial(_outline, PageReader()), [F.make_valid_utf8("html")], _OUTLINE))
     return outlined.select("*", "html.result.elements", "html.result.texts", "html.error").drop("html")
 
 
@@ -69,30 +70,13 @@ def written_tables(pages: DataFrame) -> DataFrame:
     return safe_map_rows(pages, partial(_tables, PageReader()), ["html"], _WRITTEN_TABLE).drop("html")
 
 
-def table_rows(written: DataFrame, max_cells: int = MAX_TABLE_CELLS) -> TableRows:
-    """Expand :func:`written_tables`: a trimmed cell for each column that it spans, and nulls up to the table's width.
-
-    One ``colspan`` can ask for more cells than any memory holds. A table above ``max_cells`` is therefore rejected.
-    It is never shortened, and the other tables of its page are not affected.
-    """
-
-    def length(cells: Column) -> Column:
-        return F.aggregate(cells["colspan"], F.lit(0).cast("bigint"), lambda total, span: total + span)
-
-    sizes = {
-        "width": F.zeroifnull(F.array_max(F.transform("rows", length))),
-        "rows": F.filter("rows", lambda cells: F.array_contains(cells["name"], "td")),
-    }
-    too_large = F.when(F.col("width").cast("double") * F.size("rows") > max_cells, f"more than {max_cells:,} cells")
-    tables = written.withColumns(sizes).withColumn("error", F.coalesce("error", too_large))
+def table_rows(written: DataFrame) -> TableRows:
+    """Expand and number the rows of :func:`written_tables`. A table that is too large costs no other of its page."""
+    tables = written.withColumn("rows", expand_table(F.col("rows"))["rows"])
     kept = written.drop("rows", "error").columns
-
-    spanned = F.flatten(F.transform("cells", lambda cell: F.array_repeat(trim(cell["text"]), cell["colspan"])))
-    padding = F.array_repeat(F.lit(None).cast("string"), (F.col("width") - length(F.col("cells"))).cast("int"))
-    rows = explode_numbered(tables.where(F.isnull("error")), "rows", "row_pos", "cells")
     return TableRows(
-        rows.select(*kept, "row_pos", F.concat(spanned, padding).alias("cells")),
-        tables.where(F.isnotnull("error")).select(*kept, "error"),
+        explode_numbered(tables, "rows", "row_pos", "cells").select(*kept, "row_pos", "cells"),
+        tables.where(F.isnull("rows")).select(*kept, F.coalesce("error", F.lit(TOO_LARGE)).alias("error")),
     )
 
 
@@ -139,6 +123,4 @@ def _outline(reader: PageReader, source: str | None) -> tuple[list, list[str]] |
 
 def _tables(reader: PageReader, source: str | None) -> Iterator[tuple[int, list]]:
     page = reader.read(source or "")
-    for number, table in enumerate(page.layout.select("table", page.layout.root), 1):
-        rows = page.layout.rows(table)
-        yield number, [[(cell.tag.name, page.text(cell), cell.tag.colspan) for cell in cells] for cells in rows]
+    return enumerate(map(page.cells, page.layout.select("table", page.layout.root)), 1)

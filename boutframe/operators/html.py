@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from boutframe.functions.text import WHITE_SPACE
+from boutframe.functions.tables import TOO_LARGE, WRITTEN_ROWS, expand_table
 from boutframe.operators.mapping import FAILURES, describe
 from boutframe.operators.markup import Element, Page, PageReader, selector_steps
 
 _TEXTS = ArrayType(StringType())
 _LINKS = ArrayType(StructType().add("text", "string").add("href", "string"))
-_TABLE = StructType().add("width", "integer").add("rows", ArrayType(_TEXTS))
+_TABLE = StructType().add("written_rows", WRITTEN_ROWS)
 
 Extractor = Callable[..., DataFrame]
 """:func:`extract`, or a variant of it that also chooses among the pages."""
@@ -67,16 +67,11 @@ def table(number: int) -> Part:
 
     def read(page: Page, scope: Element) -> tuple | None:
         found = ([scope] if scope.tag.name == "table" else []) + page.layout.select("table", scope)
-        return _read_table(page, found[number - 1]) if len(found) >= number else None
+        return (page.cells(found[number - 1]),) if len(found) >= number else None
 
     return Part(_TABLE, read)
 
 
-def _read_table(page: Page, element: Element) -> tuple[int, list[list[str | None]]]:
-    width, rows = page.layout.grid(element)
-    return width, [[cell and page.text(cell).strip(WHITE_SPACE) for cell in cells] for cells in rows]
-
-
 def _read_part(page: Page, part: Part) -> Any:
     scope = page.layout.root
     for selector in part.containers:
@@ -118,7 +113,12 @@ def extract(pages: DataFrame, **parts: Part) -> DataFrame:
                 columns.append(pa.array([row[place] for row in values], to_arrow_type(field.dataType)))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return pages.mapInArrow(read_batches, schema)
+    extracted = pages.mapInArrow(read_batches, schema)
+    for name in (name for name, part in parts.items() if part.data_type == _TABLE):
+        too_large = F.when(F.isnotnull(name) & F.isnull("_grid"), TOO_LARGE)
+        expanded = extracted.withColumn("_grid", expand_table(F.col(name)["written_rows"]))
+        extracted = expanded.withColumns({name: F.col("_grid"), "error": F.coalesce("error", too_large)}).drop("_grid")
+    return extracted
 
 
 def explode_numbered(rows: DataFrame, items: Column | str, number: str, item: str) -> DataFrame:

@@ -10,7 +10,6 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 from functools import cache, lru_cache
 from itertools import compress
 from typing import NamedTuple
@@ -32,8 +31,6 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")  # eight dig
 _SELECTOR_STEP = re.compile(r"([\w-]*)(?:#([\w-]+))?(?:\.([\w-]+))?(:first-child)?")
 
 _MAX_REMEMBERED_TAGS = 2_000  # longer pages are lists, whose layouts seldom recur
-MAX_TABLE_CELLS = 10_000_000
-"""A table whose spans and padding ask for more cells than this is an error, and is never shortened."""
 
 # Element groups of the HTML standard.
 _VOID = "area base br col embed hr img input link meta source track wbr".split()
@@ -116,7 +113,7 @@ class Layout:
     """The elements that a sequence of tags forms. ``holders`` has the element around the text after each tag."""
 
     def __init__(self, tags: Sequence[Tag]):
-        self.select, self.grid = cache(self._select), cache(self._grid)
+        self.select, self.rows = cache(self._select), cache(self._rows)
         self.tags = tags
         self.holders: list[Element] = []
         self.elements: list[Element | None] = [None] * len(tags)
@@ -156,7 +153,7 @@ class Layout:
             ]
         return found
 
-    def rows(self, table: Element) -> list[list[Element]]:
+    def _rows(self, table: Element) -> list[list[Element]]:
         """The cells of each of a table's own rows."""
         nested = set(self._inside(self._select("table", table)))
         rows: dict[Element, list[Element]] = {}
@@ -165,16 +162,6 @@ class Layout:
                 rows.setdefault(cell.parent, []).append(cell)
         return list(rows.values())
 
-    def _grid(self, table: Element) -> tuple[int, list[list[Element | None]]]:
-        """A table's width and the cells of its rows that have a ``td``, padded to that width."""
-        rows = self.rows(table)
-        width = max((sum(cell.tag.colspan for cell in cells) for cells in rows), default=0)
-        data_rows = [cells for cells in rows if any(cell.tag.name == "td" for cell in cells)]
-        if width * max(len(data_rows), 1) > MAX_TABLE_CELLS:
-            raise ValueError(f"A table has more than {MAX_TABLE_CELLS:,} cells.")
-        spanned = ([cell for cell in cells for _ in range(cell.tag.colspan)] for cells in data_rows)
-        return width, [cells + [None] * (width - len(cells)) for cells in spanned]
-
 
 class Page(NamedTuple):
     """A layout, filled in with each tag's source and the text that follows it."""
@@ -189,6 +176,9 @@ class Page(NamedTuple):
         joined = "".join(pieces)
         return "".join(map(decode_references, pieces)) if "&" in joined else joined
 
+    def cells(self, table: Element) -> list[list[tuple[str, str, int]]]:
+        return [[(cell.tag.name, self.text(cell), cell.tag.colspan) for cell in row] for row in self.layout.rows(table)]
+
     def attribute(self, element: Element, name: str) -> str | None:
         return _attributes(_TAG.fullmatch(self.tags[element.start])[3]).get(name)
 
@@ -238,6 +228,6 @@ def _read_tag(source: str) -> Tag:
         return Tag()
     attributes = _attributes(match[3])
     span = attributes.get("colspan", "").strip()
-    colspan = int(min(max(Decimal(span), 1), 2**31 - 1)) if span.isdecimal() else 1  # int() refuses very long ones
+    colspan = int(min(max(float(span), 1), 2**31 - 1)) if span.isdecimal() else 1
     classes = tuple(attributes.get("class", "").split())
     return Tag(match[2].lower(), bool(match[1]), attributes.get("id"), classes, colspan)
