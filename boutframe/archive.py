@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
+from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.operators.joins import new_rows
+from boutframe.parallel import in_parallel
 from boutframe.plans import cleaning, ingest, model_tables, odds_pages, replay, run_log
 from boutframe.plans.page_store import Pages
 from boutframe.schemas import SUMMARY_COLUMNS, ddl
@@ -141,13 +143,12 @@ class Archive:
             if was_stopped:
                 self.log_run(self.run_counts.read())
             counts = self._store_counts(counts)
-            self.add_bouts(harvest.bouts, self._run_label())
+            self.history.append(ingest.as_next_batch(harvest.bouts, self.index.catch_up()), self._run_label())
         elif was_stopped:
             counts = self.run_counts.read()
         else:
             is_logged = bool(batch) and batch in self.run_log.labels()
-        if rebuild:
-            rebuild()
+        in_parallel(self.spark, self.index.catch_up, *filter(None, [rebuild]))
         if not is_logged:
             self.log_run(counts, batch)
 
@@ -228,10 +229,14 @@ class Archive:
         return self.odds.read()
 
     def refresh_model_table(
-        self, odds_raw: DataFrame, all_ordinals: bool = False, chronological_ties: bool = False
+        self,
+        odds_raw: DataFrame,
+        all_ordinals: bool = False,
+        chronological_ties: bool = False,
+        max_dist: int = MAX_DISTANCE,
     ) -> DataFrame:
         """The model table, rebuilt only if the fighter table, the odds or an option has changed."""
-        options = (all_ordinals, chronological_ties)
+        options = (all_ordinals, chronological_ties, max_dist)
         version = fingerprint([self.fighters.version(), files_version(odds_raw), str(options)])
         if self.model_table.last_label() != version:
             self.model_table.replace(model_tables.model_table(self.fighters.read(), odds_raw, *options), version)

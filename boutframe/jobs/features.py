@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.plans import cleaning, form, history, model_tables, names
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import MergeTable, newest_write_wins, publish
@@ -59,6 +60,7 @@ def model_table(
     output_dir: str | None = None,
     all_ordinals: bool = False,
     chronological_ties: bool = False,
+    max_dist: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Build the model table: each bout with its matched odds, both fighters' form and whether side a won.
 
@@ -66,7 +68,7 @@ def model_table(
     """
     fighter_fights, odds_raw = read_tables(spark, input_dir, "fighter_fights", "odds_raw")
     pairs, unpaired = cleaning.split_by_pairing(fighter_fights)
-    table = model_tables.model_table(fighter_fights, odds_raw, all_ordinals, chronological_ties, pairs)
+    table = model_tables.model_table(fighter_fights, odds_raw, all_ordinals, chronological_ties, max_dist, pairs)
     return publish(output_dir, model_table=table, unpaired_bouts=unpaired)
 
 

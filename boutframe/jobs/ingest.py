@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.archive import Archive
+from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.parallel import in_parallel
 from boutframe.plans import cleaning, ingest, model_tables
@@ -51,11 +52,13 @@ def pages_to_model_table(
     keep_light_heavyweight: bool = False,
     all_ordinals: bool = False,
     chronological_ties: bool = False,
+    max_dist: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Run the weekly refresh and build the model table from its fighter table, redoing only what is stale."""
     archive = Archive(spark, output_folder(spark, output_dir))
     weekly_refresh(spark, input_dir, archive.folder, keep_light_heavyweight)
-    return archive.refresh_model_table(read_table(spark, input_dir, "odds_raw"), all_ordinals, chronological_ties)
+    odds_raw = read_table(spark, input_dir, "odds_raw")
+    return archive.refresh_model_table(odds_raw, all_ordinals, chronological_ties, max_dist)
 
 
 def full_refresh(
@@ -66,13 +69,14 @@ def full_refresh(
     keep_light_heavyweight: bool = False,
     all_ordinals: bool = False,
     chronological_ties: bool = False,
+    max_dist: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Run the weekly refresh, collect the odds of its newest fighters, and build the model table from both."""
     archive = Archive(spark, output_folder(spark, output_dir))
     fighters = weekly_refresh(spark, input_dir, archive.folder, keep_light_heavyweight)
     odds_sources = read_table(spark, input_dir, "odds_raw"), *archive.pages(input_dir, "search", "profile")
     odds_raw = archive.refresh_odds(fighters, *odds_sources, site)
-    return archive.refresh_model_table(odds_raw, all_ordinals, chronological_ties)
+    return archive.refresh_model_table(odds_raw, all_ordinals, chronological_ties, max_dist)
 
 
 def correction_impact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutframe.functions.bouts import win_label
+from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.functions.odds import parse_moneyline
 from boutframe.operators.fuzzy import near_pairs
 from boutframe.plans import form, odds
@@ -32,6 +33,7 @@ def model_table(
     odds_raw: DataFrame,
     all_ordinals: bool = False,
     chronological_ties: bool = False,
+    max_dist: int = MAX_DISTANCE,
     pairs: DataFrame | None = None,
 ) -> DataFrame:
     """One row per bout and odds match, with both fighters' form and ``res`` = 1 where side a won.
@@ -40,7 +42,7 @@ def model_table(
     :func:`point_in_time_table` does neither. A caller that has stored the fighters' ``pairs`` can hand them in.
     """
     pairs = materialize(pair_fighters(fighter_fights)) if pairs is None else pairs
-    matched = odds.match_odds(pairs, odds_raw, all_ordinals)
+    matched = odds.match_odds(pairs, odds_raw, all_ordinals, max_dist=max_dist)
     bouts = _with_form(matched, form.packed_form(fighter_fights, chronological_ties))
     return bouts.select("fight_pk", "res", *NAME_COLUMNS, *PRICE_COLUMNS, *FORM_COLUMNS)
 

@@ -77,7 +77,7 @@ class KeyedTable(AppendTable):
             self.append(news, label)
 
     def _digest(self) -> Column:
-        return F.xxhash64(*self.keys).alias("key_digest")
+        return F.xxhash64(*(F.col(key).cast(self.columns[key]) for key in self.keys)).alias("key_digest")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         count = rows.count()
