@@ -35,7 +35,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
 
     The other lines stay as they are, so a document may be left empty. A null text comes out empty, and counts as
     one blank line. Other columns are kept, unless they have one of those three names. An empty table gives no
-    rows. Null and repeated ids are treated as :func:`~boutframe.llm.corpus.one_row_per_id` says.
+    rows. Null and repeated ids are treated as :func:`~boutframe.llm.corpus.one_row_per_id` says. Lines and texts
+    of any length are compared whole.
     """
     docs = one_row_per_id(docs.drop("n_lines", "n_removed", "removed_lines").fillna("", "text"))
     repeated = _repeated_lines(docs.select("doc_id", "text"), threshold, passes)

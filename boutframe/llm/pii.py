@@ -75,7 +75,7 @@ _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": pa.l
 def sanitise(docs: DataFrame, max_disclosure: float = 0.8, *, min_documents: int = 2) -> DataFrame:
     """``(doc_id, text, spans)``: every document with its entities masked and their telling terms made safe.
 
-    A term goes with an entity in a document that holds both, however far apart. It is telling if that is
+    A term goes with an entity in a document that holds both, however long the text is. It is telling if that is
     so in at least ``min_documents``, and it discloses more than the share ``max_disclosure`` of the entity's
     information. It is then changed throughout those documents. A document without an entity stays as it is.
 

@@ -39,7 +39,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Documents link if their :func:`fingerprint` differs in at most ``max_distance`` bits, and a component is named
     by its smallest id. Null and wordless texts have fingerprint 0, which links like any other. An empty table
     gives no rows. Null ids, repeated ids and other columns are treated as
-    :func:`~boutframe.llm.corpus.document_texts` says. ``block_size`` changes the plan only.
+    :func:`~boutframe.llm.corpus.document_texts` says. Every shingle of a text votes, however long it is.
+    ``block_size`` changes the plan only.
     """
     prints = store(fingerprints(docs, shingle_words))
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -38,8 +38,13 @@ def steps(monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_exactly_the_lines_with_a_similar_earlier_one_go_without_any_python_in_the_plan(docs_of, steps, threshold):
+@pytest.mark.parametrize(("threshold", "with_sketches"), [("0.8", True), ("0.5", True), ("0.8", False)])
+def test_exactly_the_lines_with_a_similar_earlier_one_go_without_any_python_in_the_plan(
+    docs_of, steps, monkeypatch, threshold, with_sketches
+):
+    if not with_sketches:  # the prefix join must then find every match by itself
+        by_sketch = line_dedup._pairs_by_sketch
+        monkeypatch.setattr(line_dedup, "_pairs_by_sketch", lambda *arguments: by_sketch(*arguments).limit(0))
     chooser = random.Random(threshold)
     lines = [prose(chooser.randint(1, 40), seed) for seed in range(60)]
     for seed in range(300):

@@ -50,6 +50,19 @@ def test_numbers_must_pass_their_checks_as_a_whole(text, kind, expected):
     assert found(text, kind) == expected
 
 
+@given(st.lists(st.sampled_from([*"+(). -x0", "4111 1111", "1111-1111", "378282246310005", "18"])).map("".join))
+def test_numbers_are_those_of_the_plain_patterns_and_checks(text):
+    def digits(match):
+        return [int(character) for character in match if character.isdigit()]
+
+    def luhn(numbers):
+        return sum(sum(divmod(number * (1 + at % 2), 10)) for at, number in enumerate(reversed(numbers))) % 10 == 0
+
+    cards, phones = re.findall(r"[0-9](?:[ -]?[0-9])+", text), re.findall(r"\+[0-9][ ().0-9-]+[0-9]", text)
+    assert found(text, "card") == [match for match in cards if 14 <= len(digits(match)) <= 19 and luhn(digits(match))]
+    assert found(text, "phone") == [match for match in phones if 10 <= len(digits(match)) <= 15]
+
+
 def test_very_long_runs_are_searched_once():
     assert find_entities(f"{'9' * 300_000}.1.1.1 {'a' * 300_000}@") == {}
 

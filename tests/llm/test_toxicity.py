@@ -1,9 +1,11 @@
 """The kernel against its definition, and the model on unseen sentences. The insults are made up for the test."""
 
 import math
+import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -34,6 +36,23 @@ def test_the_kernel_sums_over_common_subsequences(word, landmark):
     assert block[1, 1] == pytest.approx(sum(weight * b.get(part, 0) for part, weight in a.items()))
 
 
+def test_with_every_word_as_a_landmark_the_machine_is_the_exact_kernel_machine():
+    def kernel(rows, columns):
+        rows, columns = ([subsequence_weights(word) for word in words] for words in (rows, columns))
+        products = [[sum(weight * b.get(part, 0) for part, weight in a.items()) for b in columns] for a in rows]
+        return np.array(products) ** toxicity._KERNEL_DEGREE + 1  # the constant stands for the bias
+
+    clean = sorted(set(prose(40, 1).split()))
+    words, signs = INSULTS + clean, np.repeat([1, -1], [len(INSULTS), len(clean)])
+    dual = kernel(words, words) * np.outer(signs, signs) + np.eye(len(words)) / toxicity._PENALTY
+    multipliers = np.zeros(len(words))
+    for at in list(range(len(words))) * 500:
+        multipliers[at] = max(0, multipliers[at] + (1 - dual[at] @ multipliers) / dual[at, at])
+    tried = [*words, "nitxwit", "blockheads", *prose(20, 2).split()]
+    fitted = toxicity._fit_machine(Counter(INSULTS), clean, len(words))
+    assert fitted.margins(tried) == pytest.approx(kernel(tried, words) @ (multipliers * signs), abs=0.01)
+
+
 @pytest.fixture(scope="module")
 def model():
     toxic = [f"{prose(4, seed)} {INSULTS[seed % 4]} {prose(3, -seed)}." for seed in range(1_000, 1_120)]
@@ -84,3 +103,11 @@ def test_only_the_offending_sentences_of_a_toxic_document_are_labelled(docs_of,
 def test_without_labels_nothing_is_toxic(docs_of, table_of):
     sentences = toxicity.label_sentences(docs_of([]), table_of([], doc_id=pa.int64(), toxic=pa.int32()))
     assert max(toxicity.train(sentences).text_margins(["you dunce", ""], {})) < 0
+
+
+def test_held_out_labels_never_reach_the_training(docs_of, table_of, monkeypatch):
+    monkeypatch.setattr(toxicity, "label_sentences", lambda docs, labels: labels)
+    monkeypatch.setattr(toxicity, "train", lambda labels: values(labels, "doc_id"))
+    labels = table_of([(doc_id, doc_id % 2) for doc_id in range(50)], doc_id=pa.int64(), toxic=pa.int32())
+    used = toxicity.train_on_documents(docs_of([]), labels)
+    assert used == [(doc_id,) for doc_id in range(50) if zlib.crc32(str(doc_id).encode()) % 5]
