@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from boutframe.functions.dates import utc_now
 from boutframe.functions.distance import MAX_DISTANCE
-from boutframe.operators.joins import new_rows
 from boutframe.parallel import in_parallel
 from boutframe.plans import cleaning, ingest, model_tables, odds_pages, replay, run_log
 from boutframe.plans.page_store import Pages
 from boutframe.schemas import SUMMARY_COLUMNS, ddl
 from boutframe.scratch import materialize, releases_steps
 from boutframe.sources.csv_export import write_fighters_csv
-from boutframe.sources.keyed import KeyedPages
+from boutframe.sources.keyed_pages import KeyedPages
 from boutframe.sources.store import (
     AppendTable,
     ExportFolder,
@@ -95,15 +94,8 @@ class Archive:
 
     def pages(self, input_dir: str, *kinds: str) -> list[Pages]:
         """The input's pages of each kind. If the archive keeps them by URL, that store is updated and used."""
-
-        def of_kind(kind: str) -> Pages:
-            store = KeyedPages(self.spark, self.folder, kind)
-            if not store.pages.exists():
-                return read_table(self.spark, input_dir, store.name)
-            store.catch_up(input_dir)
-            return store.pages.candidates
-
-        return list(map(of_kind, kinds))
+        stores = [KeyedPages(self.spark, self.folder, kind) for kind in kinds]
+        return [store.lookup(input_dir) or read_table(self.spark, input_dir, store.name) for store in stores]
 
     def added_bouts(self) -> DataFrame:
         """All history rows that came after the starting history."""
@@ -216,16 +208,15 @@ class Archive:
     ) -> DataFrame:
         """The stored odds history, merged with ``odds_raw`` and the listings of the latest date's fighters.
 
-        It is rewritten only if that adds a listing.
+        Only the listings that it lacks are written. Files of ``odds_raw`` that it has taken in are not read again.
         """
         fighters = materialize(odds_pages.latest_date_fighters(fighter_fights, site))
         listings, rejects = odds_pages.collect_odds(fighters, search_pages, profile_pages, site)
-        tables = {"odds_refresh_rejects": rejects}
-        if not self.odds.exists():
-            tables["odds_raw"] = odds_pages.merge_listings(odds_raw, listings)
-        elif not (news := materialize(new_rows(odds_raw.unionByName(listings), self.odds.read()))).isEmpty():
-            tables["odds_raw"] = self.odds.read().unionByName(news)
-        publish(self.folder, **tables)
+        in_parallel(
+            self.spark,
+            lambda: publish(self.folder, odds_refresh_rejects=rejects),
+            lambda: self._merge_odds(odds_raw, listings),
+        )
         return self.odds.read()
 
     def refresh_model_table(
@@ -249,6 +240,13 @@ class Archive:
         elif not (news := rejects.subtract(self.rejects.read())).isEmpty():
             self.rejects.upsert(news)
 
+    def _merge_odds(self, odds_raw: DataFrame, listings: DataFrame) -> None:
+        is_own = self.odds.exists() and set(odds_raw.inputFiles()) <= set(self.odds.read().inputFiles())
+        if is_own or (version := files_version(odds_raw)) in self.odds.labels():
+            self.odds.append_new(listings)
+        else:
+            self.odds.append_new(odds_raw.unionByName(listings), version, even_if_none=True)
+
     def _log_replayed_run(self, label: str) -> None:
         _, sunday, attempts = label.split("_")
         self.replay_log_text.append(run_log.LINE_FORMAT % (f"{sunday} 23:59:59", int(attempts)), label)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.parallel import in_parallel
 from boutframe.plans import card_pages, ingest, odds_pages
-from boutframe.plans.page_store import current_pages, fetch_outcomes, fetch_status, with_kinds
-from boutframe.schemas import PAGE_COLUMNS, PAGE_KINDS
+from boutframe.plans.page_store import Pages, current_pages, fetch_outcomes, fetch_status, with_kinds
+from boutframe.schemas import LINKED_KINDS, PAGE_COLUMNS, PAGE_KINDS
 from boutframe.scratch import materialize, output_folder
 from boutframe.sources import files
+from boutframe.sources.keyed_pages import KeyedPages
 from boutframe.sources.store import AppendTable
 from boutframe.sources.tables import read_table, read_tables, table_path
 from boutframe.sources.web import Fetcher, http_fetcher, offline_fetcher
@@ -20,7 +21,7 @@ from boutframe.sources.web import Fetcher, http_fetcher, offline_fetcher
 class _Crawl:
     """Fetches in waves. Each wave is stored before it is read, so that no page is requested twice."""
 
-    def __init__(self, stores: dict[str, DataFrame], fetcher: Fetcher, last_id: int):
+    def __init__(self, stores: dict[str, Pages], fetcher: Fetcher, last_id: int):
         self.stores = stores
         self.fetcher = fetcher
         self.last_id = last_id
@@ -34,9 +35,10 @@ class _Crawl:
         self.last_id = wave.agg(F.max("fetch_id")).first()[0] or self.last_id
         self.fetched |= {kind: wave.where(F.col("kind") == kind) for kind in urls}
 
-    def pages(self, kind: str) -> DataFrame:
+    def pages(self, kind: str) -> Pages:
         """Old and new fetches together, so that an older page stands in where the new fetch failed."""
-        return self.stores[kind].unionByName(self.fetched[kind].select(*PAGE_COLUMNS))
+        old, new = self.stores[kind], self.fetched[kind].select(*PAGE_COLUMNS)
+        return (lambda urls: old(urls).unionByName(new)) if callable(old) else old.unionByName(new)
 
 
 def _own_store(spark: SparkSession, input_dir: str, output_dir: str, kind: str, missing_ok: bool) -> DataFrame:
@@ -75,7 +77,9 @@ def fetch_pages(
 
     earlier = [*stores.values(), log.read()] if log.exists() else stores.values()
     last_id = reduce(DataFrame.union, (rows.select("fetch_id") for rows in earlier)).agg(F.max("fetch_id")).first()[0]
-    crawl = _Crawl(stores, http_fetcher(connections, pause_seconds) if live else offline_fetcher, last_id or 0)
+    lookups = {kind: KeyedPages(spark, output_dir, kind).lookup(output_dir) for kind in LINKED_KINDS}
+    pages = {kind: lookups.get(kind) or stores[kind] for kind in PAGE_KINDS}
+    crawl = _Crawl(pages, http_fetcher(connections, pause_seconds) if live else offline_fetcher, last_id or 0)
 
     fighters = materialize(odds_pages.latest_date_fighters(fighter_fights, site))
     seeds = spark.range(1).select(F.explode(F.lit(list(new_indexes)).cast("array<string>")))

@@ -10,7 +10,7 @@ from boutframe.parallel import in_parallel
 from boutframe.plans import card_pages, fight_pages, page_store
 from boutframe.schemas import LINKED_KINDS, SUMMARY_COLUMNS
 from boutframe.scratch import materialize, output_folder
-from boutframe.sources.keyed import PAGES_PER_BUCKET, KeyedPages
+from boutframe.sources.keyed_pages import PAGES_PER_BUCKET, KeyedPages
 from boutframe.sources.store import SnapshotTable, publish
 from boutframe.sources.tables import read_every_page, read_page_stores
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from boutframe.scratch import materialize
 from boutframe.session import shuffle_partitions
 
 
@@ -17,13 +16,8 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column
     return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
 
 
-def new_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that a much larger history lacks, where null equals null."""
-    return missing_from(history, materialize(batch.distinct()))
-
-
 def missing_from(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """:func:`new_rows` of a batch that is stored already.
+    """The distinct rows of a stored batch that a much larger history lacks, where null equals null.
 
     An anti join can broadcast only the history. Looking the batch up in the history first lets Spark broadcast
     a small batch instead, so that the history is scanned but not shuffled.

@@ -100,8 +100,3 @@ def collect_odds(
     )
     trusted = profiles.join(links.join(failures, "fighter", "left_anti"), "profile_url", "left_semi")
     return CollectedOdds(profile_listings(trusted).select(*ODDS_COLUMNS), failures.unionByName(not_found))
-
-
-def merge_listings(history: DataFrame, listings: DataFrame) -> DataFrame:
-    """The odds history with new listings added, and exact repeats removed."""
-    return history.unionByName(listings).distinct()

@@ -12,20 +12,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.operators.joins import missing_from
-from boutframe.operators.latest import latest_per_key
-from boutframe.schemas import FETCH_ORDER, PAGE_COLUMNS, Columns, ddl
+from boutframe.schemas import Columns, ddl
 from boutframe.scratch import materialize, releases_steps
 from boutframe.sources import files
 from boutframe.sources.store import AppendTable
-from boutframe.sources.tables import table_path
 
 MAX_BUCKET_BITS = 16
 """A write has at most 65,536 partitions, which also bounds the list of wanted ones."""
 MAX_PUSHED_KEYS = 10_000
 """Up to this many digests are handed to Parquet. For more, whole partitions are read."""
-PAGES_PER_BUCKET = 20_000
-
-_FILE_COLUMNS = {"path": "string", "length": "bigint", "modificationTime": "timestamp"}
 
 
 class KeyedTable(AppendTable):
@@ -68,12 +63,15 @@ class KeyedTable(AppendTable):
         return (near.where(_is_among("key_digest", some)) if are_few else near).select(*self.columns)
 
     @releases_steps
-    def append_new(self, rows: DataFrame, label: str = "") -> None:
-        """Add the distinct rows that the table lacks, where null equals null. If it has them all, write nothing."""
-        rows = materialize(rows.select(*self.columns).distinct())
-        if not self.exists():
-            self.append(rows, label)
-        elif not (news := materialize(missing_from(self.candidates(rows), rows))).isEmpty():
+    def append_new(self, rows: DataFrame, label: str = "", even_if_none: bool = False) -> None:
+        """Add the distinct rows that the table lacks, where null equals null.
+
+        If it has them all, nothing is written, unless the label is to be recorded ``even_if_none``.
+        """
+        news = materialize(rows.select(*self.columns).distinct())
+        if was_started := self.exists():
+            news = materialize(missing_from(self.candidates(news), news))
+        if even_if_none or not was_started or not news.isEmpty():
             self.append(news, label)
 
     def _digest(self) -> Column:
@@ -94,35 +92,6 @@ class KeyedTable(AppendTable):
         return in_order.write.options(**bloom_filter).partitionBy("bits", "bucket")
 
 
-class KeyedPages:
-    """The current pages of one kind by URL, kept beside the table in which fetches arrive.
-
-    Files of that table are taken over once each. They are noted only after their pages are stored, so a stopped run
-    takes them again, which changes no current page. A page stays even if the file that brought it is removed.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str, kind: str, bucket_rows: int = PAGES_PER_BUCKET):
-        self.spark = spark
-        self.name = f"{kind}_pages"
-        self.pages = KeyedTable(spark, output_dir, f"{self.name}_by_url", PAGE_COLUMNS, ["url"], bucket_rows)
-        self.taken_files = AppendTable(spark, output_dir, f"{self.name}_taken_files", _FILE_COLUMNS)
-
-    @releases_steps
-    def catch_up(self, input_dir: str) -> None:
-        """Take over the files that are new or have changed. The others are listed, but not opened."""
-        source = files.literal_glob(table_path(input_dir, self.name))
-        listed = self.spark.read.format("binaryFile").load(source).select(*_FILE_COLUMNS)
-        if self.taken_files.exists():
-            arrived = materialize(listed.subtract(self.taken_files.read()))
-            paths = [files.literal_glob(path) for (path,) in arrived.select("path").collect()]
-        else:
-            arrived, paths = materialize(listed), [source]
-        if paths:
-            fetched = self.spark.read.schema(ddl(PAGE_COLUMNS)).parquet(*paths).where(F.isnotnull("html"))
-            self.pages.append(materialize(latest_per_key(fetched, ["url"], FETCH_ORDER).select(*PAGE_COLUMNS)))
-            self.taken_files.append(arrived)
-
-
 def _bucket(bits: int) -> Column:
     leading_bits = F.shiftrightunsigned(F.shiftrightunsigned("key_digest", 1), 63 - bits)  # a shift by 64 is none
     return leading_bits.cast("int").alias("bucket")

@@ -4,14 +4,21 @@ A job may have stored its own version of a table in that folder, so one job's ou
 input, and a single folder can serve as both. :func:`stored_version` decides which version every reader gets.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from boutframe.schemas import PAGE_KINDS, TABLES, ddl
+from boutframe.schemas import ODDS_COLUMNS, PAGE_KINDS, TABLES, ddl
 from boutframe.session import TABLE_VERSION
 from boutframe.sources import files
+from boutframe.sources.keyed import KeyedTable
 from boutframe.sources.store import AppendTable, SnapshotTable
 
-_MAINTAINED = {"fights_raw": AppendTable, "fighter_fights": SnapshotTable, "odds_raw": SnapshotTable}
+_MAINTAINED = {
+    "fights_raw": AppendTable,
+    "fighter_fights": SnapshotTable,
+    "odds_raw": partial(KeyedTable, keys=list(ODDS_COLUMNS)),
+}
 
 
 def table_path(input_dir: str, name: str) -> str:
@@ -71,7 +78,7 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch:
     if stored := stored_version(spark, input_dir, name):
         writes = stored.folders() if isinstance(stored, AppendTable) else [stored.newest_folder()]
         names = ",".join(folder.rpartition("/")[2] for folder in writes)
-        return reader.parquet(f"{files.literal_glob(stored.path)}/{{{names}}}")
+        return reader.parquet(f"{files.literal_glob(stored.path)}/{{{names}}}", recursiveFileLookup=True)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(files.literal_glob(input_dir), f"{{{name}}}"))
 

@@ -6,6 +6,7 @@ import pytest
 from boutframe.plans.page_store import current_pages
 from boutframe.schemas import ODDS_COLUMNS
 from boutframe.sources import keyed, store
+from boutframe.sources.keyed_pages import KeyedPages
 from tests.helpers import add_file, file_listing, frame, unreadable, values
 from tests.made_up_site import fetch
 
@@ -17,7 +18,7 @@ def files_without(folder, column, wanted):
 
 def test_a_week_of_urls_opens_only_their_partitions(spark, tmp_path, monkeypatch):
     add_file(tmp_path, "fight_pages", [fetch(f"fight/{number}", f"page {number}") for number in range(1000)])
-    pages = keyed.KeyedPages(spark, str(tmp_path), "fight", bucket_rows=16)
+    pages = KeyedPages(spark, str(tmp_path), "fight", bucket_rows=16)
     pages.catch_up(str(tmp_path))
     urls = [f"fight/{number}" for number in range(100, 112)] + ["never fetched"]
     wanted = frame(spark, "fight_pages", ({"url": url} for url in urls)).select("url")

@@ -10,6 +10,7 @@ import pytest
 
 from boutframe.jobs.fetch import fetch_pages
 from boutframe.jobs.ingest import ingest_increment
+from boutframe.jobs.pages import key_page_stores
 from boutframe.schemas import TABLES
 from boutframe.sources.store import AppendTable
 from boutframe.sources.tables import read_table
@@ -75,6 +76,13 @@ def site(tmp_path):
     return str(tmp_path), str(tmp_path / "store")
 
 
+def test_a_crawl_follows_the_links_of_pages_that_are_kept_by_url(spark, site, tmp_path):
+    folder = site[0]
+    key_page_stores(spark, folder, folder, kinds=("card",))
+    add_file(tmp_path, "card_pages", [fetch("lost", card_page("May 4, 2019", "1"))])
+    assert values(fetch_pages(spark, folder, folder).where("kind = 'fight'"), "url") == [("fight-details/1",)]
+
+
 def test_without_a_network_needs_and_failures_are_reported_and_no_page_is_added(spark, site):
     assert values(fetch_pages(spark, *site), "url", "status") == [
         ("down", "failed"),
