@@ -16,7 +16,7 @@ from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.parallel import in_parallel
 from boutframe.plans import cleaning, ingest, model_tables, odds_pages, replay, run_log
 from boutframe.plans.page_store import Pages
-from boutframe.schemas import SUMMARY_COLUMNS, ddl
+from boutframe.schemas import ddl
 from boutframe.scratch import materialize, releases_steps
 from boutframe.sources.csv_export import write_fighters_csv
 from boutframe.sources.keyed_pages import KeyedPages
@@ -33,12 +33,6 @@ from boutframe.sources.store import (
 )
 from boutframe.sources.tables import read_table, stored_table
 
-_REPLAYED_COLUMNS = {
-    "run_date": "date",
-    **dict(zip(ingest.PLACE_COLUMNS, ("string", "int", "string", "string", "int", "string"), strict=True)),
-    **SUMMARY_COLUMNS,
-}
-
 
 class CardIndex:
     """The cards of a history and its greatest ids, so that an ingest never has to read the history itself.
@@ -81,6 +75,7 @@ class Archive:
         self.run_log = AppendTable(spark, output_dir, "run_log")
         self.run_log_text = TextLog(spark, output_dir, "run_log_text")
         self.replay_log_text = TextLog(spark, output_dir, "replay_log_text")
+        self.replay_plans = AppendTable(spark, output_dir, "replay_plans")
         self.run_counts = SnapshotTable(spark, output_dir, "run_counts")
         self.fighters = stored_table(spark, output_dir, "fighter_fights")
         self.fighters_csv = ExportFolder(spark, output_dir, "fighter_fights_csv")
@@ -161,9 +156,8 @@ class Archive:
         zeros = [f"0L AS {name}" for name in ("new_cards", "fights_attempted", "fights_stored")]
         self.log_run(self.spark.range(1).selectExpr("string(NULL) AS index_url", *zeros))
 
-    @releases_steps
     def replay(self, index_pages: DataFrame, card_pages: DataFrame, fight_pages: DataFrame) -> DataFrame:
-        """Make the weekly runs after the last replayed one, and return the bouts that they add, with ``run_date``.
+        """Make the weekly runs after the last replayed one, and return the bouts of all replayed runs by ``run_date``.
 
         Each run adds a batch if it has bouts, and then its line to the text log. Both are labelled with the run's
         date and attempts, so a run that was stopped between the two gets its line from the batch's label.
@@ -172,21 +166,13 @@ class Archive:
         for label in sorted(label for label in unlogged if label.startswith("week_")):
             self._log_replayed_run(label)
         done = date.fromisoformat(label.split("_")[1]) if (label := self.replay_log_text.last_label()) else date.min
-        if not (runs := [run for run in replay.run_dates(index_pages, card_pages, fight_pages) if run > done]):
-            return self.spark.createDataFrame([], ddl(_REPLAYED_COLUMNS))
-
-        found = replay.replay(index_pages, card_pages, fight_pages, self.index.cards(), runs)
-        bouts, attempts, last = materialize(found.bouts), dict(found.attempts.collect()), self.index.catch_up()
-        busy = sorted(run for (run,) in bouts.select("run_date").distinct().collect())
-        batch_no = F.array_position(F.lit(busy).cast("array<date>"), F.col("run_date"))
-        batches = materialize(ingest.as_next_batch(bouts, last, batch_no=batch_no))
-        for run in runs:
-            label = f"week_{run}_{attempts.get(run, 0)}"
-            if run in busy:
-                self.history.append(batches.where(F.col("batch_id") == last.batch_id + busy.index(run) + 1), label)
-            self._log_replayed_run(label)
-        self.index.catch_up()
-        return bouts
+        if runs := [run for run in replay.run_dates(index_pages, card_pages, fight_pages) if run > done]:
+            self._replay_runs(runs, index_pages, card_pages, fight_pages)
+        if not self.replay_plans.exists():
+            return self.spark.createDataFrame([], ddl(replay.REPLAYED_COLUMNS))
+        # A plan was carried out up to the week at which the next one starts.
+        ends = F.lit([*self.replay_plans.labels()[1:], str(date.max)])
+        return self.replay_plans.read().where(F.col("run_date") < ends[F.col("plan_no")].cast("date")).drop("plan_no")
 
     def refresh_fighters(self, keep_light_heavyweight: bool = False) -> DataFrame:
         """The fighter table. It and its CSV export are rebuilt only if the history or the option has changed."""
@@ -247,6 +233,22 @@ class Archive:
         else:
             self.odds.append_new(odds_raw.unionByName(listings), version, even_if_none=True)
 
+    @releases_steps
+    def _replay_runs(self, runs: Sequence[date], *page_tables: DataFrame) -> None:
+        found = replay.replay(*page_tables, self.index.cards(), runs)
+        plan_no = F.lit(len(self.replay_plans.labels()))
+        bouts = self.replay_plans.append(found.bouts.withColumn("plan_no", plan_no), str(runs[0]))
+        attempts, last = dict(found.attempts.collect()), self.index.catch_up()
+        busy = sorted(run for (run,) in bouts.select("run_date").distinct().collect())
+        batch_no = F.array_position(F.lit(busy).cast("array<date>"), F.col("run_date"))
+        batches = materialize(ingest.as_next_batch(bouts, last, batch_no=batch_no))
+        for run in runs:
+            label = f"week_{run}_{attempts.get(run, 0)}"
+            if run in busy:
+                self.history.append(batches.where(F.col("batch_id") == last.batch_id + busy.index(run) + 1), label)
+            self._log_replayed_run(label)
+        self.index.catch_up()
+
     def _log_replayed_run(self, label: str) -> None:
         _, sunday, attempts = label.split("_")
         self.replay_log_text.append(run_log.LINE_FORMAT % (f"{sunday} 23:59:59", int(attempts)), label)

@@ -19,10 +19,20 @@ from boutframe.operators.joins import lookup
 from boutframe.operators.latest import latest_of_keys, latest_per_key
 from boutframe.plans.card_pages import read_cards, read_indexes
 from boutframe.plans.fight_pages import read_summaries, usable
-from boutframe.plans.ingest import PLACE_COLUMNS, distinct_links
+from boutframe.plans.ingest import distinct_links
 from boutframe.schemas import FETCH_ORDER, SUMMARY_COLUMNS
 from boutframe.scratch import materialize
 
+REPLAYED_COLUMNS = {
+    "run_date": "date",
+    "index_url": "string",
+    "card_pos": "int",
+    "cards": "string",
+    "date_text": "string",
+    "fight_pos": "int",
+    "fights": "string",
+} | SUMMARY_COLUMNS
+
 _PERIOD = ("since", "until")
 """The first run for which a row holds, and the first for which it no longer does."""
 
@@ -73,7 +83,7 @@ def replay(
     stored = materialize(chances.groupBy("cards").agg(first).select("cards", "first.*"))
 
     linked = _at_run(stored.join(links, "cards"))
-    bouts = _at_run(linked.join(fights, "fights")).select("run_date", *PLACE_COLUMNS, *SUMMARY_COLUMNS)
+    bouts = _at_run(linked.join(fights, "fights")).select(*REPLAYED_COLUMNS)
     return Replay(bouts, _attempts(listings, cards, stored))
 
 
@@ -83,8 +93,9 @@ def _attempts(listings: DataFrame, cards: DataFrame, stored: DataFrame) -> DataF
     tried = _while_both(listings, sizes, "cards").join(stored.select("cards", "run_date"), "cards", "left")
     last_run = F.least(F.date_sub("until", 7), "run_date").alias("last_run")
     totals = tried.groupBy("since", last_run).agg(F.sum(F.col("listings") * F.col("links")).alias("attempted"))
-    each_run = "explode(sequence(since, last_run, INTERVAL 7 DAYS)) AS run_date"
-    by_run = totals.where("since <= last_run").selectExpr(each_run, "attempted").groupBy("run_date")
+    days = "explode(sequence(0, datediff(last_run, since), 7)) AS days"
+    weeks = totals.where("since <= last_run").selectExpr("*", days)
+    by_run = weeks.groupBy(F.date_add("since", "days").alias("run_date"))
     return by_run.agg(F.zeroifnull(F.sum("attempted")).alias("fights_attempted"))
 
 

@@ -14,6 +14,7 @@ from tests.made_up_site import card_page, fetch, fight_page, index_page
 WEEK, LAST_HOUR = 168, 119.99  # fetches count their hours from a Wednesday
 ATTEMPTS = {date(2025, 1, 5): 4, date(2025, 1, 12): 1, date(2025, 1, 26): 2, date(2025, 2, 2): 0}
 LINES = [f"{sunday} 23:59:59: {attempts} fights scraped" for sunday, attempts in ATTEMPTS.items()]
+ADDED = [(date(2025, 1, 5), 1, "early"), (date(2025, 1, 26), 1, "withdrawn"), (date(2025, 1, 26), 2, "slow")]
 BATCHES = [(8, "early", "fight-details/1"), (9, "slow", "fight-details/3"), (9, "withdrawn", "fight-details/1")]
 
 
@@ -40,10 +41,8 @@ def stored(spark, folders):
 
 def test_each_week_sees_the_pages_of_its_time_and_a_second_replay_adds_nothing(spark, folders, tmp_path):
     untouched = file_listing(tmp_path / "in")
-    added = values(replay_weekly_runs(spark, *folders), "run_date", "card_pos", "cards")
-    first, _, third, _ = ATTEMPTS
-    assert added == [(first, 1, "early"), (third, 1, "withdrawn"), (third, 2, "slow")]
-    assert replay_weekly_runs(spark, *folders).isEmpty()
+    for _ in range(2):
+        assert values(replay_weekly_runs(spark, *folders), "run_date", "card_pos", "cards") == ADDED
     assert stored(spark, folders) == (BATCHES, LINES) and file_listing(tmp_path / "in") == untouched
 
 
@@ -59,5 +58,12 @@ def test_stops_between_a_batch_and_its_line_lose_and_double_nothing(spark, folde
     for line in LINES[::2]:
         with pytest.raises(InterruptedError, match=line):
             replay_weekly_runs(spark, *folders)
-    replay_weekly_runs(spark, *folders)
+    assert values(replay_weekly_runs(spark, *folders), "run_date", "card_pos", "cards") == ADDED
     assert stored(spark, folders) == (BATCHES, LINES)
+
+
+def test_without_any_fetch_there_is_no_run(spark, tmp_path):
+    for name in ("index_pages", "card_pages", "fight_pages", "fights_raw"):
+        add_file(tmp_path, name, [])
+    assert replay_weekly_runs(spark, str(tmp_path), str(tmp_path)).collect() == []
+    assert stored(spark, [str(tmp_path)] * 2) == ([], [])

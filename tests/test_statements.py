@@ -42,3 +42,10 @@ def odd_dir(tmp_path_factory) -> str:
     for name in TABLES:
         add_file(folder, name, odd_rows(name))
     return str(folder)
+
+
+@pytest.mark.parametrize("name", ["compact_history", "key_page_stores", "safe_map_rows"])
+def test_upkeep_of_empty_tables(spark, tmp_path, name):
+    for table in TABLES:
+        add_file(tmp_path, table, [])
+    assert JOBS[name](spark, str(tmp_path)).collect() == []
