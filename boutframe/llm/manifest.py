@@ -87,8 +87,8 @@ def build_manifest(docs: DataFrame, fanout: int = 3, levels_per_pass: int = 6) -
     empty table has the root None. Other columns are ignored; null and repeated ids are treated as
     :func:`~boutframe.llm.corpus.one_row_per_id` says. ``levels_per_pass`` changes the plan only.
     """
-    if fanout < 2:
-        raise ValueError("A node must have room for at least two children.")
+    if fanout < 2 or levels_per_pass < 1:
+        raise ValueError("A node needs room for at least two children, and a pass must build at least one level.")
     digests = store(_documents(docs).select("doc_id", source_key(), leaf_digest().alias("digest")))
     widths = store(digests.groupBy("origin").agg(F.count("*").alias("width")))
     trees = store(with_prefix_sums(widths, [], ["origin"], tree=F.lit(1)))

@@ -24,11 +24,13 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Landmarks:
-    """Words that others are compared with, indexed by their subsequences."""
+    """Words that others are compared with, indexed by their subsequences that skip up to ``max_skipped`` characters."""
 
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        word, code, weight = _features(self.words)
+    def __init__(self, words: Sequence[str], max_skipped: int = MAX_SKIPPED):
+        if not 0 <= max_skipped < 1 << _SKIP_BITS:
+            raise ValueError(f"A subsequence can skip 0 to {(1 << _SKIP_BITS) - 1} characters.")
+        self.words, self.max_skipped = list(words), max_skipped
+        word, code, weight = _features(self.words, max_skipped)
         order = np.argsort(code, kind="stable")
         self._word, self._weight = word[order], weight[order]
         self._starts = run_starts(code[order])
@@ -38,7 +40,7 @@ class Landmarks:
     def similarities(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The normalised kernel with a row per word and a column per landmark, in blocks of rows."""
         for part in portions(np.fromiter(map(len, words), np.int64) + 2, _CHARACTERS_PER_STEP):
-            word, code, weight = _features(words[part])
+            word, code, weight = _features(words[part], self.max_skipped)
             entry = pc.index_in(code, self._codes).fill_null(-1).to_numpy()
             word, weight, entry = word[entry >= 0], weight[entry >= 0], entry[entry >= 0]
             counts = self._counts[entry]
@@ -48,14 +50,14 @@ class Landmarks:
             yield np.bincount(cells, np.repeat(weight, counts) * self._weight[postings], np.prod(shape)).reshape(shape)
 
 
-def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(words: Sequence[str], max_skipped: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The unit vectors of the words, as the word, hashed subsequence and weight of each entry that is not zero."""
-    marked = "".join(f"^{word}$" for word in words) + " " * (SUBSEQUENCE_LENGTH + MAX_SKIPPED)
+    marked = "".join(f"^{word}$" for word in words) + " " * (SUBSEQUENCE_LENGTH + max_skipped)
     characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.fromiter(map(len, words), np.int64) + 2
     owner = np.repeat(np.arange(len(words), dtype=np.uint64) << (_CODE_BITS + _SKIP_BITS), sizes)
     keys = []
-    for skipped in range(MAX_SKIPPED + 1):
+    for skipped in range(max_skipped + 1):
         last = SUBSEQUENCE_LENGTH - 1 + skipped
         starts = ranges(np.cumsum(sizes) - sizes, np.maximum(sizes - last, 0))
         at_offset = [characters[starts + offset] for offset in range(last + 1)]
@@ -66,7 +68,7 @@ def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             keys.append(owner[starts] | code >> (64 - _CODE_BITS) << _SKIP_BITS | skipped)
     keys = np.sort(np.concatenate(keys))
     entries = run_starts(keys >> _SKIP_BITS)
-    weight = np.add.reduceat((DECAY ** np.arange(MAX_SKIPPED + 1))[keys & (1 << _SKIP_BITS) - 1], entries)
+    weight = np.add.reduceat((DECAY ** np.arange(max_skipped + 1))[keys & (1 << _SKIP_BITS) - 1], entries)
     word = (keys[entries] >> (_CODE_BITS + _SKIP_BITS)).astype(np.int64)
     code = keys[entries] >> _SKIP_BITS & (1 << _CODE_BITS) - 1
     return word, code, weight / np.sqrt(np.bincount(word, weight**2))[word]

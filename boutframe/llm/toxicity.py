@@ -6,8 +6,8 @@ does. The kernel is evaluated against a few hundred landmark words only (William
 per distinct word.
 
 A long clean text is bound to hold a word that merely resembles an insult. So a text is toxic if one word is clearly
-worse than any in the clean sentences, or if two words pass within any 200 in a row. The worst such window counts,
-so clean text around a passage never lowers its score.
+worse than any in the clean sentences, or if two words pass within one window, of 200 words by default. The worst
+window counts, so clean text around a passage never lowers its score.
 """
 
 import re
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from boutframe.llm.arrays import give_back_memory, portions
 from boutframe.llm.corpus import document_texts, in_long_tasks, store
-from boutframe.llm.string_kernel import Landmarks
+from boutframe.llm.string_kernel import MAX_SKIPPED, Landmarks
 from boutframe.operators.joins import lookup
 from boutframe.session import shuffle_partitions
 
@@ -60,6 +60,8 @@ class ToxicityModel(NamedTuple):
     bias: float
     lone_margin: float = 0.0
     """The margin from which a single word makes a text toxic."""
+    window_words: int = _WINDOW_WORDS
+    """Within how many words in a row two that pass count together."""
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         blocks = [block**_KERNEL_DEGREE @ self.weights for block in self.landmarks.similarities(words)]
@@ -95,7 +97,7 @@ class ToxicityModel(NamedTuple):
         return margins
 
     def _pooled(self, margins: np.ndarray) -> float:
-        in_pairs = np.minimum(margins[1:], _trailing_maxima(margins[:-1], _WINDOW_WORDS - 1))
+        in_pairs = np.minimum(margins[1:], _trailing_maxima(margins[:-1], self.window_words - 1))
         return max(margins.max(initial=-np.inf) - self.lone_margin, in_pairs.max(initial=-np.inf))
 
 
@@ -119,9 +121,9 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def train_on_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the ``(doc_id, toxic)`` labels that are not held out, with the default bounds on the sample."""
-    return train(label_sentences(docs, labels.where(~is_held_out())))
+def train_on_documents(docs: DataFrame, labels: DataFrame, **options: int) -> ToxicityModel:
+    """Train on the ``(doc_id, toxic)`` labels that are not held out, with any options of :func:`train`."""
+    return train(label_sentences(docs, labels.where(~is_held_out())), **options)
 
 
 def is_held_out() -> Column:
@@ -174,10 +176,11 @@ def _telling_words(sentences: DataFrame) -> DataFrame:
     return telling.groupBy("word").agg(F.max("evidence").alias("evidence"))
 
 
-def train(sentences: DataFrame, max_toxic: int = 5_000, max_clean: int = 50_000, landmarks: int = 600) -> ToxicityModel:
+def train(sentences: DataFrame, max_toxic: int = 5_000, max_clean: int = 50_000, **options: int) -> ToxicityModel:
     """Fit a model to ``(sentence, toxic)``, of which at most that many distinct ones are sampled by hash.
 
-    Rows with a null are ignored. Without both kinds of sentence, the model finds nothing toxic.
+    Rows with a null are ignored. Without both kinds of sentence, the model finds nothing toxic. The options are
+    those of :func:`fit`.
     """
     labelled = sentences.select("sentence", F.col("toxic").cast("boolean")).dropna().distinct()
 
@@ -185,11 +188,20 @@ def train(sentences: DataFrame, max_toxic: int = 5_000, max_clean: int = 50_000,
         rows = labelled.where(side).orderBy(F.xxhash64("sentence"), "sentence").limit(limit)
         return rows.toArrow()["sentence"].to_pylist()
 
-    return fit(sample("toxic", max_toxic), sample("NOT toxic", max_clean), landmarks)
+    return fit(sample("toxic", max_toxic), sample("NOT toxic", max_clean), **options)
 
 
-def fit(toxic: Sequence[str], clean: Sequence[str], landmarks: int = 600) -> ToxicityModel:
-    """Alternate between fitting the machine and choosing witnesses and the clean words that it finds hardest."""
+def fit(
+    toxic: Sequence[str],
+    clean: Sequence[str],
+    landmarks: int = 600,
+    max_skipped: int = MAX_SKIPPED,
+    window_words: int = _WINDOW_WORDS,
+) -> ToxicityModel:
+    """Alternate between fitting the machine and choosing witnesses and the clean words that it finds hardest.
+
+    A greater ``max_skipped`` sees through longer insertions, at a cost per word that grows with its third power.
+    """
     random = np.random.default_rng(0)
     counts = Counter(word for sentence in clean for word in _words(sentence))
     clean_words = [word for word, _ in counts.most_common()]
@@ -204,13 +216,14 @@ def fit(toxic: Sequence[str], clean: Sequence[str], landmarks: int = 600) -> Tox
     positives = Counter(chain.from_iterable(bags))
     candidates = list(positives)
     negatives = dict.fromkeys(clean_words[:: 1 + len(clean_words) // (2 * _HARD_WORDS_PER_REFIT)])
-    model = _fit_machine(positives, list(negatives), landmarks)
+    model = _fit_machine(positives, list(negatives), landmarks, max_skipped)
     for _ in range(_REFITS):
         margin = dict(zip(candidates, model.margins(candidates), strict=True))
         positives = Counter(max(bag, key=margin.get) for bag in bags)
         hardest = np.argsort(-model.margins(clean_words), kind="stable")[:_HARD_WORDS_PER_REFIT]
         negatives = dict.fromkeys(clean_words[at] for at in hardest) | negatives
-        model = _fit_machine(positives + _disguised(positives, random, landmarks), list(negatives), landmarks)
+        with_disguises = positives + _disguised(positives, random, landmarks)
+        model = _fit_machine(with_disguises, list(negatives), landmarks, max_skipped)
     hard_and_clean = [*negatives, *(word for word in candidates if counts[word])]
     return model._replace(lone_margin=max(0.0, float(model.margins(hard_and_clean).max()) + _CLEARANCE))
 
@@ -224,10 +237,10 @@ def _disguised(witnesses: Counter[str], random: np.random.Generator, most: int)
     return variants
 
 
-def _fit_machine(positives: Counter[str], negatives: list[str], size: int) -> ToxicityModel:
+def _fit_machine(positives: Counter[str], negatives: list[str], size: int, max_skipped: int) -> ToxicityModel:
     """Choose landmarks among the commonest positives and the first negatives, and fit in their Nyström space."""
     common = [word for word, count in positives.most_common(size // 2) if count >= 1]
-    landmarks = Landmarks([*common, *islice(negatives, size - len(common))])
+    landmarks = Landmarks([*common, *islice(negatives, size - len(common))], max_skipped)
 
     def kernel(words: Sequence[str]) -> np.ndarray:
         return np.concatenate([(block**_KERNEL_DEGREE).astype(np.float32) for block in landmarks.similarities(words)])

@@ -52,8 +52,9 @@ def test_the_encoder_gives_the_ids_of_whole_texts(file):
     encoder, tokenizer = Encoder(read_tokenizer(path)), Tokenizer.from_file(path)
     chooser = random.Random(0)
     jumbled = ["".join(chooser.choices([*"aAsSJé\u030c'.,!1 ", "<|endoftext|>"], k=12)) for _ in range(3_000)]
-    for text in [prose(300, 1), *ODD_TEXTS, *jumbled]:
-        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = [prose(300, 1), *ODD_TEXTS, *jumbled]
+    for text, ids in zip(texts, encoder.encode_all(pa.array(texts)), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("memory_bytes", [0, 2_000, 1 << 20])

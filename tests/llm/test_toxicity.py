@@ -20,19 +20,19 @@ INSULTS = ["nitwit", "blockhead", "dunce", "numbskull"]
 WORD = st.text("abcé", min_size=2, max_size=9)
 
 
-def subsequence_weights(word):
+def subsequence_weights(word, max_skipped=MAX_SKIPPED):
     marked, weights = f"^{word}$", Counter()
     for places in combinations(range(len(marked)), SUBSEQUENCE_LENGTH):
-        if (skipped := places[-1] - places[0] + 1 - SUBSEQUENCE_LENGTH) <= MAX_SKIPPED:
+        if (skipped := places[-1] - places[0] + 1 - SUBSEQUENCE_LENGTH) <= max_skipped:
             weights["".join(marked[at] for at in places)] += DECAY**skipped
     return {part: weight / math.hypot(*weights.values()) for part, weight in weights.items()}
 
 
 @settings(deadline=None)
-@given(WORD, WORD)
-def test_the_kernel_sums_over_common_subsequences(word, landmark):
-    a, b = subsequence_weights(word), subsequence_weights(landmark)
-    (block,) = Landmarks(["other", landmark]).similarities(["x", word])
+@given(WORD, WORD, st.integers(0, 7))
+def test_the_kernel_sums_over_common_subsequences(word, landmark, max_skipped):
+    a, b = subsequence_weights(word, max_skipped), subsequence_weights(landmark, max_skipped)
+    (block,) = Landmarks(["other", landmark], max_skipped).similarities(["x", word])
     assert block[1, 1] == pytest.approx(sum(weight * b.get(part, 0) for part, weight in a.items()))
 
 
@@ -49,7 +49,7 @@ def test_with_every_word_as_a_landmark_the_machine_is_the_exact_kernel_machine()
     for at in list(range(len(words))) * 500:
         multipliers[at] = max(0, multipliers[at] + (1 - dual[at] @ multipliers) / dual[at, at])
     tried = [*words, "nitxwit", "blockheads", *prose(20, 2).split()]
-    fitted = toxicity._fit_machine(Counter(INSULTS), clean, len(words))
+    fitted = toxicity._fit_machine(Counter(INSULTS), clean, len(words), MAX_SKIPPED)
     assert fitted.margins(tried) == pytest.approx(kernel(tried, words) @ (multipliers * signs), abs=0.01)
 
 
