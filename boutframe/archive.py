@@ -6,7 +6,6 @@ index of seen cards, and each derived table, is labelled with the state of the h
 
 import re
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,9 @@ from pyspark.sql import functions as F
 from boutframe.functions.dates import utc_now
 from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.parallel import in_parallel
-from boutframe.plans import cleaning, ingest, model_tables, odds_pages, replay, run_log
+from boutframe.plans import cleaning, ingest, model_tables, odds_pages, run_log
 from boutframe.plans.page_store import Pages
-from boutframe.schemas import ddl
-from boutframe.scratch import materialize, releases_steps
+from boutframe.scratch import materialize
 from boutframe.sources.csv_export import write_fighters_csv
 from boutframe.sources.keyed_pages import KeyedPages
 from boutframe.sources.store import (
@@ -37,8 +35,8 @@ from boutframe.sources.tables import read_table, stored_table
 class CardIndex:
     """The cards of a history and its greatest ids, so that an ingest never has to read the history itself.
 
-    Each write's label says how many of the history's appends are covered, and the ids up to there. So the index
-    cannot mislead: if a run stopped before it, or something else appended, it first reads just the appends it lacks.
+    Each write's label says how many of the history's appends are covered, and the ids up to there. If a run
+    stopped before the index, or something else appended, the index first reads just the appends that it lacks.
     """
 
     _LABEL = re.compile(r"appends([0-9]+)_row(-?[0-9]+)_batch(-?[0-9]+)")
@@ -53,9 +51,12 @@ class CardIndex:
         return self.table.read()
 
     def catch_up(self) -> ingest.LastIds:
+        """Index the appends that are not covered yet, and return the history's greatest ids."""
         state = self._LABEL.fullmatch(self.table.last_label() or "")
         covered, row_id, batch_id = map(int, state.groups()) if state else (0, 0, 0)
-        if covered < (appends := len(self.history.labels())):
+        if covered > (appends := len(self.history.labels())):
+            raise RuntimeError(f"{self.table.path} covers appends that the history has lost. Remove it to rebuild it.")
+        if covered < appends:
             added = self.history.read(skip=covered)
             last_row, last_batch = added.agg(F.max("row_id"), F.max("batch_id")).first()
             row_id, batch_id = max(row_id, last_row or 0), max(batch_id, last_batch or 0)
@@ -74,8 +75,6 @@ class Archive:
         self.rejects = MergeTable(spark, output_dir, "ingest_rejects", newest_write_wins("stage", "url"))
         self.run_log = AppendTable(spark, output_dir, "run_log")
         self.run_log_text = TextLog(spark, output_dir, "run_log_text")
-        self.replay_log_text = TextLog(spark, output_dir, "replay_log_text")
-        self.replay_plans = AppendTable(spark, output_dir, "replay_plans")
         self.run_counts = SnapshotTable(spark, output_dir, "run_counts")
         self.fighters = stored_table(spark, output_dir, "fighter_fights")
         self.fighters_csv = ExportFolder(spark, output_dir, "fighter_fights_csv")
@@ -156,24 +155,6 @@ class Archive:
         zeros = [f"0L AS {name}" for name in ("new_cards", "fights_attempted", "fights_stored")]
         self.log_run(self.spark.range(1).selectExpr("string(NULL) AS index_url", *zeros))
 
-    def replay(self, index_pages: DataFrame, card_pages: DataFrame, fight_pages: DataFrame) -> DataFrame:
-        """Make the weekly runs after the last replayed one, and return the bouts of all replayed runs by ``run_date``.
-
-        Each run adds a batch if it has bouts, and then its line to the text log. Both are labelled with the run's
-        date and attempts, so a run that was stopped between the two gets its line from the batch's label.
-        """
-        unlogged = set(self.history.labels()) - set(self.replay_log_text.labels())
-        for label in sorted(label for label in unlogged if label.startswith("week_")):
-            self._log_replayed_run(label)
-        done = date.fromisoformat(label.split("_")[1]) if (label := self.replay_log_text.last_label()) else date.min
-        if runs := [run for run in replay.run_dates(index_pages, card_pages, fight_pages) if run > done]:
-            self._replay_runs(runs, index_pages, card_pages, fight_pages)
-        if not self.replay_plans.exists():
-            return self.spark.createDataFrame([], ddl(replay.REPLAYED_COLUMNS))
-        # A plan was carried out up to the week at which the next one starts.
-        ends = F.lit([*self.replay_plans.labels()[1:], str(date.max)])
-        return self.replay_plans.read().where(F.col("run_date") < ends[F.col("plan_no")].cast("date")).drop("plan_no")
-
     def refresh_fighters(self, keep_light_heavyweight: bool = False) -> DataFrame:
         """The fighter table. It and its CSV export are rebuilt only if the history or the option has changed."""
         version = fingerprint([self.history.version(), str(keep_light_heavyweight)])
@@ -233,26 +214,6 @@ class Archive:
         else:
             self.odds.append_new(odds_raw.unionByName(listings), version, even_if_none=True)
 
-    @releases_steps
-    def _replay_runs(self, runs: Sequence[date], *page_tables: DataFrame) -> None:
-        found = replay.replay(*page_tables, self.index.cards(), runs)
-        plan_no = F.lit(len(self.replay_plans.labels()))
-        bouts = self.replay_plans.append(found.bouts.withColumn("plan_no", plan_no), str(runs[0]))
-        attempts, last = dict(found.attempts.collect()), self.index.catch_up()
-        busy = sorted(run for (run,) in bouts.select("run_date").distinct().collect())
-        batch_no = F.array_position(F.lit(busy).cast("array<date>"), F.col("run_date"))
-        batches = materialize(ingest.as_next_batch(bouts, last, batch_no=batch_no))
-        for run in runs:
-            label = f"week_{run}_{attempts.get(run, 0)}"
-            if run in busy:
-                self.history.append(batches.where(F.col("batch_id") == last.batch_id + busy.index(run) + 1), label)
-            self._log_replayed_run(label)
-        self.index.catch_up()
-
-    def _log_replayed_run(self, label: str) -> None:
-        _, sunday, attempts = label.split("_")
-        self.replay_log_text.append(run_log.LINE_FORMAT % (f"{sunday} 23:59:59", int(attempts)), label)
-
     def _store_counts(self, counts: DataFrame) -> DataFrame:
         label = self._run_label()
         if self.run_counts.last_label() == label and counts.subtract(self.run_counts.read()).isEmpty():

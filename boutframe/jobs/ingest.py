@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.archive import Archive
+from boutframe.backfill import Backfill
 from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.parallel import in_parallel
@@ -121,7 +122,9 @@ def replay_weekly_runs(spark: SparkSession, input_dir: str, output_dir: str | No
     There is a run for every week with a fetch, and a line for it in ``replay_log_text``. Weeks that are logged
     already are not run again, so the job goes on after a stop, and later on with the weeks that have been added.
     """
-    return _started(spark, input_dir, output_dir).replay(*read_tables(spark, input_dir, *_PAGE_TABLES))
+    backfill = Backfill(_started(spark, input_dir, output_dir))
+    backfill.catch_up(*read_tables(spark, input_dir, *_PAGE_TABLES))
+    return backfill.added_bouts()
 
 
 def compact_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

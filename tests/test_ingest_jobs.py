@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from boutframe.archive import Archive
+from boutframe.backfill import Backfill
 from boutframe.plans import cleaning, model_tables
 from boutframe.sources.tables import read_table
 from tests.helpers import assert_same_rows, frame, values, without
@@ -105,7 +106,7 @@ def test_replay_weekly_runs(spark, result, output_dir, table):
     last_batch = max(row["batch_id"] for row in table("fights_raw"))
     batch_ids = {day: last_batch + at for at, day in enumerate(sorted({bout["run_date"] for bout in added}), 1)}
     batches = sorted((batch_ids[bout["run_date"]], bout["fights"]) for bout in added)
-    assert (values(archive.added_bouts(), "batch_id", "fights"), archive.replay_log_text.lines()) == (batches, lines)
+    assert (values(archive.added_bouts(), "batch_id", "fights"), Backfill(archive).log.lines()) == (batches, lines)
 
 
 def test_retry_failed_fights(result, site, table):

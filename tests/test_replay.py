@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 
 from boutframe.archive import Archive
+from boutframe.backfill import Backfill
 from boutframe.jobs.ingest import replay_weekly_runs
 from boutframe.sources.store import TextLog
 from tests.helpers import add_file, file_listing, values
@@ -36,7 +37,7 @@ def folders(tmp_path):
 
 def stored(spark, folders):
     archive = Archive(spark, folders[1])
-    return values(archive.added_bouts(), "batch_id", "cards", "fights"), archive.replay_log_text.lines()
+    return values(archive.added_bouts(), "batch_id", "cards", "fights"), Backfill(archive).log.lines()
 
 
 def test_each_week_sees_the_pages_of_its_time_and_a_second_replay_adds_nothing(spark, folders, tmp_path):
