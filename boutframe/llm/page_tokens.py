@@ -84,7 +84,7 @@ def tokenise(page: Page) -> TokenisedPage:
         if setting in ("plain", "link") and at not in story:
             setting = "outside"
         elif setting == "suspect" and settings[holder.parent] != "suspect":
-            suspicion = _furniture_words(holder, in_article=False)[0]
+            suspicion = next(iter(_furniture_words(holder, in_article=False)), holder.tag.name)
         ends = {settings[before], settings[holder]}
         if tag.name and "unseen" not in ends:
             block += tag.name in BLOCK_TAGS
@@ -135,6 +135,7 @@ def _settings(
 ) -> dict[Element, str]:
     """Each element's setting, which is inherited, or ``unseen``."""
     settings, in_article = {page.layout.root: "plain"}, set()
+    nested = set(_named(page, "article article"))  # HTML's own way to mark comments
     for element in elements:
         if element.parent is None:
             continue
@@ -151,7 +152,7 @@ def _settings(
         elif setting != "suspect":
             words = _furniture_words(element, element in in_article) if "=" in source else []
             is_section = words and element.start in story and _names_a_topic(page, element, words)
-            if words and not is_section and element not in wrappers:
+            if (words and not is_section or element in nested) and element not in wrappers:
                 setting = "suspect"
             elif name == "a" and element.parent.tag.name != "h1":
                 setting = "link"
@@ -208,8 +209,8 @@ def _wrappers(page: Page, size: dict[Element, int]) -> set[Element]:
 def _seeming_article(page: Page, settings: dict[Element, str], size: dict[Element, int]) -> Element | None:
     """An ``article`` with a headline, or else the largest one unless it is a mere teaser, or else ``main``.
 
-    Where the markup names none, it is the least element with the page's only headline and its longest paragraph. A
-    teaser lies outside that element and is shorter.
+    Where the markup names none, it is the least element around the page's only headline that outweighs every single
+    paragraph. A teaser lies outside that element and is shorter.
     """
 
     def plain(name: str) -> list[Element]:
@@ -220,9 +221,10 @@ def _seeming_article(page: Page, settings: dict[Element, str], size: dict[Elemen
     marked = max(candidates, key=lambda element: (element in around_headlines, size[element]), default=None)
     if marked in around_headlines or len(headlines) != 1:
         return marked
-    with_both = around_headlines & _around(sorted(plain("p"), key=size.get)[-1:])
-    whole = [element for element in with_both if element.tag.name not in ("body", "header", "html", "section")]
-    unmarked = max(whole, key=attrgetter("start"), default=None)
+    runs = zip(map(settings.get, page.layout.holders), page.texts, strict=True)
+    longest = max([*(len(text) for setting, text in runs if setting == "plain"), *map(size.get, plain("p"))])
+    whole = (element for element in around_headlines if element.tag.name not in ("body", "header", "html", "section"))
+    unmarked = max((element for element in whole if size[element] > longest), key=attrgetter("start"), default=None)
     is_teaser = marked and unmarked and unmarked not in _around([marked]) and size[marked] < size[unmarked]
     return unmarked if is_teaser or not marked else marked
 

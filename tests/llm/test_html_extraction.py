@@ -23,6 +23,8 @@ LAYOUTS = {
     "misnamed": """<div class=with-sidebar><h2>{0}</h2><p>{1}<p>{2}<div class=sidebar>{noise}</div></div>""",
     "tagged": """<article class=tag-social><h1>{0}</h1><p>{1}<p>{2}</article>""" + "<p class=reply>{noise}" * 9,
     "nameless": """<div><p>{noise}</div><div><div><h1>{0}</h1></div><p>{1}<p>{2}</div><div><p>{noise}</div>""",
+    "nested": "<article><h1>{0}</h1><p>{1}<p>{2}</p><section>" + "<article><p>{noise}</article>" * 9,
+    "divs": "<div>{menu}</div><div><h1>{0}</h1><div>{1}</div><div>{2}</div></div>" + "<p>{noise} {noise} {noise}" * 9,
     "sections": "<div><section><h1>{0}</h1><p>{1}</section><section><p>{2}</section></div><div>{noise}</div>",
     "bare": """<form><table><tr><td><div>Log in now</div>{menu}<td><div><h1>{0}</h1><p>{1}<p>{2}</div></table>
         <div><div>{menu}</div></div><div hidden>{noise}</div><div>All rights reserved</div></form>""",
