@@ -9,6 +9,7 @@ of the corpus. A term that discloses too much is generalised to its first letter
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from itertools import filterfalse
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -67,7 +68,7 @@ _DETECTORS: dict[str, tuple[re.Pattern, Callable[[re.Match], str | None]]] = {
 ENTITY_KINDS = tuple(_DETECTORS)
 TERM_KINDS = ("generalised", "removed")
 
-_MENTION = pa.schema({"doc_id": pa.int64(), "entities": pa.list_(pa.string()), "terms": pa.list_(pa.string())})
+_MENTION = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(("entities", "names", "others"), pa.list_(pa.string())))
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": pa.list_(_SPAN)})
 
@@ -80,7 +81,8 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.8, *, min_documents: int
     information. It is then changed throughout those documents. A document without an entity stays as it is.
 
     An entity with fewer documents than that is scored against the terms that all of them have. Counts cannot tell
-    a name from any other rare word there, so the only document of an entity loses all its rare words.
+    a name from any other rare word there, so only words that may be names are tried: those that the document does
+    not always write in lower case, and those that are part of an entity.
 
     ``spans`` are those of the input, ordered by start and then by kind. Null is the empty text, and an empty table
     gives no rows. Null ids, repeated ids and other columns are treated as
@@ -126,12 +128,17 @@ def _terms(text: str) -> set[str]:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """``(doc_id, entities, terms)`` for each document that has an entity. Neither list has repeats."""
+    """``(doc_id, entities, names, others)`` for each document with an entity. The last two divide its terms."""
+
+    def divided(text: str, entities: set[str]) -> tuple[list[str], list[str]]:
+        terms = _terms(text)
+        names = terms & _terms(" ".join([*entities, *filterfalse(str.islower, _WORD.findall(text))]))
+        return list(names), list(terms - names)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (doc_id, list(entities), list(_terms(text)))
+                (doc_id, list(entities), *divided(text, entities))
                 for doc_id, text in rows_of(batch, "doc_id", "text")
                 if (entities := set(find_entities(text).values()))
             ]
@@ -153,9 +160,11 @@ def _telling_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float,
         return F.try_divide(information + F.log2(with_both / F.col("with_term")), information) > max_disclosure
 
     by_term = store(_term_counts(texts, mentions))
-    terms = mentions.select("doc_id", F.explode("terms").alias("term")).join(by_term, "term")
+    listed = mentions.selectExpr("doc_id", "stack(2, true, names, false, others) AS (may_be_name, terms)")
+    terms = listed.select("doc_id", "may_be_name", F.explode("terms").alias("term")).join(by_term, "term")
     entities = store(_counted_entities(mentions))
-    pairs = store(terms.join(entities, "doc_id").where(discloses(F.least("with_entity", "with_term"))))
+    is_tried = F.col("may_be_name") | (F.col("with_entity") >= min_documents)
+    pairs = store(terms.join(entities, "doc_id").where(is_tried & discloses(F.least("with_entity", "with_term"))))
     together = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
     is_supported = F.col("with_both") >= F.least(F.lit(min_documents), "with_entity")
     telling = together.where(is_supported & discloses(F.col("with_both"))).select("entity", "term")
@@ -179,7 +188,7 @@ def _counted_entities(mentions: DataFrame) -> DataFrame:
 def _term_counts(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """``(term, with_term)``: how many of all documents have a term, for the terms that go with any entity."""
     counts = spread(texts).select("text").mapInArrow(_count_terms, "term string, documents long")
-    wanted = mentions.select(F.explode("terms").alias("term"), F.lit(0).alias("documents"))
+    wanted = mentions.select(F.explode(F.concat("names", "others")).alias("term"), F.lit(0).alias("documents"))
     totals = F.sum("documents").alias("with_term"), F.bool_or(F.col("documents") == 0).alias("is_wanted")
     return counts.union(wanted).groupBy("term").agg(*totals).where("is_wanted").drop("is_wanted")
 

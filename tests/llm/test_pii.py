@@ -3,14 +3,16 @@
 All addresses, numbers and names are made up for the test.
 """
 
+import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from boutframe.llm.pii import find_entities, sanitise
+from boutframe.llm.pii import TERM_KINDS, find_entities, sanitise
 from tests.helpers import values
 from tests.llm.made_up_text import prose
 
@@ -20,11 +22,12 @@ def found(text, kind):
 
 
 def without_rare_words(text, corpus):
-    """The words of a text as they must read beside an entity that no other document of the corpus has."""
+    """The capitalised words of a text as they must read beside an entity that no other document of the corpus has."""
     worded = [re.findall(r"\w+", (other or "").lower()) for other in corpus]
     counts = Counter(term for words in worded for term in {*words, *(f"{word[:2]}*" for word in words)})
     safe = {term for term, count in counts.items() if count >= len(corpus) ** 0.2}
-    return [next((term for term in (word, f"{word[:2]}*") if term in safe), "[REMOVED]") for word in text.split()]
+    choices = ((word, f"{word[:2].lower()}*") for word in text.split())
+    return [next((term for term in choice if term.lower() in safe), "[REMOVED]") for choice in choices]
 
 
 @given(st.lists(st.sampled_from([*"a@._- ", "b.c", "1.", "25", "007", "256."]), max_size=25).map("".join))
@@ -70,7 +73,8 @@ def test_very_long_runs_are_searched_once():
 def test_terms_that_give_an_entity_away_are_generalised_or_removed_and_only_beside_it(docs_of):
     with_entity = [f"😀 the Yyrkson of Bavaria, y@example.com {prose(12, seed)} Yyrkson" for seed in range(3)]
     clean = [f"the {prose(30, seed)} of ba" for seed in range(3, 300)]
-    others = ["Yyrkson alone", "once 10.0.0.1 +49 4111 1111 1111 10", None, "", f"{prose(100_000, 0)} 10.0.0.2"]
+    names = prose(100_000, 0).title()
+    others = ["Yyrkson alone", "Once 10.0.0.1 +49 4111 1111 1111 10", None, "", f"{names} 10.0.0.2"]
     rows = values(sanitise(docs_of(with_entity + others + clean)), "doc_id", "text", "spans")
 
     assert rows[0][1] == f"😀 the [REMOVED] of ba*, [EMAIL] {prose(12, 0)} [REMOVED]"
@@ -78,7 +82,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_and_only_besi
     assert first_spans == [("removed", 6, 13), ("generalised", 17, 24), ("email", 26, 39)]
     all_rare = "[REMOVED] [IP] +[REMOVED] [REMOVED] [REMOVED] [REMOVED] [REMOVED]"
     assert [text for _, text, _ in rows[3:7]] == ["Yyrkson alone", all_rare, "", ""]
-    assert rows[7][1].split(" ") == [*without_rare_words(prose(100_000, 0), with_entity + others + clean), "[IP]"]
+    assert rows[7][1].split(" ") == [*without_rare_words(names, with_entity + others + clean), "[IP]"]
     assert [(text, spans) for _, text, spans in rows[8:]] == [(text, []) for text in clean]
 
 
@@ -101,10 +105,35 @@ def test_a_term_is_telling_up_to_the_count_at_which_it_becomes_harmless(docs_of)
     assert [text for _, text in rows] == [*["[REMOVED] nine [EMAIL] [IP]"] * 2, *texts[2:]]
 
 
-def test_an_entity_of_a_single_document_is_scored_too(docs_of):
-    texts = ["write to Yyrkson at y@example.com", *["write to us at home"] * 30]
+def test_an_entity_of_a_single_document_costs_its_names_but_no_other_rare_word(docs_of):
+    texts = ["write politely to ann Yyrkson at ann@example.com", *["write to us at home"] * 30]
     rows = values(sanitise(docs_of(texts)), "doc_id", "text")
-    assert [text for _, text in rows] == ["write to [REMOVED] at [EMAIL]", *texts[1:]]
+    assert [text for _, text in rows] == ["write politely to [REMOVED] [REMOVED] at [EMAIL]", *texts[1:]]
+
+
+def test_the_changed_words_are_those_that_counting_every_pair_finds_telling(docs_of):
+    chance = random.Random(0)
+    circles = [[f"{at}@example.com", f"10.0.0.{at}", *(f"{letter}x{at}" for letter in "abcDE")] for at in range(40)]
+    texts = [" ".join([*chance.sample(chance.choice(circles), 4), *chance.choice(circles)[2:3]]) for _ in range(150)]
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for token in text.split():
+            holders[token].add(doc_id)
+
+    def is_telling(word, entity):
+        both, information = len(holders[word] & holders[entity]), math.log(len(texts) / len(holders[entity]))
+        is_tried = both >= 2 if len(holders[entity]) >= 2 else not word.islower()
+        return is_tried and information + math.log(both / len(holders[word])) > 0.8 * information
+
+    def telling_words(tokens):
+        entities = [token for token in tokens if "." in token]
+        return [word for word in tokens if "." not in word and any(is_telling(word, entity) for entity in entities)]
+
+    changed = [
+        [texts[doc_id][span["start"] : span["end"]] for span in spans if span["kind"] in TERM_KINDS]
+        for doc_id, spans in values(sanitise(docs_of(texts)), "doc_id", "spans")
+    ]
+    assert sum(map(len, changed)) > 50 and changed == [telling_words(text.split()) for text in texts]
 
 
 def test_an_empty_table_has_nothing_to_hide(docs_of):
