@@ -24,7 +24,7 @@ from boutframe.llm import (
 )
 from boutframe.llm.corpus import document_texts, read_corpus_table
 from boutframe.llm.tokens import default_tokenizer
-from boutframe.scratch import output_folder
+from boutframe.scratch import output_folder, releases_steps
 
 
 def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,6 +40,7 @@ def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_path: str = "")
     return packing.pack_documents(docs, tokenizer_path or default_tokenizer(), with_ids=False)
 
 
+@releases_steps
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each document its SimHash in hexadecimal, and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(read_corpus_table(spark, input_dir, "documents"))
@@ -71,9 +72,10 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+@releases_steps
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove every line whose words have a Jaccard similarity of 0.8 or more to an earlier line's."""
-    return line_dedup.remove_repeated_lines(read_corpus_table(spark, input_dir, "documents"))
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, input_dir, "documents").drop("n_chars"))
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,6 +96,11 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def repeat_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every occurrence of each maximal repeat of at least 100 bytes, under the place of its first one."""
+    return suffix_dedup.repeat_groups(read_corpus_table(spark, input_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC, make the archives seekable, and describe each page as it is read back."""
     folder = output_folder(spark, output_dir)
