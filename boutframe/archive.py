@@ -6,6 +6,7 @@ index of seen cards, and each derived table, is labelled with the state of the h
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,16 +125,18 @@ class Archive:
         """
         was_stopped = self._run_label() in self.history.labels()
         is_logged = False
-        self._add_rejects(harvest.rejects)
-        if not harvest.bouts.isEmpty():
+        if harvest.bouts.isEmpty():
+            self._add_rejects(harvest.rejects)
+            if was_stopped:
+                counts = self.run_counts.read()
+            else:
+                is_logged = bool(batch) and batch in self.run_log.labels()
+        else:
             if was_stopped:
                 self.log_run(self.run_counts.read())
-            counts = self._store_counts(counts)
+            before_bouts = partial(self._store_counts, counts), partial(self._add_rejects, harvest.rejects)
+            counts, _ = in_parallel(self.spark, *before_bouts)
             self.history.append(ingest.as_next_batch(harvest.bouts, self.index.catch_up()), self._run_label())
-        elif was_stopped:
-            counts = self.run_counts.read()
-        else:
-            is_logged = bool(batch) and batch in self.run_log.labels()
         in_parallel(self.spark, self.index.catch_up, *filter(None, [rebuild]))
         if not is_logged:
             self.log_run(counts, batch)

@@ -7,6 +7,7 @@ from boutframe.functions.bouts import win_label
 from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.functions.odds import parse_moneyline
 from boutframe.operators.fuzzy import near_pairs
+from boutframe.parallel import in_parallel
 from boutframe.plans import form, odds
 from boutframe.plans.cleaning import bout_facts, pair_fighters, side_by_side
 from boutframe.schemas import METRICS
@@ -42,8 +43,12 @@ def model_table(
     :func:`point_in_time_table` does neither. A caller that has stored the fighters' ``pairs`` can hand them in.
     """
     pairs = materialize(pair_fighters(fighter_fights)) if pairs is None else pairs
-    matched = odds.match_odds(pairs, odds_raw, all_ordinals, max_dist=max_dist)
-    bouts = _with_form(matched, form.packed_form(fighter_fights, chronological_ties))
+    matched, form_rows = in_parallel(
+        pairs.sparkSession,
+        lambda: odds.match_odds(pairs, odds_raw, all_ordinals, max_dist=max_dist),
+        lambda: form.packed_form(fighter_fights, chronological_ties),
+    )
+    bouts = _with_form(matched, form_rows)
     return bouts.select("fight_pk", "res", *NAME_COLUMNS, *PRICE_COLUMNS, *FORM_COLUMNS)
 
 
