@@ -21,8 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from boutframe.llm.arrays import give_back_memory, portions
+from boutframe.llm.arrays import batch_of, give_back_memory, portions, rows_of
 from boutframe.llm.corpus import document_texts, in_long_tasks, store
 from boutframe.llm.string_kernel import MAX_SKIPPED, Landmarks
 from boutframe.operators.joins import lookup
@@ -51,6 +52,11 @@ _WINDOW_WORDS = 200
 _MAX_REMEMBERED_TOKENS = 300_000
 _BYTES_PER_STEP = 500_000
 
+_MODEL = pa.schema(
+    {"words": pa.list_(pa.string()), "max_skipped": pa.int32(), "weights": pa.list_(pa.float64())}
+    | {"bias": pa.float64(), "lone_margin": pa.float64(), "window_words": pa.int64()}
+)
+
 
 class ToxicityModel(NamedTuple):
     """A word's margin is the bias plus the weighted kernel between it and each landmark."""
@@ -180,15 +186,28 @@ def train(sentences: DataFrame, max_toxic: int = 5_000, max_clean: int = 50_000,
     """Fit a model to ``(sentence, toxic)``, of which at most that many distinct ones are sampled by hash.
 
     Rows with a null are ignored. Without both kinds of sentence, the model finds nothing toxic. The options are
-    those of :func:`fit`.
+    those of :func:`fit`, which runs in a task, so only the model is collected.
     """
     labelled = sentences.select("sentence", F.col("toxic").cast("boolean")).dropna().distinct()
+    by_hash = F.xxhash64("sentence"), "sentence"
+
+    def sample(side: str, limit: int) -> DataFrame:
+        return labelled.where(side).orderBy(*by_hash).limit(limit)
 
-    def sample(side: str, limit: int) -> list[str]:
-        rows = labelled.where(side).orderBy(F.xxhash64("sentence"), "sentence").limit(limit)
-        return rows.toArrow()["sentence"].to_pylist()
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_class: dict[bool, list[str]] = {True: [], False: []}
+        for sentence, is_toxic in (row for batch in batches for row in rows_of(batch, "sentence", "toxic")):
+            by_class[is_toxic].append(sentence)
+        landmarks, *numbers = fit(by_class.pop(True), by_class.pop(False), **options)
+        give_back_memory()
+        yield batch_of([(landmarks.words, landmarks.max_skipped, *numbers)], _MODEL)
 
-    return fit(sample("toxic", max_toxic), sample("NOT toxic", max_clean), **options)
+    both = sample("toxic", max_toxic).union(sample("NOT toxic", max_clean)).repartition(1)
+    fitted = both.sortWithinPartitions(*by_hash).mapInArrow(fit_sample, from_arrow_schema(_MODEL)).collect()
+    if not fitted:
+        return fit([], [], **options)
+    words, max_skipped, weights, *numbers = fitted[0]
+    return ToxicityModel(Landmarks(words, max_skipped), np.array(weights), *numbers)
 
 
 def fit(
@@ -225,7 +244,8 @@ def fit(
         with_disguises = positives + _disguised(positives, random, landmarks)
         model = _fit_machine(with_disguises, list(negatives), landmarks, max_skipped)
     hard_and_clean = [*negatives, *(word for word in candidates if counts[word])]
-    return model._replace(lone_margin=max(0.0, float(model.margins(hard_and_clean).max()) + _CLEARANCE))
+    lone_margin = max(0.0, float(model.margins(hard_and_clean).max()) + _CLEARANCE)
+    return model._replace(lone_margin=lone_margin, window_words=window_words)
 
 
 def _disguised(witnesses: Counter[str], random: np.random.Generator, most: int) -> Counter[str]:

@@ -111,3 +111,12 @@ def test_held_out_labels_never_reach_the_training(docs_of, table_of, monkeypatch
     labels = table_of([(doc_id, doc_id % 2) for doc_id in range(50)], doc_id=pa.int64(), toxic=pa.int32())
     used = toxicity.train_on_documents(docs_of([]), labels)
     assert used == [(doc_id,) for doc_id in range(50) if zlib.crc32(str(doc_id).encode()) % 5]
+
+
+def test_the_gaps_and_the_window_are_those_asked_for(table_of):
+    labelled = [(f"{prose(4, seed)} {INSULTS[seed % 4]}", True) for seed in range(40)]
+    labelled += [(prose(8, seed), False) for seed in range(200)]
+    sentences = table_of(labelled, sentence=pa.string(), toxic=pa.bool_())
+    fitted = toxicity.train(sentences, landmarks=50, max_skipped=4, window_words=3)._replace(lone_margin=99)
+    near, apart = fitted.text_margins(["nitwit ba dunce", "nitwit ba ba dunce"], {})
+    assert near > 0 > apart and fitted.landmarks.max_skipped == 4
