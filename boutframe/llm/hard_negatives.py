@@ -4,8 +4,9 @@ Both searches ask for the best rows within a window of scores. The window of an
 each positive then sets a window for its negatives. The candidates lie in :mod:`~boutframe.llm.vector_blocks`, and a
 block is read for an anchor only if interval arithmetic on its zone map says that it can reach one of the windows.
 
-A window is first tried on the anchor's own stretch of the curve. Once enough rows are found there, nothing worse
-than the last of them matters, so the window shrinks to that before all other blocks are planned.
+A window is first tried on the anchor's own stretch of the curve, and then on ever longer stretches to either side.
+Once enough rows are found, nothing worse than the last of them matters, so the window shrinks before each further
+stretch is planned. The rows that a window yields in all thus grow only with the logarithm of the table's size.
 
 Anchors are taken in batches, and a task holds one batch and the chosen blocks of one shard. Both have bounded
 sizes, whatever the labels and vectors are, and only the best few rows of each window leave it. The fewer dimensions
@@ -29,6 +30,7 @@ from boutframe.scratch import releases_steps
 from boutframe.session import shuffle_partitions
 
 _LARGEST = (1 << 63) - 1
+_GROWTH = 8  # how many times further along the curve each pass reaches
 _TILE = ["shard", "batch"]
 _WINDOW = ["anchor_id", "positive_id"]
 _READ = pa.schema({"shard": pa.int32(), "batch": pa.int64(), "block": pa.int32(), "readers": pa.binary()})
@@ -98,12 +100,20 @@ def best_in_windows(index: BlockIndex, windows: DataFrame, count: int, same_labe
     A window is named by ``anchor_id`` and ``positive_id``, and has the anchor's ``label``, ``vector``, ``shard`` and
     ``batch``. A row that only ties with ``low`` must also have an id of at most ``last_id``.
     """
-    at_home = windows.withColumn("last_id", F.lit(_LARGEST))
-    last_needed = _search(index, at_home, count, same_label).where(F.col("rank") == count)
+    rank = F.row_number().over(Window.partitionBy(_WINDOW).orderBy(F.desc("score"), "vec_id"))
     narrower = {"low": F.coalesce("score", "low"), "last_id": F.coalesce("vec_id", "last_id")}
-    narrowed = store(at_home.join(last_needed, _WINDOW, "left").withColumns(narrower).select(at_home.columns))
-    everywhere = narrowed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1))))
-    return store(_search(index, everywhere, count, same_label))
+    windows, best, searched, reach = windows.withColumn("last_id", F.lit(_LARGEST)), None, -1, 0
+    while True:
+        stretch = f"sequence(greatest(shard - {reach}, 0), least(shard + {reach}, {index.shards - 1}))"
+        unsearched = F.expr(f"explode(filter({stretch}, other -> abs(other - shard) > {searched}))")
+        hits = _search(index, windows.withColumn("shard", unsearched), count, same_label)
+        hits = hits if best is None else hits.union(best.drop("rank"))
+        best = store(hits.withColumn("rank", rank).where(F.col("rank") <= count))
+        if reach >= index.shards - 1:
+            return best
+        with_last = windows.join(best.where(F.col("rank") == count), _WINDOW, "left")
+        windows = store(with_last.withColumns(narrower).select(windows.columns))
+        searched, reach = reach, _GROWTH * max(reach, 1)
 
 
 def plan_reads(index: BlockIndex, windows: DataFrame, same_label: bool) -> DataFrame:
@@ -135,7 +145,7 @@ def plan_reads(index: BlockIndex, windows: DataFrame, same_label: bool) -> DataF
 
 
 def _search(index: BlockIndex, windows: DataFrame, count: int, same_label: bool) -> DataFrame:
-    """The first rows of each window, among the shards that it is given for."""
+    """The first rows of each window in each shard that it is given for."""
     packing = index.packing
 
     def search(windows: pa.Table, blocks: pa.Table) -> pa.Table:
@@ -145,9 +155,7 @@ def _search(index: BlockIndex, windows: DataFrame, count: int, same_label: bool)
 
     reads = store(plan_reads(index, windows, same_label))
     blocks = attach(index.blocks(), reads, ["shard", "block"], size="1 + length(readers) / 16")
-    hits = _by_tile(windows).cogroup(_by_tile(blocks)).applyInArrow(search, from_arrow_schema(_HIT))
-    rank = F.row_number().over(Window.partitionBy(_WINDOW).orderBy(F.desc("score"), "vec_id"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= count)
+    return _by_tile(windows).cogroup(_by_tile(blocks)).applyInArrow(search, from_arrow_schema(_HIT))
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:

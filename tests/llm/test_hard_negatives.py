@@ -55,7 +55,7 @@ def test_ties_a_very_common_vector_and_odd_rows_give_what_comparing_everything_d
     unusable = [None, [1, None], [math.nan, 1], [math.inf], [-math.inf, math.inf]]
     rows += [(1000 + 20 * at, 1, vector) for at, vector in enumerate([*unusable, [], [0.5], [0] * 5, [0.25] * 7])]
     rows += [(2000, None, [1] * 5), (2020, 9, [0.2] * 5), (None, 1, [1] * 5), rows[0], rows[1]]
-    found = mined(rows, 20, block_rows=16, shard_rows=100, batch_anchors=12)
+    found = mined(rows, 20, block_rows=16, shard_rows=50, batch_anchors=12)
     assert len(found) > 2000 and found == triples_by_comparing_everything(rows, 20)
 
 
