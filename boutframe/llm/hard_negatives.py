@@ -14,7 +14,7 @@ the vectors really use, the more blocks are skipped; vectors that fill many dime
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from boutframe.session import shuffle_partitions
 _LARGEST = (1 << 63) - 1
 _GROWTH = 8  # how many times further along the curve each pass reaches
 _TILE = ["shard", "batch"]
+_ANCHOR = [*_TILE, "anchor_id", "label", "vector"]
 _WINDOW = ["anchor_id", "positive_id"]
 _READ = pa.schema({"shard": pa.int32(), "batch": pa.int64(), "block": pa.int32(), "readers": pa.binary()})
 _HIT = pa.schema(dict.fromkeys((*_WINDOW, "vec_id", "score"), pa.int64()))
@@ -73,7 +74,7 @@ def mine_hard_negatives(
     low, high = (F.col("positive_score").cast("decimal(19, 0)") * percent / 100 for percent in percent_range)
     ends = {"low": F.ceil(low).cast("long"), "high": F.floor(high).cast("long")}
     windows = pairs.withColumns(ends).where("low <= high").drop("positive_score").join(anchors, "anchor_id")
-    unlike = best_in_windows(index, store(windows), negatives, same_label=False)
+    unlike = best_in_windows(index, windows, negatives, same_label=False)
     columns = ("rank", "vec_id AS negative_id", "positive_score", "score AS negative_score")
     return unlike.join(pairs, _WINDOW).selectExpr(*_WINDOW, *columns)
 
@@ -102,31 +103,33 @@ def best_in_windows(index: BlockIndex, windows: DataFrame, count: int, same_labe
     """
     rank = F.row_number().over(Window.partitionBy(_WINDOW).orderBy(F.desc("score"), "vec_id"))
     narrower = {"low": F.coalesce("score", "low"), "last_id": F.coalesce("vec_id", "last_id")}
+    of_anchor = F.collect_list(F.struct("positive_id", "low", "high", "last_id")).alias("windows")
     windows, best, searched, reach = windows.withColumn("last_id", F.lit(_LARGEST)), None, -1, 0
     while True:
+        anchors = store(windows.groupBy(_ANCHOR).agg(of_anchor))  # so that a vector travels to each shard only once
         stretch = f"sequence(greatest(shard - {reach}, 0), least(shard + {reach}, {index.shards - 1}))"
         unsearched = F.expr(f"explode(filter({stretch}, other -> abs(other - shard) > {searched}))")
-        hits = _search(index, windows.withColumn("shard", unsearched), count, same_label)
+        hits = _search(index, anchors.withColumn("shard", unsearched), count, same_label)
         hits = hits if best is None else hits.union(best.drop("rank"))
         best = store(hits.withColumn("rank", rank).where(F.col("rank") <= count))
         if reach >= index.shards - 1:
             return best
-        with_last = windows.join(best.where(F.col("rank") == count), _WINDOW, "left")
-        windows = store(with_last.withColumns(narrower).select(windows.columns))
+        last_needed = best.where(F.col("rank") == count)
+        windows = anchors.select(*_ANCHOR, F.inline("windows")).join(last_needed, _WINDOW, "left").withColumns(narrower)
         searched, reach = reach, _GROWTH * max(reach, 1)
 
 
-def plan_reads(index: BlockIndex, windows: DataFrame, same_label: bool) -> DataFrame:
-    """``(shard, batch, block, readers)`` for each block that may hold a row within one of the windows.
+def plan_reads(index: BlockIndex, anchors: DataFrame, same_label: bool) -> DataFrame:
+    """``(shard, batch, block, readers)`` for each block that may hold a row within an anchor's ``windows``.
 
     ``readers`` has a bit for each anchor of the batch that visits the shard, in order of id. No vector is read.
     """
     packing = index.packing
 
-    def plan(tile: tuple, windows: pa.Table, zones: pa.Table) -> pa.Table:
+    def plan(tile: tuple, visitors: pa.Table, zones: pa.Table) -> pa.Table:
         if not len(zones):
             return _READ.empty_table()
-        asked = _Windows.of(windows, packing)
+        asked = _Windows.of(visitors, packing)
         corners = (packing.unpack(zones[name].combine_chunks()) for name in ("least", "greatest"))
         lowest, highest = score_bounds(asked.vectors, *corners)
         rows = []
@@ -140,22 +143,22 @@ def plan_reads(index: BlockIndex, windows: DataFrame, same_label: bool) -> DataF
                 rows.append((*(key.as_py() for key in tile), block, np.packbits(readers).tobytes()))
         return pa.table(batch_of(rows, _READ))
 
-    zones = index.zone_maps().join(windows.select(_TILE).distinct(), "shard")
-    return _by_tile(windows).cogroup(_by_tile(zones)).applyInArrow(plan, from_arrow_schema(_READ))
+    zones = index.zone_maps().join(anchors.select(_TILE).distinct(), "shard")
+    return _by_tile(anchors).cogroup(_by_tile(zones)).applyInArrow(plan, from_arrow_schema(_READ))
 
 
-def _search(index: BlockIndex, windows: DataFrame, count: int, same_label: bool) -> DataFrame:
-    """The first rows of each window in each shard that it is given for."""
+def _search(index: BlockIndex, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
+    """The first rows of each window in each shard that its anchor visits."""
     packing = index.packing
 
-    def search(windows: pa.Table, blocks: pa.Table) -> pa.Table:
-        asked = _Windows.of(windows, packing)
+    def search(visitors: pa.Table, blocks: pa.Table) -> pa.Table:
+        asked = _Windows.of(visitors, packing)
         window, vec_id, score = _best_rows(asked, _unpacked(blocks, packing), count, same_label)
         return pa.table([asked.anchor_id[window], asked.positive_id[window], vec_id, score], _HIT)
 
-    reads = store(plan_reads(index, windows, same_label))
+    reads = store(plan_reads(index, anchors, same_label))
     blocks = attach(index.blocks(), reads, ["shard", "block"], size="1 + length(readers) / 16")
-    return _by_tile(windows).cogroup(_by_tile(blocks)).applyInArrow(search, from_arrow_schema(_HIT))
+    return _by_tile(anchors).cogroup(_by_tile(blocks)).applyInArrow(search, from_arrow_schema(_HIT))
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:
@@ -177,10 +180,14 @@ class _Windows(NamedTuple):
     vectors: np.ndarray
 
     @classmethod
-    def of(cls, windows: pa.Table, packing: Packing) -> "_Windows":
-        columns = [windows[name].to_numpy() for name in cls._fields[:-2]]
-        _, first, anchor = np.unique(columns[0], return_index=True, return_inverse=True)
-        return cls(*columns, anchor, packing.unpack(windows["vector"].combine_chunks())[first])
+    def of(cls, anchors: pa.Table, packing: Packing) -> Self:
+        anchors = anchors.sort_by("anchor_id")
+        windows = anchors["windows"].combine_chunks()
+        anchor = windows.value_parent_indices().to_numpy()
+        positive_id, low, high, last_id = (column.to_numpy() for column in windows.flatten().flatten())
+        anchor_id, label = (anchors[name].to_numpy()[anchor] for name in ("anchor_id", "label"))
+        vectors = packing.unpack(anchors["vector"].combine_chunks())
+        return cls(anchor_id, positive_id, label, low, high, last_id, anchor, vectors)
 
 
 def _unpacked(blocks: pa.Table, packing: Packing) -> Iterator[tuple[np.ndarray, ...]]:
