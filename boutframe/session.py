@@ -26,11 +26,18 @@ MAX_BLOCK_PAIRS = "spark.boutframe.maxBlockPairs"
 """The fuzzy join divides its crowded blocks until they have no more than this many pairs between them."""
 MAX_BROADCAST_KEYS = "spark.boutframe.maxBroadcastKeys"
 """A list of wanted keys is broadcast up to this length."""
+MAX_BROADCAST_BYTES = "spark.boutframe.maxBroadcastBytes"
+"""A table whose rows vary in size is broadcast up to this many bytes in memory."""
 
 TABLE_VERSION = "spark.boutframe.tableVersion"
 """Which to read where an input folder has a table both as ``delivered`` and as ``stored`` by a job."""
 
-_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 25_000, MAX_BLOCK_PAIRS: 50_000_000, MAX_BROADCAST_KEYS: 500_000}
+_DEFAULT_LIMITS = {
+    MAX_GROUP_ROWS: 25_000,
+    MAX_BLOCK_PAIRS: 50_000_000,
+    MAX_BROADCAST_KEYS: 500_000,
+    MAX_BROADCAST_BYTES: 32 << 20,
+}
 
 
 def build_session(name: str = "boutframe", settings: dict[str, str] | None = None) -> SparkSession:
