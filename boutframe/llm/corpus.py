@@ -5,9 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from boutframe.scratch import materialize
-from boutframe.session import MAX_BROADCAST_KEYS, size_limit
+from boutframe.session import MAX_BROADCAST_BYTES, size_limit
 from boutframe.sources.files import file_size, literal_glob
 from boutframe.sources.tables import table_path
 
@@ -81,17 +82,29 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def attach(
-    texts: DataFrame, notes: DataFrame, key: str | list[str] = "doc_id", how: str = "inner", size: str = "1"
-) -> DataFrame:
+def attach(texts: DataFrame, notes: DataFrame, key: str | list[str] = "doc_id", how: str = "inner") -> DataFrame:
     """Join a stored table of narrow notes to texts, so that the texts are not shuffled if the notes are few.
 
-    ``size`` is an expression for the number of values in a note. The notes are broadcast only if their counted
-    total is within the session's limit; otherwise both sides are shuffled.
+    The notes are broadcast only if their measured size in memory is within the session's limit. Otherwise both sides
+    are shuffled, however small the notes' compressed files look to the planner.
     """
-    total = notes.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
-    are_few = total <= size_limit(texts.sparkSession, MAX_BROADCAST_KEYS)
-    return texts.join(F.broadcast(notes) if are_few else notes, key, how)
+    row_bytes = _bytes_in_memory(F.struct("*"), notes.schema)
+    total = notes.select(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()[0]
+    are_few = total <= size_limit(texts.sparkSession, MAX_BROADCAST_BYTES)
+    return texts.join(notes.hint("broadcast" if are_few else "merge"), key, how)
+
+
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column | int:
+    """About what a value takes in a row: a slot of eight bytes, and beyond that its content with any header."""
+    if isinstance(data_type, StringType | BinaryType):
+        return 16 + F.zeroifnull(F.octet_length(value)).cast("long")
+    if isinstance(data_type, StructType):
+        return 16 + sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        header = F.lit(24).cast("long")
+        filled = F.aggregate(value, header, lambda total, item: total + _bytes_in_memory(item, data_type.elementType))
+        return F.coalesce(filled, header)
+    return 8
 
 
 @contextmanager

@@ -78,7 +78,7 @@ def leaked_items(
         if (coverage := sum(tile.tokens for tile in tiles) / len(item)) >= min_coverage:
             yield coverage, tiles
 
-    compared = attach(pairs, items.drop("seeds"), "item", size="1 + size(tokens)")
+    compared = attach(pairs, items.drop("seeds"), "item")
     matches = flat_map_rows(compared, tile, ["tokens", "common.place", "common.doc_places"], _MATCH)
     return store(matches.select("doc_id", "item_id", "coverage", "tiles"))
 

@@ -157,7 +157,7 @@ def _search(index: BlockIndex, anchors: DataFrame, count: int, same_label: bool)
         return pa.table([asked.anchor_id[window], asked.positive_id[window], vec_id, score], _HIT)
 
     reads = store(plan_reads(index, anchors, same_label))
-    blocks = attach(index.blocks(), reads, ["shard", "block"], size="1 + length(readers) / 16")
+    blocks = attach(index.blocks(), reads, ["shard", "block"])
     return _by_tile(anchors).cogroup(_by_tile(blocks)).applyInArrow(search, from_arrow_schema(_HIT))
 
 

@@ -41,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
     docs = one_row_per_id(docs.drop("n_lines", "n_removed", "removed_lines").fillna("", "text"))
     repeated = _repeated_lines(docs.select("doc_id", "text"), threshold, passes)
     removed = store(repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
-    marked = attach(docs, removed, how="left", size="1 + size(removed_lines) / 16")
+    marked = attach(docs, removed, how="left")
     kept = "transform(array_except(sequence(0, size(text) - 1), removed_lines), line_no -> text[line_no])"
     return (
         marked.withColumns({"text": F.split("text", "\n"), "removed_lines": F.coalesce("removed_lines", F.array())})
@@ -182,7 +182,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     places = pairs.select(*_PLACE).union(pairs.select("other_doc_id", "other_line_no"))
     wanted = store(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
     lines = store(
-        attach(texts, wanted, size="1 + size(numbers) / 16")
+        attach(texts, wanted)
         .select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.explode("numbers").alias("line_no"))
         .selectExpr(*_PLACE, "lines[line_no] AS line")

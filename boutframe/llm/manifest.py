@@ -93,7 +93,7 @@ def build_manifest(docs: DataFrame, fanout: int = 3, levels_per_pass: int = 6) -
     widths = store(digests.groupBy("origin").agg(F.count("*").alias("width")))
     trees = store(with_prefix_sums(widths, [], ["origin"], tree=F.lit(1)))
     placed = with_prefix_sums(digests, ["origin"], ["doc_id"], place=F.lit(1)).withColumn("level", F.lit(0))
-    numbered = attach(placed, trees, "origin", size="1 + zeroifnull(octet_length(origin.source)) / 16")
+    numbered = attach(placed, trees, "origin")
     leaves = store(numbered.select("doc_id", *_NODE.names))
 
     lower = _levels_above(leaves, fanout, levels_per_pass)
@@ -165,7 +165,7 @@ def multiproofs(manifest: Manifest, wanted: DataFrame, partition_leaves: int) ->
     fetched = attach(manifest.leaves.select(_NODE.names).union(manifest.interiors), requests, list(_COORDINATES))
     helpers = fetched.groupBy("own_tree", "partition").agg(F.collect_list(F.struct(*_COORDINATES, "digest")))
     by_partition = store(helpers.toDF("tree", "partition", "helpers"))
-    return attach(partitions, by_partition, ["tree", "partition"], "left", size="6 * size(helpers)")
+    return attach(partitions, by_partition, ["tree", "partition"], "left")
 
 
 def expand(bundles: DataFrame, n_sources: int, fanout: int) -> DataFrame:

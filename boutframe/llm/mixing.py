@@ -21,7 +21,6 @@ from boutframe.scratch import releases_steps
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _COPIES = "decimal(18, 12)"  # sums of decimals are exact, and so the same however the rows are partitioned
-_SOURCE_SIZE = "1 + zeroifnull(octet_length(origin.source)) / 16"
 
 
 @releases_steps
@@ -44,7 +43,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.5, max_copie
     targets = _targets(sizes, weights, budget, max_copies)
 
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0).cast(_COPIES)
-    rated = attach(sizes, targets, "origin", size=_SOURCE_SIZE).withColumn("expected", expected)
+    rated = attach(sizes, targets, "origin").withColumn("expected", expected)
     by_size = ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     lined_up = with_prefix_sums(store(rated), ["origin"], by_size, before=F.col("expected"))
 
@@ -61,7 +60,7 @@ def emit_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     numbers = F.sequence(F.lit(0), F.col("copies") - 1).alias("copy")
     drawn = store(plan.where("copies > 0").select("doc_id", numbers))
-    return attach(one_row_per_id(docs.drop("copy")), drawn, size="size(copy)").withColumn("copy", F.explode("copy"))
+    return attach(one_row_per_id(docs.drop("copy")), drawn).withColumn("copy", F.explode("copy"))
 
 
 @releases_steps

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 <
     passes = _shard(texts, min_bytes, shard_bytes)
     spans = reduce(DataFrame.union, (_later_spans(shards, min_bytes) for shards in passes))
     by_document = store(spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(array(start, end))) AS spans")))
-    marked = attach(texts, by_document, how="left", size="1 + size(spans) / 4")
+    marked = attach(texts, by_document, how="left")
     return marked.mapInArrow(_cut_out_spans, from_arrow_schema(_CLEANED))
 
 
@@ -130,7 +130,7 @@ def _stretches_by_first_document(texts: DataFrame, min_bytes: int, choices: int)
     touches_next = "get(runs, {0}).stop = get(runs, {0} + 1).start AND get(runs, {0}).shard = get(runs, {0} + 1).shard"
     heads, tails = (f"filter(runs, (run, i) -> ({touches_next.format(at)}) IS NOT TRUE)" for at in ("i - 1", "i"))
     joined = f"zip_with({heads}, {tails}, (head, tail) -> struct(head.shard, head.start, tail.stop))"
-    wanted = attach(texts, store(runs.selectExpr("doc_id", f"{joined} AS stretches")), size="1 + size(stretches) / 4")
+    wanted = attach(texts, store(runs.selectExpr("doc_id", f"{joined} AS stretches")))
     release(anchors)
     content = f"substring(bytes, start + 1, stop - start + {min_bytes - 1}) AS bytes"
     stretches = wanted.select("doc_id", "bytes", F.inline("stretches"))

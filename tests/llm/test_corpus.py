@@ -1,9 +1,10 @@
-"""The shared rules for odd rows, and the counted broadcast."""
+"""The shared rules for odd rows, and the measured broadcast."""
 
 import pyarrow as pa
+import pytest
 
 from boutframe.llm.corpus import attach, document_texts, one_row_per_id, store
-from boutframe.session import MAX_BROADCAST_KEYS
+from boutframe.session import MAX_BROADCAST_BYTES
 from tests.helpers import spark_settings, values
 
 
@@ -14,9 +15,13 @@ def test_rows_that_repeat_an_id_count_as_the_greatest_and_rows_without_one_are_l
     assert values(document_texts(docs), "doc_id", "text") == [(1, "b"), (2, "")]
 
 
-def test_notes_are_broadcast_only_within_the_limit(spark):
-    texts, notes = spark.range(9).toDF("doc_id"), store(spark.range(4).toDF("doc_id"))
-    for limit, is_broadcast in ((4, True), (3, False)):
-        with spark_settings(spark, {MAX_BROADCAST_KEYS: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+@pytest.mark.parametrize(
+    ("note", "row_bytes"),
+    [("id", 32), ("repeat('é', 500)", 1_040), ("sequence(1, 100)", 848), ("array(struct(id, 'ab'), NULL)", 130)],
+)
+def test_notes_are_broadcast_only_within_the_limit_however_well_they_compress(spark, note, row_bytes):
+    texts, notes = spark.range(9).toDF("doc_id"), store(spark.range(4).selectExpr("id AS doc_id", f"{note} AS note"))
+    for limit, is_broadcast in ((4 * row_bytes, True), (4 * row_bytes - 1, False)):
+        with spark_settings(spark, {MAX_BROADCAST_BYTES: limit}):
             plan = attach(texts, notes)._jdf.queryExecution().executedPlan().toString()
         assert ("Broadcast" in plan) == is_broadcast
