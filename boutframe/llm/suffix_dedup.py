@@ -4,8 +4,8 @@
    Koerkamp and Pibiri, WABI 2024). Equal windows pick equal anchors, and neighbouring windows mostly share one.
 2. Windows whose anchor occurs once cannot repeat. The others go to the shard of the first document with their
    anchor. So all copies of a window meet, and a copied passage travels as one stretch of text.
-3. Equal stretches are reduced to one. A shard that is still too large is cut again with longer anchors, at last
-   with whole windows, so no task needs more than a set size however common a passage is.
+3. Equal stretches are reduced to one. A shard that still has too many bytes or stretches is cut again with longer
+   anchors, at last with whole windows, so no task needs more than a set size however common a passage is.
 4. Each shard's enhanced suffix array gives its maximal repeats with all their occurrences.
 """
 
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,11 +25,12 @@ from boutframe.llm.arrays import batch_of, joined_bytes, rows_of, run_starts
 from boutframe.llm.corpus import attach, document_texts, spread, store
 from boutframe.llm.suffix_array import EnhancedSuffixArray, eight_bytes_at
 from boutframe.operators.joins import lookup
-from boutframe.scratch import release
+from boutframe.scratch import release, releases_steps
 from boutframe.session import shuffle_partitions
 
 _WINDOWS_PER_STEP = 1 << 16
 _BYTES_PER_ARRAY = 1 << 17  # small shards share a suffix array, up to about this size
+_STRETCHES_PER_SHARD = 2_048
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -40,9 +41,10 @@ class _Shards(NamedTuple):
     distinct: DataFrame
     """``(shard, digest, doc_id, start, copies, bytes)``: each different stretch, at its first place."""
     places: DataFrame
-    """``(digest, doc_id, start, length)``: everywhere that these stretches occur, among others."""
+    """``(digest, doc_id, start, length)``: everywhere that these stretches occur. No two start at one place."""
 
 
+@releases_steps
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 << 20) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)``: every document without the passages that also start earlier.
 
@@ -55,11 +57,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 <
     texts = _binary_texts(docs)
     passes = _shard(texts, min_bytes, shard_bytes)
     spans = reduce(DataFrame.union, (_later_spans(shards, min_bytes) for shards in passes))
-    by_document = store(spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(array(start, end))) AS spans")))
+    in_order = spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
+    # No two spans have a window in common, so their ends ascend with their starts.
+    merged = _joined("spans", "{0}.end >= {1}.start", "head.start, tail.end")
+    by_document = store(in_order.withColumn("spans", merged))
     marked = attach(texts, by_document, how="left")
     return marked.mapInArrow(_cut_out_spans, from_arrow_schema(_CLEANED))
 
 
+@releases_steps
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 << 20) -> DataFrame:
     """``(first_doc_id, first_start, length, doc_id, start)``: every occurrence of each maximal repeat.
 
@@ -100,15 +106,17 @@ def _shard(texts: DataFrame, min_bytes: int, shard_bytes: int) -> Iterator[_Shar
         first, content = F.min(F.struct("doc_id", "start")).alias("first"), F.any_value("bytes").alias("bytes")
         groups = stretches.groupBy("shard", "digest").agg(first, F.count("*").alias("copies"), content)
         distinct = store(groups.select("shard", "digest", "first.*", "copies", "bytes"))
-        places = stretches.select("digest", "doc_id", "start", "length")
-        sizes = distinct.groupBy("shard").agg(F.sum(F.length("bytes")).alias("size"))
-        too_large = store(sizes.where(F.col("size") > max(shard_bytes, min_bytes)).select("shard"))
+        places = stretches.drop("bytes")
+        sizes = distinct.groupBy("shard").agg(F.sum(F.length("bytes")).alias("size"), F.count("*").alias("stretches"))
+        is_too_large = (F.col("size") > max(shard_bytes, min_bytes)) | (F.col("stretches") > _STRETCHES_PER_SHARD)
+        too_large = store(sizes.where(is_too_large).select("shard"))
         if too_large.isEmpty():
-            yield _Shards(distinct, places)
+            yield _Shards(distinct, places.drop("shard"))
             return
         if choices == 0:
             raise RuntimeError("Different windows have the same 64-bit anchor, and fill more than a shard.")
-        yield _Shards(attach(distinct, too_large, "shard", "left_anti"), places)
+        distinct, places = (attach(rows, too_large, "shard", "left_anti") for rows in (distinct, places))
+        yield _Shards(distinct, places.drop("shard"))
         choices //= 3
         stretches = _stretches_by_anchor(attach(stretches, too_large, "shard", "left_semi"), min_bytes, max(choices, 1))
 
@@ -127,16 +135,21 @@ def _stretches_by_first_document(texts: DataFrame, min_bytes: int, choices: int)
     repeated = anchors.groupBy("anchor").agg(shard, F.sum("picks").alias("picks")).where("picks > 1").drop("picks")
     run = F.struct("start", (F.col("start") + F.col("windows")).alias("stop"), "shard")
     runs = lookup(anchors, repeated, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    touches_next = "get(runs, {0}).stop = get(runs, {0} + 1).start AND get(runs, {0}).shard = get(runs, {0} + 1).shard"
-    heads, tails = (f"filter(runs, (run, i) -> ({touches_next.format(at)}) IS NOT TRUE)" for at in ("i - 1", "i"))
-    joined = f"zip_with({heads}, {tails}, (head, tail) -> struct(head.shard, head.start, tail.stop))"
-    wanted = attach(texts, store(runs.selectExpr("doc_id", f"{joined} AS stretches")))
+    joined = _joined("runs", "{0}.stop = {1}.start AND {0}.shard = {1}.shard", "head.shard, head.start, tail.stop")
+    wanted = attach(texts, store(runs.select("doc_id", joined.alias("stretches"))))
     release(anchors)
     content = f"substring(bytes, start + 1, stop - start + {min_bytes - 1}) AS bytes"
     stretches = wanted.select("doc_id", "bytes", F.inline("stretches"))
     return stretches.selectExpr("shard", "doc_id", "bigint(start) AS start", content)
 
 
+def _joined(items: str, touches: str, fields: str) -> Column:
+    """For each chain in an array, the ``fields`` of its ``head`` and ``tail``. In a chain, {0} ``touches`` {1}."""
+    links = (touches.format(f"get({items}, {at})", f"get({items}, {at} + 1)") for at in ("i - 1", "i"))
+    heads, tails = (f"filter({items}, (item, i) -> ({link}) IS NOT TRUE)" for link in links)
+    return F.expr(f"zip_with({heads}, {tails}, (head, tail) -> struct({fields}))")
+
+
 def _stretches_by_anchor(stretches: DataFrame, min_bytes: int, choices: int) -> DataFrame:
     """Cut stretches into the runs of windows that share an anchor, which becomes their shard."""
 
@@ -261,19 +274,14 @@ def _later_spans(shards: _Shards, min_bytes: int) -> DataFrame:
             yield pa.record_batch({"doc_id": doc_id, "start": start, "end": start + stops - starts})
 
     in_first_copies = _in_shard_order(shards.distinct).mapInArrow(scan, "doc_id long, start long, end long")
-    firsts = shards.distinct.where("copies > 1").selectExpr("digest", "doc_id AS first_doc_id", "start AS first_start")
-    later_copies = shards.places.join(firsts, "digest").where("doc_id != first_doc_id OR start != first_start")
+    # Places are spread evenly, whereas a join on the digest would bring all copies of a stretch to one task.
+    later_copies = shards.places.join(shards.distinct, ["doc_id", "start"], "left_anti")
     return in_first_copies.union(later_copies.selectExpr("doc_id", "start", "start + length"))
 
 
 def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def cut(doc_id: int, text: bytes, spans: list[list[int]] | None) -> tuple:
-        runs: list[tuple[int, int]] = []
-        for start, end in spans or ():
-            if runs and start <= runs[-1][1]:
-                runs[-1] = runs[-1][0], max(runs[-1][1], end)
-            else:
-                runs.append((start, end))
+    def cut(doc_id: int, text: bytes, spans: list[dict[str, int]] | None) -> tuple:
+        runs = [(span["start"], span["end"]) for span in spans or ()]
         gaps = zip([0, *(end for _, end in runs)], [*(start for start, _ in runs), len(text)], strict=True)
         return doc_id, len(text), runs, b"".join(text[start:end] for start, end in gaps)
 
