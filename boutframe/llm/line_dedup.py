@@ -8,10 +8,15 @@ join, and the rest are verified on the words themselves.
 A large group of copies would fill the join with its pairs. So each line is first verified against the earliest
 line with which it shares a sketch. A line that is settled this way no longer probes. It stays in the join as a
 partner for others, unless that earlier line has the very same words and so stands for it.
+
+Where the vocabulary is small, even the rarest words are in very many prefixes. Two similar lines also share a second
+word within one more place, and a third within two. So the lines under a crowded key are filed again under that key
+and each word that may come next, wherever this saves more comparisons than it costs (after Wang et al., SIGMOD 2012).
 """
 
 from fractions import Fraction
 from functools import reduce
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +27,12 @@ from boutframe.operators.joins import lookup
 _RARITY_SLOTS = 1 << 18
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _HASH_BITS = 56
-_SKETCH_WORDS, _SKETCH_LETTERS = 3, 30
+_SKETCH_WORDS, _SKETCH_BYTES = 3, 30
+_LEVELS_PER_DOUBLING = 3
+
+_KEY_WORDS = 3
+_CROWDED_USES = 2_048  # the keys of rarer words are not even counted
+_PAIRS_PER_POSTING = 64  # about how many comparisons cost as much as shuffling one more row
 
 _PLACE = ["doc_id", "line_no"]
 _OUTLINE = [*_PLACE, "size", "low_bits", "high_bits"]
@@ -65,12 +75,13 @@ def _repeated_lines(texts: DataFrame, threshold: float, passes: int) -> DataFram
         raise ValueError("The threshold must be above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator()
     lines = spread(texts).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"[^ \t\r]"))
+    lines = lines.where(F.ltrim("line", F.lit(" \t\r")) != "")
     signatures = store(_signatures(lines, _rarity_table(lines), least))
 
     settled = _verified(store(_pairs_by_sketch(signatures, least)), texts, least)
-    marked = _without_copies(signatures, settled)
-    candidates = [store(_pairs_by_prefix(marked, least, F.col("word") % passes == part)) for part in range(passes)]
+    postings = _postings(_without_copies(signatures, settled), least)
+    portions = (postings.where(F.pmod("key", passes) == part) for part in range(passes))
+    candidates = [store(_pairs_by_prefix(portion, least)) for portion in portions]
     return settled.union(_verified(reduce(DataFrame.union, candidates).distinct(), texts, least)).drop("is_copy")
 
 
@@ -88,7 +99,7 @@ def _rarity_table(lines: DataFrame) -> Column:
     """
     words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(_RARITY_SLOTS - 1).alias("slot")).count()
-    entry = F.expr("int(slot * 128 + least(127, floor(3 * log2(count))))")
+    entry = F.expr(f"int(slot * 128 + least(127, floor({_LEVELS_PER_DOUBLING} * log2(count))))")
     with setting(lines.sparkSession, _FAST_MAP_BITS, str(_RARITY_SLOTS.bit_length())):  # room for every slot
         bundles = counts.groupBy(F.col("slot") % 4096).agg(F.collect_list(entry)).collect()
     table = [0] * _RARITY_SLOTS
@@ -99,7 +110,7 @@ def _rarity_table(lines: DataFrame) -> Column:
 
 
 def _signatures(lines: DataFrame, rarity: Column, least: Fraction) -> DataFrame:
-    """Each line's place, size and bitmap, its ``prefix`` of rarest words as numbers, and its ``sketches``."""
+    """Each line's place, size and bitmap, its ``rarest`` words as numbers, and its ``sketches``."""
 
     def rank(hashed: Column) -> Column:
         level = rarity[hashed.bitwiseAND(_RARITY_SLOTS - 1).cast("int")]
@@ -108,9 +119,10 @@ def _signatures(lines: DataFrame, rarity: Column, least: Fraction) -> DataFrame:
 
     hashes = F.array_except(F.transform(_words("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
     words = F.sort_array(F.transform(hashes, rank))
-    prefix_size = f"int(size(words) * {least.denominator - least.numerator}L div {least.denominator} + 1)"
+    prefix_size = _prefix_size("size(words)", least)
     # Most near copies keep a line's start or end, or else the words after its prefix, since typing errors sort first.
-    ends = F.array(*(F.xxhash64(end("line", F.lit(_SKETCH_LETTERS))) for end in (F.left, F.right)))
+    encoded = F.col("line").cast("binary")
+    ends = F.array(*(F.xxhash64(F.substring(encoded, start, _SKETCH_BYTES)) for start in (1, -_SKETCH_BYTES)))
     after_prefix = f"slice(words, {prefix_size}, {_SKETCH_WORDS})"
     flipped = "bits ^ shiftleft(1L, int(word & 63))"
     return lines.select(*_PLACE, words.alias("words"), ends.alias("ends")).selectExpr(
@@ -118,11 +130,16 @@ def _signatures(lines: DataFrame, rarity: Column, least: Fraction) -> DataFrame:
         "size(words) AS size",
         f"aggregate(words, 0L, (bits, word) -> if(word & 64 = 0, {flipped}, bits)) AS low_bits",
         f"aggregate(words, 0L, (bits, word) -> if(word & 64 = 0, bits, {flipped})) AS high_bits",
-        f"slice(words, 1, {prefix_size}) AS prefix",
+        f"slice(words, 1, {prefix_size} + {_KEY_WORDS - 1}) AS rarest",
         f"array_union(ends, array(xxhash64(words), xxhash64({after_prefix}))) AS sketches",
     )
 
 
+def _prefix_size(size: str, least: Fraction) -> str:
+    """One more than the number of a line's words that a similar line may lack."""
+    return f"int({size} * {least.denominator - least.numerator}L div {least.denominator} + 1)"
+
+
 def _may_match(least: Fraction) -> str:
     """The length filter, and the bitmap filter: each differing bit proves a word that only one line has."""
     part, whole = least.as_integer_ratio()
@@ -155,23 +172,62 @@ def _without_copies(signatures: DataFrame, settled: DataFrame) -> DataFrame:
     return marked.where(f"copies & {bit} = 0").withColumn("settled", F.expr(f"settled & {bit} != 0"))
 
 
-def _pairs_by_prefix(marked: DataFrame, least: Fraction, in_pass: Column) -> DataFrame:
+def _postings(marked: DataFrame, least: Fraction) -> DataFrame:
+    """Each line under every ``key`` that may stand for the first words which it shares with a similar one.
+
+    The line then shares at most ``rest`` words, and ``previous`` is the last word that the key passes over.
+    """
+    prefix = F.expr(f"posexplode(slice(rarest, 1, {_prefix_size('size', least)})) AS (position, key)")
+    postings = marked.select(*_OUTLINE, "settled", "rarest", prefix).selectExpr(
+        "*", "size - position AS rest", "get(rarest, position - 1) AS previous"
+    )
+    counted = postings.where(F.col("key") >= int(_LEVELS_PER_DOUBLING * log2(_CROWDED_USES)) << _HASH_BITS)
+    pairs = F.count_if(~F.col("settled")) * F.count_if(_is_indexed(least)).cast("double")
+    is_crowded = (pairs > _PAIRS_PER_POSTING * F.sum(_skippable(least) + 1)).alias("is_crowded")
+    filed = []
+    for _ in range(_KEY_WORDS - 1):
+        crowded = store(counted.groupBy("key").agg(is_crowded).where("is_crowded").select("key"))
+        if crowded.isEmpty():
+            break
+        filed.append(attach(postings, crowded, "key", "left_anti"))
+        postings = counted = _with_next_word(store(attach(counted, crowded, "key", "left_semi")), least)
+    return reduce(DataFrame.unionByName, filed, postings).drop("rarest", "position")
+
+
+def _with_next_word(postings: DataFrame, least: Fraction) -> DataFrame:
+    """Each posting once for every word that may be shared next. The end of the line stands for no further word."""
+    choices = postings.withColumn("skipped", F.explode(F.sequence(F.lit(0), _skippable(least))))
+    longer = {
+        "key": "xxhash64(key, get(rarest, position + skipped + 1))",
+        "position": "position + skipped + 1",
+        "rest": "rest - skipped",
+        "previous": "if(skipped > 0, get(rarest, position + skipped), previous)",
+    }
+    return choices.withColumns({name: F.expr(value) for name, value in longer.items()}).drop("skipped")
+
+
+def _skippable(least: Fraction) -> Column:
+    """How many of the words after a posting's key a similar line may still lack."""
+    return F.expr(f"greatest(0, least({_prefix_size('size', least)} - (size - rest), size - position) - 1)")
+
+
+def _is_indexed(least: Fraction) -> Column:
+    """Of two open lines the longer one probes, so the other needs a shorter prefix. A settled one may be either."""
+    part, whole = least.as_integer_ratio()
+    return F.expr(f"settled OR {whole + part}L * rest >= {2 * part}L * size")
+
+
+def _pairs_by_prefix(postings: DataFrame, least: Fraction) -> DataFrame:
     """Every pair that passes all filters and whose later line is not settled yet."""
     part, whole = least.as_integer_ratio()
-    postings = (
-        marked.select(*_OUTLINE, "settled", "prefix", F.posexplode("prefix").alias("position", "word"))
-        .where(in_pass)
-        .selectExpr("word", *_OUTLINE, "settled", "size - position AS rest", "get(prefix, position - 1) AS previous")
-    )
-    # Of two open lines the longer one probes, so the other needs a shorter prefix. A settled one may be either.
     probes = postings.where("NOT settled").drop("settled")
-    indexed = _as_other(postings.where(f"settled OR {whole + part}L * rest >= {2 * part}L * size"), "word")
+    indexed = _as_other(postings.where(_is_indexed(least)), "key")
     other_is_shorter = f"(other_size < size OR other_size = size AND {_OTHER_IS_EARLIER})"
     enough_words_left = f"{whole + part}L * least(rest, other_rest) >= {part}L * (size + other_size)"
     is_its_turn = f"if(other_settled, {_OTHER_IS_EARLIER}, {other_is_shorter})"
     not_met_yet = "(previous = other_previous) IS NOT TRUE"
     filters = (enough_words_left, _may_match(least), is_its_turn, not_met_yet)
-    pairs = probes.join(indexed, "word").where(" AND ".join(filters))
+    pairs = probes.join(indexed, "key").where(" AND ".join(filters))
     later = [f"if({_OTHER_IS_EARLIER}, {name}, other_{name}) AS {name}" for name in _PLACE]
     earlier = [f"if({_OTHER_IS_EARLIER}, other_{name}, {name}) AS other_{name}" for name in _PLACE]
     return pairs.selectExpr(*later, *earlier).distinct()
