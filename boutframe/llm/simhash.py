@@ -7,6 +7,9 @@ at their homes, and only there are fingerprints compared.
 A code on all 64 bits would need thousands of visits per fingerprint. But two fingerprints within four bits differ
 in at most two bits of their lower half or in at most one of their upper half. So each half is covered by itself,
 with the perfect Hamming code of length 31, whose 2**26 anchors have covering radius 1. No link is lost.
+
+With billions of fingerprints even so many anchors get crowded. Those are divided by the bits that the anchor says
+nothing about: cut into one piece more than the distance, they leave two neighbours at least one equal piece.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.llm.arrays import rows_of
-from boutframe.llm.corpus import document_texts, spread, store
+from boutframe.llm.corpus import attach, document_texts, spread, store
 from boutframe.operators.components import connected_components
 from boutframe.operators.joins import lookup
 
@@ -95,12 +98,6 @@ def spanning_links(distinct: DataFrame, max_distance: int, block_size: int = 256
         .withColumn("home", F.expr("word ^ shiftright(shiftleft(1L, syndrome), 1)"))
     )
     homes = halves.select(F.col("home").alias("anchor"), "fingerprint")
-    crowding = homes.groupBy("anchor").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = (
-        lookup(homes, crowding, "anchor")
-        .groupBy("anchor", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
-        .agg(F.collect_list("fingerprint").alias("residents"))
-    )
     # Two neighbours need to meet only once, which they do at the greater of their homes.
     visits = (
         halves.join(F.broadcast(_flips_to_anchors(distinct.sparkSession, max_distance)), ["half", "syndrome"])
@@ -108,11 +105,44 @@ def spanning_links(distinct: DataFrame, max_distance: int, block_size: int = 256
         .where("anchor >= home")
         .select("anchor", "fingerprint")
     )
+    if not (divided := _anchors_to_divide(homes, max_distance, block_size)).isEmpty():
+        homes, visits = (_in_cells(rows, divided, max_distance) for rows in (homes, visits))
+    crowding = homes.groupBy("anchor").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = (
+        lookup(homes, crowding, "anchor")
+        .groupBy("anchor", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
+        .agg(F.collect_list("fingerprint").alias("residents"))
+    )
     near = F.expr(f"filter(residents, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance})")
     met = lookup(visits, blocks, "anchor").select("fingerprint", near.alias("near")).where("size(near) > 0")
     return met.mapInArrow(_spanning_forests, "a long, b long")
 
 
+def _anchors_to_divide(homes: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """The crowded anchors whose cells at least halve the comparisons. Near copies share most cells, and do not."""
+    crowded = store(homes.groupBy("anchor").count().where(F.col("count") > block_size).select("anchor"))
+    if crowded.isEmpty():
+        return crowded
+    filed = attach(homes, crowded, "anchor").select("anchor", F.explode(_cells(max_distance)).alias("cell"))
+    pairs_before, pairs_after = F.pow(F.sum("count") / (max_distance + 1), 2), F.sum(F.pow("count", 2))
+    gains = filed.groupBy("anchor", "cell").count().groupBy("anchor").agg((pairs_before / pairs_after).alias("gain"))
+    return store(gains.where("gain >= 2").select("anchor"))
+
+
+def _in_cells(rows: DataFrame, divided: DataFrame, max_distance: int) -> DataFrame:
+    """``(anchor, fingerprint)``, where the cells of a divided anchor take its place."""
+    marked = attach(rows, divided.withColumn("is_divided", F.lit(True)), "anchor", "left")
+    anchors = F.when(F.col("is_divided"), _cells(max_distance)).otherwise(F.array("anchor"))
+    return marked.select(F.explode(anchors).alias("anchor"), "fingerprint")
+
+
+def _cells(max_distance: int) -> Column:
+    """A key for the anchor with each piece of the fingerprint's bits outside the anchor's half."""
+    others = F.expr(f"if(shiftright(anchor, {_CODE_BITS}) = 0, shiftright(fingerprint, 32), fingerprint)")
+    masks = (sum(1 << bit for bit in range(piece, 32, max_distance + 1)) for piece in range(max_distance + 1))
+    return F.array(*(F.xxhash64("anchor", F.lit(mask), others.bitwiseAND(mask)) for mask in masks))
+
+
 def _syndrome(word: Column) -> Column:
     """The XOR of the places of a word's set bits, counted from 1. Flipping that place gives the nearest anchor."""
     checks = [sum(1 << (place - 1) for place in range(1, _CODE_BITS + 1) if place >> bit & 1) for bit in range(5)]

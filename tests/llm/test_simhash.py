@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from boutframe.llm import simhash
 from boutframe.llm.simhash import fingerprint, near_duplicates, spanning_links
 from tests.helpers import values
 from tests.llm.made_up_text import edited, prose
@@ -41,6 +42,22 @@ def test_anchors_connect_what_all_pairs_connect_with_few_links(table_of, distanc
     assert len(links) < 2 * len(nodes)
 
 
+def test_a_crowded_anchor_is_divided_by_the_other_half_without_losing_a_link(table_of, monkeypatch):
+    chooser, prints, filed, in_cells = random.Random(0), set(), [], simhash._in_cells
+    monkeypatch.setattr(simhash, "_in_cells", lambda *arguments: filed.append(in_cells(*arguments)) or filed[-1])
+    for shift in (0, 32):
+        for _ in range(300):
+            centre = chooser.getrandbits(32) << shift
+            for places in (range(64), range(shift, shift + 32)):
+                prints |= {centre, centre ^ sum(1 << at for at in chooser.sample(places, chooser.randint(4, 5)))}
+    near = [(signed(a), signed(b)) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
+
+    nodes = list(map(signed, prints))
+    links = spanning_links(table_of(zip(nodes), fingerprint=pa.int64()), 4).collect()
+    assert components(nodes, links) == components(nodes, near)
+    assert max(count for _, count in filed[0].groupBy("anchor").count().collect()) < 40
+
+
 def test_documents_are_grouped_under_the_smallest_id_that_they_reach(docs_of):
     texts = [prose(1_500, 1), None, "", " \n", "one", "ONE", prose(40, 2), prose(120_000, 3)]
     for seed in range(10):
