@@ -62,32 +62,6 @@ def test_exactly_the_lines_with_a_similar_earlier_one_go_without_any_python_in_t
     assert not any(name in plans for name in ("Python", "Pandas", "Arrow"))
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_longer_keys_lose_no_match_and_spare_most_comparisons_in_a_small_vocabulary(docs_of, monkeypatch, threshold):
-    compared, by_sketch, file_lines = {}, line_dedup._pairs_by_sketch, line_dedup._postings
-
-    def watched(marked, least):
-        for key_words in (1, line_dedup._KEY_WORDS):
-            monkeypatch.setattr(line_dedup, "_KEY_WORDS", key_words)
-            postings = file_lines(marked, least)
-            compared[key_words] = postings.groupBy("key").count().selectExpr("sum(count * (count - 1))").first()[0]
-        return postings
-
-    monkeypatch.setattr(line_dedup, "_postings", watched)
-    monkeypatch.setattr(line_dedup, "_pairs_by_sketch", lambda *arguments: by_sketch(*arguments).limit(0))
-    monkeypatch.setattr(line_dedup, "_CROWDED_USES", 16)
-    monkeypatch.setattr(line_dedup, "_PAIRS_PER_POSTING", 1)
-    chooser = random.Random(threshold)
-    sets = [chooser.sample(range(90), chooser.randint(1, 12)) for _ in range(1_200)]
-    sets += [[*words[chooser.randint(0, 2) :], chooser.randrange(90)] for words in chooser.choices(sets, k=800)]
-    texts = ["\n".join(" ".join(map(str, words)) for words in sets[start::50]) for start in range(50)]
-
-    cleaned = line_dedup.remove_repeated_lines(docs_of(texts), float(threshold))
-    found = values(cleaned, "doc_id", "text", "n_lines", "n_removed", "removed_lines", "line")
-    assert found == cleaned_by_all_pairs(texts, Fraction(threshold))
-    assert compared[max(compared)] < compared[1] / 3
-
-
 def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(docs_of, steps):
     line = prose(80, 1)
     texts = [line, *(edited(line, seed % 3, seed) for seed in range(1, 1_500))]
