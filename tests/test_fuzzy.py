@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from boutframe.operators import fuzzy
 from boutframe.operators.fuzzy import candidate_blocks, fuzzy_join, near_pairs
 from boutframe.session import MAX_BLOCK_PAIRS
 from tests.helpers import spark_settings, values
@@ -92,3 +93,26 @@ def test_rows_are_joined_with_their_repeats_and_only_within_equal_columns(spark)
     joined = values(fuzzy_join(left, right, "a", "b", how="left", on=["day"]), "day", "a", "distance")
     assert [row for row in joined if row[2] is None] == unmatched
     assert [row for row in joined if row[2] is not None] == [(1, "Ann Cruz", 1)] * 4
+
+
+def test_short_opponents_of_a_common_name_are_not_filed_under_all_their_remains(spark):
+    matchups = spark.range(10_000).selectExpr("'Unknown Fighter ' || left(md5(string(id)), 12) AS key")
+    # Three deletions leave nearly 300 remains of each opponent.
+    assert candidate_blocks(matchups, matchups, "key", "key", edits=3).count() <= 10_000 * 70
+
+
+@pytest.mark.parametrize(("texts_per_shard", "shuffles_pieces"), [(100, False), (10, True)])
+def test_the_pieces_of_a_day_are_shuffled_only_if_it_is_too_large_for_a_task(
+    spark, monkeypatch, capsys, texts_per_shard, shuffles_pieces
+):
+    monkeypatch.setattr(fuzzy, "_TEXTS_PER_SHARD", texts_per_shard)
+    chance = random.Random(6)
+    lefts = [(day, "".join(chance.choices(LETTERS, k=20))) for day in range(20) for _ in range(10)]
+    rights = [(day + chance.randint(0, 1), misspelt(chance, text)) for day, text in lefts * 3]
+    tables = spark.createDataFrame(lefts, "day int, a string"), spark.createDataFrame(rights, "day int, b string")
+    found = near_pairs(*tables, "a", "b", on=["day"])
+    found.explain()
+    assert ("hashpartitioning(block" in capsys.readouterr().out) == shuffles_pieces
+    near = matching.near([a for _, a in lefts], [b for _, b in rights])
+    expected = [(day, a, b, edits) for day, a in lefts for b, edits in near.get(a, {}).items() if (day, b) in rights]
+    assert values(found, "day", "a", "b", "distance") == sorted(expected)
