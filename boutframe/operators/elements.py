@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from boutframe.functions.tables import TOO_LARGE, WRITTEN_ROWS, expand_table
 from boutframe.functions.text import squish
+from boutframe.operators.batches import prefer_small_batches
 from boutframe.operators.html import explode_numbered
 from boutframe.operators.mapping import safe_map_rows, safely
 from boutframe.operators.markup import PageReader, decode_references, selector_steps
@@ -33,6 +34,7 @@ class TableRows(NamedTuple):
 
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the page's ``elements`` and ``texts``, which are null for no page or after an ``error``."""
+    prefer_small_batches(pages.sparkSession)
     outlined = pages.withColumn("html", safely(partial(_outline, PageReader()), [F.make_valid_utf8("html")], _OUTLINE))
     return outlined.select("*", "html.result.elements", "html.result.texts", "html.error").drop("html")
 

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from boutframe.functions.tables import TOO_LARGE, WRITTEN_ROWS, expand_table
+from boutframe.operators.batches import prefer_small_batches, slices
 from boutframe.operators.mapping import FAILURES, describe
 from boutframe.operators.markup import Element, Page, PageReader, selector_steps
 
@@ -106,13 +107,14 @@ def extract(pages: DataFrame, **parts: Part) -> DataFrame:
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = PageReader()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             values = [_read_page(source, wanted, reader) for source in batch["html"]]
             columns = [batch[field.name] for field in kept]
             for place, field in enumerate(added):
                 columns.append(pa.array([row[place] for row in values], to_arrow_type(field.dataType)))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
+    prefer_small_batches(pages.sparkSession)
     extracted = pages.mapInArrow(read_batches, schema)
     for name in (name for name, part in parts.items() if part.data_type == _TABLE):
         too_large = F.when(F.isnotnull(name) & F.isnull("_grid"), TOO_LARGE)

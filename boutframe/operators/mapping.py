@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from boutframe.operators.batches import slices
+
 RowFunction = Callable[..., Iterable[tuple | dict] | None]
 """Returns or yields any number of rows for its arguments. None stands for no rows."""
 
@@ -85,7 +87,7 @@ def describe(failure: BaseException) -> str:
 def _in_batches(call: Callable[..., pa.Array], inputs: Sequence[Column | str], data_type: DataType) -> Column:
     @F.arrow_udf(data_type)
     def apply(arguments: pa.Array) -> pa.Array:
-        return call(arguments.flatten())
+        return pa.concat_arrays([call(part.flatten()) for part in slices(arguments)])
 
     named = [F.col(given) if isinstance(given, str) else given for given in inputs]
     # Spark would copy a deterministic call into every filter on its result, and so make it twice.
