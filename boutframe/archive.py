@@ -195,12 +195,17 @@ class Archive:
         all_ordinals: bool = False,
         chronological_ties: bool = False,
         max_dist: int = MAX_DISTANCE,
+        **stored: DataFrame,
     ) -> DataFrame:
-        """The model table, rebuilt only if the fighter table, the odds or an option has changed."""
+        """The model table, rebuilt only if the fighter table, the odds or an option has changed.
+
+        Steps that the caller has ``stored`` already are passed on to :func:`~boutframe.plans.model_tables.model_table`.
+        """
         options = (all_ordinals, chronological_ties, max_dist)
         version = fingerprint([self.fighters.version(), files_version(odds_raw), str(options)])
         if self.model_table.last_label() != version:
-            self.model_table.replace(model_tables.model_table(self.fighters.read(), odds_raw, *options), version)
+            table = model_tables.model_table(self.fighters.read(), odds_raw, *options, **stored)
+            self.model_table.replace(table, version)
         return self.model_table.read()
 
     def _add_rejects(self, rejects: DataFrame) -> None:

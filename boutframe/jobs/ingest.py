@@ -8,8 +8,8 @@ from boutframe.backfill import Backfill
 from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.functions.odds import ODDS_SITE
 from boutframe.parallel import in_parallel
-from boutframe.plans import cleaning, ingest, model_tables
-from boutframe.scratch import output_folder
+from boutframe.plans import cleaning, ingest, model_tables, odds
+from boutframe.scratch import materialize, output_folder
 from boutframe.sources.store import publish
 from boutframe.sources.tables import read_table, read_tables
 
@@ -89,14 +89,17 @@ def correction_impact(spark: SparkSession, input_dir: str, output_dir: str | Non
     archive = Archive(spark, output_folder(spark, output_dir))
     odds_raw = read_table(spark, input_dir, "odds_raw")
     old_fighters = weekly_refresh(spark, input_dir, archive.folder)
+    # No correction changes a bout's key, date, names or result, so both model tables rest on one search for names.
+    pairs = materialize(cleaning.pair_fighters(old_fighters), compact=True)
+    shared = {"pairs": pairs, "spellings": odds.near_spellings(pairs, odds_raw)}
 
     def corrected() -> tuple[DataFrame, DataFrame]:
         bouts = cleaning.clean_fights(archive.history.read(), keep_light_heavyweight=True)
         fighters = publish(archive.folder, corrected_fighter_fights=cleaning.fighter_rows(bouts))
-        table = model_tables.model_table(fighters, odds_raw, all_ordinals=True, chronological_ties=True)
+        table = model_tables.model_table(fighters, odds_raw, all_ordinals=True, chronological_ties=True, **shared)
         return fighters, publish(archive.folder, corrected_model_table=table)
 
-    old_table, new_tables = in_parallel(spark, lambda: archive.refresh_model_table(odds_raw), corrected)
+    old_table, new_tables = in_parallel(spark, lambda: archive.refresh_model_table(odds_raw, **shared), corrected)
     return publish(archive.folder, correction_impact=model_tables.corrected_bouts(old_fighters, old_table, *new_tables))
 
 

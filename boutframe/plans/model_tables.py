@@ -36,16 +36,18 @@ def model_table(
     chronological_ties: bool = False,
     max_dist: int = MAX_DISTANCE,
     pairs: DataFrame | None = None,
+    spellings: DataFrame | None = None,
 ) -> DataFrame:
     """One row per bout and odds match, with both fighters' form and ``res`` = 1 where side a won.
 
     Matching can repeat or drop a bout, and form can see other bouts of the same night.
-    :func:`point_in_time_table` does neither. A caller that has stored the fighters' ``pairs`` can hand them in.
+    :func:`point_in_time_table` does neither. A caller that has stored the fighters' ``pairs`` can hand them in,
+    and likewise the ``spellings`` of :func:`~boutframe.plans.odds.near_spellings`.
     """
-    pairs = materialize(pair_fighters(fighter_fights)) if pairs is None else pairs
+    pairs = materialize(pair_fighters(fighter_fights), compact=True) if pairs is None else pairs
     matched, form_rows = in_parallel(
         pairs.sparkSession,
-        lambda: odds.match_odds(pairs, odds_raw, all_ordinals, max_dist=max_dist),
+        lambda: odds.match_odds(pairs, odds_raw, all_ordinals, max_dist=max_dist, spellings=spellings),
         lambda: form.packed_form(fighter_fights, chronological_ties),
     )
     bouts = _with_form(matched, form_rows)
@@ -81,7 +83,8 @@ def with_prior_form(bouts: DataFrame, fighter_fights: DataFrame) -> DataFrame:
 
 def priced_bouts(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
     """Each bout :func:`with_prior_form`, and with its best odds listing or nulls."""
-    return with_prior_form(odds.match_odds_best(materialize(pair_fighters(fighter_fights)), odds_raw), fighter_fights)
+    pairs = materialize(pair_fighters(fighter_fights), compact=True)
+    return with_prior_form(odds.match_odds_best(pairs, odds_raw), fighter_fights)
 
 
 def point_in_time_table(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
