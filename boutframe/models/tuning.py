@@ -1,7 +1,7 @@
 """Chooses the win model's penalty on later and later seasons, and explains the model that comes out."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boutframe.models import winner
-from boutframe.parallel import in_parallel
+from boutframe.models.trials import Trial, fit_together
 from boutframe.scratch import materialize
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
@@ -37,13 +37,14 @@ def tune_and_explain(bouts: DataFrame, input_names: Sequence[str], penalties: Se
     length = min(PERIOD_SEASONS, (len(seasons) - 1) // 2)
     starts = sorted(seasons[-length:0:-length][: FOLDS + 1])
 
+    weights = fit_together(bouts, [Trial(*trial) for trial in product(penalties, starts[:-1])])
+
     def validate(penalty: float, period: tuple[int, int]) -> DataFrame:
         start, end = period
-        model = winner.fit(bouts.where(season < start), penalty)
-        return winner.score(model, bouts.where(season.between(start, end - 1))).withColumn("penalty", F.lit(penalty))
+        later = bouts.where(season.between(start, end - 1)).withColumn("penalty", F.lit(penalty))
+        return winner.score_by_weights(weights[Trial(penalty, start)].tolist(), later)
 
-    trials = [partial(validate, *trial) for trial in product(penalties, pairwise(starts))]
-    validated = reduce(DataFrame.union, in_parallel(bouts.sparkSession, *trials))
+    validated = reduce(DataFrame.union, (validate(*trial) for trial in product(penalties, pairwise(starts))))
     loss = winner.log_loss(F.col("win_prob")).alias("log_loss")
     losses = materialize(validated.groupBy("penalty").agg(loss))
     best = losses.orderBy("log_loss", "penalty").first()

@@ -21,6 +21,9 @@ MIN_CHANCE = 1e-6
 
 DEFAULT_PENALTY = 0.01
 
+TOLERANCE, MAX_PASSES = 1e-3, 25
+"""A fit ends once no weight changes by this much, or after this many passes."""
+
 
 def _with_vector(bouts: DataFrame) -> DataFrame:
     return bouts.withColumn("features", array_to_vector(F.col("inputs")))
@@ -38,9 +41,9 @@ def fit(bouts: DataFrame, penalty: float = DEFAULT_PENALTY, symmetric: bool = Fa
     """
     require_examples(bouts)
     regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="res", regParam=penalty, fitIntercept=not symmetric, tol=1e-3
+        family="binomial", labelCol="res", regParam=penalty, fitIntercept=not symmetric, tol=TOLERANCE
     )
-    return regression.fit(_with_vector(bouts.select("res", "inputs")))
+    return regression.setMaxIter(MAX_PASSES).fit(_with_vector(bouts.select("res", "inputs")))
 
 
 def score(model: WinModel, bouts: DataFrame) -> DataFrame:
@@ -48,6 +51,13 @@ def score(model: WinModel, bouts: DataFrame) -> DataFrame:
     return model.transform(_with_vector(bouts)).select(*bouts.columns, _never_certain("prediction").alias("win_prob"))
 
 
+def score_by_weights(weights: Sequence[float], bouts: DataFrame) -> DataFrame:
+    """:func:`score` for a model that is given as its weights, with the intercept last."""
+    terms = F.zip_with("inputs", F.lit(list(weights[:-1])), lambda value, weight: value * weight)
+    log_odds = F.aggregate(terms, F.lit(weights[-1]), lambda total, term: total + term)
+    return bouts.withColumn("win_prob", _never_certain(1 / (1 + F.exp(-log_odds))))
+
+
 def _never_certain(chance: Column | str) -> Column:
     return F.least(F.greatest(chance, F.lit(MIN_CHANCE)), F.lit(1 - MIN_CHANCE))
 

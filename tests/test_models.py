@@ -10,6 +10,7 @@ from boutframe.jobs.predictions import win_model
 from boutframe.models import finish, winner
 from boutframe.models.features import FORM_INPUTS
 from boutframe.models.styles import settled_share
+from boutframe.models.trials import Trial, fit_together
 from boutframe.schemas import METRICS
 from boutframe.scratch import materialize
 from tests.helpers import add_file, assert_same_rows, values
@@ -36,6 +37,13 @@ def test_a_symmetric_model_is_never_certain_and_mirrors_exactly(spark, bouts):
     assert chances == [(-1, winner.MIN_CHANCE), (0, 0.5), (1, 1 - winner.MIN_CHANCE)]
 
 
+def test_models_that_share_their_passes_equal_those_fitted_alone(bouts):
+    bouts = bouts.withColumn("inputs", F.expr("array(inputs[0], 5 + 9 * sin(fight_pk), fight_pk % 2)")).repartition(3)
+    for trial, weights in fit_together(bouts, [Trial(0.001, 2001), Trial(1.0, 2002)]).items():
+        alone = winner.fit(bouts.where(F.col("season") < trial.before), trial.penalty)
+        assert weights.tolist() == pytest.approx([*alone.coefficients, alone.intercept], abs=1e-10)
+
+
 def test_evaluation_counts_tied_chances_as_half(spark):
     scored = spark.createDataFrame([(1, 1, 0.8), (1, 1, 0.5), (1, 0, 0.5), (1, 0, 0.2)], ["season", "res", "win_prob"])
     expected = {"season": 1, "bouts": 4, "log_loss": 0.458145365937, "auc": 0.875}
