@@ -18,12 +18,17 @@ MEMORY = 8
 
 
 def solve_fixed_point(
-    nodes: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float, max_passes: int = 500
+    nodes: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_passes: int = 500,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Change the ``value`` column of the nodes until no node's error exceeds ``tolerance``.
 
     ``step`` adds three columns to the nodes: the ``move`` that the update rule would make, the ``weight`` of
-    that node's move among all others, and the ``error`` that is compared with the tolerance.
+    that node's move among all others, and the ``error`` that is compared with the tolerance. ``store`` writes
+    the nodes after each pass.
     """
     nothing_yet = F.array().cast("array<double>")
     state = nodes.withColumns({"_proposals": nothing_yet, "_moves": nothing_yet})
@@ -36,7 +41,7 @@ def solve_fixed_point(
     products = F.array(*(F.expr(f"sum(_moves[0] * get(_moves, {age}))") for age in range(MEMORY)))
     gram, passes = np.zeros((0, 0)), []
     for _ in range(max_passes):
-        state = materialize(step(state).selectExpr(*remembered))
+        state = store(step(state).selectExpr(*remembered))
         release(*passes)
         passes = [state]
         error, newest_products = state.agg(F.zeroifnull(F.max("error")), products).first()

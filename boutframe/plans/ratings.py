@@ -1,6 +1,6 @@
 """Three ways to rate fighters by whom they met: Elo, Bradley-Terry strength and PageRank."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boutframe.operators.fixed_point import solve_fixed_point
 from boutframe.operators.joins import lookup
 from boutframe.schemas import PLACEHOLDER_FIGHTER
-from boutframe.scratch import materialize
+from boutframe.scratch import materialize, materialize_in_buckets
 
 ELO_START = 1500.0
 ELO_STEP = 32
@@ -16,6 +16,7 @@ ELO_SCALE = 400
 
 DAMPING = 0.85
 _SWEEPS_PER_STEP = 4  # passing credit along is much cheaper than storing and blending the result
+_FEWEST_PER_BUCKET, _MOST_PER_BUCKET = 20_000, 1_000_000  # pairs of fighters
 
 
 def _between_known_fighters(bouts: DataFrame) -> DataFrame:
@@ -95,7 +96,17 @@ def bradley_terry(bouts: DataFrame, tolerance: float = 0.008) -> DataFrame:
     The update is that of Newman, JMLR 2023. A fighter's unexplained wins, divided by how much that opponent
     alone would react to a change of strength, bound the relative error; ``tolerance`` limits that bound.
     """
-    wins, fighters = _win_graph(bouts)
+    named_wins, fighters = _win_graph(bouts)
+    pairs, cores = named_wins.count(), bouts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(2, min(cores, pairs // _FEWEST_PER_BUCKET), pairs // _MOST_PER_BUCKET)
+
+    # The graph and the state stay in their buckets, so a pass shuffles a few numbers per pair and no names.
+    fighters = fighters.withColumnRenamed("fighter", "name").withColumn("fighter", F.monotonically_increasing_id())
+    fighters, wins = materialize(fighters), named_wins
+    for end in ("loser", "winner"):
+        numbers = fighters.selectExpr("name", f"fighter AS {end}")
+        wins = wins.withColumnRenamed(end, "name").join(numbers, "name").drop("name")
+    wins = materialize_in_buckets(wins.repartition(buckets, "winner"), "winner", buckets)
 
     def step(state: DataFrame) -> DataFrame:
         log_strengths = state.select("fighter", "value")
@@ -105,15 +116,17 @@ def bradley_terry(bouts: DataFrame, tolerance: float = 0.008) -> DataFrame:
             .withColumn("surprise", F.expr("times / (1 + exp(winner_value - loser_value))"))
         )
         return (
-            state.join(_per_fighter(upsets, "surprise", "in_wins", "in_losses"), "fighter")
+            lookup(state.hint("merge"), _per_fighter(upsets, "surprise", "in_wins", "in_losses"), "fighter")
             .selectExpr("*", "in_wins + 1 / (1 + exp(value)) AS up", "in_losses + 1 / (1 + exp(-value)) AS down")
             .selectExpr(
                 "*", "ln(up / down) AS move", "up + down AS weight", "abs(up - down) * (1 + cosh(value)) AS error"
             )
         )
 
-    solved = solve_fixed_point(fighters.withColumn("value", F.lit(0.0)), step, tolerance)
-    return solved.selectExpr("fighter", "wins + losses AS bouts", "wins", "exp(value) AS strength")
+    store = partial(materialize_in_buckets, key="fighter", buckets=buckets)
+    start = store(fighters.selectExpr("fighter", "0D AS value").repartition(buckets, "fighter"))
+    solved = fighters.join(solve_fixed_point(start, step, tolerance, store=store), "fighter")
+    return solved.selectExpr("name AS fighter", "wins + losses AS bouts", "wins", "exp(value) AS strength")
 
 
 def win_graph_rank(bouts: DataFrame, tolerance: float = 0.0009) -> DataFrame:

@@ -54,6 +54,21 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compact: bool
     return _as_step(spark.read.schema(rows.schema).parquet(folder), folder)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """:func:`materialize` for a table that is joined on ``key`` again and again, which then needs no shuffle.
+
+    The rows should have as many partitions by that key already, or else each task writes a file per bucket.
+    """
+    spark = rows.sparkSession
+    folder, name = new_folder(spark, "step"), f"boutframe_step_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder, compression="zstd")
+    try:
+        return _as_step(spark.table(name), folder)
+    finally:
+        # Only the catalog can tell Spark of buckets. The plan remembers them, and the files outlive the entry.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _as_step(stored: DataFrame, folder: str) -> DataFrame:
     _FOLDERS[stored] = folder
     _STEPS.get([]).append(stored)
