@@ -18,7 +18,13 @@ from boutframe.scratch import materialize
 from boutframe.session import shuffle_partitions
 
 _VISITORS_PER_TASK = 20_000
-_VISITORS_PER_MATRIX = 1_000
+_DISTANCES_PER_MATRIX = 1 << 19
+
+_TOP_LEVEL_FACTOR = 16
+"""The top level may have this many times the landmarks that a point meets on another.
+
+A point travels there once, and to any other level once per probe, which costs more than these distances do.
+"""
 
 
 def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256, probes: int = 16) -> DataFrame:
@@ -56,15 +62,17 @@ def _nearest_sites(sites: DataFrame, count: int, cell_size: int, probes: int) ->
     """``(site, nearest)``: the ``(distance, cell)`` of each site's nearest sites, itself included."""
     site_hash = F.xxhash64("vector")
     total, smallest_hash = sites.agg(F.count("*"), F.min(site_hash)).first()
-    top_level = 0
-    while total > probes * cell_size ** (top_level + 1):
+    top_level = int(total > probes * cell_size)
+    while total > _TOP_LEVEL_FACTOR * probes * cell_size ** (top_level + 1):
         top_level += 1
 
     def search(routes: DataFrame, level: int, wanted: int) -> DataFrame:
         # The smallest hash is a landmark of every level, so that no level is empty.
         landmarks = routes.where((site_hash % cell_size**level == 0) | (site_hash == smallest_hash))
-        visitors_per_cell = min(total, probes * cell_size ** (level + 1))
-        return _search_cells(routes, landmarks, wanted, shards=1 + visitors_per_cell // _VISITORS_PER_TASK)
+        visitors = total if level == top_level else min(total, probes * cell_size ** (level + 1))
+        # Each shard gets a copy of the cell's landmarks, and all copies together stay fewer than the visitors.
+        hosts = total // cell_size**level if level == top_level else cell_size
+        return _search_cells(routes, landmarks, wanted, shards=1 + visitors // max(_VISITORS_PER_TASK, 2 * hosts))
 
     routes = sites.selectExpr("site", "vector", "array(0L) AS cells")
     for level in range(top_level, 0, -1):
@@ -99,15 +107,13 @@ def _nearest_hosts(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
     queries, targets = _matrix(visitors["vector"]), _matrix(hosts["position"])
     count = min(count, len(targets))
     half_norms = (targets**2).sum(axis=1) / 2
-    chosen = np.vstack(
-        [
-            np.argpartition(half_norms - block @ targets.T, count - 1, axis=1)[:, :count].copy()
-            for block in np.array_split(queries, math.ceil(len(queries) / _VISITORS_PER_MATRIX))
-        ]
-    )
-    distances = pa.array(np.linalg.norm(queries[:, None, :] - targets[chosen], axis=2).ravel())
+    chosen, distances = np.empty((len(queries), count), np.int64), np.empty((len(queries), count))
+    step = math.ceil(_DISTANCES_PER_MATRIX / max(len(targets), count * targets.shape[1]))
+    for block in (slice(start, start + step) for start in range(0, len(queries), step)):
+        chosen[block] = np.argpartition(half_norms - queries[block] @ targets.T, count - 1, axis=1)[:, :count]
+        distances[block] = np.linalg.norm(queries[block, None, :] - targets[chosen[block]], axis=2)
     cells = hosts["landmark"].take(chosen.ravel()).combine_chunks()
-    hits = pa.StructArray.from_arrays([distances, cells], ["distance", "cell"])
+    hits = pa.StructArray.from_arrays([pa.array(distances.ravel()), cells], ["distance", "cell"])
     found = pa.ListArray.from_arrays(np.arange(0, len(hits) + 1, count, dtype="int32"), hits)
     return pa.table({"site": visitors["site"], "found": found})
 

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from boutframe.operators import neighbours
 from boutframe.operators.components import connected_components
 from boutframe.operators.neighbours import nearest_neighbours
 from boutframe.plans import ratings
@@ -38,6 +39,22 @@ def test_neighbours_through_several_levels_with_many_equal_points(spark):
     assert np.mean([distance <= third_nearest[point] + 1e-12 for point, _, _, distance in found]) > 0.97
 
 
+@pytest.mark.parametrize(("cell_size", "levels"), [(12, 2), (3, 3)])
+def test_a_level_is_added_only_when_the_top_one_is_full(spark, monkeypatch, cell_size, levels):
+    searches, search_cells = [], neighbours._search_cells
+
+    def counted(*arguments, **options):
+        searches.append(arguments)
+        return search_cells(*arguments, **options)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counted)
+    vectors = np.random.default_rng(1).normal(size=(3000, 4))
+    found = neighbours_of(spark, vectors.tolist(), cell_size=cell_size)
+    third_nearest = [np.partition(np.linalg.norm(vectors - vector, axis=1), 3)[3] for vector in vectors]
+    assert len(searches) == levels and len(found) == 3 * len(vectors)
+    assert np.mean([distance <= third_nearest[point] + 1e-12 for point, _, _, distance in found]) > 0.97
+
+
 def test_fewer_points_than_neighbours(spark):
     assert neighbours_of(spark, [[0.0, 0.0], [3.0, 4.0]]) == [(0, 1, 1, 5.0), (1, 1, 0, 5.0)]
 
