@@ -100,7 +100,7 @@ def _shard(texts: DataFrame, min_bytes: int, shard_bytes: int) -> Iterator[_Shar
     if min_bytes < 9:
         raise ValueError("A repeat must have at least 9 bytes.")
     choices = (min_bytes - 7) // 2
-    stretches = _stretches_by_first_document(texts, min_bytes, choices)
+    stretches, most_stretches = _stretches_by_first_document(texts, min_bytes, choices), None
     while True:
         stretches = store(stretches.withColumns({"digest": F.unhex(F.sha2("bytes", 256)), "length": F.length("bytes")}))
         first, content = F.min(F.struct("doc_id", "start")).alias("first"), F.any_value("bytes").alias("bytes")
@@ -108,7 +108,10 @@ def _shard(texts: DataFrame, min_bytes: int, shard_bytes: int) -> Iterator[_Shar
         distinct = store(groups.select("shard", "digest", "first.*", "copies", "bytes"))
         places = stretches.drop("bytes")
         sizes = distinct.groupBy("shard").agg(F.sum(F.length("bytes")).alias("size"), F.count("*").alias("stretches"))
-        is_too_large = (F.col("size") > max(shard_bytes, min_bytes)) | (F.col("stretches") > _STRETCHES_PER_SHARD)
+        # Cutting multiplies a shard's rows, and evens out nothing while the shard is less than one task's share.
+        if most_stretches is None:
+            most_stretches = max(_STRETCHES_PER_SHARD, distinct.count() // shuffle_partitions(texts.sparkSession))
+        is_too_large = (F.col("size") > max(shard_bytes, min_bytes)) | (F.col("stretches") > most_stretches)
         too_large = store(sizes.where(is_too_large).select("shard"))
         if too_large.isEmpty():
             yield _Shards(distinct, places.drop("shard"))
