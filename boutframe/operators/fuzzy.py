@@ -10,6 +10,10 @@ end as most of them share. Neither takes two near texts further apart, so they a
 as that costs less than comparing them. Rests too short for pieces form a block of their own, and if that is crowded,
 they are filed under all that remains of them after k deletions. Only the texts are stored, never their filed copies.
 Pieces get shorter and remains more as k grows, so the join is meant for a k that is small beside the texts.
+
+A text is in many blocks, but need not be shuffled for each. Where only texts of one group can match, and the group
+fits a task, they are sent there once and filed there. Otherwise their numbers meet in the blocks, and the texts are
+fetched for the few pairs that their characters and lengths do not rule out.
 """
 
 from collections.abc import Callable, Sequence
@@ -31,12 +35,14 @@ from boutframe.session import MAX_BLOCK_PAIRS, MAX_BROADCAST_KEYS, shuffle_parti
 DISTANCES = {"osa": osa_distance, "levenshtein": levenshtein_distance}
 
 # A filed text has these working columns:
+#   rank      on the left, what decides between equally near texts
 #   block     a hash of the pieces that it has been filed under so far
 #   rest      what is left of it without the parts that its crowded blocks share
 #   width     the length of its newest piece; 0 if the rest is too short
 #   is_first  whether each of those pieces was its first, which is where it is paired with an equal text
 
 _WITHOUT_PIECE = "overlay(rest, '', start, width)"
+_FLIPPED = "bit_count(left_parity ^ right_parity)"
 
 _WIDTHS = (0, 2, 3, 4, 5, 7, 10, 16, 32)
 """The lengths of pieces. A right text tries each that its partner may have, so the long ones lie far apart."""
@@ -53,6 +59,12 @@ _SAMPLED_PER_SIDE = 20
 _TEXTS_PER_SHARD = 250_000
 """About how many texts a task can file and sort in memory."""
 
+_FETCHED_PAIRS_PER_TEXT = 2
+"""With more plausible pairs than this, fetching their texts costs more than sending each text to all its blocks."""
+
+_LENGTH_CYCLE = 16
+"""A text's number leaves the same remainder by this as its length does."""
+
 
 def near_pairs(
     left: DataFrame,
@@ -68,25 +80,33 @@ def near_pairs(
     The ``on`` columns must be equal as well, and nulls match nothing. Each table is read once. A right key
     costs about twice as much as a left one, so the table with more keys belongs on the left.
     """
-    filed = candidate_blocks(left, right, left_key, right_key, on, max_dist)
-    # Blocks that fall together in 32 bits only add a few comparisons, and every shuffled row gets smaller.
-    filed = filed.withColumn("block", F.hash("block"))
-    keys = ["block", *(["shard"] if "shard" in filed.columns else []), *on]
-    lefts = filed.where("is_left").selectExpr(*keys, f"text AS {left_key}", "parity AS left_parity", "is_first")
-    rights = filed.where("NOT is_left").selectExpr(*keys, f"text AS {right_key}", "parity AS right_parity")
+    found = _search(_texts(left, right, left_key, right_key, on), on, metric, max_dist)
+    columns = (*on, f"left_text AS {left_key}", f"right_text AS {right_key}", "distance")
+    return reduce(DataFrame.union, (pairs.selectExpr(*columns) for pairs in found))
 
-    # Size estimates know nothing of the exploded rows, so Spark must not choose a broadcast by them.
-    candidates = rights.join(lefts.hint("shuffle_merge"), keys)
-    # An edit that changes the length flips one bit, not two. Lengths are counted only if the bits alone pass.
-    flipped, longer_by = "bit_count(left_parity ^ right_parity)", f"abs(length({left_key}) - length({right_key}))"
-    plausible = candidates.where(
-        f"""if({flipped} > {2 * max_dist}, false,
-               if({left_key} = {right_key}, is_first, {flipped} + {longer_by} <= {2 * max_dist}))"""
-    )
-    # Exploding drops the distant pairs as a filter would, but is not moved into the join's inner loop.
-    distance = DISTANCES[metric](F.col(left_key), F.col(right_key), max_dist)
-    if_near = F.explode(F.array_compact(F.array(distance)))
-    return plausible.select(*on, left_key, right_key, if_near.alias("distance")).distinct()
+
+def nearest_rows(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    ranking: Sequence[str],
+    on: Sequence[str] = (),
+    metric: str = "osa",
+    max_dist: int = MAX_DISTANCE,
+) -> DataFrame:
+    """``(*on, right_key, distance, *ranking)``: the nearest left row of each right key that has :func:`near_pairs`.
+
+    Of equally near rows, the smallest in its ``ranking`` columns wins. These travel with the keys, which spares
+    joining the pairs back to the left table.
+    """
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        best = pairs.groupBy(*_groups(pairs, on), "right_text").agg(F.min(F.struct("distance", "rank")).alias("best"))
+        return best.select(*on, F.col("right_text").alias(right_key), "best.distance", "best.rank.*")
+
+    found = _search(_texts(left, right, left_key, right_key, on, ranking), on, metric, max_dist)
+    return reduce(DataFrame.union, map(nearest, found))
 
 
 def fuzzy_join(
@@ -113,58 +133,164 @@ def candidate_blocks(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, on: Sequence[str] = (), edits: int = MAX_DISTANCE
 ) -> DataFrame:
     """Each distinct key as ``text``, once per ``block`` that it belongs to. Any two near texts share a block."""
-    if edits < 0:
-        raise ValueError("The limit on edits must not be negative.")
+    return _file_numbered(_numbered(_texts(left, right, left_key, right_key, on), on), on, edits)
 
-    def texts(rows: DataFrame, key: str, is_left: bool) -> DataFrame:
-        return rows.select(*on, F.col(key).alias("text")).dropna().withColumn("is_left", F.lit(is_left))
 
-    keys = texts(left, left_key, True).union(texts(right, right_key, False)).distinct()
-    keys = materialize(keys.withColumn("parity", character_parity(F.col("text"))), compact=True)
-    one_block = {
-        "block": F.xxhash64(F.lit(0), *on),
-        "rest": F.col("text"),
-        "width": F.lit(None).cast("int"),
-        "is_first": F.lit(True),
-    }
-    to_file, divided, has_short_rests = _divide_crowded(keys.withColumns(one_block), edits)
+def _texts(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, on: Sequence[str], ranking: Sequence[str] = ()
+) -> DataFrame:
+    """``(*on, text, is_left, rank)`` for the rows of both tables that can match, repeats included."""
+    rank = F.struct(*ranking) if ranking else F.lit(0)
+    lefts = left.select(*on, F.col(left_key).alias("text"), F.lit(True).alias("is_left"), rank.alias("rank"))
+    rights = right.select(*on, F.col(right_key).alias("text"), F.lit(False).alias("is_left"))
+    return lefts.unionByName(rights, allowMissingColumns=True).dropna(subset=[*on, "text"])
+
+
+def _search(texts: DataFrame, on: Sequence[str], metric: str, edits: int) -> list[DataFrame]:
+    """The distinct near ``(*on, left_text, right_text, distance, rank)``, in tables that share no group."""
+    if not on:
+        return [_search_by_numbers(texts, on, metric, edits)]
+    texts = materialize(texts, compact=True)
+    sizes = texts.groupBy(*on).agg(F.count("*").alias("texts"))
+    fits = F.col("texts") <= _TEXTS_PER_SHARD
+    fitting, large_groups = sizes.agg(F.zeroifnull(F.sum(F.when(fits, F.col("texts")))), F.count_if(~fits)).first()
+    if not large_groups:
+        return [_search_in_shards(texts, fitting, on, metric, edits)]
+    large = F.broadcast(materialize(sizes.where(~fits).select(*on)))
+    return [
+        _search_in_shards(texts.join(large, list(on), "left_anti"), fitting, on, metric, edits),
+        _search_by_numbers(texts.join(large, list(on), "left_semi"), on, metric, edits),
+    ]
+
+
+def _search_in_shards(texts: DataFrame, count: int, on: Sequence[str], metric: str, edits: int) -> DataFrame:
+    """Send the texts of each group to one ``shard``. Steps whose keys include it need no further shuffle."""
+    spark = texts.sparkSession
+    to_file, divided, has_short_rests = _divide_crowded(texts, on, edits)
+    if not has_short_rests:  # their remains would be too many for a task
+        shards = max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), count // _TEXTS_PER_SHARD)
+        to_file = to_file.withColumn("shard", F.pmod(F.hash(*on), F.lit(shards)))
+        to_file = to_file.repartitionById(shards, F.col("shard"))
+    distinct = to_file.groupBy(to_file.drop("rank").columns).agg(F.min("rank").alias("rank"))
+    filed = _file(distinct.withColumn("parity", character_parity(F.col("text"))), divided, has_short_rests, edits)
+    return _compare_in_blocks(filed, on, metric, edits)
+
+
+def _search_by_numbers(texts: DataFrame, on: Sequence[str], metric: str, edits: int) -> DataFrame:
+    """Pair up the numbers of different texts, and fetch the texts after that. Equal texts need no search."""
+    keys = _numbered(texts, on)
+    filed = _file_numbered(keys, on, edits)
+    one_in = _sampling_step(keys)
+    if _plausible_numbers(_sample(filed, one_in), edits).count() * one_in**2 > keys.count() * _FETCHED_PAIRS_PER_TEXT:
+        return _compare_in_blocks(filed, on, metric, edits)
+    # A later join would push this filter into one of the two readings, which could then not share their shuffle.
+    known = keys.where(F.isnotnull("text"))
+    plausible = (
+        _plausible_numbers(filed, edits)
+        .join(known.selectExpr("number AS left_number", *on, "text AS left_text", "rank"), "left_number")
+        .join(known.selectExpr("number AS right_number", *on, "text AS right_text"), ["right_number", *on])
+    )
+    equal = keys.where("on_left AND on_right").selectExpr(
+        *on, "text AS left_text", "text AS right_text", "rank", "0 AS distance"
+    )
+    return _keep_near(plausible, on, metric, edits).unionByName(equal)
+
+
+def _numbered(texts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each text of a group once, with its sides, its least rank, its ``parity`` and a ``number`` of its own."""
+    sides = F.expr("any(is_left) AS on_left"), F.expr("any(NOT is_left) AS on_right")
+    keys = texts.groupBy(*on, "text").agg(*sides, F.min("rank").alias("rank"))
+    number = F.monotonically_increasing_id() * _LENGTH_CYCLE + F.length("text") % _LENGTH_CYCLE
+    return materialize(keys.withColumns({"number": number, "parity": character_parity(F.col("text"))}), compact=True)
+
+
+def _file_numbered(keys: DataFrame, on: Sequence[str], edits: int) -> DataFrame:
+    sides = "explode(array_distinct(array(on_left, NOT on_right))) AS is_left"
+    return _file(*_divide_crowded(keys.selectExpr("* EXCEPT (on_left, on_right)", sides), on, edits), edits)
+
+
+def _file(texts: DataFrame, divided: DataFrame | None, has_short_rests: bool, edits: int) -> DataFrame:
+    """The texts of :func:`_divide_crowded`, once per block that was not divided."""
+    filed = _file_by_pieces(texts, edits).drop("start")
     if has_short_rests:
-        by_pieces = _file_by_pieces(to_file, edits).drop("start")
-        by_remains = to_file.where("width = 0").withColumn("block", F.explode(F.expr(_blocks_of_remains(edits))))
-        filed = by_pieces.unionByName(by_remains)
-    else:
-        filed = _file_by_pieces(_in_shards(to_file, on), edits).drop("start")
+        by_remains = texts.where("width = 0").withColumn("block", F.explode(F.expr(_blocks_of_remains(edits))))
+        filed = filed.unionByName(by_remains)
     return filed if divided is None else filed.join(divided, "block", "left_anti")
 
 
-def _in_shards(texts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Give texts that are equal ``on`` these columns one ``shard``, unless any such group is too large for a task.
+def _groups(rows: DataFrame, on: Sequence[str]) -> list[str]:
+    return ["shard", *on] if "shard" in rows.columns else list(on)
+
+
+def _pair_up(filed: DataFrame, groups: Sequence[str], name: str, *of_left: str) -> DataFrame:
+    """The left and right rows of each block side by side, with their parities and their values of one column."""
+    # Blocks that fall together in 32 bits only add a few comparisons, and every shuffled row gets smaller.
+    filed, keys = filed.withColumn("block", F.hash("block")), ["block", *groups]
+    lefts = filed.where("is_left").selectExpr("parity AS left_parity", *keys, f"{name} AS left_{name}", *of_left)
+    rights = filed.where("NOT is_left").selectExpr("parity AS right_parity", *keys, f"{name} AS right_{name}")
+    # Size estimates know nothing of the exploded rows, so Spark must not choose a broadcast by them.
+    return rights.join(lefts.hint("shuffle_merge"), keys)
+
+
+def _plausible_numbers(filed: DataFrame, edits: int) -> DataFrame:
+    """``(left_number, right_number)`` for different texts that share a block and may be near."""
+    longer_by = "least(pmod({0}, {1}), pmod(-({0}), {1}))".format("left_number - right_number", _LENGTH_CYCLE)
+    plausible = _pair_up(filed, (), "number").where(
+        f"""if({_FLIPPED} > {2 * edits}, false,
+               if(left_number = right_number, false, {_FLIPPED} + {longer_by} <= {2 * edits}))"""
+    )
+    return plausible.select("left_number", "right_number")
+
+
+def _compare_in_blocks(filed: DataFrame, on: Sequence[str], metric: str, edits: int) -> DataFrame:
+    """The near pairs among filed texts, which are compared where they meet."""
+    groups = _groups(filed, on)
+    # An edit that changes the length flips one bit, not two. Lengths are counted only if the bits alone pass.
+    longer_by = "abs(length(left_text) - length(right_text))"
+    plausible = _pair_up(filed, groups, "text", "rank", "is_first").where(
+        f"""if({_FLIPPED} > {2 * edits}, false,
+               if(left_text = right_text, is_first, {_FLIPPED} + {longer_by} <= {2 * edits}))"""
+    )
+    return _keep_near(plausible, groups, metric, edits)
+
+
+def _keep_near(pairs: DataFrame, groups: Sequence[str], metric: str, edits: int) -> DataFrame:
+    # Exploding drops the distant pairs as a filter would, but is not moved into the join's inner loop.
+    distance = DISTANCES[metric](F.col("left_text"), F.col("right_text"), edits)
+    if_near = F.explode(F.array_compact(F.array(distance)))
+    near = pairs.withColumn("distance", if_near)
+    return near.groupBy(*groups, "left_text", "right_text", "distance").agg(F.min("rank").alias("rank"))
+
+
+def _sampling_step(texts: DataFrame) -> int:
+    return max(1, int((size_limit(texts.sparkSession, MAX_BLOCK_PAIRS) * _CROWDED_SHARE) ** 0.5 / _SAMPLED_PER_SIDE))
 
-    A text then travels once, and not once per block: a join whose keys include the shard needs no further shuffle.
-    """
-    if not on:
-        return texts
-    total, largest = texts.groupBy(*on).count().agg(F.sum("count"), F.max("count")).first()
-    if not total or largest > _TEXTS_PER_SHARD:
-        return texts
-    spark = texts.sparkSession
-    shards = max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), total // _TEXTS_PER_SHARD)
-    return texts.withColumn("shard", F.pmod(F.hash(*on), F.lit(shards))).repartitionById(shards, F.col("shard"))
 
+def _sample(texts: DataFrame, one_in: int) -> DataFrame:
+    """A sample decides how the work is done, never what is found."""
+    return texts.where(f"hash(text) % {one_in} = 0")
 
-def _divide_crowded(texts: DataFrame, edits: int) -> tuple[DataFrame, DataFrame | None, bool]:
+
+def _divide_crowded(texts: DataFrame, on: Sequence[str], edits: int) -> tuple[DataFrame, DataFrame | None, bool]:
     """The texts with a further row for each crowded block, those blocks, and whether any is one of short rests."""
+    if edits < 0:
+        raise ValueError("The limit on edits must not be negative.")
     spark = texts.sparkSession
-    allowed_pairs = size_limit(spark, MAX_BLOCK_PAIRS)
-    one_in = max(1, int((allowed_pairs * _CROWDED_SHARE) ** 0.5 / _SAMPLED_PER_SIDE))
-    levels, divided, count, has_short_rests = [texts], [], 0, False
+    allowed_pairs, one_in = size_limit(spark, MAX_BLOCK_PAIRS), _sampling_step(texts)
+    one_block = {
+        "block": F.xxhash64(F.lit(0), *on),
+        "rest": F.col("text"),
+        "width": F.lit(None).cast("int"),
+        "is_first": F.lit(True),
+    }
+    levels, divided, count, has_short_rests = [texts.withColumns(one_block)], [], 0, False
 
     def broadcast_if_few(blocks: DataFrame) -> DataFrame:
         return blocks.hint("broadcast" if count <= size_limit(spark, MAX_BROADCAST_KEYS) else "shuffle_merge")
 
     while True:
-        # The sample decides how the work is split, never what is found.
-        sample = _file_by_pieces(levels[-1].where(f"hash(text) % {one_in} = 0"), edits)
+        sampled = _sample(levels[-1], one_in).select("text", "is_left", *one_block)
+        sample = _file_by_pieces(sampled.distinct(), edits)
         crowded = _crowded_blocks(sample, one_in, allowed_pairs, edits)
         pairs, blocks, width = crowded.agg(F.zeroifnull(F.sum("pairs")), F.count("*"), F.min("width")).first()
         if pairs <= allowed_pairs:

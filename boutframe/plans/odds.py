@@ -1,7 +1,5 @@
 """Cleaning the odds history and matching its listings to bouts, whose names another site spells differently."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from boutframe.functions.dates import parse_ordinal_date
 from boutframe.functions.distance import MAX_DISTANCE
 from boutframe.functions.odds import is_moneyline, matchup_key, parse_moneyline
 from boutframe.functions.text import split_tail
-from boutframe.operators.fuzzy import fuzzy_join, near_pairs
+from boutframe.operators.fuzzy import fuzzy_join, near_pairs, nearest_rows
 from boutframe.operators.joins import lookup
 from boutframe.scratch import materialize
 
@@ -72,7 +70,7 @@ def match_odds(
     """
     listings = _keyed_listings(odds_raw, "odds_date", "fighter_a_odds", "fighter_b_odds", all_ordinals=all_ordinals)
     if spellings is None:
-        spellings = near_pairs(bouts, listings, "matchup", "odds_matchup", metric=metric, max_dist=max_dist)
+        spellings = near_pairs(listings, bouts, "odds_matchup", "matchup", metric=metric, max_dist=max_dist)
         spellings = materialize(spellings, compact=True)
     offers = listings.join(spellings, "odds_matchup").selectExpr(
         "matchup",
@@ -108,19 +106,12 @@ def best_offers(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     is_usable = is_moneyline(F.col("fighter_a_odds")) & is_moneyline(F.col("fighter_b_odds"))
     cleaned = materialize(clean_odds(odds_raw, all_ordinals=True).drop("card"), compact=True)
     listings = cleaned.where(is_usable).select(F.col("odds_date").alias("fight_date"), F.inline(both_ways))
-    pairs = near_pairs(listings, bouts, "odds_matchup", "matchup", on=["fight_date"])
-    # Equally spelt listings are equally far from any bout, so all but the best of them can go before the join.
-    per_spelling = _smallest(listings, ["fight_date", "odds_matchup"], OFFER_RANKING[1:])
-    return _smallest(per_spelling.join(pairs, ["fight_date", "odds_matchup"]), ["fight_date", "matchup"], OFFER_RANKING)
-
-
-def _smallest(offers: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    return offers.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("offer")).select(*keys, "offer.*")
+    return nearest_rows(listings, bouts, "odds_matchup", "matchup", OFFER_RANKING[1:], on=["fight_date"])
 
 
 def match_odds_best(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:
     """Each bout exactly once, with its :func:`best_offers` row or nulls."""
-    return lookup(bouts, best_offers(bouts, odds_raw), ["fight_date", "matchup"], "left")
+    return lookup(bouts, best_offers(bouts, odds_raw), ["matchup", "fight_date"], "left")
 
 
 def listings_per_bout(bouts: DataFrame, odds_raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from boutframe.operators import fuzzy
-from boutframe.operators.fuzzy import candidate_blocks, fuzzy_join, near_pairs
+from boutframe.operators.fuzzy import candidate_blocks, fuzzy_join, near_pairs, nearest_rows
 from boutframe.session import MAX_BLOCK_PAIRS
 from tests.helpers import spark_settings, values
 from tests.naive import matching
@@ -116,3 +116,53 @@ def test_the_pieces_of_a_day_are_shuffled_only_if_it_is_too_large_for_a_task(
     near = matching.near([a for _, a in lefts], [b for _, b in rights])
     expected = [(day, a, b, edits) for day, a in lefts for b, edits in near.get(a, {}).items() if (day, b) in rights]
     assert values(found, "day", "a", "b", "distance") == sorted(expected)
+
+
+def days_of_uneven_size(spark):
+    """Rows with repeats and nulls. Day 0 has over 100 of them, and every other day fewer."""
+    chance = random.Random(7)
+    names = [(day, "".join(chance.choices("abcdefghijklmnop", k=20))) for day in [0] * 25 + [1, 2, 3, None] * 5]
+    lefts = [(day, misspelt(chance, text), chance.choice([None, 1, 2, 3])) for day, text in names * 4] + [(1, None, 1)]
+    rights = [*names * 2, *((4, text) for _, text in names), (0, None)]
+    left = spark.createDataFrame(lefts, "day int, a string, price int").coalesce(2)
+    right = spark.createDataFrame(rights, "day int, b string").coalesce(2)
+    near = matching.near([a for _, a, _ in lefts], [b for _, b in rights])
+    pairs = [(day, a, b, edits, price) for day, a, price in lefts for b, edits in near.get(a, {}).items()]
+    return left, right, [pair for pair in pairs if pair[0] is not None and (pair[0], pair[2]) in rights]
+
+
+def test_one_large_day_leaves_the_others_in_their_shards(spark, monkeypatch, capsys):
+    monkeypatch.setattr(fuzzy, "_TEXTS_PER_SHARD", 100)
+    left, right, pairs = days_of_uneven_size(spark)
+    found = near_pairs(left, right, "a", "b", on=["day"])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "shard#" in plan and "hashpartitioning(block" in plan
+    assert values(found, "day", "a", "b", "distance") == sorted({pair[:4] for pair in pairs})
+
+
+@pytest.mark.parametrize("fetched_pairs_per_text", [-1, 10**9])
+def test_the_nearest_row_wins_and_then_the_smallest(spark, monkeypatch, fetched_pairs_per_text):
+    monkeypatch.setattr(fuzzy, "_TEXTS_PER_SHARD", 100)
+    monkeypatch.setattr(fuzzy, "_FETCHED_PAIRS_PER_TEXT", fetched_pairs_per_text)
+    left, right, pairs = days_of_uneven_size(spark)
+    worst_first = sorted(pairs, key=lambda pair: (pair[3], pair[4] or 0), reverse=True)
+    best = {(day, b): (day, b, edits, price) for day, _, b, edits, price in worst_first}
+    found = nearest_rows(left, right, "a", "b", ["price"], on=["day"])
+    assert values(found, "day", "b", "distance", "price") == sorted(best.values())
+
+
+def test_numbers_in_place_of_texts_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "_FETCHED_PAIRS_PER_TEXT", 10**9)
+    chance = random.Random(8)
+    lefts = ["".join(chance.choices(LETTERS, k=length)) for length in range(50) for _ in range(4)]
+    assert_finds_all(spark, lefts, [misspelt(chance, text) for text in lefts * 8])
+
+
+@pytest.mark.parametrize(("letters", "by_numbers"), [("abcdefghijklmnopqrstuvwxyz", True), ("ab", False)])
+def test_texts_go_to_their_blocks_only_if_too_many_pairs_would_fetch_them(spark, capsys, letters, by_numbers):
+    chance = random.Random(9)
+    left, right = (keys(spark, name, ["".join(chance.choices(letters, k=18)) for _ in range(2000)]) for name in "ab")
+    near_pairs(left, right, "a", "b").explain()
+    (join,) = (line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin [block" in line)
+    assert ("left_number" in join) == by_numbers
