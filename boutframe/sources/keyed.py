@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from boutframe.operators.distinct import distinct_rows
 from boutframe.operators.joins import missing_from
 from boutframe.schemas import Columns, ddl
 from boutframe.scratch import materialize, releases_steps
@@ -68,7 +69,7 @@ class KeyedTable(AppendTable):
 
         If it has them all, nothing is written, unless the label is to be recorded ``even_if_none``.
         """
-        news = materialize(rows.select(*self.columns).distinct())
+        news = distinct_rows(rows.select(*self.columns))
         if was_started := self.exists():
             news = materialize(missing_from(self.candidates(news), news))
         if even_if_none or not was_started or not news.isEmpty():
@@ -87,8 +88,10 @@ class KeyedTable(AppendTable):
             "parquet.bloom.filter.fpp#key_digest": 0.01 / MAX_PUSHED_KEYS,
             "parquet.bloom.filter.max.bytes": 8 << 20,
         }
-        # Rebalancing splits the partition of a very common key over several tasks.
-        in_order = placed.hint("rebalance", "bucket").sortWithinPartitions("bits", "bucket", "key_digest")
+        # Rebalancing splits the partition of a very common key over several tasks. Digests do not compress, so
+        # they are computed again after it.
+        moved = placed.drop("key_digest").hint("rebalance", "bucket")
+        in_order = moved.select("*", self._digest()).sortWithinPartitions("bits", "bucket", "key_digest")
         return in_order.write.options(**bloom_filter).partitionBy("bits", "bucket")
 
 
