@@ -24,7 +24,8 @@ FORM_TOLERANCE = 1e-6
 
 def _with_form(bouts: DataFrame, form_rows: DataFrame, *per_side: str) -> DataFrame:
     """Add both sides' form and the label ``res``. Form is wide, so it joins last, on the bout's own key."""
-    both = bouts.join(side_by_side(form_rows, [*per_side, "form"]), "fight_pk")
+    # The two sides come from different fighters' tasks, so pairing them before the shuffle would sort for nothing.
+    both = bouts.join(side_by_side(form_rows.repartition("fight_pk"), [*per_side, "form"]), "fight_pk")
     metrics = [column for side in "ab" for column in form.metric_columns(f"form_{side}", f"_{side}")]
     return both.withColumn("res", win_label(F.col("res_a"))).selectExpr("* EXCEPT (form_a, form_b)", *metrics)
 
@@ -50,7 +51,8 @@ def model_table(
         lambda: odds.match_odds(pairs, odds_raw, all_ordinals, max_dist=max_dist, spellings=spellings),
         lambda: form.packed_form(fighter_fights, chronological_ties),
     )
-    bouts = _with_form(matched, form_rows)
+    # Names and results come with the form, and so stay out of the several shuffles of the match.
+    bouts = _with_form(matched.select("fight_pk", *PRICE_COLUMNS), form_rows, "fighter", "res")
     return bouts.select("fight_pk", "res", *NAME_COLUMNS, *PRICE_COLUMNS, *FORM_COLUMNS)
 
 
