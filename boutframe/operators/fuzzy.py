@@ -80,7 +80,8 @@ def near_pairs(
     The ``on`` columns must be equal as well, and nulls match nothing. Each table is read once. A right key
     costs about twice as much as a left one, so the table with more keys belongs on the left.
     """
-    found = _search(_texts(left, right, left_key, right_key, on), on, metric, max_dist)
+    texts = _texts(left, right, left_key, right_key, on)
+    found = _search(materialize(texts, compact=True) if on else texts, on, metric, max_dist)
     columns = (*on, f"left_text AS {left_key}", f"right_text AS {right_key}", "distance")
     return reduce(DataFrame.union, (pairs.selectExpr(*columns) for pairs in found))
 
@@ -98,7 +99,7 @@ def nearest_rows(
     """``(*on, right_key, distance, *ranking)``: the nearest left row of each right key that has :func:`near_pairs`.
 
     Of equally near rows, the smallest in its ``ranking`` columns wins. These travel with the keys, which spares
-    joining the pairs back to the left table.
+    joining the pairs back to the left table. Both tables are read several times, so costly ones should be stored.
     """
 
     def nearest(pairs: DataFrame) -> DataFrame:
@@ -147,10 +148,12 @@ def _texts(
 
 
 def _search(texts: DataFrame, on: Sequence[str], metric: str, edits: int) -> list[DataFrame]:
-    """The distinct near ``(*on, left_text, right_text, distance, rank)``, in tables that share no group."""
+    """The distinct near ``(*on, left_text, right_text, distance, rank)``, in tables that share no group.
+
+    Texts that have groups are read several times.
+    """
     if not on:
         return [_search_by_numbers(texts, on, metric, edits)]
-    texts = materialize(texts, compact=True)
     sizes = texts.groupBy(*on).agg(F.count("*").alias("texts"))
     fits = F.col("texts") <= _TEXTS_PER_SHARD
     fitting, large_groups = sizes.agg(F.zeroifnull(F.sum(F.when(fits, F.col("texts")))), F.count_if(~fits)).first()
