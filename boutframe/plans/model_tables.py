@@ -9,7 +9,7 @@ from boutframe.functions.odds import parse_moneyline
 from boutframe.operators.fuzzy import near_pairs
 from boutframe.parallel import in_parallel
 from boutframe.plans import form, odds
-from boutframe.plans.cleaning import bout_facts, pair_fighters, side_by_side
+from boutframe.plans.cleaning import bout_facts, pair_fighters, side_by_side, split_by_pairing
 from boutframe.schemas import METRICS
 from boutframe.scratch import materialize
 
@@ -85,7 +85,7 @@ def with_prior_form(bouts: DataFrame, fighter_fights: DataFrame) -> DataFrame:
 
 def priced_bouts(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
     """Each bout :func:`with_prior_form`, and with its best odds listing or nulls."""
-    pairs = materialize(pair_fighters(fighter_fights), compact=True)
+    pairs, _ = split_by_pairing(fighter_fights)
     return with_prior_form(odds.match_odds_best(pairs, odds_raw), fighter_fights)
 
 
