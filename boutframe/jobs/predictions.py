@@ -20,7 +20,7 @@ def _examples(bouts: DataFrame, inputs: Column, label: str = "res") -> DataFrame
     """The dated and labelled bouts with their model inputs, stored because fitting reads them again and again."""
     known = bouts.dropna(subset=["fight_date", label])
     season = F.year("fight_date").alias("season")
-    return materialize(known.select("fight_pk", "fight_date", season, label, inputs.alias("inputs")))
+    return materialize(known.select("fight_pk", "fight_date", season, label, inputs.alias("inputs")), compact=True)
 
 
 def _priced_bouts(spark: SparkSession, input_dir: str) -> DataFrame:

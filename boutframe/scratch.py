@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compact: bool
     when it really is small, and size estimates do not compound from one pass of a loop to the next. It also
     has no partitioning, which adaptive execution requires before it splits the hot keys of a join.
 
-    ``compact`` spends some time on a stronger compression, which pays for tables of names.
+    ``compact`` spends some time on a stronger compression, which pays for names and for arrays of doubles.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
