@@ -88,7 +88,7 @@ def value_bet_backtest(
     output_dir = output_folder(spark, output_dir)
     columns = ("fight_pk", "fight_date", "res", *model_tables.PRICE_COLUMNS)
     decided = betting.settled(_priced_bouts(spark, input_dir))
-    bouts = materialize(decided.select(*columns, features.odds_and_form().alias("inputs")))
+    bouts = materialize(decided.select(*columns, features.odds_and_form().alias("inputs")), compact=True)
     is_training = F.coalesce(F.col("fight_date") < holdout_start, F.lit(False))
     scored = winner.score(winner.fit(bouts.where(is_training)), bouts.where(~is_training))
     bets = publish(output_dir, value_bets=betting.value_bets(scored.drop("inputs")))
