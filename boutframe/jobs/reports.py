@@ -63,5 +63,5 @@ def market_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def flat_stake_returns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total the return of one unit on every favourite, underdog or fighter in better form, season by season."""
-    priced = model_tables.priced_bouts(*read_tables(spark, input_dir, "fighter_fights", "odds_raw"))
-    return betting.flat_stake_returns(priced)
+    fighter_fights, odds_raw = read_tables(spark, input_dir, "fighter_fights", "odds_raw")
+    return betting.flat_stake_returns(model_tables.priced_bouts(fighter_fights, odds_raw, betting.STRATEGY_METRICS))

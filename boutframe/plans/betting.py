@@ -15,6 +15,9 @@ STRATEGIES = {
 }
 """A strategy backs side a where its first column is the greater, and side b where its second is."""
 
+STRATEGY_METRICS = ("sig_strike_landed",)
+"""The metrics whose form the strategies read."""
+
 
 def settled(priced_bouts: DataFrame) -> DataFrame:
     """The bouts with prices and a winner, and whether ``a_won``."""

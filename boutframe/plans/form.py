@@ -24,9 +24,9 @@ _STEPS = range(1, FORM_BOUTS + 1)
 _ROW = ("fight_pk", "side", "fighter", "res")
 
 
-def metric_columns(array: str, suffix: str = "") -> list[str]:
+def metric_columns(array: str, suffix: str = "", metrics: Sequence[str] = METRICS) -> list[str]:
     """SQL that turns an array with a value per metric into named columns."""
-    return [f"get({array}, {place}) AS {name}{suffix}" for place, name in enumerate(METRICS)]
+    return [f"get({array}, {place}) AS {name}{suffix}" for place, name in enumerate(metrics)]
 
 
 def _mean(values: Sequence[Column]) -> Column:
@@ -39,7 +39,7 @@ def _strict_form(latest_first: Sequence[Column]) -> Column:
     return F.transform(latest.cast("array<double>"), lambda value, at: _mean([value, *(bout[at] for bout in earlier)]))
 
 
-def _form(latest_first: Sequence[Column]) -> Column:
+def _form(latest_first: Sequence[Column], metrics: Sequence[str] = METRICS) -> Column:
     """Each metric's mean over these bouts, up to the first one without a value; 0 if that leaves none."""
     latest, *earlier = latest_first
 
@@ -47,7 +47,7 @@ def _form(latest_first: Sequence[Column]) -> Column:
         values = [value, *(bout[at] for bout in earlier)]
         return F.coalesce(*(_mean(values[:length]) for length in reversed(_STEPS)), F.lit(0.0))
 
-    debut = F.array_repeat(F.lit(0.0), len(METRICS))
+    debut = F.array_repeat(F.lit(0.0), len(metrics))
     return F.coalesce(F.transform(latest.cast("array<double>"), longest_known_mean), debut)
 
 
@@ -87,10 +87,13 @@ def fighter_form(fighter_fights: DataFrame, chronological_ties: bool = False) ->
     return _unpacked(packed_form(fighter_fights, chronological_ties))
 
 
-def packed_form_before_date(fighter_fights: DataFrame) -> DataFrame:
-    """:func:`form_before_date` with the metrics in the one array ``form``."""
+def packed_form_before_date(fighter_fights: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """:func:`form_before_date` with the ``metrics`` in the one array ``form``.
+
+    Spark cannot prune the entries of an array, so a caller that reads only some should name them.
+    """
     row = ["fight_pk", "side", "fighter", "fight_date"]
-    rows = fighter_fights.select(*row, F.struct("fight_date", F.array(*METRICS).alias("stats")).alias("bout"))
+    rows = fighter_fights.select(*row, F.struct("fight_date", F.array(*metrics).alias("stats")).alias("bout"))
     opens_night = ~F.col("fight_date").eqNullSafe(F.col("bout_lag1.fight_date"))
     seen = F.struct((F.col("bout_no") - 1).alias("bouts"), *(f"bout_lag{step}" for step in _STEPS))
     return (
@@ -103,7 +106,7 @@ def packed_form_before_date(fighter_fights: DataFrame) -> DataFrame:
         .select(
             *row,
             F.zeroifnull("past.bouts").alias("prior_bouts"),
-            _form(_lags("past.bout_lag{step}.stats")).alias("form"),
+            _form(_lags("past.bout_lag{step}.stats"), metrics).alias("form"),
         )
     )
 

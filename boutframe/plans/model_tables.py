@@ -1,5 +1,7 @@
 """Tables to train and score models on: a bout's odds beside both fighters' form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,12 @@ FORM_TOLERANCE = 1e-6
 """Two form values that are no further apart count as the same."""
 
 
-def _with_form(bouts: DataFrame, form_rows: DataFrame, *per_side: str) -> DataFrame:
+def _with_form(bouts: DataFrame, form_rows: DataFrame, *per_side: str, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Add both sides' form and the label ``res``. Form is wide, so it joins last, on the bout's own key."""
     # The two sides come from different fighters' tasks, so pairing them before the shuffle would sort for nothing.
     both = bouts.join(side_by_side(form_rows.repartition("fight_pk"), [*per_side, "form"]), "fight_pk")
-    metrics = [column for side in "ab" for column in form.metric_columns(f"form_{side}", f"_{side}")]
-    return both.withColumn("res", win_label(F.col("res_a"))).selectExpr("* EXCEPT (form_a, form_b)", *metrics)
+    columns = [column for side in "ab" for column in form.metric_columns(f"form_{side}", f"_{side}", metrics)]
+    return both.withColumn("res", win_label(F.col("res_a"))).selectExpr("* EXCEPT (form_a, form_b)", *columns)
 
 
 def model_table(
@@ -78,15 +80,15 @@ def corrected_bouts(
     return report.where("old_division != new_division OR old_model_rows != new_model_rows OR form_changes > 0")
 
 
-def with_prior_form(bouts: DataFrame, fighter_fights: DataFrame) -> DataFrame:
+def with_prior_form(bouts: DataFrame, fighter_fights: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Add to each bout the label ``res``, and what was known of both its fighters before its date."""
-    return _with_form(bouts, form.packed_form_before_date(fighter_fights), "prior_bouts")
+    return _with_form(bouts, form.packed_form_before_date(fighter_fights, metrics), "prior_bouts", metrics=metrics)
 
 
-def priced_bouts(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
+def priced_bouts(fighter_fights: DataFrame, odds_raw: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Each bout :func:`with_prior_form`, and with its best odds listing or nulls."""
     pairs, _ = split_by_pairing(fighter_fights)
-    return with_prior_form(odds.match_odds_best(pairs, odds_raw), fighter_fights)
+    return with_prior_form(odds.match_odds_best(pairs, odds_raw), fighter_fights, metrics)
 
 
 def point_in_time_table(fighter_fights: DataFrame, odds_raw: DataFrame) -> DataFrame:
