@@ -21,11 +21,15 @@ from boutframe.operators.joins import lookup
 
 _RARITY_SLOTS = 1 << 18
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _HASH_BITS = 56
 _SKETCH_WORDS, _SKETCH_LETTERS = 3, 30
+_SPELT_OUT_WORDS, _PASSED_WORDS = 64, 8
 
 _PLACE = ["doc_id", "line_no"]
-_OUTLINE = [*_PLACE, "size", "low_bits", "high_bits"]
+_HALVES = ["low_bits", "high_bits"]
+_OUTLINE = [*_PLACE, "size", *_HALVES]
 _OTHER_IS_EARLIER = "(other_doc_id < doc_id OR other_doc_id = doc_id AND other_line_no < line_no)"
 _DIFFERING_BITS = "(bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits))"
 
@@ -63,12 +67,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) ->
 def _repeated_lines(texts: DataFrame, threshold: float, passes: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    least = Fraction(threshold).limit_denominator()
+    spark, least = texts.sparkSession, Fraction(threshold).limit_denominator()
     lines = spread(texts).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"[^ \t\r]"))
-    signatures = store(_signatures(lines, _rarity_table(lines), least))
-
-    settled = _verified(store(_pairs_by_sketch(signatures, least)), texts, least)
+    has_word = (F.col("line") >= "!") | F.col("line").rlike(r"[^ \t\r]")  # mostly the first byte tells
+    rarity = _rarity_table(lines)
+    with setting(spark, "parquet.enable.dictionary", "false"):  # hashes hardly repeat
+        signatures = store(_signatures(lines.where(has_word), rarity, least))
+
+    # A sketch has one earliest line, so hashing beats sorting. Spark does so only if it finds all partitions small.
+    with setting(spark, _HASH_JOIN_BYTES, "16m"), setting(spark, _PARTITION_BYTES, "8m"):
+        likely = store(_pairs_by_sketch(signatures, least))
+    settled = _verified(likely, texts, least)
     marked = _without_copies(signatures, settled)
     candidates = [store(_pairs_by_prefix(marked, least, F.col("word") % passes == part)) for part in range(passes)]
     return settled.union(_verified(reduce(DataFrame.union, candidates).distinct(), texts, least)).drop("is_copy")
@@ -76,7 +85,8 @@ def _repeated_lines(texts: DataFrame, threshold: float, passes: int) -> DataFram
 
 def _words(line: str) -> Column:
     """The words of a line, with an empty string wherever two separators meet."""
-    return F.expr(rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')")
+    has_others = rf"contains({line}, '\t') OR contains({line}, '\r')"  # faster than a replace that finds nothing
+    return F.expr(rf"split(lower(if({has_others}, replace(replace({line}, '\t', ' '), '\r', ' '), {line})), ' ')")
 
 
 def _rarity_table(lines: DataFrame) -> DataFrame:
@@ -107,27 +117,51 @@ def _signatures(lines: DataFrame, rarity: DataFrame, least: Fraction) -> DataFra
     words = F.sort_array(F.transform(hashes, rank))
     prefix_size = f"int(size(words) * {least.denominator - least.numerator}L div {least.denominator} + 1)"
     # Most near copies keep a line's start or end, or else the words after its prefix, since typing errors sort first.
-    ends = F.array(*(F.xxhash64(end("line", F.lit(_SKETCH_LETTERS))) for end in (F.left, F.right)))
+    ends = F.array(*(F.xxhash64(_letters_from(start)) for start in (1, -_SKETCH_LETTERS)))
     after_prefix = f"slice(words, {prefix_size}, {_SKETCH_WORDS})"
-    flipped = "bits ^ shiftleft(1L, int(word & 63))"
     # A literal would be spelt out in every copy of the plan. Spark moves the subquery into the column's only use.
     rated = lines.withColumn("rarity", rarity.scalar())
     return rated.select(*_PLACE, words.alias("words"), ends.alias("ends")).selectExpr(
         *_PLACE,
         "size(words) AS size",
-        f"aggregate(words, 0L, (bits, word) -> if(word & 64 = 0, {flipped}, bits)) AS low_bits",
-        f"aggregate(words, 0L, (bits, word) -> if(word & 64 = 0, bits, {flipped})) AS high_bits",
+        *map(_bits_of_words, _HALVES),
         f"slice(words, 1, {prefix_size}) AS prefix",
         f"array_union(ends, array(xxhash64(words), xxhash64({after_prefix}))) AS sketches",
     )
 
 
-def _may_match(least: Fraction) -> str:
+def _letters_from(start: int) -> Column:
+    """One end of a line. Cutting by letters counts those of the whole line, so bytes are tried first."""
+    by_bytes = F.substring(F.col("line").cast("binary"), start, _SKETCH_LETTERS).cast("string")
+    by_letters = F.substring("line", start, _SKETCH_LETTERS)
+    return F.when(F.length(by_bytes) == _SKETCH_LETTERS, by_bytes).otherwise(by_letters)
+
+
+def _bit(word: str, half: str) -> str:
+    """The one of 128 bits that a word flips, or 0 if that lies in the other half."""
+    return f"shiftleft(shiftright({'~' if half == 'low_bits' else ''}{word}, 6) & 1, int({word} & 63))"
+
+
+def _bits_of_words(half: str) -> str:
+    """Spark interprets a lambda but compiles other expressions, so only the rest of a long line goes through one."""
+    first = (f"coalesce({_bit(f'get(words, {place})', half)}, 0L)" for place in range(_SPELT_OUT_WORDS))
+    rest = f"slice(words, {_SPELT_OUT_WORDS + 1}, size(words))"
+    of_rest = f"aggregate({rest}, 0L, (bits, word) -> bits ^ {_bit('word', half)})"
+    return f"{' ^ '.join(first)} ^ if(size(words) > {_SPELT_OUT_WORDS}, {of_rest}, 0L) AS {half}"
+
+
+def _bits_without_passed_words(half: str) -> Column:
+    """The bitmap without the first few words that stand before ``position``."""
+    passed = (f"if(position > {place}, {_bit(f'get(prefix, {place})', half)}, 0L)" for place in range(_PASSED_WORDS))
+    return F.expr(" ^ ".join([half, *passed]))
+
+
+def _may_match(least: Fraction, unshared: str = _DIFFERING_BITS) -> str:
     """The length filter, and the bitmap filter: each differing bit proves a word that only one line has."""
     part, whole = least.as_integer_ratio()
     return (
         f"{whole}L * least(size, other_size) >= {part}L * greatest(size, other_size)"
-        f" AND {whole + part}L * {_DIFFERING_BITS} <= {whole - part}L * (size + other_size)"
+        f" AND {whole + part}L * ({unshared}) <= {whole - part}L * (size + other_size)"
     )
 
 
@@ -160,6 +194,7 @@ def _pairs_by_prefix(marked: DataFrame, least: Fraction, in_pass: Column) -> Dat
     postings = (
         marked.select(*_OUTLINE, "settled", "prefix", F.posexplode("prefix").alias("position", "word"))
         .where(in_pass)
+        .withColumns({half: _bits_without_passed_words(half) for half in _HALVES})
         .selectExpr("word", *_OUTLINE, "settled", "size - position AS rest", "get(prefix, position - 1) AS previous")
     )
     # Of two open lines the longer one probes, so the other needs a shorter prefix. A settled one may be either.
@@ -169,7 +204,9 @@ def _pairs_by_prefix(marked: DataFrame, least: Fraction, in_pass: Column) -> Dat
     enough_words_left = f"{whole + part}L * least(rest, other_rest) >= {part}L * (size + other_size)"
     is_its_turn = f"if(other_settled, {_OTHER_IS_EARLIER}, {other_is_shorter})"
     not_met_yet = "(previous = other_previous) IS NOT TRUE"
-    filters = (enough_words_left, _may_match(least), is_its_turn, not_met_yet)
+    # Where two lines first meet, they share no earlier word. Such words are counted, since bits can cancel out.
+    passed = f"least(size - rest, {_PASSED_WORDS}) + least(other_size - other_rest, {_PASSED_WORDS})"
+    filters = (enough_words_left, _may_match(least, f"{_DIFFERING_BITS} + {passed}"), is_its_turn, not_met_yet)
     pairs = probes.join(indexed, "word").where(" AND ".join(filters))
     later = [f"if({_OTHER_IS_EARLIER}, {name}, other_{name}) AS {name}" for name in _PLACE]
     earlier = [f"if({_OTHER_IS_EARLIER}, other_{name}, {name}) AS other_{name}" for name in _PLACE]
@@ -186,7 +223,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
         .select("doc_id", "lines", F.explode("numbers").alias("line_no"))
         .selectExpr(*_PLACE, "lines[line_no] AS line")
     )
-    compared = pairs.join(lines, _PLACE).join(_as_other(lines), ["other_doc_id", "other_line_no"])
+    # Renaming the lines only after the second join lets Spark shuffle them once for both.
+    is_other = F.expr("other.doc_id = other_doc_id AND other.line_no = other_line_no")
+    both = pairs.join(lines, _PLACE).alias("pair").join(lines.alias("other"), is_other)
+    compared = both.selectExpr("pair.*", "other.line AS other_line")
     is_same_text = F.col("line") == F.col("other_line")
     sets = {name: F.array_except(_words(name), F.array(F.lit(""))) for name in ("line", "other_line")}
     measured = compared.withColumns({name: F.when(~is_same_text, words) for name, words in sets.items()}).withColumns(

@@ -2,13 +2,17 @@
 
 import random
 from fractions import Fraction
+from functools import reduce
+from operator import xor
 
 import pytest
+import xxhash
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from boutframe.llm import line_dedup
 from boutframe.llm.corpus import store
-from tests.helpers import values
+from tests.helpers import spark_settings, values
 from tests.llm.made_up_text import edited, prose
 
 
@@ -85,3 +89,38 @@ def test_the_rarity_of_words_is_neither_spelt_out_in_a_plan_nor_copied_to_each_l
     assert values(line_dedup.repeated_lines(docs_of(["a b c\nd e", "c b a"])), "doc_id", "line_no") == [(1, 0)]
     assert max(map(len, plans)) < 100_000
     assert not any("AS rarity#" in plan for plan in plans)
+
+
+def test_every_word_flips_its_bit_though_only_the_rest_of_a_long_line_goes_through_a_lambda(docs_of, steps):
+    lines = [[f"wörd{number}" for number in range(size)] for size in (1, 63, 64, 65, 300)]
+    line_dedup.repeated_lines(docs_of(["\t" + " ".join(words * 2) + "\n \r" for words in lines]))
+    ((planned, signatures),) = (step for step in steps if "low_bits" in step[1].columns)
+
+    found = values(signatures, "doc_id", "low_bits", "high_bits")
+    for words, (_, low, high) in zip(lines, found, strict=True):
+        expected = 0
+        for word in words:
+            expected ^= 1 << (xxhash.xxh64_intdigest(word.encode(), 42) >> 8 & 127)
+        assert (high % 2**64, low % 2**64) == divmod(expected, 2**64)
+    plan = planned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == plan.count("aggregate(slice(words#") == 2
+
+
+def test_lines_are_shuffled_once_for_both_sides_of_their_comparison(spark, docs_of, steps):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        assert values(line_dedup.repeated_lines(docs_of(["a b c\nd e", "c b a"])), "doc_id", "line_no") == [(1, 0)]
+        compared = next(planned for planned, _ in steps if "is_copy" in planned.columns)
+        assert "ReusedExchange" in compared._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("shared", "expected"), [(23, []), (24, [(1, 0)])])
+def test_words_before_the_first_shared_one_count_even_if_their_bits_cancel_out(spark, shared, expected):
+    def signature(doc_id, words):
+        bits = reduce(xor, (1 << word % 128 for word in words))
+        return doc_id, 0, len(words), bits, 0, False, words[: len(words) // 5 + 1]
+
+    common = list(range(266, 266 + shared))
+    rows = [signature(0, [1, 2, *common, 387]), signature(1, [129, 130, *common, 388])]
+    columns = "doc_id long, line_no int, size int, low_bits long, high_bits long, settled boolean, prefix array<long>"
+    pairs = line_dedup._pairs_by_prefix(spark.createDataFrame(rows, columns), Fraction(4, 5), F.lit(True))
+    assert values(pairs, "doc_id", "other_doc_id") == expected
