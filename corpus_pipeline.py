@@ -7,46 +7,59 @@ the other columns are passed on. Texts are judged whole, however long they are.
 """
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutframe.llm import decontamination, line_dedup, packing, simhash, toxicity
-from boutframe.llm.corpus import attach, one_row_per_id, read_corpus_table, store
+from boutframe.llm.corpus import attach, one_row_per_id, read_corpus_table, shrink_heaps, store
 from boutframe.llm.tokens import default_tokenizer
 from boutframe.scratch import release, releases_steps
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-@releases_steps
+def _stage(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage does not inherit the memory that earlier work took, and leaves only the tables that its result reads."""
+
+    @wraps(work)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        shrink_heaps(spark)
+        return work(spark, docs, sf_dir)
+
+    return releases_steps(stage)
+
+
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
     model = toxicity.train_on_documents(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    shrink_heaps(spark)
     return _without(docs, store(toxicity.score_documents(docs, model)).where("predicted = 1"))
 
 
-@releases_steps
+@_stage
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that resemble an earlier one. Of documents that are left empty, the next stage keeps one."""
     cleaned = line_dedup.remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
-@releases_steps
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
     return _without(docs, groups.where("doc_id != component_id"))
 
 
-@releases_steps
+@_stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of an item of the folder's benchmark."""
     return _without(docs, decontamination.leaked_items(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
-@releases_steps
+@_stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document, with its token ids, in a sequence of 2,048 tokens."""
     return packing.pack_documents(docs, default_tokenizer())

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from boutframe.llm.packing import assemble_sequences
@@ -77,3 +78,20 @@ def test_a_stage_by_itself_takes_odd_rows_and_an_empty_table(spark, folder, name
     odd = docs.where("doc_id IS NULL OR doc_id IN (0, 7, 203)")
     assert values(stage(spark, odd, folder), "doc_id") == [(0,), (7,), (203,)], name
     assert stage(spark, docs.limit(0), folder).collect() == [], name
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_frees_the_heap_of_earlier_work_before_its_own_begins(spark, folder, monkeypatch, name, stage):
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held = spark._jvm.java.util.ArrayList()
+    leftover = spark._jvm.java.lang.ref.WeakReference(held)
+    spark._jvm.System.gc()  # ages the object, so that a minor collection no longer frees it
+    held._gateway_client.garbage_collect_object(held._target_id, enqueue=False)  # lets go of it at once
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(InterruptedError):
+        stage(spark, docs, folder)
+    assert leftover.get() is None, name
